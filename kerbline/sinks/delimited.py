@@ -1,0 +1,96 @@
+"""Exports for people and spreadsheets: semicolon-separated UTF-8 text with a byte-order mark.
+
+An export is a folder of part files, each complete with mark and header. Lists and structs are
+written as JSON in one cell, missing values as nothing.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from kerbline.functions.sql import Sql, identifier, literal
+
+log = logging.getLogger(__name__)
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+SEPARATOR = ";"
+TEXT_FORMATS = ("csv", "txt")
+FORMATS = (*TEXT_FORMATS, "json", "parquet")
+
+_NEED_QUOTES = (SEPARATOR, '"', "\n", "\r")
+_DIALECT = {
+    "sep": SEPARATOR,
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def resolve_format(requested: str) -> str:
+    """The format to write, whatever the letter case; CSV, with a warning, for an unknown one."""
+    if requested.lower() in FORMATS:
+        return requested.lower()
+    log.warning("Unknown format %r, writing csv; known formats: %s", requested, ", ".join(FORMATS))
+    return "csv"
+
+
+def _is_nested(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType | MapType | StructType)
+
+
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """Turn list, map and struct columns into JSON text."""
+    nested = [field.name for field in rows.schema if _is_nested(field.dataType)]
+    return rows.withColumns({name: F.to_json(identifier(name)) for name in nested})
+
+
+def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Write the rows to a new folder in one of `FORMATS`."""
+    if file_format not in TEXT_FORMATS:
+        rows.write.format(file_format).save(path)
+        return
+    first, *others = rows.columns
+    if any(character in first for character in _NEED_QUOTES):
+        raise ValueError(f"The first header carries the byte-order mark and can't be quoted: {first}")
+    marked = nested_as_json(rows).toDF(BYTE_ORDER_MARK + first, *others)
+    marked.write.options(**_DIALECT, emptyValue="", extension=file_format).csv(path)
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "csv"
+) -> DataFrame:
+    """Read an export back into the types it was written from. Empty text cells become null."""
+    if file_format not in TEXT_FORMATS:
+        return spark.read.schema(schema).format(file_format).load(path)
+    nested = {field.name: field.dataType for field in schema if _is_nested(field.dataType)}
+    cells = StructType(
+        [StructField(f.name, StringType() if f.name in nested else f.dataType) for f in schema]
+    )
+    rows = spark.read.schema(cells).options(**_DIALECT, multiLine=True).csv(path)
+    return rows.withColumns(
+        {name: F.from_json(identifier(name), kind) for name, kind in nested.items()}
+    )
+
+
+def cell_text(value: Sql, kind: DataType) -> Sql:
+    """A value as `write_export` spells it."""
+    return f"to_json({value})" if _is_nested(kind) else f"string({value})"
+
+
+def record_text(cells: Sql) -> Sql:
+    """An array of cell texts as one record, for tables whose width differs from row to row."""
+    awkward = " OR ".join(f"contains(_cell, {literal(mark)})" for mark in _NEED_QUOTES)
+    quoted = """concat('"', replace(_cell, '"', '""'), '"')"""
+    escaped = f"transform({cells}, _cell -> IF({awkward}, {quoted}, _cell))"
+    return f"array_join({escaped}, {literal(SEPARATOR)}, '')"

@@ -1,0 +1,53 @@
+"""Many CSV tables of different widths, one per object type, written in a single Spark job."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.filesystem import OwnFolder
+from kerbline.functions.sql import literal
+from kerbline.operators.frames import union
+from kerbline.operators.skew import lookup
+from kerbline.session import rows_per_task
+from kerbline.sinks.delimited import BYTE_ORDER_MARK, record_text
+
+
+def publish_per_type(records: DataFrame, tables: DataFrame, most_rows: int, folder: str) -> None:
+    """Publish `folder/type_id=N` for each type that doesn't have its folder yet.
+
+    `tables` has type_id, header and n_rows, the largest being `most_rows`; `records` has type_id,
+    object_id and the finished `record`. A large type is spread over several files, each written
+    by its own task and led by its own header.
+    """
+    spark = records.sparkSession
+    staging = OwnFolder(spark, folder, "_staging")
+    finished = [int(name.removeprefix("type_id=")) for name in staging.names(folder)]
+    per_file = rows_per_task(spark)
+    pending = tables.where(~F.col("type_id").isin(finished)).selectExpr(
+        "type_id", "header", f"ceil(n_rows / {per_file}) AS n_files"
+    )
+    headers = pending.selectExpr(
+        "type_id",
+        "explode(sequence(0L, n_files - 1)) AS file_no",
+        "0 AS rank",
+        f"concat({literal(BYTE_ORDER_MARK)}, {record_text('header')}) AS record",
+    )
+    bodies = lookup(records, pending.drop("header"), ["type_id"]).selectExpr(
+        "type_id", "pmod(xxhash64(object_id), n_files) AS file_no", "1 AS rank", "record"
+    )
+    # With at least as many tasks as any type has files, no two files of a type share a task.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most_rows // per_file + 1)
+    lines = (
+        union([headers, bodies])
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(type_id) + file_no, {tasks}))"))
+        .sortWithinPartitions("type_id", "rank")
+    )
+    try:
+        writer = lines.select("type_id", "record").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("type_id").text(staging.path)
+        for table in staging.names(staging.path):
+            written = f"{staging.path}/{table}"
+            for number, part in enumerate(staging.names(written)):
+                staging.rename(f"{written}/{part}", f"{written}/part-{number:05d}.csv")
+            staging.rename(written, f"{folder}/{table}")
+    finally:
+        staging.discard()
