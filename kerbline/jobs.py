@@ -16,6 +16,7 @@ from kerbline.plans import (
     geometry,
     history,
     linear,
+    live,
     models,
     network,
     profiles,
@@ -50,6 +51,7 @@ MODULES = (
     models,
     download_streams,
     changeset_streams,
+    live,
 )
 
 

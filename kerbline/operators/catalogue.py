@@ -7,6 +7,7 @@ from kerbline.functions.lists import ATTRIBUTE_ID_LIMIT
 from kerbline.functions.sql import Sql, literal, literals
 from kerbline.operators.frames import union
 from kerbline.operators.ordered import previous, scan
+from kerbline.service import HTTP_OK
 
 DEFAULT_CATALOGUE_VERSION = "2.41"
 
@@ -71,7 +72,7 @@ def with_catalogue_version(
     answers = lookups.selectExpr(
         "unix_micros(fetched_at) AS _time",
         "lookup_id AS _serial",
-        f"coalesce(IF(status = 200, {stated}, NULL), {default}) AS _answer",
+        f"coalesce(IF(status = {HTTP_OK}, {stated}, NULL), {default}) AS _answer",
     )
     timeline = sorted(answers.take(inline_up_to + 1))
     if len(timeline) <= inline_up_to:

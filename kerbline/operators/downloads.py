@@ -11,11 +11,11 @@ from kerbline.operators.graphs import breadth_first
 from kerbline.operators.ordered import previous, scan, total
 from kerbline.operators.skew import lookup
 from kerbline.scratch import read_together, stage
+from kerbline.service import MAX_ATTEMPTS
 from kerbline.sources.pages import FAULT
 
 DOWNLOAD = ["source", "download_id"]
 REQUEST = [*DOWNLOAD, "request_url"]
-MAX_ATTEMPTS = 3
 
 # How many levels of nested JSON objects one pass of `field_paths` opens.
 _LEVELS_PER_PASS = 4

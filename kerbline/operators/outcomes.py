@@ -19,9 +19,9 @@ ACCEPTED = "UTFØRT"
 NO_REASON = "Ingen avvist årsak"
 # The service's environments. Any other name means production.
 PRODUCTION = "prod"
-TRIAL_ENVIRONMENTS = ("test", "stm", "utv")
+ENVIRONMENTS = (PRODUCTION, "test", "stm", "utv")
 
-ENVIRONMENT = f"IF(environment IN ({literals(TRIAL_ENVIRONMENTS)}), environment, '{PRODUCTION}')"
+ENVIRONMENT = f"IF(environment IN ({literals(ENVIRONMENTS)}), environment, '{PRODUCTION}')"
 
 _VALIDATION_BODY = "struct<fremdrift: string, `avvistårsak`: string>"
 _REGISTRATION_BODY = "array<struct<rel: string, src: string>>"

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.functions.lists import attribute_value, first_match
 from kerbline.functions.roads import is_drivable
@@ -155,8 +156,8 @@ def _digest(table: DataFrame, labels: list[Row], type_id: int) -> DataFrame:
         if header in exported:
             columns[name] = identifier(header)
         elif name in pivoted:
-            columns[name] = f"CAST(NULL AS {'STRING' if name[:3] == 'et_' else 'ARRAY<BIGINT>'})"
-    return table.selectExpr(*columns.values()).toDF(*columns)
+            columns[name] = F.lit(None).cast("string" if name[:3] == "et_" else "array<bigint>")
+    return table.select(*columns.values()).toDF(*columns)
 
 
 def feature_tables_all_types(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.json_text import parse_json, quote_fractions
 from kerbline.operators.frames import first_per_key, with_computed
 from kerbline.schemas import PAGE_METADATA, QUALITY_FIELDS, Fields, struct_type
+from kerbline.service import HTTP_OK
 
-HTTP_OK = 200
 LATEST_ELEMENT = "fetched_at DESC, page_id DESC, pos DESC"
 FAULT = f"CASE WHEN status != {HTTP_OK} THEN 'http_error' WHEN NOT readable THEN 'malformed' END"
 

@@ -8,8 +8,9 @@ from kerbline.operators.segments import CATEGORY, IN_SERVICE
 from kerbline.operators.versions import whole_current_rows
 from kerbline.schemas import OBJECT, OBJECT_SECTIONS, SEGMENT
 from kerbline.scratch import stage
+from kerbline.service import HTTP_OK
 from kerbline.sinks.keyed_table import insert_or_replace_older
-from kerbline.sources.pages import FAULT, HTTP_OK, LATEST_ELEMENT, elements, parse_responses
+from kerbline.sources.pages import FAULT, LATEST_ELEMENT, elements, parse_responses
 from kerbline.streaming.runner import StreamRun
 
 # Lengths are added and taken back as decimals, so totals don't drift as batches go by.
