@@ -3,16 +3,27 @@
 from kerbline.functions.sql import Sql
 
 
-def line_edges(line: Sql) -> Sql:
-    """The edges between a line's consecutive vertices."""
+def _edges(line: Sql, with_box: bool) -> Sql:
     a, b = f"{line}[_i - 1]", f"{line}[_i]"
-    edge = f"named_struct('x1', {a}.x, 'y1', {a}.y, 'x2', {b}.x, 'y2', {b}.y)"
+    fields = [f"'x1', {a}.x, 'y1', {a}.y, 'x2', {b}.x, 'y2', {b}.y"]
+    if with_box:
+        fields += [
+            f"'{end}_{axis}', IF({a}.{axis} {order} {b}.{axis}, {a}.{axis}, {b}.{axis})"
+            for end, order in (("min", "<"), ("max", ">"))
+            for axis in "xy"
+        ]
+    edge = f"named_struct({', '.join(fields)})"
     return f"transform(sequence(1, array_size({line}) - 1), _i -> {edge})"
 
 
+def line_edges(line: Sql) -> Sql:
+    """The edges between a line's consecutive vertices."""
+    return _edges(line, with_box=False)
+
+
 def proper_edges(line: Sql) -> Sql:
-    """A line's edges without those of zero length."""
-    return f"filter({line_edges(line)}, _e -> _e.x1 != _e.x2 OR _e.y1 != _e.y2)"
+    """A line's edges without those of zero length, each with the bounding box that `touch` uses."""
+    return f"filter({_edges(line, with_box=True)}, _e -> _e.x1 != _e.x2 OR _e.y1 != _e.y2)"
 
 
 def _run(edge: Sql, axis: str) -> Sql:
@@ -33,14 +44,14 @@ def _straddles(a: Sql, b: Sql) -> Sql:
     return f"{_side(a, f'{b}.x1', f'{b}.y1')} * {_side(a, f'{b}.x2', f'{b}.y2')} <= 0"
 
 
-def touch(a: Sql, b: Sql) -> Sql:
-    """Whether two edges share any point."""
-    boxes_meet = " AND ".join(
-        f"least({p}.{axis}1, {p}.{axis}2) <= greatest({q}.{axis}1, {q}.{axis}2)"
-        for axis in "xy"
-        for p, q in ((a, b), (b, a))
-    )
-    return f"({boxes_meet} AND {_straddles(a, b)} AND {_straddles(b, a)})"
+def touch(a: Sql, b: Sql, provided: Sql = "true") -> Sql:
+    """Whether two `proper_edges` share any point, and `provided` holds.
+
+    The tests are nested cheapest first, as nearly all pairs fail one of the first two.
+    """
+    boxes_meet = [f"{p}.min_{d} <= {q}.max_{d}" for d in "xy" for p, q in ((a, b), (b, a))]
+    tests = [*boxes_meet, provided, _straddles(a, b), _straddles(b, a)]
+    return "(" + " AND (".join(f"({test})" for test in tests) + ")" * len(tests)
 
 
 def fold_back(a: Sql, b: Sql) -> Sql:

@@ -11,12 +11,12 @@ def identifier(name: str) -> Sql:
 
 
 def literal(value: str | int | float) -> Sql:
-    """Quote a text, a whole number (as bigint) or a double."""
+    """Quote a text, a whole number or a double."""
     if isinstance(value, str):
         # The dollar is escaped because Spark substitutes ${...} in SQL text.
         escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
         return f"'{escaped}'"
-    return f"{value}L" if isinstance(value, int) else f"double('{value!r}')"
+    return str(value) if isinstance(value, int) else f"double('{value!r}')"
 
 
 def literals(values: Iterable[str | int | float]) -> Sql:

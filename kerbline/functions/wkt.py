@@ -8,7 +8,7 @@ from kerbline.functions.sql import Sql, let, literal, matches
 
 # The pattern only delimits numbers; the cast to double decides whether they are readable.
 # Possessive quantifiers keep matching iterative, so a line may have any number of vertices.
-_NUMBER = r"[-+.0-9eE]++"
+_NUMBER = r"[-+.0123456789eE]++"
 
 
 def _shape_pattern(kind: str, dimensions: int, further_vertices: str) -> str:

@@ -72,14 +72,15 @@ JOBS: dict[str, Job] = {name: job for module in MODULES for name, job in jobs_of
 def plain_sql(job: Job) -> str | None:
     """A DuckDB statement of the job's result with default parameters; None if there is none.
 
-    It reads the registry tables by name. A file's first line may list shared definitions from
-    `plans/sql/shared` after `-- uses:`; they are put in front as common table expressions.
+    It reads the registry tables by name.
     """
     package = job.__module__.rpartition(".")[0]
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement = file.read_text(encoding="utf-8")
+    return with_shared_definitions(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_definitions(statement: str) -> str:
+    """Put the files of `plans/sql/shared` that a first line `-- uses: a, b` names in front."""
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _definitions(statement).items())
     return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement
 

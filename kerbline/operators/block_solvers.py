@@ -1,45 +1,49 @@
 """What one task does with one bounded block of a graph's edges. See `graphs` for the whole."""
 
 import heapq
-import math
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 
 
+def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The block's nodes, and the places among them of all `src` and then all `dst`."""
+    ends, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    return nodes, ends
+
+
 def local_roots(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
     """Each node of the block with the root of its piece: the member first in a salted order."""
-    nodes, ends = np.unique(edges[["src", "dst"]].to_numpy(), return_inverse=True)
+    nodes, ends = _numbered(edges)
     order = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
-    src, dst = np.argsort(order)[ends.reshape(-1, 2).T]
+    src, dst = np.argsort(order)[ends].reshape(2, -1)
     parent = np.arange(len(nodes))
-    while not np.array_equal(parent[src], parent[dst]):
-        a, b = parent[src], parent[dst]
+    while not np.array_equal(a := parent[src], b := parent[dst]):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
     ranked = nodes[order]
     return pd.DataFrame({"node": ranked, "root": ranked[parent], "place": edges["block"].iloc[0]})
 
 
-def local_distances(rows: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's algorithm on two-way edges; a row's `offer` bounds the distance of both its ends."""
-    neighbours, best = defaultdict(list), {}
-    columns = (rows[name].tolist() for name in ("src", "dst", "cost", "offer"))
-    for src, dst, cost, offer in zip(*columns, strict=True):
-        for node, other in ((src, dst), (dst, src)):
-            neighbours[node].append((other, cost))
-            best[node] = min(offer, best.get(node, math.inf))
+def local_distances(edges: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's algorithm on two-way edges; an edge's `offer` bounds the distance of its ends."""
+    nodes, ends = _numbered(edges)
+    offered = np.full(len(nodes), np.inf)
+    np.minimum.at(offered, ends, np.tile(edges["offer"], 2))
+    by_node = np.argsort(ends)
+    others = np.roll(ends, len(edges))[by_node].tolist()
+    costs = np.tile(edges["cost"], 2)[by_node].tolist()
+    first_arc = [0, *np.bincount(ends).cumsum().tolist()]
 
-    queue = sorted((distance, node) for node, distance in best.items() if distance < math.inf)
+    best = offered.tolist()
+    queue = sorted((best[node], node) for node in np.flatnonzero(offered < np.inf).tolist())
     while queue:
         distance, node = heapq.heappop(queue)
         if distance == best[node]:
-            for other, cost in neighbours[node]:
-                if distance + cost < best[other]:
-                    best[other] = distance + cost
-                    heapq.heappush(queue, (distance + cost, other))
-    return pd.DataFrame(
-        {"block": rows["block"].iloc[0], "node": best.keys(), "distance": best.values()}
-    )
+            for arc in range(first_arc[node], first_arc[node + 1]):
+                other, total = others[arc], distance + costs[arc]
+                if total < best[other]:
+                    best[other] = total
+                    heapq.heappush(queue, (total, other))
+    return pd.DataFrame({"block": edges["block"].iloc[0], "node": nodes, "distance": best})

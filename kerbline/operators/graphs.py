@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(block_solvers)
 _UNREACHED = "double('inf')"
 # Hierarchies are seldom deeper than this; beyond it, a search starts to double its stride.
 _LEVELS_BEFORE_DOUBLING = 6
+# Bypasses make squared links somewhat more numerous; a hub would multiply them without bound.
+_MAX_LINK_GROWTH = 8
 
 
 def _in_blocks(edges: Staged) -> tuple[DataFrame, int]:
@@ -152,7 +154,7 @@ def breadth_first(links: DataFrame, seeds: DataFrame, searches: Sequence[str] =
     Seeds are unique in `searches` and `node`; each value of `searches` is a search of its own.
     Further seed columns are handed down from the nearest seed, the lowest among equals. Cycles
     are fine. In a deep graph the links are squared, which doubles the levels gained per pass,
-    for as long as that doesn't multiply their number.
+    for as long as their number stays within a fixed factor.
     """
     keys = [*searches, "node"]
     inherited = ["depth", *(name for name in seeds.columns if name not in keys)]
@@ -160,7 +162,7 @@ def breadth_first(links: DataFrame, seeds: DataFrame, searches: Sequence[str] =
     if not layers[0].count:
         return layers[0].rows
     jumps = stage(links)
-    budget, stride, reached, may_double = 2 * jumps.count, 1, 0, True
+    budget, stride, reached, may_double = _MAX_LINK_GROWTH * jumps.count, 1, 0, True
     while True:
         visited = read_together(layers)
         frontier = visited.where(f"depth > {reached - stride}").withColumnRenamed("node", "src")

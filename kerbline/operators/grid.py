@@ -1,4 +1,8 @@
-"""Square grid cells, which turn "near one another" into an equi-join on `cx` and `cy`."""
+"""Square grid cells, which turn "near one another" into an equi-join on `cx` and `cy`.
+
+Cell numbers are doubles, so that no coordinate can overflow them. The arithmetic is done in
+several small projections, which keeps the generated methods short enough for the JVM to compile.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,27 +10,35 @@ from kerbline.functions.edges import extent
 from kerbline.functions.sql import Sql
 
 CELL = ["cx", "cy"]
+# Boxes are widened by this share of a cell, so that rounding can't hide a cell they reach.
+_MARGIN = "0.001D"
+
+
+def floor_of(value: Sql) -> Sql:
+    """The floor as a double."""
+    return f"(rint({value}) - IF(rint({value}) > {value}, 1D, 0D) + 0D)"
 
 
-def cell_index(coordinate: Sql, size: Sql) -> Sql:
-    """The floor of coordinate / size, as a double so that no coordinate can overflow it."""
-    scaled = f"(({coordinate}) / ({size}))"
-    return f"(rint({scaled}) - IF(rint({scaled}) > {scaled}, 1, 0) + 0D)"
+def in_cell(points: DataFrame, size: Sql) -> DataFrame:
+    """Add the cell that holds the point (`x`, `y`)."""
+    return points.selectExpr("*", *(f"{floor_of(f'{axis} / {size}')} AS c{axis}" for axis in "xy"))
 
 
-def _cells_of_box(rows: DataFrame, size: Sql, bounds: dict[str, tuple[Sql, Sql]]) -> DataFrame:
-    """One row per cell that a box narrower than a cell reaches, with a margin for rounding."""
-    for axis, (low, high) in bounds.items():
-        first = cell_index(f"{low} - {size} / 1024", size)
-        last = cell_index(f"{high} + {size} / 1024", size)
-        cells = f"IF({first} = {last}, array({first}), array({first}, {last}))"
-        rows = rows.selectExpr("*", f"explode({cells}) AS c{axis}")
-    return rows
+def _cells_between(rows: DataFrame, axis: str, low: Sql, high: Sql) -> DataFrame:
+    """One row per cell along an axis from `low` to `high`, given in cells and less than 1 apart."""
+    bounds = rows.selectExpr("*", f"{low} - {_MARGIN} AS _low", f"{high} + {_MARGIN} AS _high")
+    first = bounds.selectExpr("*", f"{floor_of('_low')} AS _first")
+    both = first.selectExpr("*", "explode(array(0D, 1D)) AS _next")
+    cell = f"_first + _next AS c{axis}"
+    return both.where("_next <= _high - _first").selectExpr(*rows.columns, cell)
 
 
 def cells_around(points: DataFrame, radius: Sql, size: Sql) -> DataFrame:
     """One row per cell within `radius` of the point (`x`, `y`); `size` is 2.1 radii or more."""
-    return _cells_of_box(points, size, {a: (f"{a} - {radius}", f"{a} + {radius}") for a in "xy"})
+    for axis in "xy":
+        low, high = (f"({axis} {sign} {radius}) / {size}" for sign in "-+")
+        points = _cells_between(points, axis, low, high)
+    return points
 
 
 def cells_along(rows: DataFrame, size: Sql) -> DataFrame:
@@ -35,13 +47,17 @@ def cells_along(rows: DataFrame, size: Sql) -> DataFrame:
     The edge is followed in steps shorter than a cell, so a long diagonal costs its length and not
     the area of its bounding box.
     """
-    steps = f"(floor({extent('edge')} / (0.99D * {size})) + 1)"
-    stepped = rows.selectExpr(
-        "*", f"{steps} AS _steps", f"explode(sequence(1L, {steps})) AS _step"
-    )
-    bounds = {}
+    counted = rows.selectExpr("*", f"floor({extent('edge')} / (0.99D * {size})) + 1 AS _steps")
+    stepped = counted.selectExpr("*", "explode(sequence(1L, _steps, 1L)) AS _step")
+    boxes = []
+    for axis in "xy":
+        run = f"(edge.{axis}2 - edge.{axis}1) / _steps"
+        boxes += [
+            f"(edge.{axis}1 + {run} * (_step - 0.5D)) / {size} AS _mid_{axis}",
+            f"abs({run}) / (2 * {size}) AS _half_{axis}",
+        ]
+    cells = stepped.selectExpr(*rows.columns, *boxes)
     for axis in "xy":
-        start, run = f"edge.{axis}1", f"(edge.{axis}2 - edge.{axis}1)"
-        ends = f"{start} + {run} * (_step - 1) / _steps, {start} + {run} * _step / _steps"
-        bounds[axis] = (f"least({ends})", f"greatest({ends})")
-    return _cells_of_box(stepped, size, bounds).drop("_steps", "_step")
+        low, high = (f"_mid_{axis} {sign} _half_{axis}" for sign in "-+")
+        cells = _cells_between(cells, axis, low, high)
+    return cells.selectExpr(*rows.columns, *CELL)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from kerbline.functions.edges import distance_to_edge, extent, line_edges
 from kerbline.functions.lines import distance
-from kerbline.functions.sql import Sql, literal, literals
+from kerbline.functions.sql import literal, literals
 from kerbline.operators.frames import summarise, union, with_computed
 from kerbline.operators.graphs import connected_components
-from kerbline.operators.grid import CELL, cell_index, cells_along, cells_around
+from kerbline.operators.grid import CELL, cells_along, cells_around, floor_of, in_cell
 from kerbline.operators.skew import lookup, tiled_join
 from kerbline.scratch import read_together, stage
 
@@ -19,10 +19,6 @@ _MAX_CELLS_PER_EDGE = 1024
 _SMALL_CELL = 32
 
 
-def _in_cell(points: DataFrame, size: Sql) -> DataFrame:
-    return points.selectExpr("*", *(f"{cell_index(axis, size)} AS c{axis}" for axis in "xy"))
-
-
 def _require_positive(radius: float) -> float:
     if not radius > 0:
         raise ValueError(f"The radius must be above 0, not {radius}")
@@ -37,7 +33,7 @@ def close_pairs(points: DataFrame, radius: float, keys: Sequence[str] = ()) -> D
     radius = _require_positive(radius)
     size = literal(6 * radius)
     shared = [*keys, *CELL]
-    homes = _in_cell(points, size).selectExpr(*shared, "struct(id, x, y) AS a")
+    homes = in_cell(points, size).selectExpr(*shared, "struct(id, x, y) AS a")
     visits = cells_around(points, literal(radius), size).selectExpr(*shared, "struct(id, x, y) AS b")
     return (
         tiled_join(homes, visits, shared)
@@ -84,7 +80,7 @@ def clusters(points: DataFrame, radius: float) -> DataFrame:
     """
     radius = _require_positive(radius)
     size = radius / 1.5
-    members = stage(_in_cell(points, literal(size))).rows
+    members = stage(in_cell(points, literal(size))).rows
     cells = stage(_describe_cells(members)).rows
     links = _links_between_cells(members, cells, size, radius)
     components = connected_components(links).withColumnRenamed("node", "cell_id")
@@ -142,9 +138,9 @@ def _links_between_cells(
             break
         size /= 2
         inside = lookup(members, involved, CELL, "left_semi").drop(*CELL)
-        members = stage(_in_cell(inside, literal(size))).rows
+        members = stage(in_cell(inside, literal(size))).rows
         quarters = _describe_cells(members).selectExpr(
-            *(f"{cell_index(index, '2')} AS {index}" for index in CELL), "cell"
+            *(f"{floor_of(f'{index} / 2')} AS {index}" for index in CELL), "cell"
         )
         pairs = _pair_contents(undecided, quarters)
 

@@ -17,7 +17,12 @@ from kerbline.functions.lists import first_match
 from kerbline.functions.sql import Sql, aliased, all_of, literal, literals, matches
 from kerbline.operators.frames import summarise
 from kerbline.operators.skew import lookup
-from kerbline.operators.versions import PERIOD, whole_current_rows, whole_standing_rows
+from kerbline.operators.versions import (
+    PERIOD,
+    standing_rows,
+    whole_current_rows,
+    whole_standing_rows,
+)
 from kerbline.schemas import OBJECT_SECTIONS
 
 _ROAD_TOKEN = "([A-Z])([A-Z]?)([0-9]*)"
@@ -70,6 +75,10 @@ def on_roads(road: Sql, tokens: str) -> Sql:
     return f"({' OR '.join(alternatives)})"
 
 
+def _any_case(words: list[str]) -> str:
+    return f"(?iu:{'|'.join(map(re.escape, words))})"
+
+
 def segment_condition(**parameters: str | None) -> Sql:
     """The condition that a request puts on segments, in a form that Parquet can push down."""
     period = valid_date("startdato"), valid_date("sluttdato")
@@ -78,7 +87,7 @@ def segment_condition(**parameters: str | None) -> Sql:
         "kommune": lambda numbers: f"kommune IN ({numbers})",
         "vegsystemreferanse": lambda tokens: on_roads("vegsystemreferanse.vegsystem", tokens),
         "tidspunkt": lambda day: in_force(*period, day_literal(day)),
-        "veglenketype": lambda types: f"lower(type) IN ({literals(types.lower().split(','))})",
+        "veglenketype": lambda types: matches("type", _any_case(types.split(","))),
         "detaljniva": lambda levels: f"detaljniva IN ({literals(levels.split(','))})",
     }
     given = _checked(parameters, SEGMENT_KEYS)
@@ -100,14 +109,21 @@ def object_condition(**parameters: str | None) -> Sql:
     return all_of(conditions)
 
 
-def select_objects(objects: DataFrame, **parameters: str | None) -> DataFrame:
-    """Answer one request from stored deliveries.
+def select_objects(
+    objects: DataFrame, type_id: int | None = None, /, **parameters: str | None
+) -> DataFrame:
+    """Answer one request for objects of one type, or of any, from stored deliveries.
 
-    Only current rows are tested, unless the request asks for all versions or for a day.
+    Only an object's highest version of that type is tested, unless the request asks for all
+    versions or for a day.
     """
     condition = object_condition(**parameters)
-    history = parameters.get("alle_versjoner") == "true" or parameters.get("tidspunkt")
-    rows = (whole_standing_rows if history else whole_current_rows)(objects).where(condition)
+    rows = whole_standing_rows(objects)
+    if type_id is not None:
+        rows = rows.where(f"type_id = {int(type_id)}")
+    if parameters.get("alle_versjoner") != "true" and not parameters.get("tidspunkt"):
+        rows = whole_current_rows(rows)
+    rows = rows.where(condition)
     wanted = (parameters.get("inkluder") or ALL_SECTIONS).split(",")
     return rows if ALL_SECTIONS in wanted else rows.drop(*(OBJECT_SECTIONS.keys() - set(wanted)))
 
@@ -150,31 +166,42 @@ def parse_saved_requests(requests: DataFrame) -> DataFrame:
     return texts.selectExpr(*requests.columns, *aliased(typed))
 
 
-def answer_saved_requests(objects: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The matching versions of all valid requests, from one pass over the objects.
+def match_saved_requests(objects: DataFrame, parsed: DataFrame) -> DataFrame:
+    """extract_id, sections, row_id and object_id of the versions that match each valid request.
 
-    Returns extract_id, id, versjon, type_id and the sections, null where a request leaves one out.
+    All requests are answered together, from just the fields that requests can test.
     """
-    standing = whole_standing_rows(objects)
-    highest = summarise(standing, ["id", "type_id"], highest="max(metadata.versjon)")
-    token_fits = (
-        "_road.vegkategori = _token.category AND (_token.phase IS NULL OR _road.fase = _token.phase)"
-        " AND (_token.digits IS NULL OR _road.nummer = try_cast(_token.digits AS BIGINT))"
+    standing = standing_rows(objects, **PERIOD, **_AREA_LISTS, roads=_OBJECT_ROADS)
+    highest = summarise(standing, ["object_id", "type_id"], highest="max(versjon)")
+    token_fits = all_of(
+        [
+            "road.vegkategori = token.category",
+            "token.phase IS NULL OR road.fase = token.phase",
+            "token.digits IS NULL OR road.nummer = try_cast(token.digits AS BIGINT)",
+        ]
     )
     conditions = [
-        *(f"{key} IS NULL OR arrays_overlap({key}, {areas})" for key, areas in _AREA_LISTS.items()),
-        f"day IS NULL OR {in_force(*PERIOD.values(), 'day')}",
-        f"roads IS NULL OR exists({_OBJECT_ROADS}, _road -> exists(roads, _token -> {token_fits}))",
+        *(f"asked.{key} IS NULL OR arrays_overlap(asked.{key}, {key})" for key in _AREA_LISTS),
+        f"asked.day IS NULL OR {in_force('start_day', 'end_day', 'asked.day')}",
+        f"asked.roads IS NULL OR exists(roads, road -> exists(asked.roads, token -> {token_fits}))",
     ]
-    matching = lookup(standing, parsed.where("problem IS NULL"), ["type_id"]).where(
-        all_of(conditions)
+    valid = parsed.where("problem IS NULL").selectExpr("type_id", "struct(*) AS asked")
+    matching = lookup(standing, valid, ["type_id"]).where(all_of(conditions))
+    return (
+        lookup(matching, highest, ["object_id", "type_id"])
+        .where("asked.history OR versjon <=> highest")
+        .select("asked.extract_id", "asked.sections", "row_id", "object_id")
     )
+
+
+def with_sections(matched: DataFrame, objects: DataFrame, parsed: DataFrame) -> DataFrame:
+    """extract_id, id, versjon, type_id and the sections of each match, null unless included."""
+    asked_types = parsed.where("problem IS NULL").select("type_id")
+    candidates = lookup(objects, asked_types, ["type_id"], "left_semi")
     sections = {
         name: f"IF(arrays_overlap(sections, array('{name}', '{ALL_SECTIONS}')), {name}, NULL)"
         for name in OBJECT_SECTIONS
     }
-    return (
-        lookup(matching, highest, ["id", "type_id"])
-        .where("history OR metadata.versjon <=> highest")
-        .selectExpr("extract_id", "id", "metadata.versjon", "type_id", *aliased(sections))
+    return candidates.join(matched, "row_id").selectExpr(
+        "extract_id", "id", "metadata.versjon", "type_id", *aliased(sections)
     )

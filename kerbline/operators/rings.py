@@ -27,7 +27,7 @@ def parse_lines(rows: DataFrame) -> DataFrame:
 def _is_contact(a: Sql, b: Sql, apart: Sql) -> Sql:
     """Whether two edges, `apart` places from one another along the line, meet where they mustn't."""
     neighbours = f"({apart} = 1 OR (is_closed AND {apart} = n_segments - 1))"
-    return f"({touch(a, b)} AND (NOT {neighbours} OR {fold_back(a, b)}))"
+    return touch(a, b, provided=f"NOT {neighbours} OR {fold_back(a, b)}")
 
 
 def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
@@ -40,7 +40,8 @@ def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
         "*", f"{end_gap(line)} = 0 AS is_closed", "array_size(_edges) AS n_segments"
     )
     # The hint is known before parsing, so each branch parses only its own lines.
-    short, long = (edged.where(f"size_hint {test} {SHORT_LINE}") for test in ("<=", ">"))
+    short = edged.where(f"size_hint <= {SHORT_LINE}")
+    long = edged.where(f"size_hint > {SHORT_LINE} AND {key} IS NOT NULL")
 
     later = "slice(_edges, _i + 2, n_segments)"
     hits = f"size(filter({later}, (_b, _j) -> {_is_contact('_a', '_b', '_j + 1')}))"
@@ -64,9 +65,14 @@ def _contacts_by_grid(lines: DataFrame, key: str) -> DataFrame:
     edges = sized.selectExpr(
         key, "is_closed", "n_segments", "_size", "posexplode(_edges) AS (i, edge)"
     )
-    cells = cells_along(edges, "_size").drop("_size")
-    others = cells.withColumnsRenamed({"i": "j", "edge": "other"})
-    pairs = cells.join(others.hint("merge"), [key, *CELL, "is_closed", "n_segments"])
+    shape = [key, "is_closed", "n_segments"]
+    # A cell's list holds edges of a single line, so it is no larger than that line's own row.
+    cells = summarise(
+        cells_along(edges, "_size").select(*shape, *CELL, "i", "edge").repartition(key, *CELL),
+        [*shape, *CELL],
+        held="collect_list(struct(i, edge))",
+    )
+    pairs = cells.selectExpr("*", "inline(held)").selectExpr("*", "inline(held) AS (j, other)")
     contacts = pairs.where(f"i < j AND {_is_contact('edge', 'other', 'j - i')}")
     return summarise(contacts, [key], n_contacts="count(DISTINCT i, j)")
 

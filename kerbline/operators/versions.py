@@ -49,9 +49,8 @@ def current_rows(objects: DataFrame, /, where: Sql = "true", **columns: Sql) ->
     The condition can't drop deliveries beforehand, as an older one would then pass for current.
     Deliveries that fail it take part in the ranking, but without their columns.
     """
-    wanted = {name: f"IF(_wanted, {value}, NULL)" for name, value in columns.items()}
-    flagged = objects.selectExpr("*", f"{where} AS _wanted")
-    deliveries = _deliveries(flagged, {"_wanted": "_wanted", **wanted})
+    wanted = {name: f"IF({where}, {value}, NULL)" for name, value in columns.items()}
+    deliveries = _deliveries(objects, {"_wanted": where, **wanted})
     current = first_per_key(deliveries, ["object_id"], f"versjon DESC, {LATEST_DELIVERY}")
     return current.where("_wanted").drop("_wanted")
 

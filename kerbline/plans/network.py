@@ -21,8 +21,8 @@ from kerbline.operators.versions import IS_OPEN, current_rows
 from kerbline.sources.tables import read_table, read_tables
 
 _LENGTH = "coalesce(lengde, 0) AS length_m"
-# Segments of one municipality, and within it of one link sequence, mostly adjoin one another.
-_AS_EDGE = ("startnode AS src", "sluttnode AS dst", "struct(kommune, veglenkesekvensid) AS place")
+# The segments of a link sequence adjoin, and sequences with near ids mostly lie near one another.
+_AS_EDGE = ("startnode AS src", "sluttnode AS dst", "veglenkesekvensid AS place")
 
 
 def yearly_network_length(

@@ -84,7 +84,7 @@ def outline_polygon_updates(
     areas = catalogue.selectExpr("type_id", f"array_min({named}.id) AS area_id")
     outlines = current_rows(
         lookup(objects, areas, ["type_id"], "left"),
-        where=f"area_id IS NOT NULL AND geometri.wkt ILIKE '%LINESTRING%' AND {IS_OPEN}",
+        where=f"area_id IS NOT NULL AND geometri.wkt RLIKE '(?i)LINESTRING' AND {IS_OPEN}",
         attribute_id="area_id",
         wkt="geometri.wkt",
     )

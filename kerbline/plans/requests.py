@@ -6,12 +6,13 @@ from kerbline.functions.sql import labels_that_apply, literal
 from kerbline.operators.flatten import flatten, with_plain_names
 from kerbline.operators.frames import summarise
 from kerbline.operators.requests import (
-    answer_saved_requests,
+    match_saved_requests,
     object_condition,
     on_roads,
     parse_request,
     parse_saved_requests,
     select_objects,
+    with_sections,
 )
 from kerbline.operators.versions import current_rows, versions_on_days, whole_current_rows
 from kerbline.scratch import stage
@@ -47,10 +48,8 @@ def requested_objects(
     type_id: int | None = None,
 ) -> DataFrame:
     """Answer one request with freely combined parameters, as a flat table of the sections asked."""
-    objects = select_objects(read_table(spark, data_dir, "road_objects"), **parse_request(request))
-    if type_id is not None:
-        objects = objects.where(f"type_id = {int(type_id)}")
-    return with_plain_names(flatten(objects))
+    objects = read_table(spark, data_dir, "road_objects")
+    return with_plain_names(flatten(select_objects(objects, type_id, **parse_request(request))))
 
 
 def objects_in_area(
@@ -115,12 +114,14 @@ def saved_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     invalid = requests.where("problem IS NOT NULL").select(*saved.columns, "problem")
     output.set_aside("invalid_requests", invalid)
 
-    answers = answer_saved_requests(objects, requests)
+    matched = stage(match_saved_requests(objects, requests)).rows
     # Rebalancing gathers a small extract in one file and still splits a large one over tasks.
-    files = answers.hint("rebalance", "extract_id").write.partitionBy("extract_id")
-    output.publish("extracts", files.json)
+    extracts = with_sections(matched, objects, requests).hint("rebalance", "extract_id")
+    output.publish("extracts", extracts.write.partitionBy("extract_id").json)
 
-    counts = summarise(answers, ["extract_id"], n_rows="count(*)", n_objects="count(DISTINCT id)")
+    counts = summarise(
+        matched, ["extract_id"], n_rows="count(*)", n_objects="count(DISTINCT object_id)"
+    )
     return requests.join(counts, "extract_id", "left").selectExpr(
         "extract_id",
         "problem IS NULL AS valid",
