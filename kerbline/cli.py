@@ -11,7 +11,7 @@ from functools import partial
 from kerbline.filesystem import FileSystem
 from kerbline.jobs import JOBS
 from kerbline.session import build_session
-from kerbline.sinks.delimited import FORMATS, write_export
+from kerbline.sinks.formats import FORMATS, write_export
 from kerbline.sinks.outputs import publish
 
 

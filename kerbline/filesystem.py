@@ -1,8 +1,9 @@
 """The few file operations that jobs need, on whatever file system Spark itself writes to."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -15,6 +16,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def size(self, file: str) -> int:
+        return self._hadoop.getFileStatus(self._path(file)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it doesn't exist."""
         if not self.exists(folder):
@@ -60,3 +67,11 @@ class OwnFolder(FileSystem):
     def discard_at_exit(self) -> None:
         """Have the folder, which must exist by now, deleted when the application ends."""
         self._hadoop.deleteOnExit(self._path(self.path))
+
+
+def reads_few_small_files(rows: DataFrame, most_files: int, most_bytes: int) -> bool:
+    """Whether the rows come from at most so many files, each of at most this size."""
+    # The list stays in the JVM: `DataFrame.inputFiles` would fetch a large table's one by one.
+    files = rows._jdf.inputFiles()
+    sizes = (FileSystem(rows.sparkSession, file).size(file) for file in map(unquote, files))
+    return 0 < len(files) <= most_files and max(sizes) <= most_bytes

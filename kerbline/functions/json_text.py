@@ -35,6 +35,11 @@ def is_json_container(text: Sql) -> Sql:
     return f"({text} RLIKE {opens} AND {parse_json(text, 'string')} IS NOT NULL)"
 
 
+def json_scalar(value: Sql) -> Sql:
+    """The JSON text of a text or number, which `to_json` only gives inside a list; null is null."""
+    return f"btrim(to_json(array({value})), '[]')"
+
+
 def quote_fractions(text: Sql, keys: Iterable[str]) -> Sql:
     """Put quotes around the fractional numbers under `keys`, so that they keep their spelling.
 

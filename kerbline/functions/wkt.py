@@ -18,7 +18,8 @@ def _shape_pattern(kind: str, dimensions: int, further_vertices: str) -> str:
 
 def _vertices(text: Sql, kind: str, further_vertices: str) -> Sql:
     inside_brackets = f"substring_index(substring_index({text}, '(', -1), ')', 1)"
-    numbers = f"regexp_extract_all({inside_brackets}, {literal(_NUMBER)}, 0)"
+    tokens = f"regexp_extract_all({inside_brackets}, {literal(_NUMBER)}, 0)"
+    numbers = f"try_cast({tokens} AS ARRAY<DOUBLE>)"
     # array_contains is null, not false, if the array holds a null, that is an unreadable number.
     finite = "NOT array_contains(_n, double('inf')) AND NOT array_contains(_n, double('-inf'))"
     branches = []
@@ -27,7 +28,7 @@ def _vertices(text: Sql, kind: str, further_vertices: str) -> Sql:
             f"transform(sequence(0, size(_n) - 1, {dimensions}),"
             f" _i -> named_struct('x', _n[_i], 'y', _n[_i + 1], 'z', {height}))"
         )
-        parsed = let("_n", f"try_cast({numbers} AS ARRAY<DOUBLE>)", f"IF({finite}, {vertices}, NULL)")
+        parsed = let("_n", numbers, f"IF({finite}, {vertices}, NULL)")
         fits = matches(text, _shape_pattern(kind, dimensions, further_vertices))
         branches.append(f"WHEN {fits} THEN {parsed}")
     return f"CASE {' '.join(branches)} END"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kerbline.functions.json_text import json_scalar
 from kerbline.functions.sql import Sql, literal
 from kerbline.operations import (
     CLOSE,
@@ -62,15 +63,25 @@ def require_no_duplicates(errors: DataFrame) -> None:
         raise DuplicateEntryError(earliest.message)
 
 
+def refused_sets(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """The changeset_id of the close and restore sets that name an object twice."""
+    return _repeated_objects(sets, entries).select("changeset_id").distinct()
+
+
 def accepted_entries(
-    sets: DataFrame, entries: DataFrame, operations: Sequence[Operation]
+    sets: DataFrame,
+    entries: DataFrame,
+    operations: Sequence[Operation],
+    refused: DataFrame | None = None,
 ) -> DataFrame:
-    """`set_entries` without the refused sets, and without repeats where the first entry wins."""
-    accepted = set_entries(sets, entries, [op for op in operations if op.repeats])
+    """`set_entries` without the refused sets, and without repeats where the first entry wins.
+
+    Callers that have found the `refused` sets already pass them in.
+    """
     if with_rule(Repeats.REFUSE_OBJECT_TWICE, operations):
-        repeated = _repeated_objects(sets.where(operation_in(operations)), entries)
-        refused = repeated.select("changeset_id").distinct()
-        accepted = lookup(accepted, refused, ["changeset_id"], "left_anti")
+        refused = refused_sets(sets, entries) if refused is None else refused
+        sets = sets.join(refused, "changeset_id", "left_anti")
+    accepted = set_entries(sets, entries, [op for op in operations if op.repeats])
     if with_rule(Repeats.KEEP_FIRST_PER_VERSION, operations):
         accepted = first_per_key(accepted, ["changeset_id", "object_id", "versjon"], "entry_id")
     return accepted
@@ -85,7 +96,7 @@ def number_entries(entries: DataFrame, split: bool | None = None) -> DataFrame:
 def _entry_json(operation: Operation) -> Sql:
     members = []
     if operation is CLOSE:
-        members.append(_member("lukkedato", "btrim(to_json(array(lukkedato)), '[]')"))
+        members.append(_member("lukkedato", json_scalar("lukkedato")))
     if operation.cascade_key:
         members.append(_member(operation.cascade_key, f"""'"', {yes_or_no("kaskade")}, '"'"""))
     if operation in UPDATES:
@@ -105,7 +116,7 @@ def _member(key: str, json_value: Sql) -> Sql:
 
 
 def _document_json(operations: Sequence[Operation], entries_json: Sql) -> Sql:
-    version = _member("datakatalogversjon", "btrim(to_json(array(datakatalogversjon)), '[]')")
+    version = _member("datakatalogversjon", json_scalar("datakatalogversjon"))
     return (
         f"""concat('{{"', {operation_key(operations)}, '":{{"vegobjekter":[', {entries_json},"""
         f""" ']}},', {version}, '}}')"""

@@ -23,7 +23,7 @@ from kerbline.functions.sql import Sql, identifier, let, literals
 from kerbline.operators.catalogue import COLUMN_PREFIX, GEOMETRY_MARK, label_of, labels, listed
 from kerbline.operators.flatten import leaf_paths
 from kerbline.schemas import OBJECT, QUALITY_FIELDS, struct_type
-from kerbline.sinks.delimited import cell_text
+from kerbline.sinks.formats import cell_text
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ def type_layouts(catalogue: DataFrame, groups: ColumnGroups = ALL_GROUPS) -> Dat
 
     With the columns described as data, objects of all types go through one plan in one pass.
     """
-    switches = {"attribute": groups.attributes, "parent": groups.relations, "child": groups.relations}
+    switches = {"attribute": groups.attributes, **dict.fromkeys(RELATION_LISTS, groups.relations)}
     items = {kind: f"filter({listed(kind)}, _item -> {on})" for kind, on in switches.items()}
     measured = f"({groups.quality} AND contains(_item.navn, '{GEOMETRY_MARK}'))"
     suffixes = f"IF({measured}, array('', {literals(QUALITY_COLUMNS)}), array(''))"
@@ -188,7 +188,9 @@ def type_layouts(catalogue: DataFrame, groups: ColumnGroups = ALL_GROUPS) -> Dat
         *(f"{items[kind]}.id AS {kind}" for kind in RELATION_LISTS),
     ]
     return catalogue.selectExpr(
-        "type_id", f"concat({', '.join(header)}) AS header", f"struct({', '.join(layout)}) AS layout"
+        "type_id",
+        f"concat({', '.join(header)}) AS header",
+        f"struct({', '.join(layout)}) AS layout",
     )
 
 

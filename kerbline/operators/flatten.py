@@ -1,5 +1,6 @@
 """Nested records to flat tables."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from kerbline.functions.sql import identifier
 
+_PLAIN_LETTERS = str.maketrans({"æ": "ae", "ø": "o", "å": "a"})
+
 
 def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
     """The path of every field that is no struct, in schema order. Lists aren't entered."""
@@ -24,9 +27,7 @@ def flatten(rows: DataFrame) -> DataFrame:
     return leaves.toDF(*(".".join(path) for path in paths))
 
 
-_PLAIN_LETTERS = str.maketrans({".": "_", "æ": "ae", "ø": "o", "å": "a"})
-
-
 def with_plain_names(rows: DataFrame) -> DataFrame:
-    """Rename file headers to lower-case ASCII names without dots, which SQL needn't quote."""
-    return rows.toDF(*(name.lower().translate(_PLAIN_LETTERS) for name in rows.columns))
+    """Rename file headers to lower-case ASCII words joined by underscores, for use in SQL."""
+    lowered = (name.lower().translate(_PLAIN_LETTERS) for name in rows.columns)
+    return rows.toDF(*("_".join(re.findall("[a-z0-9]+", name)) for name in lowered))

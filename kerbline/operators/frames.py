@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.filesystem import reads_few_small_files
 from kerbline.functions.sql import Sql, aliased
 
+# A Parquet file of up to this size is usually one row group, which only one task can read.
+_SMALL_FILE_BYTES = 128 * 2**20
+
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: Sql) -> DataFrame:
     """Group by `keys` and compute the named aggregates."""
@@ -29,6 +33,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[Sql], order: Sql) -> DataFrame
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a few small files, so that costly parsing doesn't leave cores idle.
+
+    Larger inputs have enough partitions as they are and aren't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not rows.isStreaming and reads_few_small_files(rows, cores // 4, _SMALL_FILE_BYTES):
+        return rows.repartition(cores)
+    return rows
+
+
 def with_computed(rows: DataFrame, name: str, value: Sql) -> DataFrame:
     """Add a costly column that is evaluated exactly once per row.
 

@@ -34,7 +34,8 @@ def close_pairs(points: DataFrame, radius: float, keys: Sequence[str] = ()) -> D
     size = literal(6 * radius)
     shared = [*keys, *CELL]
     homes = in_cell(points, size).selectExpr(*shared, "struct(id, x, y) AS a")
-    visits = cells_around(points, literal(radius), size).selectExpr(*shared, "struct(id, x, y) AS b")
+    around = cells_around(points, literal(radius), size)
+    visits = around.selectExpr(*shared, "struct(id, x, y) AS b")
     return (
         tiled_join(homes, visits, shared)
         .selectExpr(*keys, "a.id AS id_a", "b.id AS id_b", f"{distance('a', 'b')} AS distance")

@@ -9,7 +9,7 @@ from kerbline.functions.edges import extent, fold_back, proper_edges, touch
 from kerbline.functions.lines import closed_ring, end_gap, ring_area
 from kerbline.functions.sql import Sql, literal
 from kerbline.functions.wkt import parse_line, polygon_wkt, vertex_count
-from kerbline.operators.frames import summarise, with_computed
+from kerbline.operators.frames import on_all_cores, summarise, with_computed
 from kerbline.operators.grid import CELL, cells_along
 
 DEFAULT_RING_THRESHOLD = 1.0
@@ -20,12 +20,12 @@ SHORT_LINE = 96
 
 def parse_lines(rows: DataFrame) -> DataFrame:
     """Replace the column `wkt` by `line` (null unless it is one) and `size_hint`."""
-    hinted = rows.selectExpr("*", f"{vertex_count('wkt')} AS size_hint")
+    hinted = on_all_cores(rows).selectExpr("*", f"{vertex_count('wkt')} AS size_hint")
     return with_computed(hinted, "line", parse_line("wkt")).drop("wkt")
 
 
 def _is_contact(a: Sql, b: Sql, apart: Sql) -> Sql:
-    """Whether two edges, `apart` places from one another along the line, meet where they mustn't."""
+    """Whether two edges, `apart` places from one another in the line, meet where they mustn't."""
     neighbours = f"({apart} = 1 OR (is_closed AND {apart} = n_segments - 1))"
     return touch(a, b, provided=f"NOT {neighbours} OR {fold_back(a, b)}")
 
@@ -94,7 +94,11 @@ def close_rings(
                  WHEN size(ring) < {MIN_RING_VERTICES} OR NOT is_simple THEN 'not_valid'
                  ELSE 'ok' END AS status""",
     )
-    polygon = {"n_points": "size(ring)", "area": ring_area("ring"), "polygon_wkt": polygon_wkt("ring")}
+    polygon = {
+        "n_points": "size(ring)",
+        "area": ring_area("ring"),
+        "polygon_wkt": polygon_wkt("ring"),
+    }
     return judged.selectExpr(
         *lines.columns,
         "status",

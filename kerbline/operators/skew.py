@@ -39,6 +39,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     Such a key is costly long before it is large in bytes, so adaptive execution misses it. Each
     side of a crowded key is salted into parts, and every two parts meet in a tile of their own.
     Each pair of rows still comes out exactly once.
+
+    Neither side is ever broadcast: both have usually been exploded, which size estimates ignore.
     """
     part_size = 4 * pairing_limit(left)
     sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
@@ -49,7 +51,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         _right_parts=f"ceil(count_if(NOT _left) / {part_size})",
     ).where("greatest(_left_parts, _right_parts) > 1")
     if crowded.isEmpty():
-        return left.join(right, list(keys))
+        return left.join(right.hint("merge"), list(keys))
     crowded = stage(crowded).rows
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -65,4 +67,4 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left_tiles = tiles(left, "_left", "_right").repartition(partitions, *keys, *tile)
     right_tiles = tiles(right, "_right", "_left").repartition(partitions, *keys, *tile)
-    return left_tiles.join(right_tiles, [*keys, *tile]).drop(*tile)
+    return left_tiles.join(right_tiles.hint("merge"), [*keys, *tile]).drop(*tile)

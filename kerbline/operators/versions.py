@@ -20,7 +20,10 @@ from kerbline.operators.skew import has_large_group
 
 LATEST_DELIVERY = "fetched_at DESC, row_id DESC"
 IS_OPEN = is_open("metadata.sluttdato")
-PERIOD = {"start_day": valid_date("metadata.startdato"), "end_day": valid_date("metadata.sluttdato")}
+PERIOD = {
+    "start_day": valid_date("metadata.startdato"),
+    "end_day": valid_date("metadata.sluttdato"),
+}
 
 
 def _deliveries(objects: DataFrame, columns: dict[str, Sql]) -> DataFrame:

@@ -66,11 +66,12 @@ def save_changesets(
 
     layout = {"document_size": document_size, "file_per_document": file_per_document}
     output = Output(out_dir, "save_changesets", tables, operations=operations, **layout)
+    refused = None
     if with_rule(Repeats.REFUSE_OBJECT_TWICE, chosen):
-        output.set_aside("refused", changesets.duplicate_errors(sets, entries))
+        refused = output.set_aside("refused", changesets.duplicate_errors(sets, entries))
 
-    sets = with_catalogue_version(sets, lookups, "created_at")
-    accepted = changesets.accepted_entries(sets, entries, chosen).drop("created_at", "added_at")
+    sets = with_catalogue_version(sets, lookups, "created_at").drop("created_at")
+    accepted = changesets.accepted_entries(sets, entries, chosen, refused).drop("added_at")
     if set(chosen) & set(UPDATES):
         unusable = f"{operation_in(UPDATES)} AND NOT {_PARTS_ARE_JSON}"
         output.set_aside("not_saved", accepted.where(unusable))

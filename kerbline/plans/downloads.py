@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.sql import Sql
 from kerbline.operators import downloads
+from kerbline.operators.field_paths import field_paths
 from kerbline.operators.frames import union
 from kerbline.operators.ordered import split_hint
 from kerbline.operators.skew import has_large_group
@@ -13,19 +14,17 @@ from kerbline.sinks.outputs import Output
 from kerbline.sources.pages import FAULT, elements, pages, parse_responses, read_page_files
 from kerbline.sources.tables import read_table
 
-_LOGS = {"objects": "object_pages", "segments": "segment_pages"}
 
-
-def _read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union(
+def _read_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [
         read_table(spark, data_dir, table).selectExpr(f"'{source}' AS source", "*")
-        for source, table in _LOGS.items()
-    )
+        for source, table in (("objects", "object_pages"), ("segments", "segment_pages"))
+    ]
 
 
-def _envelopes(logs: DataFrame, *extra: Sql) -> DataFrame:
+def _envelopes(logs: list[DataFrame], *extra: Sql) -> DataFrame:
     """The responses without their bodies, which is all that the later steps shuffle."""
-    return parse_responses(logs, {}).selectExpr(
+    return parse_responses(union(logs), {}).selectExpr(
         "* EXCEPT (type_id, fetched_at, body, elements)", *extra
     )
 
@@ -70,7 +69,7 @@ def response_triage(spark: SparkSession, data_dir: str, out_dir: str | None = No
     answered), empty, miscount (the stated count is wrong), terminal and ok.
     """
     logs = _read_logs(spark, data_dir)
-    output = Output(out_dir, "response_triage", [logs])
+    output = Output(out_dir, "response_triage", logs)
     responses = stage(_envelopes(logs, "IF(readable, NULL, body) AS body").distinct()).rows
     identity = ("source", "page_id", "download_id")
     unusable = responses.where("NOT readable").selectExpr(
@@ -85,7 +84,7 @@ def response_triage(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's running count of pages and of the elements that they say they returned."""
     logs = _read_logs(spark, data_dir)
-    return downloads.progress(_envelopes(logs), has_large_group(logs, downloads.DOWNLOAD))
+    return downloads.progress(_envelopes(logs), has_large_group(union(logs), downloads.DOWNLOAD))
 
 
 def download_resume_points(
@@ -93,7 +92,7 @@ def download_resume_points(
 ) -> DataFrame:
     """The URLs that incomplete downloads still lack, also written to `fetch_again`."""
     logs = _read_logs(spark, data_dir)
-    output = Output(out_dir, "download_resume_points", [logs])
+    output = Output(out_dir, "download_resume_points", logs)
     responses = stage(_envelopes(logs).distinct()).rows
     return output.table("fetch_again", downloads.missing_pages(responses))
 
@@ -111,4 +110,5 @@ def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_field_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dotted field path that each type's objects have, to find what the schemas miss."""
     landed = pages(read_table(spark, data_dir, "object_pages"), "variant")
-    return downloads.field_paths(landed.where("returnert > 0"))
+    filled = landed.where("returnert > 0")
+    return field_paths(filled.selectExpr("type_id", "explode(elements) AS element"))

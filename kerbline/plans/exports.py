@@ -22,13 +22,13 @@ from kerbline.operators.features import (
 )
 from kerbline.operators.flatten import flatten, with_plain_names
 from kerbline.operators.frames import summarise, union
-from kerbline.operators.requests import segment_condition
+from kerbline.operators.requests import parse_request, segment_condition, select_objects
 from kerbline.operators.segments import CATEGORY, ROAD_NUMBER, distinct_segments
 from kerbline.operators.skew import lookup
 from kerbline.operators.versions import current_rows, whole_current_rows
 from kerbline.schemas import OBJECT, SEGMENT
 from kerbline.scratch import observed, stage
-from kerbline.sinks.delimited import (
+from kerbline.sinks.formats import (
     nested_as_json,
     read_export,
     record_text,
@@ -160,6 +160,30 @@ def _digest(table: DataFrame, labels: list[Row], type_id: int) -> DataFrame:
     return table.select(*columns.values()).toDF(*columns)
 
 
+def requested_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    type_id: int = RETAINING_EDGE,
+    request: str = "inkluder=alle&alle_versjoner=false",
+    file_format: str = "csv",
+) -> DataFrame:
+    """Export the feature table that a download request would give, from the stored deliveries.
+
+    Column groups whose section the request doesn't include are left out. Returns the whole wide
+    table under plain names.
+    """
+    objects, catalogue = read_tables(spark, data_dir, "road_objects", "catalogue_types")
+    chosen = select_objects(objects, type_id, **parse_request(request))
+    output = Output(
+        out_dir, "requested_feature_table", [objects, catalogue], type_id=type_id, request=request
+    )
+    table = feature_table(chosen, type_labels(catalogue, type_id))
+    _export(output, f"features_{type_id}", table, file_format)
+    return with_plain_names(table.withColumnRenamed("objektId", "object_id"))
+
+
 def feature_tables_all_types(
     spark: SparkSession,
     data_dir: str,

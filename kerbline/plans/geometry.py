@@ -39,17 +39,21 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _point_by(method: str) -> Sql:
+    if method in POINT_METHODS:
+        return POINT_METHODS[method]("line")
+    log.error("Unknown method %r gives no points; choose from %s", method, ", ".join(POINT_METHODS))
+    return "CAST(NULL AS STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>)"
+
+
 def lines_to_points(
     spark: SparkSession, data_dir: str, *, methods: tuple[str, ...] = tuple(POINT_METHODS)
 ) -> DataFrame:
     """Each line's point by each method: centroid, halfway point, first vertex or last vertex.
 
-    An unknown method raises ValueError. Texts that aren't lines get null coordinates, and their
-    number is logged.
+    Unknown methods and texts that aren't lines give null coordinates, and both are logged.
     """
-    if unknown := [method for method in methods if method not in POINT_METHODS]:
-        raise ValueError(f"Unknown method {unknown[0]!r}; choose from {', '.join(POINT_METHODS)}")
-    by_method = ", ".join(f"'{method}', {POINT_METHODS[method]('line')}" for method in methods)
+    by_method = ", ".join(f"{literal(method)}, {_point_by(method)}" for method in methods)
     converted = stage(
         _measured_lines(spark, data_dir).selectExpr(
             "geom_id", "line IS NULL AS failed", f"map({by_method}) AS points"

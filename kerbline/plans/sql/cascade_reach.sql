@@ -10,6 +10,7 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT r.changeset_id, child, r.depth + 1
     FROM reached r
     JOIN links ON parent = r.object_id AND child IS NOT NULL
-    ANTI JOIN recurring.reached seen ON seen.changeset_id = r.changeset_id AND seen.object_id = child
+    ANTI JOIN recurring.reached seen
+           ON seen.changeset_id = r.changeset_id AND seen.object_id = child
 )
 SELECT changeset_id, object_id, type_id, depth FROM reached JOIN current_rows USING (object_id)

@@ -2,7 +2,8 @@
 WITH RECURSIVE arcs AS (
     SELECT unnest([startnode, sluttnode]) AS src, unnest([sluttnode, startnode]) AS dst, lengde,
            vegkategori
-    FROM drivable WHERE end_day IS NULL AND startnode NOT NULL AND sluttnode NOT NULL AND lengde >= 0
+    FROM drivable
+    WHERE end_day IS NULL AND startnode NOT NULL AND sluttnode NOT NULL AND lengde >= 0
 ), routes (node_id, metres) USING KEY (node_id) AS (
     SELECT src, min(if(vegkategori IN ('E', 'R'), 0, 'inf'::DOUBLE)) FROM arcs GROUP BY src
     UNION ALL

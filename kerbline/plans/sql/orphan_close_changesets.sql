@@ -1,6 +1,7 @@
 -- uses: current_rows
 WITH links AS (
-    SELECT *, unnest(list_distinct(flatten([r.vegobjekter FOR r IN relasjoner.foreldre]))) AS parent,
+    SELECT *,
+           unnest(list_distinct(flatten([r.vegobjekter FOR r IN relasjoner.foreldre]))) AS parent,
            list_count(flatten([r.vegobjekter FOR r IN relasjoner.barn])) > 0 AS has_children
     FROM current_rows WHERE versjon IS NOT NULL AND end_day IS NULL
 )

@@ -14,7 +14,8 @@ WITH pairs AS (
            TRY_CAST(string_split(max(value) FILTER (key = 'fylke'), ',') AS BIGINT[]) AS counties,
            TRY_CAST(string_split(max(value) FILTER (key = 'kommune'), ',') AS BIGINT[]) AS towns,
            [regexp_extract(token, '(.)([A-Z]?)(.*)', ['category', 'phase', 'digits'])
-            FOR token IN string_split(max(value) FILTER (key = 'vegsystemreferanse'), ',')] AS roads,
+            FOR token IN string_split(max(value) FILTER (key = 'vegsystemreferanse'), ',')]
+               AS roads,
            TRY_CAST(max(value) FILTER (key = 'tidspunkt') AS DATE) AS day,
            bool_or(pair = 'alle_versjoner=true' OR key = 'tidspunkt') AS history
     FROM extract_requests LEFT JOIN pairs USING (extract_id) GROUP BY extract_id, type_id

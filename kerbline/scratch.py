@@ -6,6 +6,9 @@ true size, so that broadcasts are decided on facts.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from kerbline.functions.sql import Sql, aliased
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
@@ -46,17 +51,36 @@ class Staged:
 
 
 def stage(rows: DataFrame, /, **measures: Sql) -> Staged:
-    """Compute the rows once and keep them until the application ends."""
+    """Compute the rows once and keep them until the `scratch_scope` or the application ends."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "kerbline-stage")
     counted, observation = observed(rows, n_rows="count(*)", **measures)
     counted.write.parquet(folder.path)
-    folder.discard_at_exit()
+    if (scope := _scoped_folders.get()) is None:
+        folder.discard_at_exit()
+    else:
+        scope.append(folder)
     figures = observation.get
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return Staged(written, figures.pop("n_rows"), figures, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables staged inside the block when it ends, for sessions that run for long.
+
+    DataFrames that jobs return in the block may read those tables, so use them there too.
+    """
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def read_together(tables: list[Staged]) -> DataFrame:
     """Staged tables of one schema as a single scan, however many there are."""
     first = tables[0].rows

@@ -43,7 +43,8 @@ class Answer(NamedTuple):
 def send_http(method: str, url: str, headers: dict[str, str], body: str | None) -> tuple[int, str]:
     """The default transport. Headers aren't passed on to redirects, as they may hold a token."""
     escaped = quote(url, safe="%/:=&?~#+!$,;'@()*[]")
-    request = urllib.request.Request(escaped, None if body is None else body.encode(), method=method)
+    content = None if body is None else body.encode()
+    request = urllib.request.Request(escaped, content, method=method)
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:

@@ -1 +1 @@
-"""Where results go: write-once outputs, delimited files, keyed tables and the write service."""
+"""Where results go: write-once outputs, export formats, keyed tables and the write service."""

@@ -1,7 +1,8 @@
-"""Exports for people and spreadsheets: semicolon-separated UTF-8 text with a byte-order mark.
+"""The file formats of exports.
 
-An export is a folder of part files, each complete with mark and header. Lists and structs are
-written as JSON in one cell, missing values as nothing.
+An export is a folder of part files, each complete with its header. `csv` and `txt` are both
+semicolon-separated UTF-8 text with a byte-order mark. There and in `xlsx`, lists and structs are
+written as JSON in one cell, and missing values as nothing.
 """
 
 import logging
@@ -18,19 +19,23 @@ from pyspark.sql.types import (
 )
 
 from kerbline.functions.sql import Sql, identifier, literal
+from kerbline.session import rows_per_task
+from kerbline.sinks.workbooks import write_workbooks
 
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 SEPARATOR = ";"
 TEXT_FORMATS = ("csv", "txt")
-FORMATS = (*TEXT_FORMATS, "json", "parquet")
+FORMATS = (*TEXT_FORMATS, "xlsx", "json", "parquet")
+_OTHER_NAMES = {"excel": "xlsx"}
 
 _NEED_QUOTES = (SEPARATOR, '"', "\n", "\r")
 _DIALECT = {
     "sep": SEPARATOR,
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -39,8 +44,9 @@ _DIALECT = {
 
 def resolve_format(requested: str) -> str:
     """The format to write, whatever the letter case; CSV, with a warning, for an unknown one."""
-    if requested.lower() in FORMATS:
-        return requested.lower()
+    name = _OTHER_NAMES.get(requested.lower(), requested.lower())
+    if name in FORMATS:
+        return name
     log.warning("Unknown format %r, writing csv; known formats: %s", requested, ", ".join(FORMATS))
     return "csv"
 
@@ -57,20 +63,26 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
 
 def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write the rows to a new folder in one of `FORMATS`."""
-    if file_format not in TEXT_FORMATS:
+    if file_format in TEXT_FORMATS:
+        _write_text(rows, path, file_format)
+    elif file_format == "xlsx":
+        write_workbooks(nested_as_json(rows), path, rows_per_task(rows.sparkSession))
+    else:
         rows.write.format(file_format).save(path)
-        return
+
+
+def _write_text(rows: DataFrame, path: str, extension: str) -> None:
     first, *others = rows.columns
     if any(character in first for character in _NEED_QUOTES):
-        raise ValueError(f"The first header carries the byte-order mark and can't be quoted: {first}")
+        raise ValueError(f"The first header follows the byte-order mark, so {first!r} won't do")
     marked = nested_as_json(rows).toDF(BYTE_ORDER_MARK + first, *others)
-    marked.write.options(**_DIALECT, emptyValue="", extension=file_format).csv(path)
+    marked.write.options(**_DIALECT, emptyValue="", extension=extension).csv(path)
 
 
 def read_export(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "csv"
 ) -> DataFrame:
-    """Read an export back into the types it was written from. Empty text cells become null."""
+    """Read any export but workbooks back into its types. Empty text cells become null."""
     if file_format not in TEXT_FORMATS:
         return spark.read.schema(schema).format(file_format).load(path)
     nested = {field.name: field.dataType for field in schema if _is_nested(field.dataType)}

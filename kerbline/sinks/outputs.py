@@ -4,7 +4,6 @@ Every output is written to a hidden folder and then renamed into place, so reade
 or nothing. A rerun keeps what is in place and writes the rest. Nothing is ever overwritten.
 """
 
-import hashlib
 import json
 import logging
 import posixpath
@@ -15,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.filesystem import FileSystem, OwnFolder
 from kerbline.functions.sql import Sql
+from kerbline.operators.frames import union
 from kerbline.scratch import observed, shared_folder
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "_report.json"
+_FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 Writer = Callable[[str], dict | None]
 
@@ -71,15 +72,15 @@ class Output:
             self._claim(job, inputs, parameters)
 
     def _claim(self, job: str, inputs: Sequence[DataFrame], parameters: dict) -> None:
-        files = sorted(name for table in inputs for name in table.inputFiles())
+        files = union(table.selectExpr(f"{_FILE_STAMP} AS stamp") for table in inputs).distinct()
         run = {
             "job": job,
             "parameters": json.loads(json.dumps(parameters, default=str)),
-            "input_files": hashlib.sha256("\n".join(files).encode()).hexdigest(),
+            "input_files": files.selectExpr("hex(bit_xor(stamp))").first()[0],
         }
         owner = self.publish("_run", lambda _: run)
         if owner != run:
-            raise FileExistsError(f"{self.folder} belongs to another run, {owner}; use a new folder")
+            raise FileExistsError(f"Use a new folder; {self.folder} belongs to the run {owner}")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -90,12 +91,16 @@ class Output:
     def table(self, name: str, rows: DataFrame, /, **report: Sql) -> DataFrame:
         """Publish the rows as a Parquet table, with a report of aggregates; return the table."""
         self._publish_table(name, rows, report)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self._read(name, rows)
 
-    def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Publish a table of rows that need attention, and warn if there are any."""
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `table`, for rows that need attention: warns if there are any."""
         if count := self._publish_table(name, rows, {"rows": "count(*)"})["rows"]:
             log.warning("Set aside %d rows in %s", count, self.path(name))
+        return self._read(name, rows)
+
+    def _read(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(self.path(name))
 
     def _publish_table(self, name: str, rows: DataFrame, report: dict[str, Sql]) -> dict:
         def write_and_report(path: str) -> dict:

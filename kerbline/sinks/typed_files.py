@@ -8,7 +8,7 @@ from kerbline.functions.sql import literal
 from kerbline.operators.frames import union
 from kerbline.operators.skew import lookup
 from kerbline.session import rows_per_task
-from kerbline.sinks.delimited import BYTE_ORDER_MARK, record_text
+from kerbline.sinks.formats import BYTE_ORDER_MARK, record_text
 
 
 def publish_per_type(records: DataFrame, tables: DataFrame, most_rows: int, folder: str) -> None:

@@ -31,7 +31,9 @@ _JSON = "application/json"
 def log_in(service: Service, username: str, password: str) -> str:
     """The token for later requests; raises PermissionError if the service gives none."""
     credentials = json.dumps({"username": username, "password": password, "realm": LOGIN_REALM})
-    answer = service.call("POST", f"{service.url}/{LOGIN_PATH}", {"Content-Type": _JSON}, credentials)
+    answer = service.call(
+        "POST", f"{service.url}/{LOGIN_PATH}", {"Content-Type": _JSON}, credentials
+    )
     if answer.status == HTTP_OK:
         if token := ElementTree.fromstring(answer.body).findtext(".//{*}idToken"):
             return token
@@ -78,7 +80,9 @@ def submit(
         )
         return output.table(f"stages/{stage}", logged)
 
-    validations = run("validate", submissions, literal(f"{service.url}/{VALIDATE_PATH}"), "document")
+    validations = run(
+        "validate", submissions, literal(f"{service.url}/{VALIDATE_PATH}"), "document"
+    )
     registrations = run(
         "register",
         outcomes(submissions, validations).where("validated"),

@@ -8,7 +8,7 @@ is *terminal* if it links to no further page.
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.json_text import parse_json, quote_fractions
-from kerbline.operators.frames import first_per_key, with_computed
+from kerbline.operators.frames import first_per_key, on_all_cores, with_computed
 from kerbline.schemas import PAGE_METADATA, QUALITY_FIELDS, Fields, struct_type
 from kerbline.service import HTTP_OK
 
@@ -42,7 +42,7 @@ def parse_responses(responses: DataFrame, element: Fields | str) -> DataFrame:
         element = struct_type(element)
     schema = struct_type({"objekter": f"array<{element}>", "metadata": PAGE_METADATA})
     page = f"IF(status = {HTTP_OK}, {parse_json(body, schema)}, NULL)"
-    return with_computed(responses, "_page", page).selectExpr(
+    return with_computed(on_all_cores(responses), "_page", page).selectExpr(
         *responses.columns,
         "_page IS NOT NULL AS readable",
         "coalesce(_page.metadata.returnert, 0) AS returnert",

@@ -8,10 +8,7 @@ from kerbline.operators.ordered import previous, scan, split_hint
 from kerbline.operators.outcomes import SUCCESS_STATUS
 from kerbline.scratch import stage
 from kerbline.sources.tables import read_table
-from kerbline.streaming.runner import StreamRun
-
-# A stream's joins aren't split adaptively, so a set's entries are salted over this many keys.
-_SALTS = 16
+from kerbline.streaming.runner import StreamRun, first_arrivals
 
 
 def stream_changeset_guard(
@@ -20,35 +17,38 @@ def stream_changeset_guard(
     """Keep each set's size and state in `sets` as entries are added.
 
     A set is 'clean' without repeats. With them, a close or restore set is 'refused', and a remove
-    or update set is 'deduplicated'.
+    or update set is 'deduplicated'. The stream counts distinct objects and distinct versions
+    alike, so only its one row per changed set is joined to the sets, read anew for every batch.
     """
     refuses = operation_in(with_rule(Repeats.REFUSE_OBJECT_TWICE))
-    changeset = ["changeset_id", "operation"]
-    sets = (
-        read_table(spark, data_dir, "change_sets")
-        .where(operation_in((*LIFECYCLE, *UPDATES)))
-        .selectExpr(*changeset, f"explode(sequence(0L, {_SALTS - 1})) AS salt")
-    )
+
+    def judge(counts: DataFrame) -> DataFrame:
+        sets = read_table(spark, data_dir, "change_sets")
+        n_unique = f"IF({refuses}, n_objects, n_versions)"
+        known = counts.join(sets.where(operation_in((*LIFECYCLE, *UPDATES))), "changeset_id")
+        return known.selectExpr(
+            "changeset_id",
+            "operation",
+            "n_added",
+            f"{n_unique} AS n_unique",
+            f"CASE WHEN n_added = {n_unique} THEN 'clean' WHEN {refuses} THEN 'refused'"
+            " ELSE 'deduplicated' END AS state",
+        )
+
     with StreamRun(spark, out_dir, "stream_changeset_guard", every) as run:
-        entries = (
-            run.read(data_dir, "change_entries")
-            .selectExpr("*", f"pmod(xxhash64(entry_id), {_SALTS}) AS salt")
-            .join(sets, ["changeset_id", "salt"])
-            .selectExpr(*changeset, "object_id", f"IF({refuses}, NULL, versjon) AS versjon")
+        entries = run.read(data_dir, "change_entries")
+        named = entries.selectExpr(
+            "changeset_id", "object_id", "explode(array(versjon, NULL)) AS versjon"
         )
-        first_seen = entries.dropDuplicates().selectExpr(*changeset, "true AS is_new")
+        novelties = first_arrivals(named, named.columns)
         counts = summarise(
-            union([entries.selectExpr(*changeset, "false AS is_new"), first_seen]),
-            changeset,
-            n_added="count_if(NOT is_new)",
-            n_unique="count_if(is_new)",
-        )
-        states = counts.selectExpr(
-            "*",
-            f"CASE WHEN n_added = n_unique THEN 'clean' WHEN {refuses} THEN 'refused'"
-            " ELSE 'deduplicated' END AS state",
+            union([entries.select("changeset_id", "entry_id"), novelties]),
+            ["changeset_id"],
+            n_added="count(entry_id)",
+            n_versions="count(versjon)",
+            n_objects="count(object_id) - count(versjon)",
         )
-        guarded = run.upsert("sets", states, ["changeset_id"])
+        guarded = run.upsert("sets", counts, ["changeset_id"], judge)
     return guarded.read().select(guarded.columns)
 
 
@@ -101,7 +101,6 @@ def stream_submission_starts(
             paired = latest_first.selectExpr("*", f"{started} AS started_at")
             changed = paired.where("is_new OR NOT started_at <=> was_started_at")
             stored.commit(number, changed, action="IF(is_new, 'inserted', 'updated')")
-            touched.folder.discard()
 
         run.for_each_batch("answers", arriving, pair)
     registrations = stored.read().where("registers")

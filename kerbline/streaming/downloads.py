@@ -11,7 +11,7 @@ from kerbline.scratch import stage
 from kerbline.service import HTTP_OK
 from kerbline.sinks.keyed_table import insert_or_replace_older
 from kerbline.sources.pages import FAULT, LATEST_ELEMENT, elements, parse_responses
-from kerbline.streaming.runner import StreamRun
+from kerbline.streaming.runner import StreamRun, first_arrivals
 
 # Lengths are added and taken back as decimals, so totals don't drift as batches go by.
 _METRES = "DECIMAL(38, 9)"
@@ -28,15 +28,14 @@ def stream_object_ingest(
     with StreamRun(spark, out_dir, "stream_object_ingest", every) as run:
         landing = run.read(data_dir, "object_pages")
         parsed = parse_responses(landing, OBJECT)
-        versions = (
-            elements(parsed, *origin)
-            .selectExpr("id AS object_id", "metadata.versjon", *origin, *OBJECT_SECTIONS)
-            .where("object_id IS NOT NULL AND versjon IS NOT NULL")
-            .dropDuplicates(["object_id", "versjon"])
+        delivered = elements(parsed, *origin).selectExpr(
+            "id AS object_id", "metadata.versjon", *origin, *OBJECT_SECTIONS
         )
+        keyed = delivered.where("object_id IS NOT NULL AND versjon IS NOT NULL")
+        versions = first_arrivals(keyed, ["object_id", "versjon"])
         path = run.append("objects", versions)
         unusable = parsed.where("NOT readable").selectExpr(*landing.columns, f"{FAULT} AS verdict")
-        run.append("quarantine", unusable.dropDuplicates(["page_id"]))
+        run.append("quarantine", first_arrivals(unusable, ["page_id"]))
     written = spark.read.schema(versions.schema).parquet(path)
     return written.select("object_id", "versjon", "page_id", "type_id", "metadata.sist_modifisert")
 
@@ -96,7 +95,6 @@ def stream_network_totals(
             latest = stage(first_per_key(batch, ["segment_id"], LATEST_ELEMENT))
             newer = insert_or_replace_older("fetched_at", "page_id", "pos")
             segments.merge(number, latest.rows, newer)
-            latest.folder.discard()
             added = segments.changes(number)
             replaced = segments.read(before=number, among=added.select("segment_id"))
             taken_back = replaced.selectExpr(*group, "-n AS n", "-metres AS metres")
@@ -117,7 +115,7 @@ def stream_download_health(
             "page_id", f"{utc_hour('fetched_at')} AS hour_start", "status", "readable", "returnert"
         )
         hourly = summarise(
-            responses.dropDuplicates(["page_id"]),
+            first_arrivals(responses, ["page_id"]),
             ["hour_start"],
             n_responses="count(*)",
             n_failed=f"count_if(status != {HTTP_OK})",

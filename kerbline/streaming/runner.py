@@ -6,12 +6,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbline.scratch import scratch_scope, stage
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.outputs import job_folder
 from kerbline.sources.tables import stream_table
 
 FILES_PER_BATCH = "spark.kerbline.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
+# Stateful queries aren't replanned adaptively, so a hot key is salted into this many.
+_SALTS = 32
 
 # State outgrows the heap at scale. These apply unless the session has made its own choice.
 _STATE_ON_DISK = {
@@ -22,6 +25,16 @@ _STATE_ON_DISK = {
 }
 
 
+def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key that ever arrives in a stream.
+
+    Streaming deduplication combines nothing before its shuffle. A salted first step therefore
+    thins out a flood of copies in many tasks, before the few that remain meet in one.
+    """
+    salted = rows.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
+
+
 class StreamRun:
     """A context in which a job starts its queries; leaving it waits for them to finish."""
 
@@ -62,18 +75,26 @@ class StreamRun:
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:
         """Hand each batch and its number to `handle`. After a stop, a batch may come again."""
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
-    def upsert(self, name: str, aggregate: DataFrame, keys: list[str]) -> KeyedTable:
-        """Keep a keyed table equal to a streaming aggregate, writing only the changed groups."""
-        table = self.table(name, aggregate, keys)
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                handle(batch, number)
+
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy))
+
+    def upsert(
+        self,
+        name: str,
+        aggregate: DataFrame,
+        keys: list[str],
+        finish: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    ) -> KeyedTable:
+        """Keep a keyed table of a streaming aggregate, writing `finish` of the changed groups."""
+        table = self.table(name, finish(aggregate), keys)
 
         def commit(changed: DataFrame, number: int) -> None:
-            if number < table.next_commit():
-                # The batch is stored already, but its state is saved only if it is run again.
-                changed.write.format("noop").mode("append").save()
-            else:
-                table.commit(number, changed, action="'updated'")
+            # Staging runs the whole batch, which saves its state even if it is stored already.
+            table.commit(number, finish(stage(changed).rows), action="'updated'")
 
         self.for_each_batch(name, aggregate, commit)
         return table

@@ -104,7 +104,8 @@ def test_an_unknown_operation_is_refused(spark, unruly_dir):
 
 @pytest.mark.parametrize("inline_up_to", [0, 1000])
 def test_the_last_lookup_decides_the_catalogue_version(spark, tables, inline_up_to):
-    answers = [(10, 200, '{"versjon":"a"}'), (10, 200, '{"versjon":"b"}'), (20, 503, '{"versjon":"c"}')]
+    answers = [(10, 200, '{"versjon":"a"}'), (10, 200, '{"versjon":"b"}')]
+    answers += [(20, 503, '{"versjon":"c"}')]
     answers += [(30, 200, '{"versjon":"d"}'), (40, 200, '{"versjon":"e')]
     data_dir = tables(
         change_sets=[change_set(minute, "Lukk", minute) for minute in (9, 10, 19, 20, 35, 99)],
@@ -138,7 +139,8 @@ def test_outlines_become_updates_of_the_area_attribute(spark, unruly_dir, out):
     polygons = repairs.outline_polygon_updates(spark, unruly_dir, str(out)).collect()
     edits = edits_by_object(out, "delvisOppdater")
     assert {n: edit["egenskaper"] for n, edit in edits.items()} == {
-        row.object_id: [{"typeId": row.attribute_id, "verdi": [row.polygon_wkt]}] for row in polygons
+        row.object_id: [{"typeId": row.attribute_id, "verdi": [row.polygon_wkt]}]
+        for row in polygons
     }
     reasons = {row["reason"] for row in parquet_rows(out / "not_converted")}
     assert reasons == {"not_line", "endpoints_too_far", "not_valid"}

@@ -26,8 +26,8 @@ def test_page_files_are_unpacked_whole_and_terminal_pages_are_a_switch(spark, tm
 
 def test_unusable_responses_are_quarantined_and_their_urls_listed(spark, tables, out):
     failed = response(2, "<html>", status=503, request_url="b")
-    rows = [response(1, page_body([{}], "b")), failed, failed, response(3, '{"obj', request_url="b")]
-    data_dir = tables(object_pages=rows)
+    cut = response(3, '{"obj', request_url="b")
+    data_dir = tables(object_pages=[response(1, page_body([{}], "b")), failed, failed, cut])
     for _ in range(2):
         downloads.response_triage(spark, data_dir, f"{out}/triage")
     kept = parquet_rows(out / "triage/quarantine")

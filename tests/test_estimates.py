@@ -17,7 +17,8 @@ def data_dir(request, data_root, unruly_dir) -> str:
 
 
 def exact(statement: str, data_dir: str) -> dict:
-    rows = (tuple(row.values()) for row in run_sql(with_shared_definitions(statement), data_dir).to_pylist())
+    table = run_sql(with_shared_definitions(statement), data_dir)
+    rows = (tuple(row.values()) for row in table.to_pylist())
     return {row[:2]: row[2:] for row in rows}
 
 
@@ -72,13 +73,14 @@ def test_risk_ranks_later_rejections_well_and_a_saved_model_scores_alike(spark,
 @pytest.mark.parametrize("earlier", [[], ["AVVIST"], ["UTFØRT", "AVVIST", "AVVIST"]])
 def test_risk_is_given_with_little_to_learn_from_and_ignores_own_verdicts(spark, tables, earlier):
     verdicts = [*earlier, "UTFØRT", "AVVIST", None]
+    judged = {"stage": "validate", "status": 200}
     days = [0] * len(earlier) + [62] * 3
     data_dir = tables(
         submissions=[
             {"request_id": str(n), "submitted_at": at(1440 * day)} for n, day in enumerate(days)
         ],
         submit_responses=[
-            {"request_id": str(n), "stage": "validate", "status": 200, "body": json.dumps({"fremdrift": verdict})}
+            {"request_id": str(n), **judged, "body": json.dumps({"fremdrift": verdict})}
             for n, verdict in enumerate(verdicts)
             if verdict
         ],
@@ -107,7 +109,8 @@ def test_only_materials_of_training_rows_are_suggested(spark, tables):
 
     data_dir = tables(road_objects=[edge(5, "Stål", "4"), edge(6, "Tre ", "-1"), delivery(7, 7)])
     untrained = sorted(models.material_imputation(spark, data_dir).collect())
-    assert [row[1:] for row in untrained] == [("test", "Stål", None, None)] + [("fill", None, None, None)] * 2
+    assert [row[1:3] for row in untrained] == [("test", "Stål"), ("fill", None), ("fill", None)]
+    assert {row[3:] for row in untrained} == {(None, None)}
     tables(road_objects=[edge(8, "Tre", "9" * 400)])
     trained = models.material_imputation(spark, data_dir).collect()
     assert [row[3:] for row in trained] == [("Tre", 1.0)] * 4

@@ -3,6 +3,7 @@
 import json
 import logging
 import random
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from kerbline.operators.flatten import flatten
 from kerbline.operators.versions import whole_current_rows
 from kerbline.plans import exports
 from kerbline.session import ROWS_PER_TASK
-from kerbline.sinks.delimited import FORMATS, read_export, resolve_format, write_export
+from kerbline.sinks.formats import read_export, resolve_format, write_export
 from kerbline.sources.tables import read_catalogue_files, read_tables
 from tests.builders import (
     csv_files,
@@ -23,6 +24,7 @@ from tests.builders import (
     response,
     segment,
 )
+from tests.comparison import assert_same_rows
 
 BASE = ["objektId", "VT_ID", "VT_Navn", "Versjon", "Startdato", "Sluttdato", "Sist_modifisert"]
 CATALOGUE_ENTRY = {
@@ -107,11 +109,14 @@ def test_landed_files_with_an_inferred_schema_give_the_columns_they_have(spark,
     objects = spark.read.json(str(tmp_path / "object.json"))
     row = feature_table(objects, labels, ColumnGroups(quality=False)).first().asDict()
     assert list(row)[:3] == ["objektId", "Versjon", "ET_2.Høyde, m."]
-    assert (row["ET_2.Høyde, m."], row["Barn_603.Stolpe"], row["Kryssystem"]) == ("1.5", [7, 8], False)
+    assert (row["ET_2.Høyde, m."], row["Barn_603.Stolpe"]) == ("1.5", [7, 8])
+    assert row["Kryssystem"] is False
     assert not {"Kommuner", "Geometri"} & set(row)
 
 
-@pytest.mark.parametrize("off", [{}, {"quality": False, "road_reference": False, "geometry": False}])
+@pytest.mark.parametrize(
+    "off", [{}, {"quality": False, "road_reference": False, "geometry": False}]
+)
 def test_all_types_in_one_pass_equal_each_type_on_its_own(spark, unruly_dir, out, configure, off):
     configure({ROWS_PER_TASK: 10})
     summary = exports.feature_tables_all_types(spark, unruly_dir, str(out), **off).collect()
@@ -119,7 +124,8 @@ def test_all_types_in_one_pass_equal_each_type_on_its_own(spark, unruly_dir, out
     current = whole_current_rows(objects)
     for table in summary:
         labels = type_labels(catalogue, table.type_id)
-        alone = feature_table(current.where(f"type_id = {table.type_id}"), labels, ColumnGroups(**off))
+        of_type = current.where(f"type_id = {table.type_id}")
+        alone = feature_table(of_type, labels, ColumnGroups(**off))
         write_export(alone, f"{out}/alone_{table.type_id}")
         expected_header, expected = csv_table(out / f"alone_{table.type_id}")
         header, records = csv_table(out / f"features/type_id={table.type_id}")
@@ -129,6 +135,30 @@ def test_all_types_in_one_pass_equal_each_type_on_its_own(spark, unruly_dir, out
     assert {row["type_id"] for row in parquet_rows(out / "uncatalogued")} == {603, 999}
 
 
+def test_a_requested_feature_table_matches_a_plain_pivot(spark, unruly_dir, out):
+    deliveries = parquet_rows(Path(unruly_dir, "road_objects.parquet"))
+    standing = {
+        (row["id"], (row["metadata"] or {}).get("versjon")): row
+        for row in sorted(deliveries, key=lambda row: (row["fetched_at"], row["row_id"]))
+    }
+
+    def first_values(row: dict) -> list:
+        values = {item["id"]: item["verdi"] for item in reversed(row["egenskaper"] or []) if item}
+        return [values.get(attribute_id) for attribute_id in (48701, 48703)]
+
+    expected = [
+        (*version, *first_values(row))
+        for version, row in standing.items()
+        if row["type_id"] == 487 and 50 in ((row["lokasjon"] or {}).get("fylker") or [])
+    ]
+    request = "fylke=50&alle_versjoner=true&inkluder=metadata,egenskaper"
+    table = exports.requested_feature_table(spark, unruly_dir, str(out), request=request)
+    cells = table.select("object_id", "versjon", "et_48701_slag_grovt", "et_48703_ant_deler")
+    assert_same_rows(cells.collect(), expected)
+    header, records = csv_table(out / "features_487.csv")
+    assert (len(header), len(records)) == (7 + 5 + 9, len(expected))
+
+
 def test_all_types_resume_after_a_stop(spark, unruly_dir, out, monkeypatch):
     rename = OwnFolder.rename
 
@@ -174,15 +204,16 @@ def test_the_file_holds_the_returned_rows(spark, unruly_dir, out, job, name):
 
 
 def test_flatten_handles_any_depth_and_name(spark):
-    nested = spark.sql("SELECT named_struct('a.b', struct(struct(1 AS `å ``x`) AS c), 'l', array(struct(2))) AS top")
-    flat = flatten(nested)
+    nested = "named_struct('a.b', struct(struct(1 AS `å ``x`) AS c), 'l', array(struct(2)))"
+    flat = flatten(spark.sql(f"SELECT {nested} AS top"))
     assert (flat.columns, flat.first()) == (["top.a.b.c.å `x", "top.l"], (1, [(2,)]))
 
 
-@pytest.mark.parametrize("file_format", FORMATS)
+@pytest.mark.parametrize("file_format", ["csv", "txt", "json", "parquet"])
 def test_any_text_survives_an_export(spark, out, file_format):
     dice = random.Random(4)
     pieces = [";", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "å", "😀", "null", "\ufeff"]
+    pieces += ["\0", "\x1a", "\x85", "\u2028"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(1, 4))) for _ in range(3000)]
     rows = [(n, text, [text, None], text) for n, text in enumerate([*texts, "x" * 50_000, None])]
     table = spark.createDataFrame(rows, "n long, `a.b` string, list array<string>, last string")

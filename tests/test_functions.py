@@ -106,7 +106,8 @@ def test_lines_are_read_whatever_their_case_spacing_and_number_form(evaluate):
 
 
 def test_other_texts_are_no_lines(evaluate):
-    bodies = ["1 2", "1 2,", "1 2, 3 4 5", "1 2 3 4, 5 6 7 8", "1 2, 3d 4", "1 2, 1e999 4", "1 2, . 4"]
+    bodies = ["1 2", "1 2,", "1 2, 3 4 5", "1 2 3 4, 5 6 7 8"]
+    bodies += ["1 2, 3d 4", "1 2, 1e999 4", "1 2, . 4"]
     texts = [f"LINESTRING ({body})" for body in bodies]
     texts += ["LINESTRING (1 2, 3 4", "MULTILINESTRING ((1 2, 3 4))", "LINESTRING EMPTY", "", None]
     assert evaluate(parse_line("v"), texts) == [None] * len(texts)

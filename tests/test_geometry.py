@@ -1,6 +1,5 @@
 """Line conversions, against worked examples and exact arithmetic."""
 
-import logging
 import math
 import random
 from fractions import Fraction
@@ -44,11 +43,9 @@ def test_the_halfway_point_is_the_first_such_place(spark, lines):
 
 
 def test_unknown_methods_and_other_geometries_are_reported(spark, lines, caplog):
-    data_dir = lines("0 0, 1 1", "0 0")
-    with pytest.raises(ValueError, match="middle"):
-        geometry.lines_to_points(spark, data_dir, methods=("middle",))
-    with caplog.at_level(logging.WARNING):
-        geometry.lines_to_points(spark, data_dir)
+    points = geometry.lines_to_points(spark, lines("0 0, 1 1", "0 0"), methods=("middle",))
+    assert [row[1:] for row in points.collect()] == [("middle", None, None, None)] * 2
+    assert "Unknown method 'middle'" in caplog.text
     assert "1 of 2 geometries are not lines" in caplog.text
 
 

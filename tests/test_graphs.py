@@ -59,7 +59,8 @@ def test_distances_match_repeated_relaxation(spark, configure, block_size):
     pairs = [(n, n + 1) for n in range(300)] + [(400, 401), (402, 402), (5, 6), (6, 5)]
     pairs += [(n, n + dice.randint(0, 25)) for n in dice.sample(range(270), 60)]
     edges = [(a, b, dice.randint(0, 40) / 4, n in (0, 200), a) for n, (a, b) in enumerate(pairs)]
-    best = {node: math.inf for pair in pairs for node in pair} | dict.fromkeys([0, 1, 200, 201], 0.0)
+    best = {node: math.inf for pair in pairs for node in pair}
+    best |= dict.fromkeys([0, 1, 200, 201], 0.0)
     for _ in best:
         for a, b, cost, _, _ in edges:
             best[a], best[b] = min(best[a], best[b] + cost), min(best[b], best[a] + cost)

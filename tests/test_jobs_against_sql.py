@@ -41,5 +41,6 @@ def test_only_jobs_without_one_exact_result_lack_a_statement():
         "live_registry_download",
         "material_imputation",
         "rejection_risk_model",
+        "requested_feature_table",
         "stream_object_ingest",
     }

@@ -39,12 +39,13 @@ def requests_in(calls: Path) -> list[dict]:
 def test_downloads_follow_links_retry_and_land_as_tables(spark, tables, out, configure, tmp_path):
     configure({"spark.kerbline.readUrl.prod": READ + "/"})
     types = f"{READ}/datakatalog/api/v1/vegobjekttyper/487?inkluder="
+    network = f"{READ}/vegnett/api/v4/veglenkesekvenser/segmentert?a=b"
     answers = {
         f"{READ}/vegobjekter/487?fylke=50": [(200, page_body([{"id": 1}], f"{READ}/2"))],
         f"{READ}/2": [(503, ""), (200, '{"cut'), (200, page_body([{"id": 2}], f"{READ}/3"))],
         f"{READ}/3": [(200, page_body([], f"{READ}/never"))],
         f"{READ}/vegobjekter/50?": [(200, page_body([{}], f"{READ}/lost"))],
-        f"{READ}/vegnett/api/v4/veglenkesekvenser/segmentert?a=b": [(200, page_body([{}], f"{READ}/x"))],
+        network: [(200, page_body([{}], f"{READ}/x"))],
         f"{READ}/x": [(200, page_body([{}], f"{READ}/y"))],
         f"{READ}/y": [(200, page_body([{}], f"{READ}/x"))],
         f"{READ}/datakatalog/api/v1/versjon": [(200, '{"versjon": "2.50"}')],
@@ -74,7 +75,8 @@ def test_downloads_follow_links_retry_and_land_as_tables(spark, tables, out, con
     (known,) = parquet_rows(out / "catalogue_types.parquet")
     assert (known["navn"], known["egenskapstyper"][0]["navn"]) == ("Kant", "A")
     assert parquet_rows(out / "catalogue_versions.parquet")[0]["body"] == '{"versjon": "2.50"}'
-    assert {row.object_id for row in exports.feature_table_export(spark, str(out)).collect()} == {1, 2}
+    features = exports.feature_table_export(spark, str(out))
+    assert {row.object_id for row in features.collect()} == {1, 2}
 
 
 @pytest.fixture
@@ -83,10 +85,11 @@ def write_service(configure, monkeypatch) -> dict:
     monkeypatch.setenv(live.USERNAME, "someone")
     monkeypatch.setenv(live.PASSWORD, "made-up")
     login = '<tokens xmlns="urn:example"><idToken>t0</idToken></tokens>'
+    links = json.dumps([{"rel": "start", "src": f"{WRITE}/go"}])
     return {
         f"{WRITE}/rest/v1/oidc/authenticate": [(200, login)],
         f"{WRITE}/rest/v3/endringssett/validator": [(200, '{"fremdrift": "UTF\\u00d8RT"}')],
-        f"{WRITE}/rest/v3/endringssett": [(201, json.dumps([{"rel": "start", "src": f"{WRITE}/go"}]))],
+        f"{WRITE}/rest/v3/endringssett": [(201, links)],
         f"{WRITE}/go": [(202, "")],
     }
 
@@ -108,7 +111,9 @@ def test_only_valid_sets_are_registered_and_started_and_only_once(
     )
     calls = tmp_path / "calls"
     for _ in range(2):
-        sent = live.live_changeset_submit(spark, data_dir, str(out), transport=scripted(answers, calls))
+        sent = live.live_changeset_submit(
+            spark, data_dir, str(out), transport=scripted(answers, calls)
+        )
     assert sorted(sent.select("request_id", "validated", "registered", "started").collect()) == [
         ("astray", True, True, False),
         ("bad", False, False, False),
@@ -125,12 +130,16 @@ def test_saved_files_can_be_sent_for_real(spark, tmp_path, write_service):
     (tmp_path / "set.json").write_text('{\n "lukk": {}\n}')
     calls = tmp_path / "calls"
     options = {"documents": str(tmp_path / "set.json"), "one_per_line": False, "dryrun": False}
-    sent = live.live_changeset_submit(spark, "", **options, transport=scripted(write_service, calls))
+    sent = live.live_changeset_submit(
+        spark, "", **options, transport=scripted(write_service, calls)
+    )
     assert [row.started for row in sent.collect()] == [True]
     assert requests_in(calls)[2]["headers"]["X-Dry"] == "NEI"
 
 
-def test_nothing_is_sent_without_a_login_or_to_an_unknown_place(spark, tables, tmp_path, write_service):
+def test_nothing_is_sent_without_a_login_or_to_an_unknown_place(
+    spark, tables, tmp_path, write_service
+):
     refusing = scripted(dict.fromkeys(write_service, [(401, "")]), tmp_path / "calls")
     with pytest.raises(PermissionError):
         live.live_changeset_submit(spark, tables(), transport=refusing)

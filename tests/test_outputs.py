@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from kerbline.scratch import shared_folder, stage
+from kerbline.scratch import scratch_scope, shared_folder, stage
 from kerbline.sinks import keyed_table
 from kerbline.sinks.keyed_table import KeyedTable, insert_or_replace_older
 from kerbline.sinks.outputs import Output, publish
@@ -57,6 +57,14 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert staged.folder.path.startswith(shared_folder(spark))
 
 
+def test_a_scope_deletes_only_what_was_staged_inside_it(spark):
+    outside = stage(spark.range(1)).folder
+    with scratch_scope():
+        inside = stage(spark.range(1)).folder
+        assert inside.exists(inside.path)
+    assert outside.exists(outside.path) and not inside.exists(inside.path)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -92,8 +100,9 @@ def test_a_keyed_table_takes_inserts_updates_and_deletes(spark, out):
 def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, out):
     table = KeyedTable(str(out), keyed_rows(spark), ["key"])
     table.commit(0, keyed_rows(spark, (1, 5)), action="'inserted'")
+    failing = "IF(new.key = 1, 'updated', raise_error('stopped'))"
     with pytest.raises(PySparkException, match="stopped"):
-        table.merge(1, keyed_rows(spark, (1, 6), (2, 6)), "IF(new.key = 1, 'updated', raise_error('stopped'))")
+        table.merge(1, keyed_rows(spark, (1, 6), (2, 6)), failing)
     assert (table.next_commit(), contents(table)) == (1, {1: 5})
 
 

@@ -22,7 +22,9 @@ def test_close_pairs_across_cell_borders_and_in_one_place(spark, either_size):
     places = [(dice.randint(-28, 28) / 4, dice.randint(-28, 28) / 4) for _ in range(250)]
     points = numbered([*places, *[(6, 6)] * 40, (1e300, 0), (1e300, 1), (-1e300, 0)])
     expected = [
-        (a[0], b[0], gap) for a, b in combinations(points, 2) if (gap := math.dist(a[1:], b[1:])) <= 1
+        (a[0], b[0], gap)
+        for a, b in combinations(points, 2)
+        if (gap := math.dist(a[1:], b[1:])) <= 1
     ]
     assert_same_rows(close_pairs(spark.createDataFrame(points, POINTS), 1).collect(), expected)
 

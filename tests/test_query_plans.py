@@ -54,7 +54,9 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, name,
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["feature_table_export", "road_network_export", "download_progress"])
+@pytest.mark.parametrize(
+    "name", ["feature_table_export", "road_network_export", "download_progress"]
+)
 def test_a_page_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 

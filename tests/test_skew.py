@@ -70,7 +70,9 @@ def test_a_lookup_in_aggregated_details_is_split_for_a_hot_key(spark, configure)
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 12).selectExpr("xxhash64(id) AS id", "IF(id % 2 = 0, 0, id) AS key")
+    rows = spark.range(0, 90_000, 1, 12).selectExpr(
+        "xxhash64(id) AS id", "IF(id % 2 = 0, 0, id) AS key"
+    )
     details = spark.range(90_000).selectExpr("id % 90000 AS key").groupBy("key").count()
     assert largest_share(rows.join(details, "key")) > 0.5
     assert largest_share(lookup(rows, details, ["key"])) < 0.15

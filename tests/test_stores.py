@@ -52,7 +52,12 @@ def test_applying_the_same_sets_again_leaves_the_table_unchanged(spark, tables,
     data_dir = tables(
         road_objects=[delivery(n, n, metadata={"sluttdato": "2001-01-01"}) for n in range(4)],
         change_sets=[change_set(1, "Lukk"), change_set(2, "Gjenopprett"), change_set(3, "Fjern")],
-        change_entries=[entry(1, 3, 3), entry(2, 1, 1, lukkedato="x"), entry(3, 2, 2), entry(4, 2, 3)],
+        change_entries=[
+            entry(1, 3, 3),
+            entry(2, 1, 1, lukkedato="x"),
+            entry(3, 2, 2),
+            entry(4, 2, 3),
+        ],
     )
     remaining = [(0, 1, "kept", "2001-01-01"), (1, 1, "closed", "x"), (2, 1, "restored", None)]
     first = stores.apply_changesets(spark, data_dir, str(out))

@@ -111,11 +111,12 @@ class _Dice(random.Random):
         )
 
     def attribute(self, type_id):
+        first_id, accuracies = type_id * 100 + 1, ["1", "07", "25", "x", "", None]
         return self.record(
-            id=self.choice([*range(type_id * 100 + 1, type_id * 100 + 7), type_id * 100 + 1, 10**5]),
+            id=self.choice([*range(first_id, first_id + 6), first_id, 10**5]),
             navn=self.choice(["Merknad", "merknad"]),
             verdi=self.choice(VALUES),
-            kvalitet={field: self.choice(["1", "07", "25", "x", "", None]) for field in QUALITY_FIELDS},
+            kvalitet={field: self.choice(accuracies) for field in QUALITY_FIELDS},
             datafangstdato=self.day(),
             høydereferanse=self.choice(TEXTS),
         )
@@ -134,7 +135,9 @@ class _Dice(random.Random):
         side = self.record(retning=self.choice(["MED", "MOT"]), sideposisjon=self.choice("HV"))
         parts = {name: self.maybe("", 0.6) for name in ("strekning", "kryssystem", "sideanlegg")}
         short_form = self.choice(TEXTS)
-        return self.record(vegsystem=self.road(), metrertLokasjon=side, kortform=short_form, **parts)
+        return self.record(
+            vegsystem=self.road(), metrertLokasjon=side, kortform=short_form, **parts
+        )
 
     def location(self):
         def named(field):
@@ -213,7 +216,9 @@ class _Dice(random.Random):
                     "request_url": f"u{here}",
                     "fetched_at": at(30 * self.randrange(8)),
                     "status": 200 if self.random() < 0.95 else 503,
-                    "body": self.json_text({"objekter": self.maybe(elements), "metadata": metadata}),
+                    "body": self.json_text(
+                        {"objekter": self.maybe(elements), "metadata": metadata}
+                    ),
                 }
             )
         return self.with_copies(rows)
