@@ -14,6 +14,13 @@ CELL = ["cx", "cy"]
 _MARGIN = "0.001D"
 
 
+def checked_radius(radius: float) -> float:
+    """The search radius from which a cell size follows; raises ValueError unless it is above 0."""
+    if not radius > 0:
+        raise ValueError(f"The radius must be above 0, not {radius}")
+    return float(radius)
+
+
 def floor_of(value: Sql) -> Sql:
     """The floor as a double."""
     return f"(rint({value}) - IF(rint({value}) > {value}, 1D, 0D) + 0D)"

@@ -58,7 +58,7 @@ def split_hint(table: Staged) -> bool | None:
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Sql],
     /,
     split: bool | None = None,
     **columns: Running,
@@ -84,20 +84,20 @@ def scan(
     return rows.drop("_slice")
 
 
-def _over(keys: Sequence[str], order: Sequence[str], includes_current_row: bool) -> Sql:
+def _over(keys: Sequence[str], order: Sequence[Sql], includes_current_row: bool) -> Sql:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     end = "CURRENT ROW" if includes_current_row else "1 PRECEDING"
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
     return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
 
 
-def _windowed(running: Running, keys: Sequence[str], order: Sequence[str]) -> Sql:
+def _windowed(running: Running, keys: Sequence[str], order: Sequence[Sql]) -> Sql:
     window = _over(keys, order, running.includes_current_row)
     return f"{running.over_rows.format(running.value)} {window}"
 
 
 def _add_across_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, running: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], name: str, running: Running
 ) -> DataFrame:
     parts = [*keys, "_slice"]
     subtotal = running.over_slice.format(running.value, order=f"struct({', '.join(order)})")

@@ -1,28 +1,24 @@
-"""Neighbours, nearest lines and clusters of points, found through grid cells."""
+"""Neighbouring points and nearest lines, found through grid cells."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from kerbline.functions.edges import distance_to_edge, extent, line_edges
 from kerbline.functions.lines import distance
-from kerbline.functions.sql import literal, literals
+from kerbline.functions.sql import Sql, literal, literals
 from kerbline.operators.frames import summarise, union, with_computed
-from kerbline.operators.graphs import connected_components
-from kerbline.operators.grid import CELL, cells_along, cells_around, floor_of, in_cell
-from kerbline.operators.skew import lookup, tiled_join
-from kerbline.scratch import read_together, stage
+from kerbline.operators.grid import CELL, cells_along, cells_around, checked_radius, in_cell
+from kerbline.operators.skew import lookup, pairing_limit, tiled_join
+from kerbline.scratch import stage
 
 # An edge that would cross more cells than this goes to a grid that is this much coarser.
 _MAX_CELLS_PER_EDGE = 1024
-# Two cells with at most this many points each are compared point by point.
-_SMALL_CELL = 32
-
-
-def _require_positive(radius: float) -> float:
-    if not radius > 0:
-        raise ValueError(f"The radius must be above 0, not {radius}")
-    return float(radius)
+# A crowded cell is cut into this many parts each way, at most so many times over.
+_PARTS, _MAX_REFINEMENTS = 4, 6
+# About this many edges of a crowded cell are measured to bound the search among all of them.
+_TRIAL_EDGES = 32
+_SIZED_CELL = ["size", *CELL]
 
 
 def close_pairs(points: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +26,7 @@ def close_pairs(points: DataFrame, radius: float, keys: Sequence[str] = ()) -> D
 
     Cells are a few radii wide, so the pairs compared stay in proportion to the pairs returned.
     """
-    radius = _require_positive(radius)
+    radius = checked_radius(radius)
     size = literal(6 * radius)
     shared = [*keys, *CELL]
     homes = in_cell(points, size).selectExpr(*shared, "struct(id, x, y) AS a")
@@ -49,110 +45,69 @@ def nearest_lines(places: DataFrame, lines: DataFrame, radius: float, tie: float
     Lines within `tie` of the least distance are equally near, and the lowest id wins. Equal
     places and equal edges are merged first, so copies don't multiply the work.
     """
-    radius = _require_positive(radius)
+    reach, slack = literal(checked_radius(radius)), literal(float(tie))
     finest = literal(2.1 * radius)
     coarsening = f"floor(log({_MAX_CELLS_PER_EDGE}, greatest({extent('edge')} / {finest}, 1)))"
+    all_edges = lines.selectExpr("id", f"explode({line_edges('line')}) AS edge")
     edges = stage(
-        summarise(
-            lines.selectExpr("id", f"explode({line_edges('line')}) AS edge"), ["edge"], id="min(id)"
-        ).selectExpr("*", f"{finest} * power({_MAX_CELLS_PER_EDGE}, {coarsening}) AS size"),
+        summarise(all_edges, ["edge"], id="min(id)").selectExpr(
+            "*", f"{finest} * power({_MAX_CELLS_PER_EDGE}, {coarsening}) AS size"
+        ),
         sizes="collect_set(size)",
     )
-    sizes = literals(edges.measures["sizes"]) or finest
-    probes = places.select("x", "y").distinct().selectExpr("*", f"explode(array({sizes})) AS size")
-    pairs = tiled_join(
-        cells_around(probes, literal(radius), "size"),
-        cells_along(edges.rows, "size"),
-        ["size", *CELL],
+    sizes = f"explode(array({literals(edges.measures['sizes']) or finest})) AS size"
+    seekers = places.select("x", "y").distinct().selectExpr("*", f"{reach} AS bound", sizes)
+    candidates = _candidates(
+        cells_around(seekers, reach, "size"), cells_along(edges.rows, "size"), slack
     )
-    measured = with_computed(pairs, "gap", distance_to_edge("x", "y", "edge"))
-    near = measured.where(f"gap <= {literal(radius)}")
-    per_line = summarise(near, ["x", "y", "id"], gap="min(gap)")
-    least = summarise(per_line, ["x", "y"], distance="min(gap)")
-    ties = lookup(per_line, least, ["x", "y"]).where(f"gap - distance <= {literal(float(tie))}")
+    measured = with_computed(union(candidates), "gap", distance_to_edge("x", "y", "edge"))
+    per_line = summarise(measured.where("gap <= bound"), ["x", "y", "id"], gap="min(gap)")
+    near = stage(per_line).rows
+    least = summarise(near, ["x", "y"], distance="min(gap)")
+    ties = lookup(near, least, ["x", "y"]).where(f"gap - distance <= {slack}")
     return summarise(ties, ["x", "y"], id="min(id)", distance="min(distance)")
 
 
-def clusters(points: DataFrame, radius: float) -> DataFrame:
-    """Group the points (id, x, y) that chains of steps up to `radius` connect.
-
-    Returns id, `cluster_id` (the group's lowest id) and `cluster_size`. Cells are so small that
-    all points in one are connected, so the graph has a node per cell, not an edge per pair.
-    """
-    radius = _require_positive(radius)
-    size = radius / 1.5
-    members = stage(in_cell(points, literal(size))).rows
-    cells = stage(_describe_cells(members)).rows
-    links = _links_between_cells(members, cells, size, radius)
-    components = connected_components(links).withColumnRenamed("node", "cell_id")
-    labelled = (
-        cells.selectExpr(*CELL, "cell.id AS cell_id", "cell.n")
-        .join(components, "cell_id", "left")
-        .selectExpr(*CELL, "cell_id", "n", "coalesce(component, cell_id) AS component")
-    )
-    totals = summarise(labelled, ["component"], cluster_id="min(cell_id)", cluster_size="sum(n)")
-    return lookup(members, lookup(labelled, totals, ["component"]), CELL).select(
-        "id", "cluster_id", "cluster_size"
-    )
-
-
-def _describe_cells(members: DataFrame) -> DataFrame:
-    """Per cell: its number of points, their bounding box, and the point with the lowest id."""
-    return summarise(
-        members,
-        CELL,
-        cell="struct(cx, cy, count(*) AS n, min(id) AS id, min_by(x, id) AS x, min_by(y, id) AS y,"
-        " min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y)",
-    )
-
+def _candidates(seekers: DataFrame, edges: DataFrame, slack: Sql) -> Iterator[DataFrame]:
+    """Pair places with the edges in the cells that may hold their nearest edge.
 
-def _links_between_cells(
-    members: DataFrame, cells: DataFrame, size: float, radius: float
-) -> DataFrame:
-    """The pairs of cells (src, dst, place) that have two points within `radius`.
-
-    Two cells are linked if their first points are near enough, and apart if their bounding boxes
-    are. Where neither settles it, small cells are compared point by point; crowded ones are
-    quartered and judged again, so their points are never all paired.
+    A cell with many of both isn't paired but cut up. A few of its edges give each place a `bound`
+    on its distance, and the place then visits only the parts within that bound.
     """
-    reach = literal(radius)
-    onward = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-    neighbours = ", ".join(f"struct(cx + {dx} AS cx, cy + {dy} AS cy)" for dx, dy in onward)
-    pairs = (
-        cells.selectExpr("cell AS a", f"inline(array({neighbours}))")
-        .join(cells.withColumnRenamed("cell", "b"), CELL)
-        .selectExpr("a.id AS src", "b.id AS dst", "struct(rint(cx / 64), cy) AS place", "a", "b")
-    )
-    box_gaps = ", ".join(f"greatest(a.min_{d} - b.max_{d}, b.min_{d} - a.max_{d}, 0)" for d in "xy")
-    linked = f"{distance('a', 'b')} <= {reach}"
-    judged = []
-    while True:
-        near = stage(
-            pairs.where(f"hypot({box_gaps}) <= {reach}"),
-            largest=f"max(IF({linked}, 0, greatest(a.n, b.n)))",
+    for _ in range(_MAX_REFINEMENTS):
+        counts = summarise(
+            union([seekers, edges]), _SIZED_CELL, n_places="count(x)", n_edges="count(id)"
         )
-        judged.append(near)
-        settled = near.rows.where(linked).select("src", "dst").distinct()
-        undecided = lookup(near.rows, settled, ["src", "dst"], "left_anti")
-        involved = undecided.selectExpr("inline(array(a, b))").select(CELL).distinct()
-        if (near.measures["largest"] or 0) <= _SMALL_CELL:
-            break
-        size /= 2
-        inside = lookup(members, involved, CELL, "left_semi").drop(*CELL)
-        members = stage(in_cell(inside, literal(size))).rows
-        quarters = _describe_cells(members).selectExpr(
-            *(f"{floor_of(f'{index} / 2')} AS {index}" for index in CELL), "cell"
+        many_of_both = f"least(n_places, n_edges) > {pairing_limit(edges)}"
+        crowded = stage(counts.where(many_of_both).drop("n_places"))
+        if not crowded.count:
+            yield lookup(seekers, edges.hint("merge"), _SIZED_CELL)
+            return
+        elsewhere = lookup(seekers, crowded.rows, _SIZED_CELL, "left_anti")
+        yield lookup(elsewhere, edges.hint("merge"), _SIZED_CELL)
+
+        seekers = lookup(seekers, crowded.rows, _SIZED_CELL, "left_semi")
+        edges = lookup(edges, crowded.rows, _SIZED_CELL).distinct()
+        trials = edges.where(f"pmod(xxhash64(edge, size), n_edges) < {_TRIAL_EDGES}")
+        bounds = summarise(
+            lookup(seekers, stage(trials).rows, _SIZED_CELL, "left"),
+            ["x", "y"],
+            bound=f"min(least(bound, {distance_to_edge('x', 'y', 'edge')} + 2 * {slack}))",
         )
-        pairs = _pair_contents(undecided, quarters)
-
-    point_pairs = _pair_contents(undecided, members.selectExpr(*CELL, "struct(x, y) AS cell"))
-    found = (rows.where(linked) for rows in (read_together(judged), point_pairs))
-    return union(rows.select("src", "dst", "place") for rows in found)
-
-
-def _pair_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Replace each of a pair's cells, `a` and `b`, by everything that `contents` lists for it."""
-    for side, other in (("a", "b"), ("b", "a")):
-        keyed = pairs.selectExpr("src", "dst", "place", other, f"{side}.cx", f"{side}.cy")
-        pairs = lookup(contents.withColumnRenamed("cell", side), keyed, CELL).drop(*CELL)
-    return pairs.select("src", "dst", "place", "a", "b")
+        bounded = lookup(seekers.drop("bound"), bounds, ["x", "y"])
+        seekers = _parts_within(bounded, "hypot(x - mid_x, y - mid_y) - bound")
+        edges = _parts_within(edges.drop("n_edges"), distance_to_edge("mid_x", "mid_y", "edge"))
+    yield tiled_join(seekers, edges, _SIZED_CELL)
+
+
+def _parts_within(rows: DataFrame, gap_to_middle: Sql) -> DataFrame:
+    """Move each row to those parts of its cell whose circumscribed circle it reaches."""
+    others = [name for name in rows.columns if name not in _SIZED_CELL]
+    parts = rows.selectExpr("*", f"explode(sequence(0, {_PARTS**2 - 1})) AS part").selectExpr(
+        *others,
+        f"size / {_PARTS} AS size",
+        f"cx * {_PARTS} + part div {_PARTS} AS cx",
+        f"cy * {_PARTS} + part % {_PARTS} AS cy",
+    )
+    centred = parts.selectExpr("*", *(f"(c{axis} + 0.5D) * size AS mid_{axis}" for axis in "xy"))
+    return stage(centred.where(f"{gap_to_middle} <= 0.71D * size").select(parts.columns)).rows

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from kerbline.functions.dates import DAY_PATTERN, day_literal, in_force, valid_date
 from kerbline.functions.lists import first_match
 from kerbline.functions.sql import Sql, aliased, all_of, literal, literals, matches
-from kerbline.operators.frames import summarise
+from kerbline.operators.ordered import total
 from kerbline.operators.skew import lookup
 from kerbline.operators.versions import (
+    HIGHEST_VERSION_FIRST,
     PERIOD,
-    standing_rows,
+    scan_versions,
     whole_current_rows,
     whole_standing_rows,
 )
@@ -171,8 +172,13 @@ def match_saved_requests(objects: DataFrame, parsed: DataFrame) -> DataFrame:
 
     All requests are answered together, from just the fields that requests can test.
     """
-    standing = standing_rows(objects, **PERIOD, **_AREA_LISTS, roads=_OBJECT_ROADS)
-    highest = summarise(standing, ["object_id", "type_id"], highest="max(versjon)")
+    standing = scan_versions(
+        objects,
+        {**PERIOD, **_AREA_LISTS, "roads": _OBJECT_ROADS},
+        order=HIGHEST_VERSION_FIRST,
+        per=["type_id"],
+        recency=total(),
+    )
     token_fits = all_of(
         [
             "road.vegkategori = token.category",
@@ -181,17 +187,14 @@ def match_saved_requests(objects: DataFrame, parsed: DataFrame) -> DataFrame:
         ]
     )
     conditions = [
+        "asked.history OR recency = 1",
         *(f"asked.{key} IS NULL OR arrays_overlap(asked.{key}, {key})" for key in _AREA_LISTS),
         f"asked.day IS NULL OR {in_force('start_day', 'end_day', 'asked.day')}",
         f"asked.roads IS NULL OR exists(roads, road -> exists(asked.roads, token -> {token_fits}))",
     ]
     valid = parsed.where("problem IS NULL").selectExpr("type_id", "struct(*) AS asked")
     matching = lookup(standing, valid, ["type_id"]).where(all_of(conditions))
-    return (
-        lookup(matching, highest, ["object_id", "type_id"])
-        .where("asked.history OR versjon <=> highest")
-        .select("asked.extract_id", "asked.sections", "row_id", "object_id")
-    )
+    return matching.select("asked.extract_id", "asked.sections", "row_id", "object_id")
 
 
 def with_sections(matched: DataFrame, objects: DataFrame, parsed: DataFrame) -> DataFrame:

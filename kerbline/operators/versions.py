@@ -19,6 +19,8 @@ from kerbline.operators.ordered import Running, scan
 from kerbline.operators.skew import has_large_group
 
 LATEST_DELIVERY = "fetched_at DESC, row_id DESC"
+# `scan` only ascends; the complement reverses the order of any version number.
+HIGHEST_VERSION_FIRST = ("versjon IS NULL", "~versjon")
 IS_OPEN = is_open("metadata.sluttdato")
 PERIOD = {
     "start_day": valid_date("metadata.startdato"),
@@ -71,14 +73,18 @@ def versions_on_days(objects: DataFrame, days: Sequence[str], /, **columns: Sql)
 def scan_versions(
     objects: DataFrame,
     columns: dict[str, Sql],
-    order: Sequence[str] = ("versjon",),
+    order: Sequence[Sql] = ("versjon",),
+    per: Sequence[str] = (),
     **running: Running,
 ) -> DataFrame:
-    """Standing rows with `columns`, and with values that run along each object's versions."""
+    """Standing rows with `columns`, and with values that run along each object's versions.
+
+    Versions that differ in the columns `per` are scanned apart.
+    """
     deliveries = _deliveries(objects, columns)
     split = has_large_group(objects, ["id"])
     if not split:
         # One shuffle then serves both the choice of standing rows and the scan.
         deliveries = deliveries.repartition("object_id")
     standing = first_per_key(deliveries, ["object_id", "versjon"], LATEST_DELIVERY)
-    return scan(standing, ["object_id"], order, split=split, **running)
+    return scan(standing, ["object_id", *per], order, split=split, **running)

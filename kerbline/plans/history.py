@@ -7,7 +7,7 @@ from kerbline.functions.lists import ATTRIBUTE_ID_LIMIT, first_match
 from kerbline.functions.sql import Sql, labels_that_apply
 from kerbline.operators.frames import summarise
 from kerbline.operators.ordered import bits_before, previous
-from kerbline.operators.versions import PERIOD, scan_versions, standing_rows
+from kerbline.operators.versions import HIGHEST_VERSION_FIRST, PERIOD, scan_versions, standing_rows
 from kerbline.sources.tables import read_table
 
 _MAX_YEARS = 62
@@ -104,7 +104,7 @@ def yearly_object_stock(
             "years": f"{years_before(PERIOD['end_day'])} & ~{years_before(PERIOD['start_day'])}",
             "length_m": "coalesce(lokasjon.lengde, 0)",
         },
-        order=("versjon IS NULL", "~versjon"),
+        order=HIGHEST_VERSION_FIRST,
         taken=bits_before("years"),
     )
     counted = versions.selectExpr(

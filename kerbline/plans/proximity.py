@@ -6,8 +6,9 @@ from kerbline.functions.lines import start_point
 from kerbline.functions.sql import Sql
 from kerbline.functions.wkt import parse_line, parse_point
 from kerbline.object_types import DAMAGE_REPORT
+from kerbline.operators.clusters import clusters
 from kerbline.operators.frames import with_computed
-from kerbline.operators.proximity import close_pairs, clusters, nearest_lines
+from kerbline.operators.proximity import close_pairs, nearest_lines
 from kerbline.operators.segments import IN_SERVICE
 from kerbline.operators.skew import lookup
 from kerbline.operators.versions import IS_OPEN, current_rows

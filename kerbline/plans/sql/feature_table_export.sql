@@ -1,4 +1,4 @@
--- uses: delivered_objects, column_labels
+-- uses: responses, delivered_objects, column_labels
 WITH listed AS (
     SELECT list(kind || ref_id) AS names FROM column_labels WHERE type_id = 487
 ), objects AS (
@@ -10,7 +10,9 @@ WITH listed AS (
            [r FOR r IN json_extract(element, '$.relasjoner.barn[*]')
             IF list_contains(names, 'child' || (r ->> '$.type.id'))] AS children
     FROM (SELECT *, (SELECT names FROM listed) AS names FROM delivered_objects)
-    WHERE type_id = 487 AND is_page AND NOT terminal
+    WHERE NOT terminal AND page_id IN (
+        SELECT min(page_id) FROM responses WHERE type_id = 487 AND readable
+        GROUP BY download_id, request_url)
 )
 SELECT page_id, pos, object_id, (element ->> '$.metadata.type.id')::BIGINT AS vt_id,
        element ->> '$.metadata.type.navn' AS vt_navn,

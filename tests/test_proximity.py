@@ -6,11 +6,14 @@ from itertools import combinations, combinations_with_replacement
 
 import pytest
 
-from kerbline.operators.proximity import close_pairs, clusters, nearest_lines
+from kerbline.operators.clusters import clusters
+from kerbline.operators.proximity import close_pairs, nearest_lines
+from kerbline.session import ROWS_PER_TASK
 from tests.brute_force import connected_groups
 from tests.comparison import assert_same_rows
 
 POINTS = "id long, x double, y double"
+LINES = "id long, line array<struct<x: double, y: double>>"
 
 
 def numbered(places) -> list[tuple]:
@@ -58,7 +61,7 @@ def test_nearest_lines_with_ties_copies_and_an_enormous_edge(spark, either_size)
     }
     lines = spark.createDataFrame(
         [(n, [(float(x), float(y)) for x, y in line]) for n, line in drawn.items()] + [(1, None)],
-        "id long, line array<struct<x: double, y: double>>",
+        LINES,
     )
     places = numbered([(40, -50), (40, -50.001), (103, -4), (503, 504), (77, 9010), (40, -50)])
     found = nearest_lines(spark.createDataFrame(places, POINTS), lines, 50, 1e-6).collect()
@@ -70,6 +73,38 @@ def test_nearest_lines_with_ties_copies_and_an_enormous_edge(spark, either_size)
     }
 
 
+def gap_to_edge(place: complex, start: complex, end: complex) -> float:
+    turned = (place - start) / (end - start)
+    beside = 0 <= turned.real <= 1
+    return abs(turned.imag * (end - start)) if beside else min(abs(place - start), abs(place - end))
+
+
+def test_nearest_lines_where_places_and_lines_crowd_one_cell(spark, configure):
+    configure({ROWS_PER_TASK: 900})
+    dice = random.Random(3)
+
+    def spot(reach: float) -> complex:
+        return complex(dice.uniform(-reach, reach), dice.uniform(-reach, reach))
+
+    edges = [(start, start + spot(4)) for start in (spot(15) for _ in range(400))]
+    edges += [(30 + 30j, 30 + 30j + spot(3)) for _ in range(60)]
+    places = [spot(dice.choice([15, 70])) for _ in range(500)]
+    places += [30 + 30j + spot(0.002) for _ in range(60)]
+    expected = {}
+    for place in places:
+        gaps = [gap_to_edge(place, *edge) for edge in edges]
+        if (least := min(gaps)) <= 50:
+            first = next(n for n, gap in enumerate(gaps) if gap - least <= 1e-3)
+            expected[place.real, place.imag] = (first, pytest.approx(least, abs=1e-9))
+
+    lines = spark.createDataFrame(
+        [(n, [(end.real, end.imag) for end in edge]) for n, edge in enumerate(edges)], LINES
+    )
+    points = spark.createDataFrame(numbered((place.real, place.imag) for place in places), POINTS)
+    found = nearest_lines(points, lines, 50, 1e-3).collect()
+    assert {(row.x, row.y): (row.id, row.distance) for row in found} == expected
+
+
 def test_a_radius_must_be_positive(spark):
     with pytest.raises(ValueError, match="radius"):
         close_pairs(spark.createDataFrame([], POINTS), 0)

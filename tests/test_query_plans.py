@@ -5,14 +5,26 @@ import re
 import pytest
 
 from kerbline.jobs import JOBS
+from tests.builders import write_tables
+from tests.unruly_registry import unruly_tables
+
+
+@pytest.fixture(scope="module")
+def many_files_dir(spark, tmp_path_factory) -> str:
+    """A registry with a file per core in every table, as any large one has."""
+    folder, rows = tmp_path_factory.mktemp("many"), unruly_tables(seed=7)
+    cores = spark.sparkContext.defaultParallelism
+    for part in range(cores):
+        write_tables(folder, **{name: table[part::cores] for name, table in rows.items()})
+    return str(folder)
 
 
 @pytest.fixture
-def plan_of(spark, unruly_dir, configure, capsys):
+def plan_of(spark, many_files_dir, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": 5000, "spark.sql.debug.maxToStringFields": 500})
 
     def explain(name: str) -> str:
-        JOBS[name](spark, unruly_dir).explain()
+        JOBS[name](spark, many_files_dir).explain()
         return capsys.readouterr().out
 
     return explain
@@ -64,3 +76,9 @@ def test_a_page_is_parsed_once(plan_of, name):
 def test_request_parameters_reach_the_scan(plan_of):
     assert "EqualTo(fylke,50)" in plan_of("road_network_snapshot_export")
     assert "EqualTo(type_id,487)" in plan_of("feature_table_export")
+
+
+def test_a_single_small_file_is_dealt_out_before_parsing(spark, unruly_dir, capsys):
+    JOBS["line_measures"](spark, unruly_dir).explain()
+    worth_it = spark.sparkContext.defaultParallelism >= 4
+    assert ("RoundRobinPartitioning" in capsys.readouterr().out) == worth_it
