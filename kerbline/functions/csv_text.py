@@ -1,0 +1,26 @@
+"""Cells and records of semicolon-separated text, for tables that differ in width by row."""
+
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from kerbline.functions.sql import Sql, literal
+
+SEPARATOR = ";"
+NEED_QUOTES = (SEPARATOR, '"', "\n", "\r")
+
+
+def is_nested(kind: DataType) -> bool:
+    """Whether values of this type go into a cell as JSON."""
+    return isinstance(kind, ArrayType | MapType | StructType)
+
+
+def cell_text(value: Sql, kind: DataType) -> Sql:
+    """A value as an export spells it."""
+    return f"to_json({value})" if is_nested(kind) else f"string({value})"
+
+
+def record_text(cells: Sql) -> Sql:
+    """An array of cell texts as one record, with quotes where they are needed."""
+    awkward = " OR ".join(f"contains(_cell, {literal(mark)})" for mark in NEED_QUOTES)
+    quoted = """concat('"', replace(_cell, '"', '""'), '"')"""
+    escaped = f"transform({cells}, _cell -> IF({awkward}, {quoted}, _cell))"
+    return f"array_join({escaped}, {literal(SEPARATOR)}, '')"

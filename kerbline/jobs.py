@@ -13,6 +13,7 @@ from kerbline.plans import (
     changesets,
     downloads,
     exports,
+    feature_tables,
     geometry,
     history,
     linear,
@@ -33,6 +34,7 @@ from kerbline.streaming import downloads as download_streams
 Job = Callable[..., DataFrame]
 
 MODULES = (
+    feature_tables,
     exports,
     downloads,
     stores,

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
+from kerbline.functions.csv_text import cell_text
 from kerbline.functions.lists import (
     any_has,
     attribute_value,
@@ -23,7 +24,6 @@ from kerbline.functions.sql import Sql, identifier, let, literals
 from kerbline.operators.catalogue import COLUMN_PREFIX, GEOMETRY_MARK, label_of, labels, listed
 from kerbline.operators.flatten import leaf_paths
 from kerbline.schemas import OBJECT, QUALITY_FIELDS, struct_type
-from kerbline.sinks.formats import cell_text
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,8 @@
 """A logistic model of whether the registry will turn a submission down."""
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from kerbline.functions.sql import aliased
@@ -12,7 +13,7 @@ from kerbline.scratch import stage
 from kerbline.sources.documents import parse_documents
 
 # Hashing fixes the model's size, however many clients and catalogue versions there are.
-_MODEL_SIZE = 512
+_MODEL_SIZE = 8192
 _REGULARISATION = 1e-3
 # Scores are rounded, so that the order in which partial sums arrive can't show in them.
 _SCORE_DIGITS = 5
@@ -44,36 +45,33 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return hasher.transform(rows)
 
 
-def train(examples: DataFrame) -> GeneralizedLinearRegressionModel | None:
+def train(examples: DataFrame) -> LogisticRegressionModel | None:
     """Fit the model to rows with features and `rejected`; None if there are no rows.
 
     Equal examples are merged into weighted ones first, so the solver's passes read a table that
     hardly grows with the number of submissions.
     """
-    # The pseudo-counts keep the solution finite even if all examples have the same outcome.
-    merged = stage(
-        summarise(
-            examples,
-            list(FEATURES),
-            weight="double(count(*))",
-            label="(count_if(rejected) + 0.001D) / (count(*) + 0.002D)",
-        )
-    )
+    labelled = examples.selectExpr(*FEATURES, "double(rejected) AS label")
+    merged = stage(summarise(labelled, labelled.columns, weight="double(count(*))"))
     if not merged.count:
         return None
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=_REGULARISATION, tol=1e-3
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=_REGULARISATION, tol=1e-4
     )
     return regression.fit(_hashed(merged.rows))
 
 
-def score(model: GeneralizedLinearRegressionModel | None, rows: DataFrame) -> DataFrame:
-    """Replace the rows' features by `risk`. Without a model, every risk is one half."""
+def score(model: LogisticRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """Replace the rows' features by `risk`. Without a model, every risk is one half.
+
+    Pass a model that was saved and loaded: one fresh from `train` still refers to its session
+    and can't be sent to tasks.
+    """
     others = [name for name in rows.columns if name not in FEATURES]
     if model is None:
         return rows.selectExpr(*others, "0.5D AS risk")
-    predicted = model.transform(_hashed(rows))
-    return predicted.selectExpr(*others, f"round(prediction, {_SCORE_DIGITS}) AS risk")
+    predicted = model.transform(_hashed(rows)).withColumn("chances", vector_to_array("probability"))
+    return predicted.selectExpr(*others, f"round(chances[1], {_SCORE_DIGITS}) AS risk")
 
 
 def quality(scored: DataFrame) -> dict:

@@ -1,242 +1,21 @@
-"""Feature tables and road-network tables, exported as files."""
+"""Objects and road segments as they are stored or delivered, exported as flat tables."""
 
-import logging
-from collections.abc import Callable
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
-from kerbline.functions.lists import attribute_value, first_match
+from kerbline.functions.lists import first_match
 from kerbline.functions.roads import is_drivable
-from kerbline.functions.sql import Sql, identifier, literal
-from kerbline.object_types import NOTE_ATTRIBUTE, RETAINING_EDGE
-from kerbline.operators.catalogue import COLUMN_PREFIX, GEOMETRY_MARK
-from kerbline.operators.features import (
-    BASE_COLUMNS,
-    ColumnGroups,
-    feature_cells,
-    feature_table,
-    type_labels,
-    type_layouts,
-)
+from kerbline.functions.sql import Sql, literal
+from kerbline.object_types import NOTE_ATTRIBUTE
 from kerbline.operators.flatten import flatten, with_plain_names
-from kerbline.operators.frames import summarise, union
-from kerbline.operators.requests import parse_request, segment_condition, select_objects
+from kerbline.operators.frames import union
+from kerbline.operators.requests import segment_condition
 from kerbline.operators.segments import CATEGORY, ROAD_NUMBER, distinct_segments
-from kerbline.operators.skew import lookup
-from kerbline.operators.versions import current_rows, whole_current_rows
-from kerbline.schemas import OBJECT, SEGMENT
-from kerbline.scratch import observed, stage
-from kerbline.sinks.formats import (
-    nested_as_json,
-    read_export,
-    record_text,
-    resolve_format,
-    write_export,
-)
+from kerbline.schemas import SEGMENT
+from kerbline.sinks.exports import publish_download, publish_export
+from kerbline.sinks.formats import nested_as_json, read_export
 from kerbline.sinks.outputs import Output
-from kerbline.sinks.typed_files import publish_per_type
 from kerbline.sources.pages import elements, pages
-from kerbline.sources.tables import read_table, read_tables
-
-log = logging.getLogger(__name__)
-
-# Readers of the retaining-edge digest get these catalogue columns whatever the catalogue says.
-_RETAINING_EDGE_DIGEST = (
-    "et_48701",
-    "et_48702",
-    "et_48705",
-    "et_48705_noyaktighet",
-    "et_48703",
-    "et_48704",
-    "forelder_601",
-    "forelder_300",
-    "barn_603",
-    "barn_613",
-)
-_PLACE_DIGEST = ("Kommuner", "Fylker", "Vegsystemreferanser", "Geometri")
-
-
-def _export(output: Output, name: str, rows: DataFrame, file_format: str) -> str:
-    """Publish `name.<format>` and return the format used."""
-    extension = resolve_format(file_format)
-    output.publish(f"{name}.{extension}", partial(write_export, rows, file_format=extension))
-    return extension
-
-
-def _export_download(
-    output: Output,
-    name: str,
-    landed: DataFrame,
-    to_table: Callable[[DataFrame], DataFrame],
-    keep_terminal: bool,
-    file_format: str,
-) -> None:
-    """Publish `to_table(landed)`, with a report on the pages that is gathered in the same pass."""
-    extension = resolve_format(file_format)
-    used = f"returnert > 0 AND ({keep_terminal} OR NOT terminal)"
-
-    def write(path: str) -> dict:
-        counted, observation = observed(
-            landed,
-            fetched="coalesce(sum(greatest(returnert, 0)), 0)",
-            pages_used=f"count_if({used})",
-            pages_left_out=f"count_if(NOT ({used}))",
-            elements_left_out=f"coalesce(sum(IF({used}, 0, n_elements)), 0)",
-            success=f"count_if({used}) > 0",
-        )
-        write_export(to_table(counted), path, extension)
-        return observation.get
-
-    report = output.publish(f"{name}.{extension}", write)
-    if not report["success"]:
-        log.error("The download behind %s has no usable page: %s", name, report)
-
-
-def feature_table_export(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    type_id: int = RETAINING_EDGE,
-    attributes: bool = True,
-    quality: bool = True,
-    relations: bool = True,
-    road_reference: bool = True,
-    geometry: bool = True,
-    keep_terminal: bool = False,
-    file_format: str = "csv",
-) -> DataFrame:
-    """Export the landed pages of one object type as a wide feature table.
-
-    The catalogue decides the attribute and relation columns, and five switches choose the column
-    groups. Like a client that follows the links, the job leaves out terminal pages unless told
-    otherwise; its report says how much that was. Returns the exported rows, keyed by page_id and
-    pos, with the most used columns under short names.
-    """
-    responses, catalogue = read_tables(spark, data_dir, "object_pages", "catalogue_types")
-    groups = ColumnGroups(attributes, quality, relations, road_reference, geometry)
-    output = Output(
-        out_dir,
-        "feature_table_export",
-        [responses, catalogue],
-        type_id=type_id,
-        groups=groups,
-        keep_terminal=keep_terminal,
-    )
-    labels = type_labels(catalogue, type_id)
-
-    def to_table(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        objects = elements(landed, "page_id", keep_terminal=keep_terminal)
-        return feature_table(objects, labels, groups, keep)
-
-    landed = pages(responses.where(f"type_id = {int(type_id)}"), OBJECT)
-    _export_download(output, f"features_{type_id}", landed, to_table, keep_terminal, file_format)
-    return _digest(to_table(landed, ("page_id", "pos")), labels, type_id)
-
-
-def _digest(table: DataFrame, labels: list[Row], type_id: int) -> DataFrame:
-    pivoted = {}
-    for label in labels:
-        name = f"{COLUMN_PREFIX[label.kind].lower()}{label.ref_id}"
-        pivoted[name] = label.column_name
-        if label.kind == "attribute" and GEOMETRY_MARK in label.label:
-            pivoted[f"{name}_noyaktighet"] = f"{label.column_name}.Nøyaktighet"
-    if type_id == RETAINING_EDGE:
-        pivoted = {name: pivoted.get(name) for name in _RETAINING_EDGE_DIGEST}
-    headers = {
-        "object_id": "objektId",
-        **{column.header.lower(): column.header for column in BASE_COLUMNS[1:]},
-        **pivoted,
-        **{header.lower(): header for header in _PLACE_DIGEST},
-    }
-    exported, columns = set(table.columns), {"page_id": "page_id", "pos": "pos"}
-    for name, header in headers.items():
-        if header in exported:
-            columns[name] = identifier(header)
-        elif name in pivoted:
-            columns[name] = F.lit(None).cast("string" if name[:3] == "et_" else "array<bigint>")
-    return table.select(*columns.values()).toDF(*columns)
-
-
-def requested_feature_table(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    type_id: int = RETAINING_EDGE,
-    request: str = "inkluder=alle&alle_versjoner=false",
-    file_format: str = "csv",
-) -> DataFrame:
-    """Export the feature table that a download request would give, from the stored deliveries.
-
-    Column groups whose section the request doesn't include are left out. Returns the whole wide
-    table under plain names.
-    """
-    objects, catalogue = read_tables(spark, data_dir, "road_objects", "catalogue_types")
-    chosen = select_objects(objects, type_id, **parse_request(request))
-    output = Output(
-        out_dir, "requested_feature_table", [objects, catalogue], type_id=type_id, request=request
-    )
-    table = feature_table(chosen, type_labels(catalogue, type_id))
-    _export(output, f"features_{type_id}", table, file_format)
-    return with_plain_names(table.withColumnRenamed("objektId", "object_id"))
-
-
-def feature_tables_all_types(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    attributes: bool = True,
-    quality: bool = True,
-    relations: bool = True,
-    road_reference: bool = True,
-    geometry: bool = True,
-) -> DataFrame:
-    """Export the current objects of every type, each type as a feature table of its own.
-
-    Writes `features/type_id=N`; a rerun writes only the types that are still missing. Objects of
-    types that the catalogue lacks are listed in `uncatalogued`. Returns, per exported type, the
-    number of rows, the number of attribute cells with a value, and the header.
-    """
-    objects, catalogue = read_tables(spark, data_dir, "road_objects", "catalogue_types")
-    groups = ColumnGroups(attributes, quality, relations, road_reference, geometry)
-    output = Output(out_dir, "feature_tables_all_types", [objects, catalogue], groups=groups)
-    layouts = type_layouts(catalogue, groups)
-    laid_out = lookup(objects, layouts.drop("header"), ["type_id"], "left")
-
-    filled = f"size(filter(layout.attribute, _a -> {attribute_value('_a.id')} IS NOT NULL))"
-    counts = summarise(
-        current_rows(laid_out, filled=filled),
-        ["type_id"],
-        n_rows="count(*)",
-        n_values="sum(filled)",
-    )
-    types = stage(
-        counts.join(layouts.drop("layout"), "type_id", "left"),
-        most_rows="coalesce(max(n_rows), 0)",
-        uncatalogued="count_if(header IS NULL)",
-    )
-    tables = types.rows.where("header IS NOT NULL")
-
-    records = current_rows(laid_out, record=record_text(feature_cells(objects, groups)))
-    publish_per_type(records, tables, types.measures["most_rows"], output.path("features"))
-    if types.measures["uncatalogued"]:
-        strays = current_rows(laid_out, where="layout IS NULL").select("object_id", "type_id")
-        output.set_aside("uncatalogued", strays)
-    return tables
-
-
-def geometry_feature_table(
-    spark: SparkSession, data_dir: str, *, road_reference: bool = False, geometry: bool = True
-) -> DataFrame:
-    """One slim feature table of all current objects, for maps: base and geometry columns."""
-    groups = ColumnGroups(False, False, False, road_reference, geometry)
-    current = whole_current_rows(read_table(spark, data_dir, "road_objects"))
-    table = feature_table(current, groups=groups)
-    return with_plain_names(table.withColumnRenamed("objektId", "object_id"))
+from kerbline.sources.tables import read_table
 
 
 def flat_objects_export(
@@ -245,7 +24,7 @@ def flat_objects_export(
     """Export every delivery without the pivot: dotted headers, and each list as JSON in a cell."""
     objects = read_table(spark, data_dir, "road_objects")
     flat = flatten(objects)
-    _export(Output(out_dir, "flat_objects_export", [objects]), "objects", flat, file_format)
+    publish_export(Output(out_dir, "flat_objects_export", [objects]), "objects", flat, file_format)
     return with_plain_names(nested_as_json(flat)).drop("fetched_at", "type_id")
 
 
@@ -289,7 +68,7 @@ def road_network_export(
         return flatten(segments(landed).drop("page_id", "pos"))
 
     landed = pages(responses, SEGMENT)
-    _export_download(output, "road_network", landed, to_table, keep_terminal, file_format)
+    publish_download(output, "road_network", landed, to_table, keep_terminal, file_format)
     plain = [name for name, kind in SEGMENT.items() if not kind.startswith("struct")]
     return segments(landed).selectExpr(
         "page_id", "pos", *plain, "geometri.*", CATEGORY, ROAD_NUMBER, "vegsystemreferanse.kortform"
@@ -303,7 +82,7 @@ def _export_stored_network(
     stored = read_table(spark, data_dir, "road_segments")
     chosen = stored.where(f"{is_drivable()} AND {wanted}")
     output = Output(out_dir, job, [stored], wanted=wanted)
-    _export(output, "road_network", flatten(chosen).distinct(), file_format)
+    publish_export(output, "road_network", flatten(chosen).distinct(), file_format)
     return chosen
 
 
@@ -388,7 +167,7 @@ def export_round_trip(
     )
 
     def written_and_read(number: int, requested: str) -> DataFrame:
-        extension = _export(output, f"cells_{number}", cells, requested)
+        extension = publish_export(output, f"cells_{number}", cells, requested)
         path = output.path(f"cells_{number}.{extension}")
         return read_export(spark, path, cells.schema, extension).selectExpr(
             f"{literal(requested)} AS requested", f"'{extension}' AS extension", "*"

@@ -1,6 +1,6 @@
 """Predictions that help to prepare change sets."""
 
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.dates import day_literal
@@ -46,10 +46,10 @@ def rejection_risk_model(
         features = risk.risk_features(submissions.where(period), "request_id")
         return features.join(labels, "request_id", how)
 
-    if model_dir:
-        model = GeneralizedLinearRegressionModel.load(model_dir)
-    elif model := risk.train(examples(earlier, "inner")):
-        output.publish("model", model.save)
+    if not model_dir and (trained := risk.train(examples(earlier, "inner"))):
+        output.publish("model", trained.save)
+        model_dir = output.path("model")
+    model = LogisticRegressionModel.load(model_dir) if model_dir else None
     scores = output.table("scores", risk.score(model, examples(f"NOT {earlier}", "left")))
     output.publish("quality", lambda _: risk.quality(scores))
     return scores

@@ -4,7 +4,6 @@ A written table cuts lineage, survives the loss of any executor, and tells the o
 true size, so that broadcasts are decided on facts.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbline.filesystem import OwnFolder
 from kerbline.functions.sql import Sql, aliased
+from kerbline.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
     return context.getCheckpointDir()

@@ -1,5 +1,7 @@
 """Session defaults, and the one setting that sizes the library's units of work."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.kerbline.rowsPerTask"
@@ -25,6 +27,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which a group or a graph is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

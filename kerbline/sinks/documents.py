@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from kerbline.filesystem import FileSystem
 from kerbline.sinks.outputs import Output
 
 
@@ -14,5 +15,9 @@ def publish_documents(
     sending by hand, but not millions of sets.
     """
     place = ["changeset_id", "doc_no"] if file_per_document else []
-    writer = documents.select(*place, "document").write.partitionBy(*place)
-    output.publish("documents.json", writer.text)
+
+    def write(path: str) -> None:
+        documents.select(*place, "document").write.partitionBy(*place).text(path)
+        FileSystem(output.spark, path).retype_text_files(path, "json")
+
+    output.publish("documents.json", write)

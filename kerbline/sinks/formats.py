@@ -9,28 +9,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from kerbline.functions.sql import Sql, identifier, literal
+from pyspark.sql.types import StringType, StructField, StructType
+
+from kerbline.functions.csv_text import NEED_QUOTES, SEPARATOR, is_nested
+from kerbline.functions.sql import identifier
 from kerbline.session import rows_per_task
 from kerbline.sinks.workbooks import write_workbooks
 
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-SEPARATOR = ";"
 TEXT_FORMATS = ("csv", "txt")
 FORMATS = (*TEXT_FORMATS, "xlsx", "json", "parquet")
 _OTHER_NAMES = {"excel": "xlsx"}
 
-_NEED_QUOTES = (SEPARATOR, '"', "\n", "\r")
 _DIALECT = {
     "sep": SEPARATOR,
     "header": True,
@@ -51,13 +43,9 @@ def resolve_format(requested: str) -> str:
     return "csv"
 
 
-def _is_nested(kind: DataType) -> bool:
-    return isinstance(kind, ArrayType | MapType | StructType)
-
-
 def nested_as_json(rows: DataFrame) -> DataFrame:
     """Turn list, map and struct columns into JSON text."""
-    nested = [field.name for field in rows.schema if _is_nested(field.dataType)]
+    nested = [field.name for field in rows.schema if is_nested(field.dataType)]
     return rows.withColumns({name: F.to_json(identifier(name)) for name in nested})
 
 
@@ -73,7 +61,7 @@ def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> None:
 
 def _write_text(rows: DataFrame, path: str, extension: str) -> None:
     first, *others = rows.columns
-    if any(character in first for character in _NEED_QUOTES):
+    if any(character in first for character in NEED_QUOTES):
         raise ValueError(f"The first header follows the byte-order mark, so {first!r} won't do")
     marked = nested_as_json(rows).toDF(BYTE_ORDER_MARK + first, *others)
     marked.write.options(**_DIALECT, emptyValue="", extension=extension).csv(path)
@@ -85,7 +73,7 @@ def read_export(
     """Read any export but workbooks back into its types. Empty text cells become null."""
     if file_format not in TEXT_FORMATS:
         return spark.read.schema(schema).format(file_format).load(path)
-    nested = {field.name: field.dataType for field in schema if _is_nested(field.dataType)}
+    nested = {field.name: field.dataType for field in schema if is_nested(field.dataType)}
     cells = StructType(
         [StructField(f.name, StringType() if f.name in nested else f.dataType) for f in schema]
     )
@@ -93,16 +81,3 @@ def read_export(
     return rows.withColumns(
         {name: F.from_json(identifier(name), kind) for name, kind in nested.items()}
     )
-
-
-def cell_text(value: Sql, kind: DataType) -> Sql:
-    """A value as `write_export` spells it."""
-    return f"to_json({value})" if _is_nested(kind) else f"string({value})"
-
-
-def record_text(cells: Sql) -> Sql:
-    """An array of cell texts as one record, for tables whose width differs from row to row."""
-    awkward = " OR ".join(f"contains(_cell, {literal(mark)})" for mark in _NEED_QUOTES)
-    quoted = """concat('"', replace(_cell, '"', '""'), '"')"""
-    escaped = f"transform({cells}, _cell -> IF({awkward}, {quoted}, _cell))"
-    return f"array_join({escaped}, {literal(SEPARATOR)}, '')"

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.filesystem import OwnFolder
+from kerbline.functions.csv_text import record_text
 from kerbline.functions.sql import literal
 from kerbline.operators.frames import union
 from kerbline.operators.skew import lookup
 from kerbline.session import rows_per_task
-from kerbline.sinks.formats import BYTE_ORDER_MARK, record_text
+from kerbline.sinks.formats import BYTE_ORDER_MARK
 
 
 def publish_per_type(records: DataFrame, tables: DataFrame, most_rows: int, folder: str) -> None:
@@ -44,10 +45,8 @@ def publish_per_type(records: DataFrame, tables: DataFrame, most_rows: int, fold
     try:
         writer = lines.select("type_id", "record").write.option("maxRecordsPerFile", 0)
         writer.partitionBy("type_id").text(staging.path)
+        staging.retype_text_files(staging.path, "csv")
         for table in staging.names(staging.path):
-            written = f"{staging.path}/{table}"
-            for number, part in enumerate(staging.names(written)):
-                staging.rename(f"{written}/{part}", f"{written}/part-{number:05d}.csv")
-            staging.rename(written, f"{folder}/{table}")
+            staging.rename(f"{staging.path}/{table}", f"{folder}/{table}")
     finally:
         staging.discard()

@@ -22,7 +22,7 @@ def stream_changeset_guard(
     """
     refuses = operation_in(with_rule(Repeats.REFUSE_OBJECT_TWICE))
 
-    def judge(counts: DataFrame) -> DataFrame:
+    def with_state(counts: DataFrame) -> DataFrame:
         sets = read_table(spark, data_dir, "change_sets")
         n_unique = f"IF({refuses}, n_objects, n_versions)"
         known = counts.join(sets.where(operation_in((*LIFECYCLE, *UPDATES))), "changeset_id")
@@ -48,7 +48,7 @@ def stream_changeset_guard(
             n_versions="count(versjon)",
             n_objects="count(object_id) - count(versjon)",
         )
-        guarded = run.upsert("sets", counts, ["changeset_id"], judge)
+        guarded = run.upsert("sets", counts, ["changeset_id"], with_state)
     return guarded.read().select(guarded.columns)
 
 

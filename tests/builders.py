@@ -26,7 +26,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
             table.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(table_ddl(fields)))
             part = table / f"part-{len(list(table.iterdir()))}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), part)
+            pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), table / "_landing")
+            (table / "_landing").rename(part)
     return str(folder)
 
 

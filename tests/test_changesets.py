@@ -18,7 +18,7 @@ def test_a_close_document_is_spelt_as_the_service_expects(spark, tables, out):
         change_entries=[entry(1, 1, 12342, kaskade=True, lukkedato="2020-10-10")],
     )
     changesets.close_changesets(spark, data_dir, str(out))
-    assert "".join(part.read_text() for part in out.glob("documents.json/part-*")) == (
+    assert "".join(part.read_text() for part in out.glob("documents.json/part-*.json")) == (
         '{"lukk":{"vegobjekter":[{"lukkedato":"2020-10-10","kaskadelukking":"JA","typeId":50,'
         '"objektId":12342,"versjon":1}]},"datakatalogversjon":"2.41"}\n'
     )

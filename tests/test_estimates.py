@@ -70,8 +70,13 @@ def test_risk_ranks_later_rejections_well_and_a_saved_model_scores_alike(spark,
         assert sorted(models.rejection_risk_model(spark, data_dir, **options).collect()) == scores
 
 
-@pytest.mark.parametrize("earlier", [[], ["AVVIST"], ["UTFØRT", "AVVIST", "AVVIST"]])
-def test_risk_is_given_with_little_to_learn_from_and_ignores_own_verdicts(spark, tables, earlier):
+@pytest.mark.parametrize(
+    ("earlier", "rate"),
+    [([], 0.5), (["AVVIST"], 1), (["UTFØRT"], 0), (["UTFØRT", "AVVIST", "AVVIST"], 2 / 3)],
+)
+def test_without_features_risk_is_the_earlier_rate_whatever_the_own_verdict(
+    spark, tables, earlier, rate
+):
     verdicts = [*earlier, "UTFØRT", "AVVIST", None]
     judged = {"stage": "validate", "status": 200}
     days = [0] * len(earlier) + [62] * 3
@@ -88,7 +93,7 @@ def test_risk_is_given_with_little_to_learn_from_and_ignores_own_verdicts(spark,
     scores = sorted(models.rejection_risk_model(spark, data_dir).collect())
     assert [row.rejected for row in scores] == [False, True, None]
     (risk,) = {row.risk for row in scores}
-    assert 0.5 <= risk <= 1
+    assert risk == pytest.approx(rate, abs=0.01)
 
 
 def test_held_out_materials_are_mostly_right_and_reruns_agree(spark, data_root, out, configure):

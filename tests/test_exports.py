@@ -11,7 +11,7 @@ from kerbline.filesystem import OwnFolder
 from kerbline.operators.features import ColumnGroups, feature_table, type_labels
 from kerbline.operators.flatten import flatten
 from kerbline.operators.versions import whole_current_rows
-from kerbline.plans import exports
+from kerbline.plans import exports, feature_tables
 from kerbline.session import ROWS_PER_TASK
 from kerbline.sinks.formats import read_export, resolve_format, write_export
 from kerbline.sources.tables import read_catalogue_files, read_tables
@@ -57,7 +57,7 @@ def one_download(tables) -> str:
 
 
 def test_a_feature_table_has_its_groups_in_order(spark, one_download, out):
-    digest = exports.feature_table_export(spark, one_download, str(out))
+    digest = feature_tables.feature_table_export(spark, one_download, str(out))
     header, (record,) = csv_table(out / "features_487.csv")
     assert header[:9] == [*BASE, "ET_2.Høyde, m.", "ET_1.Geometri, linje"]
     assert header[17:20] == ["ET_1.Geometri, linje.Høydereferanse", "Barn_603.Stolpe", "Kommuner"]
@@ -88,7 +88,7 @@ def test_a_feature_table_has_its_groups_in_order(spark, one_download, out):
 def test_switches_choose_groups_pages_and_format(spark, one_download, out):
     off = dict.fromkeys(["quality", "relations", "road_reference", "geometry"], False)
     for _ in range(2):
-        exports.feature_table_export(
+        feature_tables.feature_table_export(
             spark, one_download, str(out), **off, keep_terminal=True, file_format="TXT"
         )
     header, records = csv_table(out / "features_487.txt")
@@ -97,7 +97,7 @@ def test_switches_choose_groups_pages_and_format(spark, one_download, out):
 
 
 def test_a_download_without_usable_pages_is_reported_as_failed(spark, one_download, out, caplog):
-    assert exports.feature_table_export(spark, one_download, str(out), type_id=5).isEmpty()
+    assert feature_tables.feature_table_export(spark, one_download, str(out), type_id=5).isEmpty()
     assert report_of(out / "features_5.csv")["success"] is False
     assert "no usable page" in caplog.text
 
@@ -119,7 +119,7 @@ def test_landed_files_with_an_inferred_schema_give_the_columns_they_have(spark,
 )
 def test_all_types_in_one_pass_equal_each_type_on_its_own(spark, unruly_dir, out, configure, off):
     configure({ROWS_PER_TASK: 10})
-    summary = exports.feature_tables_all_types(spark, unruly_dir, str(out), **off).collect()
+    summary = feature_tables.feature_tables_all_types(spark, unruly_dir, str(out), **off).collect()
     objects, catalogue = read_tables(spark, unruly_dir, "road_objects", "catalogue_types")
     current = whole_current_rows(objects)
     for table in summary:
@@ -152,7 +152,7 @@ def test_a_requested_feature_table_matches_a_plain_pivot(spark, unruly_dir, out)
         if row["type_id"] == 487 and 50 in ((row["lokasjon"] or {}).get("fylker") or [])
     ]
     request = "fylke=50&alle_versjoner=true&inkluder=metadata,egenskaper"
-    table = exports.requested_feature_table(spark, unruly_dir, str(out), request=request)
+    table = feature_tables.requested_feature_table(spark, unruly_dir, str(out), request=request)
     cells = table.select("object_id", "versjon", "et_48701_slag_grovt", "et_48703_ant_deler")
     assert_same_rows(cells.collect(), expected)
     header, records = csv_table(out / "features_487.csv")
@@ -169,11 +169,11 @@ def test_all_types_resume_after_a_stop(spark, unruly_dir, out, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(OwnFolder, "rename", stop_at_one_type)
-        exports.feature_tables_all_types(spark, unruly_dir, str(out))
+        feature_tables.feature_tables_all_types(spark, unruly_dir, str(out))
     finished = {part: part.stat().st_mtime_ns for part in out.glob("features/*/part-*.csv")}
     assert {part.parent.name for part in finished} == {"type_id=210", "type_id=220"}
 
-    for table in exports.feature_tables_all_types(spark, unruly_dir, str(out)).collect():
+    for table in feature_tables.feature_tables_all_types(spark, unruly_dir, str(out)).collect():
         assert len(csv_table(out / f"features/type_id={table.type_id}")[1]) == table.n_rows
     assert finished == {part: part.stat().st_mtime_ns for part in finished}
 

@@ -7,12 +7,18 @@ import io
 import json
 import urllib.error
 import urllib.request
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbline.plans import exports, live
+from kerbline.plans import downloads, feature_tables, live
 from kerbline.service import NO_ANSWER, Service, send_http
+from kerbline.sinks.outputs import Output
+from kerbline.sources.pages import pages
+from kerbline.sources.read_service import fetch
+from kerbline.sources.tables import read_table
 from tests.builders import page_body, parquet_rows
 
 READ, WRITE = "https://read.example", "https://write.example"
@@ -75,10 +81,36 @@ def test_downloads_follow_links_retry_and_land_as_tables(spark, tables, out, con
     (known,) = parquet_rows(out / "catalogue_types.parquet")
     assert (known["navn"], known["egenskapstyper"][0]["navn"]) == ("Kant", "A")
     assert parquet_rows(out / "catalogue_versions.parquet")[0]["body"] == '{"versjon": "2.50"}'
-    features = exports.feature_table_export(spark, str(out))
+    features = feature_tables.feature_table_export(spark, str(out))
     assert {row.object_id for row in features.collect()} == {1, 2}
 
 
+def test_replaying_a_log_fetches_what_the_chain_walk_says(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    logged = read_table(spark, data_dir, "object_pages")
+    # Downloads share URLs, so each gets a path of its own on the made-up service.
+    moved = f"'https://[^/]*', concat('{READ}/', download_id)"
+    replayed = logged.distinct().withColumns(
+        {name: F.expr(f"regexp_replace({name}, {moved})") for name in ("request_url", "body")}
+    )
+    answers = defaultdict(list)
+    for row in replayed.orderBy("page_id").collect():
+        answers[row.request_url].append((row.status, row.body or ""))
+
+    def transport(method, url, headers, body):
+        return answers[url].pop(0) if answers[url] else (404, "")
+
+    starts = replayed.groupBy("download_id", "type_id").agg(
+        F.min_by("request_url", "page_id").alias("request_url")
+    )
+    service = Service(READ, "tests", 4, transport, pause_seconds=0)
+    fetched = fetch(starts, service, Output(None, "replay", [logged]), "objects", pages_per_leg=5)
+    counts = pages(fetched, {}).groupBy("download_id").sum("returnert").collect()
+    walks = downloads.page_chain_walk(spark, data_dir).where("source = 'objects' AND fetched > 0")
+    expected = {row.download_id: row.fetched for row in walks.collect()}
+    assert {download: count for download, count in counts if count} == expected
+
+
 @pytest.fixture
 def write_service(configure, monkeypatch) -> dict:
     configure({"spark.kerbline.writeUrl.test": WRITE, live.DRY_RUN_HEADER: "X-Dry"})

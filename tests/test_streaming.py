@@ -1,6 +1,8 @@
 """Streams end at the same result whatever the arrival order, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from kerbline.jobs import plain_sql, with_shared_definitions
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.streaming import changesets, downloads
 from kerbline.streaming.runner import FILES_PER_BATCH
+from tests.builders import change_set, entry
 from tests.comparison import assert_matches_sql, run_sql
 from tests.unruly_registry import unruly_tables
 
@@ -75,6 +78,28 @@ def test_each_version_is_ingested_once_from_one_of_its_deliveries(spark, tables,
     assert sorted(quarantined) == sorted(unusable)
 
 
+def test_a_running_guard_sees_sets_that_were_created_after_it_started(spark, tables, out):
+    def add_set(number: int) -> str:
+        tables(change_sets=[change_set(number, "Lukk")])
+        return tables(change_entries=[entry(10 * number + n, number, 7) for n in range(number)])
+
+    data_dir = add_set(1)
+    with ThreadPoolExecutor() as pool:
+        guard = pool.submit(
+            changesets.stream_changeset_guard, spark, data_dir, str(out), every="1 second"
+        )
+        while not spark.streams.active and not guard.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_set(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert {row[0]: row.state for row in guard.result().collect()} == {1: "clean", 2: "refused"}
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, tables):
     before = spark.conf.getAll
     assert downloads.stream_download_health(spark, tables()).isEmpty()
