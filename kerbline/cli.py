@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 import types
 import typing
 from collections.abc import Sequence
@@ -79,6 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log, watch = logging.getLogger("kerbline"), _ErrorWatch()
     log.setLevel(logging.INFO)
     log.addHandler(watch)
+    started = time.monotonic()
     try:
         result = job(spark, **options)
         if target:
@@ -87,4 +89,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.show()
     finally:
         log.removeHandler(watch)
+    log.info("%s took %.1f seconds", job.__name__, time.monotonic() - started)
     return int(watch.failed)

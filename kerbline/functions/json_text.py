@@ -9,10 +9,12 @@ _STRICT = (
     " 'columnNameOfCorruptRecord', 'damaged')"
 )
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)"
+# A number that a double prints differently: huge, tiny, ending in zeros, with exponent, or long.
+_RESPELT = r":\s*+-?+(?=\d)(?:\d{8,}+\.|0\.000|\d++\.\d++(?<=\d0)|[\d.]++[eE]|[\d.]{17})"
 
 
 def parse_json(text: Sql, schema: str) -> Sql:
-    """The text as a value of the declared type; null unless it is well-formed as a whole.
+    """The text as a value of the declared type; null unless all of it is well-formed and fits.
 
     `from_json` alone returns whatever it read before a fault and overlooks anything after the
     first value. Here the text is placed in a wrapper, in front of a closing key. That key is the
@@ -29,6 +31,16 @@ def parse_json(text: Sql, schema: str) -> Sql:
     )
 
 
+def parse_json_object(text: Sql, schema: str) -> Sql:
+    """Like `parse_json` for a struct, but a field of the wrong type is null instead of the whole.
+
+    Only the few texts that fail the first parse are looked at again.
+    """
+    is_object = f"{parse_json(text, 'struct< >')} IS NOT NULL"
+    salvaged = f"IF({is_object}, from_json({text}, {literal(schema)}, {_STRICT}), NULL)"
+    return f"coalesce({parse_json(text, schema)}, {salvaged})"
+
+
 def is_json_container(text: Sql) -> Sql:
     """Whether the text is one well-formed JSON object or list."""
     opens = literal(r"\A\s*[\[{]")
@@ -43,8 +55,10 @@ def json_scalar(value: Sql) -> Sql:
 def quote_fractions(text: Sql, keys: Iterable[str]) -> Sql:
     """Put quotes around the fractional numbers under `keys`, so that they keep their spelling.
 
-    Read into a string field, an unquoted 12345678.90 would come out as 1.23456789E7.
+    Read into a string field, an unquoted 12345678.90 would come out as 1.23456789E7. Rewriting
+    costs more than parsing, so a text without any such number is left alone.
     """
     pattern = literal(rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_FRACTION})')
     replacement = literal('$1"$2"')
-    return f"regexp_replace({text}, {pattern}, {replacement})"
+    quoted = f"regexp_replace({text}, {pattern}, {replacement})"
+    return f"IF({text} RLIKE {literal(_RESPELT)}, {quoted}, {text})"

@@ -22,19 +22,19 @@ FITS_DATATYPE = f"""CASE datatype
 
 
 def catalogued_values(
-    objects: DataFrame, listed: DataFrame, /, where: Sql = "true", **fields: Sql
+    objects: DataFrame, listed: DataFrame, /, where: Sql = "true", **lists: Sql
 ) -> DataFrame:
     """One row per current object that meets `where` and `listed` attribute of its type.
 
-    Has object_id, the columns of `listed`, `present`, and the named `fields` of the object's first
-    attribute with that id; by default its `value`.
+    Has object_id, the columns of `listed`, `present`, and from each of the named `lists`, which run
+    parallel to `egenskaper`, the item of the first attribute with that id; by default its `value`.
     """
-    fields = fields or {"value": "verdi"}
-    lists = {f"_{name}": f"egenskaper.{field}" for name, field in fields.items()}
-    current = current_rows(objects, where, _ids="egenskaper.id", **lists)
+    lists = lists or {"value": "egenskaper.verdi"}
+    carried = {f"_{name}": items for name, items in lists.items()}
+    current = current_rows(objects, where, _ids="egenskaper.id", **carried)
     return lookup(current, listed, ["type_id"]).selectExpr(
         "object_id",
         *listed.columns,
         "coalesce(array_contains(_ids, attribute_id), false) AS present",
-        *(f"{first_match('_ids', 'attribute_id', f'_{name}')} AS {name}" for name in fields),
+        *(f"{first_match('_ids', 'attribute_id', f'_{name}')} AS {name}" for name in lists),
     )

@@ -148,9 +148,9 @@ def geometry_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
         objects,
         listed.where("is_geometry"),
         where=IS_OPEN,
-        method="kvalitet.datafangstmetode",
-        stated="kvalitet.`nøyaktighet`",
-        captured="datafangstdato",
+        method="egenskaper.kvalitet.datafangstmetode",
+        stated="egenskaper.kvalitet.`nøyaktighet`",
+        captured="egenskaper.datafangstdato",
     ).where("present")
     rated = measurements.selectExpr(
         "struct(type_id, method) AS kind",

@@ -11,7 +11,7 @@ from kerbline.operators.skew import has_large_group
 from kerbline.schemas import OBJECT
 from kerbline.scratch import stage
 from kerbline.sinks.outputs import Output
-from kerbline.sources.pages import FAULT, elements, pages, parse_responses, read_page_files
+from kerbline.sources.pages import FAULT, elements, pages, parse_responses, read_responses
 from kerbline.sources.tables import read_table
 
 
@@ -42,10 +42,7 @@ def page_objects_scan(
     Reads the response log, or the folder `page_files` if given. Returns an index of the table;
     `terminal` marks the objects that a client following the links would have lost.
     """
-    if page_files:
-        responses = read_page_files(spark, page_files)
-    else:
-        responses = read_table(spark, data_dir, "object_pages")
+    responses = read_responses(spark, data_dir, "object_pages", page_files)
     output = Output(out_dir, "page_objects_scan", [responses], keep_terminal=keep_terminal)
     origin = ("page_id", "download_id", "type_id", "fetched_at", "terminal")
     objects = elements(pages(responses, OBJECT), *origin, keep_terminal=keep_terminal)

@@ -14,7 +14,7 @@ from kerbline.schemas import SEGMENT
 from kerbline.sinks.exports import publish_download, publish_export
 from kerbline.sinks.formats import nested_as_json, read_export
 from kerbline.sinks.outputs import Output
-from kerbline.sources.pages import elements, pages
+from kerbline.sources.pages import elements, pages, read_responses
 from kerbline.sources.tables import read_table
 
 
@@ -40,14 +40,15 @@ def road_network_export(
     veglenketype: str | None = None,
     detaljniva: str | None = None,
     keep_terminal: bool = False,
+    page_files: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
     """Export the drivable segments of the landed segment pages as one flat table.
 
-    The request parameters (see `operators.requests`) narrow the export. Pages are used and
+    The request parameters (see `operators.requests`) narrow the export. Pages are read, used and
     reported as in `feature_table_export`. Returns the rows, keyed by page_id and pos.
     """
-    responses = read_table(spark, data_dir, "segment_pages")
+    responses = read_responses(spark, data_dir, "segment_pages", page_files)
     wanted = segment_condition(
         tidspunkt=tidspunkt,
         fylke=fylke,

@@ -26,8 +26,8 @@ from kerbline.scratch import stage
 from kerbline.sinks.exports import publish_download, publish_export
 from kerbline.sinks.outputs import Output
 from kerbline.sinks.typed_files import publish_per_type
-from kerbline.sources.pages import elements, pages
-from kerbline.sources.tables import read_table, read_tables
+from kerbline.sources.pages import elements, pages, read_responses
+from kerbline.sources.tables import read_catalogue, read_table, read_tables
 
 # Readers of the retaining-edge digest get these catalogue columns whatever the catalogue says.
 _RETAINING_EDGE_DIGEST = (
@@ -57,16 +57,20 @@ def feature_table_export(
     road_reference: bool = True,
     geometry: bool = True,
     keep_terminal: bool = False,
+    page_files: str | None = None,
+    catalogue_files: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
     """Export the landed pages of one object type as a wide feature table.
 
     The catalogue decides the attribute and relation columns, and five switches choose the column
     groups. Like a client that follows the links, the job leaves out terminal pages unless told
-    otherwise; its report says how much that was. Returns the exported rows, keyed by page_id and
-    pos, with the most used columns under short names.
+    otherwise; its report says how much that was. Folders of JSON files can stand in for either
+    table. Returns the exported rows, keyed by page_id and pos, with the most used columns under
+    short names.
     """
-    responses, catalogue = read_tables(spark, data_dir, "object_pages", "catalogue_types")
+    responses = read_responses(spark, data_dir, "object_pages", page_files, type_id)
+    catalogue = read_catalogue(spark, data_dir, catalogue_files)
     groups = ColumnGroups(attributes, quality, relations, road_reference, geometry)
     output = Output(
         out_dir,

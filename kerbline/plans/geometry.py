@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions import lines
 from kerbline.functions.lines import POINT_METHODS
-from kerbline.functions.sql import Sql, let, literal
+from kerbline.functions.sql import Sql, let, literal, literals
 from kerbline.functions.wkt import parse_line, parse_point, point_wkt
 from kerbline.operators.frames import summarise, with_computed
 from kerbline.operators.rings import (
@@ -22,13 +22,13 @@ from kerbline.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _measured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, data_dir, "survey_lines").distinct())
 
 
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text is a line, and if so its vertices, length, end gap and bounding box."""
-    return _measured_lines(spark, data_dir).selectExpr(
+    measures = parse_lines(read_table(spark, data_dir, "survey_lines")).selectExpr(
         "geom_id",
         "line IS NOT NULL AS is_line",
         "IF(line IS NULL, NULL, line[0].z IS NOT NULL) AS has_z",
@@ -37,6 +37,8 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{lines.end_gap('line')} AS end_gap_m",
         *(f"array_{end}(line.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
     )
+    # Copies are dropped last, so the shuffle moves a few numbers per line and not its text.
+    return measures.distinct()
 
 
 def _point_by(method: str) -> Sql:
@@ -53,17 +55,17 @@ def lines_to_points(
 
     Unknown methods and texts that aren't lines give null coordinates, and both are logged.
     """
-    by_method = ", ".join(f"{literal(method)}, {_point_by(method)}" for method in methods)
-    converted = stage(
-        _measured_lines(spark, data_dir).selectExpr(
-            "geom_id", "line IS NULL AS failed", f"map({by_method}) AS points"
-        ),
-        failed="count_if(failed)",
+    points = parse_lines(read_table(spark, data_dir, "survey_lines")).selectExpr(
+        "geom_id",
+        "line IS NULL AS failed",
+        f"array({', '.join(map(_point_by, methods))}) AS points",
     )
+    converted = stage(points.distinct(), failed="count_if(failed)")
     if failed := converted.measures["failed"]:
         log.warning("%d of %d geometries are not lines and have no point", failed, converted.count)
-    points = converted.rows.selectExpr("geom_id", "explode(points) AS (method, point)")
-    return points.select("geom_id", "method", "point.*")
+    return converted.rows.selectExpr("geom_id", "posexplode(points) AS (i, point)").selectExpr(
+        "geom_id", f"array({literals(methods)})[i] AS method", "point.*"
+    )
 
 
 def line_point_geometries(
@@ -81,13 +83,13 @@ def lines_to_polygons(
 
     `status` is 'ok', or says why not: 'not_line', 'endpoints_too_far' or 'not_valid'.
     """
-    rings = close_rings(_measured_lines(spark, data_dir), "geom_id", ring_threshold)
+    rings = close_rings(_distinct_lines(spark, data_dir), "geom_id", ring_threshold)
     return rings.select("geom_id", "status", "n_points", "area", "polygon_wkt")
 
 
 def line_simplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each line, as given, crosses, touches or doubles back on itself."""
-    parsed = _measured_lines(spark, data_dir).where("line IS NOT NULL")
+    parsed = _distinct_lines(spark, data_dir).where("line IS NOT NULL")
     return with_contacts(parsed, "geom_id", "line").select(
         "geom_id", "is_closed", "n_segments", "n_contacts", "is_simple"
     )
@@ -100,7 +102,7 @@ def ring_threshold_sweep(
 
     A ring doesn't depend on the threshold that lets it close, so each is tested only once.
     """
-    parsed = _measured_lines(spark, data_dir).where("line IS NOT NULL")
+    parsed = _distinct_lines(spark, data_dir).where("line IS NOT NULL")
     rings = close_rings(parsed, "geom_id", max(thresholds)).selectExpr(
         f"{lines.end_gap('line')} AS gap", "status = 'ok' AS valid"
     )

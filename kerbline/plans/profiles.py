@@ -47,10 +47,12 @@ def approx_objects_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_attribute_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and approximate quantiles of every numeric attribute, to spot unit errors."""
     objects, types = read_tables(spark, data_dir, "road_objects", "catalogue_types")
-    values = catalogued_values(objects, catalogue.attributes(types).where(IS_NUMERIC_DATATYPE))
-    numbers = values.where(matches("value", DECIMAL_NUMBER)).selectExpr(
-        "type_id", "attribute_id", "double(value) AS number"
-    )
+    as_number = f"IF({matches('text', DECIMAL_NUMBER)}, double(text), NULL)"
+    numbers = catalogued_values(
+        objects,
+        catalogue.attributes(types).where(IS_NUMERIC_DATATYPE),
+        number=f"transform(egenskaper.verdi, text -> {as_number})",
+    ).where("number IS NOT NULL")
     quantiles = f"approx_percentile(number, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return summarise(
         numbers,

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.json_text import parse_json
+from kerbline.functions.json_text import parse_json_object
 from kerbline.operations import NO, OPERATIONS, YES, Operation
 from kerbline.operators.frames import with_computed
 from kerbline.schemas import struct_type
@@ -41,7 +41,7 @@ def read_document_files(spark: SparkSession, folder: str, one_per_line: bool = F
 
 def parse_documents(saved: DataFrame) -> DataFrame:
     """Add `content`, the parsed `document`; null unless that is a well-formed JSON object."""
-    return with_computed(saved, "content", parse_json("document", DOCUMENT))
+    return with_computed(saved, "content", parse_json_object("document", DOCUMENT))
 
 
 def document_entries(

@@ -7,10 +7,11 @@ is *terminal* if it links to no further page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.json_text import parse_json, quote_fractions
+from kerbline.functions.json_text import parse_json_object, quote_fractions
 from kerbline.operators.frames import first_per_key, on_all_cores, with_computed
 from kerbline.schemas import PAGE_METADATA, QUALITY_FIELDS, Fields, struct_type
 from kerbline.service import HTTP_OK
+from kerbline.sources.tables import read_table
 
 LATEST_ELEMENT = "fetched_at DESC, page_id DESC, pos DESC"
 FAULT = f"CASE WHEN status != {HTTP_OK} THEN 'http_error' WHEN NOT readable THEN 'malformed' END"
@@ -30,6 +31,15 @@ def read_page_files(spark: SparkSession, folder: str, type_id: int | None = None
     )
 
 
+def read_responses(
+    spark: SparkSession, data_dir: str, log: str, page_files: str | None, type_id: int | None = None
+) -> DataFrame:
+    """The responses in the folder `page_files` if one is given, else those in the table `log`."""
+    if page_files:
+        return read_page_files(spark, page_files, type_id)
+    return read_table(spark, data_dir, log)
+
+
 def parse_responses(responses: DataFrame, element: Fields | str) -> DataFrame:
     """Add readable, returnert, next_url, terminal, n_elements and elements. Works on streams.
 
@@ -41,7 +51,7 @@ def parse_responses(responses: DataFrame, element: Fields | str) -> DataFrame:
             body = quote_fractions(body, ("verdi", *QUALITY_FIELDS))
         element = struct_type(element)
     schema = struct_type({"objekter": f"array<{element}>", "metadata": PAGE_METADATA})
-    page = f"IF(status = {HTTP_OK}, {parse_json(body, schema)}, NULL)"
+    page = f"IF(status = {HTTP_OK}, {parse_json_object(body, schema)}, NULL)"
     return with_computed(on_all_cores(responses), "_page", page).selectExpr(
         *responses.columns,
         "_page IS NOT NULL AS readable",

@@ -24,8 +24,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     )
 
 
-def read_catalogue_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read landed catalogue entries, one JSON file per object type, as `catalogue_types`."""
+def read_catalogue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The table `catalogue_types`, or the same from a `folder` with one JSON file per type."""
+    if not folder:
+        return read_table(spark, data_dir, "catalogue_types")
     schema = table_ddl({"id": "bigint", **CATALOGUE_ENTRY})
     entries = spark.read.schema(schema).json(folder, multiLine=True, mode="FAILFAST")
     return entries.withColumnRenamed("id", "type_id")

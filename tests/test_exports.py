@@ -14,7 +14,7 @@ from kerbline.operators.versions import whole_current_rows
 from kerbline.plans import exports, feature_tables
 from kerbline.session import ROWS_PER_TASK
 from kerbline.sinks.formats import read_export, resolve_format, write_export
-from kerbline.sources.tables import read_catalogue_files, read_tables
+from kerbline.sources.tables import read_catalogue, read_tables
 from tests.builders import (
     csv_files,
     csv_table,
@@ -102,10 +102,22 @@ def test_a_download_without_usable_pages_is_reported_as_failed(spark, one_downlo
     assert "no usable page" in caplog.text
 
 
+def test_files_stand_in_for_tables_and_a_wrong_type_costs_only_its_field(spark, tmp_path, out):
+    mistyped = {"id": 2, "geometri": {"lengde": "lang", "wkt": "POINT (1 2)"}}
+    (tmp_path / "page.json").write_text(page_body([mistyped, EDGE], "next"))
+    (tmp_path / "type.json").write_text(json.dumps({"id": 50, **CATALOGUE_ENTRY}))
+    files = {"page_files": f"{tmp_path}/page.json", "catalogue_files": f"{tmp_path}/type.json"}
+    digest = feature_tables.feature_table_export(spark, "", str(out), type_id=50, **files)
+    assert sorted(digest.select("object_id", "et_2", "et_1_noyaktighet", "geometri").collect()) == [
+        (2, None, None, "POINT (1 2)"),
+        (2**40, "1.5", "5", None),
+    ]
+
+
 def test_landed_files_with_an_inferred_schema_give_the_columns_they_have(spark, tmp_path):
     (tmp_path / "type.json").write_text(json.dumps({"id": 487, **CATALOGUE_ENTRY}, indent=2))
     (tmp_path / "object.json").write_text(json.dumps(EDGE))
-    labels = type_labels(read_catalogue_files(spark, str(tmp_path / "type.json")), 487)
+    labels = type_labels(read_catalogue(spark, "", str(tmp_path / "type.json")), 487)
     objects = spark.read.json(str(tmp_path / "object.json"))
     row = feature_table(objects, labels, ColumnGroups(quality=False)).first().asDict()
     assert list(row)[:3] == ["objektId", "Versjon", "ET_2.Høyde, m."]

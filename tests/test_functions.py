@@ -7,7 +7,12 @@ from datetime import date
 import pytest
 
 from kerbline.functions.dates import in_force, valid_date
-from kerbline.functions.json_text import is_json_container, parse_json, quote_fractions
+from kerbline.functions.json_text import (
+    is_json_container,
+    parse_json,
+    parse_json_object,
+    quote_fractions,
+)
 from kerbline.functions.lists import all_related, any_has, attribute_value, pluck, value_set
 from kerbline.functions.roads import is_drivable
 from kerbline.functions.sql import literal
@@ -57,16 +62,17 @@ def test_well_formedness_agrees_with_the_standard_parser(evaluate):
         place = dice.randrange(6, len(whole) + 1) + 1
         texts.append(whole[:place] + dice.choice('{}[],:"\'\\0\t') + whole[place:])
     texts += [whole + whole, f"{whole},{whole}", '{"z": NaN}', "{'n': 1}", f"\n {whole}\t"]
-    texts = [text for text in texts if not text.startswith('{"n": 10')]
 
-    readable = evaluate(f"{parse_json('v', 'struct<n: bigint>')} IS NOT NULL", texts)
-    assert readable == [isinstance(_strict_json(text), dict) for text in texts]
+    for parsed in (parse_json("v", "struct<n: bigint>"), parse_json_object("v", "struct<o: int>")):
+        readable = evaluate(f"{parsed} IS NOT NULL", texts)
+        assert readable == [isinstance(_strict_json(text), dict) for text in texts]
     containers = evaluate(is_json_container("v"), texts)
     assert containers == [isinstance(_strict_json(text), dict | list) for text in texts]
 
 
 def test_values_of_any_json_kind_become_text_and_numbers_keep_their_spelling(evaluate):
     values = ["3.50", "12345678.9", "0.0001", "1E2", "-7", "true", '{"k":[1]}']
+    values += ["3.0", "-0.0", "0.001", "9999999.99", "0.12345678901234567890", "1" + "0" * 30]
     bodies = [f'{{"verdi": {value}}}' for value in [*values, '"\\u00f8"', "null", "01.5"]]
     parsed = parse_json(quote_fractions("v", ["verdi"]), "struct<verdi: string>")
     assert evaluate(f"{parsed}.verdi", bodies) == [*values, "ø", None, None]

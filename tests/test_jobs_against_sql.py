@@ -32,6 +32,23 @@ def test_on_unruly_rows_with_the_plans_for_large_data(spark, unruly_dir, configu
     check(spark, name, unruly_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cascade_reach",
+        "damage_hotspots",
+        "distance_to_main_road",
+        "feature_tables_all_types",
+        "nearest_segment",
+        "page_field_union",
+        "ring_threshold_sweep",
+        "road_length_rollup",
+    ],
+)
+def test_on_empty_tables(spark, tables, name):
+    assert_matches_sql(JOBS[name](spark, tables()).toArrow(), plain_sql(JOBS[name]), tables())
+
+
 def test_only_jobs_without_one_exact_result_lack_a_statement():
     assert set(JOBS) - set(STATED) == {
         "approx_attribute_quantiles",

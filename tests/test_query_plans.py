@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from kerbline.functions.json_text import parse_json_object
 from kerbline.jobs import JOBS
 from tests.builders import write_tables
 from tests.unruly_registry import unruly_tables
@@ -70,7 +71,8 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, name,
     "name", ["feature_table_export", "road_network_export", "download_progress"]
 )
 def test_a_page_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+    one_parse = parse_json_object("body", "struct< >")
+    assert plan_of(name).count("from_json(") == one_parse.count("from_json(")
 
 
 def test_request_parameters_reach_the_scan(plan_of):
