@@ -4,7 +4,7 @@ The pivot is a plain projection. The catalogue says which columns there are, and
 looked up in the object's own lists, so nothing is exploded or shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -56,7 +56,7 @@ def _copied(header: str, source: str) -> FeatureColumn:
     return FeatureColumn(header, source, _path(source))
 
 
-def _from_location(header: str, derive, list_name: str, field: str) -> FeatureColumn:
+def _from_location(header: str, derive: Callable, list_name: str, field: str) -> FeatureColumn:
     source = f"lokasjon.{list_name}"
     return FeatureColumn(header, source, derive(_path(source), field))
 

@@ -7,7 +7,7 @@ another; it affects speed, never the result. Because edges are cut up and not no
 edges spread over many blocks. Every pass ends in a table in the shared checkpoint folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 import pandas as pd
@@ -39,7 +39,7 @@ def _in_blocks(edges: Staged) -> tuple[DataFrame, int]:
     return stage(ranged.selectExpr("*", "spark_partition_id() AS block")).rows, n_blocks
 
 
-def _per_block(rows: DataFrame, n_blocks: int, solve, schema: str) -> DataFrame:
+def _per_block(rows: DataFrame, n_blocks: int, solve: Callable, schema: str) -> DataFrame:
     return rows.repartitionById(n_blocks, "block").groupBy("block").applyInPandas(solve, schema)
 
 
@@ -114,10 +114,11 @@ def distances_to_sources(edges: DataFrame) -> DataFrame:
 
 
 def _as_offers(borders: DataFrame) -> DataFrame:
+    """Known distances as loop edges, so that they reach a block's solver among its edges."""
     return borders.selectExpr("block", "node AS src", "node AS dst", "0D AS cost", "best AS offer")
 
 
-def _settle_borders(blocks: DataFrame, solve) -> DataFrame:
+def _settle_borders(blocks: DataFrame, solve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`block`, `node` and final distance (`best`) of the nodes that several blocks share.
 
     A block is solved again only while a neighbour offers it a shorter way to a shared node.
@@ -188,8 +189,8 @@ def _count_two_step_routes(links: DataFrame) -> float:
 
 
 def _squared(links: Staged) -> Staged:
-    first, second = links.rows.select("src", "dst"), links.rows.select("src", "dst")
-    routes = lookup(first.toDF("src", "via"), second.toDF("via", "dst"), ["via"])
+    pairs = links.rows.select("src", "dst")
+    routes = lookup(pairs.toDF("src", "via"), pairs.toDF("via", "dst"), ["via"])
     squared = stage(routes.select("src", "dst").distinct())
     links.folder.discard()
     return squared

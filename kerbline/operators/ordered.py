@@ -15,7 +15,7 @@ from kerbline.functions.sql import Sql, all_of
 from kerbline.operators.frames import summarise
 from kerbline.operators.skew import has_large_group
 from kerbline.scratch import Staged, stage
-from kerbline.session import rows_per_task
+from kerbline.session import rows_per_task, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def scan(
             rows = rows.selectExpr("*", f"{_windowed(running, keys, order)} AS {name}")
         return rows
 
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 2 * shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(slices, *keys, *map(F.expr, order))
     # Range bounds come from a sample, so slice numbers hold still only once they are written.
     rows = stage(ranged.selectExpr("*", "spark_partition_id() AS _slice")).rows

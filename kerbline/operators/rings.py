@@ -5,7 +5,7 @@ Tests are planar and in double precision, without any tolerance.
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.edges import extent, fold_back, proper_edges, touch
+from kerbline.functions.edges import fold_back, proper_edges, touch
 from kerbline.functions.lines import closed_ring, end_gap, ring_area
 from kerbline.functions.sql import Sql, literal
 from kerbline.functions.wkt import parse_line, polygon_wkt, vertex_count
@@ -16,6 +16,8 @@ DEFAULT_RING_THRESHOLD = 1.0
 MIN_RING_VERTICES = 4
 # Up to this many vertices, comparing a line's edges inside its row is cheaper than a shuffle.
 SHORT_LINE = 96
+# In metres. Below this, rounding at map coordinates could put an edge in the wrong cell.
+_SMALLEST_CELL = "0.001D"
 
 
 def parse_lines(rows: DataFrame) -> DataFrame:
@@ -59,21 +61,29 @@ def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
 
 
 def _contacts_by_grid(lines: DataFrame, key: str) -> DataFrame:
-    """Count the contacts of long lines, comparing only edges that pass through the same cell."""
-    mean_extent = f"aggregate(_edges, 0D, (_sum, _e) -> _sum + {extent('_e')} / n_segments)"
-    sized = with_computed(lines, "_size", f"greatest(4 * {mean_extent}, 0.001D)")
-    edges = sized.selectExpr(
-        key, "is_closed", "n_segments", "_size", "posexplode(_edges) AS (i, edge)"
-    )
+    """Count the contacts of long lines, comparing only edges that pass through the same cell.
+
+    A cell's sides follow the line's mean step along each axis, so that the many long edges of a
+    comb or zigzag get narrow cells.
+    """
+
+    def side(axis: str) -> Sql:
+        travelled = f"aggregate(_edges, 0D, (_sum, _e) -> _sum + abs(_e.{axis}2 - _e.{axis}1))"
+        return f"greatest(try_divide(3 * {travelled}, n_segments), {_SMALLEST_CELL}) AS {axis}"
+
     shape = [key, "is_closed", "n_segments"]
+    sized = with_computed(lines, "_cell", f"struct({side('x')}, {side('y')})")
+    scaled = ", ".join(f"a.{c} / _cell.{c[0]} AS {c}" for c in ("x1", "y1", "x2", "y2"))
+    edges = sized.selectExpr(*shape, "_cell", "posexplode(_edges) AS (i, a)")
+    passages = cells_along(edges.selectExpr("*", f"struct({scaled}) AS edge"), "1D")
     # A cell's list holds edges of a single line, so it is no larger than that line's own row.
     cells = summarise(
-        cells_along(edges, "_size").select(*shape, *CELL, "i", "edge").repartition(key, *CELL),
+        passages.select(*shape, *CELL, "i", "a").repartition(key, *CELL),
         [*shape, *CELL],
-        held="collect_list(struct(i, edge))",
+        held="collect_list(struct(i, a))",
     )
-    pairs = cells.selectExpr("*", "inline(held)").selectExpr("*", "inline(held) AS (j, other)")
-    contacts = pairs.where(f"i < j AND {_is_contact('edge', 'other', 'j - i')}")
+    pairs = cells.selectExpr("*", "inline(held)").selectExpr("*", "inline(held) AS (j, b)")
+    contacts = pairs.where(f"i < j AND {_is_contact('a', 'b', 'j - i')}")
     return summarise(contacts, [key], n_contacts="count(DISTINCT i, j)")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.operators.frames import summarise
 from kerbline.scratch import stage
-from kerbline.session import rows_per_task
+from kerbline.session import rows_per_task, shuffle_partitions
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
@@ -16,7 +16,9 @@ def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int | None = No
     return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
 
 
-def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows, among which a key may be hot, to details with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides were shuffled for
@@ -64,7 +66,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     tile = ["_left_part", "_right_part"]
     # A fixed number of partitions, or the tiles would be merged again for being few bytes.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     left_tiles = tiles(left, "_left", "_right").repartition(partitions, *keys, *tile)
     right_tiles = tiles(right, "_right", "_left").repartition(partitions, *keys, *tile)
     return left_tiles.join(right_tiles.hint("merge"), [*keys, *tile]).drop(*tile)

@@ -124,6 +124,7 @@ def update_changesets(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Save the full and partial update sets; return their entries with whether each was saved."""
     folder = job_folder(spark, out_dir, "update_changesets")
     saved = save_changesets(spark, data_dir, folder, operations=tuple(op.name for op in UPDATES))
+    # Entries that were set aside have no place in a document, so their `pos` reads as null.
     not_saved = spark.read.schema(saved.schema).parquet(f"{folder}/not_saved")
     return saved.union(not_saved).selectExpr(
         "changeset_id",

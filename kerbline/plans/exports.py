@@ -97,7 +97,11 @@ def road_network_snapshot_export(
     kommune: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Export the drivable network of some counties or municipalities as it stood on a day."""
+    """Export the drivable network of some counties or municipalities as it stood on a day.
+
+    Both lists must hold. To choose by municipality alone, give no `fylke` (None, or an empty
+    text on the command line).
+    """
     wanted = segment_condition(tidspunkt=tidspunkt, fylke=fylke, kommune=kommune)
     chosen = _export_stored_network(
         spark, data_dir, out_dir, "road_network_snapshot_export", wanted, file_format

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.kerbline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -37,3 +38,8 @@ def is_local(spark: SparkSession) -> bool:
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which a group or a graph is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -8,7 +8,7 @@ from kerbline.functions.csv_text import record_text
 from kerbline.functions.sql import literal
 from kerbline.operators.frames import union
 from kerbline.operators.skew import lookup
-from kerbline.session import rows_per_task
+from kerbline.session import rows_per_task, shuffle_partitions
 from kerbline.sinks.formats import BYTE_ORDER_MARK
 
 
@@ -36,7 +36,7 @@ def publish_per_type(records: DataFrame, tables: DataFrame, most_rows: int, fold
         "type_id", "pmod(xxhash64(object_id), n_files) AS file_no", "1 AS rank", "record"
     )
     # With at least as many tasks as any type has files, no two files of a type share a task.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most_rows // per_file + 1)
+    tasks = max(shuffle_partitions(spark), most_rows // per_file + 1)
     lines = (
         union([headers, bodies])
         .repartitionById(tasks, F.expr(f"int(pmod(hash(type_id) + file_no, {tasks}))"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.scratch import scratch_scope, stage
-from kerbline.session import is_local
+from kerbline.session import SHUFFLE_PARTITIONS, is_local
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.outputs import job_folder
 from kerbline.sources.tables import stream_table
@@ -104,7 +104,7 @@ class StreamRun:
         settings, wanted = self.spark.conf, dict(_STATE_ON_DISK)
         if is_local(self.spark):
             # Every partition is a state store of its own, and none are merged for being small.
-            wanted["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+            wanted[SHUFFLE_PARTITIONS] = self.spark.sparkContext.defaultParallelism
         unset = [key for key in wanted if settings.get(key, None) is None]
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         try:

@@ -131,3 +131,12 @@ def test_a_ring_of_many_thousand_vertices_is_tested_in_full(spark, lines):
     simple, crossed = sorted(geometry.lines_to_polygons(spark, data_dir).collect())
     assert (simple.n_points, simple.area) == (30_001, pytest.approx(math.pi * 1e6))
     assert crossed.status == "not_valid"
+
+
+def test_a_tight_zigzag_of_long_edges_is_counted_in_full(spark, lines):
+    zigzag = [(300_000 + step / 64, 6_500_000 + 500 * (step % 2)) for step in range(20_000)]
+    struck_through = [*zigzag, (300_400, 6_500_250), (299_999, 6_500_250)]
+    still = [(5, 5)] * 200
+    data_dir = lines(*map(text_of, [zigzag, struck_through, still]))
+    rows = sorted(geometry.line_simplicity(spark, data_dir).collect())
+    assert [row[2:] for row in rows] == [(19_999, 0, True), (20_001, 19_999, False), (0, 0, False)]
