@@ -27,15 +27,15 @@ def stream_object_ingest(
     origin = ("page_id", "type_id", "fetched_at")
     with StreamRun(spark, out_dir, "stream_object_ingest", every) as run:
         landing = run.read(data_dir, "object_pages")
-        parsed = parse_responses(landing, OBJECT)
-        delivered = elements(parsed, *origin).selectExpr(
+        delivered = elements(parse_responses(landing, OBJECT), *origin).selectExpr(
             "id AS object_id", "metadata.versjon", *origin, *OBJECT_SECTIONS
         )
         keyed = delivered.where("object_id IS NOT NULL AND versjon IS NOT NULL")
         versions = first_arrivals(keyed, ["object_id", "versjon"])
         path = run.append("objects", versions)
-        unusable = parsed.where("NOT readable").selectExpr(*landing.columns, f"{FAULT} AS verdict")
-        run.append("quarantine", first_arrivals(unusable, ["page_id"]))
+        unusable = parse_responses(landing, {}).where("NOT readable")
+        explained = unusable.selectExpr(*landing.columns, f"{FAULT} AS verdict")
+        run.append("quarantine", first_arrivals(explained, ["page_id"]))
     written = spark.read.schema(versions.schema).parquet(path)
     return written.select("object_id", "versjon", "page_id", "type_id", "metadata.sist_modifisert")
 
