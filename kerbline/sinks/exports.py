@@ -37,7 +37,8 @@ def publish_download(
             landed,
             fetched="coalesce(sum(greatest(returnert, 0)), 0)",
             pages_used=f"count_if({used})",
-            pages_left_out=f"count_if(NOT ({used}))",
+            pages_left_out=f"count_if(readable AND NOT ({used}))",
+            pages_failed="count_if(NOT readable)",
             elements_left_out=f"coalesce(sum(IF({used}, 0, n_elements)), 0)",
             success=f"count_if({used}) > 0",
         )
@@ -47,3 +48,5 @@ def publish_download(
     report = output.publish(f"{name}.{extension}", write)
     if not report["success"]:
         log.error("The download behind %s has no usable page: %s", name, report)
+    elif report["pages_failed"]:
+        log.warning("%s lacks %d pages that were never answered", name, report["pages_failed"])

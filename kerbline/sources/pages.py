@@ -64,10 +64,12 @@ def parse_responses(responses: DataFrame, element: Fields | str) -> DataFrame:
 
 
 def pages(responses: DataFrame, element: Fields | str) -> DataFrame:
-    """The parsed page of every download and URL that has one."""
-    parsed = parse_responses(responses.where(f"status = {HTTP_OK}"), element)
-    readable = parsed.where("readable").drop("body", "status", "readable")
-    return first_per_key(readable, ["download_id", "request_url"], "page_id")
+    """The parsed page of every download and URL.
+
+    A URL that only ever failed keeps one row, which isn't `readable` and has no elements.
+    """
+    parsed = parse_responses(responses, element).drop("body")
+    return first_per_key(parsed, ["download_id", "request_url"], "readable DESC, page_id")
 
 
 def elements(parsed: DataFrame, *page_columns: str, keep_terminal: bool = True) -> DataFrame:

@@ -52,6 +52,8 @@ def one_download(tables) -> str:
         object_pages=[
             response(1, page_body([EDGE], "page/2")),
             response(2, page_body([{"id": 2}, {"id": 3}], None)),
+            response(0, None, request_url="page/2", status=503),
+            response(3, None, download_id=2, status=503),
         ],
     )
 
@@ -80,6 +82,7 @@ def test_a_feature_table_has_its_groups_in_order(spark, one_download, out):
         "fetched": 3,
         "pages_used": 1,
         "pages_left_out": 1,
+        "pages_failed": 1,
         "elements_left_out": 2,
         "success": True,
     }
