@@ -1,5 +1,7 @@
 """NumPy and Arrow idioms for the work inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -9,6 +11,20 @@ import pyarrow.compute as pc
 
 # Text is worked on in slices of about this size, which bounds a task's scratch arrays.
 SLICE_BYTES = 2 * 2**20
+# M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of mallopt(3), in bytes.
+_ALLOCATOR_OPTIONS = {-1: 256 * 2**20, -3: 32 * 2**20}
+
+
+def reuse_freed_memory() -> None:
+    """Have this worker's C allocator keep freed arrays for the next ones, where it can be told to.
+
+    By default each large array is mapped anew from the kernel, and in a virtual machine the page
+    faults cost several times the arithmetic. What is kept never exceeds what was in use at once.
+    """
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "mallopt"):
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            allocator.mallopt(option, value)
+        pa.set_memory_pool(pa.system_memory_pool())
 
 
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -19,6 +35,7 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit=SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column `text`, which holds no nulls."""
+    reuse_freed_memory()
     for batch in batches:
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
@@ -26,6 +43,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit=SLICE_BYTES) -> Iterato
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """The runs of equal integer keys in sorted batches, one table each."""
+    reuse_freed_memory()
     held, held_key = [], None
     for batch in batches:
         columns = [batch[key].to_numpy() for key in keys]

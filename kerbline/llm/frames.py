@@ -64,6 +64,12 @@ def per_group(dealt: DataFrame, keys: Sequence[str], work: GroupWork, schema: st
     return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def at_targets(packets: DataFrame, n_tasks: int, work: GroupWork, schema: str) -> DataFrame:
+    """Deal packets to so many tasks in turn, and apply `work` to those of each `target`."""
+    dealt = packets.repartitionById(n_tasks, (packets["target"] % n_tasks).cast("int"))
+    return per_group(dealt, ["target"], work, schema)
+
+
 def tiles(
     left: DataFrame, right: DataFrame, key: str, identity: str, limit: int, weight: Sql = "1"
 ) -> DataFrame:

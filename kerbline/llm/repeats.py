@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql
 from kerbline.llm.arrays import (
+    cut_bytes,
     distinct,
     flat_bytes,
     offsets_of,
+    owners,
     ranges,
     run_starts,
+    slice_bounds,
     sort_order,
     text_slices,
     window_hashes,
 )
-from kerbline.llm.frames import TEXT_KEY, discard, settle
+from kerbline.llm.frames import TEXT_KEY, at_targets, discard, settle
 from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
 from kerbline.llm.suffix_array import (
     Sizing,
@@ -107,7 +110,7 @@ def repeated_spans(docs: DataFrame, width: int, sizing: Sizing) -> DataFrame:
     long_enough = on_all_cores(docs.select("text").where(f"octet_length(text) >= {width}"))
     keyed = long_enough.selectExpr(f"{TEXT_KEY} AS key", f"{_BYTES} AS text")
     texts = _anchored_texts(keyed, width)
-    shared = _shared_stretches(texts.rows, width)
+    shared = _shared_stretches(texts, width, sizing)
     known = settle(texts.rows.drop("anchors", "starts"))
     discard(texts)
 
@@ -143,12 +146,12 @@ def _anchored_texts(keyed: DataFrame, width: int) -> Staged:
                 {
                     "key": rows["key"],
                     "size": np.diff(bounds),
-                    "anchors": pa.ListArray.from_arrays(per_text, anchors.view(np.int64)),
-                    "starts": pa.ListArray.from_arrays(per_text, starts.astype(np.int32)),
+                    "anchors": cut_bytes(anchors, 8 * per_text, pa.binary()),
+                    "starts": cut_bytes(starts.astype(np.int32), 4 * per_text, pa.binary()),
                 }
             )
 
-    schema = "key binary, size long, anchors array<long>, starts array<int>"
+    schema = "key binary, size long, anchors binary, starts binary"
     texts = summarise(
         keyed.mapInArrow(anchor, schema),
         ["key"],
@@ -157,7 +160,8 @@ def _anchored_texts(keyed: DataFrame, width: int) -> Staged:
         anchors="first(anchors)",
         starts="first(starts)",
     )
-    return settle(texts.selectExpr("*", "monotonically_increasing_id() AS text_no"))
+    numbered = texts.selectExpr("*", "monotonically_increasing_id() AS text_no")
+    return settle(numbered, n_stretches="nvl(sum(length(anchors) DIV 8), 0)")
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -190,20 +194,50 @@ def _anchor_changes(data: np.ndarray, width: int) -> Iterator[np.ndarray]:
     return map(np.concatenate, zip(*found))
 
 
-def _shared_stretches(texts: DataFrame, width: int) -> Staged:
-    """The stretches whose anchor occurs more than once, with the bytes they span as `size`."""
-    anchors = texts.selectExpr("explode(anchors) AS anchor")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    stretches = texts.selectExpr("*", "posexplode(anchors) AS (i, anchor)").selectExpr(
-        "anchor",
-        "text_no",
-        "starts[i] AS start",
-        f"coalesce(get(starts, i + 1), int(size - {width} + 1)) AS end",
-    )
-    found = lookup(stretches, shared, ["anchor"], "left_semi")
+def _shared_stretches(texts: Staged, width: int, sizing: Sizing) -> Staged:
+    """The stretches whose anchor occurs more than once, with the bytes they span as `size`.
+
+    Stretches meet by anchor. Where a sender has an anchor several times, it marks them all as
+    shared and scatters all but the first, so that a hot anchor crowds no task.
+    """
+    n_groups = max(ceil(texts.measures["n_stretches"] / sizing.range_records), 1)
+
+    def send(rows: pa.RecordBatch) -> pa.RecordBatch:
+        anchors, bounds = flat_bytes(rows["anchors"])
+        anchors, own = anchors.view(np.int64), owners(bounds // 8)
+        starts = flat_bytes(rows["starts"])[0].view(np.int32)
+        ends = np.roll(starts, -1)
+        ends[bounds[1:] // 8 - 1] = rows["size"].to_numpy() - width + 1
+        is_first, is_shared = _occurrences(anchors)
+        targets = np.where(is_first, anchors, np.arange(len(own))) % n_groups
+        numbers = rows["text_no"].to_numpy()[own]
+        return deal(0, targets, [numbers, anchors, starts, ends - starts, is_shared])
+
+    def send_all(batches):
+        for batch in batches:
+            for start, end in slice_bounds(batch["size"].to_numpy(), width * 2**16):
+                yield send(batch.slice(start, end - start))
+
+    def meet(packets: pa.Table):
+        numbers, anchors, starts, sizes, marked = gather(packets)[1]
+        shared = np.flatnonzero(marked | _occurrences(anchors)[1])
+        columns = [column[shared] for column in (numbers, starts, starts + sizes, anchors)]
+        yield pa.record_batch(columns, ["text_no", "start", "end", "anchor"])
+
+    packets = texts.rows.drop("key").mapInArrow(send_all, PACKETS)
+    found = at_targets(packets, task_count(packets, n_groups), meet, f"{_SPANS}, anchor long")
     return settle(found, size=f"sum(end - start + {width})")
 
 
+def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values stand for their equals, one of each, and which have an equal."""
+    order = np.argsort(values)
+    is_new = run_starts(values[order])
+    is_first, is_shared = np.empty((2, len(values)), bool)
+    is_first[order], is_shared[order] = is_new, ~(is_new & np.roll(is_new, -1))
+    return is_first, is_shared
+
+
 def _blocks(
     keyed: DataFrame, texts: DataFrame, stretches: DataFrame, width: int, sizing: Sizing
 ) -> Staged:

@@ -19,16 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.llm.arrays import run_starts, sort_order
-from kerbline.llm.frames import GroupWork, discard, per_group, settle
+from kerbline.llm.arrays import reuse_freed_memory, run_starts, sort_order
+from kerbline.llm.frames import at_targets, discard, settle
 from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
 from kerbline.scratch import Staged, read_together
 
 # Names and ranks are a range's number, followed by this many bits for the place within it.
 _PLACE_BITS = 24
 _SAMPLES_PER_RANGE = 24
-_UNITS_PER_TASK = 4
-_RANGES_PER_WAVE = 48
+_UNITS_PER_TASK = 8
+_RANGES_PER_WAVE = 128
 
 Columns = list[np.ndarray]
 
@@ -42,9 +42,9 @@ class Sizing:
     merge shuffles its ranges in up to `waves` turns, which divides the disk that it needs.
     """
 
-    block_symbols: int = 2**20
-    range_records: int = 2**19
-    max_ranges: int = 2**16
+    block_symbols: int = 2**19
+    range_records: int = 2**18
+    max_ranges: int = 2**17
     waves: int = 3
 
     @property
@@ -102,7 +102,7 @@ def at_blocks(
         yield work(own["target"], own["packet"], group.filter(is_answer))
 
     own = blocks.toDF("target", "packet").selectExpr("target", "-1L AS sender", "packet")
-    return _at_targets(own.unionByName(answers), n_tasks, receive, schema)
+    return at_targets(own.unionByName(answers), n_tasks, receive, schema)
 
 
 def task_count(rows: DataFrame, n_units: int) -> int:
@@ -127,13 +127,9 @@ class _Level:
         return task_count(self.blocks, ceil(self.n_symbols / self.sizing.range_records))
 
 
-def _at_targets(packets: DataFrame, n_tasks: int, work: GroupWork, schema: str) -> DataFrame:
-    dealt = packets.repartitionById(n_tasks, (packets["target"] % n_tasks).cast("int"))
-    return per_group(dealt, ["target"], work, schema)
-
-
 def _per_block(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
     def run(batches):
+        reuse_freed_memory()
         for batch in batches:
             for row in batch.to_struct_array():
                 yield work(**row.as_py())
@@ -142,12 +138,11 @@ def _per_block(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
 
 
 def _sort(level: _Level, depth: int, report: Report, schema: str, carry=None) -> list[Staged]:
-    reduced, read = _reduced(level), level.read
-    if depth > 3:
-        used = _sort(reduced, ceil(depth / 3), _answer_with_ranks, PACKETS)
-        answers = read_together(used)
-    else:
-        used, answers = reduced.tables, _names_as_ranks(reduced)
+    if depth <= 3:
+        reports = _sample_sort(level, level.blocks, _Triples, report, schema, carry)
+        discard(*level.tables)
+        return reports
+    used, read = _sort(_reduced(level), ceil(depth / 3), _answer_with_ranks, PACKETS), level.read
 
     def attach(block: int, text: bytes, packets: pa.Table) -> pa.RecordBatch:
         ranks = np.zeros(len(read(text)[0]) * 2 // 3 + 1, np.int64)
@@ -156,10 +151,10 @@ def _sort(level: _Level, depth: int, report: Report, schema: str, carry=None) ->
             ranks[positions] = found
         return pa.record_batch({"block": [block], "text": [text], "ranks": [pack([ranks])]})
 
-    ranked_schema = "block long, text binary, ranks binary"
+    answers, ranked_schema = read_together(used), "block long, text binary, ranks binary"
     ranked = settle(at_blocks(level.blocks, answers, level.n_tasks, attach, ranked_schema))
     discard(*used, *level.tables)
-    reports = _merge(level, ranked.rows, report, schema, carry)
+    reports = _sample_sort(level, ranked.rows, _RankedSuffixes, report, schema, carry)
     discard(ranked)
     return reports
 
@@ -168,16 +163,6 @@ def _answer_with_ranks(part: SortedRange):
     yield deal(part.number, part.blocks, [part.positions, _numbered(part.number, part.places)])
 
 
-def _names_as_ranks(level: _Level) -> DataFrame:
-    read = level.read
-
-    def answer(block: int, text: bytes) -> pa.RecordBatch:
-        names = read(text)[0]
-        return deal(block, np.full(len(names), block), [np.arange(len(names)), names])
-
-    return _per_block(level.blocks, answer, PACKETS)
-
-
 def _numbered(number: int, places: np.ndarray) -> np.ndarray:
     if places.max() + 1 >> _PLACE_BITS:
         raise OverflowError("A range of the suffix order is too large; lower range_records")
@@ -219,7 +204,7 @@ def _reduced(level: _Level) -> _Level:
     def triples(block: int, text: bytes) -> Columns:
         return _distinct_triples(_sampled_triples(read(text)[0]))[0]
 
-    splitters, n_ranges = _splitters(level, level.blocks, triples, 3, share=1)
+    splitters, n_ranges = _splitters(level, level.blocks, triples, share=1)
 
     def ask(block: int, text: bytes) -> pa.RecordBatch:
         own = triples(block, text)
@@ -237,7 +222,7 @@ def _reduced(level: _Level) -> _Level:
         return pa.record_batch({"block": [block], "text": [pack(_reduced_block(names, wanted))]})
 
     asked = _per_block(level.blocks, ask, PACKETS)
-    names = _at_targets(asked, task_count(asked, n_ranges), name, PACKETS)
+    names = at_targets(asked, task_count(asked, n_ranges), name, PACKETS)
     table = settle(at_blocks(level.blocks, names, level.n_tasks, rewrite, "block long, text binary"))
     return _Level(table.rows, unpack, n_symbols, level.sizing, tables=[table])
 
@@ -249,7 +234,7 @@ def _named_by_value(text: bytes) -> Columns:
     return _reduced_block((first << 16 | second << 8 | third) + 1, wanted)
 
 
-def _splitters(level: _Level, blocks: DataFrame, records: Callable, n_columns: int, share: float):
+def _splitters(level: _Level, blocks: DataFrame, records: Callable, share: float):
     """A broadcast of records that cut the order into even ranges, and the number of ranges.
 
     `records` gives the candidates in a block, which are `share` of all that is to be sorted.
@@ -263,7 +248,7 @@ def _splitters(level: _Level, blocks: DataFrame, records: Callable, n_columns: i
         drawn = random.integers(max(size, 1), size=random.binomial(size, rate))
         return pa.record_batch({"sample": [pack([column[drawn] for column in columns])]})
 
-    chosen = [np.zeros(0, np.int64)] * n_columns
+    chosen = [np.zeros(0, np.int64)] * 4
     if level.n_symbols > per_range:
         samples = [unpack(row[0]) for row in _per_block(blocks, sample, "sample binary").collect()]
         columns = [np.concatenate(parts) for parts in zip(*samples)]
@@ -282,86 +267,117 @@ def _ranges_of(records: Columns, splitters: Columns) -> np.ndarray:
     return counts[n_splitters:]
 
 
-class _RankedBlock:
-    """A block's symbols and sample ranks by position, with zeros beyond its end."""
+class _Triples:
+    """A block's suffixes, ordered by their first three symbols: the end of the recursion."""
+
+    splitter_share = 1
+
+    def __init__(self, block: int, columns: Columns):
+        symbols, wanted = columns
+        self.symbols, self.wanted = np.pad(symbols, (0, 2)), wanted != 0
+        self._random = np.random.default_rng([block, len(symbols)])
+
+    def _lots(self, at: np.ndarray) -> np.ndarray:
+        """A last part of the sort key, which spreads equal suffixes over several ranges."""
+        return self._random.integers(2**10, size=len(at))
+
+    def splitter_candidates(self) -> Columns:
+        at = np.flatnonzero(self.wanted)
+        return [*self.records(at), self._lots(at)]
+
+    def ranges(self, splitters: Columns) -> np.ndarray:
+        return _ranges_of(self.splitter_candidates(), splitters)
+
+    def records(self, at: np.ndarray) -> Columns:
+        return [self.symbols[shift:][at] for shift in range(3)]
+
+    @staticmethod
+    def places(positions: np.ndarray, records: Columns) -> tuple[np.ndarray, Columns]:
+        """The place of each suffix of a range, and the columns that were carried along."""
+        return _distinct_triples(records[:3])[1], records[3:]
 
-    def __init__(self, block: int, columns: Columns, packed_ranks: bytes):
-        (symbols, wanted), (ranks,) = columns, unpack(packed_ranks)
-        size, half = len(symbols), (len(symbols) + 1) // 3
-        self.symbols, self.ranks = np.pad(symbols, (0, 2)), np.zeros(size + 2, np.int64)
-        self.ranks[1:size:3], self.ranks[2:size:3] = ranks[:half], ranks[half + 1 :]
-        self.wanted, self._random = wanted != 0, np.random.default_rng([block, size])
 
-    def _of_residue(self, residue: int) -> tuple[np.ndarray, np.ndarray]:
-        """Wanted positions, each with a lot that spreads equal suffixes over several ranges."""
-        at = np.flatnonzero(self.wanted[residue::3]) * 3 + residue
-        return at, self._random.integers(2**12, size=len(at))
+class _RankedSuffixes(_Triples):
+    """A block's suffixes, ordered by up to two symbols and the rank of a sampled suffix."""
+
+    splitter_share = 1 / 3
+
+    def __init__(self, block: int, columns: Columns, ranks: bytes):
+        super().__init__(block, columns)
+        (sampled,), size = unpack(ranks), len(self.wanted)
+        self.ranks, half = np.zeros(size + 2, np.int64), (size + 1) // 3
+        self.ranks[1:size:3], self.ranks[2:size:3] = sampled[:half], sampled[half + 1 :]
+
+    def _of_residue(self, residue: int) -> np.ndarray:
+        return np.flatnonzero(self.wanted[residue::3]) * 3 + residue
 
     def splitter_candidates(self) -> Columns:
         """Suffixes at 1 modulo 3, with what it takes to compare them to any other suffix."""
-        at, lots = self._of_residue(1)
-        return [self.ranks[at], lots, self.symbols[at], self.ranks[at + 1]]
+        at = self._of_residue(1)
+        return [self.ranks[at], self._lots(at), self.symbols[at], self.ranks[at + 1]]
 
     def ranges(self, splitters: Columns) -> np.ndarray:
         rank, lot, symbol, next_rank = splitters
-        found = np.zeros(len(self.wanted), np.int64)
-        at, lots = self._of_residue(0)
-        keys = [self.symbols[at], self.ranks[at + 1], lots]
+        found, at = np.zeros(len(self.wanted), np.int64), self._of_residue(0)
+        keys = [self.symbols[at], self.ranks[at + 1], self._lots(at)]
         found[at] = _ranges_of(keys, [symbol, next_rank, lot])
-        for at, lots in map(self._of_residue, (1, 2)):
-            found[at] = _ranges_of([self.ranks[at], lots], [rank, lot])
+        for at in map(self._of_residue, (1, 2)):
+            found[at] = _ranges_of([self.ranks[at], self._lots(at)], [rank, lot])
         return found[self.wanted]
 
-    def records(self) -> Columns:
-        """Position, two symbols, and the ranks of the next positions 1 and 2 modulo 3."""
-        at = np.flatnonzero(self.wanted)
+    def records(self, at: np.ndarray) -> Columns:
+        """Two symbols, and the ranks at the next positions that are 1 and 2 modulo 3."""
         at_one, at_two = (at + 1) // 3 * 3 + 1, at // 3 * 3 + 2
-        return [at, self.symbols[at], self.symbols[at + 1], self.ranks[at_one], self.ranks[at_two]]
-
-
-def _merged_places(positions, first, second, rank_one, rank_two) -> np.ndarray:
-    """Each suffix's place: the suffixes before it of its own residue and of the two others."""
-    residues = positions - positions // 3 * 3
-    zero, one, two = (np.flatnonzero(residues == residue) for residue in range(3))
-    places = np.zeros_like(positions)
-    for own, own_key, other, other_key in (
-        (zero, (first, rank_one), one, (first, rank_two)),
-        (one, (rank_one,), two, (rank_two,)),
-        (two, (first, second, rank_one), zero, (first, second, rank_two)),
-    ):
-        keys = [np.concatenate([a[own], b[other]]) for a, b in zip(own_key, other_key)]
-        order = sort_order(keys)
-        is_own = order < len(own)
-        before = np.where(is_own, np.arange(len(order)), np.cumsum(is_own))
-        places[np.concatenate([own, other])[order]] += before
-    return places
-
-
-def _merge(level: _Level, ranked: DataFrame, report: Report, schema: str, carry) -> list[Staged]:
+        return [self.symbols[at], self.symbols[1:][at], self.ranks[at_one], self.ranks[at_two]]
+
+    @staticmethod
+    def places(positions: np.ndarray, records: Columns) -> tuple[np.ndarray, Columns]:
+        """A suffix's place counts those before it of its own residue and of the two others."""
+        first, second, rank_one, rank_two, *carried = records
+        residues = positions - positions // 3 * 3
+        zero, one, two = (np.flatnonzero(residues == residue) for residue in range(3))
+        places = np.zeros_like(positions)
+        for own, own_key, other, other_key in (
+            (zero, (first, rank_one), one, (first, rank_two)),
+            (one, (rank_one,), two, (rank_two,)),
+            (two, (first, second, rank_one), zero, (first, second, rank_two)),
+        ):
+            keys = [np.concatenate([a[own], b[other]]) for a, b in zip(own_key, other_key)]
+            order = sort_order([key - key.min(initial=2**62) for key in keys])
+            is_own = order < len(own)
+            before = np.where(is_own, np.arange(len(order)), np.cumsum(is_own))
+            places[np.concatenate([own, other])[order]] += before
+        return places, carried
+
+
+def _sample_sort(
+    level: _Level, blocks: DataFrame, kind: type[_Triples], report: Report, schema: str, carry
+) -> list[Staged]:
+    """Deal the wanted suffixes to ranges, order each range, and write one table per wave."""
     read = level.read
 
-    def candidates(block: int, text: bytes, ranks: bytes) -> Columns:
-        return _RankedBlock(block, read(text), ranks).splitter_candidates()
+    def candidates(block: int, text: bytes, **more) -> Columns:
+        return kind(block, read(text), **more).splitter_candidates()
 
-    splitters, n_ranges = _splitters(level, ranked, candidates, 4, share=1 / 3)
-    per_wave = max(ceil(n_ranges / level.sizing.waves), _RANGES_PER_WAVE)
+    splitters, n_ranges = _splitters(level, blocks, candidates, kind.splitter_share)
+    per_wave = ceil(n_ranges / min(ceil(n_ranges / _RANGES_PER_WAVE), level.sizing.waves))
 
     def merge(packets: pa.Table):
-        senders, columns = gather(packets)
-        number, places = packets["target"][0].as_py(), _merged_places(*columns[:5])
-        return report(SortedRange(number, senders, columns[0], places, columns[5:]))
+        senders, (positions, *records) = gather(packets)
+        places, carried = kind.places(positions, records)
+        number = packets["target"][0].as_py()
+        return report(SortedRange(number, senders, positions, places, carried))
 
     def wave(start: int) -> Staged:
-        def send(block: int, text: bytes, ranks: bytes) -> pa.RecordBatch:
-            content = _RankedBlock(block, read(text), ranks)
-            ranges = content.ranges(splitters.value)
-            now = (ranges >= start) & (ranges < start + per_wave)
-            content.wanted[content.wanted] = now
-            records = content.records()
-            carried = carry(content.symbols, records[0]) if carry else []
-            return deal(block, ranges[now], records + carried)
-
-        n_tasks = task_count(ranked, min(per_wave, n_ranges - start))
-        return settle(_at_targets(_per_block(ranked, send, PACKETS), n_tasks, merge, schema))
+        def send(block: int, text: bytes, **more) -> pa.RecordBatch:
+            suffixes = kind(block, read(text), **more)
+            ranges = suffixes.ranges(splitters.value)
+            now = np.flatnonzero((ranges >= start) & (ranges < start + per_wave))
+            at = np.flatnonzero(suffixes.wanted)[now]
+            carried = carry(suffixes.symbols, at) if carry else []
+            return deal(block, ranges[now], [at, *suffixes.records(at), *carried])
+
+        n_tasks = task_count(blocks, min(per_wave, n_ranges - start))
+        return settle(at_targets(_per_block(blocks, send, PACKETS), n_tasks, merge, schema))
 
     return [wave(start) for start in range(0, n_ranges, per_wave)]

@@ -35,7 +35,7 @@ from kerbline.llm.arrays import (
     text_slices,
 )
 from kerbline.llm.chunks import ChunkConverter
-from kerbline.llm.frames import costly_udf, discard, document_texts, per_group, settle
+from kerbline.llm.frames import at_targets, costly_udf, discard, document_texts, settle
 from kerbline.llm.packets import PACKETS, deal, gather
 from kerbline.operators.frames import summarise
 from kerbline.operators.skew import lookup
@@ -180,8 +180,8 @@ def _count_bigrams(training: Staged) -> Staged:
 
     partitions = min(n_groups, shuffle_partitions(training.rows.sparkSession))
     packets = training.rows.mapInArrow(send, PACKETS)
-    dealt = packets.repartitionById(partitions, (packets["target"] % partitions).cast("int"))
-    counts = per_group(dealt, ["target"], count, "before long, token long, ordinary long, toxic long")
+    schema = "before long, token long, ordinary long, toxic long"
+    counts = at_targets(packets, partitions, count, schema)
     totals = {name: f"nvl(sum({name}), 0)" for name in _CLASSES}
     return settle(counts, **totals, **{f"{c}_kinds": f"count_if({c} > 0)" for c in _CLASSES})
 

@@ -34,7 +34,7 @@ def removed(spark, rows, *settings):
 
 def test_suffixes_come_out_in_order_over_many_ranges_and_waves(spark):
     rng = random.Random(5)
-    strings = [bytes(rng.choices([1, 2], [9, 1], k=rng.randint(1, 40))) for _ in range(150)]
+    strings = [bytes(rng.choices([1, 2], [9, 1], k=rng.randint(1, 40))) for _ in range(900)]
     texts = [b"\0".join([*strings[block::12], b""]) for block in range(12)]
     symbols = [np.frombuffer(text, np.uint8) for text in texts]
     rows = [(block, block_text(own, own > 0)) for block, own in enumerate(symbols)]
