@@ -1,10 +1,14 @@
 """What one task does with one bounded block of a graph's edges. See `graphs` for the whole."""
 
 import heapq
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 
+# A node with more neighbours than this is never bypassed, as it takes too many shortcuts.
+_MOST_NEIGHBOURS = 8
+
 
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The block's nodes, and the places among them of all `src` and then all `dst`."""
@@ -12,10 +16,14 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return nodes, ends
 
 
+def _salted(nodes: np.ndarray, salt: int) -> np.ndarray:
+    return pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt))
+
+
 def local_roots(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
     """Each node of the block with the root of its piece: the member first in a salted order."""
     nodes, ends = _numbered(edges)
-    order = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
+    order = np.argsort(_salted(nodes, salt))
     src, dst = np.argsort(order)[ends].reshape(2, -1)
     parent = np.arange(len(nodes))
     while not np.array_equal(a := parent[src], b := parent[dst]):
@@ -47,3 +55,44 @@ def local_distances(edges: pd.DataFrame) -> pd.DataFrame:
                     best[other] = total
                     heapq.heappush(queue, (total, other))
     return pd.DataFrame({"block": edges["block"].iloc[0], "node": nodes, "distance": best})
+
+
+def shortcuts(rows: pd.DataFrame, salt: int) -> pd.DataFrame:
+    """The block's edges with its inner nodes bypassed, wherever that takes no more edges.
+
+    Rows with a `home` name the nodes that other blocks share; these stay. Distances between the
+    remaining nodes are unchanged, and their offers come out as loops. Each edge gets as `centre`
+    the end that is first in a salted order, and that end's `home`.
+    """
+    edges, shared = rows[rows["home"].isna()], rows[rows["home"].notna()]
+    homes = dict(zip(shared["src"].tolist(), shared["home"].astype(int).tolist()))
+    links, offers = {}, {}
+    for a, b, cost, offer in zip(*(edges[c].tolist() for c in ("src", "dst", "cost", "offer"))):
+        for node in (a, b):
+            links.setdefault(node, {})
+            offers[node] = min(offers.get(node, np.inf), offer)
+        if a != b:
+            links[a][b] = links[b][a] = min(links[a].get(b, np.inf), cost)
+
+    pending = list(links)
+    while pending:
+        around = links.get(node := pending.pop())
+        if around is None or node in homes or len(around) > _MOST_NEIGHBOURS:
+            continue
+        if sum(b not in links[a] for a, b in combinations(around, 2)) > len(around):
+            continue
+        for a, b in combinations(around, 2):
+            links[a][b] = links[b][a] = min(links[a].get(b, np.inf), around[a] + around[b])
+        for other, cost in links.pop(node).items():
+            del links[other][node]
+            offers[other] = min(offers[other], offers[node] + cost)
+        pending.extend(around)
+
+    left = [(a, b, cost, np.inf) for a in links for b, cost in links[a].items() if a < b]
+    left += [(node, node, 0.0, offers[node]) for node in links if offers[node] < np.inf]
+    kinds = {"src": "int64", "dst": "int64", "cost": "float64", "offer": "float64"}
+    left = pd.DataFrame(left, columns=list(kinds)).astype(kinds)
+    src, dst = left["src"].to_numpy(), left["dst"].to_numpy()
+    centres = np.where(_salted(src, salt) < _salted(dst, salt), src, dst)
+    block = rows["block"].iloc[0]
+    return left.assign(home=np.array([homes.get(c, block) for c in centres], "i4"), centre=centres)

@@ -2,9 +2,10 @@
 
 Road graphs are thousands of edges across, so moving one edge per Spark job would never finish.
 Components and distances cut the edges into blocks of bounded size, solve the blocks in parallel,
-and iterate only on what crosses block borders. A column `place` says which edges lie near one
-another; it affects speed, never the result. Because edges are cut up and not nodes, a hub's
-edges spread over many blocks. Every pass ends in a table in the shared checkpoint folder.
+and go on with the much smaller graph that is left between their borders. A column `place` says
+which edges lie near one another; it affects speed, never the result. Because edges are cut up and
+not nodes, a hub's edges spread over many blocks. Every pass ends in a table in the shared
+checkpoint folder.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,15 +29,23 @@ _UNREACHED = "double('inf')"
 _LEVELS_BEFORE_DOUBLING = 6
 # Bypasses make squared links somewhat more numerous; a hub would multiply them without bound.
 _MAX_LINK_GROWTH = 8
-
-
-def _in_blocks(edges: Staged) -> tuple[DataFrame, int]:
-    """The edges with a `block` number, and the number of blocks."""
-    n_blocks = ceil(edges.count / rows_per_task(edges.rows.sparkSession))
+# A graph is spread over idle cores as long as every block gets this many edges.
+_SMALLEST_BLOCK = 128
+# Contraction ends when a pass leaves more than this share of the edges.
+_STALLED = 0.95
+
+
+def _in_blocks(edges: Staged, spread: bool) -> tuple[DataFrame, int]:
+    """The edges with a `block` number, and the number of blocks: if `spread`, one per core."""
+    spark = edges.rows.sparkSession
+    n_blocks = ceil(edges.count / rows_per_task(spark))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        n_blocks = max(n_blocks, min(cores, edges.count // _SMALLEST_BLOCK))
     if n_blocks <= 1:
         return edges.rows.drop("place").selectExpr("*", "0 AS block"), 1
     ranged = edges.rows.repartitionByRange(n_blocks, "place", "src", "dst").drop("place")
-    return stage(ranged.selectExpr("*", "spark_partition_id() AS block")).rows, n_blocks
+    return ranged.selectExpr("*", "spark_partition_id() AS block"), n_blocks
 
 
 def _per_block(rows: DataFrame, n_blocks: int, solve: Callable, schema: str) -> DataFrame:
@@ -51,8 +60,8 @@ def _simplified(edges: DataFrame) -> Staged:
     return stage(summarise(proper, ["src", "dst"], place="min(place)"))
 
 
-def _local_roots(edges: Staged, salt: int) -> tuple[Staged, int]:
-    blocks, n_blocks = _in_blocks(edges)
+def _local_roots(edges: Staged, salt: int, spread: bool) -> tuple[Staged, int]:
+    blocks, n_blocks = _in_blocks(edges, spread)
 
     def solve(block: pd.DataFrame) -> pd.DataFrame:
         return block_solvers.local_roots(block, salt)
@@ -67,11 +76,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass contracts the pieces found within blocks to single nodes. Even if `place` is of no
     help, that removes a constant share of the nodes, so the passes are logarithmic in number.
     """
-    remaining, contractions = _simplified(edges), []
+    simple = _simplified(edges)
+    components = components_of(simple, spread=True)
+    simple.folder.discard()
+    return components
+
+
+def components_of(edges: Staged, spread: bool = False) -> DataFrame:
+    """`connected_components` for edges that are staged already, without loops and null ends."""
+    remaining, contractions = edges, []
     while True:
         salt = len(contractions)
-        roots, n_blocks = _local_roots(remaining, salt)
-        remaining.folder.discard()
+        roots, n_blocks = _local_roots(remaining, salt, spread and remaining is edges)
+        if remaining is not edges:
+            remaining.folder.discard()
         if n_blocks == 1:
             break
         leaders = stage(
@@ -94,23 +112,63 @@ def distances_to_sources(edges: DataFrame) -> DataFrame:
 
     The edges (`src`, `dst`, `cost`, `is_source`, `place`) run both ways and cost 0 or more. Both
     ends of an edge with `is_source` are sources.
+
+    Each pass replaces the sparsely linked nodes inside a block by shortcuts, and gathers the edges
+    around randomly chosen nodes for the next. Roads thus shrink by a constant factor per pass even
+    if `place` is of no help. The distances of what remains are then handed back down.
     """
-    cheapest = summarise(
-        edges,
-        ["src", "dst"],
-        cost="min(cost)",
-        offer=f"IF(bool_or(is_source), 0D, {_UNREACHED})",
-        place="min(place)",
-    )
-    blocks, n_blocks = _in_blocks(stage(cheapest))
+    offered = edges.selectExpr("*", f"IF(is_source, 0D, {_UNREACHED}) AS offer")
+    graph, levels, sizes = _cheapest(offered), [], []
+    while True:
+        blocks, n_blocks = _in_blocks(graph, spread=not levels)
+        if n_blocks == 1:
+            break
+        blocks = stage(blocks).rows
+        sizes.append(graph.measures["links"])
+        if len(sizes) > 2 and sizes[-1] >= _STALLED * sizes[-2]:
+            blocks = union([blocks, _as_offers(_settle_borders(blocks, n_blocks))])
+            break
+        levels.append((blocks, n_blocks))
+        graph.folder.discard()
+        graph = _contracted(blocks, n_blocks, salt=len(levels))
+
+    best = summarise(_distances(blocks, n_blocks), ["node"], best="min(distance)")
+    for blocks, n_blocks in reversed(levels):
+        offers = _as_offers(_members(blocks).join(stage(best).rows, "node"))
+        solved = _distances(union([blocks, offers]), n_blocks)
+        best = summarise(solved, ["node"], best="min(distance)")
+    return best.selectExpr("node", f"nullif(best, {_UNREACHED}) AS distance")
 
-    def solve(rows: DataFrame) -> DataFrame:
-        schema = "block int, node long, distance double"
-        return _per_block(rows, n_blocks, block_solvers.local_distances, schema)
 
-    if n_blocks > 1:
-        blocks = union([blocks, _as_offers(_settle_borders(blocks, solve))])
-    return summarise(solve(blocks), ["node"], distance=f"nullif(min(distance), {_UNREACHED})")
+def _cheapest(edges: DataFrame) -> Staged:
+    lowest = {name: f"min({name})" for name in ("cost", "offer", "place")}
+    return stage(summarise(edges, ["src", "dst"], **lowest), links="count_if(src != dst)")
+
+
+def _members(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
+
+
+def _borders(blocks: DataFrame) -> DataFrame:
+    """`block` and `node` for the nodes that several blocks share, the first of them as `home`."""
+    members = _members(blocks)
+    homes = summarise(members, ["node"], home="min(block)", n_blocks="count(*)")
+    return members.join(homes.where("n_blocks > 1"), "node")
+
+
+def _contracted(blocks: DataFrame, n_blocks: int, salt: int) -> Staged:
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        return block_solvers.shortcuts(block, salt)
+
+    rows = union([blocks, _borders(blocks).selectExpr("block", "node src", "node dst", "home")])
+    schema = "src long, dst long, cost double, offer double, home int, centre long"
+    left = _per_block(rows, n_blocks, solve, schema)
+    return _cheapest(left.selectExpr("*", "struct(home, centre) AS place"))
+
+
+def _distances(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    schema = "block int, node long, distance double"
+    return _per_block(blocks, n_blocks, block_solvers.local_distances, schema)
 
 
 def _as_offers(borders: DataFrame) -> DataFrame:
@@ -118,24 +176,19 @@ def _as_offers(borders: DataFrame) -> DataFrame:
     return borders.selectExpr("block", "node AS src", "node AS dst", "0D AS cost", "best AS offer")
 
 
-def _settle_borders(blocks: DataFrame, solve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _settle_borders(blocks: DataFrame, n_blocks: int) -> DataFrame:
     """`block`, `node` and final distance (`best`) of the nodes that several blocks share.
 
-    A block is solved again only while a neighbour offers it a shorter way to a shared node.
+    This is for a dense core that doesn't contract. A block is solved again only while a neighbour
+    offers it a shorter way to a shared node.
     """
-    members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
-    shared = members.groupBy("node").count().where("count > 1").select("node")
-    borders = stage(
-        members.join(shared, "node").selectExpr(
-            "block", "node", f"{_UNREACHED} AS best", "true AS stale"
-        ),
-        stale="count(*)",
-    )
+    unknown = _borders(blocks).selectExpr("block", "node", f"{_UNREACHED} AS best", "true AS stale")
+    borders = stage(unknown, stale="count(*)")
     while borders.measures["stale"]:
         stale = borders.rows.where("stale").select("block").distinct()
         work = lookup(union([blocks, _as_offers(borders.rows)]), stale, ["block"], "left_semi")
         own = stage(
-            borders.rows.join(solve(work), ["block", "node"], "left").selectExpr(
+            borders.rows.join(_distances(work, n_blocks), ["block", "node"], "left").selectExpr(
                 "block", "node", "least(best, distance) AS own"
             )
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.dates import first_new_year_from, valid_date
 from kerbline.functions.lists import distinct_values
 from kerbline.functions.roads import DRIVABLE_PHASE, is_drivable
-from kerbline.functions.sql import literals
+from kerbline.functions.sql import literal, literals
 from kerbline.operators.frames import summarise
 from kerbline.operators.graphs import connected_components, distances_to_sources
 from kerbline.operators.segments import (
@@ -21,8 +21,10 @@ from kerbline.operators.versions import IS_OPEN, current_rows
 from kerbline.sources.tables import read_table, read_tables
 
 _LENGTH = "coalesce(lengde, 0) AS length_m"
-# The segments of a link sequence adjoin, and sequences with near ids mostly lie near one another.
-_AS_EDGE = ("startnode AS src", "sluttnode AS dst", "veglenkesekvensid AS place")
+_ENDS = ("startnode AS src", "sluttnode AS dst")
+_FIRST_VERTEX = r"\(\s*(-?\d{1,9})\S*\s+(-?\d{1,9})"
+# Places follow a Z curve through squares of 2**8 metres, over 2**24 metres each way.
+_CURVE_BITS = range(8, 24)
 
 
 def yearly_network_length(
@@ -103,7 +105,8 @@ def contract_area_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drivable segment's connected piece: its lowest segment id, its size and its length."""
     segments = read_table(spark, data_dir, "road_segments")
-    components = connected_components(segments.where(IN_SERVICE).selectExpr(*_AS_EDGE))
+    edges = segments.where(IN_SERVICE).selectExpr(*_ENDS, "veglenkesekvensid AS place")
+    components = connected_components(edges)
     network = open_network(segments, "coalesce(startnode, sluttnode) AS node", _LENGTH)
     placed = lookup(network, components, ["node"], "left").selectExpr(
         "segment_id",
@@ -128,7 +131,13 @@ def distance_to_main_road(
     """The driving distance from every node to the nearest road of the given categories."""
     usable = f"{IN_SERVICE} AND startnode IS NOT NULL AND sluttnode IS NOT NULL AND lengde >= 0"
     segments = read_table(spark, data_dir, "road_segments").where(usable)
-    edges = segments.selectExpr(
-        *_AS_EDGE, "lengde AS cost", f"{CATEGORY} IN ({literals(categories)}) AS is_source"
+    x, y = (f"regexp_extract(geometri.wkt, {literal(_FIRST_VERTEX)}, {axis})" for axis in (1, 2))
+    located = segments.selectExpr("*", f"try_cast({x} AS long) AS x", f"try_cast({y} AS long) AS y")
+    curve = " | ".join(f"((x & {1 << b}) << {b}) | ((y & {1 << b}) << {b + 1})" for b in _CURVE_BITS)
+    edges = located.selectExpr(
+        *_ENDS,
+        f"struct({curve} AS square, veglenkesekvensid) AS place",
+        "lengde AS cost",
+        f"{CATEGORY} IN ({literals(categories)}) AS is_source",
     )
     return distances_to_sources(edges).toDF("node_id", "distance_m")

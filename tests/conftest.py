@@ -12,7 +12,12 @@ from tests.unruly_registry import unruly_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        # Every sort and aggregation takes a whole page, however few rows it has.
+        "spark.buffer.pageSize": "1m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -70,6 +70,45 @@ def test_distances_match_repeated_relaxation(spark, configure, block_size):
     assert dict(found.collect()) == {n: None if d == math.inf else d for n, d in best.items()}
 
 
+@pytest.fixture
+def solver_passes(monkeypatch) -> list[int]:
+    """The number of blocks in each pass of a block solver."""
+    passes, per_block = [], graphs._per_block
+
+    def record(rows, n_blocks, *solver):
+        passes.append(n_blocks)
+        return per_block(rows, n_blocks, *solver)
+
+    monkeypatch.setattr(graphs, "_per_block", record)
+    return passes
+
+
+@pytest.mark.parametrize("block_size", [100, 200_000])
+def test_a_road_with_shuffled_places_takes_few_passes(spark, configure, solver_passes, block_size):
+    configure({ROWS_PER_TASK: block_size})
+    road = spark.range(400).selectExpr(
+        "id src", "id + 1 dst", "2D cost", "id = 0 is_source", "xxhash64(id) place"
+    )
+    found = dict(graphs.distances_to_sources(road).collect())
+    assert found == {node: 2 * max(node - 1, 0) for node in range(401)}
+    assert solver_passes[0] > 1 and len(solver_passes) <= 9
+
+
+def test_components_start_on_several_cores(spark, solver_passes):
+    road = spark.range(1000).selectExpr("id src", "id + 1 dst", "id place")
+    assert graphs.connected_components(road).select("component").distinct().count() == 1
+    assert solver_passes[0] == min(spark.sparkContext.defaultParallelism, 7)
+
+
+def test_a_dense_graph_that_does_not_contract_is_still_solved(spark, configure):
+    configure({ROWS_PER_TASK: 150})
+    pairs = [(a, b) for a in range(30) for b in range(a)]
+    edges = [(a, b, float((a - b) ** 2), (a, b) == (1, 0), a) for a, b in pairs]
+    schema = "src long, dst long, cost double, is_source boolean, place long"
+    found = graphs.distances_to_sources(spark.createDataFrame(edges, schema))
+    assert dict(found.collect()) == {node: max(node - 1, 0) for node in range(30)}
+
+
 def search(links, seeds: dict) -> dict:
     """Per reached node, its depth and the lowest origin at that depth."""
     reached = {node: (0, origin) for node, origin in seeds.items()}
