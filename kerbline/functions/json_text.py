@@ -1,32 +1,39 @@
 """All-or-nothing JSON parsing."""
 
-from collections.abc import Iterable
+import secrets
 
-from kerbline.functions.sql import Sql, let, literal
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+
+from kerbline.functions.sql import Sql, identifier, let, literal
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'damaged')"
 )
+# Random, so that no input can hold it, by chance or by design.
+_MARK = secrets.token_hex(8)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)"
-# A number that a double prints differently: huge, tiny, ending in zeros, with exponent, or long.
-_RESPELT = r":\s*+-?+(?=\d)(?:\d{8,}+\.|0\.000|\d++\.\d++(?<=\d0)|[\d.]++[eE]|[\d.]{17})"
+# Everything up to the next value that is a fractional number, and that number.
+_NEXT_FRACTION = (
+    rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_FRACTION})(?=\s*+(?:[,\]}}]|\z))'
+)
 
 
 def parse_json(text: Sql, schema: str) -> Sql:
     """The text as a value of the declared type; null unless all of it is well-formed and fits.
 
     `from_json` alone returns whatever it read before a fault and overlooks anything after the
-    first value. Here the text is placed in a wrapper, in front of a closing key. That key is the
+    first value. Here the text is placed in a wrapper, in front of a secret key. That key is the
     wrapper's second and last only if the text is exactly one value, so a single pass both
     parses and validates.
     """
-    wrapped = f"""concat('{{"wrapper":{{"value":', {text}, ',"end of value":null}}}}')"""
+    wrapped = f"""concat('{{"wrapper":{{"value":', {text}, ',"{_MARK}":null}}}}')"""
     wrapper_schema = literal(f"wrapper map<string, {schema}>, damaged string")
     return let(
         "_json",
         f"from_json({wrapped}, {wrapper_schema}, {_STRICT})",
-        "IF(_json.damaged IS NULL AND map_keys(_json.wrapper) = array('value', 'end of value'),"
+        f"IF(_json.damaged IS NULL AND map_keys(_json.wrapper) = array('value', '{_MARK}'),"
         " _json.wrapper['value'], NULL)",
     )
 
@@ -52,13 +59,46 @@ def json_scalar(value: Sql) -> Sql:
     return f"btrim(to_json(array({value})), '[]')"
 
 
-def quote_fractions(text: Sql, keys: Iterable[str]) -> Sql:
-    """Put quotes around the fractional numbers under `keys`, so that they keep their spelling.
+def mark_fractions(text: Sql) -> Sql:
+    """Turn every fractional number of a JSON text into a marked string, which parsers leave alone.
 
-    Read into a string field, an unquoted 12345678.90 would come out as 1.23456789E7. Rewriting
-    costs more than parsing, so a text without any such number is left alone.
+    Read into a string field, 12345678.90 would otherwise come out as 1.23456789E7, also from
+    inside a list or object.
     """
-    pattern = literal(rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_FRACTION})')
-    replacement = literal('$1"$2"')
-    quoted = f"regexp_replace({text}, {pattern}, {replacement})"
-    return f"IF({text} RLIKE {literal(_RESPELT)}, {quoted}, {text})"
+    return f"""regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(f'$1"#{_MARK}$2"')})"""
+
+
+def unmarked(value: Sql) -> Sql:
+    """A value read as text after `mark_fractions`, with its numbers as they were spelt."""
+    restored = f"""regexp_replace({value}, '"?#{_MARK}([^"]*)"?', {literal("$1")})"""
+    return f"IF(contains({value}, '{_MARK}'), {restored}, {value})"
+
+
+def parse_json_exactly(text: Sql, schema: str) -> Sql:
+    """Like `parse_json_object`, but numbers read as text keep their spelling, at any depth."""
+    declared = DataType.fromDDL(schema)
+    parsed = parse_json_object("_marked", _with_doubles_as_text(declared))
+    return let("_exact", let("_marked", mark_fractions(text), parsed), _restored("_exact", declared))
+
+
+def _with_doubles_as_text(kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_doubles_as_text(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        fields = (f"{identifier(f.name)} {_with_doubles_as_text(f.dataType)}" for f in kind)
+        return f"struct< {', '.join(fields)} >"
+    return "string" if isinstance(kind, DoubleType) else kind.simpleString()
+
+
+def _restored(value: Sql, kind: DataType) -> Sql:
+    if isinstance(kind, ArrayType) and (item := _restored("_item", kind.elementType)) != "_item":
+        return f"transform({value}, _item -> {item})"
+    if isinstance(kind, StructType):
+        fields = (
+            f"{literal(f.name)}, {_restored(f'{value}.{identifier(f.name)}', f.dataType)}"
+            for f in kind
+        )
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(kind, DoubleType):
+        return f"try_cast(replace({value}, '#{_MARK}') AS double)"
+    return unmarked(value) if isinstance(kind, StringType) else value

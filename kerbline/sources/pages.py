@@ -7,7 +7,7 @@ is *terminal* if it links to no further page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.json_text import parse_json_object, quote_fractions
+from kerbline.functions.json_text import parse_json_exactly, parse_json_object
 from kerbline.operators.frames import first_per_key, on_all_cores, with_computed
 from kerbline.schemas import PAGE_METADATA, QUALITY_FIELDS, Fields, struct_type
 from kerbline.service import HTTP_OK
@@ -45,13 +45,13 @@ def parse_responses(responses: DataFrame, element: Fields | str) -> DataFrame:
 
     Only the fields in `element` are built; the others are just checked and skipped.
     """
-    body = "body"
+    parse = parse_json_object
     if isinstance(element, dict):
         if "verdi" in element.get("egenskaper", ""):
-            body = quote_fractions(body, ("verdi", *QUALITY_FIELDS))
+            parse = parse_json_exactly
         element = struct_type(element)
     schema = struct_type({"objekter": f"array<{element}>", "metadata": PAGE_METADATA})
-    page = f"IF(status = {HTTP_OK}, {parse_json_object(body, schema)}, NULL)"
+    page = f"IF(status = {HTTP_OK}, {parse('body', schema)}, NULL)"
     return with_computed(on_all_cores(responses), "_page", page).selectExpr(
         *responses.columns,
         "_page IS NOT NULL AS readable",

@@ -10,8 +10,8 @@ from kerbline.functions.dates import in_force, valid_date
 from kerbline.functions.json_text import (
     is_json_container,
     parse_json,
+    parse_json_exactly,
     parse_json_object,
-    quote_fractions,
 )
 from kerbline.functions.lists import all_related, any_has, attribute_value, pluck, value_set
 from kerbline.functions.roads import is_drivable
@@ -62,8 +62,13 @@ def test_well_formedness_agrees_with_the_standard_parser(evaluate):
         place = dice.randrange(6, len(whole) + 1) + 1
         texts.append(whole[:place] + dice.choice('{}[],:"\'\\0\t') + whole[place:])
     texts += [whole + whole, f"{whole},{whole}", '{"z": NaN}', "{'n': 1}", f"\n {whole}\t"]
+    texts += [whole + ',"end of value":null}} junk', '{"o": {1.5: 2}}']
 
-    for parsed in (parse_json("v", "struct<n: bigint>"), parse_json_object("v", "struct<o: int>")):
+    for parsed in (
+        parse_json("v", "struct<n: bigint>"),
+        parse_json_object("v", "struct<o: int>"),
+        parse_json_exactly("v", "struct<list: string>"),
+    ):
         readable = evaluate(f"{parsed} IS NOT NULL", texts)
         assert readable == [isinstance(_strict_json(text), dict) for text in texts]
     containers = evaluate(is_json_container("v"), texts)
@@ -73,8 +78,9 @@ def test_well_formedness_agrees_with_the_standard_parser(evaluate):
 def test_values_of_any_json_kind_become_text_and_numbers_keep_their_spelling(evaluate):
     values = ["3.50", "12345678.9", "0.0001", "1E2", "-7", "true", '{"k":[1]}']
     values += ["3.0", "-0.0", "0.001", "9999999.99", "0.12345678901234567890", "1" + "0" * 30]
+    values += ['[{"id":9,"verdi":2.5}]', '{"x":12345678.90,"t":"a \\" 1.50]","y":[-1e-9]}']
     bodies = [f'{{"verdi": {value}}}' for value in [*values, '"\\u00f8"', "null", "01.5"]]
-    parsed = parse_json(quote_fractions("v", ["verdi"]), "struct<verdi: string>")
+    parsed = parse_json_exactly("v", "struct<verdi: string>")
     assert evaluate(f"{parsed}.verdi", bodies) == [*values, "ø", None, None]
 
 
