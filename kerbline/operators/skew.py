@@ -25,8 +25,14 @@ def lookup(
     that very join and no later step relies on its partitioning. Joining on a hash of the keys as
     well guarantees both. Spark still broadcasts `details` whenever it finds them small enough.
     """
-    spread = f"xxhash64({', '.join(keys)}) AS _spread"
-    left, right = rows.selectExpr("*", spread), details.selectExpr("*", spread)
+
+    def with_hash(own: DataFrame, other: DataFrame) -> DataFrame:
+        # Equal values of different types hash differently, so both sides hash the wider type.
+        kinds = (other.schema[key].dataType.simpleString() for key in keys)
+        widened = (f"coalesce({key}, CAST(NULL AS {kind}))" for key, kind in zip(keys, kinds))
+        return own.selectExpr("*", f"xxhash64({', '.join(widened)}) AS _spread")
+
+    left, right = with_hash(rows, details), with_hash(details, rows)
     return left.join(right, [*keys, "_spread"], how).drop("_spread")
 
 

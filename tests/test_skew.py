@@ -85,3 +85,8 @@ def test_a_tiled_join_returns_each_pair_once_and_spreads_a_crowded_key(spark, co
     pairs = tiled_join(left, right, ["key"])
     assert sorted(pairs.collect()) == sorted(left.join(right, "key").collect())
     assert largest_share(pairs) < 0.25
+
+
+def test_a_lookup_matches_keys_of_different_types(spark):
+    rows, details = spark.sql("SELECT 1 AS key"), spark.sql("SELECT 1L AS key, 'found' AS detail")
+    assert lookup(rows, details, ["key"]).collect() == [(1, "found")]
