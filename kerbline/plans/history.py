@@ -10,7 +10,7 @@ from kerbline.operators.ordered import bits_before, previous
 from kerbline.operators.versions import HIGHEST_VERSION_FIRST, PERIOD, scan_versions, standing_rows
 from kerbline.sources.tables import read_table
 
-_MAX_YEARS = 62
+_YEARS_PER_WORD = 62
 
 
 def _numbered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,32 +85,38 @@ def changes_between_days(
 def yearly_object_stock(
     spark: SparkSession, data_dir: str, *, first_year: int = 2000, last_year: int = 2025
 ) -> DataFrame:
-    """The number and length of each type's objects on every New Year's Day of up to 62 years.
+    """The number and length of each type's objects on every New Year's Day.
 
-    A version's years are the bits of one number, from which those of higher versions are cleared.
+    A version's years are the bits of a few words, from which those of higher versions are cleared.
     Rows are thus multiplied by year only on their way into the final sum, never in a shuffle.
     """
-    n_years = last_year - first_year + 1
-    if not 0 < n_years <= _MAX_YEARS:
-        raise ValueError(f"Ask for 1 to {_MAX_YEARS} years at a time")
+    if last_year < first_year:
+        raise ValueError("The last year lies before the first")
+    starts = range(first_year, last_year + 1, _YEARS_PER_WORD)
 
-    def years_before(day: Sql) -> Sql:
-        count = f"least({first_new_year_from(day)} - {first_year}, {n_years})"
+    def years_before(day: Sql, start: int) -> Sql:
+        count = f"least({first_new_year_from(day)} - {start}, {_YEARS_PER_WORD})"
         return f"(shiftleft(1L, greatest({count}, 0)) - 1)"
 
+    words = {
+        f"years_{number}": f"{years_before(PERIOD['end_day'], start)}"
+        f" & ~{years_before(PERIOD['start_day'], start)}"
+        for number, start in enumerate(starts)
+    }
     versions = scan_versions(
         read_table(spark, data_dir, "road_objects"),
-        {
-            "years": f"{years_before(PERIOD['end_day'])} & ~{years_before(PERIOD['start_day'])}",
-            "length_m": "coalesce(lokasjon.lengde, 0)",
-        },
+        {**words, "length_m": "coalesce(lokasjon.lengde, 0)"},
         order=HIGHEST_VERSION_FIRST,
-        taken=bits_before("years"),
+        **{f"taken_{word}": bits_before(word) for word in words},
+    )
+    own = ", ".join(f"{word} & ~coalesce(taken_{word}, 0)" for word in words)
+    word, bit = (f"int((year - {first_year}) {by} {_YEARS_PER_WORD})" for by in ("DIV", "%"))
+    counted = versions.selectExpr("type_id", "length_m", f"array({own}) AS years").selectExpr(
+        "*", f"explode(sequence({first_year}, {last_year})) AS year"
+    )
+    return summarise(
+        counted.where(f"bit_get(years[{word}], {bit}) = 1"),
+        ["year", "type_id"],
+        n_objects="count(*)",
+        length_m="sum(length_m)",
     )
-    counted = versions.selectExpr(
-        "type_id",
-        "length_m",
-        "years & ~coalesce(taken, 0) AS years",
-        f"explode(sequence({first_year}, {last_year})) AS year",
-    ).where(f"bit_get(years, year - {first_year}) = 1")
-    return summarise(counted, ["year", "type_id"], n_objects="count(*)", length_m="sum(length_m)")

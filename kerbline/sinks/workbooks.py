@@ -59,12 +59,23 @@ def _cell(value) -> str:
         return f'<c t="b"><v>{value:d}</v></c>'
     if isinstance(value, int | float) and abs(value) < MAX_NUMBER:
         return f"<c><v>{value}</v></c>"
-    if len(text := str(value)) > MAX_CHARACTERS:
-        raise ValueError(f"A cell of {len(text)} characters doesn't fit a workbook; export as csv")
-    coded = _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(text))
+    coded = _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(str(value)))
     return f'<c t="inlineStr"><is><t xml:space="preserve">{coded}</t></is></c>'
 
 
+def _fitted(header: Sequence[str], record: Sequence) -> list:
+    """The record, with what doesn't fit a cell moved to labelled cells after the last column."""
+    cells = list(record)
+    for column, text in enumerate(record):
+        if isinstance(text, str) and 2 * len(text) > MAX_CHARACTERS:
+            # The format counts characters beyond the basic plane twice.
+            size = MAX_CHARACTERS if ord(max(text)) <= 0xFFFF else MAX_CHARACTERS // 2
+            cells[column] = text[:size]
+            for start in range(size, len(text), size):
+                cells += [f"{header[column]} (continued)", text[start : start + size]]
+    return cells
+
+
 def _write_workbook(folder: str, records: Iterable[Sequence]) -> str:
     """Write the records to a new file in the folder, and return its name."""
     files, path = pyarrow.fs.FileSystem.from_uri(folder)
@@ -87,6 +98,9 @@ def _write_workbook(folder: str, records: Iterable[Sequence]) -> str:
 def write_workbooks(rows: DataFrame, path: str, rows_per_file: int) -> None:
     """Write flat rows to a new folder of workbooks, each with the header in its first row.
 
+    A text too long for its cell goes on to the right of the last column, in as many cells as it
+    takes, each after a cell that reads "<column> (continued)".
+
     Only the files that finished tasks report are moved into the folder, so a task that fails or
     runs twice leaves nothing behind.
     """
@@ -95,7 +109,8 @@ def write_workbooks(rows: DataFrame, path: str, rows_per_file: int) -> None:
     folder = attempts.uri(attempts.path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        values = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        records = (_fitted(header, record) for record in values)
         for first in records:
             name = _write_workbook(folder, chain([header, first], islice(records, further_rows)))
             yield pa.record_batch({"name": [name]})

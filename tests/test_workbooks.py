@@ -5,9 +5,6 @@ import zipfile
 from pathlib import Path
 from xml.etree import ElementTree
 
-import pytest
-from pyspark.errors import PythonException
-
 from kerbline.plans.exports import local_roads_export
 from kerbline.session import ROWS_PER_TASK
 from kerbline.sinks.formats import write_export
@@ -47,10 +44,16 @@ def test_cells_survive_and_a_long_table_takes_several_workbooks(spark, tmp_path,
     ]
 
 
-def test_a_text_too_long_for_a_cell_fails_instead_of_being_cut(spark, out):
-    with pytest.raises(PythonException, match="export as csv"):
-        write_export(spark.sql("SELECT repeat('x', 40000) AS text"), str(out), "xlsx")
-    assert not list(out.glob("part-*"))
+def test_a_text_too_long_for_a_cell_is_continued_without_loss(spark, out):
+    line = f"LINESTRING Z ({', '.join(f'{250_000 + n}.25 6691541.55 159.8' for n in range(3000))})"
+    note = "😀" * 20_000
+    write_export(spark.createDataFrame([(line, note, 1)], ["wkt", "note", "n"]), str(out), "xlsx")
+    ((header, row),) = sheets(out)
+    cells = dict(zip(header, row, strict=False))
+    for label, text in zip(row[3::2], row[4::2], strict=True):
+        cells[label.removesuffix(" (continued)")] += text
+    assert cells == {"wkt": line, "note": note, "n": 1}
+    assert max(len(str(cell).encode("utf-16-le")) for cell in row) == 2 * 32_767
 
 
 def test_a_job_without_rows_exports_the_header(spark, tables, out):
