@@ -3,9 +3,14 @@
 Each merge publishes one numbered folder with just the rows that changed; readers take the latest
 row per key. A merge that stops publishes nothing, so the table is always readable. One job at a
 time may write to a table.
+
+Rows are spread over a fixed number of parts by a hash of their key. A merge reads only the parts
+that its keys fall into, and a part is compacted only when it has itself gathered many folders. Each
+folder's report lists the folders that make up every part from then on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,78 +19,118 @@ from pyspark.sql.types import StructType
 from kerbline.filesystem import FileSystem
 from kerbline.functions.sql import Sql, all_of
 from kerbline.operators.frames import first_per_key
-from kerbline.sinks.outputs import publish
+from kerbline.sinks.outputs import publish, read_report
 
-# Once this many folders have to be read together, the next commit also writes a full snapshot.
+# The number of parts of a new table; by default one per core of the cluster.
+STORE_PARTS = "spark.kerbline.storeParts"
+# Once a part has to be read from this many folders, it is written anew as one.
 SNAPSHOT_EVERY = 32
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """For each part that has rows, the folders that hold them, the oldest first."""
+
+    n_parts: int
+    live: dict[str, list[str]]
+
+
 class KeyedTable:
     """The table at `path`, with the columns of `like` and one row per value of `keys`.
 
     Rows are read with two more columns: `action`, the last thing that happened to them, and
-    `commit_no`, the number of the commit that did it. The action 'deleted' removes a row.
+    `commit_no`, the number of the commit that did it. The action 'deleted' removes a row. A table
+    that is looked up by other columns, which never change for a key, is `split_by` those.
     """
 
-    def __init__(self, path: str, like: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self, path: str, like: DataFrame, keys: Sequence[str], split_by: Sequence[str] | None = None
+    ):
         self.spark = like.sparkSession
         self.path = path
         self.keys = list(keys)
         self.columns = like.columns
         self._schema = StructType([*like.schema]).add("action", "string").add("commit_no", "long")
+        self._split_by = list(split_by or keys)
         self._files = FileSystem(self.spark, path)
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:010d}-{kind}"
-
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The last snapshot and the changes after it, by commit number."""
-        live = {}
-        for name in self._files.names(self.path):
-            number, kind = name.split("-")
-            if before is None or int(number) < before:
-                live = {} if kind == "snapshot" else live
-                live[int(number)] = f"{self.path}/{name}"
-        return live
-
-    def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
+    def _layout(self, before: int | None = None) -> _Layout:
+        last = (self.next_commit() if before is None else before) - 1
+        for number in range(last, -1, -1):
+            for kind in ("snapshot", "changes"):
+                if report := read_report(self.spark, f"{self.path}/{_name(number, kind)}"):
+                    return _Layout(**report)
+        cores = self.spark.sparkContext.defaultParallelism
+        return _Layout(int(self.spark.conf.get(STORE_PARTS, str(cores))), {})
+
+    def _part(self, layout: _Layout) -> Sql:
+        typed = (f"CAST({c} AS {self._schema[c].dataType.simpleString()})" for c in self._split_by)
+        return f"pmod(xxhash64({', '.join(typed)}), {layout.n_parts}) AS part"
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self.path}/{folder}" for folder in folders]):
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(0).select(blanks).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def next_commit(self) -> int:
         """The number of the next commit; 0 for a table that doesn't exist yet."""
-        return max(self._live_folders(), default=-1) + 1
+        return max((int(n.split("-")[0]) for n in self._files.names(self.path)), default=-1) + 1
 
     def changes(self, number: int) -> DataFrame:
         """The rows of one commit, deleted ones included."""
-        return self._scan(self._folder(number, "changes"))
+        return self._scan([_name(number, "changes")])
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a commit.
 
         `among` narrows the result to rows that equal one of its rows in the columns it has.
         """
-        folders = list(self._live_folders(before).values())
-        rows, later = self._scan(*folders[:1]), folders[1:]
-        if among is not None:
-            rows = _match(rows, among, "left_semi")
-        if later:
-            changed = self._scan(*later)
-            if among is not None:
-                changed = _match(changed, among, "left_semi")
+        layout = self._layout(before)
+        live = layout.live
+        if live and among is not None and set(self._split_by) <= set(among.columns):
+            touched = among.selectExpr(self._part(layout)).distinct().collect()
+            live = {part: live[part] for row in touched if (part := f"part={row.part}") in live}
+        return self._latest(live, among)
+
+    def _latest(self, live: dict[str, list[str]], among: DataFrame | None = None) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(folders)
+            return rows if among is None else _match(rows, among, "left_semi")
+
+        rows = scan([f"{names[0]}/{part}" for part, names in live.items()])
+        if later := [f"{name}/{part}" for part, names in live.items() for name in names[1:]]:
+            changed = scan(later)
             untouched = _match(rows, changed.select(self.keys), "left_anti")
             rows = untouched.unionByName(first_per_key(changed, self.keys, "commit_no DESC"))
         return rows.where("action != 'deleted'")
 
+    def retired_folders(self) -> list[str]:
+        """The folders that neither reading nor a repeat of the last commit needs any more."""
+        last = self.next_commit() - 1
+        layouts = (self._layout(last), self._layout(last + 1))
+        needed = {name for layout in layouts for names in layout.live.values() for name in names}
+        old = (name for name in self._files.names(self.path) if name < _name(last - 1, ""))
+        return [f"{self.path}/{name}" for name in old if name not in needed]
+
     def commit(self, number: int, changes: DataFrame, action: Sql = "action") -> None:
         """Publish changed rows, at most one per key. Does nothing if the commit exists."""
         rows = changes.selectExpr(*self.columns, f"{action} AS action", f"{number}L AS commit_no")
-        publish(self.spark, self._folder(number, "changes"), rows.write.parquet)
-        if len(self._live_folders(number + 1)) >= SNAPSHOT_EVERY:
-            whole = self.read(before=number + 1)
-            publish(self.spark, self._folder(number, "snapshot"), whole.write.parquet)
+        layout = self._publish(_name(number, "changes"), rows, self._layout(number))
+        crowded = {part: f for part, f in layout.live.items() if len(f) >= SNAPSHOT_EVERY}
+        if crowded:
+            others = {part: names for part, names in layout.live.items() if part not in crowded}
+            whole = self._latest(crowded)
+            self._publish(_name(number, "snapshot"), whole, _Layout(layout.n_parts, others))
+
+    def _publish(self, name: str, rows: DataFrame, before: _Layout) -> _Layout:
+        def write(path: str) -> dict:
+            split = rows.selectExpr("*", self._part(before)).hint("rebalance", "part")
+            split.write.partitionBy("part").parquet(path)
+            added = {part: [*before.live.get(part, ()), name] for part in self._files.names(path)}
+            return asdict(_Layout(before.n_parts, before.live | added))
+
+        return _Layout(**publish(self.spark, f"{self.path}/{name}", write))
 
     def merge(self, number: int, incoming: DataFrame, action: Sql) -> None:
         """Commit the incoming rows, one per key, for which `action` is not null.
@@ -103,6 +148,10 @@ class KeyedTable:
         self.commit(number, decided.where("action IS NOT NULL"))
 
 
+def _name(number: int, kind: str) -> str:
+    return f"{number:010d}-{kind}"
+
+
 def insert_or_replace_older(*recency: Sql) -> Sql:
     """The merge action that lets a row replace one with lower `recency` fields, nulls lowest."""
     new, old = (

@@ -19,20 +19,22 @@ def stream_changeset_guard(
     A set is 'clean' without repeats. With them, a close or restore set is 'refused', and a remove
     or update set is 'deduplicated'. The stream counts distinct objects and distinct versions
     alike, so only its one row per changed set is joined to the sets, read anew for every batch.
+    Entries whose set isn't there yet are stored without a state. The arrival of a set counts as a
+    change, so it gets its state even if no further entry follows.
     """
     refuses = operation_in(with_rule(Repeats.REFUSE_OBJECT_TWICE))
 
     def with_state(counts: DataFrame) -> DataFrame:
-        sets = read_table(spark, data_dir, "change_sets")
-        n_unique = f"IF({refuses}, n_objects, n_versions)"
-        known = counts.join(sets.where(operation_in((*LIFECYCLE, *UPDATES))), "changeset_id")
-        return known.selectExpr(
+        sets = read_table(spark, data_dir, "change_sets").where(operation_in((*LIFECYCLE, *UPDATES)))
+        joined = counts.where("n_added > 0").join(sets, "changeset_id", "left")
+        n_unique = f"CASE WHEN {refuses} THEN n_objects WHEN NOT ({refuses}) THEN n_versions END"
+        return joined.selectExpr(
             "changeset_id",
             "operation",
             "n_added",
             f"{n_unique} AS n_unique",
             f"CASE WHEN n_added = {n_unique} THEN 'clean' WHEN {refuses} THEN 'refused'"
-            " ELSE 'deduplicated' END AS state",
+            " WHEN operation IS NOT NULL THEN 'deduplicated' END AS state",
         )
 
     with StreamRun(spark, out_dir, "stream_changeset_guard", every) as run:
@@ -41,15 +43,16 @@ def stream_changeset_guard(
             "changeset_id", "object_id", "explode(array(versjon, NULL)) AS versjon"
         )
         novelties = first_arrivals(named, named.columns)
+        new_sets = run.read(data_dir, "change_sets").select("changeset_id")
         counts = summarise(
-            union([entries.select("changeset_id", "entry_id"), novelties]),
+            union([entries.select("changeset_id", "entry_id"), novelties, new_sets]),
             ["changeset_id"],
             n_added="count(entry_id)",
             n_versions="count(versjon)",
             n_objects="count(object_id) - count(versjon)",
         )
         guarded = run.upsert("sets", counts, ["changeset_id"], with_state)
-    return guarded.read().select(guarded.columns)
+    return guarded.read().where("state IS NOT NULL").select(guarded.columns)
 
 
 def stream_submission_starts(
@@ -77,9 +80,8 @@ def stream_submission_starts(
             .where(successes)
             .selectExpr(*answer[:3], "stage = 'register' AS registers")
         )
-        stored = run.table(
-            "answers", arriving.selectExpr("*", "received_at AS started_at"), ["response_id"]
-        )
+        like = arriving.selectExpr("*", "received_at AS started_at")
+        stored = run.table("answers", like, ["response_id"], split_by=["request_id"])
 
         def pair(batch: DataFrame, number: int) -> None:
             known = stored.read(before=number, among=batch.select("request_id").distinct())

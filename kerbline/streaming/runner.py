@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,8 +15,6 @@ from kerbline.sources.tables import stream_table
 
 FILES_PER_BATCH = "spark.kerbline.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
-# Stateful queries aren't replanned adaptively, so a hot key is salted into this many.
-_SALTS = 32
 
 # State outgrows the heap at scale. These apply unless the session has made its own choice.
 _STATE_ON_DISK = {
@@ -29,11 +28,17 @@ _STATE_ON_DISK = {
 def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of each key that ever arrives in a stream.
 
-    Streaming deduplication combines nothing before its shuffle. A salted first step therefore
-    thins out a flood of copies in many tasks, before the few that remain meet in one.
+    Streaming deduplication combines nothing before its shuffle. So each task first drops the
+    copies within every batch of its own rows, which needs no state and thins out a flood.
     """
-    salted = rows.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
+
+    def thin_out(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
 
 
 class StreamRun:
@@ -62,9 +67,11 @@ class StreamRun:
         files = int(self.spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH)))
         return stream_table(self.spark, data_dir, name, files)
 
-    def table(self, name: str, like: DataFrame, keys: list[str]) -> KeyedTable:
+    def table(
+        self, name: str, like: DataFrame, keys: list[str], split_by: list[str] | None = None
+    ) -> KeyedTable:
         """A keyed table in the job's folder."""
-        return KeyedTable(f"{self.folder}/{name}", like, keys)
+        return KeyedTable(f"{self.folder}/{name}", like, keys, split_by)
 
     def append(self, name: str, rows: DataFrame) -> str:
         """Append the rows to a Parquet table, exactly once, and return its path."""

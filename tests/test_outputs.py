@@ -106,7 +106,8 @@ def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, out):
     assert (table.next_commit(), contents(table)) == (1, {1: 5})
 
 
-def test_snapshots_bound_the_folders_that_a_read_needs(spark, out, monkeypatch):
+def test_snapshots_bound_the_folders_that_a_read_needs(spark, out, monkeypatch, configure):
+    configure({keyed_table.STORE_PARTS: 1})
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
     table = KeyedTable(str(out), keyed_rows(spark), ["key"])
     for number in range(6):
@@ -115,3 +116,19 @@ def test_snapshots_bound_the_folders_that_a_read_needs(spark, out, monkeypatch):
     assert contents(table) == {1: 5, 2: 2, 3: 3}
     assert contents(table, before=4) == {0: 0, 1: 1, 2: 2, 3: 3}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    retired = [Path(folder).name[9:] for folder in table.retired_folders()]
+    assert retired == ["0-changes", "1-changes", "2-changes", "2-snapshot", "3-changes"]
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_part(spark, out, monkeypatch, configure):
+    configure({keyed_table.STORE_PARTS: 10})
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    table = KeyedTable(str(out), keyed_rows(spark), ["key"])
+    table.commit(0, spark.range(500).selectExpr("id AS key", "0L AS age"), "'inserted'")
+    configure({keyed_table.STORE_PARTS: 3})
+    for number in (1, 2):
+        table.merge(number, keyed_rows(spark, (7, number)), insert_or_replace_older("age"))
+    one_key = table.read(among=spark.sql("SELECT 7 AS key"))
+    (file,) = map(Path, one_key.inputFiles())
+    assert [part.name for part in out.glob("*-snapshot/part=*")] == [file.parent.name]
+    assert contents(table) == dict.fromkeys(range(500), 0) | {7: 2}

@@ -104,3 +104,14 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, tables):
     before = spark.conf.getAll
     assert downloads.stream_download_health(spark, tables()).isEmpty()
     assert spark.conf.getAll == before
+
+
+def test_a_set_that_lands_after_its_entries_gets_its_state(spark, tables, out):
+    entries = [entry(1, 1, 7), entry(2, 2, 7), entry(3, 2, 7, versjon=2)]
+    data_dir = tables(change_sets=[change_set(1, "Lukk")], change_entries=entries)
+    clean, refused = (1, "Lukk", 1, 1, "clean"), (2, "Lukk", 2, 1, "refused")
+    assert changesets.stream_changeset_guard(spark, data_dir, str(out)).collect() == [clean]
+    tables(change_sets=[change_set(2, "Lukk"), change_set(3, "Lukk")])
+    for folder in (str(out), None):
+        found = changesets.stream_changeset_guard(spark, data_dir, folder).collect()
+        assert sorted(found) == [clean, refused]
