@@ -9,8 +9,9 @@ from kerbline.functions.edges import fold_back, proper_edges, touch
 from kerbline.functions.lines import closed_ring, end_gap, ring_area
 from kerbline.functions.sql import Sql, literal
 from kerbline.functions.wkt import parse_line, polygon_wkt, vertex_count
-from kerbline.operators.frames import on_all_cores, summarise, with_computed
+from kerbline.operators.frames import first_per_key, on_all_cores, summarise, with_computed
 from kerbline.operators.grid import CELL, cells_along
+from kerbline.scratch import stage
 
 DEFAULT_RING_THRESHOLD = 1.0
 MIN_RING_VERTICES = 4
@@ -36,21 +37,25 @@ def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
     """Add is_closed, n_segments, n_contacts and is_simple to rows of `parse_lines`.
 
     Edges without length don't count. A contact is a pair of edges that share a point or, if they
-    are neighbours, more than one. `key` identifies a row.
+    are neighbours, more than one. Rows with one `key` must be copies, and may come out as one row
+    or several. The few long lines are parsed once, into a table of their own.
     """
-    edged = with_computed(lines, "_edges", proper_edges(line)).selectExpr(
-        "*", f"{end_gap(line)} = 0 AS is_closed", "array_size(_edges) AS n_segments"
-    )
-    # The hint is known before parsing, so each branch parses only its own lines.
-    short = edged.where(f"size_hint <= {SHORT_LINE}")
-    long = edged.where(f"size_hint > {SHORT_LINE} AND {key} IS NOT NULL")
+
+    def with_edges(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, "_edges", proper_edges(line)).selectExpr(
+            "*", f"{end_gap(line)} = 0 AS is_closed", "array_size(_edges) AS n_segments"
+        )
 
     later = "slice(_edges, _i + 2, n_segments)"
     hits = f"size(filter({later}, (_b, _j) -> {_is_contact('_a', '_b', '_j + 1')}))"
     in_row = f"aggregate(transform(_edges, (_a, _i) -> {hits}), 0L, (_sum, _n) -> _sum + _n)"
-    counted = with_computed(short, "n_contacts", in_row).unionByName(
-        long.join(_contacts_by_grid(long, key), key, "left")
-    )
+    # The hint is known before parsing, so each branch parses only its own lines.
+    short = with_edges(lines.where(f"size_hint <= {SHORT_LINE}"))
+    counted = with_computed(short, "n_contacts", in_row)
+    staged = stage(first_per_key(lines.where(f"size_hint > {SHORT_LINE}"), [key], key))
+    if staged.count:
+        long = with_edges(staged.rows)
+        counted = counted.unionByName(long.join(_contacts_by_grid(long, key), key, "left"))
     return counted.selectExpr(
         *lines.columns,
         "is_closed",

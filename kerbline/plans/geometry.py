@@ -22,13 +22,14 @@ from kerbline.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(read_table(spark, data_dir, "survey_lines").distinct())
+def _survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines with their copies. Jobs drop those last, when little is left to shuffle."""
+    return parse_lines(read_table(spark, data_dir, "survey_lines"))
 
 
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text is a line, and if so its vertices, length, end gap and bounding box."""
-    measures = parse_lines(read_table(spark, data_dir, "survey_lines")).selectExpr(
+    measures = _survey_lines(spark, data_dir).selectExpr(
         "geom_id",
         "line IS NOT NULL AS is_line",
         "IF(line IS NULL, NULL, line[0].z IS NOT NULL) AS has_z",
@@ -37,7 +38,6 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{lines.end_gap('line')} AS end_gap_m",
         *(f"array_{end}(line.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
     )
-    # Copies are dropped last, so the shuffle moves a few numbers per line and not its text.
     return measures.distinct()
 
 
@@ -55,7 +55,7 @@ def lines_to_points(
 
     Unknown methods and texts that aren't lines give null coordinates, and both are logged.
     """
-    points = parse_lines(read_table(spark, data_dir, "survey_lines")).selectExpr(
+    points = _survey_lines(spark, data_dir).selectExpr(
         "geom_id",
         "line IS NULL AS failed",
         f"array({', '.join(map(_point_by, methods))}) AS points",
@@ -83,16 +83,15 @@ def lines_to_polygons(
 
     `status` is 'ok', or says why not: 'not_line', 'endpoints_too_far' or 'not_valid'.
     """
-    rings = close_rings(_distinct_lines(spark, data_dir), "geom_id", ring_threshold)
-    return rings.select("geom_id", "status", "n_points", "area", "polygon_wkt")
+    rings = close_rings(_survey_lines(spark, data_dir), "geom_id", ring_threshold)
+    return rings.select("geom_id", "status", "n_points", "area", "polygon_wkt").distinct()
 
 
 def line_simplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each line, as given, crosses, touches or doubles back on itself."""
-    parsed = _distinct_lines(spark, data_dir).where("line IS NOT NULL")
-    return with_contacts(parsed, "geom_id", "line").select(
-        "geom_id", "is_closed", "n_segments", "n_contacts", "is_simple"
-    )
+    parsed = _survey_lines(spark, data_dir).where("line IS NOT NULL")
+    tested = with_contacts(parsed, "geom_id", "line")
+    return tested.select("geom_id", "is_closed", "n_segments", "n_contacts", "is_simple").distinct()
 
 
 def ring_threshold_sweep(
@@ -102,9 +101,9 @@ def ring_threshold_sweep(
 
     A ring doesn't depend on the threshold that lets it close, so each is tested only once.
     """
-    parsed = _distinct_lines(spark, data_dir).where("line IS NOT NULL")
+    parsed = _survey_lines(spark, data_dir).where("line IS NOT NULL")
     rings = close_rings(parsed, "geom_id", max(thresholds)).selectExpr(
-        f"{lines.end_gap('line')} AS gap", "status = 'ok' AS valid"
+        "geom_id", f"{lines.end_gap('line')} AS gap", "status = 'ok' AS valid"
     )
     counts = ", ".join(
         f"""struct({limit} AS threshold,
@@ -113,7 +112,7 @@ def ring_threshold_sweep(
                    count_if(gap <= {limit} AND valid) AS n_ok)"""
         for limit in (literal(float(threshold)) for threshold in thresholds)
     )
-    return summarise(rings, [], counts=f"array({counts})").selectExpr("inline(counts)")
+    return summarise(rings.distinct(), [], counts=f"array({counts})").selectExpr("inline(counts)")
 
 
 def _map_point(wkt: Sql) -> Sql:
