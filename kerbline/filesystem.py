@@ -38,14 +38,8 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def retype_text_files(self, folder: str, extension: str) -> None:
-        """Give what Spark's text writer put in a folder, all named `.txt`, its true extension."""
-        for name in self.names(folder):
-            path = f"{folder}/{name}"
-            if name.endswith(".txt"):
-                self.rename(path, f"{path.removesuffix('.txt')}.{extension}")
-            elif "=" in name:
-                self.retype_text_files(path, extension)
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

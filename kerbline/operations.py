@@ -7,6 +7,8 @@ from enum import Enum, auto
 from kerbline.functions.sql import Sql, literals
 
 YES, NO = "JA", "NEI"
+# The key under which an entry names its object, unless the caller asks for another.
+ID_KEY = "objektId"
 
 
 class Repeats(Enum):
@@ -70,3 +72,10 @@ def operation_key(operations: Iterable[Operation]) -> Sql:
 def yes_or_no(flag: Sql) -> Sql:
     """A flag as the service spells it; null is no."""
     return f"IF({flag}, '{YES}', '{NO}')"
+
+
+def checked_id_key(key: str) -> str:
+    """The key, if it is a plain word that can stand in a document as it is."""
+    if not key.isidentifier():
+        raise ValueError(f"{key!r} can't be the key of an entry's object id")
+    return key

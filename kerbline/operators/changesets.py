@@ -8,9 +8,11 @@ from kerbline.functions.json_text import json_scalar
 from kerbline.functions.sql import Sql, literal
 from kerbline.operations import (
     CLOSE,
+    ID_KEY,
     UPDATES,
     Operation,
     Repeats,
+    checked_id_key,
     operation_in,
     operation_key,
     with_rule,
@@ -93,7 +95,7 @@ def number_entries(entries: DataFrame, split: bool | None = None) -> DataFrame:
     return counted.selectExpr(*entries.columns, "_number - 1 AS pos")
 
 
-def _entry_json(operation: Operation) -> Sql:
+def _entry_json(operation: Operation, id_key: str) -> Sql:
     members = []
     if operation is CLOSE:
         members.append(_member("lukkedato", json_scalar("lukkedato")))
@@ -104,7 +106,7 @@ def _entry_json(operation: Operation) -> Sql:
         members += [_member(part, f"translate({part}, '\\r\\n', '  ')") for part in UPDATE_PARTS]
     members += [
         _member("typeId", "type_id"),
-        _member("objektId", "object_id"),
+        _member(checked_id_key(id_key), "object_id"),
         _member("versjon", "versjon"),
     ]
     return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
@@ -123,7 +125,9 @@ def _document_json(operations: Sequence[Operation], entries_json: Sql) -> Sql:
     )
 
 
-def documents(numbered: DataFrame, operations: Sequence[Operation], size: int) -> DataFrame:
+def documents(
+    numbered: DataFrame, operations: Sequence[Operation], size: int, id_key: str = ID_KEY
+) -> DataFrame:
     """Cut each set into documents of at most `size` entries, which bounds every group.
 
     Takes the rows of `number_entries` with a `datakatalogversjon`; returns changeset_id, doc_no,
@@ -131,7 +135,7 @@ def documents(numbered: DataFrame, operations: Sequence[Operation], size: int) -
     """
     if size < 1:
         raise ValueError("A document must have room for at least one entry")
-    entry = " ".join(f"WHEN {literal(op.name)} THEN {_entry_json(op)}" for op in operations)
+    entry = " ".join(f"WHEN '{op.name}' THEN {_entry_json(op, id_key)}" for op in operations)
     keys = ["changeset_id", "operation", "datakatalogversjon"]
     rendered = numbered.selectExpr(
         *keys, f"int(pos div {size}) AS doc_no", "pos", f"CASE operation {entry} END AS entry"

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
-from kerbline.functions.csv_text import cell_text
 from kerbline.functions.lists import (
     any_has,
     attribute_value,
@@ -194,31 +193,37 @@ def type_layouts(catalogue: DataFrame, groups: ColumnGroups = ALL_GROUPS) -> Dat
     )
 
 
-def feature_cells(objects: DataFrame, groups: ColumnGroups = ALL_GROUPS) -> Sql:
-    """The array of an object's cell texts, for rows that also carry their type's `layout`."""
-
-    def fixed(columns: Sequence[FeatureColumn]) -> Sql:
-        fields = objects.selectExpr(*(column.value for column in columns)).schema
-        cells = (cell_text(c.value, f.dataType) for c, f in zip(columns, fields, strict=True))
-        return f"array({', '.join(cells)})"
+def feature_cells(groups: ColumnGroups = ALL_GROUPS) -> dict[str, Sql]:
+    """An object's cells in the same columns for every type, for rows that carry their `layout`.
 
+    The attribute and relation cells, whose number differs by type, are held in two lists.
+    """
     quality = ", ".join(f"_found.{field}" for field in QUALITY_COLUMNS.values())
     attribute_cells = let(
         "_found",
         first_match("_ids", "_item.id", "egenskaper"),
         f"IF(_item.measured, array(_found.verdi, {quality}), array(_found.verdi))",
     )
-    parts = [
-        fixed(BASE_COLUMNS),
-        let(
-            "_ids",
-            "egenskaper.id",
-            f"flatten(transform(layout.attribute, _item -> {attribute_cells}))",
-        ),
-        *(
-            f"transform(layout.{kind}, _type -> to_json({related_of_type(source, '_type')}))"
-            for kind, source in RELATION_LISTS.items()
-        ),
-        fixed(_trailing_columns(groups)),
+    per_attribute = f"flatten(transform(layout.attribute, _item -> {attribute_cells}))"
+    related = (
+        f"transform(layout.{kind}, _type -> {related_of_type(source, '_type')})"
+        for kind, source in RELATION_LISTS.items()
+    )
+    return {
+        **{column.header: column.value for column in (*BASE_COLUMNS, *_trailing_columns(groups))},
+        "attributes": let("_ids", "egenskaper.id", per_attribute),
+        "relations": f"concat({', '.join(related)})",
+    }
+
+
+def spread_cells(header: list[str], n_relations: int, groups: ColumnGroups) -> list[Sql]:
+    """The value for each header of one type, from the columns of `feature_cells`."""
+    first = [identifier(column.header) for column in BASE_COLUMNS]
+    last = [identifier(column.header) for column in _trailing_columns(groups)]
+    n_attributes = len(header) - len(first) - len(last) - n_relations
+    return [
+        *first,
+        *(f"attributes[{place}]" for place in range(n_attributes)),
+        *(f"relations[{place}]" for place in range(n_relations)),
+        *last,
     ]
-    return f"concat({', '.join(parts)})"

@@ -7,6 +7,7 @@
 - `veglenketype`, `detaljniva` (segments): comma-separated link types and levels of detail.
 """
 
+import logging
 import re
 from collections.abc import Collection
 
@@ -15,17 +16,14 @@ from pyspark.sql import DataFrame
 from kerbline.functions.dates import DAY_PATTERN, day_literal, in_force, valid_date
 from kerbline.functions.lists import first_match
 from kerbline.functions.sql import Sql, aliased, all_of, literal, literals, matches
+from kerbline.operators.frames import first_per_key
 from kerbline.operators.ordered import total
 from kerbline.operators.skew import lookup
-from kerbline.operators.versions import (
-    HIGHEST_VERSION_FIRST,
-    PERIOD,
-    scan_versions,
-    whole_current_rows,
-    whole_standing_rows,
-)
+from kerbline.operators.versions import HIGHEST_VERSION_FIRST, PERIOD, scan_versions, standing_rows
 from kerbline.schemas import OBJECT_SECTIONS
 
+log = logging.getLogger(__name__)
+
 _ROAD_TOKEN = "([A-Z])([A-Z]?)([0-9]*)"
 _NUMBERS = "[0-9]++(?:,[0-9]++)*+"
 _FORMS = {
@@ -116,17 +114,31 @@ def select_objects(
     """Answer one request for objects of one type, or of any, from stored deliveries.
 
     Only an object's highest version of that type is tested, unless the request asks for all
-    versions or for a day.
+    versions or for a day. The deliveries are ranked on a few numbers, all types together, since a
+    delivery may be replaced by one of another type. Whole rows are read only where the request's
+    conditions hold.
     """
-    condition = object_condition(**parameters)
-    rows = whole_standing_rows(objects)
-    if type_id is not None:
-        rows = rows.where(f"type_id = {int(type_id)}")
-    if parameters.get("alle_versjoner") != "true" and not parameters.get("tidspunkt"):
-        rows = whole_current_rows(rows)
-    rows = rows.where(condition)
-    wanted = (parameters.get("inkluder") or ALL_SECTIONS).split(",")
-    return rows if ALL_SECTIONS in wanted else rows.drop(*(OBJECT_SECTIONS.keys() - set(wanted)))
+    of_type = "true" if type_id is None else f"type_id = {int(type_id)}"
+    matching = objects.where(of_type).where(object_condition(**parameters))
+    winners = standing_rows(objects).where(of_type)
+    if not asks_for_history(parameters):
+        winners = first_per_key(winners, ["object_id"], "versjon DESC")
+    return included_sections(matching, parameters).join(winners, "row_id", "left_semi")
+
+
+def asks_for_history(parameters: dict[str, str | None]) -> bool:
+    """Whether a request reaches beyond each object's highest version."""
+    return parameters.get("alle_versjoner") == "true" or bool(parameters.get("tidspunkt"))
+
+
+def included_sections(objects: DataFrame, parameters: dict[str, str | None]) -> DataFrame:
+    """Drop the sections that a request leaves out, but never `metadata`, which names the version."""
+    wanted = set((parameters.get("inkluder") or ALL_SECTIONS).split(","))
+    if unknown := wanted - {ALL_SECTIONS, *OBJECT_SECTIONS}:
+        log.warning("Unknown sections %s; choose from %s", sorted(unknown), list(OBJECT_SECTIONS))
+    if ALL_SECTIONS in wanted:
+        return objects
+    return objects.drop(*(OBJECT_SECTIONS.keys() - wanted - {"metadata"}))
 
 
 def parse_saved_requests(requests: DataFrame) -> DataFrame:

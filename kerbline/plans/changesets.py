@@ -2,7 +2,7 @@
 
 The jobs that save sets write the table `entries`, and the same entries in the same order as JSON
 documents of at most `document_size` entries (see `sinks.documents`). A document carries the
-catalogue version that held when its set was created.
+catalogue version that held when its set was created, and names its objects under `id_key`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from kerbline.functions.json_text import is_json_container
 from kerbline.functions.sql import all_of, literal
 from kerbline.operations import (
     CLOSE,
+    ID_KEY,
     LIFECYCLE,
     OPERATIONS,
     REMOVE,
@@ -50,6 +51,7 @@ def save_changesets(
     strict: bool = False,
     document_size: int = DEFAULT_DOCUMENT_SIZE,
     file_per_document: bool = False,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Check and save the change sets of the given operations; return the saved entries.
 
@@ -64,7 +66,7 @@ def save_changesets(
     if strict:
         changesets.require_no_duplicates(changesets.duplicate_errors(sets, entries))
 
-    layout = {"document_size": document_size, "file_per_document": file_per_document}
+    layout = _layout(document_size, file_per_document, id_key)
     output = Output(out_dir, "save_changesets", tables, operations=operations, **layout)
     refused = None
     if with_rule(Repeats.REFUSE_OBJECT_TWICE, chosen):
@@ -79,16 +81,20 @@ def save_changesets(
 
     numbered = changesets.number_entries(accepted, has_large_group(entries, ["changeset_id"]))
     saved = output.table("entries", numbered)
-    documents = changesets.documents(saved, chosen, document_size)
+    documents = changesets.documents(saved, chosen, document_size, id_key)
     empty = changesets.empty_documents(sets, entries, chosen)
     publish_documents(output, documents.union(empty), file_per_document)
     return saved
 
 
+def _layout(document_size: int, file_per_document: bool, id_key: str) -> dict:
+    return dict(document_size=document_size, file_per_document=file_per_document, id_key=id_key)
+
+
 def _save_lifecycle(
-    operation: Operation, spark: SparkSession, data_dir: str, out_dir: str | None, strict: bool
+    operation: Operation, spark: SparkSession, data_dir: str, out_dir: str | None, **options
 ) -> DataFrame:
-    saved = save_changesets(spark, data_dir, out_dir, operations=(operation.name,), strict=strict)
+    saved = save_changesets(spark, data_dir, out_dir, operations=(operation.name,), **options)
     return saved.selectExpr(
         "changeset_id",
         "pos",
@@ -102,28 +108,62 @@ def _save_lifecycle(
 
 
 def close_changesets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+    file_per_document: bool = False,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Save the sets that close objects, refusing any that names an object twice."""
-    return _save_lifecycle(CLOSE, spark, data_dir, out_dir, strict)
+    layout = _layout(document_size, file_per_document, id_key)
+    return _save_lifecycle(CLOSE, spark, data_dir, out_dir, strict=strict, **layout)
 
 
 def restore_changesets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+    file_per_document: bool = False,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Save the sets that restore closed objects, refusing any that names an object twice."""
-    return _save_lifecycle(RESTORE, spark, data_dir, out_dir, strict)
+    layout = _layout(document_size, file_per_document, id_key)
+    return _save_lifecycle(RESTORE, spark, data_dir, out_dir, strict=strict, **layout)
 
 
-def remove_changesets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def remove_changesets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+    file_per_document: bool = False,
+    id_key: str = ID_KEY,
+) -> DataFrame:
     """Save the sets that remove object versions; of repeated entries the first wins."""
-    return _save_lifecycle(REMOVE, spark, data_dir, out_dir, strict=False)
+    layout = _layout(document_size, file_per_document, id_key)
+    return _save_lifecycle(REMOVE, spark, data_dir, out_dir, **layout)
 
 
-def update_changesets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_changesets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+    file_per_document: bool = False,
+    id_key: str = ID_KEY,
+) -> DataFrame:
     """Save the full and partial update sets; return their entries with whether each was saved."""
-    folder = job_folder(spark, out_dir, "update_changesets")
-    saved = save_changesets(spark, data_dir, folder, operations=tuple(op.name for op in UPDATES))
+    layout = _layout(document_size, file_per_document, id_key)
+    folder, names = job_folder(spark, out_dir, "update_changesets"), [op.name for op in UPDATES]
+    saved = save_changesets(spark, data_dir, folder, operations=tuple(names), **layout)
     # Entries that were set aside have no place in a document, so their `pos` reads as null.
     not_saved = spark.read.schema(saved.schema).parquet(f"{folder}/not_saved")
     return saved.union(not_saved).selectExpr(
@@ -169,9 +209,7 @@ def changeset_documents(
     )
     filled = changesets.documents(numbered, operations, document_size)
     empty = changesets.empty_documents(sets, entries, operations)
-    documents = output.table("documents", filled.union(empty))
-    publish_documents(output, documents, file_per_document)
-    return documents
+    return publish_documents(output, filled.union(empty), file_per_document)
 
 
 def changeset_duplicate_errors(

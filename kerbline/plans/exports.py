@@ -2,21 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.json_text import mark_fractions
 from kerbline.functions.lists import first_match
 from kerbline.functions.roads import is_drivable
 from kerbline.functions.sql import Sql, literal
 from kerbline.object_types import NOTE_ATTRIBUTE
+from kerbline.operators.field_paths import field_values
 from kerbline.operators.flatten import flatten, with_plain_names
 from kerbline.operators.frames import union
 from kerbline.operators.requests import segment_condition
 from kerbline.operators.segments import CATEGORY, ROAD_NUMBER, distinct_segments
 from kerbline.schemas import SEGMENT
+from kerbline.scratch import stage
 from kerbline.sinks.exports import publish_download, publish_export
 from kerbline.sinks.formats import nested_as_json, read_export
 from kerbline.sinks.outputs import Output
 from kerbline.sources.pages import elements, pages, read_responses
 from kerbline.sources.tables import read_table
 
+# The most columns that a spreadsheet takes; it also bounds what the driver holds of the paths.
+_MAX_COLUMNS = 16_384
+
 
 def flat_objects_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, file_format: str = "csv"
@@ -28,6 +34,42 @@ def flat_objects_export(
     return with_plain_names(nested_as_json(flat)).drop("fetched_at", "type_id")
 
 
+def page_objects_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    type_id: int | None = None,
+    keep_terminal: bool = True,
+    page_files: str | None = None,
+    file_format: str = "csv",
+) -> DataFrame:
+    """Export the objects on landed pages with every field that they hold, declared or not.
+
+    The file has a column for each dotted path that any object has, in alphabetical order, with
+    lists as JSON. Returns the same cells in long form: page_id, pos, type_id, path and value.
+    """
+    responses = read_responses(spark, data_dir, "object_pages", page_files, type_id)
+    output = Output(
+        out_dir, "page_objects_export", [responses], type_id=type_id, keep_terminal=keep_terminal
+    )
+    chosen = responses if type_id is None else responses.where(f"type_id = {int(type_id)}")
+    marked = chosen.selectExpr("* EXCEPT (body)", f"{mark_fractions('body')} AS body")
+    used = pages(marked, "string").where(f"returnert > 0 AND ({keep_terminal} OR NOT terminal)")
+    objects = field_values(
+        used.selectExpr("page_id", "type_id", "posexplode(elements) AS (pos, element)")
+    )
+    cells = objects.selectExpr("page_id", "pos", "type_id", "inline(fields)")
+    paths = sorted(row.path for row in cells.select("path").distinct().take(_MAX_COLUMNS + 1))
+    if len(paths) > _MAX_COLUMNS:
+        raise ValueError(f"The objects have over {_MAX_COLUMNS} paths; export one type at a time")
+    header = paths or ["id"]
+    listed = objects.selectExpr("fields.path AS paths", "fields.value AS texts")
+    wide = listed.selectExpr(*(first_match("paths", literal(path), "texts") for path in header))
+    publish_export(output, "objects", wide.toDF(*header), file_format)
+    return cells
+
+
 def road_network_export(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +110,7 @@ def road_network_export(
     def to_table(landed: DataFrame) -> DataFrame:
         return flatten(segments(landed).drop("page_id", "pos"))
 
-    landed = pages(responses, SEGMENT)
+    landed = stage(pages(responses, SEGMENT)).rows
     publish_download(output, "road_network", landed, to_table, keep_terminal, file_format)
     plain = [name for name, kind in SEGMENT.items() if not kind.startswith("struct")]
     return segments(landed).selectExpr(

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.csv_text import record_text
 from kerbline.functions.lists import attribute_value
-from kerbline.functions.sql import identifier
+from kerbline.functions.sql import aliased, identifier
 from kerbline.object_types import RETAINING_EDGE
 from kerbline.operators.catalogue import COLUMN_PREFIX, GEOMETRY_MARK
 from kerbline.operators.features import (
@@ -13,20 +12,28 @@ from kerbline.operators.features import (
     ColumnGroups,
     feature_cells,
     feature_table,
+    spread_cells,
     type_labels,
     type_layouts,
 )
 from kerbline.operators.flatten import with_plain_names
-from kerbline.operators.frames import summarise
-from kerbline.operators.requests import parse_request, select_objects
+from kerbline.operators.frames import first_per_key, summarise
+from kerbline.operators.requests import (
+    asks_for_history,
+    included_sections,
+    object_condition,
+    parse_request,
+    select_objects,
+)
 from kerbline.operators.skew import lookup
 from kerbline.operators.versions import current_rows, whole_current_rows
 from kerbline.schemas import OBJECT
 from kerbline.scratch import stage
 from kerbline.sinks.exports import publish_download, publish_export
+from kerbline.sinks.formats import TEXT_FORMATS, is_nested, resolve_format
 from kerbline.sinks.outputs import Output
 from kerbline.sinks.typed_files import publish_per_type
-from kerbline.sources.pages import elements, pages, read_responses
+from kerbline.sources.pages import LATEST_ELEMENT, elements, pages, read_responses
 from kerbline.sources.tables import read_catalogue, read_table, read_tables
 
 # Readers of the retaining-edge digest get these catalogue columns whatever the catalogue says.
@@ -51,6 +58,7 @@ def feature_table_export(
     out_dir: str | None = None,
     *,
     type_id: int = RETAINING_EDGE,
+    request: str | None = None,
     attributes: bool = True,
     quality: bool = True,
     relations: bool = True,
@@ -68,7 +76,12 @@ def feature_table_export(
     otherwise; its report says how much that was. Folders of JSON files can stand in for either
     table. Returns the exported rows, keyed by page_id and pos, with the most used columns under
     short names.
+
+    A `request` such as 'fylke=50&inkluder=egenskaper' narrows the export as it would have narrowed
+    the download (see `operators.requests`).
     """
+    parameters = parse_request(request)
+    wanted = object_condition(**parameters)
     responses = read_responses(spark, data_dir, "object_pages", page_files, type_id)
     catalogue = read_catalogue(spark, data_dir, catalogue_files)
     groups = ColumnGroups(attributes, quality, relations, road_reference, geometry)
@@ -77,16 +90,20 @@ def feature_table_export(
         "feature_table_export",
         [responses, catalogue],
         type_id=type_id,
+        request=request,
         groups=groups,
         keep_terminal=keep_terminal,
     )
     labels = type_labels(catalogue, type_id)
 
     def to_table(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        objects = elements(landed, "page_id", keep_terminal=keep_terminal)
-        return feature_table(objects, labels, groups, keep)
+        objects = elements(landed, "page_id", "fetched_at", keep_terminal=keep_terminal)
+        if parameters and not asks_for_history(parameters):
+            objects = first_per_key(objects, ["id"], f"metadata.versjon DESC, {LATEST_ELEMENT}")
+        chosen = included_sections(objects.where(wanted), parameters)
+        return feature_table(chosen, labels, groups, keep)
 
-    landed = pages(responses.where(f"type_id = {int(type_id)}"), OBJECT)
+    landed = stage(pages(responses.where(f"type_id = {int(type_id)}"), OBJECT)).rows
     publish_download(output, f"features_{type_id}", landed, to_table, keep_terminal, file_format)
     return _digest(to_table(landed, ("page_id", "pos")), labels, type_id)
 
@@ -134,7 +151,7 @@ def requested_feature_table(
     output = Output(
         out_dir, "requested_feature_table", [objects, catalogue], type_id=type_id, request=request
     )
-    table = feature_table(chosen, type_labels(catalogue, type_id))
+    table = stage(feature_table(chosen, type_labels(catalogue, type_id))).rows
     publish_export(output, f"features_{type_id}", table, file_format)
     return with_plain_names(table.withColumnRenamed("objektId", "object_id"))
 
@@ -149,39 +166,53 @@ def feature_tables_all_types(
     relations: bool = True,
     road_reference: bool = True,
     geometry: bool = True,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Export the current objects of every type, each type as a feature table of its own.
 
     Writes `features/type_id=N`; a rerun writes only the types that are still missing. Objects of
     types that the catalogue lacks are listed in `uncatalogued`. Returns, per exported type, the
     number of rows, the number of attribute cells with a value, and the header.
+
+    Deliveries are ranked once, on a few numbers, and only the current ones are pivoted.
     """
     objects, catalogue = read_tables(spark, data_dir, "road_objects", "catalogue_types")
     groups = ColumnGroups(attributes, quality, relations, road_reference, geometry)
-    output = Output(out_dir, "feature_tables_all_types", [objects, catalogue], groups=groups)
-    layouts = type_layouts(catalogue, groups)
-    laid_out = lookup(objects, layouts.drop("header"), ["type_id"], "left")
+    extension = resolve_format(file_format)
+    output = Output(
+        out_dir, "feature_tables_all_types", [objects, catalogue], groups=groups, format=extension
+    )
+    current = stage(current_rows(objects).select("object_id", "type_id", "row_id")).rows
+    strays = lookup(current, catalogue.select("type_id"), ["type_id"], "left_anti")
+    output.set_aside("uncatalogued", strays.select("object_id", "type_id"))
 
+    layouts = type_layouts(catalogue, groups)
+    winners = objects.join(current, "row_id", "left_semi")
     filled = f"size(filter(layout.attribute, _a -> {attribute_value('_a.id')} IS NOT NULL))"
-    counts = summarise(
-        current_rows(laid_out, filled=filled),
-        ["type_id"],
-        n_rows="count(*)",
-        n_values="sum(filled)",
-    )
-    types = stage(
-        counts.join(layouts.drop("layout"), "type_id", "left"),
-        most_rows="coalesce(max(n_rows), 0)",
-        uncatalogued="count_if(header IS NULL)",
+    cells = lookup(winners, layouts.drop("header"), ["type_id"]).selectExpr(
+        *aliased(feature_cells(groups)), f"{filled} AS filled", "type_id"
     )
-    tables = types.rows.where("header IS NOT NULL")
-
-    records = current_rows(laid_out, record=record_text(feature_cells(objects, groups)))
-    publish_per_type(records, tables, types.measures["most_rows"], output.path("features"))
-    if types.measures["uncatalogued"]:
-        strays = current_rows(laid_out, where="layout IS NULL").select("object_id", "type_id")
-        output.set_aside("uncatalogued", strays)
-    return tables
+    cells = stage(_as_texts(cells) if extension in TEXT_FORMATS else cells, "type_id").rows
+    counts = summarise(cells, ["type_id"], n_rows="count(*)", n_values="sum(filled)")
+    tables = stage(counts.join(layouts, "type_id")).rows
+    # One row per type of the catalogue, whatever the number of objects.
+    shapes = {row.type_id: row for row in tables.collect()}
+
+    def to_table(of_type: DataFrame, type_id: int) -> DataFrame:
+        header, layout = shapes[type_id].header, shapes[type_id].layout
+        values = spread_cells(header, len(layout.parent) + len(layout.child), groups)
+        fields = ", ".join(aliased(dict(zip(header, values, strict=True))))
+        return of_type.selectExpr(f"struct({fields}) AS record").select("record.*")
+
+    publish_per_type(cells, list(shapes), to_table, output.path("features"), extension)
+    return tables.drop("layout")
+
+
+def _as_texts(cells: DataFrame) -> DataFrame:
+    """Spell list cells as JSON once for all types, which keeps each type's own plan simple."""
+    lists = {f.name for f in cells.schema if is_nested(f.dataType)} - {"attributes", "relations"}
+    spelt = {name: F.to_json(name) for name in lists}
+    return cells.withColumns({**spelt, "relations": F.expr("transform(relations, r -> to_json(r))")})
 
 
 def geometry_feature_table(

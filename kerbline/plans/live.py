@@ -81,7 +81,6 @@ def live_changeset_submit(
     environment: str = "test",
     dryrun: bool = True,
     documents: str | None = None,
-    one_per_line: bool = True,
     client: str = "kerbline",
     connections: int = 4,
     transport: Transport = send_http,
@@ -100,8 +99,8 @@ def live_changeset_submit(
         raise ValueError(f"Set {DRY_RUN_HEADER} to the header by which the service knows dry runs")
 
     if documents:
-        saved = read_document_files(spark, documents, one_per_line)
-        chosen = saved.distinct().selectExpr("*", "false AS dryrun")
+        saved = spark.read.text(documents, recursiveFileLookup=True)
+        chosen = read_document_files(spark, documents).distinct().selectExpr("*", "false AS dryrun")
     else:
         saved = read_table(spark, data_dir, "submissions")
         chosen = saved.where(f"{ENVIRONMENT} = {literal(environment)}")

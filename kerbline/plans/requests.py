@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.filesystem import FileSystem
 from kerbline.functions.sql import labels_that_apply, literal
 from kerbline.operators.flatten import flatten, with_plain_names
 from kerbline.operators.frames import summarise
@@ -105,8 +106,9 @@ def objects_as_of(
 def saved_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all saved requests together and write each one's versions to `extracts/extract_id=N`.
 
-    The files are JSON lines with the sections that the request includes. Invalid requests go to
-    `invalid_requests` with the problem. Returns each request's numbers of versions and objects.
+    The files are JSON lines with the sections that the request includes; without matches, the
+    folder is empty. Invalid requests go to `invalid_requests` with the problem. Returns each
+    request's numbers of versions and objects.
     """
     objects, saved = read_tables(spark, data_dir, "road_objects", "extract_requests")
     output = Output(out_dir, "saved_extracts", [objects, saved])
@@ -115,10 +117,17 @@ def saved_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     output.set_aside("invalid_requests", invalid)
 
     matched = stage(match_saved_requests(objects, requests)).rows
+    answered = matched.select("extract_id").distinct()
     # Rebalancing gathers a small extract in one file and still splits a large one over tasks.
     extracts = with_sections(matched, objects, requests).hint("rebalance", "extract_id")
-    output.publish("extracts", extracts.write.partitionBy("extract_id").json)
 
+    def write(path: str) -> None:
+        extracts.write.partitionBy("extract_id").json(path)
+        unmatched = requests.where("problem IS NULL").select("extract_id").subtract(answered)
+        for (extract_id,) in unmatched.toLocalIterator():
+            FileSystem(spark, path).make_folder(f"{path}/extract_id={extract_id}")
+
+    output.publish("extracts", write)
     counts = summarise(
         matched, ["extract_id"], n_rows="count(*)", n_objects="count(DISTINCT object_id)"
     )

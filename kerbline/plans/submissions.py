@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.dates import utc_month
-from kerbline.operations import LIFECYCLE, UPDATES, yes_or_no
+from kerbline.operations import ID_KEY, LIFECYCLE, UPDATES, yes_or_no
 from kerbline.operators.frames import summarise
 from kerbline.operators.outcomes import (
     ENVIRONMENT,
@@ -16,17 +16,32 @@ from kerbline.operators.outcomes import (
 from kerbline.operators.skew import lookup
 from kerbline.scratch import stage
 from kerbline.sinks.outputs import Output
-from kerbline.sources.documents import document_entries, parse_documents
+from kerbline.sources.documents import document_entries, parse_documents, read_document_files
 from kerbline.sources.tables import read_table, read_tables
 
 
 def changeset_document_scan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    documents: str | None = None,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
-    """One row per entry of every submitted document. Unreadable ones go to `unreadable`."""
-    submissions = read_table(spark, data_dir, "submissions")
-    output = Output(out_dir, "changeset_document_scan", [submissions])
-    parsed = parse_documents(submissions.select("request_id", "document"))
+    """One row per entry of every submitted document. Unreadable ones go to `unreadable`.
+
+    With `documents`, reads that folder of saved documents instead of the submissions.
+    """
+    if documents:
+        saved = read_document_files(spark, documents)
+        inputs = [spark.read.text(documents, recursiveFileLookup=True)]
+    else:
+        inputs = [saved := read_table(spark, data_dir, "submissions")]
+    output = Output(out_dir, "changeset_document_scan", inputs, id_key=id_key)
+    parsed = parse_documents(saved.select("request_id", "document"), id_key).selectExpr(
+        "request_id", "content", "IF(content IS NULL, document, NULL) AS document"
+    )
+    parsed = stage(parsed).rows
     output.set_aside("unreadable", parsed.where("content IS NULL").drop("content"))
     return document_entries(parsed, "request_id")
 

@@ -50,12 +50,15 @@ class Staged:
     folder: OwnFolder
 
 
-def stage(rows: DataFrame, /, **measures: Sql) -> Staged:
-    """Compute the rows once and keep them until the `scratch_scope` or the application ends."""
+def stage(rows: DataFrame, /, *stored_by: str, **measures: Sql) -> Staged:
+    """Compute the rows once and keep them until the `scratch_scope` or the application ends.
+
+    Rows that differ in the columns `stored_by` go to different folders.
+    """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "kerbline-stage")
     counted, observation = observed(rows, n_rows="count(*)", **measures)
-    counted.write.parquet(folder.path)
+    counted.write.parquet(folder.path, partitionBy=list(stored_by) or None)
     if (scope := _scoped_folders.get()) is None:
         folder.discard_at_exit()
     else:

@@ -2,22 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from kerbline.filesystem import FileSystem
 from kerbline.sinks.outputs import Output
 
+_PLACE = ("changeset_id", "doc_no")
+# The text writer calls every file .txt. The CSV writer takes an extension, and with a separator
+# that JSON can't hold it passes a document through untouched.
+_VERBATIM = {"sep": "\x1f", "escapeQuotes": False}
+
 
 def publish_documents(
     output: Output, documents: DataFrame, file_per_document: bool = False
-) -> None:
-    """Publish `documents.json`: UTF-8 files with one ready-to-send document per line.
+) -> DataFrame:
+    """Publish the documents as the table `documents`, which is returned, and as UTF-8 files.
 
-    With `file_per_document`, each gets its own file under `changeset_id=N/doc_no=M`. That suits
+    The folder `documents.json` holds `.jsonl` files with one ready-to-send document per line. Read
+    in the order of their names, they give the documents by set and number. With
+    `file_per_document`, each is a `.json` file under `changeset_id=N/doc_no=M` instead. That suits
     sending by hand, but not millions of sets.
     """
-    place = ["changeset_id", "doc_no"] if file_per_document else []
-
-    def write(path: str) -> None:
-        documents.select(*place, "document").write.partitionBy(*place).text(path)
-        FileSystem(output.spark, path).retype_text_files(path, "json")
-
-    output.publish("documents.json", write)
+    table = output.table("documents", documents)
+    place = _PLACE if file_per_document else ()
+    ordered = table.orderBy(*_PLACE).select(*place, "document")
+    writer = ordered.write.options(**_VERBATIM, extension="json" if place else "jsonl")
+    output.publish("documents.json", writer.partitionBy(*place).csv)
+    return table

@@ -9,9 +9,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from kerbline.functions.csv_text import NEED_QUOTES, SEPARATOR, is_nested
 from kerbline.functions.sql import identifier
 from kerbline.session import rows_per_task
 from kerbline.sinks.workbooks import write_workbooks
@@ -19,6 +18,8 @@ from kerbline.sinks.workbooks import write_workbooks
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+SEPARATOR = ";"
+NEED_QUOTES = (SEPARATOR, '"', "\n", "\r")
 TEXT_FORMATS = ("csv", "txt")
 FORMATS = (*TEXT_FORMATS, "xlsx", "json", "parquet")
 _OTHER_NAMES = {"excel": "xlsx"}
@@ -43,10 +44,15 @@ def resolve_format(requested: str) -> str:
     return "csv"
 
 
+def is_nested(kind: DataType) -> bool:
+    """Whether values of this type go into a cell as JSON."""
+    return isinstance(kind, ArrayType | MapType | StructType)
+
+
 def nested_as_json(rows: DataFrame) -> DataFrame:
     """Turn list, map and struct columns into JSON text."""
     nested = [field.name for field in rows.schema if is_nested(field.dataType)]
-    return rows.withColumns({name: F.to_json(identifier(name)) for name in nested})
+    return rows.withColumns({n: F.to_json(identifier(n)) for n in nested}) if nested else rows
 
 
 def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> None:
@@ -60,10 +66,10 @@ def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> None:
 
 
 def _write_text(rows: DataFrame, path: str, extension: str) -> None:
-    first, *others = rows.columns
+    first = rows.columns[0]
     if any(character in first for character in NEED_QUOTES):
         raise ValueError(f"The first header follows the byte-order mark, so {first!r} won't do")
-    marked = nested_as_json(rows).toDF(BYTE_ORDER_MARK + first, *others)
+    marked = nested_as_json(rows).withColumnRenamed(first, BYTE_ORDER_MARK + first)
     marked.write.options(**_DIALECT, emptyValue="", extension=extension).csv(path)
 
 

@@ -1,52 +1,40 @@
-"""Many CSV tables of different widths, one per object type, written in a single Spark job."""
+"""Many exports of different widths, one per object type, from a single pass over the objects."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbline.filesystem import OwnFolder
-from kerbline.functions.csv_text import record_text
-from kerbline.functions.sql import literal
-from kerbline.operators.frames import union
-from kerbline.operators.skew import lookup
-from kerbline.session import rows_per_task, shuffle_partitions
-from kerbline.sinks.formats import BYTE_ORDER_MARK
+from kerbline.sinks.formats import write_export
+
+_TYPES_AT_ONCE = 8
 
 
-def publish_per_type(records: DataFrame, tables: DataFrame, most_rows: int, folder: str) -> None:
-    """Publish `folder/type_id=N` for each type that doesn't have its folder yet.
+def publish_per_type(
+    rows: DataFrame,
+    type_ids: list[int],
+    to_table: Callable[[DataFrame, int], DataFrame],
+    folder: str,
+    file_format: str,
+) -> None:
+    """Publish `to_table` of each type's rows as `folder/type_id=N`, unless that is there already.
 
-    `tables` has type_id, header and n_rows, the largest being `most_rows`; `records` has type_id,
-    object_id and the finished `record`. A large type is spread over several files, each written
-    by its own task and led by its own header.
+    `rows` should be stored by type_id, so that each export reads only its own. The driver's work is
+    one job and one rename per type, however many files a type takes.
     """
-    spark = records.sparkSession
-    staging = OwnFolder(spark, folder, "_staging")
-    finished = [int(name.removeprefix("type_id=")) for name in staging.names(folder)]
-    per_file = rows_per_task(spark)
-    pending = tables.where(~F.col("type_id").isin(finished)).selectExpr(
-        "type_id", "header", f"ceil(n_rows / {per_file}) AS n_files"
-    )
-    headers = pending.selectExpr(
-        "type_id",
-        "explode(sequence(0L, n_files - 1)) AS file_no",
-        "0 AS rank",
-        f"concat({literal(BYTE_ORDER_MARK)}, {record_text('header')}) AS record",
-    )
-    bodies = lookup(records, pending.drop("header"), ["type_id"]).selectExpr(
-        "type_id", "pmod(xxhash64(object_id), n_files) AS file_no", "1 AS rank", "record"
-    )
-    # With at least as many tasks as any type has files, no two files of a type share a task.
-    tasks = max(shuffle_partitions(spark), most_rows // per_file + 1)
-    lines = (
-        union([headers, bodies])
-        .repartitionById(tasks, F.expr(f"int(pmod(hash(type_id) + file_no, {tasks}))"))
-        .sortWithinPartitions("type_id", "rank")
-    )
+    staging = OwnFolder(rows.sparkSession, folder, "_staging")
+    finished = staging.names(folder)
+    pending = [number for number in sorted(type_ids, key=str) if f"type_id={number}" not in finished]
+
+    def write(type_id: int) -> str:
+        name = f"type_id={type_id}"
+        write_export(to_table(rows.where(name), type_id), f"{staging.path}/{name}", file_format)
+        return name
+
     try:
-        writer = lines.select("type_id", "record").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("type_id").text(staging.path)
-        staging.retype_text_files(staging.path, "csv")
-        for table in staging.names(staging.path):
-            staging.rename(f"{staging.path}/{table}", f"{folder}/{table}")
+        with ThreadPoolExecutor(_TYPES_AT_ONCE) as pool:
+            for name in pool.map(write, pending):
+                staging.rename(f"{staging.path}/{name}", f"{folder}/{name}")
     finally:
         staging.discard()

@@ -5,43 +5,47 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.json_text import parse_json_object
-from kerbline.operations import NO, OPERATIONS, YES, Operation
-from kerbline.operators.frames import with_computed
+from kerbline.operations import ID_KEY, NO, OPERATIONS, YES, Operation, checked_id_key
+from kerbline.operators.frames import union, with_computed
 from kerbline.schemas import struct_type
 
 _CASCADING = [operation for operation in OPERATIONS if operation.cascade_key]
-_ENTRY = struct_type(
-    {
+
+
+def _document_schema(id_key: str) -> str:
+    entry = {
         "typeId": "bigint",
-        "objektId": "bigint",
+        checked_id_key(id_key): "bigint",
         "versjon": "bigint",
         "lukkedato": "string",
         **{operation.cascade_key: "string" for operation in _CASCADING},
     }
-)
-DOCUMENT = struct_type(
-    {
-        **{operation.key: f"struct<vegobjekter: array<{_ENTRY}>>" for operation in OPERATIONS},
-        "datakatalogversjon": "string",
-    }
-)
+    entries = f"struct<vegobjekter: array<{struct_type(entry)}>>"
+    return struct_type({**{op.key: entries for op in OPERATIONS}, "datakatalogversjon": "string"})
 
 
-def read_document_files(spark: SparkSession, folder: str, one_per_line: bool = False) -> DataFrame:
-    """request_id and document of each file, or of each line as the change-set jobs write them.
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """request_id and document of each `.json` file, and of each line of a `.jsonl` file.
 
     The id has the form of a UUID and follows from the file's path and the text, so it is the same
     every time the folder is read.
     """
-    files = spark.read.text(folder, wholetext=not one_per_line, recursiveFileLookup=True)
     digest = "md5(concat(_metadata.file_path, value))"
     as_uuid = f"regexp_replace({digest}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.*)', '$1-$2-$3-$4-$5')"
-    return files.selectExpr(f"{as_uuid} AS request_id", "value AS document")
+    kinds = (
+        spark.read.text(folder, whole, pathGlobFilter=pattern, recursiveFileLookup=True)
+        for pattern, whole in (("*.json", True), ("*.jsonl", False))
+    )
+    return union(k.selectExpr(f"{as_uuid} AS request_id", "value AS document") for k in kinds)
+
 
+def parse_documents(saved: DataFrame, id_key: str = ID_KEY) -> DataFrame:
+    """Add `content`, the parsed `document`; null unless that is a well-formed JSON object.
 
-def parse_documents(saved: DataFrame) -> DataFrame:
-    """Add `content`, the parsed `document`; null unless that is a well-formed JSON object."""
-    return with_computed(saved, "content", parse_json_object("document", DOCUMENT))
+    `id_key` is the key under which the documents' entries name their object.
+    """
+    parsed = parse_json_object("document", _document_schema(id_key))
+    return with_computed(saved, "content", f"CAST({parsed} AS {_document_schema(ID_KEY)})")
 
 
 def document_entries(
@@ -63,7 +67,7 @@ def document_entries(
             "operation",
             "pos",
             "_entry.typeId AS type_id",
-            "_entry.objektId AS object_id",
+            f"_entry.{ID_KEY} AS object_id",
             "_entry.versjon",
             f"CASE (CASE operation {flags} END) WHEN '{YES}' THEN true WHEN '{NO}' THEN false END"
             " AS kaskade",

@@ -73,7 +73,10 @@ def object_starts(requests: DataFrame, service: Service) -> DataFrame:
 
 
 def fetch_catalogue(types: DataFrame, service: Service, output: Output) -> DataFrame:
-    """The catalogue entry of each type_id whose attributes and relations both could be had."""
+    """The catalogue entry of each type_id whose attributes and relations both could be had.
+
+    The other types are set aside in `types_without_catalogue`.
+    """
     url = f"concat({literal(f'{service.url}/{TYPES_PATH}/')}, type_id, '?inkluder=', part)"
     starts = (
         types.select("type_id")
@@ -87,4 +90,7 @@ def fetch_catalogue(types: DataFrame, service: Service, output: Output) -> DataF
     )
     fields = {name: f"first(part.{name}, true)" for name in CATALOGUE_ENTRY}
     entries = summarise(parts, ["type_id"], n_parts="count(part)", **fields)
-    return entries.where(f"n_parts = size({_CATALOGUE_PARTS})").drop("n_parts")
+    whole = entries.where(f"n_parts = size({_CATALOGUE_PARTS})").drop("n_parts")
+    missing = types.select("type_id").subtract(whole.select("type_id"))
+    output.set_aside("types_without_catalogue", missing)
+    return whole

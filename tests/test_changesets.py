@@ -18,7 +18,7 @@ def test_a_close_document_is_spelt_as_the_service_expects(spark, tables, out):
         change_entries=[entry(1, 1, 12342, kaskade=True, lukkedato="2020-10-10")],
     )
     changesets.close_changesets(spark, data_dir, str(out))
-    assert "".join(part.read_text() for part in out.glob("documents.json/part-*.json")) == (
+    assert "".join(part.read_text() for part in out.glob("documents.json/part-*.jsonl")) == (
         '{"lukk":{"vegobjekter":[{"lukkedato":"2020-10-10","kaskadelukking":"JA","typeId":50,'
         '"objektId":12342,"versjon":1}]},"datakatalogversjon":"2.41"}\n'
     )
@@ -87,9 +87,42 @@ def test_a_large_set_is_cut_into_documents_in_order(spark, tables, out, either_s
     ]
 
 
+def test_the_default_files_hold_sets_and_entries_in_order(spark, tables, out, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    data_dir = tables(
+        change_sets=[change_set(2, "Fjern"), change_set(1, "Fjern")],
+        change_entries=[entry(n, 1, -n) for n in range(6000)] + [entry(-1, 2, 5)],
+    )
+    changesets.remove_changesets(spark, data_dir, str(out))
+    saved = [document["fjern"]["vegobjekter"] for document in json_lines(out / "documents.json")]
+    assert [edit["objektId"] for part in saved for edit in part] == [*range(0, -6000, -1), 5]
+    assert len(list(out.glob("documents.json/part-*"))) > 1
+    keyed = {(row["changeset_id"], row["doc_no"]) for row in parquet_rows(out / "documents")}
+    assert keyed == {*((1, number) for number in range(6)), (2, 0)}
+
+
+@pytest.mark.parametrize("file_per_document", [False, True])
+def test_the_document_scan_reads_what_the_jobs_saved(spark, tables, out, file_per_document):
+    data_dir = tables(
+        change_sets=[change_set(1, "Lukk")],
+        change_entries=[entry(n, 1, 10 + n, lukkedato=' "å"\\\x1f\n') for n in range(3)],
+    )
+    layout = {"document_size": 2, "file_per_document": file_per_document, "id_key": "id"}
+    changesets.close_changesets(spark, data_dir, str(out), **layout)
+    folder = out / "documents.json"
+    files = [json.loads(file.read_text()) for file in sorted(folder.rglob("part-*.json"))]
+    assert [f["lukk"]["vegobjekter"][0]["id"] for f in files] == [10, 12] * file_per_document
+    scanned = submissions.changeset_document_scan(
+        spark, "", f"{out}/scan", documents=str(folder), id_key="id"
+    )
+    assert sorted(scanned.select("object_id", "pos", "lukkedato").collect()) == [
+        (10 + n, n % 2, ' "å"\\\x1f\n') for n in range(3)
+    ]
+
+
 def test_saved_documents_read_back_as_the_saved_entries(spark, unruly_dir, out):
     saved = changesets.save_changesets(spark, unruly_dir, str(out), document_size=7)
-    files = read_document_files(spark, f"{out}/documents.json", one_per_line=True)
+    files = read_document_files(spark, f"{out}/documents.json")
     parsed = parse_documents(files)
     assert parsed.where("content IS NULL").isEmpty()
     same = ["type_id", "object_id", "versjon", "datakatalogversjon"]

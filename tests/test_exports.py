@@ -11,13 +11,15 @@ from kerbline.filesystem import OwnFolder
 from kerbline.operators.features import ColumnGroups, feature_table, type_labels
 from kerbline.operators.flatten import flatten
 from kerbline.operators.versions import whole_current_rows
-from kerbline.plans import exports, feature_tables
+from kerbline.plans import downloads, exports, feature_tables, stores
 from kerbline.session import ROWS_PER_TASK
 from kerbline.sinks.formats import read_export, resolve_format, write_export
 from kerbline.sources.tables import read_catalogue, read_tables
+from kerbline.streaming.downloads import stream_object_ingest
 from tests.builders import (
     csv_files,
     csv_table,
+    delivery,
     page_body,
     parquet_rows,
     report_of,
@@ -88,6 +90,70 @@ def test_a_feature_table_has_its_groups_in_order(spark, one_download, out):
     }
 
 
+@pytest.mark.parametrize("neighbour", ["1", "3.50"])
+def test_nested_values_are_unchanged_whatever_else_is_on_the_page(spark, tables, out, neighbour):
+    nested = '[{"id":9,"verdi":2.5},{"x":12345678.90,"lengde":1.0e0}]'
+    objects = [
+        {"id": n, "metadata": {"versjon": 1}, "egenskaper": [{"id": 2, "verdi": f"@{n}"}]}
+        for n in (1, 2)
+    ]
+    body = page_body(objects, "page/2").replace('"@1"', nested).replace('"@2"', neighbour)
+    data_dir = tables(
+        catalogue_types=[{"type_id": 487, **CATALOGUE_ENTRY}], object_pages=[response(1, body)]
+    )
+    for job, table in (
+        (downloads.page_objects_scan, "objects"),
+        (stores.object_store_merge, "store/*1-changes/part=*"),
+        (stream_object_ingest, "objects"),
+    ):
+        job(spark, data_dir, folder := f"{out}/{job.__name__}")
+        stored = spark.read.parquet(f"{folder}/{table}").selectExpr("egenskaper[0].verdi")
+        assert sorted(stored.collect()) == [(neighbour,), (nested,)]
+    feature_tables.feature_table_export(spark, data_dir, str(out))
+    records = csv_table(out / "features_487.csv")[1]
+    assert sorted(record[len(BASE)] for record in records) == [neighbour, nested]
+
+
+def test_a_request_narrows_the_feature_table_of_landed_pages(spark, tables, out):
+    objects = [
+        {"id": object_id, "metadata": {"versjon": versjon}, "lokasjon": {"fylker": [county]}}
+        for object_id, versjon, county in [(1, 1, 50), (1, 2, 34), (2, 1, 34), (2, 2, 50)]
+    ]
+    data_dir = tables(object_pages=[response(1, page_body(objects, "page/2"))])
+    for history, versions in (("false", [(2, 2)]), ("true", [(1, 1), (2, 2)])):
+        request, folder = f"fylke=50&inkluder=metadata&alle_versjoner={history}", out / history
+        digest = feature_tables.feature_table_export(spark, data_dir, str(folder), request=request)
+        assert sorted(digest.select("object_id", "versjon").collect()) == versions
+        header, records = csv_table(folder / "features_487.csv")
+        assert (header, len(records)) == (BASE, len(versions))
+
+
+def test_page_objects_are_exported_with_every_path_that_they_have(spark, tables, out):
+    deep = {"a": {"b": {"c": {"d": {"e": [{"z": "@", "y": None}]}}}}}
+    objects = [
+        {"id": 1, "href": "{}", "metadata": {"opphav": {"kjøring": {"nr": "@"}}, "tom": {}}},
+        {"id": 2, "href": None, **deep},
+    ]
+    body = page_body(objects, None).replace('"@"', "12345678.90")
+    cells = exports.page_objects_export(spark, tables(object_pages=[response(1, body)] * 2), str(out))
+    header, records = csv_table(out / "objects.csv")
+    assert header == ["a.b.c.d.e", "href", "id", "metadata.opphav.kjøring.nr"]
+    listed = '[{"z":12345678.90,"y":null}]'
+    assert sorted(records) == [["", "{}", "1", "12345678.90"], [listed, "", "2", ""]]
+    second = dict(cells.where("pos = 1").select("path", "value").collect())
+    assert second == {"id": "2", "href": None, "a.b.c.d.e": listed}
+
+
+def test_all_types_keep_their_column_types_in_parquet(spark, tables, out):
+    data_dir = tables(
+        catalogue_types=[{"type_id": 487, **CATALOGUE_ENTRY}],
+        road_objects=[delivery(1, 5, relasjoner=EDGE["relasjoner"], lokasjon={"fylker": [50]})],
+    )
+    feature_tables.feature_tables_all_types(spark, data_dir, str(out), file_format="Parquet")
+    row = spark.read.parquet(f"{out}/features/type_id=487").first()
+    assert (row["objektId"], row["Barn_603.Stolpe"], row["Fylker"]) == (5, [7, 8], [50])
+
+
 def test_switches_choose_groups_pages_and_format(spark, one_download, out):
     off = dict.fromkeys(["quality", "relations", "road_reference", "geometry"], False)
     for _ in range(2):

@@ -57,6 +57,7 @@ def test_only_jobs_without_one_exact_result_lack_a_statement():
         "live_changeset_submit",
         "live_registry_download",
         "material_imputation",
+        "page_objects_export",
         "rejection_risk_model",
         "requested_feature_table",
         "stream_object_ingest",

@@ -161,7 +161,7 @@ def test_only_valid_sets_are_registered_and_started_and_only_once(
 def test_saved_files_can_be_sent_for_real(spark, tmp_path, write_service):
     (tmp_path / "set.json").write_text('{\n "lukk": {}\n}')
     calls = tmp_path / "calls"
-    options = {"documents": str(tmp_path / "set.json"), "one_per_line": False, "dryrun": False}
+    options = {"documents": str(tmp_path / "set.json"), "dryrun": False}
     sent = live.live_changeset_submit(
         spark, "", **options, transport=scripted(write_service, calls)
     )

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbline.functions.json_text import parse_json_object
 from kerbline.jobs import JOBS
@@ -21,9 +22,20 @@ def many_files_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def plan_of(spark, many_files_dir, configure, capsys):
+def plan_of(spark, many_files_dir, configure, capsys, monkeypatch):
+    """A function that gives the plans of everything that a job writes, and of its result."""
     configure({"spark.sql.maxMetadataStringLength": 5000, "spark.sql.debug.maxToStringFields": 500})
 
+    def explaining(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain()
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for method in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+
     def explain(name: str) -> str:
         JOBS[name](spark, many_files_dir).explain()
         return capsys.readouterr().out
@@ -80,6 +92,25 @@ def test_request_parameters_reach_the_scan(plan_of):
     assert "EqualTo(type_id,487)" in plan_of("feature_table_export")
 
 
+@pytest.mark.parametrize("name", ["requested_feature_table", "feature_tables_all_types"])
+def test_deliveries_are_ranked_once_on_narrow_columns(plan_of, name):
+    scans = re.findall(r"road_objects.parquet.*PushedFilters: (.*), ReadSchema: (.*)", plan_of(name))
+    (_, ranked), (pushed, payload) = sorted(scans, key=lambda scan: len(scan[1]))
+    narrow = {"row_id", "fetched_at", "type_id", "id", "metadata", "versjon"}
+    assert set(re.findall(r"(\w+):", ranked)) == narrow
+    assert "egenskaper" in payload
+    assert ("EqualTo(type_id,487)" in pushed) == (name == "requested_feature_table")
+
+
+@pytest.mark.parametrize("name", ["lines_to_polygons", "line_simplicity", "ring_threshold_sweep"])
+def test_short_and_long_lines_are_each_read_once(plan_of, name):
+    plan = plan_of(name)
+    scans = re.findall(r"FileScan .*DataFilters: .*(<= 96|> 96).*survey_lines.parquet", plan)
+    assert sorted(scans) == ["<= 96", "> 96"] and plan.count("survey_lines.parquet") == 2
+    shuffles = re.findall(r"\bExchange (.*)", plan)
+    assert len(shuffles) <= 7 and not any(re.search(r"\bwkt#", shuffle) for shuffle in shuffles)
+
+
 def test_a_single_small_file_is_dealt_out_before_parsing(spark, unruly_dir, capsys):
     JOBS["line_measures"](spark, unruly_dir).explain()
     worth_it = spark.sparkContext.defaultParallelism >= 4

@@ -38,7 +38,7 @@ def test_a_request_means_the_same_given_directly_as_saved(spark, unruly_dir):
 
 def test_each_extract_gets_a_folder_with_the_sections_it_includes(spark, tables, out):
     sections = {"lokasjon": {"fylker": [50]}, "geometri": {"srid": 5973}}
-    texts = ["inkluder=lokasjon&alle_versjoner=true", "fylke=50", "fylke=femti"]
+    texts = ["inkluder=lokasjon&alle_versjoner=true", "fylke=50", "fylke=femti", "fylke=3"]
     data_dir = tables(
         road_objects=[delivery(1, 7, 1, **sections), delivery(2, 7, 2, **sections)],
         extract_requests=[
@@ -51,4 +51,21 @@ def test_each_extract_gets_a_folder_with_the_sections_it_includes(spark, tables,
     assert json_lines(out / "extracts/extract_id=1") == [
         {"id": 7, "versjon": 2, "type_id": 487, "metadata": {"versjon": 2}, **sections}
     ]
+    assert list((out / "extracts/extract_id=3").iterdir()) == []
+    assert not (out / "extracts/extract_id=2").exists()
     assert [row["problem"] for row in parquet_rows(out / "invalid_requests")] == ["malformed fylke"]
+
+
+def test_a_version_delivered_again_under_another_type_leaves_its_first_type(spark, tables):
+    data_dir = tables(road_objects=[delivery(1, 7, 1), delivery(2, 7, 2), delivery(3, 7, 2, 601)])
+    for type_id, row_id in ((487, 1), (601, 3), (None, 3)):
+        found = requests.requested_objects(spark, data_dir, request="", type_id=type_id)
+        assert [row.row_id for row in found.collect()] == [row_id]
+
+
+def test_an_unknown_section_is_reported_and_versions_stay_apart(spark, tables, caplog):
+    data_dir = tables(road_objects=[delivery(1, 7, 1), delivery(2, 7, 2)])
+    request = "inkluder=egenskapr&alle_versjoner=true"
+    found = requests.requested_objects(spark, data_dir, request=request)
+    assert "egenskapr" in caplog.text and "egenskaper" not in found.columns
+    assert sorted(row.metadata_versjon for row in found.collect()) == [1, 2]
