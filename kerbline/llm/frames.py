@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql
 from kerbline.llm.arrays import groups
-from kerbline.operators.frames import on_all_cores, summarise, union
-from kerbline.operators.skew import lookup
+from kerbline.operators.frames import on_all_cores, union
 from kerbline.scratch import Staged, stage
-from kerbline.session import shuffle_partitions
+from kerbline.session import rows_per_task, shuffle_partitions
 
 # The column `text` as tasks can decode it: null is empty, and stray bytes become U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -48,6 +47,15 @@ def settle(rows: DataFrame, /, **measures: Sql) -> Staged:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def narrow_side(table: Staged) -> DataFrame:
+    """The rows of a table of a few numbers or keys, for a join.
+
+    They are broadcast if they are no more than one task may hold, and shuffled otherwise.
+    """
+    fits = table.count <= rows_per_task(table.rows.sparkSession)
+    return F.broadcast(table.rows) if fits else table.rows
+
+
 def discard(*tables: Staged) -> None:
     """Delete staged tables that no later step reads."""
     for table in tables:
@@ -70,28 +78,20 @@ def at_targets(packets: DataFrame, n_tasks: int, work: GroupWork, schema: str) -
     return per_group(dealt, ["target"], work, schema)
 
 
-def tiles(
-    left: DataFrame, right: DataFrame, key: str, identity: str, limit: int, weight: Sql = "1"
-) -> DataFrame:
+def tiles(left: DataFrame, right: DataFrame, identity: str) -> DataFrame:
     """Both sides' rows with `is_left` and a `tile`, for comparing the sides of a key in tasks.
 
-    Each side of a key is salted into parts that weigh about `limit` at most, and every two parts
-    meet in a tile of their own. Keys that only one side has are left out.
+    Every row says in `n_left` and `n_right` into how many parts its key's sides are to be salted.
+    Every two parts meet in a tile of their own.
     """
     sides = union([left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false is_left")])
-    parts = summarise(
-        sides,
-        [key],
-        n_left=f"ceil(sum(IF(is_left, {weight}, 0)) / {limit})",
-        n_right=f"ceil(sum(IF(is_left, 0, {weight})) / {limit})",
-    ).where("n_left > 0 AND n_right > 0")
-    salted = lookup(sides, parts, [key]).selectExpr(
+    salted = sides.selectExpr(
         "*",
         f"pmod(xxhash64({identity}), IF(is_left, n_left, n_right)) AS own",
         "explode(sequence(0L, IF(is_left, n_right, n_left) - 1)) AS other",
     )
     tile = "IF(is_left, own * n_right + other, other * n_right + own) AS tile"
-    return salted.selectExpr(*sides.columns, tile)
+    return salted.selectExpr("* EXCEPT (n_left, n_right, own, other)", tile)
 
 
 def by_tile(rows: DataFrame, key: str) -> DataFrame:

@@ -22,21 +22,23 @@ from kerbline.llm.frames import (
     by_tile,
     discard,
     document_texts,
+    narrow_side,
     per_group,
     settle,
     tiles,
 )
 from kerbline.llm.sketches import MinHash, overlaps, shingle_sets, signatures
 from kerbline.operators.frames import first_per_key, summarise
-from kerbline.operators.graphs import connected_components
+from kerbline.operators.graphs import components_of
 from kerbline.operators.skew import lookup
-from kerbline.scratch import Staged, read_together
+from kerbline.scratch import Staged
 from kerbline.session import rows_per_task
 
 _HAS_WORDS = r"coalesce(text, '') RLIKE r'[^\x20\x09-\x0D]'"
+_LINKS = "src long, dst long, place long"
 # A side of a tile holds this many shingles per row that a task may take. Each text counts extra,
 # which bounds the number of texts too.
-_SHINGLES_PER_ROW, _WEIGHT = 10, "n_shingles + 1000"
+_SHINGLES_PER_ROW, _WEIGHT = 3, "n_shingles + 1000"
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -50,7 +52,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     no rows.
     """
     sketches = _sketches(docs, minhash).rows
-    classes = _classes(docs, sketches, minhash).select("key", "component_id")
+    classes = narrow_side(_classes(docs, sketches, minhash))
     rows = lookup(sketches.select("doc_id", "n_shingles", "key"), classes, ["key"], "left")
     named = rows.selectExpr("doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id")
     return named.selectExpr("*", "doc_id <=> component_id AS kept")
@@ -62,11 +64,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     It is the row with the smallest id, once even if it is repeated. Rows without words all stay.
     """
     sketches = _sketches(docs, minhash)
-    heads = _classes(docs, sketches.rows, minhash).where("is_head").select("key")
+    followers = narrow_side(_classes(docs, sketches.rows, minhash)).where("NOT is_head")
     discard(sketches)
     rows = docs.where(_HAS_WORDS).select(F.struct("*").alias("row"), F.expr(TEXT_KEY).alias("key"))
     firsts = first_per_key(rows, ["key"], "row.doc_id NULLS LAST, xxhash64(string(row))")
-    kept = firsts.join(heads, "key", "left_semi").select("row.*")
+    kept = firsts.join(followers, "key", "left_anti").select("row.*")
     return kept.union(docs.where(f"NOT {_HAS_WORDS}"))
 
 
@@ -93,119 +95,133 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> Staged:
     return settle(_keyed(docs).mapInArrow(sketch, schema))
 
 
-def _classes(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per distinct text with words: `key`, `component_id`, and whether it `is_head` of that."""
+def _classes(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Staged:
+    """`key`, `component_id` and `is_head` for each text that has copies or links."""
     distinct = summarise(
         sketches.where("n_shingles > 0"),
         ["key"],
         first_id="min(doc_id)",
+        copies="count(*)",
         n_shingles="first(n_shingles)",
         signature="first(signature)",
     )
-    nodes = settle(distinct.selectExpr("*", "monotonically_increasing_id() AS node")).rows
-    members = _bucket_members(nodes, minhash)
-    sets = _full_sets(docs, nodes, members.rows, minhash)
+    nodes = settle(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
+    members = _bucket_members(nodes.rows, minhash)
+    stars = settle(members.rows.select("centre", "node").distinct())
+    sets = _full_sets(docs, lookup(nodes.rows, narrow_side(stars), ["node"], "left_semi"), minhash)
 
-    links = [_confirmed(_stars(members.rows, sets.rows), sets.rows, minhash)]
-    components = _components(links)
+    links = _star_links(stars, sets.rows, minhash)
+    components = settle(components_of(links))
     contested = _further_stars(members.rows, components, sets.rows, minhash)
-    if contested.count:
-        links.append(_confirmed(contested.rows, sets.rows, minhash))
-        components = _components(links) if links[-1].count else components
+    if contested.count and (more := _tile_links(contested, sets.rows, minhash)).count:
+        components = settle(components_of(settle(links.rows.union(more.rows))))
 
-    linked = nodes.select("node", "key", "first_id").join(components, "node")
+    placed = nodes.rows.join(narrow_side(components), "node", "left")
+    placed = placed.where("copies > 1 OR component IS NOT NULL")
+    placed = placed.selectExpr("key", "first_id", "nvl(component, node) AS component")
     lowest = "min(struct(first_id IS NULL AS unnamed, first_id, key))"
-    heads = lookup(components, summarise(linked, ["component"], head=lowest), ["component"])
-    classes = nodes.join(heads, "node", "left").selectExpr(
-        "key", "nvl(head.first_id, first_id) AS component_id", "nvl(head.key, key) = key AS is_head"
-    )
-    classes = settle(classes).rows
-    discard(members, sets, contested, *links)
+    heads = settle(summarise(placed, ["component"], head=lowest))
+    named = lookup(placed, narrow_side(heads), ["component"])
+    classes = settle(named.selectExpr("key", "head.first_id component_id", "head.key = key is_head"))
+    discard(nodes, members, stars, sets, links, components, contested, heads)
     return classes
 
 
-def _components(links: list[Staged]) -> DataFrame:
-    return connected_components(read_together(links).selectExpr("src", "dst", "src AS place"))
-
-
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> Staged:
-    """`bucket`, `band`, `node` and `centre` for the buckets with more than one node."""
+    """The `node`s of the buckets with more than one, with the bucket's `size` and `centre`."""
     banded = nodes.selectExpr("*", f"explode(sequence(0, {minhash.bands - 1})) AS band")
     bucket = f"xxhash64(band, substr(signature, band * {minhash.rows} + 1, {minhash.rows}))"
-    entries = banded.selectExpr(f"{bucket} AS bucket", "band", "node")
+    entries = banded.selectExpr(f"{bucket} AS bucket", "band", "node", "n_shingles")
     buckets = summarise(entries, ["bucket"], size="count(*)", centre="min(node)")
-    return settle(lookup(entries, buckets.where("size > 1"), ["bucket"]))
+    shared = settle(buckets.where("size > 1"))
+    members = settle(lookup(entries, narrow_side(shared), ["bucket"]))
+    discard(shared)
+    return members
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> Staged:
-    """The shingles and signature of every node that shares a bucket."""
-    candidates = nodes.join(members.select("node").distinct(), "node").drop("first_id")
-    texts = first_per_key(_keyed(docs).drop("doc_id"), ["key"], "key").join(candidates, "key")
+def _full_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> Staged:
+    """The `shingles` and `signature` of each candidate `node`."""
+    texts = first_per_key(_keyed(docs).drop("doc_id"), ["key"], "key")
+    texts = texts.join(candidates.select("key", "node", "signature"), "key")
 
     def shingle(batches):
         for rows in text_slices(batches):
             shingles, bounds = shingle_sets(rows["text"], minhash.shingle_words)
             packed = cut_bytes(shingles, bounds * shingles.itemsize, pa.binary())
-            yield rows.select(["node", "n_shingles", "signature"]).append_column("shingles", packed)
+            yield rows.select(["node", "signature"]).append_column("shingles", packed)
+
+    return settle(texts.mapInArrow(shingle, "node long, signature binary, shingles binary"))
 
-    schema = "node long, n_shingles long, signature binary, shingles binary"
-    return settle(texts.mapInArrow(shingle, schema))
 
+def _as_links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    src, dst = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"src": src, "dst": dst, "place": src})
 
-def _tiles(centres: DataFrame, others: DataFrame) -> DataFrame:
-    limit = _SHINGLES_PER_ROW * rows_per_task(centres.sparkSession)
-    return tiles(centres, others, "bucket", "node", limit, _WEIGHT).drop("n_shingles")
 
+def _star_links(stars: Staged, sets: DataFrame, minhash: MinHash) -> Staged:
+    """The edges between centres and members that hold on the full sets."""
 
-def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Tiles that set each centre against its members, once however many bands they share."""
-    edges = members.selectExpr("centre AS bucket", "node").distinct()
-    sized = edges.join(sets.select("node", "n_shingles"), "node")
-    rows = settle(sized.selectExpr("*", "0 AS band", "node AS component", "true AS in_largest")).rows
-    return _tiles(rows.where("node = bucket"), rows.where("node != bucket"))
+    def is_link(own: pa.Scalar, other: pa.Scalar) -> bool:
+        a, b = (np.frombuffer(packed.as_py(), np.uint64) for packed in (own, other))
+        return minhash.links(overlaps(a, b, offsets_of([len(b)]))[0], len(a), len(b))
+
+    def confirm(batches):
+        for batch in batches:
+            rows = zip(*batch.select(["centre", "node", "own", "other"]))
+            yield _as_links([(a.as_py(), b.as_py()) for a, b, *both in rows if is_link(*both)])
+
+    edges = narrow_side(stars).where("node != centre")
+    spokes = edges.join(sets.selectExpr("node", "shingles AS other"), "node")
+    pairs = lookup(spokes, sets.selectExpr("node AS centre", "shingles AS own"), ["centre"])
+    return settle(pairs.mapInArrow(confirm, _LINKS))
 
 
 def _further_stars(
-    members: DataFrame, components: DataFrame, sets: DataFrame, minhash: MinHash
+    members: DataFrame, components: Staged, sets: DataFrame, minhash: MinHash
 ) -> Staged:
     """Tiles of the members that may, by their signatures, have a link that the stars missed."""
-    spokes = members.where("size > 2 AND node != centre").join(components, "node", "left")
-    spokes = spokes.selectExpr("bucket", "band", "node", "nvl(component, node) AS component")
-    mixed = summarise(
-        spokes.groupBy("bucket", "component").count(),
+    spokes = members.where("size > 2 AND node != centre")
+    spokes = spokes.join(narrow_side(components), "node", "left").selectExpr(
+        "bucket", "band", "node", "n_shingles", "nvl(component, node) AS component"
+    )
+    limit = _SHINGLES_PER_ROW * rows_per_task(members.sparkSession)
+    buckets = summarise(
+        summarise(spokes, ["bucket", "component"], weight=f"sum({_WEIGHT})"),
         ["bucket"],
-        n_components="count(*)",
-        largest="max(struct(count, component)).component",
-    ).where("n_components > 1")
-    sized = lookup(spokes, mixed, ["bucket"]).join(sets.select("node", "n_shingles"), "node")
-    rows = settle(sized.selectExpr(*spokes.columns, "component = largest in_largest", "n_shingles"))
-    if not rows.count:
-        return rows
-    tiled = _tiles(rows.rows.where("NOT in_largest"), rows.rows)
-    columns = tiled.columns
-
-    def screen(rows: pa.Table):
-        involved = np.zeros(len(rows), bool)
-        for centre, partners in _Tile(rows, minhash).stars():
+        largest="max_by(component, weight)",
+        n_left=f"ceil((sum(weight) - max(weight)) / {limit})",
+        n_right=f"ceil(sum(weight) / {limit})",
+    )
+    mixed = settle(buckets.where("n_left > 0"))
+    if not mixed.count:
+        return mixed
+    rows = lookup(spokes, narrow_side(mixed), ["bucket"])
+    rows = rows.selectExpr("* EXCEPT (largest)", "component = largest AS in_largest")
+    tiled = settle(tiles(rows.where("NOT in_largest"), rows, "node"))
+    columns = tiled.rows.columns
+
+    def screen(tile: pa.Table):
+        involved = np.zeros(len(tile), bool)
+        for centre, partners in _Tile(tile, minhash).stars():
             involved[centre] = involved[partners] = True
-        return rows.select(columns).filter(involved).to_batches()
+        return tile.select(columns).filter(involved).to_batches()
 
-    signed = lookup(tiled, sets.drop("shingles"), ["node"])
-    schema = ", ".join(f"{name} {kind}" for name, kind in tiled.dtypes)
-    contested = settle(per_group(by_tile(signed, "bucket"), ["bucket", "tile"], screen, schema))
-    discard(rows)
+    signed = by_tile(lookup(narrow_side(tiled), sets.drop("shingles"), ["node"]), "bucket")
+    schema = ", ".join(map(" ".join, tiled.rows.dtypes))
+    contested = settle(per_group(signed, ["bucket", "tile"], screen, schema))
+    discard(mixed, tiled)
     return contested
 
 
-def _confirmed(tiled: DataFrame, sets: DataFrame, minhash: MinHash) -> Staged:
-    """The links (`src`, `dst`) in the tiles that hold on the full sets."""
+def _tile_links(tiled: Staged, sets: DataFrame, minhash: MinHash) -> Staged:
+    """The links in the tiles that hold on the full sets."""
 
-    def confirm(rows: pa.Table):
-        if links := list(_Tile(rows, minhash).links(rows["shingles"].combine_chunks())):
-            yield pa.record_batch(list(np.array(links).T), names=["src", "dst"])
+    def confirm(tile: pa.Table):
+        if links := list(_Tile(tile, minhash).links(tile["shingles"].combine_chunks())):
+            yield _as_links(links)
 
-    filled = by_tile(lookup(tiled, sets, ["node"]), "bucket")
-    return settle(per_group(filled, ["bucket", "tile"], confirm, "src long, dst long"))
+    filled = by_tile(lookup(narrow_side(tiled), sets, ["node"]), "bucket")
+    return settle(per_group(filled, ["bucket", "tile"], confirm, _LINKS))
 
 
 class _Tile:
@@ -249,7 +265,7 @@ class _Tile:
         for centre, partners in self.stars():
             own, sizes = shingles[starts[centre] : starts[centre + 1]], self._sizes[partners]
             shared = overlaps(own, shingles[ranges(starts[partners], sizes)], offsets_of(sizes))
-            linked = partners[100 * shared >= self._minhash.percent * (len(own) + sizes - shared)]
+            linked = partners[self._minhash.links(shared, len(own), sizes)]
             joined, firsts = np.unique(self._components[linked], return_index=True)
             self._components[np.isin(self._components, joined)] = self._components[centre]
             for node in self._nodes[linked[firsts]]:

@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.llm.arrays import groups, offsets_of, run_starts
-from kerbline.llm.frames import by_tile, discard, settle, tiles
+from kerbline.llm.frames import by_tile, discard, narrow_side, settle, tiles
 from kerbline.llm.kmeans_tree import KMeansTree, squared_distances
-from kerbline.operators.frames import first_per_key
+from kerbline.operators.frames import first_per_key, summarise
+from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged
-from kerbline.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, score double, leaf long"
 _PAIRS_AT_ONCE = 2**20
 _WIDENING = 1.1
+_QUERIES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,11 @@ def build_index(vectors: DataFrame, sample_size: int = 2**15, branching: int = 1
     """
     if sample_size < 1 or branching < 2:
         raise ValueError("sample_size must be at least 1, and branching at least 2")
-    usable = settle(_usable(vectors))
-    lengths = usable.rows.selectExpr("size(vector) AS length").groupBy("length").count()
-    dimension, n_rows = lengths.orderBy("count", "length", ascending=False).first() or (0, 0)
+    usable = settle(_usable(vectors), least="min(size(vector))", most="max(size(vector))")
+    dimension, n_rows = usable.measures["most"] or 0, usable.count
+    if usable.measures["least"] != usable.measures["most"]:
+        lengths = usable.rows.selectExpr("size(vector) AS length").groupBy("length").count()
+        dimension, n_rows = lengths.orderBy("count", "length", ascending=False).first()
     rows = usable.rows.where(f"size(vector) = {dimension}")
     sample = _matrix(_sample(rows, n_rows, sample_size)) if n_rows else np.zeros((1, 0))
     n_leaves = max(min(2 * isqrt(n_rows), len(sample) // 8), 1)
@@ -106,11 +109,12 @@ def nearest_neighbours(
         is_query = tile["is_left"].to_numpy()
         return _nearest_in(tile.filter(is_query), tile.filter(~is_query), k)
 
-    spread = asked.rows.repartition(shuffle_partitions(spark), "vec_id")
-    routes = settle(spread.mapInArrow(plan, "vec_id long, vector array<double>, leaves array<long>"))
+    n_tasks = max(spark.sparkContext.defaultParallelism, asked.count // _QUERIES_PER_TASK)
+    schema = "vec_id long, vector array<double>, leaves array<long>"
+    routes = settle(asked.rows.repartition(n_tasks).mapInArrow(plan, schema))
     discard(asked)
     probes = routes.rows.selectExpr("vec_id", "vector", "explode(leaves) AS leaf")
-    tiled = by_tile(tiles(probes, index.rows, "leaf", "vec_id", tile_rows), "leaf")
+    tiled = by_tile(_leaf_tiles(probes, index, tile_rows), "leaf")
     found = tiled.sortWithinPartitions("leaf", "tile").mapInArrow(search, _FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
@@ -140,6 +144,19 @@ def calibrated_visits(index: VectorIndex, queries: Staged, k: int, recall: float
     return visits
 
 
+def _leaf_tiles(probes: DataFrame, index: VectorIndex, tile_rows: int) -> DataFrame:
+    """The queries and the vectors of each visited leaf, in tiles."""
+    sides = probes.selectExpr("leaf", "true AS asks").union(index.rows.selectExpr("leaf", "false"))
+    parts = summarise(
+        sides,
+        ["leaf"],
+        n_left=f"ceil(count_if(asks) / {tile_rows})",
+        n_right=f"ceil(count_if(NOT asks) / {tile_rows})",
+    )
+    parts = narrow_side(settle(parts.where("n_left > 0")))
+    return tiles(lookup(probes, parts, ["leaf"]), lookup(index.rows, parts, ["leaf"]), "vec_id")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) vector")
     finite = "forall(vector, x -> (abs(x) < double('inf')) IS TRUE)"

@@ -39,6 +39,10 @@ class MinHash:
         share = self.percent / 100
         return self.bins * share - 6 * sqrt(self.bins * share * (1 - share))
 
+    def links(self, shared, size, other_size):
+        """Whether sets of these sizes that share so many shingles are near duplicates."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, end to end, and their bounds.

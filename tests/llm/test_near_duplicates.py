@@ -46,7 +46,7 @@ def families():
     return [*odd_rows(), *enumerate(texts, 100), (None, chain[0])]
 
 
-@pytest.mark.parametrize("n_words, rows_per_task", [(2, 200_000), (2, 1500), (5, 200_000)])
+@pytest.mark.parametrize("n_words, rows_per_task", [(2, 200_000), (2, 1500), (5, 100)])
 def test_groups_equal_those_of_all_pairs(spark, configure, n_words, rows_per_task):
     configure({ROWS_PER_TASK: rows_per_task})
     rows = families()
