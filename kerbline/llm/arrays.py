@@ -1,6 +1,7 @@
 """NumPy and Arrow idioms for the work inside tasks."""
 
 import ctypes
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -8,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 # Text is worked on in slices of about this size, which bounds a task's scratch arrays.
 SLICE_BYTES = 2 * 2**20
@@ -15,12 +17,16 @@ SLICE_BYTES = 2 * 2**20
 _ALLOCATOR_OPTIONS = {-1: 256 * 2**20, -3: 32 * 2**20}
 
 
-def reuse_freed_memory() -> None:
-    """Have this worker's C allocator keep freed arrays for the next ones, where it can be told to.
+def tune_worker() -> None:
+    """Set up a Python worker's memory management for many short tasks on large arrays, once.
 
     By default each large array is mapped anew from the kernel, and in a virtual machine the page
-    faults cost several times the arithmetic. What is kept never exceeds what was in use at once.
+    faults cost several times the arithmetic; so the C allocator is told to keep what is freed. And
+    the garbage collection after every task needn't visit the libraries that are loaded by now.
     """
+    if TaskContext.get() is None or gc.get_freeze_count():
+        return
+    gc.freeze()
     if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "mallopt"):
         for option, value in _ALLOCATOR_OPTIONS.items():
             allocator.mallopt(option, value)
@@ -35,7 +41,7 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit=SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column `text`, which holds no nulls."""
-    reuse_freed_memory()
+    tune_worker()
     for batch in batches:
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
@@ -43,7 +49,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit=SLICE_BYTES) -> Iterato
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """The runs of equal integer keys in sorted batches, one table each."""
-    reuse_freed_memory()
+    tune_worker()
     held, held_key = [], None
     for batch in batches:
         columns = [batch[key].to_numpy() for key in keys]
@@ -155,7 +161,13 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
         part, covered = data[start : start + in_cache + width - 1].astype(np.uint64), 1
         while covered < width:
             step = min(covered, width - covered)
-            head = part[:-step] << 8 * covered if covered < 8 else mix(part[:-step] + covered)
-            part, covered = head + part[step:], covered + step
-        hashes[start : start + in_cache] = mix(part)
+            if covered < 8:
+                head = part[:-step] << 8 * covered
+            else:
+                head = part[:-step] ^ part[:-step] >> 31
+                head *= 0xBF58476D1CE4E5B9 * (2 * covered + 1) % 2**64
+                head ^= head >> 29
+            head += part[step:]
+            part, covered = head, covered + step
+        hashes[start : start + in_cache] = part * 0x94D049BB133111EB
     return hashes

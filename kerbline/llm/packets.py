@@ -65,7 +65,8 @@ def _pack_runs(columns: Sequence[np.ndarray], bounds: list[int]) -> list[bytes]:
         present[number, 0] = True
         planes += [words.view(np.uint8)[byte::8] for byte in np.flatnonzero(present[number])]
     header, stacked = np.packbits(present).tobytes(), np.stack(planes)
-    return [header + stacked[:, start:end].tobytes() for start, end in pairwise(bounds)]
+    # Without the copy, `tobytes` would walk through the slice one byte at a time.
+    return [header + stacked[:, start:end].copy().tobytes() for start, end in pairwise(bounds)]
 
 
 def _unpack_all(packets: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.llm.arrays import reuse_freed_memory, run_starts, sort_order
+from kerbline.llm.arrays import run_starts, sort_order, tune_worker
 from kerbline.llm.frames import at_targets, discard, settle
 from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
 from kerbline.scratch import Staged, read_together
@@ -27,7 +27,7 @@ from kerbline.scratch import Staged, read_together
 # Names and ranks are a range's number, followed by this many bits for the place within it.
 _PLACE_BITS = 24
 _SAMPLES_PER_RANGE = 24
-_UNITS_PER_TASK = 8
+_UNITS_PER_TASK = 16
 _RANGES_PER_WAVE = 128
 
 Columns = list[np.ndarray]
@@ -38,14 +38,14 @@ class Sizing:
     """How the work is cut up. Results depend on none of this.
 
     A block holds up to `block_symbols` symbols and a range about `range_records` records. There
-    are at most `max_ranges` ranges, which bounds the sample that the splitters are taken from. A
-    merge shuffles its ranges in up to `waves` turns, which divides the disk that it needs.
+    are at most `max_ranges` ranges, which bounds the sample that the splitters are taken from. The
+    last merge, by far the largest, shuffles its ranges in up to `waves` turns to save disk.
     """
 
     block_symbols: int = 2**19
     range_records: int = 2**18
     max_ranges: int = 2**17
-    waves: int = 3
+    waves: int = 2
 
     @property
     def capacity(self) -> int:
@@ -129,7 +129,7 @@ class _Level:
 
 def _per_block(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
     def run(batches):
-        reuse_freed_memory()
+        tune_worker()
         for batch in batches:
             for row in batch.to_struct_array():
                 yield work(**row.as_py())
@@ -183,7 +183,7 @@ def _reduced_block(names: np.ndarray, wanted: np.ndarray) -> Columns:
 
 def _distinct_triples(triples: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct triples in order, and the place of each given triple among them."""
-    order = sort_order(triples)
+    order = sort_order([triples[0] - triples[0].min(initial=2**62), *triples[1:]])
     ordered = [column[order] for column in triples]
     is_new, places = run_starts(*ordered), np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
@@ -202,12 +202,12 @@ def _reduced(level: _Level) -> _Level:
         return _Level(level.blocks, _named_by_value, n_symbols, level.sizing)
 
     def triples(block: int, text: bytes) -> Columns:
-        return _distinct_triples(_sampled_triples(read(text)[0]))[0]
+        return _sampled_triples(read(text)[0])
 
     splitters, n_ranges = _splitters(level, level.blocks, triples, share=1)
 
     def ask(block: int, text: bytes) -> pa.RecordBatch:
-        own = triples(block, text)
+        own = _distinct_triples(triples(block, text))[0]
         return deal(block, _ranges_of(own, splitters.value), own)
 
     def name(packets: pa.Table):
@@ -360,7 +360,8 @@ def _sample_sort(
         return kind(block, read(text), **more).splitter_candidates()
 
     splitters, n_ranges = _splitters(level, blocks, candidates, kind.splitter_share)
-    per_wave = ceil(n_ranges / min(ceil(n_ranges / _RANGES_PER_WAVE), level.sizing.waves))
+    n_waves = min(ceil(n_ranges / _RANGES_PER_WAVE), level.sizing.waves) if level.is_top else 1
+    per_wave = ceil(n_ranges / n_waves)
 
     def merge(packets: pa.Table):
         senders, (positions, *records) = gather(packets)
