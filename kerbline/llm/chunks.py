@@ -5,7 +5,7 @@ is converted once, and the results are laid end to end again.
 """
 
 import json
-import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -24,6 +24,7 @@ _CHUNKWISE_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _MEMO_BYTES = 64 * 2**20
 _MEMO_ENTRY_BYTES = 140
 _CHUNKS_PER_CALL = 2048
@@ -62,20 +63,49 @@ def added_strings(tokenizer: Tokenizer) -> list[str]:
     return sorted((token.content for token in added), key=len, reverse=True)
 
 
+def plain_word_speller(tokenizer: Tokenizer) -> Callable[[list[str]], dict[str, str]]:
+    """A function that gives the one pre-token of each chunk that is a plain Latin word.
+
+    A tokenizer that `works_by_chunks` treats such words letter by letter. Its spelling of each
+    letter is looked up once, which spares most chunks the normalizer and the pre-tokenizer.
+    """
+    if not works_by_chunks(tokenizer):
+        return lambda chunks: {}
+
+    def pretokens(text: str) -> list[str]:
+        normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [pretoken for pretoken, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = "".join(filter(_LATIN_WORD.fullmatch, map(chr, range(256))))
+    if len(pretokens(f" {letters}")) != 1:
+        return lambda chunks: {}
+    spelling = [pretokens(chr(n))[0] if chr(n) in letters else chr(n) for n in range(256)]
+    spelling[ord(" ")] = pretokens(" a")[0].removesuffix("a")
+
+    def spell(chunks: list[str]) -> dict[str, str]:
+        words = list(filter(_LATIN_WORD.fullmatch, chunks))
+        return dict(zip(words, "\n".join(words).translate(spelling).split("\n")))
+
+    return spell
+
+
 def chunk_starts(data: np.ndarray, unbroken: list[str]) -> np.ndarray:
     """Which bytes of UTF-8 text begin a chunk. No chunk begins inside an `unbroken` string.
 
-    A chunk begins at an ASCII non-letter after an ASCII letter, and at a space or line feed after
-    anything but white space.
+    A chunk begins at an ASCII non-letter after a Latin letter, at a space or line feed after
+    anything but white space, and at an ASCII letter after such a line feed.
     """
     starts = np.zeros(len(data), bool)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    solid = data > 0x20
+    letter, line_feed = (data | 0x20) - np.uint8(ord("a")) < 26, data == 0x0A
+    ends_letter, solid = letter.copy(), data > 0x20
+    # From À to ÿ, all but × and ÷ are letters.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     # The last byte but one of every white-space character outside ASCII is one of these four.
     for byte in (0xC2, 0x9A, 0x80, 0x81):
         solid[1:] &= data[:-1] != byte
-    starts[1:] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    starts[1:] |= solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    starts[1:] = ends_letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    starts[1:] |= solid[:-1] & ((data[1:] == 0x20) | line_feed[1:])
+    starts[2:] |= solid[:-2] & line_feed[1:-1] & letter[2:]
     text = data.tobytes() if unbroken else b""
     for string in map(str.encode, unbroken):
         found = -1

@@ -5,7 +5,6 @@ form a bucket, from which a trainer draws batches with a constant number of toke
 al., "Dataset Decomposition", 2024).
 """
 
-import os
 from array import array
 
 import numpy as np
@@ -13,7 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.llm.arrays import cut_bytes, offsets_of, text_slices
-from kerbline.llm.chunks import ChunkConverter, added_strings, load_tokenizer, works_by_chunks
+from kerbline.llm.chunks import (
+    ChunkConverter,
+    added_strings,
+    load_tokenizer,
+    plain_word_speller,
+    works_by_chunks,
+)
 from kerbline.llm.frames import document_texts, settle
 from kerbline.operators.frames import summarise
 from kerbline.operators.ordered import scan, split_hint, total
@@ -40,15 +45,21 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
     tokenizer = load_tokenizer(tokenizer_path)
     unbroken, cut = added_strings(tokenizer), works_by_chunks(tokenizer)
+    spell = plain_word_speller(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     lengths = max_length >> np.arange(max_length.bit_length())
 
     def encode(chunks: list[str]) -> list[bytes]:
-        encodings = shared.value.encode_batch_fast(chunks, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        words, whole, pieces = spell(chunks), shared.value.encode, shared.value.model.tokenize
+        ids = (
+            [piece.id for piece in pieces(words[chunk])]
+            if chunk in words
+            else whole(chunk, add_special_tokens=False).ids
+            for chunk in chunks
+        )
+        return [array("I", own).tobytes() for own in ids]
 
     def decompose(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenize, numbered = ChunkConverter(encode, unbroken, cut), np.zeros_like(lengths)
         for rows in text_slices(batches):
             data, bounds = tokenize(rows["text"])

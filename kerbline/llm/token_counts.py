@@ -19,6 +19,7 @@ from kerbline.llm.chunks import (
     added_strings,
     has_literal_added_tokens,
     load_tokenizer,
+    plain_word_speller,
     works_by_chunks,
 )
 from kerbline.llm.frames import document_texts, settle
@@ -74,6 +75,7 @@ class _Splitter:
             raise ValueError("The tokenizer needs a pre-tokenizer, and literal added tokens")
         self._added, self._cut = added_strings(tokenizer), works_by_chunks(tokenizer)
         self._at_added = re.compile("|".join(map(re.escape, self._added)) or "(?!)")
+        self._spell = plain_word_speller(tokenizer)
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     def split(self, batches):
@@ -103,7 +105,13 @@ class _Splitter:
             found = split(text if normalizer is None else normalizer.normalize_str(text))
             return b"".join([pretoken.encode() + _END for pretoken, _ in found])
 
-        return [(_ADDED + _END).join(map(plain, self._at_added.split(chunk))) for chunk in chunks]
+        words = self._spell(chunks)
+        return [
+            words[chunk].encode() + _END
+            if chunk in words
+            else (_ADDED + _END).join(map(plain, self._at_added.split(chunk)))
+            for chunk in chunks
+        ]
 
 
 def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:

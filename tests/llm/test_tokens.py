@@ -10,13 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Regex, pre_tokenizers
 
-from kerbline.llm.chunks import ChunkConverter, added_strings, load_tokenizer, works_by_chunks
+from kerbline.llm.chunks import (
+    ChunkConverter,
+    added_strings,
+    load_tokenizer,
+    plain_word_speller,
+    works_by_chunks,
+)
 from kerbline.llm.packing import pack_documents
 from kerbline.llm.token_counts import count_tokens
 from tests.llm.corpora import TOKENIZERS, bag, documents, odd_rows, prose
 
 LOADED = {name: load_tokenizer(path) for name, path in TOKENIZERS.items()}
-FRAGMENTS = [*"as'1.!é́ßΣ \n\t\r\x1c\x85   　À", "'ll", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"as'1.!é́ßΣ \n\t\r\x1c\x85   　À×÷ÿ", "'ll", "<|endoftext|>", "<|"]
 
 
 def ids_of(tokenizer, text):
@@ -37,6 +43,16 @@ def test_chunks_encode_like_whole_texts(name, texts):
     assert found == [ids_of(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_plain_words_are_spelt_as_the_tokenizer_would(name):
+    rng, tokenizer = random.Random(0), LOADED[name]
+    chunks = [rng.choice(["", " "]) + rng.randbytes(3).decode("latin-1") for _ in range(30_000)]
+    words = plain_word_speller(tokenizer)(chunks)
+    assert len(words) > 2000
+    for chunk, word in words.items():
+        assert [piece.id for piece in tokenizer.model.tokenize(word)] == ids_of(tokenizer, chunk)
+
+
 @pytest.mark.parametrize("name, most_common", [("byte", 2**19), ("byte", 0), ("word", 200)])
 def test_counts_equal_the_librarys(spark, name, most_common):
     rows = odd_rows()
