@@ -22,6 +22,9 @@ _LEVEL = 6
 _FRAME_BYTES = 2048
 # Magic number, frame header and block header: the same whatever the language.
 _FRAME_OVERHEAD = 9
+# A frame that would save too little is stored raw, which hides what the dictionary did for a short
+# text. This run at the end costs a few bytes and makes every frame worth compressing.
+_PADDING = b" " * 64
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 _VERDICT = "lang_pred string, score double, rejected boolean"
 
@@ -115,6 +118,7 @@ def _guess(text: str, compressors: dict) -> tuple[str, float] | None:
         return None
     letters = _letters(text)
     frames = [letters[at : at + _FRAME_BYTES] for at in range(0, len(letters), _FRAME_BYTES)]
+    frames[-1] += _PADDING
 
     def size(compressor) -> int:
         return sum(map(len, map(compressor.compress, frames))) - _FRAME_OVERHEAD * len(frames)

@@ -26,7 +26,7 @@ def dictionaries(spark):
 
 def test_new_texts_get_their_language(spark, dictionaries):
     rng = random.Random(1)
-    cases = [(lang, prose(rng, n, lang)) for lang in SYLLABLES for n in (25, 200, 20_000)]
+    cases = [(lang, prose(rng, n, lang)) for lang in SYLLABLES for n in (4, 25, 200, 20_000)]
     cases.append(("bb", f"{prose(rng, 1000, 'aa')} {prose(rng, 9000, 'bb').upper()}"))
     docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
     found = sorted(identify_languages(docs, dictionaries).collect())
