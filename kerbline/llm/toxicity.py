@@ -35,7 +35,7 @@ from kerbline.llm.arrays import (
     text_slices,
 )
 from kerbline.llm.chunks import ChunkConverter
-from kerbline.llm.frames import at_targets, costly_udf, discard, document_texts, settle
+from kerbline.llm.frames import at_targets, costly_udf, discard, document_texts, narrow_side, settle
 from kerbline.llm.packets import PACKETS, deal, gather
 from kerbline.operators.frames import summarise
 from kerbline.operators.skew import lookup
@@ -97,8 +97,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 2**18) -
     documents, and without any labels it is below one half.
     """
     known = labels.where("toxic IS NOT NULL")
-    verdicts = summarise(known, ["doc_id"], toxic="max(int(boolean(toxic)))")
-    labelled = lookup(document_texts(docs), verdicts, ["doc_id"]).select("text", "toxic")
+    verdicts = settle(summarise(known, ["doc_id"], toxic="max(int(boolean(toxic)))"))
+    labelled = lookup(document_texts(docs), narrow_side(verdicts), ["doc_id"]).drop("doc_id")
     training = settle(labelled, size="sum(octet_length(text))")
     bigrams = _count_bigrams(training)
     model = _estimate(bigrams, max_entries)
@@ -106,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 2**18) -
     steps = scored.selectExpr("toxic", f"round({_evidence(model)}, 1) AS evidence")
     histogram = steps.groupBy("evidence", "toxic").count().collect()
     slope, intercept = _logistic_fit(np.array(sorted(histogram), float).reshape(-1, 3))
-    discard(training, bigrams)
+    discard(verdicts, training, bigrams)
     return replace(model, slope=slope, intercept=intercept)
 
 
