@@ -25,7 +25,9 @@ _DIGESTS = pa.schema(
 _PARTS = pa.schema({"part": pa.int64(), "text": pa.string(), "learned": pa.string()})
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """One row per conversation of `format_conversations`, from its text and mask alone.
 
     `n_turns` and `turns_sha256` (of role, line feed, text, line feed for each turn) come from

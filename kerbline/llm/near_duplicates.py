@@ -121,8 +121,10 @@ def _classes(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Staged:
     placed = placed.selectExpr("key", "first_id", "nvl(component, node) AS component")
     lowest = "min(struct(first_id IS NULL AS unnamed, first_id, key))"
     heads = settle(summarise(placed, ["component"], head=lowest))
-    named = lookup(placed, narrow_side(heads), ["component"])
-    classes = settle(named.selectExpr("key", "head.first_id component_id", "head.key = key is_head"))
+    named = lookup(placed, narrow_side(heads), ["component"]).selectExpr(
+        "key", "head.first_id AS component_id", "head.key = key AS is_head"
+    )
+    classes = settle(named)
     discard(nodes, members, stars, sets, links, components, contested, heads)
     return classes
 
@@ -238,7 +240,8 @@ class _Tile:
         A pair is taken up in one direction, and only in the first band that it shares.
         """
         minhash, others = self._minhash, np.flatnonzero(~self._is_centre)
-        nodes, sizes, in_largest = self._nodes[others], self._sizes[others], self._in_largest[others]
+        nodes, sizes = self._nodes[others], self._sizes[others]
+        in_largest = self._in_largest[others]
         for centre in np.flatnonzero(self._is_centre):
             size = self._sizes[centre]
             partners = others[

@@ -187,12 +187,15 @@ def _visited(tree: KMeansTree, sizes, point: np.ndarray, visits: int, k: int) ->
                 return
 
 
-def _nearest_in(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch | None:
+def _nearest_in(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int
+) -> pa.RecordBatch | None:
     """Each query's `k` nearest rows. A matrix product shortlists them; their scores are exact."""
     if not len(queries) or not len(rows):
         return None
     points, vectors = _matrix(queries), _matrix(rows)
-    query_ids, ids, leaves = (c.to_numpy() for c in (queries["vec_id"], rows["vec_id"], rows["leaf"]))
+    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+    leaves = rows["leaf"].to_numpy()
     rounding = 1e-12 * (np.square(points).sum(axis=1) + np.square(vectors).sum(axis=1).max())
     step, last, found = ceil(_PAIRS_AT_ONCE / len(rows)), min(k, len(rows) - 1), []
     for start in range(0, len(points), step):

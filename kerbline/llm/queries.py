@@ -47,7 +47,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.selectExpr("*", "n_tokens > 512 AS over_limit")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every token of every document lies among sequences of at most 4096 tokens."""
     docs = corpus_table(spark, data_dir, "documents")
     return training_sequences(docs, tokenizer_dir).drop("token_ids")
@@ -89,7 +91,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries from the documents that aren't held out."""
     docs = corpus_table(spark, data_dir, "documents")
     verdicts = identify_languages(docs, fit_dictionaries(docs.where(f"NOT {HELD_OUT}")))
-    return verdicts.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
+    return verdicts.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "rejected"
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ change the answer are kept out of the sort:
   anchors. Windows whose anchor occurs once in the corpus are unique.
 
 Neighbours' windows are compared by 64-bit hashes. As only neighbours are compared, the chance of
-an error is 2**-64 per window, however many windows there are.
+an error is about 2**-64 per window, however many windows there are.
 """
 
 from collections.abc import Iterator
@@ -51,6 +51,7 @@ from kerbline.scratch import Staged, read_together
 
 _BYTES = "binary(coalesce(text, ''))"
 _SPANS = "text_no long, start long, end long"
+_STRAY_BYTES = "\N{REPLACEMENT CHARACTER}"
 _WINDOWS_IN_CACHE = 2**15
 # Blocks are numbered from this prime times their task, so that any modulus spreads them evenly.
 _BLOCKS_PER_TASK = 1_000_003
@@ -88,7 +89,7 @@ def strip_repeats(
     rows = docs.select(F.struct("*").alias("row"), F.expr(TEXT_KEY).alias("key"))
     marked = lookup(rows, repeated_spans(docs, width, sizing), ["key"], "left")
     marked = with_computed(marked, "bytes", "IF(spans IS NULL, NULL, binary(row.text))")
-    whole = rf"transform({_kept_pieces('bytes')}, p -> btrim(make_valid_utf8(p), '�'))"
+    whole = f"transform({_kept_pieces('bytes')}, p -> btrim(make_valid_utf8(p), '{_STRAY_BYTES}'))"
     left = with_computed(marked, "rest", f"array_join({whole}, '')").where("NOT rest <=> ''")
     changed = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     if length_column in docs.columns:
@@ -323,7 +324,8 @@ def _repeated_runs(blocks: Staged, width: int, sizing: Sizing) -> Staged:
     across = at_borders.join(meeting, "prefix", "left_semi")
     repeated = packets.where("prefix IS NULL").unionByName(across).drop("prefix")
     n_tasks = task_count(packets, ceil(size / sizing.block_symbols))
-    found = settle(at_blocks(blocks.rows.select("block", "layout"), repeated, n_tasks, runs, _SPANS))
+    layouts = blocks.rows.select("block", "layout")
+    found = settle(at_blocks(layouts, repeated, n_tasks, runs, _SPANS))
     discard(*reports)
     return found
 

@@ -223,7 +223,8 @@ def _reduced(level: _Level) -> _Level:
 
     asked = _per_block(level.blocks, ask, PACKETS)
     names = at_targets(asked, task_count(asked, n_ranges), name, PACKETS)
-    table = settle(at_blocks(level.blocks, names, level.n_tasks, rewrite, "block long, text binary"))
+    schema = "block long, text binary"
+    table = settle(at_blocks(level.blocks, names, level.n_tasks, rewrite, schema))
     return _Level(table.rows, unpack, n_symbols, level.sizing, tables=[table])
 
 

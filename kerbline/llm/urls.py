@@ -46,7 +46,8 @@ def _normal_escapes(text: Sql) -> Sql:
 def _without_dot_segments(path: Sql) -> Sql:
     segments = rf"split(substr(regexp_replace({path}, r'(/\.\.?)$', '$1/'), 2), '/')"
     step = (
-        "CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0)) "
+        "CASE segment WHEN '.' THEN kept "
+        "WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0)) "
         "ELSE array_append(kept, segment) END"
     )
     kept = f"aggregate({segments}, CAST(array() AS array<string>), (kept, segment) -> {step})"

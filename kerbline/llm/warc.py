@@ -59,7 +59,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     after_headers = f"nullif(locate({_BLANK_LINE}, chars, block), 0) + 4"
     rows = with_computed(rows, "body", f"least({after_headers}, stop)")
     rows = with_computed(rows, "http", "substr(record, block, body - block)")
-    marked = f"coalesce({header('warc', 'warc-truncated')}, {header('warc', 'warc-segment-number')})"
+    marks = ", ".join(header("warc", name) for name in ("warc-truncated", "warc-segment-number"))
     return rows.selectExpr(
         f"{header('warc', 'warc-record-id')} AS record_id",
         f"lower({header('warc', 'warc-type')}) AS warc_type",
@@ -67,7 +67,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
         f"try_to_timestamp({header('warc', 'warc-date')}) AS warc_date",
         f"{header('warc', 'warc-profile')} AS profile",
         f"{header('warc', 'warc-payload-digest')} AS payload_digest",
-        f"{marked} IS NOT NULL OR (stop - block = size) IS NOT TRUE AS is_partial",
+        f"coalesce({marks}) IS NOT NULL OR (stop - block = size) IS NOT TRUE AS is_partial",
         r"try_cast(regexp_extract(string(http), r'^HTTP/\S+ (\d{3})', 1) AS int) AS status",
         f"{_fields('http')} AS headers",
         "IF(block IS NULL, NULL, substr(record, body, stop - body)) AS payload",

@@ -68,7 +68,8 @@ def test_digests_read_back_equal_those_of_the_source(spark, either_size, part_ch
 
 
 def test_ids_under_the_mask_decode_to_the_answer_and_its_end(spark):
-    turns = turns_frame(spark, [(1, 0, "user", "</s>?"), (1, 1, "assistant", " Yes 🙂<|endoftext|>")])
+    rows = [(1, 0, "user", "</s>?"), (1, 1, "assistant", " Yes 🙂<|endoftext|>")]
+    turns = turns_frame(spark, rows)
     (row,) = format_conversations(turns, TOKENIZERS["byte"], learn_turn_end=True).collect()
     assert row.text == r"<s>user[TEXT]<\/s>?</s><s>assistant[TEXT] Yes 🙂<\|endoftext|></s>"
     tokenizer = load_tokenizer(TOKENIZERS["byte"])

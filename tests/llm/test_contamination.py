@@ -42,7 +42,8 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
 def test_leaks_are_exactly_the_passages_within_budget(spark, block_chars):
     rng = random.Random(4)
     texts = [prose(rng, n, lang) for n, lang in [(8, "aa"), (20, "aa"), (25, "bb"), (30, "cc")]]
-    items = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (7, None), (8, "ka"), (9, "z" * 30)]
+    items = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    items += [(7, None), (8, "ka"), (9, "z" * 30)]
     planted = [
         f"{prose(rng, rng.choice([0, 30]))}{edited(rng, text, n)}{prose(rng, rng.choice([0, 30]))}"
         for text in texts

@@ -21,7 +21,8 @@ def true_neighbours(points, query, k=10):
 
 def clustered(n_points):
     rng = np.random.default_rng(0)
-    return rng.normal(size=(40, 12))[rng.integers(40, size=n_points)] * 2 + rng.normal(size=(n_points, 12))
+    centres = rng.normal(size=(40, 12)) * 2
+    return centres[rng.integers(40, size=n_points)] + rng.normal(size=(n_points, 12))
 
 
 def test_best_bins_start_at_the_points_own_leaf_and_reach_all():

@@ -22,7 +22,7 @@ def brute_force(rows, width):
         for at in range(len(text) - width + 1):
             if seen[text[at : at + width]] > 1:
                 gone[at : at + width] = True
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [list(run) for is_cut, run in groupby(range(len(text)), gone.__getitem__) if is_cut]
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -84,7 +84,8 @@ def test_random_texts_of_two_letters(spark, width, sizing):
 
 
 def test_stripping_keeps_columns_whole_characters_and_untouched_rows(spark):
-    rows = [(1, "å-123-é!"), (2, "ĥ-123-è?"), (3, None), (4, ""), (5, "twin"), (6, "twin"), (7, "own")]
+    rows = [(1, "å-123-é!"), (2, "ĥ-123-è?"), (3, None), (4, "")]
+    rows += [(5, "twin"), (6, "twin"), (7, "own")]
     docs = documents(spark, rows).selectExpr("*", "99L AS n_chars")
     stripped = strip_repeats(docs, 3, length_column="n_chars")
     assert stripped.dtypes == docs.dtypes

@@ -22,7 +22,9 @@ from kerbline.llm.token_counts import count_tokens
 from tests.llm.corpora import TOKENIZERS, bag, documents, odd_rows, prose
 
 LOADED = {name: load_tokenizer(path) for name, path in TOKENIZERS.items()}
-FRAGMENTS = [*"as'1.!é́ßΣ \n\t\r\x1c\x85   　À×÷ÿ", "'ll", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"as'1.!é\u0301ßΣ \n\t\r\x1c\x85   \u3000À×÷ÿ"]
+FRAGMENTS += ["'ll", "<|endoftext|>", "<|"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 def ids_of(tokenizer, text):
@@ -31,7 +33,7 @@ def ids_of(tokenizer, text):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_chunks_encode_like_whole_texts(name, texts):
     tokenizer = LOADED[name]
 
@@ -95,7 +97,7 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # A deliberately corrupted text.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
     assert count_tokens(docs, TOKENIZERS["byte"]).first().n_tokens == len(
-        ids_of(LOADED["byte"], "a�b")
+        ids_of(LOADED["byte"], "a\ufffdb")
     )
 
 

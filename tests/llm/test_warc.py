@@ -13,6 +13,7 @@ PROFILES = "http://netpreserve.org/warc/1.1/revisit"
 
 def record(name, url, second, status, *headers, payload=b"", warc=()):
     http = "\r\n".join([f"HTTP/1.1 {status} Text", *headers, "", ""]).encode() + payload
+    time = f"2025-01-01T00:{second // 60:02}:{second % 60:02}Z" if second else "?"
     fields = [
         "WARC/1.1",
         *warc,
@@ -20,7 +21,7 @@ def record(name, url, second, status, *headers, payload=b"", warc=()):
         f"WARC-Profile: {PROFILES}/server-not-modified",
         f"WARC-Record-ID: {name}",
         f"WARC-Target-URI: {url}",
-        f"WARC-Date: 2025-01-01T00:{second // 60:02}:{second % 60:02}Z" if second else "WARC-Date: ?",
+        f"WARC-Date: {time}",
         f"Content-Length: {len(http)}",
     ]
     return "\r\n".join([*fields, "", ""]).encode() + http + b"\r\n\r\n"
@@ -49,8 +50,10 @@ def test_canonical_urls(spark):
 
 def test_a_revisit_gets_the_payload_and_the_permitted_header_updates(spark):
     payload = bytes(range(256)) * 2000 + b"\r\n\r\n"
-    stored = ['ETag: "1"', "Content-Length: 9", "Vary: a", "Vary: b", "X-Long: é\r\n  more", "TE: x"]
-    fresh = ['etag: W/"1"', "Content-Length: 0", "vary: c", "Connection: X-Hop", "X-Hop: 1", "Age: 5"]
+    stored = ['ETag: "1"', "Content-Length: 9", "Vary: a", "Vary: b"]
+    stored += ["X-Long: é\r\n  more", "TE: x"]
+    fresh = ['etag: W/"1"', "Content-Length: 0", "vary: c"]
+    fresh += ["Connection: X-Hop", "X-Hop: 1", "Age: 5"]
     (row,) = resolve(
         spark,
         [
@@ -98,7 +101,8 @@ def test_outcomes_for_odd_crawls(spark, either_size):
         b"\xff\xfe\r\n\r\n",
         b"WARC/1.1\r\nContent-Length: 2147483647\r\n\r\nx",
     ]
-    assert bag((r.record_id, r.outcome, r.response_id, r.payload) for r in resolve(spark, crawl)) == bag(
+    found = [(r.record_id, r.outcome, r.response_id, r.payload) for r in resolve(spark, crawl)]
+    assert bag(found) == bag(
         [
             ("too early", "no_response", None, None),
             *[("twice", "resolved", "a1", b"one")] * 2,
