@@ -78,7 +78,8 @@ def parse_json_exactly(text: Sql, schema: str) -> Sql:
     """Like `parse_json_object`, but numbers read as text keep their spelling, at any depth."""
     declared = DataType.fromDDL(schema)
     parsed = parse_json_object("_marked", _with_doubles_as_text(declared))
-    return let("_exact", let("_marked", mark_fractions(text), parsed), _restored("_exact", declared))
+    marked = let("_marked", mark_fractions(text), parsed)
+    return let("_exact", marked, _restored("_exact", declared))
 
 
 def _with_doubles_as_text(kind: DataType) -> str:

@@ -132,7 +132,7 @@ def asks_for_history(parameters: dict[str, str | None]) -> bool:
 
 
 def included_sections(objects: DataFrame, parameters: dict[str, str | None]) -> DataFrame:
-    """Drop the sections that a request leaves out, but never `metadata`, which names the version."""
+    """Drop the sections that a request leaves out, except `metadata`, which names the version."""
     wanted = set((parameters.get("inkluder") or ALL_SECTIONS).split(","))
     if unknown := wanted - {ALL_SECTIONS, *OBJECT_SECTIONS}:
         log.warning("Unknown sections %s; choose from %s", sorted(unknown), list(OBJECT_SECTIONS))

@@ -212,7 +212,8 @@ def _as_texts(cells: DataFrame) -> DataFrame:
     """Spell list cells as JSON once for all types, which keeps each type's own plan simple."""
     lists = {f.name for f in cells.schema if is_nested(f.dataType)} - {"attributes", "relations"}
     spelt = {name: F.to_json(name) for name in lists}
-    return cells.withColumns({**spelt, "relations": F.expr("transform(relations, r -> to_json(r))")})
+    spelt["relations"] = F.expr("transform(relations, ids -> to_json(ids))")
+    return cells.withColumns(spelt)
 
 
 def geometry_feature_table(

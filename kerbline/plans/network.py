@@ -133,10 +133,10 @@ def distance_to_main_road(
     segments = read_table(spark, data_dir, "road_segments").where(usable)
     x, y = (f"regexp_extract(geometri.wkt, {literal(_FIRST_VERTEX)}, {axis})" for axis in (1, 2))
     located = segments.selectExpr("*", f"try_cast({x} AS long) AS x", f"try_cast({y} AS long) AS y")
-    curve = " | ".join(f"((x & {1 << b}) << {b}) | ((y & {1 << b}) << {b + 1})" for b in _CURVE_BITS)
+    bits = (f"((x & {1 << b}) << {b}) | ((y & {1 << b}) << {b + 1})" for b in _CURVE_BITS)
     edges = located.selectExpr(
         *_ENDS,
-        f"struct({curve} AS square, veglenkesekvensid) AS place",
+        f"struct({' | '.join(bits)} AS square, veglenkesekvensid) AS place",
         "lengde AS cost",
         f"{CATEGORY} IN ({literals(categories)}) AS is_source",
     )

@@ -25,7 +25,7 @@ def publish_per_type(
     """
     staging = OwnFolder(rows.sparkSession, folder, "_staging")
     finished = staging.names(folder)
-    pending = [number for number in sorted(type_ids, key=str) if f"type_id={number}" not in finished]
+    pending = sorted((n for n in type_ids if f"type_id={n}" not in finished), key=str)
 
     def write(type_id: int) -> str:
         name = f"type_id={type_id}"

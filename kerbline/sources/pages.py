@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.json_text import parse_json_exactly, parse_json_object
 from kerbline.operators.frames import first_per_key, on_all_cores, with_computed
-from kerbline.schemas import PAGE_METADATA, QUALITY_FIELDS, Fields, struct_type
+from kerbline.schemas import PAGE_METADATA, Fields, struct_type
 from kerbline.service import HTTP_OK
 from kerbline.sources.tables import read_table
 

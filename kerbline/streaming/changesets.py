@@ -23,9 +23,10 @@ def stream_changeset_guard(
     change, so it gets its state even if no further entry follows.
     """
     refuses = operation_in(with_rule(Repeats.REFUSE_OBJECT_TWICE))
+    takes_entries = operation_in((*LIFECYCLE, *UPDATES))
 
     def with_state(counts: DataFrame) -> DataFrame:
-        sets = read_table(spark, data_dir, "change_sets").where(operation_in((*LIFECYCLE, *UPDATES)))
+        sets = read_table(spark, data_dir, "change_sets").where(takes_entries)
         joined = counts.where("n_added > 0").join(sets, "changeset_id", "left")
         n_unique = f"CASE WHEN {refuses} THEN n_objects WHEN NOT ({refuses}) THEN n_versions END"
         return joined.selectExpr(

@@ -135,7 +135,8 @@ def test_page_objects_are_exported_with_every_path_that_they_have(spark, tables,
         {"id": 2, "href": None, **deep},
     ]
     body = page_body(objects, None).replace('"@"', "12345678.90")
-    cells = exports.page_objects_export(spark, tables(object_pages=[response(1, body)] * 2), str(out))
+    data_dir = tables(object_pages=[response(1, body)] * 2)
+    cells = exports.page_objects_export(spark, data_dir, str(out))
     header, records = csv_table(out / "objects.csv")
     assert header == ["a.b.c.d.e", "href", "id", "metadata.opphav.kjøring.nr"]
     listed = '[{"z":12345678.90,"y":null}]'

@@ -94,7 +94,8 @@ def test_request_parameters_reach_the_scan(plan_of):
 
 @pytest.mark.parametrize("name", ["requested_feature_table", "feature_tables_all_types"])
 def test_deliveries_are_ranked_once_on_narrow_columns(plan_of, name):
-    scans = re.findall(r"road_objects.parquet.*PushedFilters: (.*), ReadSchema: (.*)", plan_of(name))
+    plan = plan_of(name)
+    scans = re.findall(r"road_objects.parquet.*PushedFilters: (.*), ReadSchema: (.*)", plan)
     (_, ranked), (pushed, payload) = sorted(scans, key=lambda scan: len(scan[1]))
     narrow = {"row_id", "fetched_at", "type_id", "id", "metadata", "versjon"}
     assert set(re.findall(r"(\w+):", ranked)) == narrow

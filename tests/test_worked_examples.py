@@ -49,7 +49,8 @@ def related(**lists):
 
 
 def road(category, phase, number, short=None):
-    return {"vegsystem": {"vegkategori": category, "fase": phase, "nummer": number}, "kortform": short}
+    system = {"vegkategori": category, "fase": phase, "nummer": number}
+    return {"vegsystem": system, "kortform": short}
 
 
 def test_labels_values_completeness_and_violations(spark, tables):
