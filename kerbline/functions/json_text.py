@@ -68,6 +68,11 @@ def mark_fractions(text: Sql) -> Sql:
     return f"""regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(f'$1"#{_MARK}$2"')})"""
 
 
+def is_marked(value: Sql) -> Sql:
+    """Whether a value read as text after `mark_fractions` was itself a fractional number."""
+    return f"startswith({value}, '#{_MARK}')"
+
+
 def unmarked(value: Sql) -> Sql:
     """A value read as text after `mark_fractions`, with its numbers as they were spelt."""
     restored = f"""regexp_replace({value}, '"?#{_MARK}([^"]*)"?', {literal("$1")})"""

@@ -133,13 +133,17 @@ def documents(
     Takes the rows of `number_entries` with a `datakatalogversjon`; returns changeset_id, doc_no,
     n_entries and the compact JSON `document`.
     """
+    entry = " ".join(f"WHEN '{op.name}' THEN {_entry_json(op, id_key)}" for op in operations)
+    rendered = numbered.selectExpr("*", f"CASE operation {entry} END AS entry")
+    return documents_of_texts(rendered, operations, size)
+
+
+def documents_of_texts(entries: DataFrame, operations: Sequence[Operation], size: int) -> DataFrame:
+    """`documents` for numbered rows that hold their `entry` as JSON text already."""
     if size < 1:
         raise ValueError("A document must have room for at least one entry")
-    entry = " ".join(f"WHEN '{op.name}' THEN {_entry_json(op, id_key)}" for op in operations)
     keys = ["changeset_id", "operation", "datakatalogversjon"]
-    rendered = numbered.selectExpr(
-        *keys, f"int(pos div {size}) AS doc_no", "pos", f"CASE operation {entry} END AS entry"
-    )
+    rendered = entries.selectExpr(*keys, f"int(pos div {size}) AS doc_no", "pos", "entry")
     in_order = "array_join(sort_array(collect_list(struct(pos, entry))).entry, ',')"
     return summarise(
         rendered,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.json_text import unmarked
+from kerbline.functions.json_text import is_marked, unmarked
 from kerbline.functions.sql import Sql
 from kerbline.operators.frames import summarise, with_computed
 from kerbline.operators.skew import lookup
@@ -70,27 +70,29 @@ def field_paths(elements: DataFrame) -> DataFrame:
 
 
 def field_values(elements: DataFrame) -> DataFrame:
-    """Replace `element`, JSON text after `mark_fractions`, by `fields`: its paths and their values.
+    """Replace `element`, JSON text after `mark_fractions`, by `fields`: paths, values and kinds.
 
     Objects are opened to any depth. Lists, scalars and nulls end a path, and are given as text.
     Elements that are no objects have no fields.
     """
-    # Read as text, a value keeps its spelling; read as a variant, it tells an object from a string.
-    is_object = "startswith(m.value, '{') AND try_cast(v AS MAP<STRING, VARIANT>) IS NOT NULL"
+    # Read as text, a value keeps its spelling; read as a variant, it tells its kind.
+    kind = f"""IF({is_marked("m.value")}, 'float', decode(left(nvl(to_json(v), 'null'), 1),
+        '"', 'string', '{{', 'object', '[', 'list', 't', 'boolean', 'f', 'boolean', 'n', 'null',
+        'integer'))"""
     members = f"""coalesce(zip_with(
         map_entries(from_json(f.value, 'map<string, string>')),
         map_values(from_json(f.value, 'map<string, variant>')),
-        (m, v) -> struct(concat_ws('.', f.path, m.key) AS path, m.value, {is_object} AS unopened)
+        (m, v) -> struct(concat_ws('.', f.path, m.key) AS path, m.value, {kind} AS kind)
     ), array())"""
     fields = "fields"
     for _ in range(_LEVELS_PER_PASS):
-        fields = f"flatten(transform({fields}, f -> IF(f.unopened, {members}, array(f))))"
-    root = "array(struct(string(NULL) AS path, element AS value, true AS unopened)) AS fields"
+        fields = f"flatten(transform({fields}, f -> IF(f.kind = 'object', {members}, array(f))))"
+    root = "array(struct(string(NULL) AS path, element AS value, 'object' AS kind)) AS fields"
     pending, passes = elements.selectExpr("* EXCEPT (element)", root), []
-    unfinished = "exists(fields, f -> f.unopened)"
+    unfinished = "exists(fields, f -> f.kind = 'object')"
     while not passes or passes[-1].measures["unfinished"]:
         opened = pending.selectExpr("* EXCEPT (fields)", f"{fields} AS fields")
         passes.append(stage(opened, unfinished=f"count_if({unfinished})"))
         pending = passes[-1].rows.where(unfinished)
-    spelt = f"transform(fields, f -> struct(f.path, {unmarked('f.value')} AS value)) AS fields"
+    spelt = f"transform(fields, f -> struct(f.path, {unmarked('f.value')} value, f.kind)) fields"
     return read_together(passes).where(f"NOT {unfinished}").selectExpr("* EXCEPT (fields)", spelt)

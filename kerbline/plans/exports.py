@@ -1,5 +1,8 @@
 """Objects and road segments as they are stored or delivered, exported as flat tables."""
 
+import logging
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.json_text import mark_fractions
@@ -15,11 +18,14 @@ from kerbline.operators.segments import CATEGORY, ROAD_NUMBER, distinct_segments
 from kerbline.schemas import SEGMENT
 from kerbline.scratch import stage
 from kerbline.sinks.exports import publish_download, publish_export
-from kerbline.sinks.formats import nested_as_json, read_export
+from kerbline.sinks.formats import nested_as_json, read_export, resolve_format
 from kerbline.sinks.outputs import Output
+from kerbline.sinks.typed_files import publish_per_type
 from kerbline.sources.pages import elements, pages, read_responses
 from kerbline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The most columns that a spreadsheet takes; it also bounds what the driver holds of the paths.
 _MAX_COLUMNS = 16_384
 
@@ -54,20 +60,90 @@ def page_objects_export(
         out_dir, "page_objects_export", [responses], type_id=type_id, keep_terminal=keep_terminal
     )
     chosen = responses if type_id is None else responses.where(f"type_id = {int(type_id)}")
-    marked = chosen.selectExpr("* EXCEPT (body)", f"{mark_fractions('body')} AS body")
-    used = pages(marked, "string").where(f"returnert > 0 AND ({keep_terminal} OR NOT terminal)")
-    objects = field_values(
-        used.selectExpr("page_id", "type_id", "posexplode(elements) AS (pos, element)")
+    objects = _page_fields(_raw_pages(chosen), keep_terminal)
+    publish_export(output, "objects", _by_path(objects), file_format)
+    return objects.selectExpr("page_id", "pos", "type_id", "inline(fields)").drop("kind")
+
+
+def flat_pages_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    types: tuple[int, ...] = (),
+    file_format: str = "csv",
+) -> DataFrame:
+    """Export the landed objects of each type, by default of all, with every field that they hold.
+
+    Writes `objects/type_id=N`, with the paths found in that type as columns. Terminal pages are
+    left out; the table `pages` and its report say what was used. Returns every cell that has a
+    value with its JSON kind: fractions as `number`, lists as `items`, the rest as `value`.
+    """
+    responses = read_table(spark, data_dir, "object_pages")
+    extension = resolve_format(file_format)
+    output = Output(out_dir, "flat_pages_export", [responses], types=types, format=extension)
+    chosen = responses.where(responses["type_id"].isin(*types)) if types else responses
+    used = "returnert > 0 AND NOT terminal"
+    landed = stage(_raw_pages(chosen), n_used=f"count_if({used})")
+    output.table(
+        "pages",
+        landed.rows.selectExpr("page_id", "type_id", "returnert", f"{used} AS used"),
+        fetched="coalesce(sum(greatest(returnert, 0)), 0)",
+        pages_left_out="count_if(NOT used)",
+        success="count_if(used) > 0",
     )
+    if not landed.measures["n_used"]:
+        log.error("The download behind %s has no usable page", output.folder)
+
+    objects = stage(_page_fields(landed.rows, keep_terminal=False), "type_id").rows
     cells = objects.selectExpr("page_id", "pos", "type_id", "inline(fields)")
-    paths = sorted(row.path for row in cells.select("path").distinct().take(_MAX_COLUMNS + 1))
+    headers = defaultdict(list)
+    for type_id, path in cells.select("type_id", "path").distinct().toLocalIterator():
+        headers[type_id].append(path)
+        _check_width(headers[type_id])
+
+    def to_table(of_type: DataFrame, type_id: int) -> DataFrame:
+        return _by_path(of_type, headers[type_id])
+
+    publish_per_type(objects, list(headers), to_table, output.path("objects"), extension)
+    return cells.where("value IS NOT NULL").selectExpr(
+        "page_id",
+        "pos",
+        "path",
+        "type_id",
+        "kind",
+        "IF(kind IN ('float', 'list'), NULL, value) AS value",
+        "IF(kind = 'float', double(value), NULL) AS number",
+        "IF(kind = 'list', value, NULL) AS items",
+        "IF(kind = 'list', json_array_length(value), NULL) AS n_items",
+    )
+
+
+def _raw_pages(responses: DataFrame) -> DataFrame:
+    marked = responses.selectExpr("* EXCEPT (body)", f"{mark_fractions('body')} AS body")
+    return pages(marked, "string")
+
+
+def _page_fields(landed: DataFrame, keep_terminal: bool) -> DataFrame:
+    used = landed.where(f"returnert > 0 AND ({keep_terminal} OR NOT terminal)")
+    objects = used.selectExpr("page_id", "type_id", "posexplode(elements) AS (pos, element)")
+    return field_values(objects.where("startswith(element, '{')"))
+
+
+def _check_width(paths: list[str]) -> None:
     if len(paths) > _MAX_COLUMNS:
-        raise ValueError(f"The objects have over {_MAX_COLUMNS} paths; export one type at a time")
-    header = paths or ["id"]
+        raise ValueError(f"The objects have more than {_MAX_COLUMNS} paths, too many for a table")
+
+
+def _by_path(objects: DataFrame, paths: list[str] | None = None) -> DataFrame:
+    """One column per path, by default for all that the objects have, in alphabetical order."""
+    if paths is None:
+        found = objects.selectExpr("explode(fields.path)").distinct().take(_MAX_COLUMNS + 1)
+        _check_width(paths := [path for (path,) in found])
+    header = sorted(paths) or ["id"]
     listed = objects.selectExpr("fields.path AS paths", "fields.value AS texts")
     wide = listed.selectExpr(*(first_match("paths", literal(path), "texts") for path in header))
-    publish_export(output, "objects", wide.toDF(*header), file_format)
-    return cells
+    return wide.toDF(*header)
 
 
 def road_network_export(

@@ -7,6 +7,7 @@ from kerbline.functions.dates import first_new_year_from, valid_date
 from kerbline.functions.lists import distinct_values
 from kerbline.functions.roads import DRIVABLE_PHASE, is_drivable
 from kerbline.functions.sql import literal, literals
+from kerbline.operators.chains import chain_segments
 from kerbline.operators.frames import summarise
 from kerbline.operators.graphs import connected_components, distances_to_sources
 from kerbline.operators.segments import (
@@ -18,6 +19,7 @@ from kerbline.operators.segments import (
 )
 from kerbline.operators.skew import lookup
 from kerbline.operators.versions import IS_OPEN, current_rows
+from kerbline.sinks.outputs import Output
 from kerbline.sources.tables import read_table, read_tables
 
 _LENGTH = "coalesce(lengde, 0) AS length_m"
@@ -141,3 +143,20 @@ def distance_to_main_road(
         f"{CATEGORY} IN ({literals(categories)}) AS is_source",
     )
     return distances_to_sources(edges).toDF("node_id", "distance_m")
+
+
+def routable_network_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Join the drivable segments, in travel order, into links from junction to junction.
+
+    Writes `links` for a router, and `link_segments`, which is also returned, to map routes back.
+    """
+    segments = read_table(spark, data_dir, "road_segments")
+    output = Output(out_dir, "routable_network_export", [segments])
+    network = open_network(segments, "startnode", "sluttnode", _LENGTH)
+    connected = network.where("startnode IS NOT NULL AND sluttnode IS NOT NULL")
+    steps = output.table("link_segments", chain_segments(connected))
+    link = ["link_id", "from_node", "to_node", "link_length_m"]
+    output.table("links", summarise(steps, link, n_segments="count(*)"))
+    return steps

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.lists import all_related
-from kerbline.functions.sql import literal
+from kerbline.functions.dates import valid_date
+from kerbline.functions.lists import all_related, first_match
+from kerbline.functions.sql import literal, matches
 from kerbline.object_types import AREA_ATTRIBUTE
 from kerbline.operations import CLOSE, PARTIAL_UPDATE, yes_or_no
-from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION
+from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION, attributes
 from kerbline.operators.changesets import DEFAULT_DOCUMENT_SIZE, documents_per_type
 from kerbline.operators.frames import summarise
 from kerbline.operators.rings import DEFAULT_RING_THRESHOLD, close_rings, parse_lines
@@ -104,3 +105,50 @@ def outline_polygon_updates(
     documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
     publish_documents(output, documents)
     return polygons
+
+
+def attribute_repair_updates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+) -> DataFrame:
+    """Respell open objects' values that miss the catalogue only by case, spaces or notation.
+
+    A value becomes the one allowed value that it equals but for case, a decimal comma becomes a
+    dot, and DD.MM.YYYY becomes YYYY-MM-DD. Each object gets one partial update with its repairs.
+    """
+    objects, catalogue = tables = read_tables(spark, data_dir, "road_objects", "catalogue_types")
+    output = Output(
+        out_dir, "attribute_repair_updates", tables, version=catalogue_version, size=document_size
+    )
+    numbered = f"metadata.versjon IS NOT NULL AND {IS_OPEN}"
+    current = current_rows(objects, numbered, ids="egenskaper.id", texts="egenskaper.verdi")
+    identity = ["object_id", "attribute_id", "type_id", "versjon"]
+    values = current.selectExpr("*", "explode(array_distinct(ids)) AS attribute_id").selectExpr(
+        *identity, f"{first_match('ids', 'attribute_id', 'texts')} AS old_value"
+    )
+    bare = "trim(old_value)"
+    alike = f"array_distinct(filter(allowed, choice -> lower(choice) = lower({bare})))"
+    day = f"array_join(reverse(split({bare}, '[.]')), '-')"
+    repaired = lookup(values, attributes(catalogue), ["type_id", "attribute_id"]).selectExpr(
+        *identity,
+        "IF(array_size(allowed) > 0, 'allowed', IF(datatype = 'Dato', 'date', 'decimal')) AS rule",
+        "old_value",
+        f"""CASE WHEN array_size(allowed) > 0 THEN IF(size({alike}) = 1, get({alike}, 0), NULL)
+            WHEN datatype = 'Flyttall' AND {matches(bare, r"-?\d+,\d+")}
+                THEN replace({bare}, ',', '.')
+            WHEN datatype = 'Dato' AND {matches(bare, r"\d\d\.\d\d\.\d{4}")}
+                THEN IF({valid_date(day)} IS NULL, NULL, {day})
+        END AS new_value""",
+    )
+    repairs = output.table("repairs", repaired.where("new_value != old_value"))
+    new_values = "sort_array(collect_list(struct(attribute_id typeId, array(new_value) verdi)))"
+    edits = summarise(
+        repairs, ["object_id", "type_id", "versjon"], egenskaper=f"to_json({new_values})"
+    ).selectExpr("*", "string(NULL) AS stedfesting")
+    documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
+    publish_documents(output, documents)
+    return repairs

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.dates import utc_month
-from kerbline.operations import ID_KEY, LIFECYCLE, UPDATES, yes_or_no
-from kerbline.operators.frames import summarise
+from kerbline.functions.json_text import parse_json_exactly
+from kerbline.functions.sql import literal
+from kerbline.operations import ID_KEY, LIFECYCLE, UPDATES, operation_key, yes_or_no
+from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION
+from kerbline.operators.changesets import DEFAULT_DOCUMENT_SIZE, documents_of_texts, number_entries
+from kerbline.operators.frames import first_per_key, summarise, with_computed
 from kerbline.operators.outcomes import (
     ENVIRONMENT,
     PRODUCTION,
@@ -15,6 +19,7 @@ from kerbline.operators.outcomes import (
 )
 from kerbline.operators.skew import lookup
 from kerbline.scratch import stage
+from kerbline.sinks.documents import publish_documents
 from kerbline.sinks.outputs import Output
 from kerbline.sources.documents import document_entries, parse_documents, read_document_files
 from kerbline.sources.tables import read_table, read_tables
@@ -93,3 +98,74 @@ def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(counts.where("reason IS NOT NULL"), totals, period).selectExpr(
         *period, "reason", "n AS n_rejected", "n_clients", "n / n_judged AS share"
     )
+
+
+def _sent_edits(submissions: DataFrame) -> DataFrame:
+    """Each entry that was sent for real, as its JSON text and with its object and version."""
+    editing = (*LIFECYCLE, *UPDATES)
+    schema = ", ".join(f"{op.key}: struct<vegobjekter: array<string>>" for op in editing)
+    content = parse_json_exactly("document", f"struct<{schema}>")
+    lists = (f"struct('{op.name}' operation, content.{op.key}.vegobjekter texts)" for op in editing)
+    origin = ("request_id", "submitted_at", f"{ENVIRONMENT} AS environment")
+    entries = (
+        with_computed(submissions.where("NOT dryrun"), "content", content)
+        .selectExpr(*origin, f"inline(array({', '.join(lists)}))")
+        .selectExpr("* EXCEPT (texts)", "posexplode(texts) AS (pos, entry)")
+    )
+    target = f"from_json(entry, '{ID_KEY} long, versjon long, typeId long')"
+    named = with_computed(entries, "edit", target).selectExpr(
+        *entries.columns, f"edit.{ID_KEY} AS object_id", "edit.versjon", "edit.typeId AS type_id"
+    )
+    return named.where("object_id IS NOT NULL AND versjon IS NOT NULL")
+
+
+def resubmission_changesets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+) -> DataFrame:
+    """Gather the edits that were sent but neither started nor replaced by a later submission.
+
+    Those that the registry rejected go to `review` with its reason. The others are saved unchanged
+    as new documents, and the table `sets` says which environment each set is for. An object's
+    versions go to different sets, so that none names an object twice.
+    """
+    tables = read_tables(spark, data_dir, "submissions", "submit_responses")
+    submissions, responses = tables
+    output = Output(
+        out_dir, "resubmission_changesets", tables, version=catalogue_version, size=document_size
+    )
+    edits, target = stage(_sent_edits(submissions)).rows, ["environment", "object_id"]
+    last = summarise(edits, target, request_id="max(struct(submitted_at, request_id)).request_id")
+    started = last_answers(responses, ["register", "start"]).where(
+        f"{succeeded('register')} AND {succeeded('start')}"
+    )
+    stuck = edits.join(last.join(started, "request_id", "left_anti"), [*target, "request_id"])
+    firsts = first_per_key(stuck, [*target, "operation", "versjon"], "pos")
+    reasons = validation_verdicts(responses).select("request_id", "reason")
+    outstanding = output.table("outstanding", firsts.join(reasons, "request_id", "left"))
+    output.set_aside("review", outstanding.where("reason IS NOT NULL"))
+
+    turn = "row_number() OVER (PARTITION BY environment, object_id, operation ORDER BY versjon)"
+    resend = outstanding.where("reason IS NULL").selectExpr(
+        "* EXCEPT (pos)",
+        f"xxhash64(environment, operation, string(type_id), {turn}) AS changeset_id",
+        "object_id AS entry_id",
+        f"{literal(catalogue_version)} AS datakatalogversjon",
+    )
+    sets = resend.select("changeset_id", "environment", "operation", "type_id").distinct()
+    output.table("sets", sets)
+    editing = (*LIFECYCLE, *UPDATES)
+    publish_documents(output, documents_of_texts(number_entries(resend), editing, document_size))
+    return outstanding.selectExpr(
+        *target,
+        f"{operation_key(editing)} AS operation",
+        "versjon",
+        "request_id",
+        "pos",
+        "type_id",
+        "IF(reason IS NULL, 'resend', 'review') AS action",
+    )

@@ -49,10 +49,12 @@ def test_on_empty_tables(spark, tables, name):
     assert_matches_sql(JOBS[name](spark, tables()).toArrow(), plain_sql(JOBS[name]), tables())
 
 
-def test_only_jobs_without_one_exact_result_lack_a_statement():
+def test_the_jobs_without_a_statement_are_those_tested_in_other_ways():
     assert set(JOBS) - set(STATED) == {
         "approx_attribute_quantiles",
         "approx_objects_per_area",
+        "attribute_repair_updates",
+        "flat_pages_export",
         "line_point_geometries",
         "live_changeset_submit",
         "live_registry_download",
@@ -60,5 +62,7 @@ def test_only_jobs_without_one_exact_result_lack_a_statement():
         "page_objects_export",
         "rejection_risk_model",
         "requested_feature_table",
+        "resubmission_changesets",
+        "routable_network_export",
         "stream_object_ingest",
     }

@@ -7,14 +7,26 @@ from kerbline.plans import (
     attributes,
     changesets,
     downloads,
+    exports,
     geometry,
     history,
     network,
     relations,
+    repairs,
     requests,
     submissions,
 )
-from tests.builders import at, change_set, delivery, entry, page_body, response, segment
+from tests.builders import (
+    at,
+    change_set,
+    csv_table,
+    delivery,
+    entry,
+    json_lines,
+    page_body,
+    response,
+    segment,
+)
 from tests.comparison import assert_same_rows
 
 EDGE_TYPE = {
@@ -320,3 +332,91 @@ def test_points_and_polygons_of_an_open_outline(spark, tables):
     expect(geometry.lines_to_polygons(spark, data_dir).drop("polygon_wkt"), (1, "ok", 6, 12.0))
     too_far = geometry.lines_to_polygons(spark, data_dir, ring_threshold=0.5)
     expect(too_far, (1, "endpoints_too_far", None, None, None))
+
+
+def test_flat_pages_by_type(spark, tables, out):
+    mixed = {"a": {"f": 1.5, "n": None}, "b": True, "l": [1, {}], "s": "[1]"}
+    data_dir = tables(
+        object_pages=[
+            response(1, page_body([None, 3, mixed], "x")),
+            response(2, page_body([{"id": -7}], "x"), type_id=50),
+            response(3, page_body([{"terminal": 1}], None)),
+        ]
+    )
+    expect(
+        exports.flat_pages_export(spark, data_dir, str(out)),
+        (1, 2, "a.f", 487, "float", None, 1.5, None, None),
+        (1, 2, "b", 487, "boolean", "true", None, None, None),
+        (1, 2, "l", 487, "list", None, None, "[1,{}]", 2),
+        (1, 2, "s", 487, "string", "[1]", None, None, None),
+        (2, 0, "id", 50, "integer", "-7", None, None, None),
+    )
+    assert csv_table(out / "objects/type_id=50") == (["id"], [["-7"]])
+    assert csv_table(out / "objects/type_id=487")[0] == ["a.f", "a.n", "b", "l", "s"]
+
+
+def test_attribute_repairs(spark, tables, out):
+    listed = [
+        {"id": 1, "navn": "Slag", "tillatte_verdier": ["Stål", "Stål", "Tre", "TRE", None]},
+        {"id": 2, "navn": "Høyde", "datatype": "Flyttall"},
+        {"id": 3, "navn": "Bygget", "datatype": "Dato"},
+    ]
+    data_dir = tables(
+        catalogue_types=[{"type_id": 487, "navn": "Kant", "egenskapstyper": listed}],
+        road_objects=[
+            delivery(1, 7, egenskaper=values((3, "29.02.2020"), (1, " STÅL"), (2, "-1,5 "))),
+            delivery(2, 8, egenskaper=values((1, "tre"), (2, None), (2, "1,5"), (3, "30.02.2020"))),
+        ],
+    )
+    expect(
+        repairs.attribute_repair_updates(spark, data_dir, str(out)),
+        (7, 1, 487, 1, "allowed", " STÅL", "Stål"),
+        (7, 2, 487, 1, "decimal", "-1,5 ", "-1.5"),
+        (7, 3, 487, 1, "date", "29.02.2020", "2020-02-29"),
+    )
+    (document,) = json_lines(out / "documents.json")
+    (edit,) = document["delvisOppdater"]["vegobjekter"]
+    assert [one["verdi"] for one in edit["egenskaper"]] == [["Stål"], ["-1.5"], ["2020-02-29"]]
+
+
+def test_resubmissions(spark, tables, out):
+    def sent(minute, name, *versions):
+        edits = [{"objektId": n, "versjon": v, "typeId": 50, "extra": [0.5]} for n, v in versions]
+        content = {"dryrun": False, "document": json.dumps({"lukk": {"vegobjekter": edits}})}
+        return {"request_id": name, "submitted_at": at(minute), **content}
+
+    answers = [("b", "register", 201), ("b", "start", 202), ("c", "validate", 200)]
+    fields = ("response_id", "received_at", "request_id", "stage", "status")
+    stuck = sent(1, "a", (7, 1), (7, 1), (7, 2), (8, 1), (9, 1))
+    data_dir = tables(
+        submissions=[stuck, sent(2, "b", (8, 1)), sent(3, "c", (9, 4))],
+        submit_responses=[dict(zip(fields, (n, at(n), *one))) for n, one in enumerate(answers)],
+    )
+    expect(
+        submissions.resubmission_changesets(spark, data_dir, str(out)),
+        ("prod", 7, "lukk", 1, "a", 0, 50, "resend"),
+        ("prod", 7, "lukk", 2, "a", 2, 50, "resend"),
+        ("prod", 9, "lukk", 4, "c", 0, 50, "review"),
+    )
+    saved = [document["lukk"]["vegobjekter"] for document in json_lines(out / "documents.json")]
+    edit = {"objektId": 7, "typeId": 50, "extra": [0.5]}
+    assert sorted(saved, key=str) == [[edit | {"versjon": 1}], [edit | {"versjon": 2}]]
+
+
+def test_links_between_junctions_and_around_rings(spark, tables):
+    road_with_a_loop = {4: (2, 1), 3: (2, 3), 5: (4, 3), 7: (4, 5), 6: (5, 4)}
+    rings = {10: (21, 22), 12: (20, 21), 11: (22, 20), 13: (30, 30)}
+    ends = {**road_with_a_loop, **rings, 14: (1, None)}
+    rows = [segment(n, startnode=a, sluttnode=b, lengde=1.0) for n, (a, b) in ends.items()]
+    expect(
+        network.routable_network_export(spark, tables(road_segments=rows + rows[:1])),
+        (4, 3, 1, True, 1, 4, 3.0),
+        (3, 3, 2, False, 1, 4, 3.0),
+        (5, 3, 3, True, 1, 4, 3.0),
+        (6, 6, 1, True, 4, 4, 2.0),
+        (7, 6, 2, True, 4, 4, 2.0),
+        (11, 10, 1, True, 20, 20, 3.0),
+        (10, 10, 2, True, 20, 20, 3.0),
+        (12, 10, 3, True, 20, 20, 3.0),
+        (13, 13, 1, False, 30, 30, 1.0),
+    )
