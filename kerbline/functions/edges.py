@@ -1,6 +1,6 @@
 """Straight edges in the plane, as `struct<x1, y1, x2, y2>`."""
 
-from kerbline.functions.sql import Sql
+from kerbline.functions.sql import Sql, let, literal
 
 
 def _edges(line: Sql, with_box: bool) -> Sql:
@@ -60,10 +60,32 @@ def fold_back(a: Sql, b: Sql) -> Sql:
     return f"({ax} * {by} = {ay} * {bx} AND {ax} * {bx} + {ay} * {by} < 0)"
 
 
-def distance_to_edge(x: Sql, y: Sql, edge: Sql) -> Sql:
-    """The least distance from a point to any place on the edge."""
+def _foot(x: Sql, y: Sql, edge: Sql) -> Sql:
+    """The share of the edge that lies before its place nearest to a point."""
     dx, dy = _run(edge, "x"), _run(edge, "y")
     px, py = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
     squared = f"({dx} * {dx} + {dy} * {dy})"
-    along = f"IF({squared} > 0, least(greatest(({px} * {dx} + {py} * {dy}) / {squared}, 0), 1), 0)"
-    return f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})"
+    return f"IF({squared} > 0, least(greatest(({px} * {dx} + {py} * {dy}) / {squared}, 0), 1), 0)"
+
+
+def distance_to_edge(x: Sql, y: Sql, edge: Sql) -> Sql:
+    """The least distance from a point to any place on the edge."""
+    dx, dy, along = _run(edge, "x"), _run(edge, "y"), _foot(x, y, edge)
+    return f"hypot(({x} - {edge}.x1) - {along} * {dx}, ({y} - {edge}.y1) - {along} * {dy})"
+
+
+def share_along(x: Sql, y: Sql, line: Sql, tie: float) -> Sql:
+    """The share of the line's length before its place nearest to a point; 0 if it has no length.
+
+    Of edges whose distances are within `tie` of the least, the first counts.
+    """
+    length = f"hypot({_run('_e', 'x')}, {_run('_e', 'y')})"
+    step = f"struct({distance_to_edge(x, y, '_e')} gap, {_foot(x, y, '_e')} foot, {length} length)"
+    near = f"transform(_steps, _s -> _s.gap - _least <= {literal(tie)})"
+    first = let("_least", "array_min(_steps.gap)", f"int(array_position({near}, true)) - 1")
+    before, whole = (
+        f"aggregate({lengths}, 0D, (_sum, _m) -> _sum + _m)"
+        for lengths in ("slice(_steps.length, 1, _at)", "_steps.length")
+    )
+    share = f"nvl(try_divide({before} + _steps[_at].foot * _steps[_at].length, {whole}), 0)"
+    return let("_steps", f"transform({line_edges(line)}, _e -> {step})", let("_at", first, share))

@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.dates import valid_date
+from kerbline.functions.edges import share_along
 from kerbline.functions.lists import all_related, first_match
 from kerbline.functions.sql import literal, matches
+from kerbline.functions.wkt import parse_line, parse_point
 from kerbline.object_types import AREA_ATTRIBUTE
 from kerbline.operations import CLOSE, PARTIAL_UPDATE, yes_or_no
 from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION, attributes
 from kerbline.operators.changesets import DEFAULT_DOCUMENT_SIZE, documents_per_type
-from kerbline.operators.frames import summarise
+from kerbline.operators.frames import summarise, with_computed
+from kerbline.operators.proximity import nearest_lines
 from kerbline.operators.rings import DEFAULT_RING_THRESHOLD, close_rings, parse_lines
+from kerbline.operators.segments import open_network
 from kerbline.operators.skew import lookup
 from kerbline.operators.versions import IS_OPEN, PERIOD, current_rows
+from kerbline.plans.linear import stranded_objects
 from kerbline.scratch import stage
 from kerbline.sinks.documents import publish_documents
 from kerbline.sinks.outputs import Output
 from kerbline.sources.tables import read_table, read_tables
 
+# Distances that differ by no more than this many metres count as equal.
+_TIE_M = 0.000001
+
 
 def orphan_close_changesets(
     spark: SparkSession,
@@ -152,3 +160,50 @@ def attribute_repair_updates(
     documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
     publish_documents(output, documents)
     return repairs
+
+
+def relocation_updates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    radius_m: float = 50.0,
+    catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
+    document_size: int = DEFAULT_DOCUMENT_SIZE,
+) -> DataFrame:
+    """Give each stranded point object a position on the nearest drivable link sequence.
+
+    The documents are partial updates of the location. Objects without a road within `radius_m` go
+    to `out_of_reach`, and are returned without a segment.
+    """
+    objects, segments = tables = read_tables(spark, data_dir, "road_objects", "road_segments")
+    settings = {"radius_m": radius_m, "version": catalogue_version, "size": document_size}
+    output = Output(out_dir, "relocation_updates", tables, **settings)
+    identity = ["object_id", "type_id", "versjon"]
+    shapes = current_rows(objects, "geometri.wkt RLIKE '(?i)POINT'", wkt="geometri.wkt")
+    lost = shapes.join(stranded_objects(spark, data_dir), identity)
+    points = with_computed(lost, "point", parse_point("wkt")).where("point IS NOT NULL")
+    points = stage(points.select(*identity, "point.x", "point.y")).rows
+
+    columns = ("veglenkesekvensid AS sequence_id", "startposisjon", "sluttposisjon", "geometri.wkt")
+    spans = open_network(segments.where("startposisjon < sluttposisjon"), *columns)
+    roads = stage(with_computed(spans, "line", parse_line("wkt")).drop("wkt")).rows
+    nearest = nearest_lines(points, roads.selectExpr("segment_id AS id", "line"), radius_m, _TIE_M)
+    share = share_along("x", "y", "line", _TIE_M)
+    feet = lookup(nearest.withColumnRenamed("id", "segment_id"), roads, ["segment_id"]).selectExpr(
+        "x",
+        "y",
+        "segment_id",
+        "sequence_id",
+        f"startposisjon + (sluttposisjon - startposisjon) * {share} AS position",
+    )
+    moves = output.table("positions", lookup(points, feet, ["x", "y"], "left").drop("x", "y"))
+    output.set_aside("out_of_reach", moves.where("segment_id IS NULL").select(*identity))
+
+    spot = "struct(sequence_id AS veglenkesekvensid, position AS posisjon)"
+    edits = moves.where("segment_id IS NOT NULL").selectExpr(
+        *identity, f"to_json(struct(array({spot}) AS punkt)) stedfesting", "string(NULL) egenskaper"
+    )
+    documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
+    publish_documents(output, documents)
+    return moves

@@ -61,6 +61,7 @@ def test_the_jobs_without_a_statement_are_those_tested_in_other_ways():
         "material_imputation",
         "page_objects_export",
         "rejection_risk_model",
+        "relocation_updates",
         "requested_feature_table",
         "resubmission_changesets",
         "routable_network_export",

@@ -420,3 +420,24 @@ def test_links_between_junctions_and_around_rings(spark, tables):
         (12, 10, 3, True, 20, 20, 3.0),
         (13, 13, 1, False, 30, 30, 1.0),
     )
+
+
+def test_relocation_to_the_foot_on_the_nearest_road(spark, tables, out):
+    def point(n, place, wkt):
+        location = {"stedfestinger": [{"kortform": place}]}
+        return delivery(n, n, lokasjon=location, geometri={"wkt": wkt})
+
+    bend = {"wkt": "LINESTRING (0 0, 60 0, 60 40)"}
+    data_dir = tables(
+        road_segments=[segment(5, startposisjon=0.5, sluttposisjon=1.0, geometri=bend)] * 2,
+        road_objects=[
+            point(1, "0.1@1", "POINT (70 20)"),
+            point(2, "0.5@1", "POINT (70 20)"),
+            point(3, None, "POINT (500 0)"),
+        ],
+    )
+    moves = repairs.relocation_updates(spark, data_dir, str(out))
+    expect(moves, (1, 487, 1, 5, 1, 0.9), (3, 487, 1, None, None, None))
+    (document,) = json_lines(out / "documents.json")
+    (edit,) = document["delvisOppdater"]["vegobjekter"]
+    assert edit["stedfesting"] == {"punkt": [{"veglenkesekvensid": 1, "posisjon": 0.9}]}
