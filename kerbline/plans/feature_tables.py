@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.lists import attribute_value
-from kerbline.functions.sql import aliased, identifier
+from kerbline.functions.sql import aliased, identifier, literal
 from kerbline.object_types import RETAINING_EDGE
 from kerbline.operators.catalogue import COLUMN_PREFIX, GEOMETRY_MARK
 from kerbline.operators.features import (
@@ -201,8 +201,8 @@ def feature_tables_all_types(
     def to_table(of_type: DataFrame, type_id: int) -> DataFrame:
         header, layout = shapes[type_id].header, shapes[type_id].layout
         values = spread_cells(header, len(layout.parent) + len(layout.child), groups)
-        fields = ", ".join(aliased(dict(zip(header, values, strict=True))))
-        return of_type.selectExpr(f"struct({fields}) AS record").select("record.*")
+        fields = ", ".join(f"{literal(name)}, {value}" for name, value in zip(header, values))
+        return of_type.selectExpr(f"named_struct({fields}) AS record").select("record.*")
 
     publish_per_type(cells, list(shapes), to_table, output.path("features"), extension)
     return tables.drop("layout")
