@@ -55,22 +55,22 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
     return rows.withColumns({n: F.to_json(identifier(n)) for n in nested}) if nested else rows
 
 
-def write_export(rows: DataFrame, path: str, file_format: str = "csv") -> None:
-    """Write the rows to a new folder in one of `FORMATS`."""
+def write_export(rows: DataFrame, path: str, file_format: str = "csv", **options) -> None:
+    """Write the rows to a new folder in one of `FORMATS`, with `options` for Spark's writer."""
     if file_format in TEXT_FORMATS:
-        _write_text(rows, path, file_format)
+        _write_text(rows, path, extension=file_format, **options)
     elif file_format == "xlsx":
         write_workbooks(nested_as_json(rows), path, rows_per_task(rows.sparkSession))
     else:
-        rows.write.format(file_format).save(path)
+        rows.write.format(file_format).save(path, **options)
 
 
-def _write_text(rows: DataFrame, path: str, extension: str) -> None:
+def _write_text(rows: DataFrame, path: str, **options) -> None:
     first = rows.columns[0]
     if any(character in first for character in NEED_QUOTES):
         raise ValueError(f"The first header follows the byte-order mark, so {first!r} won't do")
     marked = nested_as_json(rows).withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.options(**_DIALECT, emptyValue="", extension=extension).csv(path)
+    marked.write.options(**_DIALECT, emptyValue="", **options).csv(path)
 
 
 def read_export(

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from kerbline.filesystem import OwnFolder
+from kerbline.session import rows_per_task
 from kerbline.sinks.formats import write_export
 
 _TYPES_AT_ONCE = 8
@@ -29,7 +30,8 @@ def publish_per_type(
 
     def write(type_id: int) -> str:
         name = f"type_id={type_id}"
-        write_export(to_table(rows.where(name), type_id), f"{staging.path}/{name}", file_format)
+        table, limit = to_table(rows.where(name), type_id), rows_per_task(rows.sparkSession)
+        write_export(table, f"{staging.path}/{name}", file_format, maxRecordsPerFile=limit)
         return name
 
     try:
