@@ -95,26 +95,27 @@ def number_entries(entries: DataFrame, split: bool | None = None) -> DataFrame:
     return counted.selectExpr(*entries.columns, "_number - 1 AS pos")
 
 
-def _entry_json(operation: Operation, id_key: str) -> Sql:
-    members = []
+def entry_members(operation: Operation, id_key: str, colon: str = ":") -> list[Sql]:
+    """The members of an entry as JSON text, in order; null for those that are left out."""
+    values = {}
     if operation is CLOSE:
-        members.append(_member("lukkedato", json_scalar("lukkedato")))
+        values["lukkedato"] = json_scalar("lukkedato")
     if operation.cascade_key:
-        members.append(_member(operation.cascade_key, f"""'"', {yes_or_no("kaskade")}, '"'"""))
+        values[operation.cascade_key] = f"""'"', {yes_or_no("kaskade")}, '"'"""
     if operation in UPDATES:
-        # In well-formed JSON a line break is only ever white space; a document must fit one line.
-        members += [_member(part, f"translate({part}, '\\r\\n', '  ')") for part in UPDATE_PARTS]
-    members += [
-        _member("typeId", "type_id"),
-        _member(checked_id_key(id_key), "object_id"),
-        _member("versjon", "versjon"),
-    ]
-    return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
+        # In well-formed JSON a line break is only ever white space; a value must fit one line.
+        values |= {part: f"translate({part}, '\\r\\n', '  ')" for part in UPDATE_PARTS}
+    values |= {"typeId": "type_id", checked_id_key(id_key): "object_id", "versjon": "versjon"}
+    return [_member(key, value, colon) for key, value in values.items()]
+
+
+def _entry_json(operation: Operation, id_key: str) -> Sql:
+    return f"concat('{{', concat_ws(',', {', '.join(entry_members(operation, id_key))}), '}}')"
 
 
-def _member(key: str, json_value: Sql) -> Sql:
+def _member(key: str, json_value: Sql, colon: str = ":") -> Sql:
     """`"key":value`, or null, and so left out, if the value is null."""
-    return f"""concat('"{key}":', {json_value})"""
+    return f"""concat('"{key}"{colon}', {json_value})"""
 
 
 def _document_json(operations: Sequence[Operation], entries_json: Sql) -> Sql:

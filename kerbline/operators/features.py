@@ -108,6 +108,7 @@ QUALITY_COLUMNS: dict[str, Sql] = {
     ".Høydereferanse": "`høydereferanse`",
 }
 RELATION_LISTS = {"parent": "relasjoner.foreldre", "child": "relasjoner.barn"}
+CELL_LISTS = ("attributes", "relations")
 
 
 def type_labels(catalogue: DataFrame, type_id: int) -> list[Row]:
@@ -216,6 +217,12 @@ def feature_cells(groups: ColumnGroups = ALL_GROUPS) -> dict[str, Sql]:
     }
 
 
+def cell_columns(groups: ColumnGroups) -> list[str]:
+    """The columns of `feature_cells` in the order of the header."""
+    first, last = ([c.header for c in part] for part in (BASE_COLUMNS, _trailing_columns(groups)))
+    return [*first, *CELL_LISTS, *last]
+
+
 def spread_cells(header: list[str], n_relations: int, groups: ColumnGroups) -> list[Sql]:
     """The value for each header of one type, from the columns of `feature_cells`."""
     first = [identifier(column.header) for column in BASE_COLUMNS]

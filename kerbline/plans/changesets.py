@@ -5,6 +5,8 @@ documents of at most `document_size` entries (see `sinks.documents`). A document
 catalogue version that held when its set was created, and names its objects under `id_key`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.dates import valid_date
@@ -33,13 +35,17 @@ from kerbline.operators.changesets import DEFAULT_DOCUMENT_SIZE
 from kerbline.operators.frames import summarise
 from kerbline.operators.skew import has_large_group, lookup
 from kerbline.operators.versions import PERIOD, current_rows
+from kerbline.scratch import stage
 from kerbline.sinks.documents import publish_documents
 from kerbline.sinks.outputs import Output, job_folder
+from kerbline.sinks.set_files import write_set_files
+from kerbline.sources.set_files import read_set_files
 from kerbline.sources.tables import read_tables
 
 _PARTS_ARE_JSON = all_of(
     f"{part} IS NULL OR {is_json_container(part)}" for part in changesets.UPDATE_PARTS
 )
+_UNUSABLE = f"({operation_in(UPDATES)} AND NOT {_PARTS_ARE_JSON})"
 
 
 def save_changesets(
@@ -75,9 +81,8 @@ def save_changesets(
     sets = with_catalogue_version(sets, lookups, "created_at").drop("created_at")
     accepted = changesets.accepted_entries(sets, entries, chosen, refused).drop("added_at")
     if set(chosen) & set(UPDATES):
-        unusable = f"{operation_in(UPDATES)} AND NOT {_PARTS_ARE_JSON}"
-        output.set_aside("not_saved", accepted.where(unusable))
-        accepted = accepted.where(f"NOT ({unusable})")
+        output.set_aside("not_saved", accepted.where(_UNUSABLE))
+        accepted = accepted.where(f"NOT {_UNUSABLE}")
 
     numbered = changesets.number_entries(accepted, has_large_group(entries, ["changeset_id"]))
     saved = output.table("entries", numbered)
@@ -212,6 +217,35 @@ def changeset_documents(
     return publish_documents(output, filled.union(empty), file_per_document)
 
 
+def changeset_files_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    id_key: str = "vegobjektId",
+    catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
+) -> DataFrame:
+    """Hand each whole set to a sender as `sets/<changeset_id>.json`; return what the files hold.
+
+    `id_key` is the key that the sender expects. Sets and entries are checked as in
+    `save_changesets`, which explains `refused` and `not_saved`. The returned entries come from the
+    files alone (see `sources.set_files`); files that can't be read are listed in `unreadable`.
+    """
+    sets, entries = tables = read_tables(spark, data_dir, "change_sets", "change_entries")
+    layout = dict(id_key=id_key, catalogue_version=catalogue_version)
+    output = Output(out_dir, "changeset_files_round_trip", tables, **layout)
+    refused = output.set_aside("refused", changesets.duplicate_errors(sets, entries))
+    accepted = stage(changesets.accepted_entries(sets, entries, OPERATIONS, refused)).rows
+    output.set_aside("not_saved", accepted.where(_UNUSABLE))
+    sendable = sets.where(operation_in(OPERATIONS)).join(refused, "changeset_id", "left_anti")
+    kept = accepted.where(f"NOT {_UNUSABLE}")
+    output.publish("sets", partial(write_set_files, sendable, kept, **layout))
+
+    loaded, unreadable = read_set_files(spark, output.path("sets"), id_key)
+    output.set_aside("unreadable", unreadable)
+    return loaded
+
+
 def changeset_duplicate_errors(
     spark: SparkSession, data_dir: str, *, strict: bool = False
 ) -> DataFrame:

@@ -1,15 +1,19 @@
 """Wide feature tables, from landed pages and from stored deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.lists import attribute_value
+from kerbline.functions.lists import attribute_value, first_match
 from kerbline.functions.sql import aliased, identifier, literal
 from kerbline.object_types import RETAINING_EDGE
 from kerbline.operators.catalogue import COLUMN_PREFIX, GEOMETRY_MARK
 from kerbline.operators.features import (
     BASE_COLUMNS,
+    CELL_LISTS,
     ColumnGroups,
+    cell_columns,
     feature_cells,
     feature_table,
     spread_cells,
@@ -17,7 +21,8 @@ from kerbline.operators.features import (
     type_layouts,
 )
 from kerbline.operators.flatten import with_plain_names
-from kerbline.operators.frames import first_per_key, summarise
+from kerbline.operators.frames import first_per_key, summarise, with_computed
+from kerbline.operators.ordered import scan, split_hint, total
 from kerbline.operators.requests import (
     asks_for_history,
     included_sections,
@@ -33,8 +38,10 @@ from kerbline.sinks.exports import publish_download, publish_export
 from kerbline.sinks.formats import TEXT_FORMATS, is_nested, resolve_format
 from kerbline.sinks.outputs import Output
 from kerbline.sinks.typed_files import publish_per_type
+from kerbline.sinks.workbooks import MAX_ROWS, write_named_workbooks
 from kerbline.sources.pages import LATEST_ELEMENT, elements, pages, read_responses
 from kerbline.sources.tables import read_catalogue, read_table, read_tables
+from kerbline.sources.workbooks import read_workbooks
 
 # Readers of the retaining-edge digest get these catalogue columns whatever the catalogue says.
 _RETAINING_EDGE_DIGEST = (
@@ -195,27 +202,154 @@ def feature_tables_all_types(
     cells = stage(_as_texts(cells) if extension in TEXT_FORMATS else cells, "type_id").rows
     counts = summarise(cells, ["type_id"], n_rows="count(*)", n_values="sum(filled)")
     tables = stage(counts.join(layouts, "type_id")).rows
+    _publish_spread(cells, tables, groups, output.path("features"), extension)
+    return tables.drop("layout")
+
+
+def _publish_spread(
+    cells: DataFrame, layouts: DataFrame, groups: ColumnGroups, folder: str, file_format: str
+) -> None:
+    """Export the cells of each type in `layouts`, spread over that type's own columns."""
     # One row per type of the catalogue, whatever the number of objects.
-    shapes = {row.type_id: row for row in tables.collect()}
+    shapes = {row.type_id: row for row in layouts.collect()}
 
     def to_table(of_type: DataFrame, type_id: int) -> DataFrame:
         header, layout = shapes[type_id].header, shapes[type_id].layout
         values = spread_cells(header, len(layout.parent) + len(layout.child), groups)
         fields = ", ".join(f"{literal(name)}, {value}" for name, value in zip(header, values))
-        return of_type.selectExpr(f"named_struct({fields}) AS record").select("record.*")
+        ordered = of_type.orderBy("row_no") if "row_no" in of_type.columns else of_type
+        return ordered.selectExpr(f"named_struct({fields}) AS record").select("record.*")
 
-    publish_per_type(cells, list(shapes), to_table, output.path("features"), extension)
-    return tables.drop("layout")
+    publish_per_type(cells, list(shapes), to_table, folder, file_format)
 
 
 def _as_texts(cells: DataFrame) -> DataFrame:
     """Spell list cells as JSON once for all types, which keeps each type's own plan simple."""
-    lists = {f.name for f in cells.schema if is_nested(f.dataType)} - {"attributes", "relations"}
+    lists = {f.name for f in cells.schema if is_nested(f.dataType)} - set(CELL_LISTS)
     spelt = {name: F.to_json(name) for name in lists}
     spelt["relations"] = F.expr("transform(relations, ids -> to_json(ids))")
     return cells.withColumns(spelt)
 
 
+def feature_workbooks_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    type_ids: tuple[int, ...] = (),
+    request: str | None = "fylke=50,34&alle_versjoner=true",
+    attributes: bool = True,
+    quality: bool = True,
+    relations: bool = True,
+    road_reference: bool = True,
+    geometry: bool = True,
+    file_format: str = "xlsx",
+    rows_per_workbook: int = 50_000,
+) -> DataFrame:
+    """Apply a request to landed pages and save each type's feature table as workbooks.
+
+    Writes `features/type_id=N` for the given types, by default all, with the objects in the order
+    of their pages. A long table goes on in further workbooks, each named for its first row.
+    `pages_left_out` lists unused pages with the reason, and `uncatalogued` the unknown types.
+
+    Returns each row's number, object, version, attributes, counties and geometry, as read back
+    from the workbooks; for another format, as given to the writer.
+    """
+    if not 1 <= rows_per_workbook <= MAX_ROWS:
+        raise ValueError(f"A workbook holds 1 to {MAX_ROWS} rows")
+    parameters, extension = parse_request(request), resolve_format(file_format)
+    wanted = object_condition(**parameters)
+    responses, catalogue = tables = read_tables(spark, data_dir, "object_pages", "catalogue_types")
+    if type_ids:
+        responses = responses.where(responses["type_id"].isin(*type_ids))
+    landed = stage(pages(responses, OBJECT)).rows
+    objects = elements(landed, "type_id", "page_id", "fetched_at", keep_terminal=False)
+    if parameters and not asks_for_history(parameters):
+        latest = f"metadata.versjon DESC, {LATEST_ELEMENT}"
+        objects = first_per_key(objects, ["type_id", "id"], latest)
+    sections = included_sections(objects, parameters).columns
+    groups = ColumnGroups(
+        attributes and "egenskaper" in sections,
+        quality,
+        relations and "relasjoner" in sections,
+        road_reference and "lokasjon" in sections,
+        geometry and "geometri" in sections,
+    )
+    run = dict(type_ids=type_ids, request=request, groups=groups, format=extension)
+    output = Output(out_dir, "feature_workbooks_export", tables, **run)
+    _report_left_out(output, landed, catalogue)
+
+    layouts = type_layouts(catalogue, groups)
+    pivoted = lookup(objects.where(wanted), layouts.drop("header"), ["type_id"]).selectExpr(
+        "type_id", "page_id", "pos", *aliased(feature_cells(groups))
+    )
+    cells = stage(_as_texts(pivoted))
+    rows = scan(cells.rows, ["type_id"], ["page_id", "pos"], split_hint(cells), row_no=total())
+    if extension == "xlsx":
+        return _sheet_digest(_through_workbooks(output, rows, layouts, groups, rows_per_workbook))
+
+    rows = stage(rows, "type_id").rows
+    used = layouts.join(rows.select("type_id").distinct(), "type_id")
+    _publish_spread(rows, used, groups, output.path("features"), extension)
+    parts = (c if c in CELL_LISTS else f"array(string(`{c}`))" for c in cell_columns(groups))
+    texts = f"transform(concat({', '.join(parts)}), _cell -> nullif(_cell, '')) AS cells"
+    return _sheet_digest(lookup(rows, layouts, ["type_id"]).selectExpr("*", texts))
+
+
+def _report_left_out(output: Output, landed: DataFrame, catalogue: DataFrame) -> None:
+    reason = """CASE
+        WHEN NOT readable THEN 'failed'
+        WHEN returnert <= 0 THEN 'empty'
+        WHEN terminal THEN 'terminal'
+        WHEN listed IS NULL THEN 'uncatalogued' END AS reason"""
+    listed = catalogue.selectExpr("type_id", "true AS listed")
+    judged = lookup(landed.drop("elements"), listed, ["type_id"], "left")
+    reasons = judged.selectExpr("page_id", "type_id", "n_elements", reason)
+    output.set_aside("pages_left_out", reasons.where("reason IS NOT NULL"))
+    output.set_aside("uncatalogued", judged.where("listed IS NULL").select("type_id").distinct())
+
+
+def _through_workbooks(
+    output: Output, rows: DataFrame, layouts: DataFrame, groups: ColumnGroups, size: int
+) -> DataFrame:
+    """Publish workbooks of `size` rows; return the type_id, row_no, header and cells they hold."""
+    first_row = f"row_no - (row_no - 1) % {size}"
+    placed = lookup(rows, layouts.drop("layout"), ["type_id"]).selectExpr(
+        f"format_string('type_id=%d/from-row-%012d.xlsx', type_id, {first_row}) AS file_name",
+        "row_no",
+        f"IF(row_no = {first_row}, header, NULL) AS header",
+        f"struct({', '.join(map(identifier, cell_columns(groups)))}) AS record",
+    )
+    output.publish("features", partial(write_named_workbooks, placed, order="row_no"))
+    name = literal(r"type_id=(-?\d+)/from-row-(\d+)\.xlsx\z")
+    return read_workbooks(output.spark, output.path("features")).selectExpr(
+        f"bigint(regexp_extract(path, {name}, 1)) AS type_id",
+        f"bigint(regexp_extract(path, {name}, 2)) + line AS row_no",
+        "header",
+        "cells",
+    )
+
+
+def _sheet_digest(sheets: DataFrame) -> DataFrame:
+    def cell(header: str) -> str:
+        return first_match("header", literal(header), "cells")
+
+    # An attribute's quality columns follow it and begin with the same id.
+    places = f"""filter(sequence(1, size(header) - 1), _at ->
+        startswith(header[_at], '{COLUMN_PREFIX["attribute"]}')
+        AND substring_index(header[_at], '.', 1) != substring_index(header[_at - 1], '.', 1))"""
+    return with_computed(sheets, "places", places).selectExpr(
+        "type_id",
+        "row_no",
+        f"bigint({cell('objektId')}) AS object_id",
+        f"bigint({cell('Versjon')}) AS versjon",
+        "transform(places, _at -> header[_at]) AS attribute_headers",
+        "transform(places, _at -> cells[_at]) AS attribute_values",
+        f"from_json({cell('Fylker')}, 'array<bigint>') AS fylker",
+        f"{cell('Geometri')} AS geometri",
+    )
+
+
 def geometry_feature_table(
     spark: SparkSession, data_dir: str, *, road_reference: bool = False, geometry: bool = True
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from kerbline.filesystem import OwnFolder
+from kerbline.sinks.task_files import write_named_files
 
 # This module travels with its tasks, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ROWS = 1_048_575
 MAX_CHARACTERS = 32_767
 MAX_NUMBER = 10**15
+CONTINUED = " (continued)"
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -34,22 +36,22 @@ _LINK = (
     f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
     f'<Relationship Id="rId1" Type="{_RELATIONS}/{{}}" Target="{{}}"/></Relationships>'
 )
-_SHEET = "xl/worksheets/sheet1.xml"
+SHEET = "xl/worksheets/sheet1.xml"
 # The parts that the format requires around a single sheet.
 _PACKAGE = {
     "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
     f'<Default Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>'
     '<Override PartName="/xl/workbook.xml"'
     f' ContentType="{_MEDIA}-officedocument.spreadsheetml.sheet.main+xml"/>'
-    f'<Override PartName="/{_SHEET}"'
+    f'<Override PartName="/{SHEET}"'
     f' ContentType="{_MEDIA}-officedocument.spreadsheetml.worksheet+xml"/></Types>',
     "_rels/.rels": _LINK.format("officeDocument", "xl/workbook.xml"),
     "xl/_rels/workbook.xml.rels": _LINK.format("worksheet", "worksheets/sheet1.xml"),
     "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">'
     '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>',
 }
-# Characters that XML can't carry, and underscores that would be read as the escape for those.
-_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+# Characters that XML can't carry, and underscores that could be read as the escape for those.
+_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 def _cell(value) -> str:
@@ -72,29 +74,51 @@ def _fitted(header: Sequence[str], record: Sequence) -> list:
             size = MAX_CHARACTERS if ord(max(text)) <= 0xFFFF else MAX_CHARACTERS // 2
             cells[column] = text[:size]
             for start in range(size, len(text), size):
-                cells += [f"{header[column]} (continued)", text[start : start + size]]
+                cells += [header[column] + CONTINUED, text[start : start + size]]
     return cells
 
 
-def _write_workbook(folder: str, records: Iterable[Sequence]) -> str:
-    """Write the records to a new file in the folder, and return its name."""
-    files, path = pyarrow.fs.FileSystem.from_uri(folder)
-    files.create_dir(path)
-    name = uuid.uuid4().hex
-    with (
-        files.open_output_stream(f"{path}/{name}") as stream,
-        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as package,
-    ):
+def _write_package(stream: pa.NativeFile, records: Iterable[Sequence]) -> None:
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as package:
         for part, content in _PACKAGE.items():
             package.writestr(part, content)
-        with package.open(_SHEET, "w") as sheet:
+        with package.open(SHEET, "w") as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for record in records:
                 sheet.write(f"<row>{''.join(map(_cell, record))}</row>".encode())
             sheet.write(b"</sheetData></worksheet>")
+
+
+def _write_workbook(folder: str, records: Iterable[Sequence]) -> str:
+    """Write the records to a new file in the folder, and return its name."""
+    files, path = pyarrow.fs.FileSystem.from_uri(folder)
+    files.create_dir(path)
+    name = uuid.uuid4().hex
+    with files.open_output_stream(f"{path}/{name}") as stream:
+        _write_package(stream, records)
     return name
 
 
+def _spread(record: dict) -> list:
+    fields = (value if isinstance(value, list) else [value] for value in record.values())
+    return list(chain.from_iterable(fields))
+
+
+def write_named_workbooks(rows: DataFrame, path: str, order: str) -> dict:
+    """Write a workbook per `file_name` to a new folder, in one pass whatever their columns.
+
+    The first row of a file brings its `header`. The fields of each `record` fill one cell each,
+    except lists, which fill one per element. The caller keeps files within `MAX_ROWS`.
+    """
+
+    def fill(stream: pa.NativeFile, own: Iterator[dict]) -> None:
+        first = next(own)
+        records = (_fitted(first["header"], _spread(row["record"])) for row in chain([first], own))
+        _write_package(stream, chain([first["header"]], records))
+
+    return write_named_files(rows, path, order, fill)
+
+
 def write_workbooks(rows: DataFrame, path: str, rows_per_file: int) -> None:
     """Write flat rows to a new folder of workbooks, each with the header in its first row.
 

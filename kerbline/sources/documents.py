@@ -12,7 +12,8 @@ from kerbline.schemas import struct_type
 _CASCADING = [operation for operation in OPERATIONS if operation.cascade_key]
 
 
-def _document_schema(id_key: str) -> str:
+def entry_schema(id_key: str) -> str:
+    """The type of an entry that names its object under `id_key`."""
     entry = {
         "typeId": "bigint",
         checked_id_key(id_key): "bigint",
@@ -20,7 +21,11 @@ def _document_schema(id_key: str) -> str:
         "lukkedato": "string",
         **{operation.cascade_key: "string" for operation in _CASCADING},
     }
-    entries = f"struct<vegobjekter: array<{struct_type(entry)}>>"
+    return struct_type(entry)
+
+
+def _document_schema(id_key: str) -> str:
+    entries = f"struct<vegobjekter: array<{entry_schema(id_key)}>>"
     return struct_type({**{op.key: entries for op in OPERATIONS}, "datakatalogversjon": "string"})
 
 

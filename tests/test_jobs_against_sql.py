@@ -36,9 +36,11 @@ def test_on_unruly_rows_with_the_plans_for_large_data(spark, unruly_dir, configu
     "name",
     [
         "cascade_reach",
+        "changeset_files_round_trip",
         "damage_hotspots",
         "distance_to_main_road",
         "feature_tables_all_types",
+        "feature_workbooks_export",
         "nearest_segment",
         "page_field_union",
         "ring_threshold_sweep",
@@ -53,7 +55,6 @@ def test_the_jobs_without_a_statement_are_those_tested_in_other_ways():
     assert set(JOBS) - set(STATED) == {
         "approx_attribute_quantiles",
         "approx_objects_per_area",
-        "attribute_repair_updates",
         "flat_pages_export",
         "line_point_geometries",
         "live_changeset_submit",
@@ -61,9 +62,6 @@ def test_the_jobs_without_a_statement_are_those_tested_in_other_ways():
         "material_imputation",
         "page_objects_export",
         "rejection_risk_model",
-        "relocation_updates",
         "requested_feature_table",
-        "resubmission_changesets",
-        "routable_network_export",
         "stream_object_ingest",
     }

@@ -6,8 +6,10 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 from kerbline.plans.exports import local_roads_export
+from kerbline.plans.feature_tables import feature_workbooks_export
 from kerbline.session import ROWS_PER_TASK
 from kerbline.sinks.formats import write_export
+from tests.builders import csv_table, page_body, parquet_rows, response
 
 
 def cell_value(cell: ElementTree.Element):
@@ -60,3 +62,58 @@ def test_a_job_without_rows_exports_the_header(spark, tables, out):
     local_roads_export(spark, tables(), str(out), file_format="Excel")
     ((header,),) = sheets(out / "road_network.xlsx")
     assert header[0] == "segment_id"
+
+
+NOTES = [" =1+1\r\n<å> ", "_x0041\r_x0042_", "😀" * 40_000, "", "NULL"]
+
+
+def landed_notes(tables) -> str:
+    def noted(number: int, county: int = 50) -> dict:
+        attributes = [{"id": 1, "verdi": NOTES[number]}]
+        return {"id": 2**60 + number, "egenskaper": attributes, "lokasjon": {"fylker": [county]}}
+
+    listed = [{"id": 2, "navn": "Geometri, linje"}, {"id": 1, "navn": "Merknad"}]
+    return tables(
+        catalogue_types=[{"type_id": 487, "navn": "Kant", "egenskapstyper": listed}],
+        object_pages=[
+            response(2, page_body([noted(3), noted(0, county=3), noted(4)], "next")),
+            response(1, page_body([noted(0), noted(1), noted(2)], "next")),
+            response(3, page_body([noted(0)], None)),
+            response(4, page_body([noted(0)], "next"), type_id=9),
+        ],
+    )
+
+
+def assert_holds_the_notes(result) -> None:
+    headers = ["ET_2.Geometri, linje", "ET_1.Merknad"]
+    assert sorted(map(tuple, result.collect())) == [
+        (487, n + 1, 2**60 + n, None, headers, [None, note or None], [50], None)
+        for n, note in enumerate(NOTES)
+    ]
+
+
+def test_feature_workbooks_continue_in_further_files_and_read_back_unchanged(spark, tables, out):
+    data = landed_notes(tables)
+    for _ in range(2):
+        assert_holds_the_notes(feature_workbooks_export(spark, data, str(out), rows_per_workbook=2))
+    written = sheets(out / "features" / "type_id=487")
+    assert [len(sheet) - 1 for sheet in written] == [2, 2, 1]
+    header = written[2][0]
+    assert (header[0], header[8], header[-1]) == (
+        "objektId",
+        "ET_2.Geometri, linje.Målemetode",
+        "Har_egengeometri",
+    )
+    left_out = {row["page_id"]: row["reason"] for row in parquet_rows(out / "pages_left_out")}
+    assert left_out == {3: "terminal", 4: "uncatalogued"}
+    assert parquet_rows(out / "uncatalogued") == [{"type_id": 9}]
+
+
+def test_feature_workbooks_in_an_unknown_format_become_ordered_csv(spark, tables, out, caplog):
+    data = landed_notes(tables)
+    result = feature_workbooks_export(spark, data, str(out), file_format="ods", quality=False)
+    assert_holds_the_notes(result)
+    header, records = csv_table(out / "features" / "type_id=487")
+    assert header[7:9] == ["ET_2.Geometri, linje", "ET_1.Merknad"]
+    assert [record[8] for record in records] == NOTES
+    assert "Unknown format 'ods'" in caplog.text
