@@ -83,7 +83,8 @@ def reads_few_small_files(rows: DataFrame, most_files: int, most_bytes: int) ->
 def listed_file_names(rows: DataFrame) -> DataFrame:
     """The file_name of all that Spark listed for these rows, also the empty files that it skips."""
     spark = rows.sparkSession
-    paths = getattr(spark._jvm, "java.util.Arrays").asList(rows._jdf.inputFiles())
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(rows._jdf.inputFiles())
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
     return listed.selectExpr("substring_index(value, '/', -1) AS file_name")
