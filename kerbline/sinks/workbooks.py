@@ -1,22 +1,22 @@
 """Exports as spreadsheet workbooks (Office Open XML), each written by one task as it streams by.
 
-Executors write through `pyarrow.fs`, so the folder must be on a file system that it knows.
+A text too long for its cell goes on to the right of the last column, in as many cells as it takes,
+each after a cell that reads "<column> (continued)".
 """
 
 import re
 import sys
-import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import chain
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from kerbline.filesystem import OwnFolder
+from kerbline.functions.sql import literals
+from kerbline.scratch import stage
 from kerbline.sinks.task_files import write_named_files
 
 # This module travels with its tasks, so executors needn't have the package installed.
@@ -28,6 +28,9 @@ MAX_CHARACTERS = 32_767
 MAX_NUMBER = 10**15
 CONTINUED = " (continued)"
 
+# `monotonically_increasing_id` gives each task a range of this length.
+_NUMBERS_PER_TASK = 2**33
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -89,16 +92,6 @@ def _write_package(stream: pa.NativeFile, records: Iterable[Sequence]) -> None:
             sheet.write(b"</sheetData></worksheet>")
 
 
-def _write_workbook(folder: str, records: Iterable[Sequence]) -> str:
-    """Write the records to a new file in the folder, and return its name."""
-    files, path = pyarrow.fs.FileSystem.from_uri(folder)
-    files.create_dir(path)
-    name = uuid.uuid4().hex
-    with files.open_output_stream(f"{path}/{name}") as stream:
-        _write_package(stream, records)
-    return name
-
-
 def _spread(record: dict) -> list:
     fields = (value if isinstance(value, list) else [value] for value in record.values())
     return list(chain.from_iterable(fields))
@@ -108,41 +101,34 @@ def write_named_workbooks(rows: DataFrame, path: str, order: str) -> dict:
     """Write a workbook per `file_name` to a new folder, in one pass whatever their columns.
 
     The first row of a file brings its `header`. The fields of each `record` fill one cell each,
-    except lists, which fill one per element. The caller keeps files within `MAX_ROWS`.
+    except lists, which fill one per element; a null record gives no row. The caller keeps files
+    within `MAX_ROWS`.
     """
 
     def fill(stream: pa.NativeFile, own: Iterator[dict]) -> None:
         first = next(own)
-        records = (_fitted(first["header"], _spread(row["record"])) for row in chain([first], own))
-        _write_package(stream, chain([first["header"]], records))
+        header, records = first["header"], (row["record"] for row in chain([first], own))
+        fitted = (_fitted(header, _spread(record)) for record in records if record)
+        _write_package(stream, chain([header], fitted))
 
     return write_named_files(rows, path, order, fill)
 
 
 def write_workbooks(rows: DataFrame, path: str, rows_per_file: int) -> None:
-    """Write flat rows to a new folder of workbooks, each with the header in its first row.
-
-    A text too long for its cell goes on to the right of the last column, in as many cells as it
-    takes, each after a cell that reads "<column> (continued)".
-
-    Only the files that finished tasks report are moved into the folder, so a task that fails or
-    runs twice leaves nothing behind.
-    """
-    header, further_rows = rows.columns, min(rows_per_file, MAX_ROWS) - 1
-    attempts = OwnFolder(rows.sparkSession, path, "_attempts")
-    folder = attempts.uri(attempts.path)
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
-        records = (_fitted(header, record) for record in values)
-        for first in records:
-            name = _write_workbook(folder, chain([header, first], islice(records, further_rows)))
-            yield pa.record_batch({"name": [name]})
-
-    plain = rows.toDF(*(f"column_{number}" for number in range(len(header))))
+    """Write flat rows, in their order, to a new folder of workbooks that each have the header."""
+    size, header = min(rows_per_file, MAX_ROWS), f"array({literals(rows.columns)})"
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    # The numbers hold still once they are written, so a task that runs again makes the same files.
+    numbered = stage(plain.selectExpr("struct(*) AS record", "monotonically_increasing_id() AS n"))
+    only_header = rows.sparkSession.range(1).selectExpr("string(NULL) AS record", "id AS n")
+    place = f"(n % {_NUMBERS_PER_TASK})"
+    placed = (numbered.rows if numbered.count else only_header).selectExpr(
+        f"format_string('part-%05d-%05d.xlsx', n div {_NUMBERS_PER_TASK}, {place} div {size})"
+        " AS file_name",
+        f"IF({place} % {size} = 0, {header}, NULL) AS header",
+        "*",
+    )
     try:
-        names = [row.name for row in plain.mapInArrow(write_partition, "name string").collect()]
-        for number, name in enumerate(names or [_write_workbook(folder, [header])]):
-            attempts.rename(f"{attempts.path}/{name}", f"{path}/part-{number:05d}.xlsx")
+        write_named_workbooks(placed, path, "n")
     finally:
-        attempts.discard()
+        numbered.folder.discard()
