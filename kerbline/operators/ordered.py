@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.sql import Sql, all_of
+from kerbline.functions.sql import Sql, all_of, identifier
 from kerbline.operators.frames import summarise
 from kerbline.operators.skew import has_large_group
 from kerbline.scratch import Staged, stage
@@ -109,8 +109,9 @@ def _add_across_slices(
         .where("_carry IS NOT NULL")
     )
     same_part = F.expr(all_of(f"{part} <=> _into.{part}" for part in parts))
+    carried = f"{running.with_carry.format('_local', '_carry')} AS {name}"
     return (
         rows.selectExpr("*", f"{_windowed(running, parts, order)} AS _local")
         .join(F.broadcast(carries), same_part, "left")
-        .selectExpr(*rows.columns, f"{running.with_carry.format('_local', '_carry')} AS {name}")
+        .selectExpr(*map(identifier, rows.columns), carried)
     )
