@@ -283,6 +283,22 @@ def _catalogue_entry(type_id: int) -> dict:
     }
 
 
+def _misspelt_deliveries() -> list[dict]:
+    """Open objects whose kind, height and date are spelt wrongly, repairably or not."""
+    spellings = ((" BETONG", "-3,50 ", "29.02.2020"), ("\ttre", "3,", "29.02.2021"))
+    return [
+        {
+            "row_id": BIG + number,
+            "fetched_at": at(0),
+            "type_id": 487,
+            "id": BIG + number,
+            "metadata": {"versjon": 1},
+            "egenskaper": [{"id": 48700 + n, "verdi": text} for n, text in zip((1, 2, 4), texts)],
+        }
+        for number, texts in enumerate(spellings, 600)
+    ]
+
+
 def unruly_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every registry table."""
     dice = _Dice(seed)
@@ -302,7 +318,7 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
 
     operations = [op.name for op in (*OPERATIONS, *OPERATIONS[:2], *OPERATIONS[:5])] + ["lukk"]
     return {
-        "road_objects": [delivery(row_id) for row_id in range(600)],
+        "road_objects": [delivery(row_id) for row_id in range(600)] + _misspelt_deliveries(),
         "road_segments": dice.with_copies(segments),
         "object_pages": dice.responses(dice.delivered_object),
         "segment_pages": dice.responses(delivered_segment),
