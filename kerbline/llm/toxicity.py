@@ -10,6 +10,10 @@ copies of a text add nothing. A class keeps the discounted count of an expressio
 classes clearly differ in it. Whatever both give up, the discounts and all counts of rare or
 neutral expressions, is pooled in the shared backoff. Chance differences thus cancel out instead
 of drowning the few words that matter.
+
+The models are Spark tables of any size. Their most used entries are broadcast, and a text is first
+scored as if there were no others. Each other entry multiplies a probability by a fixed factor, so
+the logarithms of these factors are joined to the text's n-gram frequencies and added.
 """
 
 import re
@@ -37,9 +41,9 @@ from kerbline.llm.arrays import (
 from kerbline.llm.chunks import ChunkConverter
 from kerbline.llm.frames import at_targets, costly_udf, discard, document_texts, narrow_side, settle
 from kerbline.llm.packets import PACKETS, deal, gather
-from kerbline.operators.frames import summarise
+from kerbline.operators.frames import summarise, union
 from kerbline.operators.skew import lookup
-from kerbline.scratch import Staged
+from kerbline.scratch import Staged, scratch_scope
 from kerbline.session import shuffle_partitions
 
 _DISCOUNT = 0.75
@@ -47,6 +51,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _PIECE_CHARS = 4
 # Tokens are 31-bit hashes; 0 stands before the first token of a text.
 _TOKEN_BITS, _START = 31, 0
+# An n-gram's key is two tokens side by side. These stand for any token before and any token after.
+_ANY_BEFORE, _ANY_AFTER = 2**_TOKEN_BITS, 0
 # Predecessors are told apart by this many bits, which bounds what a task holds for one bigram.
 _CONTEXT_BITS = 15
 _TEXT_BYTES_PER_GROUP = 4 * 2**20
@@ -56,15 +62,22 @@ _RATE_RATIO, _CRITICAL_G = 4, 6.63
 # The calibration is linear for likelihood gaps below this, and logarithmic above.
 _GAP_UNIT = 0.002
 _CLASSES = ("ordinary", "toxic")
+_COMMON_FIT = (
+    "n_tokens long, ordinary_common double, toxic_common double, "
+    "rare array<struct<gram: long, frequency: long>>"
+)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models over sorted `tokens`. Row 0 of each table is ordinary text, row 1 toxic text.
-
-    `unigram` and `rest` have a last column for unknown tokens. `bigrams` are sorted pairs of
-    indices into `tokens`, with their `kept` probability. `neutral_gap` is the difference in
-    log-likelihood for a token that tells nothing. `slope` and `intercept` calibrate the score.
+    """Both models: arrays over the sorted common `tokens`, and the table `rare` for all else.
+
+    Row 0 of each array is ordinary text, row 1 toxic text. `unigram` and `rest` have a last column
+    for unknown tokens. `bigrams` are sorted pairs of indices into `tokens`, with their `kept`
+    probability. `rare` has what each other `gram` adds to a log-likelihood, or is None if there are
+    no others; `begins_rare` marks the tokens that may begin one of its bigrams. `neutral_gap` is
+    the difference in log-likelihood for a token that tells nothing. `slope` and `intercept`
+    calibrate the score.
     """
 
     tokens: np.ndarray
@@ -72,12 +85,14 @@ class ToxicityModel:
     rest: np.ndarray
     bigrams: np.ndarray
     kept: np.ndarray
+    begins_rare: np.ndarray
+    rare: DataFrame | None
     neutral_gap: float
     slope: float = 1.0
     intercept: float = 0.0
 
     def probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """P(token | the token before) in each class, for indices into `self.tokens`."""
+        """P(token | the token before) in each class by the arrays alone, for indices into them."""
         result = self.rest[:, before] * self.unigram[:, tokens]
         candidates = np.flatnonzero((self.rest < 1).any(axis=0)[before])
         places = find(self.bigrams, before[candidates] << _TOKEN_BITS | tokens[candidates])
@@ -89,8 +104,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 2**18) -> ToxicityModel:
     """Count over all `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) covers.
 
-    The model holds at most `max_entries` each of shared tokens, class tokens and class bigrams,
-    the best attested first; everything else is left to the backoff.
+    Up to `max_entries` each of the most used tokens and class bigrams are broadcast. All others
+    stay in a staged table and are joined by a shuffle. The setting never changes a score.
 
     Null labels and null ids teach nothing, and repeated rows add no counts. A document with both
     labels is toxic. If nothing tells the classes apart, every score is the smoothed share of toxic
@@ -102,25 +117,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 2**18) -
     training = settle(labelled, size="sum(octet_length(text))")
     bigrams = _count_bigrams(training)
     model = _estimate(bigrams, max_entries)
-    scored = training.rows.select("toxic", _likelihoods(docs, model).alias("fit"))
-    steps = scored.selectExpr("toxic", f"round({_evidence(model)}, 1) AS evidence")
-    histogram = steps.groupBy("evidence", "toxic").count().collect()
+    with scratch_scope():
+        scored = _likelihoods(training.rows, model)
+        steps = scored.selectExpr("toxic", f"round({_evidence(model)}, 1) AS evidence")
+        histogram = steps.groupBy("evidence", "toxic").count().collect()
     slope, intercept = _logistic_fit(np.array(sorted(histogram), float).reshape(-1, 3))
     discard(verdicts, training, bigrams)
     return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score each row of `docs` (`doc_id`, `text`) by its whole text, without a shuffle.
+    """Score each row of `docs` (`doc_id`, `text`) by its whole text. Texts aren't shuffled.
 
     The columns are `doc_id`, `n_tokens`, `toxic_loglik` and `ordinary_loglik` (per token), and
     `score`, the chance that the text is toxic. A text that is null or has no letters has null
     likelihoods and scores like neutral text. Repeated rows and rows without an id each get their
     own result. Other columns are ignored, and an empty table gives no rows.
     """
-    scored = document_texts(docs).select("doc_id", _likelihoods(docs, model).alias("fit"))
+    scored = _likelihoods(document_texts(docs), model)
     log_odds = f"{model.slope}D * {_evidence(model)} + {model.intercept}D"
-    return scored.selectExpr("doc_id", "fit.*", f"1 / (1 + exp(-({log_odds}))) AS score")
+    return scored.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS score")
 
 
 def word_pieces(text: str) -> list[int]:
@@ -201,91 +217,204 @@ def _contrast(totals: dict) -> Sql:
     return f"greatest({', '.join(tests)})"
 
 
+def _per_class(*templates: str) -> list[Sql]:
+    """Each template once for every class, whose name replaces `{c}`."""
+    return [template.format(c=name) for template in templates for name in _CLASSES]
+
+
+def _discounted(count: Sql, totals: dict) -> Sql:
+    """What a class keeps of a count: nothing unless the classes clearly differ in the row."""
+    return f"IF({_contrast(totals)} > {_CRITICAL_G}, greatest({count} - {_DISCOUNT}D, 0), 0)"
+
+
 def _estimate(bigrams: Staged, max_entries: int) -> ToxicityModel:
-    """Reduce the counts to tables of bounded size, and turn those into probabilities."""
+    """Turn the counts into tables of probabilities, and fetch their most used rows."""
+
+    def fetched(rows: pa.Table, template: str) -> np.ndarray:
+        return np.array([rows[name].to_numpy() for name in _per_class(template)])
+
+    words, unknown = _token_table(bigrams)
+    pairs = _bigram_table(bigrams, words.rows)
+    # No bigram is used more than either of its tokens, so a common bigram has common tokens.
+    least = max(_least_uses(table, max_entries) for table in (words, pairs))
+    is_common = f"(uses >= {least} OR token = {_START})"
+    marked = words.rows.selectExpr("*", f"nvl(rarest_bigram < {least}, false) AS begins_rare")
+    own_words = marked.where(is_common).toArrow().sort_by("token")
+    own_pairs = pairs.rows.where(is_common).toArrow().sort_by("gram")
+    rare = None
+    if len(own_words) + len(own_pairs) < words.count + pairs.count:
+        rare = _log_factors(*(table.rows.where(f"NOT {is_common}") for table in (words, pairs)))
+    discard(words, pairs)
+
+    tokens = own_words["token"].to_numpy()
+    before, after = (find(tokens, own_pairs[name].to_numpy()) for name in ("before", "token"))
+    return ToxicityModel(
+        tokens=tokens,
+        unigram=np.column_stack([fetched(own_words, "{c}_unigram"), unknown]),
+        rest=np.column_stack([fetched(own_words, "{c}_rest"), np.ones(2)]),
+        bigrams=before << _TOKEN_BITS | after,
+        kept=fetched(own_pairs, "{c}_kept"),
+        begins_rare=np.append(own_words["begins_rare"].to_numpy(), True),
+        rare=rare,
+        neutral_gap=log(unknown[1] / unknown[0]),
+    )
+
+
+def _token_table(bigrams: Staged) -> tuple[Staged, list[float]]:
+    """A row for every token and the start, and each class's probability of an unknown token."""
     totals, sums = bigrams.measures, {name: f"sum({name})" for name in _CLASSES}
     kinds = {f"{name}_kinds": f"count_if({name} > 0)" for name in _CLASSES}
-    unigrams = settle(summarise(bigrams.rows, ["token"], **sums, **kinds))
-
-    def telling(counts: DataFrame, *keys: str) -> DataFrame:
-        tested = counts.selectExpr("*", f"{_contrast(totals)} AS g").where(f"g > {_CRITICAL_G}")
-        return tested.orderBy("g", *keys, ascending=False).limit(max_entries)
-
-    def fetched(rows: DataFrame, *names: str) -> np.ndarray:
-        return np.array([column.to_numpy() for column in rows.select(*names).toArrow()], np.int64)
-
-    n_kinds = np.array([totals[name] for name in kinds])
-    frequent = unigrams.rows.where(f"({' + '.join(kinds)}) * {max_entries} >= {n_kinds.sum()}")
-    pairs = settle(telling(bigrams.rows, "before", "token"))
-    contexts = summarise(bigrams.rows, ["before"], **sums).join(pairs.rows, "before", "left_semi")
-    model = _interpolated(
-        fetched(frequent, "token", *kinds),
-        fetched(telling(unigrams.rows, "token"), "token", *kinds),
-        fetched(pairs.rows, "before", "token", *_CLASSES),
-        fetched(contexts, "before", *_CLASSES),
-        n_kinds,
-        unigrams.count,
+    start = bigrams.rows.sparkSession.range(1, numPartitions=1)
+    start = start.selectExpr(f"{_START}L AS token", *_per_class("0L AS {c}"))
+    counts = summarise(union([bigrams.rows, start]), ["token"], **sums, **kinds).selectExpr(
+        "*", *_per_class(_discounted("{c}_kinds", totals) + " AS {c}_own")
+    )
+    counts = settle(counts, **{name: f"sum({name}_own)" for name in _CLASSES})
+
+    # The shared backoff has one more count for the tokens never seen.
+    pooled = sum(totals[name] for name in kinds) - sum(counts.measures.values()) + 1
+    n_kinds = {name: max(totals[f"{name}_kinds"], 1) for name in _CLASSES}
+    unknown = {c: (1 - counts.measures[c] / n_kinds[c]) / pooled for c in _CLASSES}
+    shared = "(ordinary_kinds + toxic_kinds - ordinary_own - toxic_own)"
+    contexts = summarise(
+        bigrams.rows.selectExpr("*", *_per_class(_discounted("{c}", totals) + " AS {c}_kept")),
+        ["before"],
+        rarest_bigram="min(IF(ordinary_kept + toxic_kept > 0, ordinary + toxic, NULL))",
+        **{f"{c}_total": f"greatest(sum({c}), 1)" for c in _CLASSES},
+        **{f"{c}_kept": f"sum({c}_kept)" for c in _CLASSES},
+    )
+    contexts = contexts.where("rarest_bigram IS NOT NULL").withColumnRenamed("before", "token")
+    words = counts.rows.join(contexts, "token", "left").selectExpr(
+        "token",
+        "ordinary + toxic AS uses",
+        "rarest_bigram",
+        *(f"{c}_own / {n_kinds[c]} + {unknown[c]}D * {shared} AS {c}_unigram" for c in _CLASSES),
+        *(f"{unknown[c]}D AS {c}_unknown" for c in _CLASSES),
+        *_per_class("nvl(1 - {c}_kept / {c}_total, 1) AS {c}_rest", "{c}_total"),
     )
-    discard(unigrams, pairs)
-    return model
-
-
-def _interpolated(frequent, words, pairs, contexts, n_kinds, n_tokens: int) -> ToxicityModel:
-    """The model for tables that list tokens first and then a count for each class."""
-    tokens = np.unique(np.concatenate([[_START], frequent[0], words[0], pairs[0], pairs[1]]))
-
-    def by_token(table: np.ndarray) -> np.ndarray:
-        counts = np.zeros((2, len(tokens) + 1))
-        counts[:, find(tokens, table[0])] = table[1:]
-        return counts
-
-    own = np.maximum(by_token(words) - _DISCOUNT, 0)
-    listed = np.maximum(by_token(frequent), by_token(words)).sum(axis=0)
-    # Tokens too rare to list share their counts evenly, with one more for those never seen.
-    unlisted = (n_kinds.sum() - listed.sum() + 1) / (n_tokens - np.count_nonzero(listed) + 1)
-    shared = np.where(listed > 0, listed - own.sum(axis=0), unlisted)
-    shared[_START] = 0
-    shared /= n_kinds.sum() - own.sum() + 1
-    own /= np.maximum(n_kinds, 1)[:, None]
-    left = 1 - own.sum(axis=1, keepdims=True)
-
-    pairs = pairs[:, np.lexsort([pairs[1], pairs[0]])]
-    before = find(tokens, pairs[0])
-    kept = np.maximum(pairs[2:] - _DISCOUNT, 0) / np.maximum(by_token(contexts)[:, before], 1)
-    rest = 1.0 - np.array([np.bincount(before, mass, len(tokens) + 1) for mass in kept])
-    bigrams = before << _TOKEN_BITS | find(tokens, pairs[1])
-    neutral_gap = log(left[1, 0] / left[0, 0])
-    return ToxicityModel(tokens, own + left * shared, rest, bigrams, kept, neutral_gap)
-
-
-def _likelihoods(docs: DataFrame, model: ToxicityModel) -> Column:
-    """The number of tokens in the column `text`, and their mean log-likelihood in each class."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    names = ["n_tokens", *(f"{name}_loglik" for name in _CLASSES)]
+    words = settle(words)
+    discard(counts)
+    return words, list(unknown.values())
+
+
+def _bigram_table(bigrams: Staged, words: DataFrame) -> Staged:
+    """A row for every class bigram, with the probability that it keeps and that of its backoff."""
+    telling = bigrams.rows.where(f"{_contrast(bigrams.measures)} > {_CRITICAL_G}")
+    contexts = words.selectExpr("token AS before", *_per_class("{c}_rest", "{c}_total"))
+    unigrams = words.select("token", *_per_class("{c}_unigram"))
+    pairs = lookup(lookup(telling, contexts, ["before"]), unigrams, ["token"]).selectExpr(
+        "before",
+        "token",
+        _gram("before", "token"),
+        "ordinary + toxic AS uses",
+        *_per_class(_discounted("{c}", bigrams.measures) + " / {c}_total AS {c}_kept"),
+        *_per_class("{c}_rest * {c}_unigram AS {c}_backoff"),
+    )
+    return settle(pairs)
+
+
+def _gram(before: Sql | int, token: Sql | int) -> Sql:
+    return f"shiftleft(bigint({before}), {_TOKEN_BITS}) | {token} AS gram"
+
+
+def _least_uses(table: Staged, limit: int) -> int:
+    """A number of `uses` that at most `limit` rows reach."""
+    if table.count <= limit:
+        return 0
+    graded = table.rows.selectExpr("uses", "int(4 * log2(uses + 1)) AS grade")
+    grades = summarise(graded, ["grade"], size="count(*)", most="max(uses)").collect()
+    _, sizes, most = np.array(sorted(grades, reverse=True)).T
+    return int(most[np.cumsum(sizes) > limit][0]) + 1
+
+
+def _log_factors(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What each `gram` adds to the log-likelihoods of a text that was scored without it."""
+    after, before = _gram("token", _ANY_AFTER), _gram(_ANY_BEFORE, "token")
+    contexts = words.where("rarest_bigram IS NOT NULL")
+    parts = [
+        words.selectExpr(before, *_per_class("ln({c}_unigram / {c}_unknown) AS {c}")),
+        contexts.selectExpr(after, *_per_class("ln({c}_rest) AS {c}")),
+        pairs.selectExpr("gram", *_per_class("log1p({c}_kept / {c}_backoff) AS {c}")),
+    ]
+    return settle(union(parts)).rows
+
+
+def _likelihoods(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows with `n_tokens` and their mean log-likelihood in each class in place of `text`."""
+    others = texts.drop("text").columns
+    fits = texts.select(*others, _common_fit(texts, model).alias("fit")).select(*others, "fit.*")
+    total = "{c}_common"
+    if model.rare is not None:
+        fits = settle(fits.selectExpr("*", "monotonically_increasing_id() AS row")).rows
+        found = lookup(fits.selectExpr("row", "inline(rare)"), model.rare, ["gram"])
+        sums = {f"{name}_rare": f"sum(frequency * {name})" for name in _CLASSES}
+        fits = fits.join(summarise(found, ["row"], **sums), "row", "left")
+        total = "({c}_common + nvl({c}_rare, 0))"
+    means = _per_class(total + " / nullif(n_tokens, 0) AS {c}_loglik")
+    return fits.selectExpr(*others, "n_tokens", *means)
+
+
+def _common_fit(texts: DataFrame, model: ToxicityModel) -> Column:
+    """The log-likelihoods of the column `text` by the model's arrays, and what they leave open."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(replace(model, rare=None)))
+    has_rare, names = model.rare is not None, ["n_tokens", *_per_class("{c}_common"), "rare"]
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = ToxicityModel(**shared.value)
         places = {token: place for place, token in enumerate(model.tokens.tolist())}
-        tokenize = _tokenizer(lambda c: [places.get(t, len(places)) for t in word_pieces(c)])
+        tokenize = _tokenizer(lambda chunk: [places.get(t, -t) for t in word_pieces(chunk)])
 
         def of_slice(rows: pa.RecordBatch) -> pa.Array:
-            tokens, bounds = tokenize(rows["text"])
+            codes, bounds = tokenize(rows["text"])
+            tokens, texts = np.where(codes < 0, len(places), codes), owners(bounds)
             logs = np.log(model.probabilities(_preceding(tokens, bounds), tokens))
-            sizes, texts = np.diff(bounds), owners(bounds)
-            means = (np.bincount(texts, row, len(rows)) / np.maximum(sizes, 1) for row in logs)
-            columns = [sizes, *(pa.array(mean, mask=sizes == 0) for mean in means)]
+            sums = (np.bincount(texts, row, len(rows)).astype(float) for row in logs)
+            at, grams = _open_grams(model, codes, bounds) if has_rare else (texts[:0], codes[:0])
+            columns = [np.diff(bounds), *sums, _frequencies(texts[at], grams, len(rows))]
             return pa.StructArray.from_arrays(columns, names)
 
         for texts in batches:
             slices = text_slices([pa.record_batch({"text": texts})])
             yield pa.concat_arrays(list(map(of_slice, slices)))
 
-    return costly_udf(measure, "n_tokens long, ordinary_loglik double, toxic_loglik double")("text")
+    return costly_udf(measure, _COMMON_FIT)("text")
+
+
+def _open_grams(
+    model: ToxicityModel, codes: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and keys of the n-grams that `model.rare` may hold.
+
+    A common token's code is its index, and any other token's code is its negated hash.
+    """
+    places = np.where(codes < 0, len(model.tokens), codes)
+    tokens = np.where(codes < 0, -codes, model.tokens.take(codes, mode="clip"))
+    places_before, before = _preceding(places, bounds), _preceding(tokens, bounds)
+    words, contexts = (np.flatnonzero(p == len(model.tokens)) for p in (places, places_before))
+    pairs = np.flatnonzero(model.begins_rare[places_before])
+    known = find(model.bigrams, places_before[pairs] << _TOKEN_BITS | places[pairs])
+    pairs = pairs[known == len(model.bigrams)]
+    grams = [
+        _ANY_BEFORE << _TOKEN_BITS | tokens[words],
+        before[contexts] << _TOKEN_BITS | _ANY_AFTER,
+        before[pairs] << _TOKEN_BITS | tokens[pairs],
+    ]
+    return np.concatenate([words, contexts, pairs]), np.concatenate(grams)
+
+
+def _frequencies(texts: np.ndarray, grams: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, its distinct n-grams with their frequencies."""
+    order = sort_order([texts, grams])
+    texts, grams = texts[order], grams[order]
+    firsts = np.flatnonzero(run_starts(texts, grams))
+    columns = [grams[firsts], np.diff(firsts, append=len(grams))]
+    entries = pa.StructArray.from_arrays(columns, ["gram", "frequency"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts[firsts], np.arange(n_texts + 1)), entries)
 
 
 def _evidence(model: ToxicityModel) -> Sql:
     """How much likelier the text is as toxic than a neutral text would be, on a damped scale."""
-    gap = f"fit.toxic_loglik - fit.ordinary_loglik - ({model.neutral_gap}D)"
+    gap = f"toxic_loglik - ordinary_loglik - ({model.neutral_gap}D)"
     return f"asinh(nvl({gap}, 0) / {_GAP_UNIT}D)"
 
 

@@ -23,10 +23,10 @@ def labelled_rows(seed, n_docs, insults=INSULTS):
         yield 100 + n, " ".join(words), int(n % 4 == 0)
 
 
-def fit(spark, rows, more_labels=()):
+def fit(spark, rows, more_labels=(), **settings):
     marks = [*((doc_id, toxic) for doc_id, _, toxic in rows), *more_labels]
     labels = frame(spark, marks, doc_id=pa.int64(), toxic=pa.int32())
-    return fit_toxicity(documents(spark, rows), labels)
+    return fit_toxicity(documents(spark, rows), labels, **settings)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,16 @@ def test_both_models_are_distributions_after_every_token(model):
         assert (chances > 0).all() and chances.sum(axis=1) == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("max_entries", [1, 150])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, max_entries):
+    small = fit(spark, list(labelled_rows(0, 400)), max_entries=max_entries)
+    docs = documents(spark, [*labelled_rows(1, 40), *odd_rows()])
+    found, expected = (bag(score_toxicity(docs, each).collect()) for each in (small, model))
+    np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=1e-9)
+    assert len(small.tokens) - 1 <= max_entries < len(model.tokens)
+    assert len(small.bigrams) <= max_entries
+
+
 def test_copies_and_odd_labels_add_no_counts(spark, model):
     rows = list(labelled_rows(0, 400))
     rows += [(1000 + n, *rows[0][1:]) for n in range(200)] + [(1, None, 1), (None, "zlorp", 0)]
