@@ -5,11 +5,13 @@ The tokens are pieces of words, so that a stem is known in forms never seen. For
     P_c(w | v) = kept_c(v w) / count_c(v .) + rest_c(v) * P_c(w)
     P_c(w)     = kept_c(. w) / count_c(. .) + rest_c    * P_shared(w)
 
-All counts are continuation counts, the numbers of different tokens seen before an expression, so
-copies of a text add nothing. A class keeps the discounted count of an expression only if the
-classes clearly differ in it. Whatever both give up, the discounts and all counts of rare or
-neutral expressions, is pooled in the shared backoff. Chance differences thus cancel out instead
-of drowning the few words that matter.
+A bigram's count is its number of occurrences in the class's distinct texts, so copies of a text
+add nothing. A token's count is its continuation count, the number of different tokens seen before
+it. A class keeps the discounted count of an expression only if the classes clearly differ in it.
+That test takes a bigram once per text, as repeats within a text are no independent evidence.
+Whatever both classes give up, the discounts and all counts of rare or neutral expressions, is
+pooled in the shared backoff. Chance differences thus cancel out instead of drowning the few words
+that matter.
 
 The models are Spark tables of any size. Their most used entries are broadcast, and a text is first
 scored as if there were no others. Each other entry multiplies a probability by a fixed factor, so
@@ -53,8 +55,6 @@ _PIECE_CHARS = 4
 _TOKEN_BITS, _START = 31, 0
 # An n-gram's key is two tokens side by side. These stand for any token before and any token after.
 _ANY_BEFORE, _ANY_AFTER = 2**_TOKEN_BITS, 0
-# Predecessors are told apart by this many bits, which bounds what a task holds for one bigram.
-_CONTEXT_BITS = 15
 _TEXT_BYTES_PER_GROUP = 4 * 2**20
 # Classes differ clearly in an expression if a G-test at the 1% level says that one of them uses
 # it more than four times as often as the other.
@@ -62,6 +62,8 @@ _RATE_RATIO, _CRITICAL_G = 4, 6.63
 # The calibration is linear for likelihood gaps below this, and logarithmic above.
 _GAP_UNIT = 0.002
 _CLASSES = ("ordinary", "toxic")
+# A bigram's occurrences in each class, and the numbers of texts that hold it.
+_COUNTS = (*_CLASSES, "ordinary_texts", "toxic_texts")
 _COMMON_FIT = (
     "n_tokens long, ordinary_common double, toxic_common double, "
     "rare array<struct<gram: long, frequency: long>>"
@@ -114,13 +116,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 2**18) -
     known = labels.where("toxic IS NOT NULL")
     verdicts = settle(summarise(known, ["doc_id"], toxic="max(int(boolean(toxic)))"))
     labelled = lookup(document_texts(docs), narrow_side(verdicts), ["doc_id"]).drop("doc_id")
-    training = settle(labelled, size="sum(octet_length(text))")
+    distinct = summarise(labelled, ["text", "toxic"], copies="count(*)")
+    training = settle(distinct, size="sum(octet_length(text))")
     bigrams = _count_bigrams(training)
     model = _estimate(bigrams, max_entries)
     with scratch_scope():
         scored = _likelihoods(training.rows, model)
-        steps = scored.selectExpr("toxic", f"round({_evidence(model)}, 1) AS evidence")
-        histogram = steps.groupBy("evidence", "toxic").count().collect()
+        steps = scored.selectExpr("toxic", "copies", f"round({_evidence(model)}, 1) AS evidence")
+        histogram = steps.groupBy("evidence", "toxic").sum("copies").collect()
     slope, intercept = _logistic_fit(np.array(sorted(histogram), float).reshape(-1, 3))
     discard(verdicts, training, bigrams)
     return replace(model, slope=slope, intercept=intercept)
@@ -164,50 +167,53 @@ def _preceding(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before[:-1]
 
 
-def _distinct_uses(bigrams: np.ndarray, contexts: np.ndarray) -> list[np.ndarray]:
-    order = sort_order([bigrams, contexts])
-    firsts = order[run_starts(bigrams[order], contexts[order])]
-    return [bigrams[firsts], contexts[firsts]]
+def _summed(bigrams: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Each of the sorted bigrams once, and each column of counts added up for them."""
+    firsts = np.flatnonzero(run_starts(bigrams))
+    return [bigrams[firsts], *(np.add.reduceat(column, firsts) for column in counts)]
 
 
 def _count_bigrams(training: Staged) -> Staged:
-    """`before`, `token` and the bigram's continuation count in each class."""
+    """`before`, `token` and the `_COUNTS` of every bigram."""
     n_groups = max(ceil((training.measures["size"] or 0) / _TEXT_BYTES_PER_GROUP), 1)
 
     def send(batches):
         tokenize = _tokenizer(word_pieces)
         for rows in text_slices(batches):
             tokens, bounds = tokenize(rows["text"])
-            before, toxic = _preceding(tokens, bounds), rows["toxic"].to_numpy()[owners(bounds)]
-            contexts = _preceding(before, bounds) % 2**_CONTEXT_BITS * 2 + toxic
-            uses = _distinct_uses(before << _TOKEN_BITS | tokens, contexts)
+            bigrams = _preceding(tokens, bounds) << _TOKEN_BITS | tokens
+            order = sort_order([bigrams])
+            bigrams, texts = bigrams[order], owners(bounds)[order]
+            toxic, is_first = rows["toxic"].to_numpy()[texts], run_starts(bigrams, texts)
+            uses = _summed(bigrams, 1 - toxic, toxic, is_first * (1 - toxic), is_first * toxic)
             yield deal(0, (uses[0] + (uses[0] >> _TOKEN_BITS)) % n_groups, uses)
 
     def count(packets: pa.Table):
-        uses, sizes = [np.zeros(0, np.int64)] * 2, pc.binary_length(packets["packet"]).to_numpy()
+        uses = [np.zeros(0, np.int64)] * (1 + len(_COUNTS))
+        sizes = pc.binary_length(packets["packet"]).to_numpy()
         for start, end in slice_bounds(sizes, 8 * SLICE_BYTES):
             arrived = gather(packets.slice(start, end - start))[1]
-            uses = _distinct_uses(*map(np.concatenate, zip(uses, arrived)))
-        firsts = np.flatnonzero(run_starts(uses[0]))
-        toxic = np.add.reduceat(uses[1] & 1, firsts)
-        ordinary = np.diff(firsts, append=len(uses[0])) - toxic
-        columns = [*np.divmod(uses[0][firsts], 2**_TOKEN_BITS), ordinary, toxic]
-        yield pa.record_batch(columns, ["before", "token", *_CLASSES])
+            uses = list(map(np.concatenate, zip(uses, arrived)))
+            order = sort_order(uses[:1])
+            uses = _summed(*(column[order] for column in uses))
+        columns = [*np.divmod(uses[0], 2**_TOKEN_BITS), *uses[1:]]
+        yield pa.record_batch(columns, ["before", "token", *_COUNTS])
 
     partitions = min(n_groups, shuffle_partitions(training.rows.sparkSession))
     packets = training.rows.mapInArrow(send, PACKETS)
-    schema = "before long, token long, ordinary long, toxic long"
+    schema = ", ".join(f"{name} long" for name in ("before", "token", *_COUNTS))
     counts = at_targets(packets, partitions, count, schema)
-    totals = {name: f"nvl(sum({name}), 0)" for name in _CLASSES}
+    totals = {name: f"nvl(sum({name}), 0)" for name in _COUNTS}
     return settle(counts, **totals, **{f"{c}_kinds": f"count_if({c} > 0)" for c in _CLASSES})
 
 
 def _contrast(totals: dict) -> Sql:
     """The G statistic for one class using an expression over `_RATE_RATIO` times as often."""
-    if not all(totals[name] for name in _CLASSES):
+    names = _per_class("{c}_texts")
+    if not all(totals[name] for name in names):
         return "0D"
     tests = []
-    for own, other in (_CLASSES, _CLASSES[::-1]):
+    for own, other in (names, names[::-1]):
         share = _RATE_RATIO * totals[own] / (_RATE_RATIO * totals[own] + totals[other])
         terms = (
             f"IF({name} = 0, 0, {name} * ln({name} / ({part}D * ({own} + {other}))))"
@@ -262,10 +268,10 @@ def _estimate(bigrams: Staged, max_entries: int) -> ToxicityModel:
 
 def _token_table(bigrams: Staged) -> tuple[Staged, list[float]]:
     """A row for every token and the start, and each class's probability of an unknown token."""
-    totals, sums = bigrams.measures, {name: f"sum({name})" for name in _CLASSES}
+    totals, sums = bigrams.measures, {name: f"sum({name})" for name in _COUNTS}
     kinds = {f"{name}_kinds": f"count_if({name} > 0)" for name in _CLASSES}
     start = bigrams.rows.sparkSession.range(1, numPartitions=1)
-    start = start.selectExpr(f"{_START}L AS token", *_per_class("0L AS {c}"))
+    start = start.selectExpr(f"{_START}L AS token", *(f"0L AS {name}" for name in _COUNTS))
     counts = summarise(union([bigrams.rows, start]), ["token"], **sums, **kinds).selectExpr(
         "*", *_per_class(_discounted("{c}_kinds", totals) + " AS {c}_own")
     )

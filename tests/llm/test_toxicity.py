@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbline.llm.toxicity import fit_toxicity, score_toxicity
+from kerbline.llm.toxicity import fit_toxicity, score_toxicity, word_pieces
 from tests.llm.corpora import bag, documents, frame, odd_rows, prose
 
 INSULTS = ["grubnik", "grubnok", "Zlorp", "vexwad"]
@@ -58,6 +58,23 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, max_entries
     assert len(small.bigrams) <= max_entries
 
 
+def test_an_insult_that_always_follows_the_same_words_is_learnt(spark):
+    rng = random.Random(2)
+    rows = [
+        (n, f"{prose(rng, 40)} you big {'zlorp' * (n % 4 == 0)} {prose(rng, 5)}", int(n % 4 == 0))
+        for n in range(240)
+    ]
+    scores = score_toxicity(documents(spark, rows[200:]), fit(spark, rows[:200])).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.5} == set(range(200, 240, 4))
+
+
+def test_every_occurrence_of_a_very_frequent_bigram_counts(spark):
+    rows = [(n, "wet sock " * 2000 + str(n), 1) for n in range(20)]
+    model = fit(spark, rows + [(n, "dry hat " * 2000 + str(n), 0) for n in range(20, 40)])
+    wet = model.tokens.tolist().index(*word_pieces("wet"))
+    assert model.rest[:, wet] == pytest.approx([1, 0.75 / 40_000])
+
+
 def test_copies_and_odd_labels_add_no_counts(spark, model):
     rows = list(labelled_rows(0, 400))
     rows += [(1000 + n, *rows[0][1:]) for n in range(200)] + [(1, None, 1), (None, "zlorp", 0)]
