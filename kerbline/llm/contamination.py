@@ -5,6 +5,7 @@ passage within the budget holds one piece unchanged. One automaton finds all pie
 reading of a text, and Myers' bit-parallel edit distance checks the surroundings of each hit.
 """
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,6 +20,8 @@ from kerbline.operators.frames import on_all_cores, union
 from kerbline.operators.ordered import scan, split_hint, total
 
 _MATCHES = "array<struct<item_id: long, edit_distance: int, error_budget: int>>"
+# Scripts that put no spaces between words, by how the names of their characters begin.
+_UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 @dataclass(frozen=True)
@@ -26,8 +29,9 @@ class Matching:
     """What counts as a leak. Texts are compared in lower case, with white space collapsed.
 
     An item may differ by `error_percent` of its characters, rounded down. Items under `min_chars`
-    characters would match by chance and are never looked for. The benchmark is broadcast in blocks
-    of `block_chars` characters (plus one item), and each block takes one pass over the documents.
+    characters would then match by chance, so they must occur unchanged and on word boundaries. The
+    benchmark is broadcast in blocks of `block_chars` characters (plus one item), and each block
+    takes one pass over the documents.
     """
 
     error_percent: int = 10
@@ -101,12 +105,13 @@ class PieceIndex:
     """The pieces of a bounded set of items, in one Aho-Corasick automaton."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching):
-        self._ids, places = {}, {}
+        self._ids, self._min_chars, places = {}, matching.min_chars, {}
         for item_id, text in items:
-            if len(item := normalised(text)) >= matching.min_chars:
+            if item := normalised(text):
                 self._ids.setdefault(item, set()).add(item_id)
         for item in self._ids:
-            budget = len(item) * matching.error_percent // 100
+            percent = matching.error_percent if len(item) >= matching.min_chars else 0
+            budget = len(item) * percent // 100
             for start, end in _even_cuts(item, budget + 1):
                 places.setdefault(item[start:end], []).append((item, budget, end - 1))
         self._automaton, self._crumbs = ahocorasick.Automaton(), {}
@@ -130,6 +135,9 @@ class PieceIndex:
 
     def _least_distance(self, item: str, budget: int, text: str, places: list[int]) -> int:
         least = budget + 1
+        if len(item) < self._min_chars:
+            whole = (_is_boundary(text, at) and _is_boundary(text, at + len(item)) for at in places)
+            return 0 if any(whole) else least
         for start, end in _merged((at - budget, at + len(item) + budget) for at in places):
             passage = text[max(start, 0) : end]
             if item in passage:
@@ -145,6 +153,15 @@ class PieceIndex:
         return sum(map(passage.__contains__, self._crumbs[item])) > budget
 
 
+def _is_boundary(text: str, at: int) -> bool:
+    """Whether a cut before this position splits no word. In unspaced scripts, any cut may do."""
+    return at in (0, len(text)) or not all(
+        unicodedata.category(char)[0] in "LMN"
+        and not unicodedata.name(char, "").startswith(_UNSPACED)
+        for char in text[at - 1 : at + 1]
+    )
+
+
 def _even_cuts(item: str, n_pieces: int) -> Iterator[tuple[int, int]]:
     return pairwise(len(item) * number // n_pieces for number in range(n_pieces + 1))
 

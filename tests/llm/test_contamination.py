@@ -1,6 +1,7 @@
 """Benchmark decontamination, against the full table of edit distances."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +51,33 @@ def test_leaks_are_exactly_the_passages_within_budget(spark, block_chars):
         for n in range(len(text) // 10 + 5)
     ]
     rows = [*odd_rows(), *enumerate(planted, 100), (99, texts[1].upper().replace(" ", "\n "))]
-    expected = []
+    leaks = [row for row in rows if re.search(r"\bka\b", (row[1] or "").lower())]
+    expected = [(doc_id, 8, 0, 0) for doc_id, _ in leaks]
     for item_id, item in set(items):
         for doc_id, text in rows if len(item or "") >= 20 else ():
             distance = table_distance(item, " ".join((text or "").lower().split()))
             if distance <= len(item) // 10:
                 expected.append((doc_id, item_id, distance, len(item) // 10))
+                leaks.append((doc_id, text))
     inputs = documents(spark, rows), benchmark(spark, items), Matching(block_chars=block_chars)
     assert bag(find_leaks(*inputs).collect()) == bag(expected)
 
-    clean, leaking = drop_leaks(*inputs), {row[0] for row in expected}
+    clean, leaking = drop_leaks(*inputs), set(leaks)
     assert clean.columns == inputs[0].columns and 30 < len(leaking) < len(planted)
-    assert bag(row[:2] for row in clean.collect()) == bag(r for r in rows if r[0] not in leaking)
+    assert bag(row[:2] for row in clean.collect()) == bag(r for r in rows if r not in leaking)
+
+
+def test_short_items_are_found_unchanged_and_on_word_boundaries(spark):
+    # The questions and their altered copies are made up for this test.
+    items = [(1, "Name a  red fruit"), (2, "2+2=?"), (3, "天空是什么颜色"), (4, " \n")]
+    leaks = [(1, "name a red fruit"), (1, "rename a red fruit, or (NAME a\nred fruit).")]
+    leaks += [(2, "so 2+2=?four"), (3, "请问天空是什么颜色呢")]
+    clean = ["rename a red fruit", "name a red fruits", "name a rad fruit", "12+2=?", " \n"]
+    rows = list(enumerate([text for _, text in leaks] + clean))
+    inputs = documents(spark, rows), benchmark(spark, items)
+    expected = [(doc_id, item_id, 0, 0) for doc_id, (item_id, _) in enumerate(leaks)]
+    assert bag(find_leaks(*inputs).collect()) == expected
+    assert sorted(row.text for row in drop_leaks(*inputs).collect()) == sorted(clean)
 
 
 def test_empty_tables(spark):
