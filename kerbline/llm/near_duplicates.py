@@ -111,10 +111,10 @@ def _classes(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Staged:
     sets = _full_sets(docs, lookup(nodes.rows, narrow_side(stars), ["node"], "left_semi"), minhash)
 
     links = _star_links(stars, sets.rows, minhash)
-    components = settle(components_of(links))
+    components = settle(components_of(links, spread=True))
     contested = _further_stars(members.rows, components, sets.rows, minhash)
     if contested.count and (more := _tile_links(contested, sets.rows, minhash)).count:
-        components = settle(components_of(settle(links.rows.union(more.rows))))
+        components = settle(components_of(settle(links.rows.union(more.rows)), spread=True))
 
     placed = nodes.rows.join(narrow_side(components), "node", "left")
     placed = placed.where("copies > 1 OR component IS NOT NULL")

@@ -9,6 +9,7 @@ import pytest
 
 from kerbline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kerbline.llm.sketches import MinHash, shingle_sets, signatures
+from kerbline.operators import graphs
 from kerbline.session import ROWS_PER_TASK
 from tests.llm.corpora import bag, documents, odd_rows, prose, reworded
 
@@ -54,6 +55,25 @@ def test_groups_equal_those_of_all_pairs(spark, configure, n_words, rows_per_tas
     assert bag(found.collect()) == bag(brute_force(rows, n_words))
 
 
+def test_links_are_first_contracted_in_several_tasks(spark, monkeypatch):
+    local_roots, first_passes = graphs._local_roots, []
+
+    def recorded(edges, salt, spread):
+        roots, n_blocks = local_roots(edges, salt, spread)
+        if salt == 0:
+            first_passes.append(n_blocks)
+        return roots, n_blocks
+
+    monkeypatch.setattr(graphs, "_local_roots", recorded)
+    rng = random.Random(5)
+    twins = [text + end for text in [prose(rng, 30) for _ in range(300)] for end in ("", " x")]
+    rows = [*families(), *enumerate(twins, 1000)]
+    found = near_duplicate_groups(documents(spark, rows), MinHash(2))
+    assert bag(found.collect()) == bag(brute_force(rows, 2))
+    assert len(first_passes) == 2
+    assert min(first_passes) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_links_hold_at_the_threshold_and_not_below(spark):
     texts = ["a b c d e", "a b c d e f", "p q r s", "p q r s t"]
     found = near_duplicate_groups(documents(spark, list(enumerate(texts))), MinHash(2))
