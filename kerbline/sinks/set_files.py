@@ -12,6 +12,9 @@ from kerbline.functions.sql import literal
 from kerbline.operations import ID_KEY, OPERATIONS, operation_key
 from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION
 from kerbline.operators.changesets import entry_members
+from kerbline.operators.frames import summarise
+from kerbline.operators.ordered import scan, split_hint, total
+from kerbline.scratch import Staged, scratch_scope, stage
 from kerbline.sinks.task_files import write_named_files
 
 # This module travels with its tasks, so executors needn't have the package installed.
@@ -27,6 +30,8 @@ _EMPTY_DOCUMENT = """{
 _LIST_LINE, _ENTRY_LINE, _MEMBER_LINE = ("\n" + "    " * depth for depth in (2, 3, 4))
 # What stands between the members of one entry and those of the next.
 BETWEEN_ENTRIES = f"{_ENTRY_LINE}}},{_ENTRY_LINE}{{"
+# Small enough that an Arrow batch of 10,000 chunks fits a task.
+_CHUNK_BYTES = 2**13
 
 
 def write_set_files(
@@ -39,7 +44,7 @@ def write_set_files(
     """Write `<changeset_id>.json` for each of the sets, with its entries in entry_id order.
 
     `entries` carry their set's columns, and belong to these sets only. They are rendered where
-    they lie; the task that writes a set only strings the finished texts together.
+    they lie and joined into chunks by many tasks; the task that writes a set only appends those.
     """
     members = " ".join(
         f"WHEN '{op.name}' THEN array({', '.join(entry_members(op, id_key, ': '))})"
@@ -49,8 +54,22 @@ def write_set_files(
     text = f"concat_ws({literal(',' + _MEMBER_LINE)}, CASE operation {members} END) AS text"
     version = json_scalar(literal(catalogue_version))
     frame = f"format_string({literal(_EMPTY_DOCUMENT)}, {operation_key(OPERATIONS)}, {version})"
-    pieces = entries.selectExpr(name, "entry_id", text).union(sets.selectExpr(name, "NULL", frame))
-    return write_named_files(pieces, path, "entry_id", _write_document)
+    with scratch_scope():
+        chunks = _chunks(stage(entries.selectExpr(name, "entry_id", text)))
+        pieces = chunks.union(sets.selectExpr(name, "NULL", frame))
+        return write_named_files(pieces, path, "chunk", _write_document)
+
+
+def _chunks(entries: Staged) -> DataFrame:
+    """Each file's entries as numbered texts of at most `_CHUNK_BYTES` plus one entry."""
+    glue = BETWEEN_ENTRIES + _MEMBER_LINE
+    size = total(f"octet_length(text) + {len(glue)}")
+    placed = scan(entries.rows, ["file_name"], ["entry_id", "text"], split_hint(entries), upto=size)
+    numbered = placed.selectExpr("*", f"upto DIV {_CHUNK_BYTES} AS chunk")
+    # Without a shuffle of their own, chunks would be joined in the task that numbered their set.
+    dealt = numbered.repartition("file_name", "chunk")
+    text = f"array_join(sort_array(collect_list(struct(upto, text))).text, {literal(glue)})"
+    return summarise(dealt, ["file_name", "chunk"], text=text)
 
 
 def _write_document(stream: pa.NativeFile, pieces: Iterator[dict]) -> None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from kerbline.plans.changesets import changeset_files_round_trip
+from kerbline.sinks import set_files
 from kerbline.sinks.outputs import publish
 from kerbline.sinks.task_files import write_named_files
 from kerbline.sources.set_files import read_set_files
@@ -59,6 +60,24 @@ def test_a_large_set_is_one_file_that_many_tasks_read(spark, tables, out, config
     ]
 
 
+def test_the_writing_task_gets_few_bounded_chunks(spark, tables, out, monkeypatch, either_size):
+    sizes = []
+
+    def recorded(rows, *arguments):
+        sizes.extend(len(row.text) for row in rows.collect())
+        return write_named_files(rows, *arguments)
+
+    monkeypatch.setattr(set_files, "write_named_files", recorded)
+    entries = [entry(n, 1, 5000 - n) for n in reversed(range(1000))]
+    data = tables(change_sets=[change_set(1, "Fjern")], change_entries=entries)
+    changeset_files_round_trip(spark, data, str(out))
+    content = json.loads(text := (out / "sets" / "1.json").read_text())
+    assert text == json.dumps(content, indent=4) + "\n"
+    written = [item["vegobjektId"] for item in content["fjern"]["vegobjekter"]]
+    assert written == [5000 - n for n in range(1000)]
+    assert len(sizes) < 50 and max(sizes) < 9000
+
+
 def test_damaged_files_are_named_and_give_no_entries(spark, tmp_path):
     content = document("fjern", [{"objektId": n} for n in range(5)])
     whole = json.dumps(content, indent=4)
