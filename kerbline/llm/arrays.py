@@ -14,23 +14,29 @@ from pyspark import TaskContext
 # Text is worked on in slices of about this size, which bounds a task's scratch arrays.
 SLICE_BYTES = 2 * 2**20
 # M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of mallopt(3), in bytes.
-_ALLOCATOR_OPTIONS = {-1: 256 * 2**20, -3: 32 * 2**20}
+_ALLOCATOR_OPTIONS = {-1: 96 * 2**20, -3: 32 * 2**20}
 
 
-def tune_worker() -> None:
-    """Set up a Python worker's memory management for many short tasks on large arrays, once.
+def in_tuned_worker(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches, with the worker's memory management set up for large arrays.
 
     By default each large array is mapped anew from the kernel, and in a virtual machine the page
-    faults cost several times the arithmetic; so the C allocator is told to keep what is freed. And
-    the garbage collection after every task needn't visit the libraries that are loaded by now.
+    faults cost several times the arithmetic; so the C allocator keeps what is freed, but only
+    until the batches end, since an executor has idle workers too. And the garbage collection
+    after every task needn't visit the libraries that are loaded by now.
     """
-    if TaskContext.get() is None or gc.get_freeze_count():
-        return
-    gc.freeze()
-    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "mallopt"):
+    in_task = TaskContext.get() is not None
+    allocator = ctypes.CDLL(None) if in_task and sys.platform == "linux" else None
+    is_tunable = hasattr(allocator, "mallopt") and hasattr(allocator, "malloc_trim")
+    if in_task and not gc.get_freeze_count():
+        gc.freeze()
+    if is_tunable:
         for option, value in _ALLOCATOR_OPTIONS.items():
             allocator.mallopt(option, value)
         pa.set_memory_pool(pa.system_memory_pool())
+    yield from batches
+    if is_tunable:
+        allocator.malloc_trim(0)
 
 
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -41,17 +47,15 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit=SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column `text`, which holds no nulls."""
-    tune_worker()
-    for batch in batches:
+    for batch in in_tuned_worker(batches):
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
 
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """The runs of equal integer keys in sorted batches, one table each."""
-    tune_worker()
     held, held_key = [], None
-    for batch in batches:
+    for batch in in_tuned_worker(batches):
         columns = [batch[key].to_numpy() for key in keys]
         for start, end in pairwise([*np.flatnonzero(run_starts(*columns)).tolist(), len(batch)]):
             key = [column[start] for column in columns]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql
 from kerbline.llm.arrays import groups
-from kerbline.operators.frames import on_all_cores, union
+from kerbline.operators.frames import on_all_cores, summarise, union, with_computed
 from kerbline.scratch import Staged, stage
 from kerbline.session import rows_per_task, shuffle_partitions
 
@@ -17,7 +17,13 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 # 128 bits that stand for a text. Joins use it because ids may be null or repeated.
 TEXT_KEY = "unhex(left(sha2(coalesce(text, ''), 256), 32))"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows may hold megabytes, and a batch is copied several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
+# A Bloom filter has at most this many words of 64 bits, and is useless with more keys per word.
+_FILTER_WORDS, _KEYS_PER_WORD = 2**19, 48
 
 GroupWork = Callable[[pa.Table], Iterable[pa.RecordBatch]]
 
@@ -33,18 +39,21 @@ def costly_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
-def settle(rows: DataFrame, /, **measures: Sql) -> Staged:
+def settle(rows: DataFrame, /, *stored_by: str, **measures: Sql) -> Staged:
     """`stage` the rows and release the shuffle files that fed them at once.
 
     A chain of steps then needs the disk of its largest step, not that of all steps together.
+    Python workers get the rows in batches of a few megabytes.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
+    for name, value in _WHILE_SETTLING.items():
+        settings.set(name, value)
     try:
-        return stage(rows, **measures)
+        return stage(rows, *stored_by, **measures)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def narrow_side(table: Staged) -> DataFrame:
@@ -56,6 +65,22 @@ def narrow_side(table: Staged) -> DataFrame:
     return F.broadcast(table.rows) if fits else table.rows
 
 
+def possibly_among(rows: DataFrame, others: Staged, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `others` and a few more, so that a join shuffles only those.
+
+    The keys are broadcast as a Bloom filter of bounded size. With too many, all rows pass.
+    """
+    if others.count > _FILTER_WORDS * _KEYS_PER_WORD:
+        return rows
+    word = f"pmod(shiftright(_hash, 18), {min(others.count // 4 + 1, _FILTER_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    marks = others.rows.selectExpr(f"xxhash64({key}) AS _hash", f"{word} AS _word")
+    words = summarise(marks, ["_word"], _bits=f"bit_or({bits})")
+    probes = with_computed(rows, "_hash", f"xxhash64({key})").selectExpr("*", f"{word} AS _word")
+    passed = probes.join(F.broadcast(words), "_word").where(f"(_bits | {bits}) = _bits")
+    return passed.select(*rows.columns)
+
+
 def discard(*tables: Staged) -> None:
     """Delete staged tables that no later step reads."""
     for table in tables:

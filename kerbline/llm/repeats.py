@@ -17,6 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from kerbline.llm.arrays import (
     cut_bytes,
     distinct,
     flat_bytes,
+    in_tuned_worker,
     offsets_of,
     owners,
     ranges,
@@ -35,7 +37,7 @@ from kerbline.llm.arrays import (
     text_slices,
     window_hashes,
 )
-from kerbline.llm.frames import TEXT_KEY, at_targets, discard, settle
+from kerbline.llm.frames import TEXT_KEY, at_targets, discard, possibly_among, settle
 from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
 from kerbline.llm.suffix_array import (
     Sizing,
@@ -51,7 +53,6 @@ from kerbline.scratch import Staged, read_together
 
 _BYTES = "binary(coalesce(text, ''))"
 _SPANS = "text_no long, start long, end long"
-_STRAY_BYTES = "\N{REPLACEMENT CHARACTER}"
 _WINDOWS_IN_CACHE = 2**15
 # Blocks are numbered from this prime times their task, so that any modulus spreads them evenly.
 _BLOCKS_PER_TASK = 1_000_003
@@ -65,7 +66,8 @@ def remove_repeats(docs: DataFrame, width: int = 200, sizing: Sizing = Sizing())
     that overlap or lie in one document. No match crosses documents.
 
     A null text counts as empty. Every row is a document, with or without an id, so repeated rows
-    repeat each other. Other columns are ignored, and an empty table gives no rows.
+    repeat each other. A very long text is sorted in overlapping regions, by many tasks, with the
+    same result. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.selectExpr("doc_id", f"{_BYTES} AS bytes", f"{TEXT_KEY} AS key")
     marked = lookup(rows, repeated_spans(docs, width, sizing), ["key"], "left")
@@ -73,7 +75,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, sizing: Sizing = Sizing())
         "doc_id",
         "bigint(length(bytes)) AS n_bytes",
         "coalesce(spans, array()) AS spans",
-        f"IF(spans IS NULL, bytes, binary(array_join({_kept_pieces('bytes')}, ''))) AS kept",
+        f"IF(spans IS NULL, bytes, binary(array_join({_kept_pieces()}, ''))) AS kept",
     )
 
 
@@ -89,7 +91,7 @@ def strip_repeats(
     rows = docs.select(F.struct("*").alias("row"), F.expr(TEXT_KEY).alias("key"))
     marked = lookup(rows, repeated_spans(docs, width, sizing), ["key"], "left")
     marked = with_computed(marked, "bytes", "IF(spans IS NULL, NULL, binary(row.text))")
-    whole = f"transform({_kept_pieces('bytes')}, p -> btrim(make_valid_utf8(p), '{_STRAY_BYTES}'))"
+    whole = _kept_pieces(_character_border("a", "+"), _character_border("b", "-"))
     left = with_computed(marked, "rest", f"array_join({whole}, '')").where("NOT rest <=> ''")
     changed = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     if length_column in docs.columns:
@@ -98,10 +100,19 @@ def strip_repeats(
     return left.select(changed.alias("row")).select("row.*")
 
 
-def _kept_pieces(data: Sql) -> Sql:
-    """The bytes between the `spans`, as strings that need not be valid UTF-8."""
-    piece = f"(a, b) -> string(substr({data}, int(a) + 1, int(b - a)))"
-    return f"zip_with(array(0L) || spans.end, spans.start || array(length({data})), {piece})"
+def _kept_pieces(first: Sql = "a", stop: Sql = "b") -> Sql:
+    """The `bytes` in each gap `a` to `b` of the `spans`, as strings that may be invalid UTF-8."""
+    piece = f"(a, b) -> string(substr(bytes, int({first}) + 1, int({stop} - {first})))"
+    return f"zip_with(array(0L) || spans.end, spans.start || array(length(bytes)), {piece})"
+
+
+def _character_border(at: Sql, direction: str) -> Sql:
+    """The nearest offset in that direction at which a cut splits no character of `bytes`."""
+    steps = " ".join(
+        f"WHEN substr(bytes, int({at} {direction} {n}) + 1, 1) NOT BETWEEN X'80' AND X'BF' THEN {n}"
+        for n in range(3)
+    )
+    return f"({at} {direction} CASE {steps} ELSE 3 END)"
 
 
 def repeated_spans(docs: DataFrame, width: int, sizing: Sizing) -> DataFrame:
@@ -116,25 +127,32 @@ def repeated_spans(docs: DataFrame, width: int, sizing: Sizing) -> DataFrame:
     discard(texts)
 
     # Equal windows have equal anchors, so a text beyond one sort's capacity divides by anchor.
-    n_sorts, found = max(ceil((shared.measures["size"] or 0) / sizing.capacity), 1), []
-    for number in range(n_sorts):
-        stretches = shared.rows.where(f"pmod(anchor, {n_sorts}) = {number}")
-        blocks = _blocks(keyed, known.rows, stretches, width, sizing)
-        found.append(_repeated_runs(blocks, width, sizing))
-        discard(blocks)
-
-    in_order = "sort_array(collect_list(struct(start, end)))"
-    runs = summarise(read_together(found), ["text_no"], runs=in_order)
-    starts = "filter(runs, (run, i) -> i = 0 OR get(runs, i - 1).end < run.start).start"
-    ends = "filter(runs, (run, i) -> i = size(runs) - 1 OR run.end < get(runs, i + 1).start).end"
-    merged = f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end))"
-    spans = f"IF(copies > 1, array(struct(0L AS start, size AS end)), {merged}) AS spans"
+    n_sorts = max(ceil((shared.measures["size"] or 0) / sizing.capacity), 1)
+    blocks = _blocks(keyed, known.rows, shared, n_sorts, width, sizing)
+    sizes = summarise(blocks.rows, ["sort"], size="sum(size)").collect() or [(0, 0)]
+    found = [
+        _repeated_runs(blocks.rows.where(f"sort = {number}"), size, width, sizing)
+        for number, size in sizes
+    ]
+
+    runs = _merged(read_together(found), ["text_no"])
+    spans = "IF(copies > 1, array(struct(0L AS start, size AS end)), runs) AS spans"
     affected = known.rows.join(runs, "text_no", "left").where("copies > 1 OR runs IS NOT NULL")
     result = settle(affected.selectExpr("key", spans)).rows
-    discard(shared, known, *found)
+    discard(shared, known, blocks, *found)
     return result
 
 
+def _merged(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the maximal `runs` of its spans (`start`, `end`), none of which holds another."""
+    listed = summarise(spans, keys, runs="sort_array(collect_list(struct(start, end)))")
+    starts = "filter(runs, (run, i) -> i = 0 OR get(runs, i - 1).end < run.start).start"
+    ends = "filter(runs, (run, i) -> i = size(runs) - 1 OR run.end < get(runs, i + 1).start).end"
+    return listed.selectExpr(
+        *keys, f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end)) AS runs"
+    )
+
+
 def _anchored_texts(keyed: DataFrame, width: int) -> Staged:
     """The distinct texts, numbered, with their stretches: runs of windows with one anchor."""
 
@@ -240,67 +258,80 @@ def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(
-    keyed: DataFrame, texts: DataFrame, stretches: DataFrame, width: int, sizing: Sizing
+    keyed: DataFrame, texts: DataFrame, shared: Staged, n_sorts: int, width: int, sizing: Sizing
 ) -> Staged:
-    """The text of the stretches, cut out and laid into blocks. `layout` tells where it is from."""
-    per_text = summarise(
-        stretches,
-        ["text_no"],
-        starts="sort_array(collect_list(start))",
-        ends="sort_array(collect_list(end))",
+    """The text of the stretches, cut out once for all sorts and laid into blocks.
+
+    Adjoining stretches form a region, and a block's `layout` tells where its regions are from.
+    """
+    stretches = shared.rows.selectExpr("*", f"pmod(anchor, {n_sorts}) AS sort")
+    per_text = _merged(stretches, ["text_no", "sort"])
+    wanted = settle(per_text.join(texts.select("text_no", "key"), "text_no"))
+    sources = first_per_key(possibly_among(keyed, wanted, "key"), ["key"], "key")
+    most = sizing.block_symbols - width
+    parts = sources.join(wanted.rows, "key").selectExpr("sort", "text_no", "text", "inline(runs)")
+    regions = parts.selectExpr("*", f"explode(sequence(start, end - 1, {most})) first").selectExpr(
+        "sort",
+        "text_no",
+        "first",
+        f"substr(text, int(first) + 1, int(least(end - first, {most})) + {width - 1}) AS text",
     )
-    wanted = per_text.join(texts.select("text_no", "key"), "text_no")
-    sources = first_per_key(keyed, ["key"], "key").join(wanted, "key")
+    if n_sorts > 1:
+        per_sort = task_count(regions, ceil(sizing.capacity / sizing.block_symbols))
+        lot = F.expr(f"pmod(xxhash64(text_no, first), {per_sort})")
+        regions = regions.repartition(n_sorts * per_sort, "sort", lot).sortWithinPartitions("sort")
 
     def fill(batches):
-        block, held, size = TaskContext.get().partitionId() * _BLOCKS_PER_TASK, [], 0
-        for region in _regions(batches, width, sizing.block_symbols - width):
-            if size + len(region[2]) >= sizing.block_symbols:
-                yield _block(block, held, width)
-                block, held, size = block + 1, [], 0
-            held.append(region)
-            size += len(region[2]) + 1
-        if held:
+        first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
+        for block, held in enumerate(_blockfuls(batches, sizing.block_symbols), first_block):
             yield _block(block, held, width)
 
-    blocks = sources.mapInArrow(fill, "block long, text binary, layout binary, size long")
-    return settle(blocks, size="sum(size)")
-
-
-def _regions(batches, width: int, most_windows: int) -> Iterator[tuple[int, int, bytes]]:
-    """Text number, offset and bytes of adjoining stretches. Long regions come in parts."""
-    for batch in batches:
-        for number, text, starts, ends in zip(*batch.select(["text_no", "text", "starts", "ends"])):
-            text, starts, ends = text.as_py(), starts.values.to_numpy(), ends.values.to_numpy()
-            gaps = np.flatnonzero(starts[1:] != ends[:-1])
-            for start, end in zip([starts[0], *starts[gaps + 1]], [*ends[gaps], ends[-1]]):
-                for first in range(start, end, most_windows):
-                    stop = min(first + most_windows, int(end))
-                    yield number.as_py(), first, text[first : stop + width - 1]
-
-
-def _block(block: int, regions: list[tuple[int, int, bytes]], width: int) -> pa.RecordBatch:
-    numbers, offsets, texts = zip(*regions)
-    sizes = np.array(list(map(len, texts)))
-    bounds = offsets_of(sizes + 1)
+    schema = "sort long, block long, text binary, layout binary, size long"
+    blocks = settle(regions.mapInArrow(fill, schema), *["sort"] * (n_sorts > 1))
+    discard(wanted)
+    return blocks
+
+
+def _blockfuls(batches, most_symbols: int) -> Iterator[pa.RecordBatch]:
+    """Regions in order of `sort`, regrouped into as many of one sort as fit into a block."""
+    held = []
+    for batch in filter(len, in_tuned_worker(batches)):
+        rows = pa.concat_batches([*held, batch])
+        sorts, start = rows["sort"].to_numpy(), 0
+        bounds = offsets_of(pc.binary_length(rows["text"]).to_numpy() + 1)
+        while True:
+            full = np.searchsorted(bounds, bounds[start] + most_symbols, side="right") - 1
+            end = min(full, np.searchsorted(sorts, sorts[start], side="right"))
+            if end == len(rows):
+                break
+            yield rows.slice(start, end - start)
+            start = end
+        held = [rows.slice(start)]
+    yield from held
+
+
+def _block(block: int, regions: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    data, bounds = flat_bytes(regions["text"])
+    starts = bounds[:-1] + np.arange(len(regions))
     # UTF-8 has no byte 0xFF, so adding one frees the symbol 0 to end each region.
-    symbols = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8) + np.uint8(1)
+    symbols = np.insert(data + np.uint8(1), bounds[1:], 0)
     wanted = np.zeros(len(symbols), bool)
-    wanted[ranges(bounds[:-1], sizes - width + 1)] = True
+    wanted[ranges(starts, np.diff(bounds) - width + 1)] = True
     return pa.record_batch(
         {
+            "sort": regions["sort"][:1],
             "block": [block],
             "text": [block_text(symbols, wanted)],
-            "layout": [pack([np.array(numbers), np.array(offsets), bounds[:-1]])],
+            "layout": [pack([regions["text_no"].to_numpy(), regions["first"].to_numpy(), starts])],
             "size": [len(symbols)],
         }
     )
 
 
-def _repeated_runs(blocks: Staged, width: int, sizing: Sizing) -> Staged:
+def _repeated_runs(blocks: DataFrame, size: int, width: int, sizing: Sizing) -> Staged:
     """Sort the blocks' suffixes, and find the bytes that runs of repeated windows cover."""
-    if not blocks.count:
-        return settle(blocks.rows.selectExpr("block AS text_no", "size AS start", "size AS end"))
+    if not size:
+        return settle(blocks.selectExpr("block AS text_no", "size AS start", "size AS end"))
 
     def prefixes(symbols: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
         return [window_hashes(symbols, width).view(np.int64)[positions]]
@@ -316,15 +347,15 @@ def _repeated_runs(blocks: Staged, width: int, sizing: Sizing) -> Staged:
             {"text_no": numbers[regions], "start": starts + shift, "end": ends + shift}
         )
 
-    size, schema = blocks.measures["size"], f"{PACKETS}, prefix long"
-    reports = sort_suffixes(blocks.rows, size, width, _compare_neighbours, schema, prefixes, sizing)
+    schema = f"{PACKETS}, prefix long"
+    reports = sort_suffixes(blocks, size, width, _compare_neighbours, schema, prefixes, sizing)
     packets = read_together(reports)
     at_borders = packets.where("prefix IS NOT NULL")
     meeting = at_borders.groupBy("prefix").count().where("count > 1")
     across = at_borders.join(meeting, "prefix", "left_semi")
     repeated = packets.where("prefix IS NULL").unionByName(across).drop("prefix")
     n_tasks = task_count(packets, ceil(size / sizing.block_symbols))
-    layouts = blocks.rows.select("block", "layout")
+    layouts = blocks.select("block", "layout")
     found = settle(at_blocks(layouts, repeated, n_tasks, runs, _SPANS))
     discard(*reports)
     return found

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.llm.arrays import run_starts, sort_order, tune_worker
+from kerbline.llm.arrays import in_tuned_worker, run_starts, sort_order
 from kerbline.llm.frames import at_targets, discard, settle
 from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
 from kerbline.scratch import Staged, read_together
@@ -129,8 +129,7 @@ class _Level:
 
 def _per_block(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
     def run(batches):
-        tune_worker()
-        for batch in batches:
+        for batch in in_tuned_worker(batches):
             for row in batch.to_struct_array():
                 yield work(**row.as_py())
 

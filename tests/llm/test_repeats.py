@@ -94,6 +94,19 @@ def test_stripping_keeps_columns_whole_characters_and_untouched_rows(spark):
     )
 
 
+def test_stripping_keeps_real_replacement_characters(spark):
+    rows = [(1, "\ufffdA-same passage-B\ufffd"), (2, "🙂-same passage-\ufffd!"), (3, "🙃-same pass")]
+    stripped = strip_repeats(documents(spark, rows), 8).select("doc_id", "text")
+    assert bag(stripped.collect()) == [(1, "\ufffdAB\ufffd"), (2, "🙂\ufffd!"), (3, "🙃")]
+
+
+def test_a_text_far_longer_than_a_block(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 6_000)
+    rows = [(1, f"{prose(rng, 150_000)} {passage} {prose(rng, 500)} {passage}"), (2, passage[:900])]
+    assert removed(spark, rows, 200, Sizing(2**14, 2**15)) == bag(brute_force(rows, 200))
+
+
 def test_tables_with_nothing_to_sort(spark):
     assert removed(spark, []) == []
     text = prose(random.Random(0), 100)
