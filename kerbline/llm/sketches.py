@@ -44,16 +44,22 @@ class MinHash:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
 
+def lowered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, with A to Z lowered, and each text's bounds in them."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    words = split.flatten().cast(pa.binary()).filter(is_word)
+    return words, offsets_of(is_word)[split.offsets.to_numpy()]
+
+
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, end to end, and their bounds.
 
     Words lie between ASCII white space, with A to Z lowered. A text with fewer than `n_words`
     words has them as its one shingle; a text without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    words = split.flatten().cast(pa.binary()).filter(is_word).dictionary_encode()
-    bounds = offsets_of(is_word)[split.offsets.to_numpy()]
+    words, bounds = lowered_words(texts)
+    words = words.dictionary_encode()
     spelled = words.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
