@@ -8,12 +8,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.llm.collocations import mine_collocations
 from kerbline.llm.contamination import find_leaks
 from kerbline.llm.language import fit_dictionaries, identify_languages
 from kerbline.llm.near_duplicates import near_duplicate_groups
 from kerbline.llm.neighbours import build_index, nearest_neighbours
 from kerbline.llm.packing import pack_documents
 from kerbline.llm.repeats import remove_repeats
+from kerbline.llm.simhash import SimHash, simhash_groups
 from kerbline.llm.sketches import MinHash
 from kerbline.llm.token_counts import count_tokens
 from kerbline.llm.toxicity import fit_toxicity, score_toxicity
@@ -109,3 +111,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of four-word shingles differ in at most four bits."""
+    groups = simhash_groups(corpus_table(spark, data_dir, "documents"), SimHash(shingle_words=4))
+    in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", in_hex, "component_id")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur 30 times."""
+    return mine_collocations(corpus_table(spark, data_dir, "documents"))
