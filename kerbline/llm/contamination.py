@@ -3,22 +3,40 @@
 An item with a budget of k edits is cut into k + 1 pieces. By the pigeonhole principle, any
 passage within the budget holds one piece unchanged. One automaton finds all pieces in a single
 reading of a text, and Myers' bit-parallel edit distance checks the surroundings of each hit.
+
+A benchmark too large to broadcast stays in tables. The texts, still read once, are then tested
+against a Bloom filter of its pieces, and the hits are joined to the pieces and checked likewise.
 """
 
+import logging
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import TEXT, costly_udf, discard, document_texts, settle
-from kerbline.operators.frames import on_all_cores, union
-from kerbline.operators.ordered import scan, split_hint, total
-
+from kerbline.llm.frames import (
+    TEXT,
+    TEXT_KEY,
+    costly_udf,
+    discard,
+    document_texts,
+    narrow_side,
+    settle,
+)
+from kerbline.llm.piece_filter import PieceFilter, piece_fingerprint
+from kerbline.operators.frames import on_all_cores, summarise
+from kerbline.operators.skew import lookup
+from kerbline.scratch import Staged
+
+log = logging.getLogger(__name__)
+
+_ITEMS_REPORTED, _ITEMS_REMEMBERED = 10, 2**14
 _MATCHES = "array<struct<item_id: long, edit_distance: int, error_budget: int>>"
 # Scripts that put no spaces between words, by how the names of their characters begin.
 _UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
@@ -29,9 +47,9 @@ class Matching:
     """What counts as a leak. Texts are compared in lower case, with white space collapsed.
 
     An item may differ by `error_percent` of its characters, rounded down. Items under `min_chars`
-    characters would then match by chance, so they must occur unchanged and on word boundaries. The
-    benchmark is broadcast in blocks of `block_chars` characters (plus one item), and each block
-    takes one pass over the documents.
+    characters would then match by chance, so they must occur unchanged and on word boundaries. A
+    benchmark of up to `block_chars` characters is broadcast, and a larger one joined; the results
+    are the same.
     """
 
     error_percent: int = 10
@@ -42,59 +60,118 @@ class Matching:
         if not 0 <= self.error_percent < 50 or self.min_chars < 1:
             raise ValueError("error_percent must be 0 to 49, and min_chars at least 1")
 
+    def budget(self, item: str) -> int:
+        """The edits that a normalised item may have."""
+        return len(item) * self.error_percent // 100 if len(item) >= self.min_chars else 0
+
+    def pieces(self, item: str) -> Iterator[tuple[int, str]]:
+        """The offset and text of each piece of a normalised item."""
+        return ((start, item[start:end]) for start, end in _even_cuts(item, self.budget(item) + 1))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document (`doc_id`, `text`) and each item (`item_id`, `text`) that it holds.
 
     The columns are `doc_id`, `item_id`, `edit_distance` (the least of any passage) and
-    `error_budget`. Documents aren't shuffled.
+    `error_budget`. The documents are read once, whatever the size of the benchmark.
 
-    Null and empty texts match nothing. Repeated items count once, repeated documents each time,
-    and null ids are reported as they are. Other columns are ignored. If either table is empty,
-    there are no rows.
+    Null and empty texts match nothing, and very long ones are searched whole. Repeated items count
+    once, repeated documents each time, and null ids are reported as they are. Other columns are
+    ignored. If either table is empty, there are no rows.
     """
-    texts = document_texts(docs)
-    blocks = _block_matchers(benchmark, matching)
-    return union(texts.select("doc_id", F.inline(matches("text"))) for matches in blocks)
+    return _leaks(document_texts(docs), benchmark, matching)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    clean, written = docs, []
-    for number, matches in enumerate(_block_matchers(benchmark, matching)):
-        if number:
-            written.append(settle(clean))
-            clean = written[-1].rows
-            discard(*written[-2:-1])
-        clean = on_all_cores(clean).where(F.size(matches(F.expr(TEXT))) == 0)
-    return clean
-
-
-def _block_matchers(benchmark: DataFrame, matching: Matching) -> Iterator[Callable[..., Column]]:
-    """For each block of the benchmark, at least one, a function from a text to its matches."""
+    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing.
+
+    The items that cost the most documents are logged, since one common word can empty a corpus.
+    """
+    texts = on_all_cores(docs.select("text")).selectExpr(f"{TEXT_KEY} AS key", f"{TEXT} AS text")
+    leaks = settle(_leaks(texts, benchmark, matching).select("key", "item_id"))
+    if leaks.count:
+        per_item = leaks.rows.groupBy("item_id").count().orderBy(F.desc("count"), "item_id")
+        log.warning("Documents dropped per item, at most: %s", dict(per_item.take(_ITEMS_REPORTED)))
+    leaking = settle(leaks.rows.select("key").distinct())
+    discard(leaks)
+    rows = docs.select(F.struct("*").alias("row"), F.expr(TEXT_KEY).alias("key"))
+    return lookup(rows, narrow_side(leaking), ["key"], "left_anti").select("row.*")
+
+
+def _leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The columns of `texts` but `text`, for each item that the text holds."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text")
-    items = settle(items.where("text != ''").distinct(), chars="sum(length(text))")
-    n_blocks = (items.measures["chars"] or 0) // matching.block_chars + 1
-    blocks = items.rows.selectExpr("*", "0 AS block")
-    if n_blocks > 1:
-        order = ["item_id", "text"]
-        running = scan(items.rows, [], order, split_hint(items), end=total("length(text)"))
-        blocks = settle(running.selectExpr("*", f"end DIV {matching.block_chars} AS block")).rows
-    for block in range(n_blocks):
-        rows = blocks.where(f"block = {block}").select("item_id", "text").collect()
-        shared = benchmark.sparkSession.sparkContext.broadcast(list(map(tuple, rows)))
-        yield _matcher(shared, matching)
-
-
-def _matcher(items, matching: Matching) -> Callable[..., Column]:
+    items = settle(items.where("text != ''").distinct(), chars="nvl(sum(length(text)), 0)")
+    fits = items.measures["chars"] <= matching.block_chars
+    leaks = (_by_broadcast if fits else _by_join)(texts, items, matching)
+    discard(items)
+    return leaks
+
+
+def _by_broadcast(texts: DataFrame, items: Staged, matching: Matching) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(list(map(tuple, items.rows.collect())))
     fields = {"item_id": pa.int64(), "edit_distance": pa.int32(), "error_budget": pa.int32()}
 
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PieceIndex(items.value, matching)
-        for texts in batches:
-            yield pa.array([index.matches(t.as_py()) for t in texts], pa.list_(pa.struct(fields)))
+        index = PieceIndex(shared.value, matching)
+        for own in batches:
+            yield pa.array([index.matches(t.as_py()) for t in own], pa.list_(pa.struct(fields)))
+
+    return texts.select(*texts.drop("text").columns, F.inline(costly_udf(match, _MATCHES)("text")))
+
+
+def _by_join(texts: DataFrame, items: Staged, matching: Matching) -> DataFrame:
+    cut = _cut_items(items.rows, matching)
+    pieces = cut.rows.selectExpr("item_no", "inline(pieces)")
+    shared = texts.sparkSession.sparkContext.broadcast(vars(PieceFilter.of(pieces)))
+    others = texts.drop("text").columns
+
+    def search(own: pa.Array) -> pa.Array:
+        plain = [normalised(text.as_py()) for text in own]
+        hits = PieceFilter(**shared.value).hits(plain)
+        return pa.StructArray.from_arrays([pa.array(plain, pa.string()), hits], ["text", "hits"])
+
+    def check(own_items: pa.Array, own_texts: pa.Array, places: pa.Array) -> pa.Array:
+        checker, cases = _Checker(matching), zip(own_items, own_texts, places)
+        found = (checker.distance(*(value.as_py() for value in case)) for case in cases)
+        return pa.array(found, pa.int32())
+
+    found = costly_udf(search, "text string, hits array<struct<at: long, fingerprint: long>>")("text")
+    searched = texts.select(*others, found.alias("found")).where("size(found.hits) > 0")
+    hit = settle(searched.selectExpr(*others, "found.*", "monotonically_increasing_id() AS text_no"))
+    candidates = summarise(
+        lookup(hit.rows.selectExpr("text_no", "inline(hits)"), pieces, ["fingerprint"]),
+        ["text_no", "item_no"],
+        places="sort_array(collect_set(at - offset))",
+    )
+    cases = lookup(candidates, cut.rows.drop("pieces"), ["item_no"]).join(hit.rows, "text_no")
+    checked = cases.withColumn("edit_distance", costly_udf(check, "int")("item", "text", "places"))
+    leaks = checked.where("edit_distance <= error_budget").selectExpr(
+        *others, "explode(item_ids) AS item_id", "edit_distance", "error_budget"
+    )
+    leaks = settle(leaks).rows
+    discard(cut, hit)
+    return leaks
+
+
+def _cut_items(items: DataFrame, matching: Matching) -> Staged:
+    """Each distinct normalised `item`, numbered, with `item_ids`, `error_budget` and `pieces`."""
+    piece_type = pa.struct({"offset": pa.int64(), "length": pa.int64(), "fingerprint": pa.int64()})
+
+    def normalise(texts: pa.Array) -> pa.Array:
+        return pa.array([normalised(text.as_py()) for text in texts], pa.string())
+
+    def cut(own: pa.Array) -> pa.Array:
+        pieces = (matching.pieces(item.as_py()) for item in own)
+        listed = [[(at, len(p), piece_fingerprint(p)) for at, p in some] for some in pieces]
+        return pa.array(listed, pa.list_(piece_type))
 
-    return costly_udf(match, _MATCHES)
+    plain = items.select("item_id", costly_udf(normalise, "string")("text").alias("item"))
+    ids = "collect_set(struct(item_id)).item_id"
+    distinct = summarise(plain.where("item != ''"), ["item"], item_ids=ids)
+    pieces = costly_udf(cut, "array<struct<offset: long, length: long, fingerprint: long>>")("item")
+    numbers = ("size(pieces) - 1 AS error_budget", "monotonically_increasing_id() AS item_no")
+    return settle(distinct.withColumn("pieces", pieces).selectExpr("*", *numbers))
 
 
 def normalised(text: str) -> str:
@@ -105,16 +182,14 @@ class PieceIndex:
     """The pieces of a bounded set of items, in one Aho-Corasick automaton."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching):
-        self._ids, self._min_chars, places = {}, matching.min_chars, {}
+        self._ids, self._matching, self._checker, places = {}, matching, _Checker(matching), {}
         for item_id, text in items:
             if item := normalised(text):
                 self._ids.setdefault(item, set()).add(item_id)
         for item in self._ids:
-            percent = matching.error_percent if len(item) >= matching.min_chars else 0
-            budget = len(item) * percent // 100
-            for start, end in _even_cuts(item, budget + 1):
-                places.setdefault(item[start:end], []).append((item, budget, end - 1))
-        self._automaton, self._crumbs = ahocorasick.Automaton(), {}
+            for start, piece in matching.pieces(item):
+                places.setdefault(piece, []).append((item, start + len(piece) - 1))
+        self._automaton = ahocorasick.Automaton()
         for piece, found_in in places.items():
             self._automaton.add_word(piece, found_in)
         self._automaton.make_automaton()
@@ -125,32 +200,39 @@ class PieceIndex:
             return []
         text, starts, found = normalised(text), {}, []
         for last, found_in in self._automaton.iter(text):
-            for item, budget, offset in found_in:
-                starts.setdefault((item, budget), set()).add(last - offset)
-        for (item, budget), places in starts.items():
-            distance = self._least_distance(item, budget, text, sorted(places))
-            if distance <= budget:
+            for item, offset in found_in:
+                starts.setdefault(item, set()).add(last - offset)
+        for item, places in starts.items():
+            distance = self._checker.distance(item, text, sorted(places))
+            if distance <= (budget := self._matching.budget(item)):
                 found += [(item_id, distance, budget) for item_id in self._ids[item]]
         return found
 
-    def _least_distance(self, item: str, budget: int, text: str, places: list[int]) -> int:
-        least = budget + 1
-        if len(item) < self._min_chars:
-            whole = (_is_boundary(text, at) and _is_boundary(text, at + len(item)) for at in places)
-            return 0 if any(whole) else least
+
+class _Checker:
+    """Checks the places where an item would begin, given that one of its pieces was hit."""
+
+    def __init__(self, matching: Matching):
+        self._matching, self._crumbs = matching, lru_cache(_ITEMS_REMEMBERED)(_crumbs)
+
+    def distance(self, item: str, text: str, places: list[int]) -> int:
+        """The least distance around the sorted places; any above the budget means no match."""
+        least = (budget := self._matching.budget(item)) + 1
+        if len(item) < self._matching.min_chars:
+            spans = ((at, at + len(item)) for at in places if text.startswith(item, at))
+            return 0 if any(all(_is_boundary(text, at) for at in span) for span in spans) else least
         for start, end in _merged((at - budget, at + len(item) + budget) for at in places):
             passage = text[max(start, 0) : end]
             if item in passage:
                 return 0
-            if self._keeps_enough(item, budget, passage):
+            if sum(map(passage.__contains__, self._crumbs(item, budget))) > budget:
                 least = min(least, least_edit_distance(item, passage))
         return least
 
-    def _keeps_enough(self, item: str, budget: int, passage: str) -> bool:
-        """The same principle, finer and cheap: k edits leave k + 1 of 2k + 1 crumbs unchanged."""
-        if item not in self._crumbs:
-            self._crumbs[item] = [item[a:b] for a, b in _even_cuts(item, 2 * budget + 1)]
-        return sum(map(passage.__contains__, self._crumbs[item])) > budget
+
+def _crumbs(item: str, budget: int) -> list[str]:
+    """The same principle, finer and cheap: k edits leave k + 1 of these 2k + 1 parts unchanged."""
+    return [item[start:end] for start, end in _even_cuts(item, 2 * budget + 1)]
 
 
 def _is_boundary(text: str, at: int) -> bool:

@@ -67,19 +67,43 @@ def test_leaks_are_exactly_the_passages_within_budget(spark, block_chars):
     assert bag(row[:2] for row in clean.collect()) == bag(r for r in rows if r not in leaking)
 
 
-def test_short_items_are_found_unchanged_and_on_word_boundaries(spark):
+@pytest.mark.parametrize("block_chars", [2**21, 0])
+def test_short_items_are_found_unchanged_and_on_word_boundaries(spark, block_chars):
     # The questions and their altered copies are made up for this test.
     items = [(1, "Name a  red fruit"), (2, "2+2=?"), (3, "天空是什么颜色"), (4, " \n")]
     leaks = [(1, "name a red fruit"), (1, "rename a red fruit, or (NAME a\nred fruit).")]
     leaks += [(2, "so 2+2=?four"), (3, "请问天空是什么颜色呢")]
     clean = ["rename a red fruit", "name a red fruits", "name a rad fruit", "12+2=?", " \n"]
     rows = list(enumerate([text for _, text in leaks] + clean))
-    inputs = documents(spark, rows), benchmark(spark, items)
+    inputs = documents(spark, rows), benchmark(spark, items), Matching(block_chars=block_chars)
     expected = [(doc_id, item_id, 0, 0) for doc_id, (item_id, _) in enumerate(leaks)]
     assert bag(find_leaks(*inputs).collect()) == expected
     assert sorted(row.text for row in drop_leaks(*inputs).collect()) == sorted(clean)
 
 
+def test_a_benchmark_of_many_blocks_takes_one_reading_of_the_documents(spark):
+    rng, n_read = random.Random(6), spark.sparkContext.accumulator(0)
+    items = [(n, prose(rng, 12, "bb")) for n in range(400)]
+    rows = [(n, f"{prose(rng, 20)} {edited(rng, items[7 * n][1], 3)}") for n in range(50)]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    docs = docs.mapInArrow(counted, docs.schema)
+    leaks = find_leaks(docs, benchmark(spark, items), Matching(block_chars=500))
+    assert sorted(row[:2] for row in leaks.collect()) == [(n, 7 * n) for n in range(50)]
+    assert n_read.value == len(rows)
+
+
+def test_the_items_that_cost_the_most_documents_are_reported(spark, caplog):
+    docs = documents(spark, [(n, f"so the word {n % 5}") for n in range(10)])
+    assert drop_leaks(docs, benchmark(spark, [(1, "word 3"), (2, "the"), (3, "th")])).isEmpty()
+    assert "{2: 10, 1: 2}" in caplog.text
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(random.Random(0), 20))]
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).collect() == []
