@@ -4,15 +4,20 @@ Each language gets a Zstandard raw-content dictionary: plain sample text for the
 refer back to. A text is in the language whose dictionary makes it smallest.
 """
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import TEXT, costly_udf, document_texts
+from kerbline.llm.frames import TEXT, costly_udf, discard, settle
 from kerbline.operators.frames import on_all_cores, summarise
+from kerbline.operators.ordered import scan, split_hint, total
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -26,25 +31,40 @@ _FRAME_OVERHEAD = 9
 # text. This run at the end costs a few bytes and makes every frame worth compressing.
 _PADDING = b" " * 64
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
-_VERDICT = "lang_pred string, score double, rejected boolean"
+_SIZE = pa.struct({"bytes": pa.int64(), "rank": pa.int64(), "lang": pa.string()})
+_SIZES = "array<struct<bytes: long, rank: long, lang: string>>"
+
+
+@dataclass(frozen=True)
+class Dictionaries:
+    """The `excerpts` of `count` languages, by `lang` and `rank`, 1 for the most frequent.
+
+    They are broadcast `block_size` at a time, and each block takes one pass over the texts.
+    """
+
+    rows: DataFrame
+    count: int
+    block_size: int = 256
 
-Dictionaries = dict[str, bytes]
+    def blocks(self) -> Iterator[list[tuple[int, str, bytes]]]:
+        """The rank, language and content of the dictionaries, block by block."""
+        for first in range(1, self.count + 1, self.block_size):
+            block = self.rows.where(f"rank >= {first} AND rank < {first + self.block_size}")
+            rows = sorted(block.select("rank", "lang", "excerpts").collect())
+            yield [(rank, lang, b"".join(map(_letters, excerpts))) for rank, lang, excerpts in rows]
 
 
 def fit_dictionaries(
-    docs: DataFrame, excerpts: int = 256, excerpt_chars: int = 1024, max_languages: int = 256
+    docs: DataFrame, excerpts: int = 256, excerpt_chars: int = 1024
 ) -> Dictionaries:
-    """A dictionary for each `lang` of the documents' `text`, the most frequent language first.
+    """A dictionary for each `lang` of the documents' `text`, however many languages there are.
 
     The sample per language is bounded: at most `excerpts` different texts give `excerpt_chars`
     characters each. Both are chosen by a hash of the text, so neither the order of the rows nor
-    copies of a text affect them. Rows without a language or without letters teach nothing. More
-    than `max_languages` languages raise an error.
+    copies of a text affect them. Rows without a language or without letters teach nothing.
     """
     labelled = docs.selectExpr("string(lang) AS lang", f"{TEXT} AS text", "xxhash64(text) AS draw")
     labelled = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    if docs.select("lang").dropna().distinct().count() > max_languages:
-        raise ValueError(f"The documents have more than {max_languages} languages")
     place = f"1 + pmod(shiftright(draw, 24), greatest(length(text) - {excerpt_chars} + 1, 1))"
     offers = labelled.selectExpr(
         "lang",
@@ -53,11 +73,11 @@ def fit_dictionaries(
         f"substr(text, int({place}), {excerpt_chars}) AS excerpt",
     )
     sample = summarise(offers, ["lang", "slot"], excerpt="min_by(excerpt, draw)", n="count(*)")
-    contents, sizes = {}, {}
-    for lang, _, excerpt, n_docs in sorted(sample.collect()):
-        contents.setdefault(lang, []).append(_letters(excerpt))
-        sizes[lang] = sizes.get(lang, 0) + n_docs
-    return {lang: b"".join(contents[lang]) for lang in sorted(sizes, key=lambda k: -sizes[k])}
+    in_order = "sort_array(collect_list(struct(slot, excerpt))).excerpt"
+    languages = settle(summarise(sample, ["lang"], excerpts=in_order, n="sum(n)"))
+    sizes = languages.rows.drop("excerpts")
+    ranks = scan(sizes, [], ["-n", "lang"], split_hint(languages), rank=total())
+    return Dictionaries(ranks.join(languages.rows, ["lang", "n"]), languages.count)
 
 
 def identify_languages(
@@ -70,36 +90,65 @@ def identify_languages(
     `lang_pred` is a mere best guess; ties go to the more frequent language. A text that is null
     or has no letter is `und` with score 0 and rejected, as is every text if no language is known.
 
-    Repeated rows and rows without an id each get their own result. Other columns are ignored, and
-    an empty table gives no rows.
+    A very long text is encoded whole, frame by frame. Repeated rows and rows without an id each get
+    their own result. Other columns are ignored, and an empty table gives no rows.
     """
-    verdict = _verdict(docs, dictionaries, min_margin, F.col("text"))
-    return document_texts(docs).select("doc_id", verdict.alias("v")).select("doc_id", "v.*")
+    judged = _judged(docs.select("doc_id", "text"), dictionaries, min_margin)
+    return judged.selectExpr("bigint(row.doc_id) AS doc_id", "lang_pred", "score", "rejected")
 
 
 def drop_unidentified(
     docs: DataFrame, dictionaries: Dictionaries, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows, with all their columns, that `identify_languages` doesn't reject."""
-    verdict = _verdict(docs, dictionaries, min_margin, F.expr(TEXT))
-    return on_all_cores(docs).where(~verdict["rejected"])
+    """The rows, with all their columns, that `identify_languages` doesn't reject.
+
+    If no language is known, there is nothing to judge by, and all rows stay with a warning.
+    """
+    if not dictionaries.count:
+        log.warning("No document has a language to learn from, so none is dropped")
+        return docs
+    return _judged(docs, dictionaries, min_margin).where("NOT rejected").select("row.*")
+
+
+def _judged(docs: DataFrame, dictionaries: Dictionaries, min_margin: float) -> DataFrame:
+    """Each `row` with its verdict. Only a text's two smallest sizes go from block to block."""
+    rows = on_all_cores(docs).selectExpr("struct(*) AS row", f"CAST(array() AS {_SIZES}) AS sizes")
+    written = []
+    for number, block in enumerate(dictionaries.blocks()):
+        if number:
+            written.append(settle(rows))
+            rows = written[-1].rows
+            discard(*written[-2:-1])
+        sizes = F.concat("sizes", _smallest_sizes(docs, block, dictionaries.count == 1))
+        rows = rows.select("row", F.slice(F.sort_array(sizes), 1, 2).alias("sizes"))
+    score = "greatest(1 - get(sizes, 0).bytes / get(sizes, 1).bytes, 0)"
+    return rows.selectExpr(
+        "row",
+        f"nvl(get(sizes, 0).lang, '{UNDETERMINED}') AS lang_pred",
+        f"{score} AS score",
+        f"size(sizes) = 0 OR {score} < {float(min_margin)}D AS rejected",
+    )
+
+
+def _smallest_sizes(docs: DataFrame, block: list[tuple[int, str, bytes]], is_alone: bool) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(block)
 
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = [(_compressor(content), *named) for *named, content in shared.value]
 
-def _verdict(docs: DataFrame, dictionaries: Dictionaries, min_margin: float, text) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
+        def smallest(text: str) -> list[tuple[int, int, str | None]]:
+            if not any(map(str.isalpha, text)):
+                return []
+            frames = _frames(text)
+            sizes = sorted((_size(frames, own), *named) for own, *named in compressors)[:2]
+            if is_alone:
+                sizes.append((max(_size(frames, _compressor(b"")), sizes[0][0]), 2, None))
+            return sizes
 
-    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = {lang: _compressor(content) for lang, content in shared.value.items()}
         for texts in batches:
-            guesses = [_guess(text.as_py(), compressors) for text in texts]
-            columns = [
-                pa.array([UNDETERMINED if g is None else g[0] for g in guesses], pa.string()),
-                pa.array([0 if g is None else g[1] for g in guesses], pa.float64()),
-                pa.array([g is None or g[1] < min_margin for g in guesses], pa.bool_()),
-            ]
-            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
+            yield pa.array([smallest(text.as_py()) for text in texts], pa.list_(_SIZE))
 
-    return costly_udf(classify, _VERDICT)(text)
+    return costly_udf(measure, _SIZES)(F.expr("make_valid_utf8(coalesce(row.text, ''))"))
 
 
 def _letters(text: str) -> bytes:
@@ -113,17 +162,12 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
 
 
-def _guess(text: str, compressors: dict) -> tuple[str, float] | None:
-    if not compressors or not any(map(str.isalpha, text)):
-        return None
+def _frames(text: str) -> list[bytes]:
     letters = _letters(text)
     frames = [letters[at : at + _FRAME_BYTES] for at in range(0, len(letters), _FRAME_BYTES)]
     frames[-1] += _PADDING
+    return frames
 
-    def size(compressor) -> int:
-        return sum(map(len, map(compressor.compress, frames))) - _FRAME_OVERHEAD * len(frames)
 
-    sizes = {lang: size(compressor) for lang, compressor in compressors.items()}
-    best, *others = sorted(sizes, key=sizes.get)
-    second = sizes[others[0]] if others else size(_compressor(b""))
-    return best, max(1 - sizes[best] / second, 0)
+def _size(frames: list[bytes], compressor: zstandard.ZstdCompressor) -> int:
+    return sum(map(len, map(compressor.compress, frames))) - _FRAME_OVERHEAD * len(frames)

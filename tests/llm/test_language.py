@@ -1,9 +1,12 @@
 """Language identification on three made-up languages."""
 
 import random
+import re
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+import zstandard
 
 from kerbline.llm.language import drop_unidentified, fit_dictionaries, identify_languages
 from tests.llm.corpora import SYLLABLES, bag, documents, frame, odd_rows, prose
@@ -51,14 +54,49 @@ def test_every_odd_row_gets_a_result(spark, dictionaries):
 
 def test_dictionaries_ignore_order_and_copies(spark, dictionaries):
     rows = training_rows()
-    assert fit_dictionaries(labelled(spark, rows[::-1] + rows[:1] * 50)) == dictionaries
-    assert set(dictionaries) == set(SYLLABLES)
-    with pytest.raises(ValueError, match="languages"):
-        fit_dictionaries(labelled(spark, rows), max_languages=2)
-
-
-def test_one_language_none_and_no_documents(spark, dictionaries):
+    (block,) = dictionaries.blocks()
+    assert list(fit_dictionaries(labelled(spark, rows[::-1] + rows[:1] * 50)).blocks()) == [block]
+    assert [lang for _, lang, _ in block] == list(SYLLABLES)
+
+
+def plain_verdict(text: str, block) -> tuple[str, float]:
+    letters = f" {' '.join(re.findall(r'[a-z\x80-\U0010ffff]+', text.lower()))} ".encode()
+    frames = [letters[at : at + 2048] for at in range(0, len(letters), 2048)]
+    sizes = []
+    for rank, lang, content in block:
+        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=6)
+        compress = zstandard.ZstdCompressor(6, raw, write_content_size=False).compress
+        padded = [*frames[:-1], frames[-1] + b" " * 64]
+        sizes.append((sum(len(compress(frame)) - 9 for frame in padded), rank, lang))
+    best, second, *_ = sorted(sizes)
+    return best[2], 1 - best[0] / second[0]
+
+
+@pytest.mark.parametrize("block_size", [256, 101])
+def test_three_hundred_languages_in_blocks_equal_plain_compression(spark, block_size):
+    rng = random.Random(4)
+    alphabets = {f"l{n}": rng.sample("abcdefghijklmnopqrstuvwxyzæøå", 3) for n in range(300)}
+    texts = {lang: "".join(rng.choices([*own, " "], k=300)) for lang, own in alphabets.items()}
+    fitted = fit_dictionaries(labelled(spark, [(text, lang) for lang, text in texts.items()]))
+    (whole,) = replace(fitted, block_size=300).blocks()
+    rows = [(n, f"{texts[f'l{n}'][50:200].upper()}, 12") for n in range(0, 300, 19)]
+    found = identify_languages(documents(spark, rows), replace(fitted, block_size=block_size))
+    found = sorted(row[:3] for row in found.collect())
+    assert found == [(n, *plain_verdict(text, whole)) for n, text in rows]
+    assert [lang for _, lang, _ in found] == [f"l{n}" for n, _ in rows]
+
+
+def test_a_tie_goes_to_the_more_frequent_language(spark):
+    text = prose(random.Random(5), 100)
+    twins = fit_dictionaries(labelled(spark, [(text, "aa"), (text, "zz"), (text, "zz")]))
+    assert identify_languages(documents(spark, [(1, text)]), twins).collect() == [(1, "zz", 0, True)]
+
+
+def test_one_language_none_and_no_documents(spark, dictionaries, caplog):
     docs = documents(spark, [(1, prose(random.Random(3), 50))])
-    assert not identify_languages(docs, {"aa": dictionaries["aa"]}).first().rejected
-    assert identify_languages(docs, fit_dictionaries(labelled(spark, []))).first()[1] == "und"
+    alone, none = (fit_dictionaries(labelled(spark, rows)) for rows in (training_rows()[:20], []))
+    assert not identify_languages(docs, alone).first().rejected
+    assert identify_languages(docs, none).first()[1:] == ("und", 0, True)
+    assert drop_unidentified(docs, none).count() == 1 and "none is dropped" in caplog.text
     assert identify_languages(documents(spark, []), dictionaries).collect() == []
