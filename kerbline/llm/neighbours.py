@@ -6,7 +6,7 @@ share of its true neighbours.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from kerbline.llm.arrays import groups, offsets_of, run_starts
 from kerbline.llm.frames import by_tile, discard, narrow_side, settle, tiles
 from kerbline.llm.kmeans_tree import KMeansTree, squared_distances
-from kerbline.operators.frames import first_per_key, summarise
+from kerbline.operators.frames import first_per_key, summarise, union
 from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged
 
@@ -38,27 +38,37 @@ class VectorIndex:
     sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, sample_size: int = 2**15, branching: int = 16) -> VectorIndex:
+def build_indexes(
+    vectors: DataFrame, sample_size: int = 2**15, branching: int = 16
+) -> list[VectorIndex]:
     """Index all `vectors` (`vec_id`, `embedding`) under about twice their square root in leaves.
 
-    The tree is fitted on at most `sample_size` of them, chosen by a hash of the id.
+    Vectors of different lengths have no distance, so each length gets an index of its own. Its tree
+    is fitted on at most `sample_size` vectors, chosen by a hash of the id.
 
-    A row takes no part if its id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length isn't the most common one. Of rows with one id, the
-    lowest vector counts. Other columns are ignored, and an empty table gives an empty index.
+    A row takes no part if its id or vector is null, or if the vector is zero or has a null or
+    non-finite component. Of rows with one id, the lowest vector counts. Other columns are ignored,
+    and an empty table gives one empty index.
     """
     if sample_size < 1 or branching < 2:
         raise ValueError("sample_size must be at least 1, and branching at least 2")
     usable = settle(_usable(vectors), least="min(size(vector))", most="max(size(vector))")
-    dimension, n_rows = usable.measures["most"] or 0, usable.count
+    lengths = [(usable.measures["most"] or 0, usable.count)]
     if usable.measures["least"] != usable.measures["most"]:
-        lengths = usable.rows.selectExpr("size(vector) AS length").groupBy("length").count()
-        dimension, n_rows = lengths.orderBy("count", "length", ascending=False).first()
-    rows = usable.rows.where(f"size(vector) = {dimension}")
+        lengths = usable.rows.selectExpr("size(vector) AS length").groupBy("length").count().collect()
+    indexes = [
+        _index(usable.rows.where(f"size(vector) = {length}"), n_rows, sample_size, branching)
+        for length, n_rows in sorted(lengths)
+    ]
+    discard(usable)
+    return indexes
+
+
+def _index(rows: DataFrame, n_rows: int, sample_size: int, branching: int) -> VectorIndex:
     sample = _matrix(_sample(rows, n_rows, sample_size)) if n_rows else np.zeros((1, 0))
     n_leaves = max(min(2 * isqrt(n_rows), len(sample) // 8), 1)
     tree = KMeansTree.fit(sample, n_leaves, branching)
-    shared = vectors.sparkSession.sparkContext.broadcast(vars(tree))
+    shared = rows.sparkSession.sparkContext.broadcast(vars(tree))
 
     def assign(batches):
         for batch in filter(len, batches):
@@ -66,7 +76,6 @@ def build_index(vectors: DataFrame, sample_size: int = 2**15, branching: int = 1
             yield batch.append_column("leaf", pa.array(leaves))
 
     filed = settle(rows.mapInArrow(assign, "vec_id long, vector array<double>, leaf long")).rows
-    discard(usable)
     sizes = np.zeros(len(tree.centres), np.int64)
     for leaf, size in filed.groupBy("leaf").count().collect():
         sizes[leaf] = size
@@ -74,7 +83,7 @@ def build_index(vectors: DataFrame, sample_size: int = 2**15, branching: int = 1
 
 
 def nearest_neighbours(
-    index: VectorIndex,
+    indexes: Sequence[VectorIndex],
     queries: DataFrame,
     k: int = 10,
     recall: float = 0.95,
@@ -89,11 +98,19 @@ def nearest_neighbours(
     force, to learn how many leaf visits reach `recall`. A crowded leaf is searched in tiles of
     about `tile_rows` vectors and as many queries.
 
-    Queries are left out for the same reasons as the rows of `build_index`.
+    A query searches the vectors of its own length, and is left out for the same reasons as the rows
+    of `build_indexes`.
     """
+    settings = k, recall, calibration_queries, tile_rows
+    return union(_search(index, queries, *settings) for index in indexes)
+
+
+def _search(
+    index: VectorIndex, queries: DataFrame, k: int, recall: float, most: int, tile_rows: int
+) -> DataFrame:
     spark, dimension = queries.sparkSession, index.tree.centres.shape[1]
     asked = settle(_usable(queries).where(f"size(vector) = {dimension}"))
-    visits = calibrated_visits(index, asked, k, recall, calibration_queries)
+    visits = calibrated_visits(index, asked, k, recall, most)
     shared = spark.sparkContext.broadcast((vars(index.tree), index.sizes))
 
     def plan(batches):

@@ -12,7 +12,7 @@ from kerbline.llm.collocations import mine_collocations
 from kerbline.llm.contamination import find_leaks
 from kerbline.llm.language import fit_dictionaries, identify_languages
 from kerbline.llm.near_duplicates import near_duplicate_groups
-from kerbline.llm.neighbours import build_index, nearest_neighbours
+from kerbline.llm.neighbours import build_indexes, nearest_neighbours
 from kerbline.llm.packing import pack_documents
 from kerbline.llm.repeats import remove_repeats
 from kerbline.llm.simhash import SimHash, simhash_groups
@@ -75,7 +75,7 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all vectors, of each vector whose id divides by 100."""
     vectors = corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+    return nearest_neighbours(build_indexes(vectors), vectors.where("vec_id % 100 = 0"))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

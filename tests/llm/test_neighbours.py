@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from kerbline.llm.kmeans_tree import KMeansTree
-from kerbline.llm.neighbours import build_index, calibrated_visits, nearest_neighbours
+from kerbline.llm.neighbours import build_indexes, calibrated_visits, nearest_neighbours
 from kerbline.scratch import stage
 from tests.llm.corpora import frame
 
@@ -37,8 +37,8 @@ def test_best_bins_start_at_the_points_own_leaf_and_reach_all():
 def test_calibrated_recall_holds_for_other_queries_with_few_visits(spark):
     points = clustered(4000)
     rows = vectors(spark, list(enumerate(points.tolist())))
-    index = build_index(rows, sample_size=1500)
-    found = nearest_neighbours(index, rows.where("vec_id % 10 = 0"), calibration_queries=60)
+    (index,) = build_indexes(rows, sample_size=1500)
+    found = nearest_neighbours([index], rows.where("vec_id % 10 = 0"), calibration_queries=60)
     pairs = {(row.query_id, row.score, row.vec_id) for row in found.collect()}
     truth = {(q, *near) for q in range(0, 4000, 10) for near in true_neighbours(points, q)}
     assert len(pairs) == len(truth) and len(pairs & truth) >= 0.9 * len(truth)
@@ -52,7 +52,7 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark):
     points[::3] = points[0]
     rows = vectors(spark, list(enumerate(points.tolist())))
     queries = rows.where("vec_id % 50 = 0")
-    found = sorted(nearest_neighbours(build_index(rows), queries, recall=1, tile_rows=16).collect())
+    found = sorted(nearest_neighbours(build_indexes(rows), queries, recall=1, tile_rows=16).collect())
     expected = [
         (query, rank, vec_id, distance)
         for query in range(0, 600, 50)
@@ -65,11 +65,17 @@ def test_unusable_and_repeated_rows(spark):
     unusable = [None, [], [0, 0], [None, 1], [float("nan"), 1], [-float("inf"), 1], [1, 2, 3]]
     usable = [(1, [3, 0]), (2, [0, 4]), (2, [0, 4]), (2, [9, 9])]
     rows = vectors(spark, [*enumerate(unusable, 10), *usable, (None, [1, 1])])
-    found = nearest_neighbours(build_index(rows), rows)
+    found = nearest_neighbours(build_indexes(rows), rows)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
 
 
+def test_vectors_of_a_rare_length_are_searched_among_themselves(spark):
+    rows = vectors(spark, [(1, [1]), (2, [3]), (3, [6]), (4, [1, 1, 1]), (5, [1, 4, 5])])
+    found = nearest_neighbours(build_indexes(rows), rows, k=1).drop("rank").collect()
+    assert sorted(found) == [(1, 2, 2.0), (2, 1, 2.0), (3, 2, 3.0), (4, 5, 5.0), (5, 4, 5.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_to_find(spark, rows):
     table = vectors(spark, rows)
-    assert nearest_neighbours(build_index(table), table).collect() == []
+    assert nearest_neighbours(build_indexes(table), table).collect() == []
