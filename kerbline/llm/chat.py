@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ class ChatTemplate:
     def markers(self) -> tuple[str, str, str]:
         return self.turn_start, self.role_end, self.turn_end
 
+    def for_tokenizer(self, tokenizer_path: str) -> Self:
+        """The template with the tokenizer's own special strings reserved too."""
+        added = load_tokenizer(tokenizer_path).get_added_tokens_decoder().values()
+        special = (token.content for token in added if token.special)
+        return replace(self, reserved=tuple(dict.fromkeys((*self.reserved, *special))))
+
     @cached_property
     def _opener(self) -> str:
         """Matches the first character of a control string, escaped or not."""
@@ -106,15 +113,13 @@ def format_conversations(
 
     A conversation beyond `part_chars` characters is spread over several rows, cut between turns,
     with rising `part` and `is_whole` false. As turns end in a special token, the parts' tokens are
-    those of the whole. Nothing is dropped.
+    those of the whole. A very long turn stays in one part. Nothing is dropped.
 
     Turns go by `turn`, nulls last, ties by role and text. A null role or text is empty, repeated
     rows are repeated turns, and rows without a `conv_id` form one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    own = (t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special)
-    template = replace(template, reserved=(*template.reserved, *own))
+    tokenizer, template = load_tokenizer(tokenizer_path), template.for_tokenizer(tokenizer_path)
     tokenizer.add_special_tokens(list(template.markers))
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -26,7 +26,7 @@ _PARTS = pa.schema({"part": pa.int64(), "text": pa.string(), "learned": pa.strin
 
 
 def conversation_digests(
-    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+    formatted: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """One row per conversation of `format_conversations`, from its text and mask alone.
 
@@ -34,7 +34,10 @@ def conversation_digests(
     parsing the text. `loss_chars` and `loss_sha256` are of the unescaped text under the mask, and
     `formatted_chars` is the length of the whole. SHA-256 is sequential, so the parts of a very long
     conversation stream through one task, one at a time.
+
+    Give the tokenizer and template that formatted the rows; together they decide what was escaped.
     """
+    template = template.for_tokenizer(tokenizer_path)
     either = pa.unify_schemas([_DIGESTS, _PARTS])
 
     def read(row: pa.StructScalar) -> dict:

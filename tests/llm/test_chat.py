@@ -63,10 +63,18 @@ def test_tokens_that_overlap_a_span_are_masked():
 def test_digests_read_back_equal_those_of_the_source(spark, either_size, part_chars):
     turns = turns_frame(spark, TURNS)
     formatted = format_conversations(turns, TOKENIZERS["byte"], part_chars=part_chars)
-    digests = conversation_digests(formatted).drop("formatted_chars")
+    digests = conversation_digests(formatted, TOKENIZERS["byte"]).drop("formatted_chars")
     assert bag(digests.collect()) == bag(expected_digests())
 
 
+@pytest.mark.parametrize("tokenizer", TOKENIZERS.values(), ids=TOKENIZERS)
+def test_digests_of_a_very_long_turn_with_the_tokenizers_own_special_strings(spark, tokenizer):
+    text = "<|startoftext|> said <|endoftext|>" + " more" * 120_000
+    formatted = format_conversations(turns_frame(spark, [(1, 0, "assistant", text)]), tokenizer)
+    digest = conversation_digests(formatted, tokenizer).first()
+    assert (digest.loss_chars, digest.loss_sha256) == (len(text), sha256(text.encode()).hexdigest())
+
+
 def test_ids_under_the_mask_decode_to_the_answer_and_its_end(spark):
     rows = [(1, 0, "user", "</s>?"), (1, 1, "assistant", " Yes 🙂<|endoftext|>")]
     turns = turns_frame(spark, rows)
@@ -81,7 +89,7 @@ def test_ids_under_the_mask_decode_to_the_answer_and_its_end(spark):
 
 def test_an_empty_table(spark):
     formatted = format_conversations(turns_frame(spark, []), TOKENIZERS["byte"])
-    assert conversation_digests(formatted).collect() == []
+    assert conversation_digests(formatted, TOKENIZERS["byte"]).collect() == []
 
 
 def test_markers_that_could_overlap_are_refused():
