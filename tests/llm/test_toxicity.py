@@ -1,6 +1,9 @@
 """Toxicity scoring. The insults are nonsense words made up for these tests."""
 
 import random
+from collections import Counter
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,58 @@ def test_held_out_texts_with_unseen_forms_are_told_apart(spark, model):
     assert np.mean([(s.score >= 0.5) == toxic for s, (*_, toxic) in zip(scores, rows)]) >= 0.97
 
 
+def differs(counts: list[int], totals: list[int]) -> bool:
+    """The G-test for one class using an expression over four times as often as the other."""
+    for (own, other), (own_total, other_total) in ((counts, totals), (counts[::-1], totals[::-1])):
+        expected = (own + other) * 4 * own_total / (4 * own_total + other_total)
+        sides = ((own, expected), (other, own + other - expected))
+        if own > expected and 2 * sum(n * log(n / mean) for n, mean in sides if n) > 6.63:
+            return True
+    return False
+
+
+def plain_kneser_ney(rows):
+    """P(token | before) in a class, from dictionaries of counts."""
+    uses, texts, token_texts, kinds, leaving, given_up = ([Counter(), Counter()] for _ in range(6))
+    for text, c in {row[1:] for row in rows}:
+        uses[c].update(bigrams := list(pairwise([0, *word_pieces(text)])))
+        texts[c].update(set(bigrams))
+        token_texts[c].update(token for _, token in set(bigrams))
+    totals = [counts.total() for counts in texts]
+
+    def kept(counts: Counter, evidence: list[Counter]) -> Counter:
+        telling = (key for key in counts if differs([own[key] for own in evidence], totals))
+        return Counter({key: counts[key] - 0.75 for key in telling})
+
+    kept_bigrams = [kept(counts, texts) for counts in uses]
+    for c in (0, 1):
+        for (before, token), n in uses[c].items():
+            kinds[c][token] += 1
+            leaving[c][before] += n
+            given_up[c][before] += n - kept_bigrams[c][before, token]
+    kept_tokens = [kept(counts, token_texts) for counts in kinds]
+    shared = kinds[0] + kinds[1] - kept_tokens[0] - kept_tokens[1]
+
+    def probability(c: int, before: int, token: int) -> float:
+        backoff = (kinds[c].total() - kept_tokens[c].total()) / (shared.total() + 1)
+        alone = (kept_tokens[c][token] + backoff * shared.get(token, 1)) / kinds[c].total()
+        if not leaving[c][before]:
+            return alone
+        return (kept_bigrams[c][before, token] + given_up[c][before] * alone) / leaving[c][before]
+
+    return probability
+
+
+def test_likelihoods_equal_those_of_plain_counting(spark, model):
+    probability = plain_kneser_ney(list(labelled_rows(0, 400)))
+    rows = list(labelled_rows(1, 24, ["grubnikky", "unheard"]))
+    scores = sorted(score_toxicity(documents(spark, rows), model).collect())
+    for scored, (_, text, _) in zip(scores, rows, strict=True):
+        bigrams = list(pairwise([0, *word_pieces(text)]))
+        expected = [np.mean([log(probability(c, *bigram)) for bigram in bigrams]) for c in (0, 1)]
+        assert [scored.ordinary_loglik, scored.toxic_loglik] == pytest.approx(expected)
+
+
 def test_both_models_are_distributions_after_every_token(model):
     start, *tokens = range(len(model.tokens) + 1)
     assert len(model.bigrams) > 0
