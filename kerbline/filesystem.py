@@ -16,6 +16,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.isDirectory(self._path(path))
+
     def uri(self, path: str) -> str:
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 

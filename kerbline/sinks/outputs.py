@@ -1,7 +1,7 @@
 """Write-once outputs.
 
-Every output is written to a hidden folder and then renamed into place, so readers see all of it
-or nothing. A rerun keeps what is in place and writes the rest. Nothing is ever overwritten.
+Every output is written to a hidden folder and then committed (see `commits`), so readers see all of
+it or nothing. A rerun keeps what is in place and writes the rest. Nothing is ever overwritten.
 """
 
 import json
@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.filesystem import FileSystem, OwnFolder
+from kerbline.commits import Draft, is_committed, parent_of, resolved
+from kerbline.filesystem import FileSystem
 from kerbline.functions.sql import Sql
 from kerbline.operators.frames import union
 from kerbline.scratch import observed, shared_folder
@@ -25,23 +26,19 @@ _FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file
 Writer = Callable[[str], dict | None]
 
 
-def publish(spark: SparkSession, path: str, write: Writer) -> dict:
-    """Let `write` fill a new folder and move that to `path`, unless `path` is there already.
+def publish(spark: SparkSession, path: str, write: Writer, by_manifest: bool = False) -> dict:
+    """Let `write` fill a new folder and commit that as `path`, unless `path` is there already.
 
     The figures that `write` returns are saved with the output, and returned on reruns too.
     """
-    staging = OwnFolder(spark, posixpath.dirname(path.rstrip("/")) or ".", "_staging")
-    if staging.exists(path):
+    if is_committed(spark, path, by_manifest):
         log.info("Keeping %s, which an earlier run finished", path)
         return read_report(spark, path)
-    try:
-        report = write(staging.path) or {}
+    with Draft(spark, parent_of(path), by_manifest) as draft:
+        report = write(f"{draft.path}/data") or {}
         if report:
-            staging.write_text(f"{staging.path}/{REPORT_FILE}", json.dumps(report, indent=2))
-        staging.rename(staging.path, path)
-    except Exception:
-        staging.discard()
-        raise
+            draft.write_text(f"{draft.path}/data/{REPORT_FILE}", json.dumps(report, indent=2))
+        draft.commit("data", posixpath.basename(path.rstrip("/")))
     log.info("Wrote %s %s", path, report or "")
     return report
 
@@ -49,10 +46,16 @@ def publish(spark: SparkSession, path: str, write: Writer) -> dict:
 def read_report(spark: SparkSession, path: str) -> dict:
     """The figures saved with a published output."""
     files = FileSystem(spark, path)
-    report = f"{path}/{REPORT_FILE}"
+    report = f"{resolved(spark, path)}/{REPORT_FILE}"
     return json.loads(files.read_text(report)) if files.exists(report) else {}
 
 
+def input_stamp(inputs: Sequence[DataFrame]) -> str | None:
+    """A text that changes whenever a file of these tables is added, removed or rewritten."""
+    files = union(table.selectExpr(f"{_FILE_STAMP} AS stamp") for table in inputs).distinct()
+    return files.selectExpr("hex(bit_xor(stamp))").first()[0]
+
+
 def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """`out_dir`, or else a new folder in the shared checkpoint folder."""
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
@@ -72,21 +75,21 @@ class Output:
             self._claim(job, inputs, parameters)
 
     def _claim(self, job: str, inputs: Sequence[DataFrame], parameters: dict) -> None:
-        files = union(table.selectExpr(f"{_FILE_STAMP} AS stamp") for table in inputs).distinct()
         run = {
             "job": job,
             "parameters": json.loads(json.dumps(parameters, default=str)),
-            "input_files": files.selectExpr("hex(bit_xor(stamp))").first()[0],
+            "input_files": input_stamp(inputs),
         }
         owner = self.publish("_run", lambda _: run)
         if owner != run:
             raise FileExistsError(f"Use a new folder; {self.folder} belongs to the run {owner}")
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        """Where the files of an output lie once it is published."""
+        return resolved(self.spark, f"{self.folder}/{name}")
 
     def publish(self, name: str, write: Writer) -> dict:
-        return publish(self.spark, self.path(name), write)
+        return publish(self.spark, f"{self.folder}/{name}", write)
 
     def table(self, name: str, rows: DataFrame, /, **report: Sql) -> DataFrame:
         """Publish the rows as a Parquet table, with a report of aggregates; return the table."""

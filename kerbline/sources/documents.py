@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.commits import resolved
 from kerbline.functions.json_text import parse_json_object
 from kerbline.operations import ID_KEY, NO, OPERATIONS, YES, Operation, checked_id_key
 from kerbline.operators.frames import union, with_computed
@@ -35,7 +36,7 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     The id has the form of a UUID and follows from the file's path and the text, so it is the same
     every time the folder is read.
     """
-    digest = "md5(concat(_metadata.file_path, value))"
+    folder, digest = resolved(spark, folder), "md5(concat(_metadata.file_path, value))"
     as_uuid = f"regexp_replace({digest}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.*)', '$1-$2-$3-$4-$5')"
     kinds = (
         spark.read.text(folder, whole, pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.commits import resolved
 from kerbline.schemas import CATALOGUE_ENTRY, TABLES, table_ddl
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; fields that the files lack are null."""
-    return spark.read.schema(table_ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    path = resolved(spark, f"{data_dir}/{name}.parquet")
+    return spark.read.schema(table_ddl(TABLES[name])).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
