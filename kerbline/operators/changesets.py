@@ -174,7 +174,7 @@ def empty_documents(
 
 
 def documents_per_type(
-    edits: DataFrame, operation: Operation, catalogue_version: str, size: int
+    edits: DataFrame, operation: Operation, catalogue_version: str, size: int, id_key: str = ID_KEY
 ) -> DataFrame:
     """`documents` for a table with one edit per object: a set per type, in object order."""
     entries = edits.selectExpr(
@@ -184,4 +184,4 @@ def documents_per_type(
         f"{literal(operation.name)} AS operation",
         f"{literal(catalogue_version)} AS datakatalogversjon",
     )
-    return documents(number_entries(entries), [operation], size)
+    return documents(number_entries(entries), [operation], size, id_key)

@@ -192,6 +192,7 @@ def changeset_documents(
     document_size: int = 100,
     catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
     file_per_document: bool = False,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Serialise all sets but updates into documents for one catalogue version, and return them.
 
@@ -206,13 +207,14 @@ def changeset_documents(
         document_size=document_size,
         catalogue_version=catalogue_version,
         file_per_document=file_per_document,
+        id_key=id_key,
     )
     sets = all_sets.selectExpr("*", f"{literal(catalogue_version)} AS datakatalogversjon")
     numbered = changesets.number_entries(
         changesets.accepted_entries(sets, entries, operations),
         has_large_group(entries, ["changeset_id"]),
     )
-    filled = changesets.documents(numbered, operations, document_size)
+    filled = changesets.documents(numbered, operations, document_size, id_key)
     empty = changesets.empty_documents(sets, entries, operations)
     return publish_documents(output, filled.union(empty), file_per_document)
 

@@ -8,7 +8,7 @@ from kerbline.functions.lists import all_related, first_match
 from kerbline.functions.sql import literal, matches
 from kerbline.functions.wkt import parse_line, parse_point
 from kerbline.object_types import AREA_ATTRIBUTE
-from kerbline.operations import CLOSE, PARTIAL_UPDATE, yes_or_no
+from kerbline.operations import CLOSE, ID_KEY, PARTIAL_UPDATE, yes_or_no
 from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION, attributes
 from kerbline.operators.changesets import DEFAULT_DOCUMENT_SIZE, documents_per_type
 from kerbline.operators.frames import summarise, with_computed
@@ -34,6 +34,7 @@ def orphan_close_changesets(
     *,
     catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
     document_size: int = DEFAULT_DOCUMENT_SIZE,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Close the open objects whose parents have all ended.
 
@@ -41,9 +42,8 @@ def orphan_close_changesets(
     if it has children. A parent that isn't stored keeps it open.
     """
     objects = read_table(spark, data_dir, "road_objects")
-    output = Output(
-        out_dir, "orphan_close_changesets", [objects], version=catalogue_version, size=document_size
-    )
+    form = {"catalogue_version": catalogue_version, "size": document_size, "id_key": id_key}
+    output = Output(out_dir, "orphan_close_changesets", [objects], **form)
     candidates = current_rows(
         objects,
         where=f"metadata.versjon IS NOT NULL AND {IS_OPEN}",
@@ -61,7 +61,7 @@ def orphan_close_changesets(
         lukkedato="IF(count(end_day) = count(*), string(max(greatest(start_day, end_day))), NULL)",
     )
     orphans = output.table("entries", closings.where("lukkedato IS NOT NULL"))
-    publish_documents(output, documents_per_type(orphans, CLOSE, catalogue_version, document_size))
+    publish_documents(output, documents_per_type(orphans, CLOSE, **form))
     cascades = f"{yes_or_no('kaskade')} AS {CLOSE.cascade_key}"
     return orphans.selectExpr(*identity, "lukkedato", cascades)
 
@@ -74,21 +74,16 @@ def outline_polygon_updates(
     ring_threshold: float = DEFAULT_RING_THRESHOLD,
     catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
     document_size: int = DEFAULT_DOCUMENT_SIZE,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Turn outlines stored as lines into polygons, for open objects whose type has an area.
 
     The documents are partial updates that set the type's area attribute. Outlines that don't
     make a polygon go to `not_converted` with the reason.
     """
-    objects, catalogue = read_tables(spark, data_dir, "road_objects", "catalogue_types")
-    output = Output(
-        out_dir,
-        "outline_polygon_updates",
-        [objects, catalogue],
-        ring_threshold=ring_threshold,
-        version=catalogue_version,
-        size=document_size,
-    )
+    objects, catalogue = tables = read_tables(spark, data_dir, "road_objects", "catalogue_types")
+    form = {"catalogue_version": catalogue_version, "size": document_size, "id_key": id_key}
+    output = Output(out_dir, "outline_polygon_updates", tables, threshold=ring_threshold, **form)
     named = f"filter(egenskapstyper, a -> a.navn = {literal(AREA_ATTRIBUTE)})"
     areas = catalogue.selectExpr("type_id", f"array_min({named}.id) AS area_id")
     outlines = current_rows(
@@ -110,8 +105,7 @@ def outline_polygon_updates(
         "string(NULL) AS stedfesting",
         "to_json(array(struct(attribute_id AS typeId, array(polygon_wkt) AS verdi))) AS egenskaper",
     )
-    documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
-    publish_documents(output, documents)
+    publish_documents(output, documents_per_type(edits, PARTIAL_UPDATE, **form))
     return polygons
 
 
@@ -122,6 +116,7 @@ def attribute_repair_updates(
     *,
     catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
     document_size: int = DEFAULT_DOCUMENT_SIZE,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Respell open objects' values that miss the catalogue only by case, spaces or notation.
 
@@ -129,9 +124,8 @@ def attribute_repair_updates(
     dot, and DD.MM.YYYY becomes YYYY-MM-DD. Each object gets one partial update with its repairs.
     """
     objects, catalogue = tables = read_tables(spark, data_dir, "road_objects", "catalogue_types")
-    output = Output(
-        out_dir, "attribute_repair_updates", tables, version=catalogue_version, size=document_size
-    )
+    form = {"catalogue_version": catalogue_version, "size": document_size, "id_key": id_key}
+    output = Output(out_dir, "attribute_repair_updates", tables, **form)
     numbered = f"metadata.versjon IS NOT NULL AND {IS_OPEN}"
     current = current_rows(objects, numbered, ids="egenskaper.id", texts="egenskaper.verdi")
     identity = ["object_id", "attribute_id", "type_id", "versjon"]
@@ -157,8 +151,7 @@ def attribute_repair_updates(
     edits = summarise(
         repairs, ["object_id", "type_id", "versjon"], egenskaper=f"to_json({new_values})"
     ).selectExpr("*", "string(NULL) AS stedfesting")
-    documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
-    publish_documents(output, documents)
+    publish_documents(output, documents_per_type(edits, PARTIAL_UPDATE, **form))
     return repairs
 
 
@@ -170,6 +163,7 @@ def relocation_updates(
     radius_m: float = 50.0,
     catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
     document_size: int = DEFAULT_DOCUMENT_SIZE,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Give each stranded point object a position on the nearest drivable link sequence.
 
@@ -177,8 +171,8 @@ def relocation_updates(
     to `out_of_reach`, and are returned without a segment.
     """
     objects, segments = tables = read_tables(spark, data_dir, "road_objects", "road_segments")
-    settings = {"radius_m": radius_m, "version": catalogue_version, "size": document_size}
-    output = Output(out_dir, "relocation_updates", tables, **settings)
+    form = {"catalogue_version": catalogue_version, "size": document_size, "id_key": id_key}
+    output = Output(out_dir, "relocation_updates", tables, radius_m=radius_m, **form)
     identity = ["object_id", "type_id", "versjon"]
     shapes = current_rows(objects, "geometri.wkt RLIKE '(?i)POINT'", wkt="geometri.wkt")
     lost = shapes.join(stranded_objects(spark, data_dir), identity)
@@ -204,6 +198,5 @@ def relocation_updates(
     edits = moves.where("segment_id IS NOT NULL").selectExpr(
         *identity, f"to_json(struct(array({spot}) AS punkt)) stedfesting", "string(NULL) egenskaper"
     )
-    documents = documents_per_type(edits, PARTIAL_UPDATE, catalogue_version, document_size)
-    publish_documents(output, documents)
+    publish_documents(output, documents_per_type(edits, PARTIAL_UPDATE, **form))
     return moves

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.dates import utc_month
 from kerbline.functions.json_text import parse_json_exactly
 from kerbline.functions.sql import literal
-from kerbline.operations import ID_KEY, LIFECYCLE, UPDATES, operation_key, yes_or_no
+from kerbline.operations import ID_KEY, LIFECYCLE, UPDATES, checked_id_key, operation_key, yes_or_no
 from kerbline.operators.catalogue import DEFAULT_CATALOGUE_VERSION
 from kerbline.operators.changesets import DEFAULT_DOCUMENT_SIZE, documents_of_texts, number_entries
 from kerbline.operators.frames import first_per_key, summarise, with_computed
@@ -100,7 +100,7 @@ def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sent_edits(submissions: DataFrame) -> DataFrame:
+def _sent_edits(submissions: DataFrame, id_key: str) -> DataFrame:
     """Each entry that was sent for real, as its JSON text and with its object and version."""
     editing = (*LIFECYCLE, *UPDATES)
     schema = ", ".join(f"{op.key}: struct<vegobjekter: array<string>>" for op in editing)
@@ -112,9 +112,9 @@ def _sent_edits(submissions: DataFrame) -> DataFrame:
         .selectExpr(*origin, f"inline(array({', '.join(lists)}))")
         .selectExpr("* EXCEPT (texts)", "posexplode(texts) AS (pos, entry)")
     )
-    target = f"from_json(entry, '{ID_KEY} long, versjon long, typeId long')"
+    target = f"from_json(entry, '`{checked_id_key(id_key)}` long, versjon long, typeId long')"
     named = with_computed(entries, "edit", target).selectExpr(
-        *entries.columns, f"edit.{ID_KEY} AS object_id", "edit.versjon", "edit.typeId AS type_id"
+        *entries.columns, f"edit.`{id_key}` AS object_id", "edit.versjon", "edit.typeId AS type_id"
     )
     return named.where("object_id IS NOT NULL AND versjon IS NOT NULL")
 
@@ -126,19 +126,20 @@ def resubmission_changesets(
     *,
     catalogue_version: str = DEFAULT_CATALOGUE_VERSION,
     document_size: int = DEFAULT_DOCUMENT_SIZE,
+    id_key: str = ID_KEY,
 ) -> DataFrame:
     """Gather the edits that were sent but neither started nor replaced by a later submission.
 
     Those that the registry rejected go to `review` with its reason. The others are saved unchanged
     as new documents, and the table `sets` says which environment each set is for. An object's
-    versions go to different sets, so that none names an object twice.
+    versions go to different sets, so that none names an object twice. `id_key` is the key under
+    which the sent entries, and so the new ones, name their object.
     """
     tables = read_tables(spark, data_dir, "submissions", "submit_responses")
     submissions, responses = tables
-    output = Output(
-        out_dir, "resubmission_changesets", tables, version=catalogue_version, size=document_size
-    )
-    edits, target = stage(_sent_edits(submissions)).rows, ["environment", "object_id"]
+    form = {"version": catalogue_version, "size": document_size, "id_key": id_key}
+    output = Output(out_dir, "resubmission_changesets", tables, **form)
+    edits, target = stage(_sent_edits(submissions, id_key)).rows, ["environment", "object_id"]
     last = summarise(edits, target, request_id="max(struct(submitted_at, request_id)).request_id")
     started = last_answers(responses, ["register", "start"]).where(
         f"{succeeded('register')} AND {succeeded('start')}"
