@@ -18,6 +18,10 @@ _FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)"
 _NEXT_FRACTION = (
     rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_FRACTION})(?=\s*+(?:[,\]}}]|\z))'
 )
+# Everything up to the inside of the next string value that begins as another kind of value does.
+_NEXT_LOOKALIKE = (
+    rf'\G((?:[^"]++|{_STRING}(?=\s*+:)|(?!"[{{\[\\\dtf-]){_STRING})*+")((?:[^"\\]++|\\.)*+")'
+)
 
 
 def parse_json(text: Sql, schema: str) -> Sql:
@@ -68,14 +72,26 @@ def mark_fractions(text: Sql) -> Sql:
     return f"""regexp_replace({text}, {literal(_NEXT_FRACTION)}, {literal(f'$1"#{_MARK}$2"')})"""
 
 
-def is_marked(value: Sql) -> Sql:
-    """Whether a value read as text after `mark_fractions` was itself a fractional number."""
-    return f"startswith({value}, '#{_MARK}')"
+def mark_kinds(text: Sql) -> Sql:
+    """`mark_fractions`, and mark the strings that could pass for another kind once read as text."""
+    marked = f"regexp_replace({text}, {literal(_NEXT_LOOKALIKE)}, {literal(f'$1~{_MARK}$2')})"
+    return mark_fractions(marked)
+
+
+def kind_of(value: Sql) -> Sql:
+    """The JSON kind of a value read as text after `mark_kinds`; fractions are 'float'."""
+    first = f"left({value}, 1)"
+    return f"""CASE WHEN {value} IS NULL THEN 'null'
+        WHEN startswith({value}, '#{_MARK}') THEN 'float'
+        WHEN {first} = '-' OR {first} BETWEEN '0' AND '9' THEN 'integer'
+        ELSE decode({first}, '{{', 'object', '[', 'list', 't', 'boolean', 'f', 'boolean', 'string')
+        END"""
 
 
 def unmarked(value: Sql) -> Sql:
-    """A value read as text after `mark_fractions`, with its numbers as they were spelt."""
-    restored = f"""regexp_replace({value}, '"?#{_MARK}([^"]*)"?', {literal("$1")})"""
+    """A value read as text after marking, with its strings and numbers as they were spelt."""
+    strings = f"replace({value}, '~{_MARK}')"
+    restored = f"""regexp_replace({strings}, '"?#{_MARK}([^"]*)"?', {literal("$1")})"""
     return f"IF(contains({value}, '{_MARK}'), {restored}, {value})"
 
 

@@ -74,7 +74,11 @@ def missing_pages(responses: DataFrame) -> DataFrame:
 
 def walk_chains(responses: DataFrame, split: bool | None = None) -> DataFrame:
     """Follow each download's links from its first request; say what it keeps and why it stops."""
-    visited = _visited_pages(responses, split)
+    return chain_outcomes(visited_pages(responses, split))
+
+
+def chain_outcomes(visited: DataFrame) -> DataFrame:
+    """What each download keeps of its `visited_pages`, and why it stops."""
     arrivals = visited.where("link IS NOT NULL").selectExpr(
         *DOWNLOAD, "link AS request_url", "true AS arrival"
     )
@@ -101,11 +105,12 @@ def walk_chains(responses: DataFrame, split: bool | None = None) -> DataFrame:
     )
 
 
-def _visited_pages(responses: DataFrame, split: bool | None) -> DataFrame:
+def visited_pages(responses: DataFrame, split: bool | None) -> DataFrame:
     """The pages on each chain with the `link` followed from them, after a row for the start.
 
     Pages are nearly always logged in link order, and one scan accepts a chain for as long as that
     holds, however long it is. Only from the first irregular link on is the chain searched for.
+    So a chain's order is by `depth`, the steps of this search (null first), and then by `page_id`.
     """
     steps = _pages(responses).selectExpr(
         *REQUEST,
@@ -133,5 +138,5 @@ def _visited_pages(responses: DataFrame, split: bool | None) -> DataFrame:
     links = others.where("link IS NOT NULL").selectExpr(
         f"{node('request_url')} AS src", f"{node('link')} AS dst"
     )
-    reached = breadth_first(links, seeds).select("node.*")
-    return union([leading, others.join(reached, REQUEST, "left_semi")])
+    reached = breadth_first(links, seeds).select("node.*", "depth")
+    return union([leading, others.join(reached, REQUEST)])

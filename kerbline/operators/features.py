@@ -221,16 +221,3 @@ def cell_columns(groups: ColumnGroups) -> list[str]:
     """The columns of `feature_cells` in the order of the header."""
     first, last = ([c.header for c in part] for part in (BASE_COLUMNS, _trailing_columns(groups)))
     return [*first, *CELL_LISTS, *last]
-
-
-def spread_cells(header: list[str], n_relations: int, groups: ColumnGroups) -> list[Sql]:
-    """The value for each header of one type, from the columns of `feature_cells`."""
-    first = [identifier(column.header) for column in BASE_COLUMNS]
-    last = [identifier(column.header) for column in _trailing_columns(groups)]
-    n_attributes = len(header) - len(first) - len(last) - n_relations
-    return [
-        *first,
-        *(f"attributes[{place}]" for place in range(n_attributes)),
-        *(f"relations[{place}]" for place in range(n_relations)),
-        *last,
-    ]

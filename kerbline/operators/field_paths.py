@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.json_text import is_marked, unmarked
+from kerbline.functions.json_text import kind_of, unmarked
 from kerbline.functions.sql import Sql
 from kerbline.operators.frames import summarise, with_computed
 from kerbline.operators.skew import lookup
@@ -13,12 +13,15 @@ _LEVELS_PER_PASS = 4
 _UNFINISHED = "exists(shape, f -> f.rest IS NOT NULL)"
 
 
+def _members(text: Sql) -> Sql:
+    """An object's members as text. Unlike a variant, this takes a repeated key."""
+    return f"from_json({text}, 'map<string, string>')"
+
+
 def _field(path: Sql, value: Sql) -> Sql:
     """A JSON value at a path: whether it isn't null, and its members if it is an object."""
-    return (
-        f"named_struct('path', {path}, 'filled', NOT is_variant_null({value}),"
-        f" 'members', try_cast({value} AS MAP<STRING, VARIANT>))"
-    )
+    members = f"IF(startswith({value}, '{{'), {_members(value)}, NULL)"
+    return f"named_struct('path', {path}, 'filled', {value} IS NOT NULL, 'members', {members})"
 
 
 def _shape_of(fields: Sql) -> Sql:
@@ -34,7 +37,7 @@ def _counted_shapes(elements: DataFrame) -> DataFrame:
     """type_id, `shape` (the list of paths) and the number `n` of elements that have that shape."""
     root = _field("string(NULL)", "element")
     pending = elements.selectExpr("type_id", "1L AS n", f"array({root}) AS fields")
-    reopened = "struct(f.path, f.filled, from_json(f.rest, 'map<string, variant>') AS members)"
+    reopened = f"struct(f.path, f.filled, {_members('f.rest')} AS members)"
     passes = []
     while not passes or passes[-1].measures["unfinished"]:
         shaped = with_computed(pending, "shape", _shape_of("fields"))
@@ -48,7 +51,7 @@ def _counted_shapes(elements: DataFrame) -> DataFrame:
 
 
 def field_paths(elements: DataFrame) -> DataFrame:
-    """Per type_id and dotted path in the variant column `element`, how many have and fill it.
+    """Per type_id and dotted path in `element` (see `field_values`), how many have and fill it.
 
     Elements of the same shape are counted together before the shuffle, which therefore carries
     a few shapes and not the elements. Objects may nest to any depth.
@@ -70,29 +73,28 @@ def field_paths(elements: DataFrame) -> DataFrame:
 
 
 def field_values(elements: DataFrame) -> DataFrame:
-    """Replace `element`, JSON text after `mark_fractions`, by `fields`: paths, values and kinds.
+    """Replace `element`, a value read as text after `mark_kinds`, by `fields`, as they are written.
 
-    Objects are opened to any depth. Lists, scalars and nulls end a path, and are given as text.
-    Elements that are no objects have no fields.
+    Each has its `path`, `value` and `kind`, and says whether it is `nested` in another object.
+    Objects are opened to any depth. Lists, scalars and nulls end a path, and are given as text. Of
+    fields with one path, the first stands. Elements that are no objects give no row.
     """
-    # Read as text, a value keeps its spelling; read as a variant, it tells its kind.
-    kind = f"""IF({is_marked("m.value")}, 'float', decode(left(nvl(to_json(v), 'null'), 1),
-        '"', 'string', '{{', 'object', '[', 'list', 't', 'boolean', 'f', 'boolean', 'n', 'null',
-        'integer'))"""
-    members = f"""coalesce(zip_with(
-        map_entries(from_json(f.value, 'map<string, string>')),
-        map_values(from_json(f.value, 'map<string, variant>')),
-        (m, v) -> struct(concat_ws('.', f.path, m.key) AS path, m.value, {kind} AS kind)
-    ), array())"""
+    member = f"""struct(concat_ws('.', f.path, m.key) AS path, m.value,
+        {kind_of("m.value")} AS kind, f.path IS NOT NULL AS nested)"""
+    members = f"transform(map_entries({_members('f.value')}), m -> {member})"
     fields = "fields"
     for _ in range(_LEVELS_PER_PASS):
         fields = f"flatten(transform({fields}, f -> IF(f.kind = 'object', {members}, array(f))))"
-    root = "array(struct(string(NULL) AS path, element AS value, 'object' AS kind)) AS fields"
-    pending, passes = elements.selectExpr("* EXCEPT (element)", root), []
-    unfinished = "exists(fields, f -> f.kind = 'object')"
+    root = "array(struct(string(NULL) path, element value, 'object' kind, false nested)) AS fields"
+    objects = elements.where("startswith(element, '{')")
+    pending, passes = objects.selectExpr("* EXCEPT (element)", root), []
+    unfinished = "array_contains(fields.kind, 'object')"
     while not passes or passes[-1].measures["unfinished"]:
         opened = pending.selectExpr("* EXCEPT (fields)", f"{fields} AS fields")
         passes.append(stage(opened, unfinished=f"count_if({unfinished})"))
         pending = passes[-1].rows.where(unfinished)
-    spelt = f"transform(fields, f -> struct(f.path, {unmarked('f.value')} value, f.kind)) fields"
-    return read_together(passes).where(f"NOT {unfinished}").selectExpr("* EXCEPT (fields)", spelt)
+    firsts = "filter(fields, (f, i) -> array_position(fields.path, f.path) = i + 1)"
+    once = f"IF(size(array_distinct(fields.path)) = size(fields), fields, {firsts})"
+    spelt = f"transform({once}, f -> struct(f.path, {unmarked('f.value')} value, f.kind, f.nested))"
+    finished = read_together(passes).where(f"NOT {unfinished}")
+    return finished.selectExpr("* EXCEPT (fields)", f"{spelt} AS fields")

@@ -1,17 +1,33 @@
 """What the landed pages hold, and whether the downloads are sound and complete."""
 
+import re
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.sql import Sql
+from kerbline.functions.lists import first_match
+from kerbline.functions.roads import is_drivable
+from kerbline.functions.sql import Sql, literal, literals
 from kerbline.operators import downloads
-from kerbline.operators.field_paths import field_paths
-from kerbline.operators.frames import union
+from kerbline.operators.downloads import DOWNLOAD
+from kerbline.operators.field_paths import field_paths, field_values
+from kerbline.operators.frames import first_per_key, summarise, union
 from kerbline.operators.ordered import split_hint
-from kerbline.operators.skew import has_large_group
+from kerbline.operators.skew import has_large_group, lookup
 from kerbline.schemas import OBJECT
 from kerbline.scratch import stage
+from kerbline.sinks.formats import TEXT_FORMATS, resolve_format
 from kerbline.sinks.outputs import Output
-from kerbline.sources.pages import FAULT, elements, pages, parse_responses, read_responses
+from kerbline.sinks.table_files import write_table_files
+from kerbline.sources.pages import (
+    FAULT,
+    elements,
+    pages,
+    parse_responses,
+    read_responses,
+    with_kinds_marked,
+)
+from kerbline.sources.table_files import read_table_files, with_headers
 from kerbline.sources.tables import read_table
 
 
@@ -106,6 +122,103 @@ def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_field_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dotted field path that each type's objects have, to find what the schemas miss."""
-    landed = pages(read_table(spark, data_dir, "object_pages"), "variant")
+    landed = pages(with_kinds_marked(read_table(spark, data_dir, "object_pages")), "string")
     filled = landed.where("returnert > 0")
     return field_paths(filled.selectExpr("type_id", "explode(elements) AS element"))
+
+
+def download_files_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sources: tuple[str, ...] = ("objects", "segments"),
+    download_ids: tuple[int, ...] = (),
+    file_name: str = "{source}_{download_id}",
+    file_format: str = "csv",
+) -> DataFrame:
+    """Deliver each landed download, by default all, as one file of any length and width.
+
+    The folder `files` gets a csv or txt file per download, named by the pattern `file_name`. It has
+    the records of the pages that following the links keeps, in that order, without the segments
+    that aren't drivable. Columns are dotted paths in the order in which they first appear, a
+    record's own before its nested ones. `incomplete` lists the downloads that keep no page or stop
+    at a missing one.
+
+    Returns each row as read back: its file's header, its id and geometry, and its filled cells.
+    """
+    if (extension := resolve_format(file_format)) not in TEXT_FORMATS:
+        raise ValueError(f"A download is delivered as {' or '.join(TEXT_FORMATS)}")
+    if not re.fullmatch(r"[^_./:][^/:]*", file_name):
+        raise ValueError(f"{file_name!r} is no name of a visible file")
+    logs = _read_logs(spark, data_dir)
+    run = {"sources": sources, "downloads": download_ids, "name": file_name, "format": extension}
+    output = Output(out_dir, "download_files_export", logs, **run)
+    chosen = union(logs).where(f"source IN ({literals(sources)})").drop("type_id", "fetched_at")
+    if download_ids:
+        chosen = chosen.where(f"download_id IN ({literals(download_ids)})")
+    landed = stage(parse_responses(with_kinds_marked(chosen), "string").drop("body"))
+    visited = stage(downloads.visited_pages(landed.rows.drop("elements"), split_hint(landed))).rows
+
+    pattern = literal(f"{file_name}.{extension}")
+    name = f"replace(replace({pattern}, '{{source}}', source), '{{download_id}}', download_id)"
+    outcomes = stage(downloads.chain_outcomes(visited).selectExpr("*", f"{name} AS file_name")).rows
+    if has_large_group(outcomes, ["file_name"], limit=1):
+        raise ValueError(f"{file_name!r} gives several downloads the same file")
+    output.set_aside("incomplete", outcomes.where("NOT success OR stop_reason = 'missing'"))
+
+    records = _records_in_order(landed.rows, visited).selectExpr("*", f"{name} AS file_name")
+    headers = outcomes.join(_headers(records), "file_name", "left")
+    headers = headers.selectExpr("file_name", "nvl(header, array()) AS header")
+    write = partial(write_table_files, headers, _delivered(records), file_format=extension)
+    output.publish("files", write)
+    return _file_digest(read_table_files(spark, output.path("files"), extension), outcomes)
+
+
+def _records_in_order(landed: DataFrame, visited: DataFrame) -> DataFrame:
+    """The `fields` of the records on kept pages, with a `row_key` that follows the links."""
+    page = ["source", "page_id"]
+    kept = visited.where("page_id IS NOT NULL AND link IS NOT NULL")
+    filled = landed.where("returnert > 0").select(*page, "elements")
+    contents = first_per_key(filled, page, "page_id")
+    listed = kept.join(contents, page).selectExpr("*", "posexplode(elements) AS (pos, element)")
+    order = "struct(nvl(depth, -1) AS depth, page_id, pos) AS row_key"
+    return field_values(listed.selectExpr(*DOWNLOAD, order, "element"))
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's paths by first appearance. Only the first record of each shape is looked into."""
+    shaped = records.select("file_name", "row_key", "fields.path", "fields.nested")
+    shapes = summarise(shaped, ["file_name", "path", "nested"], row_key="min(row_key)")
+    fields = shapes.selectExpr("file_name", "row_key", "posexplode(arrays_zip(path, nested))")
+    first = "min(struct(row_key, col.nested, pos))"
+    in_order = "sort_array(collect_list(struct(first, path))).path"
+    paths = summarise(fields, ["file_name", "col.path"], first=first)
+    return summarise(paths, ["file_name"], header=in_order)
+
+
+def _delivered(records: DataFrame) -> DataFrame:
+    phase, number = (
+        first_match("fields.path", f"'vegsystemreferanse.vegsystem.{name}'", "fields.value")
+        for name in ("fase", "nummer")
+    )
+    road = f"struct({phase} AS fase, try_cast({number} AS DOUBLE) AS nummer) AS road"
+    wanted = records.selectExpr("*", road).where(f"source != 'segments' OR {is_drivable('road')}")
+    return wanted.selectExpr("*", "arrays_zip(fields.path, fields.value) AS record")
+
+
+def _file_digest(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    def cell(path: Sql) -> Sql:
+        return f"nullif({first_match('header', path, 'cells')}, '')"
+
+    name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
+    named = with_headers(rows).selectExpr("*", name)
+    record_id = cell("IF(source = 'segments', 'segment_id', 'id')")
+    return lookup(named, outcomes.select("file_name", "source"), ["file_name"]).selectExpr(
+        "file_name",
+        "row_no",
+        "header",
+        f"try_cast({record_id} AS BIGINT) AS record_id",
+        f"{cell(literal('geometri.wkt'))} AS wkt",
+        "size(array_remove(cells, '')) AS n_filled",
+    )

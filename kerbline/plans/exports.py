@@ -1,11 +1,10 @@
 """Objects and road segments as they are stored or delivered, exported as flat tables."""
 
 import logging
-from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.json_text import mark_fractions
 from kerbline.functions.lists import first_match
 from kerbline.functions.roads import is_drivable
 from kerbline.functions.sql import Sql, literal
@@ -20,23 +19,26 @@ from kerbline.scratch import stage
 from kerbline.sinks.exports import publish_download, publish_export
 from kerbline.sinks.formats import nested_as_json, read_export, resolve_format
 from kerbline.sinks.outputs import Output
-from kerbline.sinks.typed_files import publish_per_type
-from kerbline.sources.pages import elements, pages, read_responses
+from kerbline.sinks.sparse_tables import MAX_COLUMNS, column_manifest, sparse_tables
+from kerbline.sinks.table_files import Tables, publish_tables, write_tables
+from kerbline.sources.pages import elements, pages, read_responses, with_kinds_marked
 from kerbline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The most columns that a spreadsheet takes; it also bounds what the driver holds of the paths.
-_MAX_COLUMNS = 16_384
-
 
 def flat_objects_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, file_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    file_format: str = "csv",
+    single_file: bool = False,
 ) -> DataFrame:
     """Export every delivery without the pivot: dotted headers, and each list as JSON in a cell."""
     objects = read_table(spark, data_dir, "road_objects")
-    flat = flatten(objects)
-    publish_export(Output(out_dir, "flat_objects_export", [objects]), "objects", flat, file_format)
+    flat, output = flatten(objects), Output(out_dir, "flat_objects_export", [objects])
+    publish_export(output, "objects", flat, file_format, single_file)
     return with_plain_names(nested_as_json(flat)).drop("fetched_at", "type_id")
 
 
@@ -49,20 +51,24 @@ def page_objects_export(
     keep_terminal: bool = True,
     page_files: str | None = None,
     file_format: str = "csv",
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Export the objects on landed pages with every field that they hold, declared or not.
 
     The file has a column for each dotted path that any object has, in alphabetical order, with
-    lists as JSON. Returns the same cells in long form: page_id, pos, type_id, path and value.
+    lists as JSON; for very wide tables, see `flat_pages_export`. Returns the same cells in long
+    form: page_id, pos, type_id, path and value.
     """
     responses = read_responses(spark, data_dir, "object_pages", page_files, type_id)
-    output = Output(
-        out_dir, "page_objects_export", [responses], type_id=type_id, keep_terminal=keep_terminal
-    )
+    extension = resolve_format(file_format)
+    width = max_columns or MAX_COLUMNS.get(extension)
+    run = {"type_id": type_id, "keep_terminal": keep_terminal, "max_columns": width}
+    output = Output(out_dir, "page_objects_export", [responses], **run)
     chosen = responses if type_id is None else responses.where(f"type_id = {int(type_id)}")
-    objects = _page_fields(_raw_pages(chosen), keep_terminal)
-    publish_export(output, "objects", _by_path(objects), file_format)
-    return objects.selectExpr("page_id", "pos", "type_id", "inline(fields)").drop("kind")
+    objects = _page_fields(pages(with_kinds_marked(chosen), "string"), keep_terminal)
+    tables = _by_path(output, objects, "''", width)
+    output.publish(f"objects.{extension}", partial(write_tables, tables, file_format=extension))
+    return objects.selectExpr("page_id", "pos", "type_id", "inline(fields)").drop("kind", "nested")
 
 
 def flat_pages_export(
@@ -72,19 +78,25 @@ def flat_pages_export(
     *,
     types: tuple[int, ...] = (),
     file_format: str = "csv",
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Export the landed objects of each type, by default of all, with every field that they hold.
 
     Writes `objects/type_id=N`, with the paths found in that type as columns. Terminal pages are
     left out; the table `pages` and its report say what was used. Returns every cell that has a
     value with its JSON kind: fractions as `number`, lists as `items`, the rest as `value`.
+
+    A type may have any number of paths. Beyond `max_columns`, by default what the format takes, it
+    is written in column shards. The table `columns` is the manifest that says where each path is.
     """
     responses = read_table(spark, data_dir, "object_pages")
     extension = resolve_format(file_format)
-    output = Output(out_dir, "flat_pages_export", [responses], types=types, format=extension)
+    width = max_columns or MAX_COLUMNS.get(extension)
+    run = {"types": types, "format": extension, "max_columns": width}
+    output = Output(out_dir, "flat_pages_export", [responses], **run)
     chosen = responses.where(responses["type_id"].isin(*types)) if types else responses
     used = "returnert > 0 AND NOT terminal"
-    landed = stage(_raw_pages(chosen), n_used=f"count_if({used})")
+    landed = stage(pages(with_kinds_marked(chosen), "string"), n_used=f"count_if({used})")
     output.table(
         "pages",
         landed.rows.selectExpr("page_id", "type_id", "returnert", f"{used} AS used"),
@@ -95,17 +107,10 @@ def flat_pages_export(
     if not landed.measures["n_used"]:
         log.error("The download behind %s has no usable page", output.folder)
 
-    objects = stage(_page_fields(landed.rows, keep_terminal=False), "type_id").rows
+    objects = _page_fields(landed.rows, keep_terminal=False)
+    tables = _by_path(output, objects, "concat('type_id=', type_id, '/')", width)
+    publish_tables(tables, output.path("objects"), extension)
     cells = objects.selectExpr("page_id", "pos", "type_id", "inline(fields)")
-    headers = defaultdict(list)
-    for type_id, path in cells.select("type_id", "path").distinct().toLocalIterator():
-        headers[type_id].append(path)
-        _check_width(headers[type_id])
-
-    def to_table(of_type: DataFrame, type_id: int) -> DataFrame:
-        return _by_path(of_type, headers[type_id])
-
-    publish_per_type(objects, list(headers), to_table, output.path("objects"), extension)
     return cells.where("value IS NOT NULL").selectExpr(
         "page_id",
         "pos",
@@ -119,31 +124,16 @@ def flat_pages_export(
     )
 
 
-def _raw_pages(responses: DataFrame) -> DataFrame:
-    marked = responses.selectExpr("* EXCEPT (body)", f"{mark_fractions('body')} AS body")
-    return pages(marked, "string")
-
-
 def _page_fields(landed: DataFrame, keep_terminal: bool) -> DataFrame:
     used = landed.where(f"returnert > 0 AND ({keep_terminal} OR NOT terminal)")
-    objects = used.selectExpr("page_id", "type_id", "posexplode(elements) AS (pos, element)")
-    return field_values(objects.where("startswith(element, '{')"))
-
+    listed = used.selectExpr("page_id", "type_id", "posexplode(elements) AS (pos, element)")
+    return field_values(listed)
 
-def _check_width(paths: list[str]) -> None:
-    if len(paths) > _MAX_COLUMNS:
-        raise ValueError(f"The objects have more than {_MAX_COLUMNS} paths, too many for a table")
 
-
-def _by_path(objects: DataFrame, paths: list[str] | None = None) -> DataFrame:
-    """One column per path, by default for all that the objects have, in alphabetical order."""
-    if paths is None:
-        found = objects.selectExpr("explode(fields.path)").distinct().take(_MAX_COLUMNS + 1)
-        _check_width(paths := [path for (path,) in found])
-    header = sorted(paths) or ["id"]
-    listed = objects.selectExpr("fields.path AS paths", "fields.value AS texts")
-    wide = listed.selectExpr(*(first_match("paths", literal(path), "texts") for path in header))
-    return wide.toDF(*header)
+def _by_path(output: Output, objects: DataFrame, folder: Sql, max_columns: int | None) -> Tables:
+    """A table with a column per path for each `folder`. Publishes their manifest."""
+    placed = objects.selectExpr(f"{folder} folder", "concat(page_id, ':', pos) row_key", "fields")
+    return sparse_tables(placed, output.table("columns", column_manifest(placed, max_columns)))
 
 
 def road_network_export(
@@ -160,6 +150,7 @@ def road_network_export(
     keep_terminal: bool = False,
     page_files: str | None = None,
     file_format: str = "csv",
+    single_file: bool = False,
 ) -> DataFrame:
     """Export the drivable segments of the landed segment pages as one flat table.
 
@@ -187,7 +178,9 @@ def road_network_export(
         return flatten(segments(landed).drop("page_id", "pos"))
 
     landed = stage(pages(responses, SEGMENT)).rows
-    publish_download(output, "road_network", landed, to_table, keep_terminal, file_format)
+    publish_download(
+        output, "road_network", landed, to_table, keep_terminal, file_format, single_file
+    )
     plain = [name for name, kind in SEGMENT.items() if not kind.startswith("struct")]
     return segments(landed).selectExpr(
         "page_id", "pos", *plain, "geometri.*", CATEGORY, ROAD_NUMBER, "vegsystemreferanse.kortform"

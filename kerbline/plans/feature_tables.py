@@ -16,7 +16,6 @@ from kerbline.operators.features import (
     cell_columns,
     feature_cells,
     feature_table,
-    spread_cells,
     type_labels,
     type_layouts,
 )
@@ -37,7 +36,7 @@ from kerbline.scratch import stage
 from kerbline.sinks.exports import publish_download, publish_export
 from kerbline.sinks.formats import TEXT_FORMATS, is_nested, resolve_format
 from kerbline.sinks.outputs import Output
-from kerbline.sinks.typed_files import publish_per_type
+from kerbline.sinks.table_files import Tables, publish_tables
 from kerbline.sinks.workbooks import MAX_ROWS, write_named_workbooks
 from kerbline.sources.pages import LATEST_ELEMENT, elements, pages, read_responses
 from kerbline.sources.tables import read_catalogue, read_table, read_tables
@@ -75,6 +74,7 @@ def feature_table_export(
     page_files: str | None = None,
     catalogue_files: str | None = None,
     file_format: str = "csv",
+    single_file: bool = False,
 ) -> DataFrame:
     """Export the landed pages of one object type as a wide feature table.
 
@@ -111,7 +111,8 @@ def feature_table_export(
         return feature_table(chosen, labels, groups, keep)
 
     landed = stage(pages(responses.where(f"type_id = {int(type_id)}"), OBJECT)).rows
-    publish_download(output, f"features_{type_id}", landed, to_table, keep_terminal, file_format)
+    name = f"features_{type_id}"
+    publish_download(output, name, landed, to_table, keep_terminal, file_format, single_file)
     return _digest(to_table(landed, ("page_id", "pos")), labels, type_id)
 
 
@@ -181,7 +182,8 @@ def feature_tables_all_types(
     types that the catalogue lacks are listed in `uncatalogued`. Returns, per exported type, the
     number of rows, the number of attribute cells with a value, and the header.
 
-    Deliveries are ranked once, on a few numbers, and only the current ones are pivoted.
+    Deliveries are ranked once, on a few numbers, and only the current ones are pivoted. One job
+    writes the files of all types.
     """
     objects, catalogue = read_tables(spark, data_dir, "road_objects", "catalogue_types")
     groups = ColumnGroups(attributes, quality, relations, road_reference, geometry)
@@ -199,7 +201,7 @@ def feature_tables_all_types(
     cells = lookup(winners, layouts.drop("header"), ["type_id"]).selectExpr(
         *aliased(feature_cells(groups)), f"{filled} AS filled", "type_id"
     )
-    cells = stage(_as_texts(cells) if extension in TEXT_FORMATS else cells, "type_id").rows
+    cells = stage(_as_texts(cells) if extension in (*TEXT_FORMATS, "xlsx") else cells).rows
     counts = summarise(cells, ["type_id"], n_rows="count(*)", n_values="sum(filled)")
     tables = stage(counts.join(layouts, "type_id")).rows
     _publish_spread(cells, tables, groups, output.path("features"), extension)
@@ -207,24 +209,21 @@ def feature_tables_all_types(
 
 
 def _publish_spread(
-    cells: DataFrame, layouts: DataFrame, groups: ColumnGroups, folder: str, file_format: str
+    cells: DataFrame, layouts: DataFrame, groups: ColumnGroups, parent: str, file_format: str
 ) -> None:
     """Export the cells of each type in `layouts`, spread over that type's own columns."""
-    # One row per type of the catalogue, whatever the number of objects.
-    shapes = {row.type_id: row for row in layouts.collect()}
-
-    def to_table(of_type: DataFrame, type_id: int) -> DataFrame:
-        header, layout = shapes[type_id].header, shapes[type_id].layout
-        values = spread_cells(header, len(layout.parent) + len(layout.child), groups)
-        fields = ", ".join(f"{literal(name)}, {value}" for name, value in zip(header, values))
-        ordered = of_type.orderBy("row_no") if "row_no" in of_type.columns else of_type
-        return ordered.selectExpr(f"named_struct({fields}) AS record").select("record.*")
-
-    publish_per_type(cells, list(shapes), to_table, folder, file_format)
+    lists = [c if c in CELL_LISTS else f"array({identifier(c)})" for c in cell_columns(groups)]
+    if file_format in TEXT_FORMATS:
+        lists = [" || ".join(f"CAST({own} AS ARRAY<STRING>)" for own in lists)]
+    record = f"struct({', '.join(f'{own} AS cells_{n}' for n, own in enumerate(lists))}) AS record"
+    folder, numbered = "concat('type_id=', type_id, '/') AS folder", "row_no" in cells.columns
+    records = cells.selectExpr(folder, f"{'row_no' if numbered else 'objektId'} AS row_key", record)
+    tables = Tables(layouts.selectExpr(folder, "header"), records, numbered)
+    publish_tables(tables, parent, file_format)
 
 
 def _as_texts(cells: DataFrame) -> DataFrame:
-    """Spell list cells as JSON once for all types, which keeps each type's own plan simple."""
+    """Spell the cells that hold lists as JSON."""
     lists = {f.name for f in cells.schema if is_nested(f.dataType)} - set(CELL_LISTS)
     spelt = {name: F.to_json(name) for name in lists}
     spelt["relations"] = F.expr("transform(relations, ids -> to_json(ids))")
@@ -288,7 +287,7 @@ def feature_workbooks_export(
     if extension == "xlsx":
         return _sheet_digest(_through_workbooks(output, rows, layouts, groups, rows_per_workbook))
 
-    rows = stage(rows, "type_id").rows
+    rows = stage(rows).rows
     used = layouts.join(rows.select("type_id").distinct(), "type_id")
     _publish_spread(rows, used, groups, output.path("features"), extension)
     parts = (c if c in CELL_LISTS else f"array(string(`{c}`))" for c in cell_columns(groups))

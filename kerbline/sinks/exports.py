@@ -13,10 +13,13 @@ from kerbline.sinks.outputs import Output
 log = logging.getLogger(__name__)
 
 
-def publish_export(output: Output, name: str, rows: DataFrame, file_format: str) -> str:
+def publish_export(
+    output: Output, name: str, rows: DataFrame, file_format: str, single_file: bool = False
+) -> str:
     """Publish `name.<format>` and return the format used."""
     extension = resolve_format(file_format)
-    output.publish(f"{name}.{extension}", partial(write_export, rows, file_format=extension))
+    write = partial(write_export, rows, file_format=extension, single_file=single_file)
+    output.publish(f"{name}.{extension}", write)
     return extension
 
 
@@ -27,6 +30,7 @@ def publish_download(
     to_table: Callable[[DataFrame], DataFrame],
     keep_terminal: bool,
     file_format: str,
+    single_file: bool = False,
 ) -> None:
     """Publish `to_table(landed)`, with a report on the pages that is gathered in the same pass."""
     extension = resolve_format(file_format)
@@ -42,7 +46,7 @@ def publish_download(
             elements_left_out=f"coalesce(sum(IF({used}, 0, n_elements)), 0)",
             success=f"count_if({used}) > 0",
         )
-        write_export(to_table(counted), path, extension)
+        write_export(to_table(counted), path, extension, single_file)
         return observation.get
 
     report = output.publish(f"{name}.{extension}", write)

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from kerbline.functions.sql import identifier
+from kerbline.commits import resolved
+from kerbline.functions.sql import identifier, literals
+from kerbline.scratch import scratch_scope, stage
 from kerbline.session import rows_per_task
+from kerbline.sinks.table_encoders import BYTE_ORDER_MARK, NEED_QUOTES, SEPARATOR
+from kerbline.sinks.table_files import write_table_files
 from kerbline.sinks.workbooks import write_workbooks
 
 log = logging.getLogger(__name__)
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-SEPARATOR = ";"
-NEED_QUOTES = (SEPARATOR, '"', "\n", "\r")
 TEXT_FORMATS = ("csv", "txt")
 FORMATS = (*TEXT_FORMATS, "xlsx", "json", "parquet")
 _OTHER_NAMES = {"excel": "xlsx"}
@@ -51,32 +52,53 @@ def is_nested(kind: DataType) -> bool:
 
 def nested_as_json(rows: DataFrame) -> DataFrame:
     """Turn list, map and struct columns into JSON text."""
-    nested = [field.name for field in rows.schema if is_nested(field.dataType)]
-    return rows.withColumns({n: F.to_json(identifier(n)) for n in nested}) if nested else rows
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    cells = (f"to_json({f.name})" if is_nested(f.dataType) else f.name for f in plain.schema)
+    return plain.selectExpr(*cells).toDF(*rows.columns)
 
 
-def write_export(rows: DataFrame, path: str, file_format: str = "csv", **options) -> None:
-    """Write the rows to a new folder in one of `FORMATS`, with `options` for Spark's writer."""
-    if file_format in TEXT_FORMATS:
-        _write_text(rows, path, extension=file_format, **options)
-    elif file_format == "xlsx":
+def write_export(
+    rows: DataFrame, path: str, file_format: str = "csv", single_file: bool = False
+) -> None:
+    """Write the rows to a new folder in one of `FORMATS`.
+
+    With `single_file`, all tasks compute the rows and one writes them; workbooks stay in parts.
+    """
+    if file_format == "xlsx":
         write_workbooks(nested_as_json(rows), path, rows_per_task(rows.sparkSession))
+        return
+    cells = nested_as_json(rows) if file_format in TEXT_FORMATS else rows
+    dealt = cells.repartition(1) if single_file else cells
+    if file_format in TEXT_FORMATS:
+        _write_text(dealt, path, file_format)
     else:
-        rows.write.format(file_format).save(path, **options)
-
-
-def _write_text(rows: DataFrame, path: str, **options) -> None:
-    first = rows.columns[0]
-    if any(character in first for character in NEED_QUOTES):
-        raise ValueError(f"The first header follows the byte-order mark, so {first!r} won't do")
-    marked = nested_as_json(rows).withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.options(**_DIALECT, emptyValue="", **options).csv(path)
+        dealt.write.format(file_format).save(path)
+
+
+def _write_text(rows: DataFrame, path: str, extension: str) -> None:
+    """Spark's writer would put the mark inside quotes, and refuses headers alike but for case."""
+    first, *others = names = rows.columns
+    if set(first).isdisjoint(NEED_QUOTES) and len(set(map(str.lower, names))) == len(names):
+        marked = rows.toDF(BYTE_ORDER_MARK + first, *others)
+        marked.write.options(**_DIALECT, emptyValue="", extension=extension).csv(path)
+        return
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(names))))
+    record = f"struct(array({', '.join(f'string({name})' for name in plain.columns)})) AS record"
+    name = f"format_string('part-%05d.{extension}', spark_partition_id()) AS file_name"
+    numbered = plain.selectExpr(name, "monotonically_increasing_id() AS row_key", record)
+    with scratch_scope():
+        records = stage(numbered).rows
+        always = rows.sparkSession.range(1, numPartitions=1).selectExpr(name)
+        files = records.select("file_name").union(always).distinct()
+        headers = files.selectExpr("*", f"array({literals(names)}) AS header")
+        write_table_files(headers, records, path, extension)
 
 
 def read_export(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "csv"
 ) -> DataFrame:
     """Read any export but workbooks back into its types. Empty text cells become null."""
+    path = resolved(spark, path)
     if file_format not in TEXT_FORMATS:
         return spark.read.schema(schema).format(file_format).load(path)
     nested = {field.name: field.dataType for field in schema if is_nested(field.dataType)}

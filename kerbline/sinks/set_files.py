@@ -15,7 +15,7 @@ from kerbline.operators.changesets import entry_members
 from kerbline.operators.frames import summarise
 from kerbline.operators.ordered import scan, split_hint, total
 from kerbline.scratch import Staged, scratch_scope, stage
-from kerbline.sinks.task_files import write_named_files
+from kerbline.sinks.task_files import as_records, write_named_files
 
 # This module travels with its tasks, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,7 +29,7 @@ _EMPTY_DOCUMENT = """{
 """
 _LIST_LINE, _ENTRY_LINE, _MEMBER_LINE = ("\n" + "    " * depth for depth in (2, 3, 4))
 # What stands between the members of one entry and those of the next.
-BETWEEN_ENTRIES = f"{_ENTRY_LINE}}},{_ENTRY_LINE}{{"
+_BETWEEN_ENTRIES = f"{_ENTRY_LINE}}},{_ENTRY_LINE}{{"
 # Small enough that an Arrow batch of 10,000 chunks fits a task.
 _CHUNK_BYTES = 2**13
 
@@ -62,7 +62,7 @@ def write_set_files(
 
 def _chunks(entries: Staged) -> DataFrame:
     """Each file's entries as numbered texts of at most `_CHUNK_BYTES` plus one entry."""
-    glue = BETWEEN_ENTRIES + _MEMBER_LINE
+    glue = _BETWEEN_ENTRIES + _MEMBER_LINE
     size = total(f"octet_length(text) + {len(glue)}")
     placed = scan(entries.rows, ["file_name"], ["entry_id", "text"], split_hint(entries), upto=size)
     numbered = placed.selectExpr("*", f"upto DIV {_CHUNK_BYTES} AS chunk")
@@ -72,12 +72,13 @@ def _chunks(entries: Staged) -> DataFrame:
     return summarise(dealt, ["file_name", "chunk"], text=text)
 
 
-def _write_document(stream: pa.NativeFile, pieces: Iterator[dict]) -> None:
+def _write_document(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
     """Write the first piece, an empty document, with the other pieces in its list."""
+    pieces = as_records(batches)
     head, _, tail = next(pieces)["text"].partition("[]")
     stream.write(f"{head}[".encode())
     opening, closing = f"{_ENTRY_LINE}{{", ""
     for piece in pieces:
         stream.write(f"{opening}{_MEMBER_LINE}{piece['text']}".encode())
-        opening, closing = BETWEEN_ENTRIES, f"{_ENTRY_LINE}}}{_LIST_LINE}"
+        opening, closing = _BETWEEN_ENTRIES, f"{_ENTRY_LINE}}}{_LIST_LINE}"
     stream.write(f"{closing}]{tail}".encode())

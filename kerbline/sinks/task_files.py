@@ -7,10 +7,11 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,7 +24,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 2**16
 
-Fill = Callable[[pa.NativeFile, Iterator[dict]], None]
+Fill = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
+
+
+def as_records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows that a `Fill` is given, one by one."""
+    return (record for batch in batches for record in batch.to_pylist())
+
+
+def _named_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        for name, (start, end) in zip(runs.values, pairwise([0, *runs.run_ends.to_pylist()])):
+            yield name.as_py(), batch.slice(start, end - start)
 
 
 def write_named_files(rows: DataFrame, path: str, order: str, fill: Fill) -> dict:
@@ -39,12 +52,11 @@ def write_named_files(rows: DataFrame, path: str, order: str, fill: Fill) -> dic
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = pyarrow.fs.FileSystem.from_uri(drafts)
-        records = (record for batch in batches for record in batch.to_pylist())
-        for name, own in groupby(records, itemgetter("file_name")):
+        for name, own in groupby(_named_runs(batches), itemgetter(0)):
             draft, target = f"{folder}/{uuid.uuid4().hex}", f"{posixpath.dirname(folder)}/{name}"
             try:
                 with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
-                    fill(stream, own)
+                    fill(stream, map(itemgetter(1), own))
                 files.create_dir(posixpath.dirname(target))
                 if not files.get_file_info(target).is_file:
                     files.move(draft, target)

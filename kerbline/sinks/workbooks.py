@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.functions.sql import literals
 from kerbline.scratch import stage
-from kerbline.sinks.task_files import write_named_files
+from kerbline.sinks.task_files import as_records, write_named_files
 
 # This module travels with its tasks, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,13 +81,14 @@ def _fitted(header: Sequence[str], record: Sequence) -> list:
     return cells
 
 
-def _write_package(stream: pa.NativeFile, records: Iterable[Sequence]) -> None:
+def write_sheet(stream: pa.NativeFile, header: Sequence[str], records: Iterable[Sequence]) -> None:
+    """Stream a workbook of one sheet."""
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as package:
         for part, content in _PACKAGE.items():
             package.writestr(part, content)
         with package.open(SHEET, "w") as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for record in records:
+            for record in chain([header], (_fitted(header, record) for record in records)):
                 sheet.write(f"<row>{''.join(map(_cell, record))}</row>".encode())
             sheet.write(b"</sheetData></worksheet>")
 
@@ -105,11 +106,10 @@ def write_named_workbooks(rows: DataFrame, path: str, order: str) -> dict:
     within `MAX_ROWS`.
     """
 
-    def fill(stream: pa.NativeFile, own: Iterator[dict]) -> None:
-        first = next(own)
-        header, records = first["header"], (row["record"] for row in chain([first], own))
-        fitted = (_fitted(header, _spread(record)) for record in records if record)
-        _write_package(stream, chain([header], fitted))
+    def fill(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
+        first = next(own := as_records(batches))
+        records = (row["record"] for row in chain([first], own))
+        write_sheet(stream, first["header"], map(_spread, filter(None, records)))
 
     return write_named_files(rows, path, order, fill)
 

@@ -7,7 +7,7 @@ is *terminal* if it links to no further page.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.json_text import parse_json_exactly, parse_json_object
+from kerbline.functions.json_text import mark_kinds, parse_json_exactly, parse_json_object
 from kerbline.operators.frames import first_per_key, on_all_cores, with_computed
 from kerbline.schemas import PAGE_METADATA, Fields, struct_type
 from kerbline.service import HTTP_OK
@@ -63,6 +63,11 @@ def parse_responses(responses: DataFrame, element: Fields | str) -> DataFrame:
     )
 
 
+def with_kinds_marked(responses: DataFrame) -> DataFrame:
+    """The responses, prepared so that elements parsed as 'string' suit `field_values`."""
+    return responses.selectExpr("* EXCEPT (body)", f"{mark_kinds('body')} AS body")
+
+
 def pages(responses: DataFrame, element: Fields | str) -> DataFrame:
     """The parsed page of every download and URL.
 

@@ -1,25 +1,20 @@
 """A folder with one JSON file per change set, read back into entries.
 
-The text reader cuts an indented file between its entries, so a large set is read by many tasks and
-never held whole. The first and last piece together are the document's frame. A file in any other
-layout comes as a single piece, which is its own frame.
+A large set is read by many tasks and never held whole, whatever its layout (see `json_lists`).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.filesystem import listed_file_names
 from kerbline.functions.json_text import parse_json, parse_json_object
 from kerbline.operations import ID_KEY, LIFECYCLE, OPERATIONS
-from kerbline.operators.frames import summarise, with_computed
-from kerbline.operators.ordered import scan, split_hint, total
-from kerbline.operators.skew import lookup
+from kerbline.operators.frames import with_computed
 from kerbline.schemas import struct_type
-from kerbline.scratch import stage
-from kerbline.sinks.set_files import BETWEEN_ENTRIES
 from kerbline.sources.documents import entry_schema
+from kerbline.sources.json_lists import split_json_files
 
 _FRAME = struct_type({op.key: "struct<vegobjekter: array<string>>" for op in OPERATIONS})
-_AS_ENTRY = "concat('{', value, '}')"
+# An entry lies in the document, its operation and the list.
+_ENTRY_DEPTH = 3
 
 
 def read_set_files(
@@ -31,66 +26,26 @@ def read_set_files(
     operation_key, pos, entry_keys, kaskade, type_id, object_id and versjon. Without entries, it
     gives one row that is null from pos on.
     """
-    texts = spark.read.text(folder, lineSep=BETWEEN_ENTRIES, pathGlobFilter="*.json")
-    pieces = _numbered_pieces(texts)
-    frames = stage(_readable_frames(pieces)).rows
-    outer = frames.selectExpr("*", "posexplode_outer(entries) AS (place, entry)").selectExpr(
-        "file_name", "operation_key", "IF(last_pos > 0, place * last_pos, place) AS pos", "entry"
+    files = split_json_files(spark, folder, _ENTRY_DEPTH)
+    lists = ", ".join(
+        f"named_struct('operation_key', '{op.key}', 'items', content.{op.key}.vegobjekter)"
+        for op in OPERATIONS
     )
-    inner = (
-        lookup(pieces, frames.drop("entries"), ["file_name"])
-        .where("pos > 0 AND pos < last_pos")
-        .selectExpr("file_name", "operation_key", "pos", _AS_ENTRY)
+    readable = (
+        with_computed(files.frames, "content", parse_json("frame", _FRAME))
+        .selectExpr("*", f"filter(array({lists}), _list -> _list.items IS NOT NULL) AS lists")
+        .where("size(lists) = 1")
+        .selectExpr("file_name", "inline(lists)")
     )
-    fields = parse_json_object("entry", entry_schema(id_key))
-    entries = with_computed(outer.union(inner), "fields", fields).selectExpr(
+    fields = parse_json_object("element", entry_schema(id_key))
+    entries = with_computed(files.elements(readable), "fields", fields).selectExpr(
         "file_name",
         "operation_key",
         "pos",
-        "json_object_keys(entry) AS entry_keys",
+        "json_object_keys(element) AS entry_keys",
         f"coalesce({', '.join(f'fields.{op.cascade_key}' for op in LIFECYCLE)}) AS kaskade",
         "fields.typeId AS type_id",
         f"fields.`{id_key}` AS object_id",
         "fields.versjon",
     )
-    return entries, listed_file_names(texts).join(frames, "file_name", "left_anti")
-
-
-def _numbered_pieces(texts: DataFrame) -> DataFrame:
-    pieces = stage(
-        texts.selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            "monotonically_increasing_id() AS serial",
-            "value",
-        )
-    )
-    order = ["file_block_start", "serial"]
-    numbered = scan(pieces.rows, ["file_name"], order, split=split_hint(pieces), number=total())
-    return numbered.selectExpr("file_name", "number - 1 AS pos", "value")
-
-
-def _readable_frames(pieces: DataFrame) -> DataFrame:
-    """Per readable file: its operation_key, its last piece's position and the frame's entries."""
-    is_entry = f"{parse_json(_AS_ENTRY, 'struct< >')} IS NOT NULL"
-    files = summarise(
-        pieces,
-        ["file_name"],
-        last_pos="max(pos)",
-        head="min_by(value, pos)",
-        tail="max_by(value, pos)",
-        first_non_entry=f"min(IF(pos = 0 OR {is_entry}, NULL, pos))",
-    )
-    frame = parse_json("IF(last_pos = 0, head, concat(head, '},{', tail))", _FRAME)
-    lists = ", ".join(
-        f"named_struct('operation_key', '{op.key}', 'entries', frame.{op.key}.vegobjekter)"
-        for op in OPERATIONS
-    )
-    return (
-        with_computed(files, "frame", frame)
-        .selectExpr("*", f"filter(array({lists}), _list -> _list.entries IS NOT NULL) AS lists")
-        .where("size(lists) = 1")
-        .selectExpr("file_name", "last_pos", "first_non_entry", "inline(lists)")
-        .where("last_pos = 0 OR (first_non_entry = last_pos AND size(entries) = 2)")
-        .drop("first_non_entry")
-    )
+    return entries, files.file_names.join(readable, "file_name", "left_anti")
