@@ -9,6 +9,7 @@ from kerbline.plans.changesets import changeset_files_round_trip
 from kerbline.sinks import set_files
 from kerbline.sinks.outputs import publish
 from kerbline.sinks.task_files import write_named_files
+from kerbline.sources.json_lists import split_json_files
 from kerbline.sources.set_files import read_set_files
 from tests.builders import change_set, entry, parquet_rows
 
@@ -92,6 +93,33 @@ def test_damaged_files_are_named_and_give_no_entries(spark, tmp_path):
     assert {row.file_name for row in unreadable.collect()} == {f"{name}.json" for name in damaged}
 
 
+def test_large_files_in_any_layout_are_read_by_many_tasks_in_order(
+    spark, tmp_path, configure, either_size
+):
+    configure({"spark.sql.files.maxPartitionBytes": 20_011, "spark.sql.files.openCostInBytes": 1})
+    notes = ['},{"objektId": 0}', "\\", '\\"{', "[[", "å{", ""]
+    entries = [{"note": notes[n % 6], "objektId": n, "more": [{"a": {}}, {}]} for n in range(900)]
+    entries[300:300] = [None, "{"]
+    content = document("oppdater", entries)
+    content["oppdater"] = {"before": [{"objektId": -1}] * 3, **content["oppdater"], "x": {"y": {}}}
+    layouts = {
+        "compact": json.dumps(content, separators=(",", ":")),
+        "airy": "\ufeff " + json.dumps(content, separators=("\r\n,\t", " : "), ensure_ascii=False),
+    }
+    for name, text in (layouts | {"overlong": layouts["compact"] + "{"}).items():
+        (tmp_path / f"{name}.json").write_bytes(text.encode())
+    assert spark.read.text(f"{tmp_path}/compact.json", lineSep="{").rdd.getNumPartitions() > 1
+
+    loaded, unreadable = read_set_files(spark, str(tmp_path))
+    ids = [*range(300), None, None, *range(300, 900)]
+    assert sorted(loaded.select("file_name", "pos", "object_id").collect()) == [
+        (f"{name}.json", *placed) for name in sorted(layouts) for placed in enumerate(ids)
+    ]
+    assert unreadable.collect() == [("overlong.json",)]
+    frames = split_json_files(spark, str(tmp_path), depth=3).frames.collect()
+    assert max(len(row.frame) for row in frames) < 600
+
+
 def test_a_file_that_cannot_be_written_is_named_and_nothing_is_published(spark, out):
     def fill(stream, rows):
         raise OSError("no space left")
