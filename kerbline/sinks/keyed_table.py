@@ -4,35 +4,61 @@ Each merge publishes one numbered folder with just the rows that changed; reader
 row per key. A merge that stops publishes nothing, so the table is always readable. One job at a
 time may write to a table.
 
-Rows are spread over a fixed number of parts by a hash of their key. A merge reads only the parts
-that its keys fall into, and a part is compacted only when it has itself gathered many folders. Each
-folder's report lists the folders that make up every part from then on.
+Rows lie in parts, each a range of keys, and a merge reads only the parts that its keys fall into.
+A part that has outgrown its size, or gathered many folders, is written anew by itself and split as
+needed. So a batch costs at most a part per key, however large the table grows. Each folder's report
+lists the ranges, and the folders that make up every part from then on.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.commits import is_committed, resolved
 from kerbline.filesystem import FileSystem
-from kerbline.functions.sql import Sql, all_of
+from kerbline.functions.sql import Sql, all_of, literal, literals
 from kerbline.operators.frames import first_per_key
+from kerbline.scratch import observed
+from kerbline.session import rows_per_task
 from kerbline.sinks.outputs import publish, read_report
 
-# The number of parts of a new table; by default one per core of the cluster.
-STORE_PARTS = "spark.kerbline.storeParts"
+# The number of rows beyond which a part is split; by default what one task should take.
+ROWS_PER_PART = "spark.kerbline.rowsPerPart"
 # Once a part has to be read from this many folders, it is written anew as one.
 SNAPSHOT_EVERY = 32
+_SAMPLES_PER_PART = 32
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A part's folders, the oldest first, their rows, and its rows when last written anew."""
+
+    folders: list[str] = field(default_factory=list)
+    rows: int = 0
+    compacted_rows: int = 0
+
+    def is_oversized(self, limit: int) -> bool:
+        """Rows that share a lookup key can't be parted, so they get until they have doubled."""
+        return self.rows > max(limit, 2 * self.compacted_rows)
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """For each part that has rows, the folders that hold them, the oldest first."""
+    """The parts in key order, and the lowest key of each but the first, as JSON."""
 
-    n_parts: int
-    live: dict[str, list[str]]
+    parts: list[_Part] = field(default_factory=lambda: [_Part()])
+    bounds: list[str] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, report: dict) -> Self:
+        return cls([_Part(**part) for part in report["parts"]], report["bounds"])
 
 
 class KeyedTable:
@@ -59,23 +85,40 @@ class KeyedTable:
         for number in range(last, -1, -1):
             for kind in ("snapshot", "changes"):
                 if report := read_report(self.spark, f"{self.path}/{_name(number, kind)}"):
-                    return _Layout(**report)
-        cores = self.spark.sparkContext.defaultParallelism
-        return _Layout(int(self.spark.conf.get(STORE_PARTS, str(cores))), {})
+                    return _Layout.of(report)
+        return _Layout()
+
+    @property
+    def _key_type(self) -> str:
+        return StructType([self._schema[name] for name in self._split_by]).simpleString()
+
+    @property
+    def _key(self) -> Sql:
+        return f"CAST(struct({', '.join(self._split_by)}) AS {self._key_type})"
 
     def _part(self, layout: _Layout) -> Sql:
-        typed = (f"CAST({c} AS {self._schema[c].dataType.simpleString()})" for c in self._split_by)
-        return f"pmod(xxhash64({', '.join(typed)}), {layout.n_parts}) AS part"
+        """The number of a row's part, by binary search among the bounds."""
+        if not layout.bounds:
+            return "0 AS part"
+        bounds = f"from_json({literal(f'[{",".join(layout.bounds)}]')}, 'array<{self._key_type}>')"
+        steps = literals(2**bit for bit in reversed(range(len(layout.bounds).bit_length())))
+        stepped = f"IF(get({bounds}, _at + _step - 1) <= {self._key}, _at + _step, _at)"
+        return f"aggregate(array({steps}), 0, (_at, _step) -> {stepped}) AS part"
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        if not (paths := [f"{self.path}/{folder}" for folder in folders]):
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        located = cache(lambda name: resolved(self.spark, f"{self.path}/{name}"))
+        places = (folder.partition("/") for folder in folders)
+        if not (paths := [f"{located(name)}/{part}" for name, _, part in places]):
+            blanks = [F.lit(None).cast(own.dataType).alias(own.name) for own in self._schema]
             return self.spark.range(0).select(blanks).limit(0)
         return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def next_commit(self) -> int:
         """The number of the next commit; 0 for a table that doesn't exist yet."""
-        return max((int(n.split("-")[0]) for n in self._files.names(self.path)), default=-1) + 1
+        for name in reversed(self._files.names(self.path)):
+            if is_committed(self.spark, f"{self.path}/{name}"):
+                return int(name.split("-")[0]) + 1
+        return 0
 
     def changes(self, number: int) -> DataFrame:
         """The rows of one commit, deleted ones included."""
@@ -87,19 +130,19 @@ class KeyedTable:
         `among` narrows the result to rows that equal one of its rows in the columns it has.
         """
         layout = self._layout(before)
-        live = layout.live
-        if live and among is not None and set(self._split_by) <= set(among.columns):
+        parts = layout.parts
+        if layout.bounds and among is not None and set(self._split_by) <= set(among.columns):
             touched = among.selectExpr(self._part(layout)).distinct().collect()
-            live = {part: live[part] for row in touched if (part := f"part={row.part}") in live}
-        return self._latest(live, among)
+            parts = [parts[row.part] for row in touched]
+        return self._latest(parts, among)
 
-    def _latest(self, live: dict[str, list[str]], among: DataFrame | None = None) -> DataFrame:
+    def _latest(self, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(folders)
             return rows if among is None else _match(rows, among, "left_semi")
 
-        rows = scan([f"{names[0]}/{part}" for part, names in live.items()])
-        if later := [f"{name}/{part}" for part, names in live.items() for name in names[1:]]:
+        rows = scan([folder for part in parts for folder in part.folders[:1]])
+        if later := [folder for part in parts for folder in part.folders[1:]]:
             changed = scan(later)
             untouched = _match(rows, changed.select(self.keys), "left_anti")
             rows = untouched.unionByName(first_per_key(changed, self.keys, "commit_no DESC"))
@@ -108,29 +151,65 @@ class KeyedTable:
     def retired_folders(self) -> list[str]:
         """The folders that neither reading nor a repeat of the last commit needs any more."""
         last = self.next_commit() - 1
-        layouts = (self._layout(last), self._layout(last + 1))
-        needed = {name for layout in layouts for names in layout.live.values() for name in names}
+        parts = [*self._layout(last).parts, *self._layout(last + 1).parts]
+        needed = {folder.partition("/")[0] for part in parts for folder in part.folders}
         old = (name for name in self._files.names(self.path) if name < _name(last - 1, ""))
-        return [f"{self.path}/{name}" for name in old if name not in needed]
+        return [resolved(self.spark, f"{self.path}/{name}") for name in old if name not in needed]
 
     def commit(self, number: int, changes: DataFrame, action: Sql = "action") -> None:
         """Publish changed rows, at most one per key. Does nothing if the commit exists."""
         rows = changes.selectExpr(*self.columns, f"{action} AS action", f"{number}L AS commit_no")
-        layout = self._publish(_name(number, "changes"), rows, self._layout(number))
-        crowded = {part: f for part, f in layout.live.items() if len(f) >= SNAPSHOT_EVERY}
+        layout = self._publish(number, "changes", rows, lambda: self._layout(number))
+        limit = int(self.spark.conf.get(ROWS_PER_PART, str(rows_per_task(self.spark))))
+        crowded = {
+            place
+            for place, part in enumerate(layout.parts)
+            if part.is_oversized(limit) or len(part.folders) >= SNAPSHOT_EVERY
+        }
         if crowded:
-            others = {part: names for part, names in layout.live.items() if part not in crowded}
-            whole = self._latest(crowded)
-            self._publish(_name(number, "snapshot"), whole, _Layout(layout.n_parts, others))
+            whole = self._latest([layout.parts[place] for place in crowded])
+            self._publish(number, "snapshot", whole, lambda: self._split(layout, crowded, limit))
+
+    def _split(self, layout: _Layout, crowded: set[int], limit: int) -> _Layout:
+        """The layout with the crowded parts emptied, and the oversized ones cut to half size."""
+        cuts, stride = {}, max(limit // (2 * _SAMPLES_PER_PART), 1)
+        if oversized := [part for part in layout.parts if part.is_oversized(limit)]:
+            lot = f"xxhash64({', '.join(self.keys)}) % {stride}"
+            drawn = self._latest(oversized).where(f"{lot} = 0")
+            sample = drawn.selectExpr(self._part(layout), f"{self._key} AS key").orderBy("key")
+            every = max(limit // (2 * stride), 1)
+            keys = sample.selectExpr("part", "to_json(key)").toLocalIterator()
+            for place, own in groupby(keys, itemgetter(0)):
+                own = [key for _, key in own]
+                cuts[place] = list(dict.fromkeys(own[every : len(own) - every // 2 : every]))
+        parts, bounds = [], []
+        for place, part in enumerate(layout.parts):
+            inner = cuts.get(place, [])
+            parts += [_Part()] * (len(inner) + 1) if place in crowded else [part]
+            bounds += [*inner, *layout.bounds[place : place + 1]]
+        return _Layout(parts, bounds)
+
+    def _publish(
+        self, number: int, kind: str, rows: DataFrame, prepare: Callable[[], _Layout]
+    ) -> _Layout:
+        """Add the rows to the parts of a layout, which is worked out only if they are missing."""
 
-    def _publish(self, name: str, rows: DataFrame, before: _Layout) -> _Layout:
         def write(path: str) -> dict:
-            split = rows.selectExpr("*", self._part(before)).hint("rebalance", "part")
-            split.write.partitionBy("part").parquet(path)
-            added = {part: [*before.live.get(part, ()), name] for part in self._files.names(path)}
-            return asdict(_Layout(before.n_parts, before.live | added))
-
-        return _Layout(**publish(self.spark, f"{self.path}/{name}", write))
+            layout = prepare()
+            split = rows.selectExpr("*", self._part(layout)).hint("rebalance", "part")
+            counted, observation = observed(split, n_rows="count(*)")
+            counted.write.partitionBy("part").parquet(path)
+            sizes, parts = [(0, observation.get["n_rows"])], list(layout.parts)
+            if layout.bounds:
+                written = self.spark.read.schema(split.schema).parquet(path)
+                sizes = written.groupBy("part").count().collect()
+            for place, size in filter(itemgetter(1), sizes):
+                old, folder = parts[place], f"{_name(number, kind)}/part={place}"
+                compacted = size if kind == "snapshot" else old.compacted_rows
+                parts[place] = _Part([*old.folders, folder], old.rows + size, compacted)
+            return asdict(_Layout(parts, layout.bounds))
+
+        return _Layout.of(publish(self.spark, f"{self.path}/{_name(number, kind)}", write))
 
     def merge(self, number: int, incoming: DataFrame, action: Sql) -> None:
         """Commit the incoming rows, one per key, for which `action` is not null.

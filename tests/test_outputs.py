@@ -11,7 +11,7 @@ from kerbline.sinks import keyed_table
 from kerbline.sinks.keyed_table import KeyedTable, insert_or_replace_older
 from kerbline.sinks.outputs import Output, publish
 from kerbline.sources.tables import read_table
-from tests.builders import delivery, parquet_rows
+from tests.builders import delivery, parquet_rows, report_of
 
 
 def test_a_failed_write_leaves_nothing_and_a_rerun_writes_once(spark, out):
@@ -106,8 +106,7 @@ def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, out):
     assert (table.next_commit(), contents(table)) == (1, {1: 5})
 
 
-def test_snapshots_bound_the_folders_that_a_read_needs(spark, out, monkeypatch, configure):
-    configure({keyed_table.STORE_PARTS: 1})
+def test_snapshots_bound_the_folders_that_a_read_needs(spark, out, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
     table = KeyedTable(str(out), keyed_rows(spark), ["key"])
     for number in range(6):
@@ -121,14 +120,42 @@ def test_snapshots_bound_the_folders_that_a_read_needs(spark, out, monkeypatch,
 
 
 def test_a_batch_of_one_key_reads_and_compacts_only_its_part(spark, out, monkeypatch, configure):
-    configure({keyed_table.STORE_PARTS: 10})
+    configure({keyed_table.ROWS_PER_PART: 100})
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
     table = KeyedTable(str(out), keyed_rows(spark), ["key"])
     table.commit(0, spark.range(500).selectExpr("id AS key", "0L AS age"), "'inserted'")
-    configure({keyed_table.STORE_PARTS: 3})
+    configure({keyed_table.ROWS_PER_PART: 300})
     for number in (1, 2):
         table.merge(number, keyed_rows(spark, (7, number)), insert_or_replace_older("age"))
     one_key = table.read(among=spark.sql("SELECT 7 AS key"))
     (file,) = map(Path, one_key.inputFiles())
-    assert [part.name for part in out.glob("*-snapshot/part=*")] == [file.parent.name]
+    assert [part.name for part in out.glob("*2-snapshot/part=*")] == [file.parent.name]
     assert contents(table) == dict.fromkeys(range(500), 0) | {7: 2}
+
+
+def test_a_batch_reads_as_much_from_a_table_ten_times_as_large(spark, out, configure):
+    configure({keyed_table.ROWS_PER_PART: 1_000})
+
+    def bytes_read(n_rows: int) -> int:
+        table = KeyedTable(f"{out}/{n_rows}", keyed_rows(spark), ["key"])
+        table.commit(0, spark.range(n_rows).selectExpr("id key", "xxhash64(id) age"), "'inserted'")
+        batch = spark.range(1_000).selectExpr(f"id % 4 * {n_rows // 4} + id DIV 4 AS key")
+        stored = table.read(among=batch)
+        assert stored.count() == 1_000
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in stored.inputFiles())
+
+    assert bytes_read(80_000) < 1.6 * bytes_read(8_000)
+
+
+def test_parts_split_as_they_grow_but_never_within_a_lookup_key(spark, out, configure):
+    configure({keyed_table.ROWS_PER_PART: 40})
+    owner = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN concat('å\"', id % 50) END owner"
+    batches = [spark.range(n, n + 150).selectExpr("id key", owner, f"{n}L age") for n in (0, 100)]
+    table = KeyedTable(str(out), batches[0], ["key"], split_by=["owner"])
+    for number, batch in enumerate(batches):
+        table.merge(number, batch, insert_or_replace_older("age"))
+    assert contents(table) == {key: 100 * (key >= 100) for key in range(250)}
+    sizes = [len(report_of(folder)["parts"]) for folder in sorted(out.glob("*-snapshot"))]
+    assert 1 < sizes[0] < sizes[1]
+    asked = spark.sql("SELECT explode(array('hot', NULL)) AS owner")
+    assert set(contents(table, among=asked)) == {n for n in range(250) if n % 3 == 0 or n % 7 == 0}
