@@ -63,13 +63,19 @@ def _checked(parameters: dict[str, str | None], known: Collection[str]) -> dict[
     return given
 
 
+def road_tokens(tokens: str) -> list[tuple[str, str | None, int | None]]:
+    """The category, phase and number of each comma-separated road; None for what is left off."""
+    _checked({"vegsystemreferanse": tokens}, _SHARED_KEYS)
+    found = re.findall(_ROAD_TOKEN, tokens)
+    return [(kind, phase or None, int(number) if number else None) for kind, phase, number in found]
+
+
 def on_roads(road: Sql, tokens: str) -> Sql:
     """Whether the `vegsystem` struct agrees with everything that one of the tokens gives."""
-    _checked({"vegsystemreferanse": tokens}, _SHARED_KEYS)
     alternatives = []
-    for category, phase, number in re.findall(_ROAD_TOKEN, tokens):
-        given = {"vegkategori": category, "fase": phase, "nummer": number and int(number)}
-        tests = (f"{road}.{name} = {literal(part)}" for name, part in given.items() if part != "")
+    for token in road_tokens(tokens):
+        given = zip(("vegkategori", "fase", "nummer"), token)
+        tests = (f"{road}.{name} = {literal(part)}" for name, part in given if part is not None)
         alternatives.append(all_of(tests))
     return f"({' OR '.join(alternatives)})"
 

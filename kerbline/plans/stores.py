@@ -1,6 +1,6 @@
 """Keeping the stored object versions and the stored network up to date.
 
-Each job merges into a `KeyedTable` in `store_dir`, by default the folder `store` of its output.
+Each merge goes into a `KeyedTable` in `store_dir`, by default the folder `store` of its output.
 A store that doesn't exist yet is first filled from the registry table. Give the same `store_dir`
 to later runs to keep one store current; merging the same input again changes nothing.
 """
@@ -14,13 +14,16 @@ from kerbline.operations import CLOSE, REMOVE, RESTORE
 from kerbline.operators.changesets import accepted_entries, set_entries
 from kerbline.operators.flatten import leaf_paths
 from kerbline.operators.frames import first_per_key, summarise, union
+from kerbline.operators.requests import parse_request
 from kerbline.operators.versions import whole_standing_rows
 from kerbline.schemas import OBJECT, OBJECT_SECTIONS, SEGMENT
 from kerbline.scratch import stage
+from kerbline.session import rows_per_task
+from kerbline.sinks.indexed_store import PIECE, IndexedStore, open_store, publish_store
 from kerbline.sinks.keyed_table import KeyedTable, insert_or_replace_older
-from kerbline.sinks.outputs import Output
+from kerbline.sinks.outputs import Output, job_folder
 from kerbline.sources.pages import LATEST_ELEMENT, elements, pages
-from kerbline.sources.tables import read_tables
+from kerbline.sources.tables import read_table, read_tables
 
 _VERSION = ["object_id", "versjon"]
 _STORED = ("id AS object_id", "metadata.versjon", "type_id", "fetched_at", *OBJECT_SECTIONS)
@@ -130,3 +133,46 @@ def apply_changesets(
     number = store.next_commit()
     store.commit(number, edited, action=f"CASE edit.operation {cases} END")
     return _outcome(store, number, "metadata.sluttdato").replace("deleted", "removed", "action")
+
+
+def _published(
+    spark: SparkSession, data_dir: str, out_dir: str | None, rows_per_file: int | None = None
+) -> IndexedStore:
+    objects = read_table(spark, data_dir, "road_objects")
+    folder = job_folder(spark, out_dir, "indexed_store")
+    return publish_store(objects, folder, rows_per_file or rows_per_task(spark))
+
+
+def indexed_store_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rows_per_file: int | None = None,
+) -> DataFrame:
+    """Publish all stored versions with an index by type, area, road and period; return the index.
+
+    A piece holds the rows of one type and one list of counties. Its `end_day` is null while any
+    row is open. Publishing changed deliveries to the same folder replaces the store in one step.
+    """
+    index = _published(spark, data_dir, out_dir, rows_per_file).index()
+    days = (f"string({day}) AS {day}" for day in ("first_day", "end_day"))
+    return index.selectExpr(*PIECE, "n_versions", "n_current", "kommuner", "roads", *days)
+
+
+def indexed_store_request(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    request: str = "fylke=50&tidspunkt=2015-01-01",
+    type_id: int | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Answer a request from an indexed store, opening only the files that may hold an answer.
+
+    Without `store_dir`, a store is published first. Returns each version's period and geometry.
+    """
+    store = open_store(spark, store_dir) if store_dir else _published(spark, data_dir, None)
+    versions = store.select(type_id, **parse_request(request) | {"inkluder": None})
+    period = ("metadata.versjon", "metadata.startdato", "metadata.sluttdato")
+    return versions.selectExpr("id AS object_id", "row_id", "type_id", *period, "geometri.wkt")
