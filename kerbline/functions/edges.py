@@ -1,5 +1,6 @@
 """Straight edges in the plane, as `struct<x1, y1, x2, y2>`."""
 
+from kerbline.functions.orientation import ROUNDING, cross_products, side
 from kerbline.functions.sql import Sql, let, literal
 
 
@@ -12,6 +13,7 @@ def _edges(line: Sql, with_box: bool) -> Sql:
             for end, order in (("min", "<"), ("max", ">"))
             for axis in "xy"
         ]
+        fields.append(f"'reach', abs({b}.x - {a}.x) + abs({b}.y - {a}.y)")
     edge = f"named_struct({', '.join(fields)})"
     return f"transform(sequence(1, array_size({line}) - 1), _i -> {edge})"
 
@@ -21,9 +23,14 @@ def line_edges(line: Sql) -> Sql:
     return _edges(line, with_box=False)
 
 
+def boxed_edges(line: Sql) -> Sql:
+    """A line's edges with what `touch` needs: their box, and `reach`, its two sides added."""
+    return _edges(line, with_box=True)
+
+
 def proper_edges(line: Sql) -> Sql:
-    """A line's edges without those of zero length, each with the bounding box that `touch` uses."""
-    return f"filter({_edges(line, with_box=True)}, _e -> _e.x1 != _e.x2 OR _e.y1 != _e.y2)"
+    """The `boxed_edges` without those of zero length."""
+    return f"filter({boxed_edges(line)}, _e -> _e.reach > 0)"
 
 
 def _run(edge: Sql, axis: str) -> Sql:
@@ -35,29 +42,59 @@ def extent(edge: Sql) -> Sql:
     return f"greatest(abs({_run(edge, 'x')}), abs({_run(edge, 'y')}))"
 
 
-def _side(edge: Sql, x: Sql, y: Sql) -> Sql:
-    """1, 0 or -1 as the point lies left of, on or right of the edge's direction."""
-    return f"signum({_run(edge, 'x')} * ({y} - {edge}.y1) - {_run(edge, 'y')} * ({x} - {edge}.x1))"
+def _in_turn(tests: list[Sql]) -> Sql:
+    """All tests, nested so that the first one that fails is the only work done."""
+    return "(" + " AND (".join(f"({test})" for test in tests) + ")" * len(tests)
 
 
-def _straddles(a: Sql, b: Sql) -> Sql:
-    return f"{_side(a, f'{b}.x1', f'{b}.y1')} * {_side(a, f'{b}.x2', f'{b}.y2')} <= 0"
+def _box_tests(a: Sql, b: Sql) -> list[Sql]:
+    return [f"{p}.min_{d} <= {q}.max_{d}" for d in "xy" for p, q in ((a, b), (b, a))]
 
 
-def touch(a: Sql, b: Sql, provided: Sql = "true") -> Sql:
-    """Whether two `proper_edges` share any point, and `provided` holds.
+def boxes_meet(a: Sql, b: Sql) -> Sql:
+    """Whether two bounding boxes, or those of two `boxed_edges`, share any point."""
+    return _in_turn(_box_tests(a, b))
 
-    The tests are nested cheapest first, as nearly all pairs fail one of the first two.
-    """
-    boxes_meet = [f"{p}.min_{d} <= {q}.max_{d}" for d in "xy" for p, q in ((a, b), (b, a))]
-    tests = [*boxes_meet, provided, _straddles(a, b), _straddles(b, a)]
-    return "(" + " AND (".join(f"({test})" for test in tests) + ")" * len(tests)
+
+def _may_straddle(a: Sql, b: Sql) -> Sql:
+    """For edges whose boxes meet. A determinant within its possible error is rounded to 0."""
+    error = f"({ROUNDING} * pow({a}.reach + {b}.reach, 2) + 1e-300D)"
+    ends = (" - ".join(cross_products(a, f"{b}.x{end}", f"{b}.y{end}")) for end in (1, 2))
+    return " * ".join(f"rint(({determinant}) / {error})" for determinant in ends) + " <= 0"
+
+
+def _quick_tests(a: Sql, b: Sql, neighbours: Sql) -> list[Sql]:
+    opposed = " AND ".join(f"signum({_run(a, axis)}) = -signum({_run(b, axis)})" for axis in "xy")
+    straddling = [_may_straddle(a, b), _may_straddle(b, a)]
+    return [*_box_tests(a, b), f"NOT {neighbours} OR {opposed}", *straddling]
+
+
+def may_touch(a: Sql, b: Sql, neighbours: Sql = "false") -> Sql:
+    """The first half of `touch`: plain arithmetic that rules out nearly all pairs, none wrongly."""
+    return _in_turn(_quick_tests(a, b, neighbours))
+
+
+def truly_touch(a: Sql, b: Sql, neighbours: Sql = "false") -> Sql:
+    """The second half of `touch`, which decides exactly about the edges that `may_touch`."""
+    ends = ", ".join(
+        f"named_struct('edge', {p}, 'x', {q}.x{end}, 'y', {q}.y{end})"
+        for p, q in ((a, b), (b, a))
+        for end in (1, 2)
+    )
+    sides = f"transform(array({ends}), _end -> {side('_end.edge', '_end.x', '_end.y')})"
+    in_line, straddling = "_s[0] = 0 AND _s[1] = 0", "_s[0] * _s[1] <= 0 AND _s[2] * _s[3] <= 0"
+    return let("_s", sides, f"IF({neighbours}, {in_line}, {straddling})")
+
+
+def touch(a: Sql, b: Sql, neighbours: Sql = "false") -> Sql:
+    """Whether two `boxed_edges` share a point or, as `neighbours`, more than their common end."""
+    return _in_turn([*_quick_tests(a, b, neighbours), truly_touch(a, b, neighbours)])
 
 
-def fold_back(a: Sql, b: Sql) -> Sql:
-    """Whether two edges that follow one another run in exactly opposite directions."""
-    ax, ay, bx, by = _run(a, "x"), _run(a, "y"), _run(b, "x"), _run(b, "y")
-    return f"({ax} * {by} = {ay} * {bx} AND {ax} * {bx} + {ay} * {by} < 0)"
+def encloses(edges: Sql, x: Sql, y: Sql) -> Sql:
+    """Whether a ring surrounds a point that isn't on it: an odd number of edges pass east of it."""
+    passes = f"(_e.y1 > {y}) != (_e.y2 > {y}) AND {side('_e', x, y)} = signum({_run('_e', 'y')})"
+    return f"(size(filter({edges}, _e -> {passes})) % 2 = 1)"
 
 
 def _foot(x: Sql, y: Sql, edge: Sql) -> Sql:

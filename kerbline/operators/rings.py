@@ -1,24 +1,22 @@
 """Whether lines touch themselves, and which of them close into polygons.
 
-Tests are planar and in double precision, without any tolerance.
+Tests are planar, and exact for the coordinates as doubles.
 """
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.edges import fold_back, proper_edges, touch
+from kerbline.functions.edges import may_touch, proper_edges, touch, truly_touch
 from kerbline.functions.lines import closed_ring, end_gap, ring_area
 from kerbline.functions.sql import Sql, literal
 from kerbline.functions.wkt import parse_line, polygon_wkt, vertex_count
+from kerbline.operators.edge_pairs import close_edge_pairs
 from kerbline.operators.frames import first_per_key, on_all_cores, summarise, with_computed
-from kerbline.operators.grid import CELL, cells_along
 from kerbline.scratch import stage
 
 DEFAULT_RING_THRESHOLD = 1.0
 MIN_RING_VERTICES = 4
 # Up to this many vertices, comparing a line's edges inside its row is cheaper than a shuffle.
 SHORT_LINE = 96
-# In metres. Below this, rounding at map coordinates could put an edge in the wrong cell.
-_SMALLEST_CELL = "0.001D"
 
 
 def parse_lines(rows: DataFrame) -> DataFrame:
@@ -27,10 +25,9 @@ def parse_lines(rows: DataFrame) -> DataFrame:
     return with_computed(hinted, "line", parse_line("wkt")).drop("wkt")
 
 
-def _is_contact(a: Sql, b: Sql, apart: Sql) -> Sql:
-    """Whether two edges, `apart` places from one another in the line, meet where they mustn't."""
-    neighbours = f"({apart} = 1 OR (is_closed AND {apart} = n_segments - 1))"
-    return touch(a, b, provided=f"NOT {neighbours} OR {fold_back(a, b)}")
+def _neighbours(apart: Sql) -> Sql:
+    """Whether two edges, `apart` places from one another in the line, have a common end."""
+    return f"({apart} = 1 OR (is_closed AND {apart} = n_segments - 1))"
 
 
 def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
@@ -47,7 +44,7 @@ def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
         )
 
     later = "slice(_edges, _i + 2, n_segments)"
-    hits = f"size(filter({later}, (_b, _j) -> {_is_contact('_a', '_b', '_j + 1')}))"
+    hits = f"size(filter({later}, (_b, _j) -> {touch('_a', '_b', _neighbours('_j + 1'))}))"
     in_row = f"aggregate(transform(_edges, (_a, _i) -> {hits}), 0L, (_sum, _n) -> _sum + _n)"
     # The hint is known before parsing, so each branch parses only its own lines.
     short = with_edges(lines.where(f"size_hint <= {SHORT_LINE}"))
@@ -55,7 +52,7 @@ def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
     staged = stage(first_per_key(lines.where(f"size_hint > {SHORT_LINE}"), [key], key))
     if staged.count:
         long = with_edges(staged.rows)
-        counted = counted.unionByName(long.join(_contacts_by_grid(long, key), key, "left"))
+        counted = counted.unionByName(long.join(_long_contacts(long, key), key, "left"))
     return counted.selectExpr(
         *lines.columns,
         "is_closed",
@@ -65,31 +62,12 @@ def with_contacts(lines: DataFrame, key: str, line: str) -> DataFrame:
     )
 
 
-def _contacts_by_grid(lines: DataFrame, key: str) -> DataFrame:
-    """Count the contacts of long lines, comparing only edges that pass through the same cell.
-
-    A cell's sides follow the line's mean step along each axis, so that the many long edges of a
-    comb or zigzag get narrow cells.
-    """
-
-    def side(axis: str) -> Sql:
-        travelled = f"aggregate(_edges, 0D, (_sum, _e) -> _sum + abs(_e.{axis}2 - _e.{axis}1))"
-        return f"greatest(try_divide(3 * {travelled}, n_segments), {_SMALLEST_CELL}) AS {axis}"
-
-    shape = [key, "is_closed", "n_segments"]
-    sized = with_computed(lines, "_cell", f"struct({side('x')}, {side('y')})")
-    scaled = ", ".join(f"a.{c} / _cell.{c[0]} AS {c}" for c in ("x1", "y1", "x2", "y2"))
-    edges = sized.selectExpr(*shape, "_cell", "posexplode(_edges) AS (i, a)")
-    passages = cells_along(edges.selectExpr("*", f"struct({scaled}) AS edge"), "1D")
-    # A cell's list holds edges of a single line, so it is no larger than that line's own row.
-    cells = summarise(
-        passages.select(*shape, *CELL, "i", "a").repartition(key, *CELL),
-        [*shape, *CELL],
-        held="collect_list(struct(i, a))",
-    )
-    pairs = cells.selectExpr("*", "inline(held)").selectExpr("*", "inline(held) AS (j, b)")
-    contacts = pairs.where(f"i < j AND {_is_contact('a', 'b', 'j - i')}")
-    return summarise(contacts, [key], n_contacts="count(DISTINCT i, j)")
+def _long_contacts(lines: DataFrame, key: str) -> DataFrame:
+    """Count the contacts of long lines, comparing only edges that come close."""
+    shapes = lines.selectExpr(key, "is_closed", "n_segments", "_edges AS edges")
+    pairs, both = close_edge_pairs(shapes, *shapes.columns[:-1]), ("a", "b", _neighbours("j - i"))
+    decided = with_computed(pairs.where(may_touch(*both)), "touches", truly_touch(*both))
+    return summarise(decided.where("touches"), [key], n_contacts="count(DISTINCT i, j)")
 
 
 def close_rings(
