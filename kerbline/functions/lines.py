@@ -87,6 +87,42 @@ def midpoint(line: Sql) -> Sql:
     return let("_half", f"{length(line)} / 2", walk)
 
 
+def _place_at(line: Sql, metres: Sql, passes: str) -> Sql:
+    """`x` and `y` so far along the line, and the `step` that they lie on.
+
+    At a vertex, that is the step before it if `passes` is '<', and the step after it for '<='.
+    """
+    walked = f"_sum.walked + {_step_length(line)}"
+    goes_on = f"_sum.step = _i AND _i < size({line}) - 1 AND {walked} {passes} {metres}"
+    before, after = f"{line}[_sum.step - 1]", f"{line}[_sum.step]"
+    share = f"({metres} - _sum.walked) / _step"
+    place = ", ".join(
+        f"IF(_sum.walked + _step <= {metres}, {after}.{axis},"
+        f" {before}.{axis} + {share} * ({after}.{axis} - {before}.{axis})) AS {axis}"
+        for axis in "xy"
+    )
+    return _fold_steps(
+        line,
+        "named_struct('step', 1, 'walked', 0D)",
+        f"IF({goes_on}, named_struct('step', _i + 1, 'walked', {walked}), _sum)",
+        let("_step", distance(before, after), f"struct(_sum.step AS step, {place})"),
+    )
+
+
+def cut_line(line: Sql, start: Sql, end: Sql) -> Sql:
+    """The planar part of a line between two shares of its length, with the vertices in between."""
+
+    def planar(vertex: Sql) -> Sql:
+        return f"named_struct('x', {vertex}.x, 'y', {vertex}.y, 'z', double(NULL))"
+
+    first = _place_at(line, f"(({start}) * _whole)", "<=")
+    last = _place_at(line, f"(({end}) * _whole)", "<")
+    inner = f"slice({line}, _ends[0].step + 1, greatest(_ends[1].step - _ends[0].step, 0))"
+    parts = [f"array({planar('_ends[0]')})", f"transform({inner}, _v -> {planar('_v')})"]
+    joined = f"concat({', '.join(parts)}, array({planar('_ends[1]')}))"
+    return let("_whole", length(line), let("_ends", f"array({first}, {last})", joined))
+
+
 # The ways to reduce a line to one point, by the names that users give.
 POINT_METHODS: dict[str, Callable[[Sql], Sql]] = {
     "geographical_center": centroid,

@@ -44,6 +44,12 @@ def parse_point(text: Sql) -> Sql:
     return f"({_vertices(text, 'POINT', '{0}')})[0]"
 
 
+def parse_shape(text: Sql) -> Sql:
+    """The vertices of a line, or a point's vertex twice; null for any other text."""
+    twice = let("_point", parse_point(text), "IF(_point IS NULL, NULL, array(_point, _point))")
+    return f"coalesce({parse_line(text)}, {twice})"
+
+
 def vertex_count(text: Sql) -> Sql:
     """How many vertices the text has if it is a line, found without parsing it."""
     return f"coalesce(octet_length({text}) - octet_length(replace({text}, ',', '')) + 1, 0)"
@@ -59,6 +65,13 @@ def point_wkt(vertex: Sql) -> Sql:
     return let("_v", vertex, f"IF(_v.x IS NULL, NULL, {text})")
 
 
+def multiline_wkt(lines: Sql) -> Sql:
+    """The MULTILINESTRING text of one or more lines without heights."""
+    vertices = f"array_join(transform(_line, _v -> {_coordinates('_v')}), ', ')"
+    listed = f"array_join(transform({lines}, _line -> {vertices}), '), (')"
+    return f"concat('MULTILINESTRING ((', {listed}, '))')"
+
+
 def polygon_wkt(ring: Sql) -> Sql:
     """The POLYGON text of a closed ring; null for null."""
     vertices = f"array_join(transform({ring}, _v -> {_coordinates('_v')}), ', ')"

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions import lines
 from kerbline.functions.lines import POINT_METHODS
 from kerbline.functions.sql import Sql, let, literal, literals
-from kerbline.functions.wkt import parse_line, parse_point, point_wkt
-from kerbline.operators.frames import summarise, with_computed
+from kerbline.functions.wkt import parse_line, parse_point, parse_shape, point_wkt
+from kerbline.operators.containment import shapes_in_rings
+from kerbline.operators.frames import first_per_key, summarise, with_computed
 from kerbline.operators.rings import (
     DEFAULT_RING_THRESHOLD,
     close_rings,
     parse_lines,
     with_contacts,
 )
-from kerbline.operators.versions import current_rows
+from kerbline.operators.versions import IS_OPEN, current_rows
 from kerbline.scratch import stage
-from kerbline.sources.tables import read_table
+from kerbline.sinks.outputs import Output
+from kerbline.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -150,3 +152,30 @@ def stated_length_faults(
     faulty = measured.where(f"stated_m IS NULL OR abs(stated_m - measured_m) > {tolerance}")
     fault = "IF(stated_m IS NULL, 'missing', 'wrong') AS fault"
     return faulty.selectExpr("object_id", "type_id", fault, "stated_m", "measured_m")
+
+
+def objects_in_outlines(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ring_threshold: float = DEFAULT_RING_THRESHOLD,
+) -> DataFrame:
+    """The open point and line objects 'inside' each surveyed outline, or on its 'border'.
+
+    An object's own geometry counts, or else its place on the road. It is on the border if it
+    touches or crosses the ring anywhere. Lines that give no polygon go to `not_converted`.
+    """
+    surveyed, objects = tables = read_tables(spark, data_dir, "survey_lines", "road_objects")
+    output = Output(out_dir, "objects_in_outlines", tables, ring_threshold=ring_threshold)
+    rings = close_rings(parse_lines(surveyed), "geom_id", ring_threshold).selectExpr(
+        "geom_id", "status AS reason", f"IF(status = 'ok', {lines.closed_ring('line')}, NULL) ring"
+    )
+    rings = stage(first_per_key(rings, ["geom_id"], "geom_id")).rows
+    output.set_aside("not_converted", rings.where("reason != 'ok'").drop("ring"))
+
+    current = current_rows(objects, IS_OPEN, own="geometri.wkt", road="lokasjon.geometri.wkt")
+    drawn = with_computed(current, "shape", f"nvl({parse_shape('own')}, {parse_shape('road')})")
+    shapes = stage(drawn.where("shape IS NOT NULL").select("object_id", "type_id", "shape")).rows
+    found = shapes_in_rings(shapes, rings.where("reason = 'ok'"), "object_id", "geom_id")
+    return found.select("geom_id", "object_id", "type_id", "relation")

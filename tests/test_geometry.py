@@ -7,8 +7,14 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from kerbline.functions.edges import proper_edges
+from kerbline.functions.orientation import side
 from kerbline.functions.wkt import parse_point
+from kerbline.operators.edge_pairs import close_edge_pairs
+from kerbline.operators.rings import parse_lines
 from kerbline.plans import geometry
+from kerbline.sources.tables import read_table
+from tests.builders import delivery, parquet_rows
 from tests.comparison import assert_same_rows
 
 
@@ -140,3 +146,103 @@ def test_a_tight_zigzag_of_long_edges_is_counted_in_full(spark, lines):
     data_dir = lines(*map(text_of, [zigzag, struck_through, still]))
     rows = sorted(geometry.line_simplicity(spark, data_dir).collect())
     assert [row[2:] for row in rows] == [(19_999, 0, True), (20_001, 19_999, False), (0, 0, False)]
+
+
+def star(n_spikes: int) -> list[tuple[float, float]]:
+    turns = (math.pi * step / n_spikes for step in range(2 * n_spikes))
+    polar = zip([1000, 0.5] * n_spikes, turns)
+    return [(300_100 + r * math.cos(turn), 6_500_100 + r * math.sin(turn)) for r, turn in polar]
+
+
+def test_a_star_of_20000_edges_is_counted_without_pairing_them_all(spark, lines):
+    spiky = star(10_000)
+    # Swapping two neighbouring tips makes three pairs of their four edges cross.
+    for at in range(100, 20_000, 1_000):
+        spiky[at], spiky[at + 2] = spiky[at + 2], spiky[at]
+    assert exact_contacts([tuple(map(Fraction, vertex)) for vertex in spiky[90:110]]) == 3
+    data_dir = lines(text_of([*spiky, spiky[0]]))
+    assert geometry.line_simplicity(spark, data_dir).first()[1:] == (True, 20_000, 60, False)
+
+    parsed = parse_lines(read_table(spark, data_dir, "survey_lines"))
+    edges = parsed.selectExpr("geom_id", f"{proper_edges('line')} AS edges")
+    pairs = close_edge_pairs(edges, "geom_id")
+    per_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < math.comb(20_000, 2) / 10
+
+
+def nearly_in_line(dice: random.Random, origin: tuple[float, float]) -> list[tuple[float, float]]:
+    """Two ends and a point that lies between them but for rounding."""
+    a, b = ([at + dice.uniform(-1, 1) * 10 ** dice.randint(0, 6) for at in origin] for _ in "ab")
+    share = dice.choice([0.5, 0.25, dice.random()])
+    return [tuple(a), tuple(b), tuple(p + share * (q - p) for p, q in zip(a, b))]
+
+
+def test_sides_of_nearly_collinear_points_agree_with_rational_arithmetic(spark):
+    dice = random.Random(8)
+    cases = [nearly_in_line(dice, origin) for origin in [(0, 0), (300_000, 6_500_000)] * 600]
+
+    def sign(points, number) -> int:
+        (ax, ay), (bx, by), (x, y) = (map(number, point) for point in points)
+        determinant = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+        return (determinant > 0) - (determinant < 0)
+
+    exact = [sign(case, Fraction) for case in cases]
+    assert set(exact) == {-1, 0, 1} and exact != [sign(case, float) for case in cases]
+    schema = "edge struct<x1 double, y1 double, x2 double, y2 double>, x double, y double"
+    rows = spark.createDataFrame([(a + b, *point) for a, b, point in cases], schema)
+    assert [row[0] for row in rows.selectExpr(side("edge", "x", "y")).collect()] == exact
+
+
+def test_a_vertex_a_hair_beside_an_edge_does_not_touch_it(spark, lines):
+    # With neighbouring Fibonacci numbers as steps, the determinant is one unit of the last place.
+    steps, unit = [1, 1], 2**-30
+    while len(steps) < 58:
+        steps.append(steps[-1] + steps[-2])
+    places, walks = [(300_000 + x * unit, 6_500_000 + y * unit) for y, x in pairwise(steps)], []
+    for n in range(52, 58):
+        end, near = places[n - 1], places[n - 2]
+        hook = [(300_000, 6_500_000), end, (end[0], end[1] + 50), near]
+        walks += [hook, [(299_800 + x, 6_500_000) for x in range(120)] + hook]
+    rows = sorted(geometry.line_simplicity(spark, lines(*map(text_of, walks))).collect())
+    exact = [exact_contacts([tuple(map(Fraction, vertex)) for vertex in walk]) for walk in walks]
+    assert [row.n_contacts for row in rows] == exact and set(exact) == {0, 1}
+
+
+def test_objects_inside_and_on_the_border_of_outlines(spark, tables, out):
+    outlines = {
+        1: "LINESTRING (0 0, 10 0, 10 10, 6 10, 6 4, 4 4, 4 10, 0 10, 0 0.5)",
+        2: "LINESTRING (-9000 -9000, 9000 -9000, 9000 3, -9000 3, -9000 -9000)",
+        3: "LINESTRING (0 0, 10 10, 10 0, 0 10, 0 0)",
+        4: "LINESTRING (0 0, 10 0, 10 10, 0 2)",
+        5: "POINT (1 1)",
+    }
+    shapes = {
+        10: "POINT (2 4)",
+        11: "POINT (5 7)",
+        12: "POINT Z (10 5 1)",
+        13: "LINESTRING (-5000 8, 5000 8)",
+        14: "LINESTRING (1 1, 9 2)",
+        15: "LINESTRING (-1 4, -1 11, 11 11, 11 3)",
+        16: "POLYGON ((1 1, 2 1, 2 2, 1 1))",
+    }
+    objects = [delivery(n, n, geometri={"wkt": wkt}) for n, wkt in shapes.items()]
+    inside = {"wkt": "POINT (1 9)"}
+    objects += [
+        delivery(17, 17, geometri={"wkt": "POINT (1"}, lokasjon={"geometri": inside}),
+        delivery(18, 18, geometri=inside, metadata={"sluttdato": "2020-01-01"}),
+    ]
+    surveyed = [{"geom_id": n, "wkt": wkt} for n, wkt in outlines.items()] * 2
+    found = geometry.objects_in_outlines(
+        spark, tables(survey_lines=surveyed, road_objects=objects), str(out)
+    )
+    assert sorted(found.drop("type_id").collect()) == [
+        (1, 10, "inside"),
+        (1, 12, "border"),
+        (1, 13, "border"),
+        (1, 14, "inside"),
+        (1, 17, "inside"),
+        (2, 14, "inside"),
+        (2, 15, "border"),
+    ]
+    reasons = sorted(tuple(row.values()) for row in parquet_rows(out / "not_converted"))
+    assert reasons == [(3, "not_valid"), (4, "endpoints_too_far"), (5, "not_line")]

@@ -41,7 +41,9 @@ def test_on_unruly_rows_with_the_plans_for_large_data(spark, unruly_dir, configu
         "distance_to_main_road",
         "feature_tables_all_types",
         "feature_workbooks_export",
+        "indexed_store_request",
         "nearest_segment",
+        "objects_in_outlines",
         "page_field_union",
         "ring_threshold_sweep",
         "road_length_rollup",
@@ -55,10 +57,12 @@ def test_the_jobs_without_a_statement_are_those_tested_in_other_ways():
     assert set(JOBS) - set(STATED) == {
         "approx_attribute_quantiles",
         "approx_objects_per_area",
+        "download_files_export",
         "flat_pages_export",
         "line_point_geometries",
         "live_changeset_submit",
         "live_registry_download",
+        "locations_to_geometry",
         "material_imputation",
         "page_objects_export",
         "rejection_risk_model",

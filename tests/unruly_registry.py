@@ -17,6 +17,8 @@ DAYS = ("1999-01-01", "2000-01-01", "2000-01-02", "2010-06-30", "2015-01-01", "2
 BAD_DAYS = ("", "2015-02-30", "2015-1-1", "2015-01-01\n", " 2015-01-01", "0000-01-01", None)
 TEXTS = ("", " ", "a;b", 'say "x"', "back\\slash", "two\r\nlines", " å ", "å", "${x}", None)
 VALUES = (*TEXTS, "Betong", "Tre", "Tre ", "1", "-2", "3.50", "1.", "1\n", "true", "2020-02-29")
+# Rings among the objects, with vertices and edges on which some of those lie.
+OUTLINES = ["0 0, 4 0, 4 4, 2 1.5, 0 4, 0 0.5", "1 1, 900 -50, 3 3, -70 800, 1 1"]
 BAD_SHAPES = (
     None,
     "",
@@ -324,7 +326,8 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         "segment_pages": dice.responses(delivered_segment),
         "survey_lines": dice.with_copies(
             [{"geom_id": BIG + n, "wkt": dice.shape(600, ["LINESTRING"])} for n in range(200)]
-        ),
+        )
+        + [{"geom_id": -n, "wkt": f"LINESTRING ({ring})"} for n, ring in enumerate(OUTLINES)],
         "change_sets": [
             {
                 "changeset_id": BIG + n,
