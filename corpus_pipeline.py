@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given, whatever those are. Null and empty texts,
-repeated rows and empty tables are treated as the stage's operator describes.
+All but the last return the columns that they were given, whatever those are. Null, empty and very
+long texts, repeated rows and empty tables are treated as the stage's operator describes; no text is
+ever cut short for its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,10 @@ from kerbline.llm.repeats import strip_repeats
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't clearly in one of the languages that `lang` names."""
+    """Drop the documents that aren't clearly in one of the languages that `lang` names.
+
+    If it names none, all documents stay.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 

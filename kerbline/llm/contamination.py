@@ -136,9 +136,9 @@ def _by_join(texts: DataFrame, items: Staged, matching: Matching) -> DataFrame:
         found = (checker.distance(*(value.as_py() for value in case)) for case in cases)
         return pa.array(found, pa.int32())
 
-    found = costly_udf(search, "text string, hits array<struct<at: long, fingerprint: long>>")("text")
-    searched = texts.select(*others, found.alias("found")).where("size(found.hits) > 0")
-    hit = settle(searched.selectExpr(*others, "found.*", "monotonically_increasing_id() AS text_no"))
+    found = costly_udf(search, "text string, hits array<struct<at: long, fingerprint: long>>")
+    searched = texts.select(*others, found("text").alias("found")).where("size(found.hits) > 0")
+    hit = settle(searched.selectExpr(*others, "found.*", "monotonically_increasing_id() text_no"))
     candidates = summarise(
         lookup(hit.rows.selectExpr("text_no", "inline(hits)"), pieces, ["fingerprint"]),
         ["text_no", "item_no"],

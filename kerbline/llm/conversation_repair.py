@@ -56,9 +56,9 @@ def repair_conversations(
 ) -> Repair:
     """Make `turns` (`conv_id`, `turn`, `role`, `text`) proper conversations at the least cost.
 
-    A row's first fault counts: it is blank if it has only ASCII white space, a duplicate if its role
-    and text came before, and truncated unless it ends in `.`, `!` or `?`. Blank rows and duplicates
-    must go. Roles count by their initial. Of equally cheap repairs, the least audit is taken.
+    A row's first fault counts: it is blank if it has only ASCII white space, a duplicate if its
+    role and text came before, and truncated unless it ends in `.`, `!` or `?`. Blank rows and
+    duplicates must go. Roles count by their initial. Among cheapest repairs, the least audit wins.
 
     Rows are ordered by turn, nulls first, and ties by role and text, so a repeated row follows its
     original as a duplicate. A null role or text counts as empty, and the rows without `conv_id` are

@@ -39,7 +39,7 @@ def _after_due_turn(state: int) -> int:
 
 
 def _insertions(state: int, costs: EditCosts) -> list[Move]:
-    """None, one or two inserted turns; a third would only lead back to the state after the first."""
+    """None, one or two inserted turns; a third would lead back to the state after the first."""
     once = _after_due_turn(state)
     states = (state, once, _after_due_turn(once))
     return [("I" * n, n * costs.insert, reached) for n, reached in enumerate(states)]

@@ -55,7 +55,7 @@ def build_indexes(
     usable = settle(_usable(vectors), least="min(size(vector))", most="max(size(vector))")
     lengths = [(usable.measures["most"] or 0, usable.count)]
     if usable.measures["least"] != usable.measures["most"]:
-        lengths = usable.rows.selectExpr("size(vector) AS length").groupBy("length").count().collect()
+        lengths = usable.rows.selectExpr("size(vector) AS n").groupBy("n").count().collect()
     indexes = [
         _index(usable.rows.where(f"size(vector) = {length}"), n_rows, sample_size, branching)
         for length, n_rows in sorted(lengths)

@@ -39,7 +39,8 @@ def pack_documents(
     batch is a range of ids. Tokens are never shuffled.
 
     A null or empty text is `end_id` alone. Every row is packed, also one that repeats another or
-    has no id. Other columns are ignored, and an empty table gives no rows.
+    has no id. A very long text is tokenized whole, in one task, and gives as many sequences as it
+    takes. Other columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

@@ -239,7 +239,8 @@ class _Words:
             "n_hot": n_hot[chosen],
         }
         cuts = np.append(np.flatnonzero(run_starts(targets)), len(targets))
-        packets = {"target": targets[cuts[:-1]], "grams": cut_bytes(data, bounds[cuts], pa.binary())}
+        spelt = cut_bytes(data, bounds[cuts], pa.binary())
+        packets = {"target": targets[cuts[:-1]], "grams": spelt}
         for name, kind in _NUMBERS.items():
             column = numbers[name].astype(kind)
             packets[name] = cut_bytes(column, cuts * column.itemsize, pa.binary())
@@ -286,9 +287,10 @@ def _compacted(edges: DataFrame, ends: DataFrame, order: int) -> Staged:
     Such nodes form no cycle, since its flow could never end. Each edge finds the head of its path
     by pointer jumping. A path lies within a piece of text, so it is no longer than a document.
     """
+    edge = "struct(weight, phrase)"
     touching = [
-        edges.selectExpr("lang", f"{first_words(order - 1)} node", "struct(weight, phrase) leaving"),
-        edges.selectExpr("lang", f"{last_words(order - 1)} node", "struct(weight, phrase) coming"),
+        edges.selectExpr("lang", f"{first_words(order - 1)} AS node", f"{edge} AS leaving"),
+        edges.selectExpr("lang", f"{last_words(order - 1)} AS node", f"{edge} AS coming"),
         ends.where(f"n_words = {order - 1}").selectExpr("lang", "phrase node", "weight stopping"),
     ]
     nodes = summarise(
@@ -315,10 +317,11 @@ def _compacted(edges: DataFrame, ends: DataFrame, order: int) -> Staged:
         before, followers = followers, settle(jumped, moved="count_if(doubled)")
         discard(before)
 
+    added = f"struct(step, {last_words(1)} AS word) AS next"
     members = [
         edges.select("lang", "phrase", "weight"),
         followers.rows.selectExpr("lang", "phrase", "true AS follows"),
-        followers.rows.selectExpr("lang", "head phrase", f"struct(step, {last_words(1)} word) next"),
+        followers.rows.selectExpr("lang", "head AS phrase", added),
     ]
     gathered = summarise(
         union(members),

@@ -82,7 +82,8 @@ def simhash_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     nodes = settle(summarise(signed, ["node"], first_id="min(doc_id)"))
     components = settle(near_components(nodes, simhash))
     placed = nodes.rows.join(narrow_side(components), "node", "left")
-    heads = settle(summarise(placed.dropna(subset="component"), ["component"], head="min(first_id)"))
+    linked = placed.where("component IS NOT NULL")
+    heads = settle(summarise(linked, ["component"], head="min(first_id)"))
     placed = placed.selectExpr("node", "first_id", "nvl(component, node) AS component")
     named = lookup(placed, narrow_side(heads), ["component"], "left")
     classes = settle(named.selectExpr("node", "nvl(head, first_id) AS component_id"))

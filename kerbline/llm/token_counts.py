@@ -44,7 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, most_common: int = 2**19)
     shuffle. All others are joined by a shuffle. The setting never changes a count.
 
     A null text counts as empty. Repeated rows and rows without an id each get their own result.
-    Other columns are ignored, and an empty table gives no rows.
+    A very long text is counted whole; the memory of its task grows with it. Other columns are
+    ignored, and an empty table gives no rows.
     """
     texts, splitter = document_texts(docs), _Splitter(docs.sparkSession, tokenizer_path)
     seen = texts.mapInArrow(splitter.occurrences, "pretoken binary, occurrences long")

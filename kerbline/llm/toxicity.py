@@ -135,7 +135,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The columns are `doc_id`, `n_tokens`, `toxic_loglik` and `ordinary_loglik` (per token), and
     `score`, the chance that the text is toxic. A text that is null or has no letters has null
     likelihoods and scores like neutral text. Repeated rows and rows without an id each get their
-    own result. Other columns are ignored, and an empty table gives no rows.
+    own result. A very long text is scored whole; the memory of its task grows with it. Other
+    columns are ignored, and an empty table gives no rows.
     """
     scored = _likelihoods(document_texts(docs), model)
     log_odds = f"{model.slope}D * {_evidence(model)} + {model.intercept}D"

@@ -72,7 +72,8 @@ def repair_report(turns: list[tuple[int | None, str, str]]) -> tuple:
 def simhash(text: str | None, width: int) -> int:
     words = words_of(text)
     starts = range(max(len(words) - width + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = (" ".join(words[at : at + width]) for at in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join(str(int(2 * bits.count("1") > len(hashes))) for bits in columns), 2)
 

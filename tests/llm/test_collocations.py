@@ -19,7 +19,8 @@ def chatter(rng: random.Random) -> str:
     """Made-up text of a few words, with a hot pair, a fixed saying and every kind of break."""
     saying = "one two three four five six seven eight nine ten eleven twelve"
     parts = ["Of the", "of the", "a", "b", "É", "é", "\x00", saying, str(rng.randrange(50))]
-    return "".join(rng.choice(parts) + rng.choice([*" " * 20, *"\t.,;:!?\n\v\f\r"]) for _ in range(40))
+    breaks = " " * 20 + "\t.,;:!?\n\v\f\r"
+    return "".join(rng.choice(parts) + rng.choice(breaks) for _ in range(40))
 
 
 @pytest.fixture(scope="module")

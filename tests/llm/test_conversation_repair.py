@@ -44,7 +44,8 @@ def by_enumeration(rows, costs: EditCosts) -> tuple[int, str]:
 def test_the_search_finds_the_least_of_all_edit_sequences(costs):
     rng = random.Random(1)
     for rows in (random_rows(rng, rng.randint(0, 3)) for _ in range(40)):
-        assert cheapest([*steps_of(rows, costs), closing_step(costs)]) == by_enumeration(rows, costs)
+        steps = [*steps_of(rows, costs), closing_step(costs)]
+        assert cheapest(steps) == by_enumeration(rows, costs)
 
 
 def test_condensed_runs_give_the_repair_of_the_whole():
@@ -52,11 +53,13 @@ def test_condensed_runs_give_the_repair_of_the_whole():
     for rows in (random_rows(rng, rng.randint(1, 40)) for _ in range(150)):
         steps, size = steps_of(rows), rng.randint(1, 9)
         runs = [condensed(steps[at : at + size]) for at in range(0, len(steps), size)]
-        assert cheapest([*steps, closing]) == cheapest([*runs, closing]) == repair_by_table(rows)[:2]
+        cost, audit, _ = repair_by_table(rows)
+        assert cheapest([*steps, closing]) == cheapest([*runs, closing]) == (cost, audit)
 
 
 def turn_table(spark, rows):
-    return frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    texts = {"role": pa.string(), "text": pa.string()}
+    return frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), **texts)
 
 
 def test_a_worked_conversation(spark):
@@ -88,7 +91,8 @@ def test_odd_rows_and_a_conversation_with_a_third_of_them(
     chats[100] = [(None, None, None), (None, "user", "long " * 200_000), (None, None, "Who?")]
     chats[101] = [(n, "user", None) for n in range(9)] + [(9, "user", "At last.")]
     rows = [(conv_id, *row) for conv_id, own in chats.items() for row in own]
-    repair = repair_conversations(turn_table(spark, rng.sample(rows, len(rows))), part_rows=part_rows)
+    rng.shuffle(rows)
+    repair = repair_conversations(turn_table(spark, rows), part_rows=part_rows)
     digests = dict(transcript_digests(repair.conversations).collect())
     assert bag((*row, digests[row.conv_id]) for row in repair.report.collect()) == bag(
         (conv_id, *repair_report([(turn, role or "", text or "") for turn, role, text in own]))

@@ -90,7 +90,7 @@ def test_three_hundred_languages_in_blocks_equal_plain_compression(spark, block_
 def test_a_tie_goes_to_the_more_frequent_language(spark):
     text = prose(random.Random(5), 100)
     twins = fit_dictionaries(labelled(spark, [(text, "aa"), (text, "zz"), (text, "zz")]))
-    assert identify_languages(documents(spark, [(1, text)]), twins).collect() == [(1, "zz", 0, True)]
+    assert identify_languages(documents(spark, [(1, text)]), twins).first() == (1, "zz", 0, True)
 
 
 def test_one_language_none_and_no_documents(spark, dictionaries, caplog):

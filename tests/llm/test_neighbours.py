@@ -52,7 +52,8 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark):
     points[::3] = points[0]
     rows = vectors(spark, list(enumerate(points.tolist())))
     queries = rows.where("vec_id % 50 = 0")
-    found = sorted(nearest_neighbours(build_indexes(rows), queries, recall=1, tile_rows=16).collect())
+    indexes = build_indexes(rows)
+    found = sorted(nearest_neighbours(indexes, queries, recall=1, tile_rows=16).collect())
     expected = [
         (query, rank, vec_id, distance)
         for query in range(0, 600, 50)

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from kerbline.llm.bk_trees import Forest
-from kerbline.llm.simhash import SimHash, bucket_masks, fingerprints, near_components, simhash_groups
+from kerbline.llm.simhash import (
+    SimHash,
+    bucket_masks,
+    fingerprints,
+    near_components,
+    simhash_groups,
+)
 from kerbline.scratch import stage
 from tests.llm.corpora import bag, documents, odd_rows, prose, reworded
 from tests.llm.plain_versions import leaders, simhash, simhash_rows
@@ -51,7 +57,8 @@ def test_fingerprints_follow_the_majority_of_each_bit(width):
 def test_a_tree_connects_what_all_pairs_would(radius):
     values = np.array(clustered_values(random.Random(radius)), np.uint64)
     keys = np.zeros_like(values)
-    followers, heads = (a.tolist() for a in Forest.build(keys, values).connect(keys, values, radius))
+    tree = Forest.build(keys, values)
+    followers, heads = (side.tolist() for side in tree.connect(keys, values, radius))
     assert groups_of(zip(followers + heads, heads * 2)) == near_groups(values.tolist(), radius)
 
 
@@ -76,7 +83,8 @@ def test_crowded_buckets_in_many_parts_lose_no_link(spark, broadcast_bytes):
 def test_odd_rows_and_planted_copies(spark):
     rng = random.Random(5)
     base = prose(rng, 1500)
-    rows = [*odd_rows(), (99, base.upper()), *((100 + n, reworded(rng, base, n)) for n in range(40))]
+    copies = [(100 + n, reworded(rng, base, n)) for n in range(40)]
+    rows = [*odd_rows(), (99, base.upper()), *copies]
     found = simhash_groups(documents(spark, rows), SimHash(4)).collect()
     assert bag((n, value % 2**64, head) for n, value, head in found) == bag(simhash_rows(rows, 4))
     assert len({row.fingerprint for row in found if row.component_id == 99}) > 3
