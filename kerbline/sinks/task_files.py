@@ -4,6 +4,7 @@ Executors write through `pyarrow.fs`, so the folder must be on a file system tha
 """
 
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
@@ -48,7 +49,8 @@ def write_named_files(rows: DataFrame, path: str, order: str, fill: Fill) -> dic
     """
     attempts = OwnFolder(rows.sparkSession, path, "_attempts")
     attempts.make_folder(attempts.path)
-    drafts = attempts.uri(attempts.path)
+    # Hadoop has names of its own for the scheme that PyArrow calls s3.
+    drafts = re.sub("^s3[an]:", "s3:", attempts.uri(attempts.path))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = pyarrow.fs.FileSystem.from_uri(drafts)
