@@ -29,7 +29,7 @@ from kerbline.llm.frames import (
     narrow_side,
     settle,
 )
-from kerbline.llm.piece_filter import PieceFilter, piece_fingerprint
+from kerbline.llm.piece_filter import PieceFilter, piece_filter, piece_fingerprint
 from kerbline.operators.frames import on_all_cores, summarise
 from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged
@@ -123,7 +123,7 @@ def _by_broadcast(texts: DataFrame, items: Staged, matching: Matching) -> DataFr
 def _by_join(texts: DataFrame, items: Staged, matching: Matching) -> DataFrame:
     cut = _cut_items(items.rows, matching)
     pieces = cut.rows.selectExpr("item_no", "inline(pieces)")
-    shared = texts.sparkSession.sparkContext.broadcast(vars(PieceFilter.of(pieces)))
+    shared = texts.sparkSession.sparkContext.broadcast(vars(piece_filter(pieces)))
     others = texts.drop("text").columns
 
     def search(own: pa.Array) -> pa.Array:

@@ -1,7 +1,6 @@
 """Finding where a text may hold any of very many short strings, in bounded memory."""
 
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +33,6 @@ class PieceFilter:
     words: np.ndarray
     widths: frozenset[int]
 
-    @classmethod
-    def of(cls, pieces: DataFrame) -> Self:
-        """The filter of `pieces` (`length`, `fingerprint`). With very many, more windows pass."""
-        widths = f"collect_set(least(length, {_FINGERPRINT_CHARS}))"
-        n_pieces, widths = summarise(pieces, [], n="count(*)", widths=widths).first()
-        words = np.zeros(min(n_pieces // _PIECES_PER_WORD + 1, _MOST_WORDS), np.int64)
-        word = f"shiftrightunsigned(fingerprint, {_WORD_FIELD}) % {len(words)} AS word"
-        bits = (f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in _BIT_FIELDS)
-        placed = pieces.selectExpr("fingerprint", word)
-        filled = summarise(placed, ["word"], bits=f"bit_or({' | '.join(bits)})").toArrow()
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words.view(np.uint64), frozenset(widths))
-
     def hits(self, texts: list[str]) -> pa.Array:
         """For each text, the offset `at` and the `fingerprint` of every window that passes."""
         found = [self._windows(text) for text in texts]
@@ -70,3 +56,16 @@ class PieceFilter:
     def _passes(self, prints: np.ndarray) -> np.ndarray:
         words = self.words[(prints >> _WORD_FIELD) % len(self.words)]
         return np.bitwise_and.reduce([words >> (prints >> at & 63) for at in _BIT_FIELDS]) & 1
+
+
+def piece_filter(pieces: DataFrame) -> PieceFilter:
+    """The filter of `pieces` (`length`, `fingerprint`). With very many, more windows pass."""
+    widths = f"collect_set(least(length, {_FINGERPRINT_CHARS}))"
+    n_pieces, widths = summarise(pieces, [], n="count(*)", widths=widths).first()
+    words = np.zeros(min(n_pieces // _PIECES_PER_WORD + 1, _MOST_WORDS), np.int64)
+    word = f"shiftrightunsigned(fingerprint, {_WORD_FIELD}) % {len(words)} AS word"
+    bits = (f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in _BIT_FIELDS)
+    placed = pieces.selectExpr("fingerprint", word)
+    filled = summarise(placed, ["word"], bits=f"bit_or({' | '.join(bits)})").toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return PieceFilter(words.view(np.uint64), frozenset(widths))
