@@ -1,8 +1,9 @@
 """Repair of conversations whose turns are blank, repeated, cut short or out of order.
 
 Faults are found by windows and aggregates, so the search (see `edit_search`) sees only each row's
-role initial and fault. No task holds more than one part of a conversation. The parts of a long one
-are searched apart, between every two states, and the same search then runs over their results.
+role initial and fault. No task holds the texts of more than one part of a conversation. The parts of
+a long one are searched apart, between every two states, and the same search then runs over their
+results; only its audit, a letter per row, comes together.
 """
 
 import hashlib
@@ -23,15 +24,21 @@ from kerbline.operators.frames import summarise
 from kerbline.operators.ordered import previous, scan, total
 from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged, read_together
+from kerbline.session import shuffle_partitions
 
 FAULTS = ("blank", "duplicate", "truncated")
 
 _LAST_CHARACTER = r"right(btrim(text, ' \t\n\u000B\u000C\r'), 1)"
-# For each turn of a repaired part: its row in that part unless inserted, and its role unless kept.
-_SCRIPT = pa.list_(pa.struct({"source": pa.int32(), "role": pa.string()}))
 _OUTCOME = pa.schema(
-    {"cost": pa.int64(), "audit": pa.string(), "scripts": pa.list_(_SCRIPT), "step": pa.string()}
+    {
+        "cost": pa.int64(),
+        "audit": pa.string(),
+        "scripts": pa.list_(pa.string()),
+        "step": pa.string(),
+    }
 )
+# A script is an audit that names new roles: what a user's and an assistant's turn are spelt as.
+_SCRIPT_LETTERS = {"D": "DD", "I": "UA", "K": "KK", "R": "ua"}
 # Most conversations have one of a few shapes, and a task remembers the repairs of so many.
 _REMEMBERED_SHAPES = 4096
 
@@ -155,22 +162,20 @@ def _search_parts(
 
     shape = r"array_join(sort_array(collect_list(struct(place, step))).step, '\n')"
     numbered = steps.selectExpr("*", f"place DIV {part_rows} AS part")
-    shapes = summarise(numbered, ["conv", "part"], shape=shape).withColumnRenamed("part", "place")
+    # A fixed number of partitions, since parts are costly long before they are many bytes.
+    dealt = numbered.repartition(shuffle_partitions(steps.sparkSession), "conv", "part")
+    shapes = summarise(dealt, ["conv", "part"], shape=shape).withColumnRenamed("part", "place")
     schema = from_arrow_schema(_OUTCOME).add(shapes.schema["conv"]).add("place", "long")
     return settle(shapes.mapInArrow(search, schema), unfinished="count(step)")
 
 
-def _scripts(audit: str, part_rows: int) -> list[list[tuple[int | None, str | None]]]:
-    """The turns of each part. Counted from the end, which is the assistant's, roles alternate."""
+def _scripts(audit: str, part_rows: int) -> list[str]:
+    """The script of each part. Counted from the end, which is the assistant's, roles alternate."""
     n_rows, turns_left = len(audit) - audit.count("I"), len(audit) - audit.count("D")
-    scripts, row = [[] for _ in range(0, n_rows, part_rows)], 0
+    scripts, row = ["" for _ in range(0, n_rows, part_rows)], 0
     for edit in audit:
-        if edit != "D":
-            part, source = divmod(min(row, n_rows - 1), part_rows)
-            role = "assistant" if turns_left % 2 else "user"
-            scripts[part].append((None if edit == "I" else source, None if edit == "K" else role))
-            turns_left -= 1
-        row += edit != "I"
+        scripts[min(row, n_rows - 1) // part_rows] += _SCRIPT_LETTERS[edit][turns_left % 2]
+        row, turns_left = row + (edit != "I"), turns_left - (edit != "D")
     return scripts
 
 
@@ -179,9 +184,11 @@ def _edited(rows: DataFrame, repairs: DataFrame) -> DataFrame:
     scripts = repairs.selectExpr(
         "conv", "size(scripts) = 1 AS is_whole", "posexplode(scripts) AS (part, script)"
     )
-    turns = """transform(script, line -> struct(
-        nvl(line.role, get(given, line.source).role) AS role,
-        nvl(get(given, line.source).text, '') AS text)) AS turns"""
+    per_row = "regexp_extract_all(script, '[UA]*+[DKua]|[UA]++', 0)"
+    turn = """struct(decode(lower(edit), 'u', 'user', 'a', 'assistant', own.role) AS role,
+        IF(edit IN ('U', 'A'), '', own.text) AS text)"""
+    made = f"transform(regexp_extract_all(edits, '[^D]', 0), edit -> {turn})"
+    turns = f"flatten(zip_with({per_row}, given, (edits, own) -> {made})) AS turns"
     parts = summarise(rows, ["conv", "part"], given=listed).join(scripts, ["conv", "part"])
     return parts.selectExpr("conv.conv_id", "part", "is_whole", turns)
 
