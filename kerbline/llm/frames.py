@@ -1,6 +1,7 @@
 """DataFrame idioms that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ _WHILE_SETTLING = {
 }
 # A Bloom filter has at most this many words of 64 bits, and is useless with more keys per word.
 _FILTER_WORDS, _KEYS_PER_WORD = 2**19, 48
+_UNITS_PER_TASK = 16
 
 GroupWork = Callable[[pa.Table], Iterable[pa.RecordBatch]]
 
@@ -97,6 +99,12 @@ def per_group(dealt: DataFrame, keys: Sequence[str], work: GroupWork, schema: st
     return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def task_count(rows: DataFrame, n_units: int) -> int:
+    """Tasks for so many units of work of a few megabytes: several in each, but no idle cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(n_units / _UNITS_PER_TASK), min(n_units, cores), 1)
+
+
 def at_targets(packets: DataFrame, n_tasks: int, work: GroupWork, schema: str) -> DataFrame:
     """Deal packets to so many tasks in turn, and apply `work` to those of each `target`."""
     dealt = packets.repartitionById(n_tasks, (packets["target"] % n_tasks).cast("int"))

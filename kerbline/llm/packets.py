@@ -2,19 +2,62 @@
 
 A packet holds all records that one sender has for one target. It stores them byte plane by byte
 plane and leaves out the planes that are all zero, so small numbers take little room.
+
+With thousands of senders and targets, packets would shrink to a few records each. They then travel
+in two hops, by way of `Relays`.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from kerbline.llm.arrays import offsets_of, run_starts, sort_order
+from kerbline.llm.frames import at_targets, task_count
 
 PACKETS = "target long, sender long, packet binary"
 # A packet begins with one bit per byte plane that it holds, so it has at most eight columns.
 _HEADER = 8
+# The sender of a packet whose records name their own senders, in a last column.
+_RELAYED = 2**62
+
+
+@dataclass(frozen=True)
+class Relays:
+    """A square of relays, `side` by `side`; with a side of 1, packets go straight to their targets.
+
+    Senders share a row and targets a column, so each makes or gets about `side` packets.
+    """
+
+    side: int = 1
+
+    @classmethod
+    def between(cls, n_targets: int, max_fan_out: int) -> Self:
+        """About as many relays as targets, if those are too many to be reached directly."""
+        return cls(isqrt(n_targets) + 1 if n_targets > max_fan_out else 1)
+
+    def deal(self, sender: int, targets: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        """Like `deal`, for packets that are to be `forwarded`."""
+        if self.side == 1:
+            return deal(sender, targets, columns)
+        relays = sender % self.side * self.side + targets % self.side
+        return deal(sender, relays, [*columns, targets])
+
+    def forwarded(self, packets: DataFrame) -> DataFrame:
+        """The packets addressed to their targets. Each sender's records keep their order."""
+        if self.side == 1:
+            return packets
+
+        def forward(arrived: pa.Table):
+            senders, (*columns, targets) = gather(arrived)
+            yield deal(_RELAYED, targets, [*columns, senders])
+
+        return at_targets(packets, task_count(packets, self.side**2), forward, PACKETS)
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -54,6 +97,8 @@ def gather(packets: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     (steps, *others), bounds = _unpack_all(packets["packet"].to_pylist())
     totals, sizes = offsets_of(steps), np.diff(bounds)
     first = totals[1:] - np.repeat(totals[bounds[:-1]], sizes)
+    if packets["sender"][0].as_py() == _RELAYED:
+        return others[-1], [first, *others[:-1]]
     return np.repeat(packets["sender"].to_numpy(), sizes), [first, *others]
 
 

@@ -13,6 +13,8 @@ an error is about 2**-64 per window, however many windows there are.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -37,16 +39,9 @@ from kerbline.llm.arrays import (
     text_slices,
     window_hashes,
 )
-from kerbline.llm.frames import TEXT_KEY, at_targets, discard, possibly_among, settle
-from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
-from kerbline.llm.suffix_array import (
-    Sizing,
-    SortedRange,
-    at_blocks,
-    block_text,
-    sort_suffixes,
-    task_count,
-)
+from kerbline.llm.frames import TEXT_KEY, at_targets, discard, possibly_among, settle, task_count
+from kerbline.llm.packets import PACKETS, Relays, gather, pack, unpack
+from kerbline.llm.suffix_array import Sizing, SortedRange, at_blocks, block_text, sort_suffixes
 from kerbline.operators.frames import first_per_key, on_all_cores, summarise, with_computed
 from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged, read_together
@@ -220,8 +215,9 @@ def _shared_stretches(texts: Staged, width: int, sizing: Sizing) -> Staged:
     shared and scatters all but the first, so that a hot anchor crowds no task.
     """
     n_groups = max(ceil(texts.measures["n_stretches"] / sizing.range_records), 1)
+    relays = sizing.relays(texts.measures["n_stretches"])
 
-    def send(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def send(sender: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         anchors, bounds = flat_bytes(rows["anchors"])
         anchors, own = anchors.view(np.int64), owners(bounds // 8)
         starts = flat_bytes(rows["starts"])[0].view(np.int32)
@@ -230,12 +226,13 @@ def _shared_stretches(texts: Staged, width: int, sizing: Sizing) -> Staged:
         is_first, is_shared = _occurrences(anchors)
         targets = np.where(is_first, anchors, np.arange(len(own))) % n_groups
         numbers = rows["text_no"].to_numpy()[own]
-        return deal(0, targets, [numbers, anchors, starts, ends - starts, is_shared])
+        return relays.deal(sender, targets, [numbers, anchors, starts, ends - starts, is_shared])
 
     def send_all(batches):
-        for batch in batches:
+        senders = count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK)
+        for batch in in_tuned_worker(batches):
             for start, end in slice_bounds(batch["size"].to_numpy(), width * 2**16):
-                yield send(batch.slice(start, end - start))
+                yield send(next(senders), batch.slice(start, end - start))
 
     def meet(packets: pa.Table):
         numbers, anchors, starts, sizes, marked = gather(packets)[1]
@@ -243,7 +240,7 @@ def _shared_stretches(texts: Staged, width: int, sizing: Sizing) -> Staged:
         columns = [column[shared] for column in (numbers, starts, starts + sizes, anchors)]
         yield pa.record_batch(columns, ["text_no", "start", "end", "anchor"])
 
-    packets = texts.rows.drop("key").mapInArrow(send_all, PACKETS)
+    packets = relays.forwarded(texts.rows.drop("key").mapInArrow(send_all, PACKETS))
     found = at_targets(packets, task_count(packets, n_groups), meet, f"{_SPANS}, anchor long")
     return settle(found, size=f"sum(end - start + {width})")
 
@@ -347,13 +344,14 @@ def _repeated_runs(blocks: DataFrame, size: int, width: int, sizing: Sizing) ->
             {"text_no": numbers[regions], "start": starts + shift, "end": ends + shift}
         )
 
-    schema = f"{PACKETS}, prefix long"
-    reports = sort_suffixes(blocks, size, width, _compare_neighbours, schema, prefixes, sizing)
+    schema, relays = f"{PACKETS}, prefix long", sizing.relays(size)
+    compare = partial(_compare_neighbours, relays)
+    reports = sort_suffixes(blocks, size, width, compare, schema, prefixes, sizing)
     packets = read_together(reports)
     at_borders = packets.where("prefix IS NOT NULL")
     meeting = at_borders.groupBy("prefix").count().where("count > 1")
     across = at_borders.join(meeting, "prefix", "left_semi")
-    repeated = packets.where("prefix IS NULL").unionByName(across).drop("prefix")
+    repeated = relays.forwarded(packets.where("prefix IS NULL").unionByName(across).drop("prefix"))
     n_tasks = task_count(packets, ceil(size / sizing.block_symbols))
     layouts = blocks.select("block", "layout")
     found = settle(at_blocks(layouts, repeated, n_tasks, runs, _SPANS))
@@ -361,7 +359,7 @@ def _repeated_runs(blocks: DataFrame, size: int, width: int, sizing: Sizing) ->
     return found
 
 
-def _compare_neighbours(part: SortedRange) -> Iterator[pa.RecordBatch]:
+def _compare_neighbours(relays: Relays, part: SortedRange) -> Iterator[pa.RecordBatch]:
     """Tell blocks which suffixes equal a neighbour.
 
     The range's first and last suffix have a neighbour elsewhere, and are sent with their `prefix`.
@@ -371,8 +369,8 @@ def _compare_neighbours(part: SortedRange) -> Iterator[pa.RecordBatch]:
     same = ~run_starts(prefixes[order])
     repeated = np.empty_like(same)
     repeated[order] = same | np.roll(same, -1)
-    packets = deal(part.number, part.blocks[repeated], [part.positions[repeated]])
+    packets = relays.deal(part.number, part.blocks[repeated], [part.positions[repeated]])
     yield packets.append_column("prefix", pa.nulls(len(packets), pa.int64()))
     for end in {order[0], order[-1]}:
-        packet = deal(part.number, part.blocks[[end]], [part.positions[[end]]])
+        packet = relays.deal(part.number, part.blocks[[end]], [part.positions[[end]]])
         yield packet.append_column("prefix", pa.array(prefixes[[end]]))

@@ -13,6 +13,7 @@ the requested depth. Every step ends in a table in the shared checkpoint folder.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -20,14 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.llm.arrays import in_tuned_worker, run_starts, sort_order
-from kerbline.llm.frames import at_targets, discard, settle
-from kerbline.llm.packets import PACKETS, deal, gather, pack, unpack
+from kerbline.llm.frames import at_targets, discard, settle, task_count
+from kerbline.llm.packets import PACKETS, Relays, gather, pack, unpack
 from kerbline.scratch import Staged, read_together
 
 # Names and ranks are a range's number, followed by this many bits for the place within it.
 _PLACE_BITS = 24
 _SAMPLES_PER_RANGE = 24
-_UNITS_PER_TASK = 16
 _RANGES_PER_WAVE = 128
 
 Columns = list[np.ndarray]
@@ -39,19 +39,25 @@ class Sizing:
 
     A block holds up to `block_symbols` symbols and a range about `range_records` records. There
     are at most `max_ranges` ranges, which bounds the sample that the splitters are taken from. The
-    last merge, by far the largest, shuffles its ranges in up to `waves` turns to save disk.
+    last merge, by far the largest, shuffles its ranges in up to `waves` turns to save disk. With
+    more ranges than `max_fan_out`, records are dealt in two hops.
     """
 
     block_symbols: int = 2**19
     range_records: int = 2**18
     max_ranges: int = 2**17
     waves: int = 2
+    max_fan_out: int = 2**12
 
     @property
     def capacity(self) -> int:
         """The longest text for which ranges keep their size."""
         return self.max_ranges * self.range_records
 
+    def relays(self, n_records: int) -> Relays:
+        """The way by which so many records reach their ranges, and the answers their blocks."""
+        return Relays.between(ceil(n_records / self.range_records), self.max_fan_out)
+
 
 @dataclass(frozen=True)
 class SortedRange:
@@ -87,7 +93,8 @@ def sort_suffixes(
     order. `carry` may compute more columns from a block's symbols and its wanted positions, which
     reach the report. The tables returned hold the reports' rows, and are the caller's to discard.
     """
-    top = _Level(blocks.select("block", "text"), unpack, n_symbols, sizing, is_top=True)
+    relays = sizing.relays(n_symbols)
+    top = _Level(blocks.select("block", "text"), unpack, n_symbols, sizing, relays, is_top=True)
     return _sort(top, depth, report, schema, carry)
 
 
@@ -105,12 +112,6 @@ def at_blocks(
     return at_targets(own.unionByName(answers), n_tasks, receive, schema)
 
 
-def task_count(rows: DataFrame, n_units: int) -> int:
-    """Tasks for so many blocks or ranges: a few in each, but no idle cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(ceil(n_units / _UNITS_PER_TASK), min(n_units, cores), 1)
-
-
 @dataclass(frozen=True)
 class _Level:
     """A text of the recursion. `read` turns a block's `text` into its symbols and wanted flags."""
@@ -119,6 +120,7 @@ class _Level:
     read: Callable[[bytes], Columns]
     n_symbols: int
     sizing: Sizing
+    relays: Relays
     is_top: bool = False
     tables: Sequence[Staged] = ()
 
@@ -141,7 +143,8 @@ def _sort(level: _Level, depth: int, report: Report, schema: str, carry=None) ->
         reports = _sample_sort(level, level.blocks, _Triples, report, schema, carry)
         discard(*level.tables)
         return reports
-    used, read = _sort(_reduced(level), ceil(depth / 3), _answer_with_ranks, PACKETS), level.read
+    read, relays = level.read, level.relays
+    used = _sort(_reduced(level), ceil(depth / 3), partial(_answer_with_ranks, relays), PACKETS)
 
     def attach(block: int, text: bytes, packets: pa.Table) -> pa.RecordBatch:
         ranks = np.zeros(len(read(text)[0]) * 2 // 3 + 1, np.int64)
@@ -150,7 +153,8 @@ def _sort(level: _Level, depth: int, report: Report, schema: str, carry=None) ->
             ranks[positions] = found
         return pa.record_batch({"block": [block], "text": [text], "ranks": [pack([ranks])]})
 
-    answers, ranked_schema = read_together(used), "block long, text binary, ranks binary"
+    answers = relays.forwarded(read_together(used))
+    ranked_schema = "block long, text binary, ranks binary"
     ranked = settle(at_blocks(level.blocks, answers, level.n_tasks, attach, ranked_schema))
     discard(*used, *level.tables)
     reports = _sample_sort(level, ranked.rows, _RankedSuffixes, report, schema, carry)
@@ -158,8 +162,9 @@ def _sort(level: _Level, depth: int, report: Report, schema: str, carry=None) ->
     return reports
 
 
-def _answer_with_ranks(part: SortedRange):
-    yield deal(part.number, part.blocks, [part.positions, _numbered(part.number, part.places)])
+def _answer_with_ranks(relays: Relays, part: SortedRange):
+    ranks = _numbered(part.number, part.places)
+    yield relays.deal(part.number, part.blocks, [part.positions, ranks])
 
 
 def _numbered(number: int, places: np.ndarray) -> np.ndarray:
@@ -196,9 +201,9 @@ def _sampled_triples(symbols: np.ndarray) -> Columns:
 
 def _reduced(level: _Level) -> _Level:
     """The text of names. Blocks ask for each distinct triple once, so common ones make no skew."""
-    read, n_symbols = level.read, ceil(level.n_symbols * 2 / 3)
+    read, relays, n_symbols = level.read, level.relays, ceil(level.n_symbols * 2 / 3)
     if level.is_top:
-        return _Level(level.blocks, _named_by_value, n_symbols, level.sizing)
+        return _Level(level.blocks, _named_by_value, n_symbols, level.sizing, relays)
 
     def triples(block: int, text: bytes) -> Columns:
         return _sampled_triples(read(text)[0])
@@ -207,24 +212,25 @@ def _reduced(level: _Level) -> _Level:
 
     def ask(block: int, text: bytes) -> pa.RecordBatch:
         own = _distinct_triples(triples(block, text))[0]
-        return deal(block, _ranges_of(own, splitters.value), own)
+        return relays.deal(block, _ranges_of(own, splitters.value), own)
 
     def name(packets: pa.Table):
         number, (senders, asked) = packets["target"][0].as_py(), gather(packets)
-        yield deal(number, senders, [_numbered(number, _distinct_triples(asked)[1])])
+        yield relays.deal(number, senders, [_numbered(number, _distinct_triples(asked)[1])])
 
     def rewrite(block: int, text: bytes, packets: pa.Table) -> pa.RecordBatch:
         symbols, wanted = read(text)
         names = places = _distinct_triples(_sampled_triples(symbols))[1]
         if len(packets):
-            names = gather(packets.sort_by("sender"))[1][0][places]
+            # Names rise like the distinct triples that were sent.
+            names = np.sort(gather(packets.sort_by("sender"))[1][0], kind="stable")[places]
         return pa.record_batch({"block": [block], "text": [pack(_reduced_block(names, wanted))]})
 
-    asked = _per_block(level.blocks, ask, PACKETS)
-    names = at_targets(asked, task_count(asked, n_ranges), name, PACKETS)
+    asked = relays.forwarded(_per_block(level.blocks, ask, PACKETS))
+    names = relays.forwarded(at_targets(asked, task_count(asked, n_ranges), name, PACKETS))
     schema = "block long, text binary"
     table = settle(at_blocks(level.blocks, names, level.n_tasks, rewrite, schema))
-    return _Level(table.rows, unpack, n_symbols, level.sizing, tables=[table])
+    return _Level(table.rows, unpack, n_symbols, level.sizing, relays, tables=[table])
 
 
 def _named_by_value(text: bytes) -> Columns:
@@ -354,7 +360,7 @@ def _sample_sort(
     level: _Level, blocks: DataFrame, kind: type[_Triples], report: Report, schema: str, carry
 ) -> list[Staged]:
     """Deal the wanted suffixes to ranges, order each range, and write one table per wave."""
-    read = level.read
+    read, relays = level.read, level.relays
 
     def candidates(block: int, text: bytes, **more) -> Columns:
         return kind(block, read(text), **more).splitter_candidates()
@@ -376,9 +382,10 @@ def _sample_sort(
             now = np.flatnonzero((ranges >= start) & (ranges < start + per_wave))
             at = np.flatnonzero(suffixes.wanted)[now]
             carried = carry(suffixes.symbols, at) if carry else []
-            return deal(block, ranges[now], [at, *suffixes.records(at), *carried])
+            return relays.deal(block, ranges[now], [at, *suffixes.records(at), *carried])
 
         n_tasks = task_count(blocks, min(per_wave, n_ranges - start))
-        return settle(at_targets(_per_block(blocks, send, PACKETS), n_tasks, merge, schema))
+        sent = relays.forwarded(_per_block(blocks, send, PACKETS))
+        return settle(at_targets(sent, n_tasks, merge, schema))
 
     return [wave(start) for start in range(0, n_ranges, per_wave)]

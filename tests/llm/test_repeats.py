@@ -73,8 +73,13 @@ def test_odd_rows_and_planted_passages(spark):
 
 @pytest.mark.parametrize(
     "width, sizing",
-    [(1, Sizing()), (12, Sizing(256, 700)), (9, Sizing(2048, 3000, max_ranges=4))],
-    ids=["single bytes", "small blocks and ranges", "several sorts"],
+    [
+        (1, Sizing()),
+        (12, Sizing(256, 700)),
+        (9, Sizing(2048, 3000, max_ranges=4)),
+        (12, Sizing(256, 300, max_fan_out=2)),
+    ],
+    ids=["single bytes", "small blocks and ranges", "several sorts", "two hops"],
 )
 def test_random_texts_of_two_letters(spark, width, sizing):
     rng = random.Random(width)
