@@ -36,6 +36,17 @@ class KMeansTree:
             members += [own[cluster] for cluster in clusters]
         return cls(np.array(centres), children)
 
+    def grafted(self, subtrees: dict[int, "KMeansTree"]) -> "KMeansTree":
+        """The tree in which each of these leaves has become the root of its subtree."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            top, *others = (range(own.start + shift, own.stop + shift) for own in subtree.children)
+            children[leaf] = top
+            children += others
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.concatenate(centres), children)
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
         leaves, pending = np.zeros(len(points), np.int64), [(0, np.arange(len(points)))]

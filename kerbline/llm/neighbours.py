@@ -6,6 +6,7 @@ share of its true neighbours.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt
@@ -13,9 +14,10 @@ from math import ceil, isqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import groups, offsets_of, run_starts
-from kerbline.llm.frames import by_tile, discard, narrow_side, settle, tiles
+from kerbline.llm.frames import by_tile, discard, narrow_side, per_group, settle, task_count, tiles
 from kerbline.llm.kmeans_tree import KMeansTree, squared_distances
 from kerbline.operators.frames import first_per_key, summarise, union
 from kerbline.operators.skew import lookup
@@ -27,6 +29,8 @@ _FOUND = "query_id long, vec_id long, score double, leaf long"
 _PAIRS_AT_ONCE = 2**20
 _WIDENING = 1.1
 _QUERIES_PER_TASK = 10_000
+# A leaf is fitted on so many vectors or more, and the leaves' centres hold at most so many numbers.
+_SAMPLES_PER_LEAF, _MOST_CENTRE_VALUES = 8, 2**23
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ def build_indexes(
     """Index all `vectors` (`vec_id`, `embedding`) under about twice their square root in leaves.
 
     Vectors of different lengths have no distance, so each length gets an index of its own. Its tree
-    is fitted on at most `sample_size` vectors, chosen by a hash of the id.
+    is fitted on at most `sample_size` vectors, chosen by a hash of the id. If those are too few for
+    the leaves wanted, tasks split each leaf further, on about as many of its own at most.
 
     A row takes no part if its id or vector is null, or if the vector is zero or has a null or
     non-finite component. Of rows with one id, the lowest vector counts. Other columns are ignored,
@@ -66,8 +71,17 @@ def build_indexes(
 
 def _index(rows: DataFrame, n_rows: int, sample_size: int, branching: int) -> VectorIndex:
     sample = _matrix(_sample(rows, n_rows, sample_size)) if n_rows else np.zeros((1, 0))
-    n_leaves = max(min(2 * isqrt(n_rows), len(sample) // 8), 1)
-    tree = KMeansTree.fit(sample, n_leaves, branching)
+    wanted = min(2 * isqrt(n_rows), _MOST_CENTRE_VALUES // max(sample.shape[1], 1))
+    n_leaves = max(min(wanted, len(sample) // _SAMPLES_PER_LEAF), 1)
+    index, filed = _filed(rows, KMeansTree.fit(sample, n_leaves, branching))
+    if len(sample) < n_rows and wanted >= 2 * n_leaves:
+        subtrees = _subtrees(index, n_rows / wanted, sample_size, branching)
+        discard(filed)
+        index, _ = _filed(rows, index.tree.grafted(subtrees))
+    return index
+
+
+def _filed(rows: DataFrame, tree: KMeansTree) -> tuple[VectorIndex, Staged]:
     shared = rows.sparkSession.sparkContext.broadcast(vars(tree))
 
     def assign(batches):
@@ -75,11 +89,36 @@ def _index(rows: DataFrame, n_rows: int, sample_size: int, branching: int) -> Ve
             leaves = KMeansTree(**shared.value).leaves_of(_matrix(batch))
             yield batch.append_column("leaf", pa.array(leaves))
 
-    filed = settle(rows.mapInArrow(assign, "vec_id long, vector array<double>, leaf long")).rows
+    filed = settle(rows.mapInArrow(assign, "vec_id long, vector array<double>, leaf long"))
     sizes = np.zeros(len(tree.centres), np.int64)
-    for leaf, size in filed.groupBy("leaf").count().collect():
+    for leaf, size in filed.rows.groupBy("leaf").count().collect():
         sizes[leaf] = size
-    return VectorIndex(tree, filed, sizes)
+    return VectorIndex(tree, filed.rows, sizes), filed
+
+
+def _subtrees(
+    index: VectorIndex, leaf_size: float, sample_size: int, branching: int
+) -> dict[int, KMeansTree]:
+    """For each leaf, a tree with leaves of about `leaf_size` vectors, fitted by a task."""
+    n_leaves = np.maximum(np.rint(index.sizes / leaf_size), 1).astype(int)
+    quotas = np.minimum(4 * _SAMPLES_PER_LEAF * n_leaves, sample_size)
+    lots = pa.table({"leaf": np.arange(len(quotas)), "quota": quotas, "size": index.sizes})
+    # One row for each node of a tree that was broadcast already.
+    lots = F.broadcast(index.rows.sparkSession.createDataFrame(lots.filter(n_leaves > 1)))
+    drawn = index.rows.join(lots, "leaf").where("pmod(xxhash64(vec_id), size) < quota")
+
+    def fit(sample: pa.Table):
+        leaf = sample["leaf"][0].as_py()
+        tree = KMeansTree.fit(_matrix(sample.sort_by("vec_id")), n_leaves[leaf], branching)
+        children = [(own.start, own.stop) for own in tree.children]
+        yield pa.record_batch({"leaf": [leaf], "centres": [[*tree.centres]], "below": [children]})
+
+    schema = "leaf long, centres array<array<double>>, below array<array<long>>"
+    dealt = drawn.repartition(task_count(drawn, len(quotas)), "leaf")
+    return {
+        leaf: KMeansTree(np.array(centres), [range(*own) for own in children])
+        for leaf, centres, children in per_group(dealt, ["leaf"], fit, schema).collect()
+    }
 
 
 def nearest_neighbours(
@@ -149,11 +188,16 @@ def calibrated_visits(index: VectorIndex, queries: Staged, k: int, recall: float
         return _keep_best((_nearest_in(shared.value, rows, k) for rows in batches), k)
 
     truth = _ranked(index.rows.mapInArrow(brute_force, _FOUND), k).select("query_id", "leaf")
-    turns = {}
+    true_leaves = dict(summarise(truth, ["query_id"], leaves="collect_list(leaf)").collect())
+    needed = []
     for query_id, point in zip(sample["vec_id"].to_pylist(), _matrix(sample)):
+        unseen = Counter(true_leaves.get(query_id, ()))
         leaves = (leaf for leaf in index.tree.best_bins(point) if index.sizes[leaf])
-        turns[query_id] = {leaf: turn for turn, leaf in enumerate(leaves, 1)}
-    needed = np.array([turns[query_id][leaf] for query_id, leaf in truth.collect()] or [1])
+        for turn, leaf in enumerate(leaves, 1):
+            needed += [turn] * unseen.pop(leaf, 0)
+            if not unseen:
+                break
+    needed = np.array(needed or [1])
     visits = 1
     while (reached := np.mean(needed <= visits)) < recall:
         visits = ceil(visits * _WIDENING)

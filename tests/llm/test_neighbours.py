@@ -47,6 +47,16 @@ def test_calibrated_recall_holds_for_other_queries_with_few_visits(spark):
     assert visits < np.count_nonzero(index.sizes) / 5
 
 
+def test_tasks_split_the_leaves_that_a_small_sample_leaves_too_large(spark):
+    points = clustered(4000)
+    rows = vectors(spark, list(enumerate(points.tolist())))
+    (index,) = build_indexes(rows, sample_size=128)
+    assert index.sizes.sum() == 4000 and np.count_nonzero(index.sizes) > 100
+    found = nearest_neighbours([index], rows.where("vec_id % 50 = 0")).select("query_id", "vec_id")
+    truth = {(q, near) for q in range(0, 4000, 50) for _, near in true_neighbours(points, q)}
+    assert len(truth & set(map(tuple, found.collect()))) >= 0.9 * len(truth)
+
+
 def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark):
     points = clustered(600) + 1e6
     points[::3] = points[0]
