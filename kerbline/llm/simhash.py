@@ -36,7 +36,7 @@ _SHINGLES_AT_ONCE = 2**15
 _LOWEST_BITS_OF_BYTES = 0x0101010101010101
 # More blocks are taken until an even bucket is this small, but no more choices of them than this.
 _BUCKET_SIZE, _MOST_CHOICES = 512, 128
-_SHARDS_PER_TASK = 16
+_SHARDS_PER_TASK = 64
 _TREES = "keys binary, values binary, edges binary"
 
 
