@@ -22,7 +22,7 @@ _CELLS_AT_ONCE = 2**20
 def read_table_files(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
     """`file_path`, `row_no` and `cells` as text for all rows of the text or Parquet files.
 
-    A file's header is its row 0. Empty cells of text files are empty texts, as is nothing else.
+    A file's header is its row 0. In a text file, a missing value reads as empty text.
     """
     if file_format not in (*TEXT_FORMATS, "parquet"):
         raise ValueError(f"Can't read {file_format!r} files without a schema")

@@ -106,6 +106,7 @@ def test_large_files_in_any_layout_are_read_by_many_tasks_in_order(
         "compact": json.dumps(content, separators=(",", ":")),
         "airy": "\ufeff " + json.dumps(content, separators=("\r\n,\t", " : "), ensure_ascii=False),
     }
+    # The stray brace at the end of the third file is made up for this test.
     for name, text in (layouts | {"overlong": layouts["compact"] + "{"}).items():
         (tmp_path / f"{name}.json").write_bytes(text.encode())
     assert spark.read.text(f"{tmp_path}/compact.json", lineSep="{").rdd.getNumPartitions() > 1

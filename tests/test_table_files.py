@@ -146,6 +146,23 @@ def test_a_download_is_one_file_in_the_order_of_its_links(spark, tables, out, ei
     assert stopped == {"objects 2.csv": "terminal", "segments 1.csv": "missing"}
 
 
+@pytest.mark.parametrize("job", [download_files_export, flat_pages_export, page_objects_export])
+def test_empty_logs_give_no_rows(spark, tables, job):
+    assert job(spark, tables()).collect() == []
+
+
+def test_records_without_any_path_keep_their_rows(spark, tables):
+    bodies = {1: [{}, {}], 2: [{"": None}, {"": "x"}]}
+    landed = [response(n, page_body(body, "lost"), download_id=n) for n, body in bodies.items()]
+    rows = download_files_export(spark, tables(object_pages=landed), file_format="TXT")
+    assert sorted(rows.drop("record_id", "wkt").collect()) == [
+        ("objects_1.txt", 1, [], 0),
+        ("objects_1.txt", 2, [], 0),
+        ("objects_2.txt", 1, [""], 0),
+        ("objects_2.txt", 2, [""], 1),
+    ]
+
+
 def test_no_two_downloads_may_share_a_file(spark, tables):
     data_dir = tables(object_pages=[response(n, None, download_id=n) for n in (1, 2)])
     with pytest.raises(ValueError, match="same file"):
