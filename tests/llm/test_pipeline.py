@@ -1,13 +1,16 @@
 """The pipeline's stages on a made-up corpus with one planted case for each."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kerbline.scratch import stage
-from tests.llm.corpora import bag, frame, prose, reworded
+from tests.llm.corpora import TOKENIZERS, bag, frame, prose, reworded
 
 RNG = random.Random(8)
 ORIGINAL, PASSAGE, ITEM, OTHER = (prose(RNG, n_words) for n_words in (300, 70, 20, 80))
@@ -51,5 +54,17 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, corpus):
     assert bag(firsts.collect()) == bag(row[:1] for row in expected[-1])
 
 
+def test_the_whole_run_packs_exactly_the_tokens_of_what_is_clean(spark, corpus):
+    folder = corpus([*CLEAN[:2], *WITH_PASSAGE, LEAK, *COPIES, *NO_LANGUAGE])
+    packed = defaultdict(list)
+    for piece in sorted(corpus_pipeline.run(spark, folder).collect()):
+        packed[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(TOKENIZERS["word"])
+    assert packed == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        for doc_id, text in [*CLEAN[:2], *AROUND_PASSAGE]
+    }
+
+
 def test_an_empty_corpus(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []

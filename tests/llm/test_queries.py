@@ -1,10 +1,19 @@
-"""The learned and the approximate queries on the sample corpus, against held-out truth."""
+"""The queries on the sample corpus, against plain versions and against held-out truth."""
 
+import hashlib
+import zlib
+
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
+from kerbline.jobs import plain_sql
 from kerbline.llm import queries
+from tests.llm import test_near_duplicates, test_repeats
+from tests.llm.corpora import TOKENIZERS, bag
+from tests.llm.plain_versions import collocation_rows, simhash_rows
 
 
 @pytest.fixture
@@ -17,6 +26,63 @@ def column_by_id(folder, table, key, column):
     return dict(zip(rows[key], rows[column]))
 
 
+@pytest.fixture
+def small(data_root) -> tuple[str, dict[int, str]]:
+    """The smallest sample's folder and its texts by id."""
+    folder = data_root / "sf0.001"
+    return str(folder), column_by_id(folder, "documents", "doc_id", "text")
+
+
+def test_near_duplicate_groups(spark, small):
+    folder, texts = small
+    expected = test_near_duplicates.brute_force(list(texts.items()), 2)
+    assert bag(queries.near_duplicates(spark, folder).collect()) == bag(expected)
+
+
+def test_token_counts(spark, small):
+    (folder, texts), tokenizer = small, Tokenizer.from_file(TOKENIZERS["byte"])
+    counts = {n: len(tokenizer.encode(text, add_special_tokens=False)) for n, text in texts.items()}
+    assert bag(queries.token_counts(spark, folder).collect()) == bag(
+        (n, len(text.encode()), counts[n], counts[n] > 512) for n, text in texts.items()
+    )
+
+
+def test_packed_pieces(spark, small):
+    (folder, texts), tokenizer = small, Tokenizer.from_file(TOKENIZERS["word"])
+    left = {n: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for n, t in texts.items()}
+    for piece in sorted(queries.packed_pieces(spark, folder).collect()):
+        own = left[piece.doc_id]
+        assert piece.doc_tokens - piece.start == len(own)
+        assert piece.ids_crc32 == zlib.crc32(np.array(own[: piece.length], "<u4").tobytes())
+        del own[: piece.length]
+    assert not any(left.values())
+
+
+def test_repeated_substrings(spark, small):
+    folder, texts = small
+    assert bag(queries.repeated_substrings(spark, folder).collect()) == bag(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in test_repeats.brute_force(list(texts.items()), 200)
+    )
+
+
+def test_simhash_duplicates(spark, small):
+    folder, texts = small
+    assert bag(queries.simhash_duplicates(spark, folder).collect()) == bag(
+        (doc_id, f"{value:016x}", head) for doc_id, value, head in simhash_rows(texts.items(), 4)
+    )
+
+
+def test_collocations(spark, data_root):
+    documents = pq.read_table(data_root / "sf0.01/documents.parquet")
+    expected = collocation_rows(zip(documents["lang"].to_pylist(), documents["text"].to_pylist()))
+    found = queries.collocations(spark, str(data_root / "sf0.01")).collect()
+    with duckdb.connect() as connection:
+        connection.register("documents", documents)
+        stated = connection.sql(plain_sql(queries.collocations)).fetchall()
+    assert bag(found) == bag(expected) == bag(stated) != []
+
+
 def test_held_out_languages(spark, sample):
     truth = column_by_id(sample, "documents", "doc_id", "lang")
     rows = queries.languages(spark, str(sample)).where("held_out").collect()
