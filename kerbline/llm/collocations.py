@@ -1,7 +1,5 @@
 """Collocations: phrases whose parts seldom occur apart, scored by Dice's coefficient."""
 
-from math import isqrt
-
 from pyspark.sql import DataFrame
 
 from kerbline.functions.sql import Sql
@@ -13,6 +11,7 @@ from kerbline.operators.skew import lookup
 SCORE_SCALE = 1_000_000
 
 _BEST_FIRST = "score DESC, a DESC, phrase"
+_LOTS_PER_TASK = 32
 
 
 def mine_collocations(
@@ -46,9 +45,11 @@ def ranked_collocations(graph: PhraseGraph, nested_percent: int = 80, top: int =
         raise ValueError("top must be at least 1")
     counts = settle(graph.counts())
     scored = _scored(_outermost(counts.rows, graph.order, nested_percent), counts.rows)
-    # One language may hold most phrases, so its best are first chosen in lots.
-    lot = f"pmod(xxhash64(phrase), {isqrt(counts.count // top) + 1})"
-    best = _first(_first(scored, f"lang, {lot}", top).drop("rank"), "lang", top)
+    # One language may hold most phrases, so its best are chosen in ever fewer lots.
+    n_lots = counts.count // top
+    while (n_lots := n_lots // _LOTS_PER_TASK) > 1:
+        scored = _first(scored, f"lang, pmod(xxhash64(phrase), {n_lots})", top).drop("rank")
+    best = _first(scored, "lang", top)
     totals = counts.rows.where("n_words = 0").selectExpr("lang", "f AS n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
