@@ -1,8 +1,8 @@
 """Repair of conversations whose turns are blank, repeated, cut short or out of order.
 
 Faults are found by windows and aggregates, so the search (see `edit_search`) sees only each row's
-role initial and fault. No task holds the texts of more than one part of a conversation. The parts of
-a long one are searched apart, between every two states, and the same search then runs over their
+role initial and fault. No task holds the texts of more than one part of a conversation. The parts
+of a long one are searched apart, between every two states, and the same search then runs over their
 results; only its audit, a letter per row, comes together.
 """
 
