@@ -10,6 +10,7 @@ needed. So a batch costs at most a part per key, however large the table grows.
 lists the ranges, and the folders that make up every part from then on.
 """
 
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cache
@@ -58,6 +59,10 @@ class _Layout:
 
     @classmethod
     def of(cls, report: dict) -> Self:
+        """A table kept in hashed parts reads as one oversized range, which the next commit cuts."""
+        if "live" in report:
+            folders = (f"{name}/{part}" for part, names in report["live"].items() for name in names)
+            return cls([_Part(sorted(folders), rows=sys.maxsize)])
         return cls([_Part(**part) for part in report["parts"]], report["bounds"])
 
 

@@ -1,5 +1,6 @@
 """Outputs appear whole and once; nothing that was there before is touched."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -159,3 +160,16 @@ def test_parts_split_as_they_grow_but_never_within_a_lookup_key(spark, out, conf
     assert 1 < sizes[0] < sizes[1]
     asked = spark.sql("SELECT explode(array('hot', NULL)) AS owner")
     assert set(contents(table, among=asked)) == {n for n in range(250) if n % 3 == 0 or n % 7 == 0}
+
+
+def test_a_table_in_hashed_parts_is_taken_over(spark, out, configure):
+    configure({keyed_table.ROWS_PER_PART: 10})
+    first = out / "0000000000-changes"
+    columns = ("id key", "0L age", "'inserted' action", "0L commit_no", "id % 2 part")
+    spark.range(30).selectExpr(*columns).write.parquet(str(first), partitionBy="part")
+    live = {f"part={part}": [first.name] for part in (0, 1)}
+    (first / "_report.json").write_text(json.dumps({"n_parts": 2, "live": live}))
+    table = KeyedTable(str(out), keyed_rows(spark), ["key"])
+    table.merge(1, keyed_rows(spark, (4, 1), (5, 1)), insert_or_replace_older("age"))
+    assert contents(table) == dict.fromkeys(range(30), 0) | {4: 1, 5: 1}
+    assert len(report_of(out / "0000000001-snapshot")["parts"]) == 6

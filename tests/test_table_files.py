@@ -1,6 +1,5 @@
 """Tables whose columns are found at run time: any header, any width, and many in one job."""
 
-import csv
 import json
 from collections import defaultdict
 from pathlib import Path
