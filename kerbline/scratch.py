@@ -18,6 +18,9 @@ from kerbline.functions.sql import Sql, aliased
 from kerbline.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Rows may hold megabytes. Parquet would look at a page's size only after a hundred of them, and
+# its codecs keep buffers of the largest page's size, outside the heap, for the executor's life.
+_PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 * 2**20}
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -58,7 +61,8 @@ def stage(rows: DataFrame, /, *stored_by: str, **measures: Sql) -> Staged:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "kerbline-stage")
     counted, observation = observed(rows, n_rows="count(*)", **measures)
-    counted.write.parquet(folder.path, partitionBy=list(stored_by) or None)
+    writer = counted.write.options(**_PARQUET_OPTIONS)
+    writer.parquet(folder.path, partitionBy=list(stored_by) or None)
     if (scope := _scoped_folders.get()) is None:
         folder.discard_at_exit()
     else:
