@@ -7,6 +7,7 @@ shingle sets.
 Two members may resemble each other but not the centre. So where a bucket's other members still
 lie in different components, those outside the largest take a turn as centre. These further stars
 are drawn inside tasks, on tiles of bounded size, and only links that join components leave a task.
+Parity sketches spare most of them the full sets, by a bound that no true link fails.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, text_slices
+from kerbline.llm.arrays import cut_bytes, distinct, flat_bytes, offsets_of, ranges, text_slices
 from kerbline.llm.frames import (
     TEXT_KEY,
     by_tile,
@@ -24,10 +25,18 @@ from kerbline.llm.frames import (
     document_texts,
     narrow_side,
     per_group,
+    possibly_among,
     settle,
     tiles,
 )
-from kerbline.llm.sketches import MinHash, overlaps, shingle_sets, signatures
+from kerbline.llm.sketches import (
+    MinHash,
+    overlaps,
+    parities,
+    parity_width,
+    shingle_sets,
+    signatures,
+)
 from kerbline.operators.frames import first_per_key, summarise
 from kerbline.operators.graphs import components_of
 from kerbline.operators.skew import lookup
@@ -45,7 +54,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """`doc_id`, `n_shingles`, `component_id` and `kept` for each row of `docs` (`doc_id`, `text`).
 
     `component_id` is the smallest id that links between near duplicates reach, and `kept` says
-    that it is the row's own. A text that is null or has no words is linked with nothing.
+    that it is the row's own. A text that is null or has no words is linked with nothing. A very
+    long text counts whole; the memory of its task grows with it.
 
     Repeated rows each get the same result. A row without an id is linked like any other, and kept
     only if nothing in its component has an id. Other columns are ignored, and an empty table gives
@@ -97,7 +107,7 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> Staged:
 
 def _classes(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Staged:
     """`key`, `component_id` and `is_head` for each text that has copies or links."""
-    distinct = summarise(
+    texts = summarise(
         sketches.where("n_shingles > 0"),
         ["key"],
         first_id="min(doc_id)",
@@ -105,7 +115,7 @@ def _classes(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Staged:
         n_shingles="first(n_shingles)",
         signature="first(signature)",
     )
-    nodes = settle(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
+    nodes = settle(texts.selectExpr("*", "monotonically_increasing_id() AS node"))
     members = _bucket_members(nodes.rows, minhash)
     stars = settle(members.rows.select("centre", "node").distinct())
     sets = _full_sets(docs, lookup(nodes.rows, narrow_side(stars), ["node"], "left_semi"), minhash)
@@ -139,17 +149,24 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> Staged:
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> Staged:
-    """The `shingles` and `signature` of each candidate `node`."""
-    texts = first_per_key(_keyed(docs).drop("doc_id"), ["key"], "key")
-    texts = texts.join(candidates.select("key", "node", "signature"), "key")
+    """The `shingles`, `parity` and `signature` of each candidate `node`."""
+    wanted = settle(candidates.select("key", "node", "signature"))
+    likely = possibly_among(_keyed(docs).drop("doc_id"), wanted, "key")
+    texts = first_per_key(likely, ["key"], "key")
+
+    def packed(words: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return cut_bytes(words, bounds * words.itemsize, pa.binary())
 
     def shingle(batches):
         for rows in text_slices(batches):
-            shingles, bounds = shingle_sets(rows["text"], minhash.shingle_words)
-            packed = cut_bytes(shingles, bounds * shingles.itemsize, pa.binary())
-            yield rows.select(["node", "signature"]).append_column("shingles", packed)
+            sets = shingle_sets(rows["text"], minhash.shingle_words)
+            known = rows.select(["node", "signature"]).append_column("shingles", packed(*sets))
+            yield known.append_column("parity", packed(*parities(*sets)))
 
-    return settle(texts.mapInArrow(shingle, "node long, signature binary, shingles binary"))
+    schema = "node long, signature binary, shingles binary, parity binary"
+    sets = settle(texts.join(wanted.rows, "key").mapInArrow(shingle, schema))
+    discard(wanted)
+    return sets
 
 
 def _as_links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -178,7 +195,7 @@ def _star_links(stars: Staged, sets: DataFrame, minhash: MinHash) -> Staged:
 def _further_stars(
     members: DataFrame, components: Staged, sets: DataFrame, minhash: MinHash
 ) -> Staged:
-    """Tiles of the members that may, by their signatures, have a link that the stars missed."""
+    """Tiles of the members that may, by their sketches, have a link that the stars missed."""
     spokes = members.where("size > 2 AND node != centre")
     spokes = spokes.join(narrow_side(components), "node", "left").selectExpr(
         "bucket", "band", "node", "n_shingles", "nvl(component, node) AS component"
@@ -233,9 +250,23 @@ class _Tile:
         self._is_centre = rows["is_left"].to_numpy()
         self._in_largest = rows["in_largest"].to_numpy()
         self._signatures = flat_bytes(rows["signature"].combine_chunks())[0].reshape(len(rows), -1)
+        parity, bounds = flat_bytes(rows["parity"].combine_chunks())
+        self._parity, self._parity_bounds = parity.copy().view(np.uint64), bounds // 8
+        self._folded = {}
+
+    def _parities(self, width: int) -> np.ndarray:
+        """The parity sketches folded to so many words; rows that have fewer are left at zero."""
+        if width not in self._folded:
+            widths = np.diff(self._parity_bounds)
+            folded = np.zeros((len(widths), width), np.uint64)
+            for own in (np.flatnonzero(widths == w) for w in distinct(widths[widths >= width])):
+                words = self._parity[ranges(self._parity_bounds[own], widths[own])]
+                folded[own] = np.bitwise_xor.reduce(words.reshape(len(own), -1, width), axis=1)
+            self._folded[width] = folded
+        return self._folded[width]
 
     def stars(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each centre with the nodes of other components that its size and signature allow.
+        """Each centre with the nodes of other components that its size and parity sketch allow.
 
         A pair is taken up in one direction, and only in the first band that it shares.
         """
@@ -249,10 +280,12 @@ class _Tile:
                 & (in_largest | (nodes > self._nodes[centre]))
                 & (100 * np.minimum(sizes, size) >= minhash.percent * np.maximum(sizes, size))
             ]
-            equal = self._signatures[partners] == self._signatures[centre]
-            close = equal.view(np.uint8).sum(axis=1, dtype=np.uint32) >= minhash.least_agreement
-            if close.any():
-                bands = equal[close].reshape(-1, minhash.bands, minhash.rows)
+            folded = self._parities(int(parity_width(size * minhash.percent // 100)))
+            differing = np.bitwise_count(folded[partners] ^ folded[centre]).sum(axis=1, dtype=int)
+            most_shared = (size + self._sizes[partners] - differing) // 2
+            if (close := minhash.links(most_shared, size, self._sizes[partners])).any():
+                equal = self._signatures[partners[close]] == self._signatures[centre]
+                bands = equal.reshape(-1, minhash.bands, minhash.rows)
                 met_before = bands[:, : self._band].all(axis=2).any(axis=1)
                 if not met_before.all():
                     yield centre, partners[close][~met_before]

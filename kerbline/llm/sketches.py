@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from itertools import count
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,8 @@ class MinHash:
     """Texts are near duplicates if their sets of `shingle_words` words agree by `percent` or more.
 
     Signatures have `bands` times `rows` bins, and texts that agree in all bins of a band become
-    candidates. With the defaults, a pair at exactly 80 percent is missed three times in a million.
+    candidates. With the defaults, a pair at exactly 80 percent is missed three times in a million,
+    and about twenty times if its sets have only a few shingles, which may share a bin.
     """
 
     shingle_words: int = 5
@@ -33,12 +33,6 @@ class MinHash:
     def bins(self) -> int:
         return self.bands * self.rows
 
-    @property
-    def least_agreement(self) -> float:
-        """Equal bins that a pair needs to be worth comparing: six deviations under the mean."""
-        share = self.percent / 100
-        return self.bins * share - 6 * sqrt(self.bins * share * (1 - share))
-
     def links(self, shared, size, other_size):
         """Whether sets of these sizes that share so many shingles are near duplicates."""
         return 100 * shared >= self.percent * (size + other_size - shared)
@@ -100,6 +94,25 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarra
     return mix(values + numbers).astype(np.uint8)
 
 
+def parity_width(n_shingles):
+    """The words of a set's parity sketch: a power of two, with at least two bits per shingle."""
+    return np.int64(1) << np.frexp(np.maximum(n_shingles - 1, 0) // 32)[1]
+
+
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's parity sketch, end to end, and their bounds in words.
+
+    Every shingle flips one bit, so two sketches of one width differ in no more bits than their sets
+    differ in shingles. The exclusive or of a sketch's halves is the sketch of half the width.
+    """
+    widths, sets = parity_width(np.diff(bounds)), owners(bounds)
+    starts = offsets_of(widths)
+    words = np.zeros(starts[-1], np.uint64)
+    places = starts[sets] + ((shingles >> 6).view(np.int64) & widths[sets] - 1)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (shingles & 63))
+    return words, starts
+
+
 def overlaps(own: np.ndarray, others: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many shingles of a sorted set lie in each of several non-empty sets laid end to end."""
     is_shared = own.take(np.searchsorted(own, others), mode="clip") == others

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from kerbline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from kerbline.llm.sketches import MinHash, shingle_sets, signatures
+from kerbline.llm.sketches import MinHash, parities, shingle_sets, signatures
 from kerbline.operators import graphs
 from kerbline.session import ROWS_PER_TASK
 from tests.llm.corpora import bag, documents, odd_rows, prose, reworded
@@ -80,6 +80,29 @@ def test_links_hold_at_the_threshold_and_not_below(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_short_pairs_with_unlucky_signatures_are_linked_in_a_crowd(spark):
+    texts = []
+    for name in ("p871", "p3443", "p3804"):
+        short = " ".join(f"{name}w{n}" for n in range(5))
+        texts += [short, f"{short} {name}w5", *(f"x{n} y{n} {short}" for n in range(2000))]
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(documents(spark, rows), MinHash(2)).collect()
+    crowds = (rows[start : start + 2002] for start in range(0, len(rows), 2002))
+    assert bag(found) == bag(row for crowd in crowds for row in brute_force(crowd, 2))
+    assert sorted(row.doc_id for row in found if not row.kept) == [1, 2003, 4005]
+
+
+def test_parity_sketches_never_overstate_a_difference():
+    rng = random.Random(9)
+    for n_words in (1, 5, 32, 33, 64, 70, 1000):
+        text = prose(rng, n_words)
+        texts = [text, f"{reworded(rng, text, n_words // 9)} {prose(rng, n_words // 4)}"]
+        words, bounds = parities(*shingle_sets(pa.array(texts), 1))
+        folded = np.bitwise_xor.reduce(words.reshape(-1, np.diff(bounds).min()))
+        differing = len(shingles(texts[0], 1) ^ shingles(texts[1], 1))
+        assert differing / 2 <= np.bitwise_count(folded).sum() <= differing
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(0)
     text, other = prose(rng, 200), prose(rng, 200)
