@@ -36,6 +36,7 @@ from kerbline.llm.arrays import (
 from kerbline.llm.frames import TEXT, at_targets, discard, settle
 from kerbline.operators.frames import on_all_cores, summarise, union
 from kerbline.scratch import Staged
+from kerbline.session import shuffle_partitions
 
 UNDETERMINED = "und"
 PIECE_ENDS = ".,;:!?\n\v\f\r"
@@ -47,10 +48,10 @@ _NORMAL_FORM = bytes.maketrans(
 _SPACE, _PIECE_END = b" \n"
 # A gram is its language and its words, each followed by a space. Beside the grams' bytes, a packet
 # holds these numbers for each; `n_hot` counts the hot phrases that it begins with.
-_NUMBERS = {"size": np.int32, "weight": np.int32, "n_words": np.uint8, "n_hot": np.uint8}
-_PACKETS = f"target long, grams binary, {', '.join(f'{name} binary' for name in _NUMBERS)}"
-_SLICE_BYTES, _WORDS_AT_ONCE = 2**22, 2**20
-_BYTES_PER_WORD, _TARGETS_PER_TASK = 6, 4
+_NUMBERS = np.dtype([("size", "<i4"), ("weight", "<i4"), ("n_words", "u1"), ("n_hot", "u1")])
+_PACKETS = "target long, grams binary, numbers binary"
+_WORDS_AT_ONCE = 2**19
+_BYTES_PER_WORD, _MOST_TARGETS_PER_TASK = 6, 128
 # A phrase is hot if it would fill a quarter of a target; the sample then holds it so many times.
 _HOT_IN_SAMPLE, _MOST_HOT_PHRASES = 100, 2**21
 
@@ -108,7 +109,7 @@ def last_words(n: Sql | int) -> Sql:
 
 
 def phrase_graph(
-    docs: DataFrame, order: int, min_count: int, words_per_target: int = 2**19
+    docs: DataFrame, order: int, min_count: int, words_per_target: int = 2**18
 ) -> PhraseGraph:
     """The graph of each `lang` (`und` for null) of the documents' whole `text`.
 
@@ -129,7 +130,7 @@ def phrase_graph(
     shared, n_targets = docs.sparkSession.sparkContext.broadcast(hot), max(n_targets, cores)
 
     def send(batches):
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in text_slices(batches):
             words = _Words(rows)
             for grams in words.grams(order):
                 yield words.packets(grams, shared.value, n_targets)
@@ -137,7 +138,8 @@ def phrase_graph(
     def weigh(packets: pa.Table):
         return _pruned(packets, order, min_count)
 
-    n_tasks = max(ceil(n_targets / _TARGETS_PER_TASK), cores)
+    partitions = shuffle_partitions(docs.sparkSession)
+    n_tasks = max(ceil(n_targets / _MOST_TARGETS_PER_TASK), min(n_targets, partitions))
     schema = "gram string, n_words int, weight long"
     weighed = at_targets(texts.mapInArrow(send, _PACKETS), n_tasks, weigh, schema).selectExpr(
         "url_decode(substring_index(gram, ' ', 1)) AS lang",
@@ -232,19 +234,18 @@ class _Words:
         table = np.stack(grams, axis=1)[chosen]
         data, bounds = flat_bytes(self.spellings.take(table.ravel()))
         bounds, targets = bounds[:: len(grams)], targets[chosen]
-        numbers = {
-            "size": np.diff(bounds),
-            "weight": np.diff(firsts, append=len(order)),
-            "n_words": sum(column > 0 for column in table.T[1:]),
-            "n_hot": n_hot[chosen],
-        }
+        numbers = np.empty(len(chosen), _NUMBERS)
+        numbers["size"], numbers["weight"] = np.diff(bounds), np.diff(firsts, append=len(order))
+        numbers["n_words"] = sum(column > 0 for column in table.T[1:])
+        numbers["n_hot"] = n_hot[chosen]
         cuts = np.append(np.flatnonzero(run_starts(targets)), len(targets))
-        spelt = cut_bytes(data, bounds[cuts], pa.binary())
-        packets = {"target": targets[cuts[:-1]], "grams": spelt}
-        for name, kind in _NUMBERS.items():
-            column = numbers[name].astype(kind)
-            packets[name] = cut_bytes(column, cuts * column.itemsize, pa.binary())
-        return pa.record_batch(packets)
+        return pa.record_batch(
+            {
+                "target": targets[cuts[:-1]],
+                "grams": cut_bytes(data, bounds[cuts], pa.binary()),
+                "numbers": cut_bytes(numbers.view(np.uint8), cuts * numbers.itemsize, pa.binary()),
+            }
+        )
 
 
 def _pruned(packets: pa.Table, order: int, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -258,7 +259,7 @@ def _pruned(packets: pa.Table, order: int, min_count: int) -> Iterator[pa.Record
     def joined(name: str) -> np.ndarray:
         return np.concatenate([flat_bytes(chunk)[0] for chunk in packets[name].chunks])
 
-    sent = {name: joined(name).view(kind) for name, kind in _NUMBERS.items()}
+    sent = joined("numbers").view(_NUMBERS)
     sent_grams = cut_bytes(joined("grams"), offsets_of(sent["size"]), pa.string())
     grams, (flow, loose, n_hot) = sent_grams[:0], np.zeros((3, 0), np.int64)
     for n_words in range(order, -1, -1):
