@@ -14,7 +14,7 @@ from pyspark import TaskContext
 # Text is worked on in slices of about this size, which bounds a task's scratch arrays.
 SLICE_BYTES = 2 * 2**20
 # M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of mallopt(3), in bytes.
-_ALLOCATOR_OPTIONS = {-1: 96 * 2**20, -3: 32 * 2**20}
+_ALLOCATOR_OPTIONS = {-1: 64 * 2**20, -3: 32 * 2**20}
 
 
 def in_tuned_worker(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,7 +43,7 @@ class Sizing:
     more ranges than `max_fan_out`, records are dealt in two hops.
     """
 
-    block_symbols: int = 2**19
+    block_symbols: int = 2**18
     range_records: int = 2**18
     max_ranges: int = 2**17
     waves: int = 2
