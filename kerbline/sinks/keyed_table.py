@@ -6,8 +6,9 @@ time may write to a table.
 
 Rows lie in parts, each a range of keys, and a merge reads only the parts that its keys fall into.
 A part that has outgrown its size, or gathered many folders, is written anew by itself and split as
-needed. So a batch costs at most a part per key, however large the table grows. Each folder's report
-lists the ranges, and the folders that make up every part from then on.
+needed. So a batch costs at most a part per key, however large the table grows. A small batch, whose
+keys may be scattered over all parts, reads only their pages there (see `sorted_pages`). Each
+folder's report lists the ranges, and the folders that make up every part from then on.
 """
 
 import sys
@@ -29,12 +30,22 @@ from kerbline.operators.frames import first_per_key
 from kerbline.scratch import observed
 from kerbline.session import rows_per_task
 from kerbline.sinks.outputs import publish, read_report
+from kerbline.sinks.sorted_pages import (
+    MOST_SOUGHT_KEYS,
+    PAGE_ROWS,
+    can_seek,
+    is_one_of,
+    sorted_writer,
+    spelling,
+)
 
 # The number of rows beyond which a part is split; by default what one task should take.
 ROWS_PER_PART = "spark.kerbline.rowsPerPart"
 # Once a part has to be read from this many folders, it is written anew as one.
 SNAPSHOT_EVERY = 32
 _SAMPLES_PER_PART = 32
+# Seeking pays if it skips three pages out of four.
+_LEAST_ROWS_PER_SOUGHT_KEY = 4 * PAGE_ROWS
 
 
 @dataclass(frozen=True)
@@ -135,15 +146,27 @@ class KeyedTable:
         `among` narrows the result to rows that equal one of its rows in the columns it has.
         """
         layout = self._layout(before)
-        parts = layout.parts
         if layout.bounds and among is not None and set(self._split_by) <= set(among.columns):
-            touched = among.selectExpr(self._part(layout)).distinct().collect()
-            parts = [parts[row.part] for row in touched]
-        return self._latest(parts, among)
-
-    def _latest(self, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
+            places, sought = self._locate(among, layout)
+            return self._latest([layout.parts[place] for place in places], among, sought)
+        return self._latest(layout.parts, among)
+
+    def _locate(self, among: DataFrame, layout: _Layout) -> tuple[list[int], Sql]:
+        """The parts that the keys fall into and, if the keys are few, a filter for their pages."""
+        leading = self._schema[self._split_by[0]]
+        asked = dict(among.selectExpr(self._part(layout)).groupBy("part").count().collect())
+        n_rows = sum(layout.parts[place].rows for place in asked)
+        most = min(MOST_SOUGHT_KEYS, n_rows // _LEAST_ROWS_PER_SOUGHT_KEY)
+        if not can_seek(leading) or not 0 < sum(asked.values()) <= most:
+            return list(asked), "true"
+        keys = among.selectExpr(spelling(leading)).collect()
+        return list(asked), is_one_of(leading, map(itemgetter(0), keys))
+
+    def _latest(
+        self, parts: list[_Part], among: DataFrame | None = None, sought: Sql = "true"
+    ) -> DataFrame:
         def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
+            rows = self._scan(folders).where(sought)
             return rows if among is None else _match(rows, among, "left_semi")
 
         rows = scan([folder for part in parts for folder in part.folders[:1]])
@@ -203,7 +226,7 @@ class KeyedTable:
             layout = prepare()
             split = rows.selectExpr("*", self._part(layout)).hint("rebalance", "part")
             counted, observation = observed(split, n_rows="count(*)")
-            counted.write.partitionBy("part").parquet(path)
+            sorted_writer(counted, ["part", *self._split_by]).partitionBy("part").parquet(path)
             sizes, parts = [(0, observation.get["n_rows"])], list(layout.parts)
             if layout.bounds:
                 written = self.spark.read.schema(split.schema).parquet(path)

@@ -148,6 +148,45 @@ def test_a_batch_reads_as_much_from_a_table_ten_times_as_large(spark, out, confi
     assert bytes_read(80_000) < 1.6 * bytes_read(8_000)
 
 
+def bytes_fetched(spark) -> int:
+    """All that Spark's process has read so far."""
+    counters = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/io").read_text().split()
+    return int(counters[counters.index("rchar:") + 1])
+
+
+@pytest.mark.skipif(not Path("/proc/self/io").exists(), reason="needs the kernel's read counters")
+def test_scattered_keys_cost_about_as_much_in_a_table_ten_times_as_large(spark, out):
+    def bytes_read(n_rows: int) -> tuple[int, int]:
+        rows = spark.range(n_rows).selectExpr("id AS key", "unhex(sha2(string(id), 512)) AS note")
+        table = KeyedTable(f"{out}/{n_rows}", rows, ["key"])
+        table.commit(0, rows, "'inserted'")
+        stored = table.read(among=spark.range(1_000).selectExpr(f"id * {n_rows // 1_000} AS key"))
+        before = bytes_fetched(spark)
+        assert len({row.note for row in stored.collect()}) == 1_000
+        files = (Path(file.removeprefix("file:")) for file in stored.inputFiles())
+        return bytes_fetched(spark) - before, sum(file.stat().st_size for file in files)
+
+    (small, _), (large, opened) = bytes_read(210_000), bytes_read(2_100_000)
+    assert 0 < large < 1.3 * small and large < opened / 8
+
+
+@pytest.mark.parametrize("most_sought", [keyed_table.MOST_SOUGHT_KEYS, 3], ids=["pages", "parts"])
+def test_awkward_keys_are_found_by_their_pages(spark, out, configure, monkeypatch, most_sought):
+    configure({keyed_table.ROWS_PER_PART: 2_000, "spark.sql.codegen.fallback": "false"})
+    monkeypatch.setattr(keyed_table, "MOST_SOUGHT_KEYS", most_sought)
+    monkeypatch.setattr(keyed_table, "_LEAST_ROWS_PER_SOUGHT_KEY", 1)
+    # The keys are made up; one of them is no valid UTF-8.
+    key = "decode(id, 0, NULL, 3, '', 6, string(X'FF27'), concat('å\\'', id)) AS key"
+    rows = spark.range(4_500).selectExpr(key, "id AS age")
+    table = KeyedTable(str(out), rows, ["key"])
+    table.commit(0, rows, "'inserted'")
+    table.commit(1, rows.where("age = 9"), "'deleted'")
+    asked = rows.where("age % 3 = 0").select("key")
+    found = table.read(among=asked).select("age").collect()
+    assert sorted(row.age for row in found) == [age for age in range(0, 4_500, 3) if age != 9]
+    assert table.read(among=asked.limit(0)).isEmpty()
+
+
 def test_parts_split_as_they_grow_but_never_within_a_lookup_key(spark, out, configure):
     configure({keyed_table.ROWS_PER_PART: 40})
     owner = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN concat('å\"', id % 50) END owner"
