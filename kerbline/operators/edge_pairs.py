@@ -3,11 +3,16 @@
 Edges meet in the cells of a grid. Where very many crowd one cell, as at the centre of a star, the
 cell is split further into runs of edges that follow one another along the line. Two runs whose
 shadows along some direction don't overlap are done with, and the others are dealt over all tasks.
+There they are split again and again, and two pieces are dropped as soon as a straight line parts
+them. So a star's edges are paired with only their nearest neighbours.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
-from kerbline.functions.sql import Sql, all_of
+from kerbline.functions.orientation import ROUNDING
+from kerbline.functions.sql import Sql, all_of, let
 from kerbline.operators.frames import summarise, with_computed
 from kerbline.operators.grid import CELL, cells_along
 from kerbline.operators.skew import pairing_limit
@@ -18,6 +23,8 @@ from kerbline.session import shuffle_partitions
 _SMALLEST_CELL = "0.001D"
 # Multiplying by these is exact, so a shadow is rounded once, which can't part two that touch.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1), (2, 1), (1, 2), (2, -1), (1, -2))
+# Runs are cut into so many pieces at a time, until they have at most as many edges.
+_FAN_OUT = 8
 
 
 def close_edge_pairs(lines: DataFrame, key: str, *carried: str) -> DataFrame:
@@ -31,7 +38,7 @@ def close_edge_pairs(lines: DataFrame, key: str, *carried: str) -> DataFrame:
     meetings = calm.selectExpr(*line, "held", "held AS others")
     if cells.measures["crowded"]:
         crowded = cells.rows.where(f"size(held) > {limit}")
-        meetings = meetings.unionByName(_meeting_runs(crowded, line, limit))
+        meetings = meetings.unionByName(_narrowed(_meeting_runs(crowded, line, limit), line, limit))
     pairs = meetings.selectExpr("*", "inline(held)").selectExpr("*", "inline(others) AS (j, b)")
     return pairs.where("i < j").select(*line, "i", "a", "j", "b")
 
@@ -65,7 +72,6 @@ def _cells(lines: DataFrame, line: list[str]) -> DataFrame:
 def _meeting_runs(cells: DataFrame, line: list[str], size: int) -> DataFrame:
     """The runs of `size` edges in a cell, as `held` and `others`, whose shadows all overlap."""
     cell = [line[0], *CELL]
-    cut = f"transform(sequence(1, size(held), {size}), _at -> slice(held, _at, {size}))"
     shadows, overlaps = [], []
     for n, (dx, dy) in enumerate(_DIRECTIONS):
         ends = ", ".join(f"{dx} * _e.a.x{end} + {dy} * _e.a.y{end}" for end in (1, 2))
@@ -74,7 +80,7 @@ def _meeting_runs(cells: DataFrame, line: list[str], size: int) -> DataFrame:
             f"array_max(transform(held, _e -> greatest({ends}))) AS high{n}",
         ]
         overlaps += [f"shadow.low{n} <= other.high{n}", f"other.low{n} <= shadow.high{n}"]
-    runs = cells.selectExpr(*line, *CELL, f"posexplode({cut}) AS (run, held)")
+    runs = cells.selectExpr(*line, *CELL, f"posexplode({_pieces('held', size)}) AS (run, held)")
     runs = stage(runs.selectExpr("*", f"struct({', '.join(shadows)}) AS shadow")).rows
 
     later = runs.selectExpr(*cell, "run AS other_run", "shadow AS other", "held AS others")
@@ -85,3 +91,43 @@ def _meeting_runs(cells: DataFrame, line: list[str], size: int) -> DataFrame:
         shuffle_partitions(cells.sparkSession), *cell, "other_run"
     )
     return dealt.join(later, [*cell, "other_run"]).select(*line, "held", "others")
+
+
+def _pieces(run: Sql, size: int) -> Sql:
+    return f"transform(sequence(1, size({run}), {size}), _at -> slice({run}, _at, {size}))"
+
+
+def _narrowed(meetings: DataFrame, line: list[str], size: int) -> DataFrame:
+    """Split meeting runs of `size` edges recursively, and keep the pieces that may still touch."""
+    scale = "array_max(transform(held || others, _e -> abs(_e.a.x1) + abs(_e.a.y1) + _e.a.reach))"
+    # Written as differences, which part nothing if a product has overflowed.
+    outside = "array_max(_s) - _band.low < 0 OR _band.high - array_min(_s) < 0"
+    parted = f"exists(bands, _band -> {let('_s', _shadow('_piece', '_band'), outside)})"
+    may_meet = f"_piece -> IF(held[0].i < element_at(_piece, -1).i, NOT {parted}, false)"
+    meetings, kept = with_computed(meetings, "scale", scale), [*line, "scale"]
+    while size > _FAN_OUT:
+        size = ceil(size / _FAN_OUT)
+        cut = meetings.selectExpr(*kept, "others", f"explode({_pieces('held', size)}) AS held")
+        meetings = with_computed(cut, "bands", _bands("held", "scale")).selectExpr(
+            *kept, "held", f"explode(filter({_pieces('others', size)}, {may_meet})) AS others"
+        )
+    return meetings.drop("scale")
+
+
+def _bands(run: Sql, scale: Sql) -> Sql:
+    """The two bands around a run that are parallel to its first and its last edge.
+
+    They are widened by more than rounding can move a point with coordinates up to `scale`.
+    """
+    ends = f"array({run}[0].a, element_at({run}, -1).a)"
+    guides = f"transform({ends}, _a -> struct(_a.x2 - _a.x1 AS dx, _a.y2 - _a.y1 AS dy))"
+    margin = f"((abs(_guide.dx) + abs(_guide.dy)) * {scale} * {ROUNDING} + 1e-300D)"
+    band = f"""struct(_guide.dx AS dx, _guide.dy AS dy,
+        array_min(_s) - {margin} AS low, array_max(_s) + {margin} AS high)"""
+    return f"transform({guides}, _guide -> {let('_s', _shadow(run, '_guide'), band)})"
+
+
+def _shadow(run: Sql, guide: Sql) -> Sql:
+    """How far each end of a run's edges lies to the left of the direction `guide`."""
+    xs, ys = (f"{run}.a.{axis}1 || {run}.a.{axis}2" for axis in "xy")
+    return f"zip_with({xs}, {ys}, (_x, _y) -> {guide}.dx * _y - {guide}.dy * _x)"

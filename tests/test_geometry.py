@@ -13,6 +13,7 @@ from kerbline.functions.wkt import parse_point
 from kerbline.operators.edge_pairs import close_edge_pairs
 from kerbline.operators.rings import parse_lines
 from kerbline.plans import geometry
+from kerbline.session import ROWS_PER_TASK
 from kerbline.sources.tables import read_table
 from tests.builders import delivery, parquet_rows
 from tests.comparison import assert_same_rows
@@ -165,9 +166,24 @@ def test_a_star_of_20000_edges_is_counted_without_pairing_them_all(spark, lines)
 
     parsed = parse_lines(read_table(spark, data_dir, "survey_lines"))
     edges = parsed.selectExpr("geom_id", f"{proper_edges('line')} AS edges")
-    pairs = close_edge_pairs(edges, "geom_id")
-    per_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(row["count"] for row in per_task) < math.comb(20_000, 2) / 10
+    assert close_edge_pairs(edges, "geom_id").count() < 25 * 20_000
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 5_000])
+def test_splitting_crowded_cells_loses_no_contact(spark, lines, configure, rows_per_task):
+    configure({ROWS_PER_TASK: rows_per_task})
+    dice, tangled = random.Random(4), star(90)
+    for at in dice.sample(range(0, 160, 2), 6):
+        other = at + 2 * dice.randint(1, 9)
+        tangled[at], tangled[other] = tangled[other], tangled[at]
+    tips = [(round(x), round(y)) for x, y in star(80)[::2]]
+    through_one_point = [vertex for tip in tips for vertex in (tip, (300_100, 6_500_100))]
+    back_and_forth = [(300_000 + 3 * n, 6_500_000 + 7 * n) for n in dice.sample(range(200), 150)]
+    scribble = [(dice.randint(0, 12), dice.randint(0, 12)) for _ in range(150)]
+    walks = [tangled, through_one_point, back_and_forth, scribble]
+    rows = sorted(geometry.line_simplicity(spark, lines(*map(text_of, walks))).collect())
+    exact = [exact_contacts([tuple(map(Fraction, vertex)) for vertex in walk]) for walk in walks]
+    assert [row.n_contacts for row in rows] == exact
 
 
 def nearly_in_line(dice: random.Random, origin: tuple[float, float]) -> list[tuple[float, float]]:
