@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.filesystem import FileSystem
 from kerbline.functions.sql import labels_that_apply, literal
 from kerbline.operators.flatten import flatten, with_plain_names
 from kerbline.operators.frames import summarise
@@ -18,6 +17,7 @@ from kerbline.operators.requests import (
 from kerbline.operators.versions import current_rows, versions_on_days, whole_current_rows
 from kerbline.scratch import stage
 from kerbline.sinks.outputs import Output
+from kerbline.sinks.task_files import make_named_folders
 from kerbline.sources.tables import read_table, read_tables
 
 
@@ -124,8 +124,7 @@ def saved_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     def write(path: str) -> None:
         extracts.write.partitionBy("extract_id").json(path)
         unmatched = requests.where("problem IS NULL").select("extract_id").subtract(answered)
-        for (extract_id,) in unmatched.toLocalIterator():
-            FileSystem(spark, path).make_folder(f"{path}/extract_id={extract_id}")
+        make_named_folders(unmatched.selectExpr("'extract_id=' || extract_id AS folder_name"), path)
 
     output.publish("extracts", write)
     counts = summarise(

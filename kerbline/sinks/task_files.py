@@ -17,7 +17,7 @@ import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from kerbline.filesystem import OwnFolder
+from kerbline.filesystem import FileSystem, OwnFolder
 from kerbline.session import shuffle_partitions
 
 # This module travels with its tasks, so executors needn't have the package installed.
@@ -40,6 +40,25 @@ def _named_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Rec
             yield name.as_py(), batch.slice(start, end - start)
 
 
+def _arrow_uri(files: FileSystem, path: str) -> str:
+    # Hadoop has names of its own for the scheme that PyArrow calls s3.
+    return re.sub("^s3[an]:", "s3:", files.uri(path))
+
+
+def make_named_folders(rows: DataFrame, path: str) -> None:
+    """Have the tasks create each `folder_name` under `path`, unless it is there already."""
+    parent = _arrow_uri(FileSystem(rows.sparkSession, path), path)
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files, folder = pyarrow.fs.FileSystem.from_uri(parent)
+            for name in batch["folder_name"].to_pylist():
+                files.create_dir(f"{folder}/{name}")
+            yield batch
+
+    rows.select("folder_name").mapInArrow(make, "folder_name string").count()
+
+
 def write_named_files(rows: DataFrame, path: str, order: str, fill: Fill) -> dict:
     """Let `fill` stream the rows of each `file_name`, in `order`, into that file of a new folder.
 
@@ -49,8 +68,7 @@ def write_named_files(rows: DataFrame, path: str, order: str, fill: Fill) -> dic
     """
     attempts = OwnFolder(rows.sparkSession, path, "_attempts")
     attempts.make_folder(attempts.path)
-    # Hadoop has names of its own for the scheme that PyArrow calls s3.
-    drafts = re.sub("^s3[an]:", "s3:", attempts.uri(attempts.path))
+    drafts = _arrow_uri(attempts, attempts.path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = pyarrow.fs.FileSystem.from_uri(drafts)
