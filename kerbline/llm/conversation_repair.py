@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.llm.edit_search import EditCosts, Step, cheapest, closing_step, condensed, row_step
 from kerbline.llm.frames import TEXT, TEXT_KEY, discard, settle
-from kerbline.operators.frames import summarise
+from kerbline.operators.frames import summarise, union
 from kerbline.operators.ordered import previous, scan, total
 from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged, read_together
@@ -193,6 +193,22 @@ def _edited(rows: DataFrame, repairs: DataFrame) -> DataFrame:
     return parts.selectExpr("conv.conv_id", "part", "is_whole", turns)
 
 
+def repaired_turns(conversations: DataFrame) -> DataFrame:
+    """`Repair.conversations` as rows of `conv_id`, `turn`, `role` and `text`, ready to format.
+
+    Turns count from 0 without gaps, and a conversation of which nothing is left has no rows. Only
+    the sizes of a long conversation's parts are summed up, so its texts never meet in one task.
+    """
+    parts = settle(conversations.selectExpr("struct(conv_id) AS conv", "part", "is_whole", "turns"))
+    whole, long = parts.rows.where("is_whole"), parts.rows.where("NOT is_whole")
+    sizes = long.selectExpr("conv", "part", "size(turns) AS n_turns")
+    ends = scan(sizes, ["conv"], ["part"], so_far=total("n_turns"))
+    placed = union([whole, long.join(ends, ["conv", "part"])]).selectExpr(
+        "conv.conv_id", "nvl(so_far - n_turns, 0L) AS earlier", "posexplode(turns) AS (own, said)"
+    )
+    return placed.selectExpr("conv_id", "earlier + own AS turn", "said.role", "said.text")
+
+
 def transcript_digests(conversations: DataFrame) -> DataFrame:
     """`conv_id` and the `sha256` of its lines `role:text`, from `Repair.conversations`.
 

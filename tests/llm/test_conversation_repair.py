@@ -2,12 +2,17 @@
 
 import random
 import re
+from hashlib import sha256
 from itertools import product
 
 import pyarrow as pa
 import pytest
 
-from kerbline.llm.conversation_repair import repair_conversations, transcript_digests
+from kerbline.llm.conversation_repair import (
+    repair_conversations,
+    repaired_turns,
+    transcript_digests,
+)
 from kerbline.llm.edit_search import EditCosts, cheapest, closing_step, condensed, row_step
 from kerbline.session import ROWS_PER_TASK
 from tests.llm.corpora import bag, frame
@@ -99,7 +104,15 @@ def test_odd_rows_and_a_conversation_with_a_third_of_them(
         for conv_id, own in chats.items()
     )
 
+    turns = repaired_turns(repair.conversations).collect()
+    for conv_id, digest in digests.items():
+        own = sorted(row[1:] for row in turns if row.conv_id == conv_id)
+        assert [turn for turn, *_ in own] == list(range(len(own)))
+        lines = "\n".join(f"{role}:{text}" for _, role, text in own)
+        assert sha256(lines.encode()).hexdigest() == digest
+
 
 def test_an_empty_table(spark):
     repair = repair_conversations(turn_table(spark, []))
     assert repair.report.collect() == transcript_digests(repair.conversations).collect() == []
+    assert repaired_turns(repair.conversations).collect() == []
