@@ -92,6 +92,18 @@ def simhash_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     return rows.selectExpr("doc_id", "node AS fingerprint", "component_id")
 
 
+def drop_simhash_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose id is the smallest of a SimHash group.
+
+    Ids decide: rows that share one stay together if any of them heads a group, and rows without an
+    id always stay. For null, empty and very long texts, see `simhash_groups`.
+    """
+    heads = "bool_or(doc_id = component_id)"
+    judged = summarise(simhash_groups(docs, simhash), ["doc_id"], heads=heads)
+    dropped = settle(judged.where("NOT heads").select("doc_id"))
+    return docs.join(narrow_side(dropped), docs["doc_id"] == dropped.rows["doc_id"], "left_anti")
+
+
 def fingerprints(texts: pa.Array, simhash: SimHash) -> np.ndarray:
     """The fingerprint of each text, as an unsigned integer."""
     words, bounds = lowered_words(texts)

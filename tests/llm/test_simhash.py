@@ -11,6 +11,7 @@ from kerbline.llm.bk_trees import Forest
 from kerbline.llm.simhash import (
     SimHash,
     bucket_masks,
+    drop_simhash_duplicates,
     fingerprints,
     near_components,
     simhash_groups,
@@ -90,5 +91,18 @@ def test_odd_rows_and_planted_copies(spark):
     assert len({row.fingerprint for row in found if row.component_id == 99}) > 3
 
 
+def test_one_document_of_each_group_stays_with_its_columns(spark, either_size):
+    rng = random.Random(6)
+    base = prose(rng, 1500)
+    copies = [(100 + n, reworded(rng, base, n % 3)) for n in range(40)]
+    rows = [*odd_rows(), (None, base), *copies]
+    docs = documents(spark, rows).selectExpr("text", "doc_id", "7 AS heads", "8 AS component_id")
+    staying = {None, *(head for *_, head in simhash_rows(rows, 5))}
+    assert bag(drop_simhash_duplicates(docs).collect()) == bag(
+        (text, doc_id, 7, 8) for doc_id, text in rows if doc_id in staying
+    )
+
+
 def test_an_empty_table(spark):
+    assert drop_simhash_duplicates(documents(spark, [])).collect() == []
     assert simhash_groups(documents(spark, [])).collect() == []
