@@ -7,17 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from kerbline.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir) -> pa.Table:
-    """Run a statement over the registry tables in a folder."""
+    """Run a statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
