@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.llm.arrays import offsets_of, run_starts, sort_order
+from kerbline.llm.arrays import distinct, offsets_of, run_starts, sort_order
 from kerbline.llm.frames import at_targets, task_count
 
 PACKETS = "target long, sender long, packet binary"
@@ -25,6 +25,8 @@ PACKETS = "target long, sender long, packet binary"
 _HEADER = 8
 # The sender of a packet whose records name their own senders, in a last column.
 _RELAYED = 2**62
+# The narrowest type for a column, by the number of its highest byte plane.
+_NARROW_TYPES = ("<u1", "<u2", "<u4", "<u4", "<i8", "<i8", "<i8", "<i8")
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,12 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     return _pack_runs(columns, [0, len(columns[0])])[0]
 
 
-def unpack(packet: bytes) -> list[np.ndarray]:
-    """The columns that `pack` was given, as signed 64-bit integers."""
-    return _unpack_all([packet])[0]
+def unpack(packet: bytes, narrow: bool = False) -> list[np.ndarray]:
+    """The columns that `pack` was given, as signed 64-bit integers.
+
+    With `narrow`, a column that fits a shorter unsigned type comes in that type.
+    """
+    return _unpack_all([packet], narrow)[0]
 
 
 def deal(sender: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -75,14 +80,16 @@ def deal(sender: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.
 
     The first column travels as differences, so it should be the one that rises.
     """
-    order = sort_order([targets])
-    targets, first = targets[order], columns[0][order]
-    starts = np.flatnonzero(run_starts(targets))
-    steps = np.diff(first, prepend=0)
+    if not _is_grouped(targets):
+        # NumPy sorts 16-bit keys by counting.
+        few = targets.max() < 2**16
+        order = targets.astype(np.uint16).argsort(kind="stable") if few else sort_order([targets])
+        targets, columns = targets.take(order), [column.take(order) for column in columns]
+    starts, first = np.flatnonzero(run_starts(targets)), columns[0].astype(np.int64, copy=False)
+    steps = np.empty_like(first)
+    np.subtract(first[1:], first[:-1], out=steps[1:])
     steps[starts] = first[starts]
-    packets = _pack_runs(
-        [steps, *(column[order] for column in columns[1:])], [*starts.tolist(), len(order)]
-    )
+    packets = _pack_runs([steps, *columns[1:]], [*starts.tolist(), len(targets)])
     return pa.record_batch(
         {
             "target": pa.array(targets[starts], pa.int64()),
@@ -92,42 +99,60 @@ def deal(sender: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.
     )
 
 
-def gather(packets: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sender and the columns of every record in rows that `deal` made."""
-    (steps, *others), bounds = _unpack_all(packets["packet"].to_pylist())
-    totals, sizes = offsets_of(steps), np.diff(bounds)
-    first = totals[1:] - np.repeat(totals[bounds[:-1]], sizes)
+def gather(packets: pa.Table, narrow: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sender and the columns of every record in rows that `deal` made.
+
+    `narrow` is as for `unpack`, and applies to all columns but the first.
+    """
+    (steps, *others), bounds = _unpack_all(packets["packet"].to_pylist(), narrow)
+    first, sizes = steps.astype(np.int64, copy=False), np.diff(bounds)
+    # Taking away the sum of the packet before makes the running sum start anew in each packet.
+    first[bounds[1:-1]] -= np.add.reduceat(first, bounds[:-1])[:-1]
+    np.cumsum(first, out=first)
     if packets["sender"][0].as_py() == _RELAYED:
-        return others[-1], [first, *others[:-1]]
+        return others[-1].astype(np.int64, copy=False), [first, *others[:-1]]
     return np.repeat(packets["sender"].to_numpy(), sizes), [first, *others]
 
 
+def _is_grouped(targets: np.ndarray) -> bool:
+    """Whether each target's records lie together, as do answers in the order of the questions."""
+    is_first = run_starts(targets)
+    n_runs = np.count_nonzero(is_first)
+    return n_runs - 1 <= targets.max(initial=0) and len(distinct(targets[is_first])) == n_runs
+
+
 def _pack_runs(columns: Sequence[np.ndarray], bounds: list[int]) -> list[bytes]:
     present, planes = np.zeros((_HEADER, 8), bool), []
     for number, column in enumerate(columns):
-        words = np.ascontiguousarray(column, "<i8")
-        present[number] = np.bitwise_or.reduce(words, keepdims=True).view(np.uint8)
+        size = column.itemsize if column.dtype.kind in "bu" else 8
+        words = np.ascontiguousarray(column, _NARROW_TYPES[size - 1])
+        present[number, :size] = np.bitwise_or.reduce(words, keepdims=True).view(np.uint8)
         present[number, 0] = True
-        planes += [words.view(np.uint8)[byte::8] for byte in np.flatnonzero(present[number])]
+        planes += [words.view(np.uint8)[byte::size] for byte in np.flatnonzero(present[number])]
     header, stacked = np.packbits(present).tobytes(), np.stack(planes)
     # Without the copy, `tobytes` would walk through the slice one byte at a time.
     return [header + stacked[:, start:end].copy().tobytes() for start, end in pairwise(bounds)]
 
 
-def _unpack_all(packets: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+def _unpack_all(packets: list[bytes], narrow: bool) -> tuple[list[np.ndarray], np.ndarray]:
     present = {
         header: np.flatnonzero(np.unpackbits(np.frombuffer(header, np.uint8)))
         for header in {packet[:_HEADER] for packet in packets}
     }
     anywhere = np.unique(np.concatenate(list(present.values())))
-    rows = {header: np.searchsorted(anywhere, own) for header, own in present.items()}
-    bounds = offsets_of([(len(one) - _HEADER) // len(rows[one[:_HEADER]]) for one in packets])
+    rows = {
+        header: slice(None) if len(own) == len(anywhere) else np.searchsorted(anywhere, own)
+        for header, own in present.items()
+    }
+    bounds = offsets_of([(len(one) - _HEADER) // len(present[one[:_HEADER]]) for one in packets])
     planes = np.zeros((len(anywhere), bounds[-1]), np.uint8)
     for packet, (start, end) in zip(packets, pairwise(bounds.tolist())):
-        own = rows[packet[:_HEADER]]
-        content = np.frombuffer(packet, np.uint8, offset=_HEADER)
-        planes[own, start:end] = content.reshape(len(own), end - start)
-    columns = [np.zeros(bounds[-1], "<i8") for _ in range(anywhere[-1] // 8 + 1)]
+        header = packet[:_HEADER]
+        shape = len(present[header]), end - start
+        planes[rows[header], start:end] = np.ndarray(shape, np.uint8, packet, _HEADER)
+    highest = dict(divmod(number, 8) for number in anywhere.tolist())
+    columns = [np.zeros(bounds[-1], _NARROW_TYPES[byte]) for byte in highest.values()]
     for plane, number in zip(planes, anywhere):
-        columns[number // 8].view(np.uint8)[number % 8 :: 8] = plane
-    return columns, bounds
+        column = columns[number // 8]
+        column.view(np.uint8)[number % 8 :: column.itemsize] = plane
+    return columns if narrow else [column.astype("<i8", copy=False) for column in columns], bounds

@@ -35,7 +35,6 @@ from kerbline.llm.arrays import (
     ranges,
     run_starts,
     slice_bounds,
-    sort_order,
     text_slices,
     window_hashes,
 )
@@ -335,7 +334,8 @@ def _repeated_runs(blocks: DataFrame, size: int, width: int, sizing: Sizing) ->
 
     def runs(block: int, layout: bytes, packets: pa.Table) -> pa.RecordBatch:
         numbers, offsets, bounds = unpack(layout)
-        repeated = distinct(gather(packets)[1][0]) if len(packets) else bounds[:0]
+        positions = gather(packets)[1][0] if len(packets) else bounds[:0]
+        repeated = np.flatnonzero(np.bincount(positions) > 0)
         is_first = run_starts(repeated - np.arange(len(repeated)))
         starts, ends = repeated[is_first], repeated[np.roll(is_first, -1)] + width
         regions = np.searchsorted(bounds, starts, side="right") - 1
@@ -364,9 +364,10 @@ def _compare_neighbours(relays: Relays, part: SortedRange) -> Iterator[pa.Record
 
     The range's first and last suffix have a neighbour elsewhere, and are sent with their `prefix`.
     """
-    order = sort_order([part.places])
+    order = np.empty_like(part.places)
+    order[part.places] = np.arange(len(order))
     (prefixes,) = part.carried
-    same = ~run_starts(prefixes[order])
+    same = ~run_starts(prefixes.take(order))
     repeated = np.empty_like(same)
     repeated[order] = same | np.roll(same, -1)
     packets = relays.deal(part.number, part.blocks[repeated], [part.positions[repeated]])

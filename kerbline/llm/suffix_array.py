@@ -7,26 +7,37 @@
 
 The text lies in blocks. Symbol 0 ends a string, and no string crosses a block, so every block is
 reduced by itself. Both sorts are sample sorts over the whole cluster: blocks deal their records to
-ranges of the order, ranges answer with names or ranks. The recursion ends as soon as the names span
-the requested depth. Every step ends in a table in the shared checkpoint folder.
+ranges of the order, ranges answer with names or ranks. These are numbered without gaps and no two
+ranks are equal, so the sample is never sorted a second time. The recursion ends as soon as a few
+names span the requested depth. Every step ends in a table in the shared checkpoint folder.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.llm.arrays import in_tuned_worker, run_starts, sort_order
+from kerbline.functions.sql import Sql
+from kerbline.llm.arrays import in_tuned_worker, offsets_of, run_starts, sort_order
 from kerbline.llm.frames import at_targets, discard, settle, task_count
 from kerbline.llm.packets import PACKETS, Relays, gather, pack, unpack
 from kerbline.scratch import Staged, read_together
 
-# Names and ranks are a range's number, followed by this many bits for the place within it.
-_PLACE_BITS = 24
+# Ranges answer with places of their own, and say beside one packet how many places they have.
+_ANSWERS = f"{PACKETS}, n_places long"
+_RANGE_SIZES = "collect_list(IF(n_places > 0, array(sender, n_places), NULL))"
+# Blocks draw the sample for their next sort while they are written, which saves reading them.
+_SAMPLES = "collect_list(sample)"
+_DICTIONARIES = "parquet.enable.dictionary"
+_CELL_BITS = 16
+# Whole bytes, so that packets waste none.
+_WORD_BITS = 56
 _SAMPLES_PER_RANGE = 24
 _RANGES_PER_WAVE = 128
 
@@ -54,6 +65,10 @@ class Sizing:
         """The longest text for which ranges keep their size."""
         return self.max_ranges * self.range_records
 
+    def per_range(self, n_records: int) -> float:
+        """How many of so many records a range is to hold."""
+        return max(self.range_records, n_records / self.max_ranges)
+
     def relays(self, n_records: int) -> Relays:
         """The way by which so many records reach their ranges, and the answers their blocks."""
         return Relays.between(ceil(n_records / self.range_records), self.max_fan_out)
@@ -61,7 +76,10 @@ class Sizing:
 
 @dataclass(frozen=True)
 class SortedRange:
-    """A range of the suffix array. Suffixes are listed as they arrived; `places` orders them."""
+    """A range of the suffix array.
+
+    Suffixes are listed as they arrived; `places` gives each a place of its own, counted from 0.
+    """
 
     number: int
     blocks: np.ndarray
@@ -94,8 +112,9 @@ def sort_suffixes(
     reach the report. The tables returned hold the reports' rows, and are the caller's to discard.
     """
     relays = sizing.relays(n_symbols)
-    top = _Level(blocks.select("block", "text"), unpack, n_symbols, sizing, relays, is_top=True)
-    return _sort(top, depth, report, schema, carry)
+    top = _Level(blocks.select("block", "text"), _stored, n_symbols, 8, sizing, relays, is_top=True)
+    with _without_dictionaries(blocks.sparkSession):
+        return _sort(top, depth, report, schema, carry)
 
 
 def at_blocks(
@@ -119,16 +138,39 @@ class _Level:
     blocks: DataFrame
     read: Callable[[bytes], Columns]
     n_symbols: int
+    symbol_bits: int
     sizing: Sizing
     relays: Relays
     is_top: bool = False
     tables: Sequence[Staged] = ()
 
+    @property
+    def is_split(self) -> bool:
+        return self.n_symbols > self.sizing.per_range(self.n_symbols)
+
     @property
     def n_tasks(self) -> int:
         return task_count(self.blocks, ceil(self.n_symbols / self.sizing.range_records))
 
 
+@contextmanager
+def _without_dictionaries(spark: SparkSession) -> Iterator[None]:
+    """Parquet would hash every block and packet for a dictionary, though they hardly repeat."""
+    before = spark.conf.get(_DICTIONARIES, None)
+    spark.conf.set(_DICTIONARIES, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DICTIONARIES)
+        else:
+            spark.conf.set(_DICTIONARIES, before)
+
+
+def _stored(packet: bytes) -> Columns:
+    return unpack(packet, narrow=True)
+
+
 def _per_block(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
     def run(batches):
         for batch in in_tuned_worker(batches):
@@ -138,39 +180,69 @@ def _per_block(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
     return blocks.mapInArrow(run, schema)
 
 
-def _sort(level: _Level, depth: int, report: Report, schema: str, carry=None) -> list[Staged]:
-    if depth <= 3:
-        reports = _sample_sort(level, level.blocks, _Triples, report, schema, carry)
+def _sort(
+    level: _Level, depth: int, report: Report, schema: str, carry=None, **measures: Sql
+) -> list[Staged]:
+    sort = partial(_sample_sort, level, report, schema, carry, measures)
+    if _is_last(depth, is_named=bool(level.tables)):
+        prefixes = partial(_Prefixes, length=depth, bits=level.symbol_bits)
+        places = partial(_Prefixes.places, n_words=ceil(depth * level.symbol_bits / _WORD_BITS))
+        reports = sort(level.blocks, prefixes, places, _first_splitters(level, depth))
         discard(*level.tables)
         return reports
-    read, relays = level.read, level.relays
-    used = _sort(_reduced(level), ceil(depth / 3), partial(_answer_with_ranks, relays), PACKETS)
+    read, relays, per_range = level.read, level.relays, level.sizing.per_range(level.n_symbols)
+    rank = partial(_answer_with_ranks, relays)
+    used = _sort(_reduced(level, depth), ceil(depth / 3), rank, _ANSWERS, sizes=_RANGE_SIZES)
+    first_ranks = _first_numbers(used)
 
     def attach(block: int, text: bytes, packets: pa.Table) -> pa.RecordBatch:
-        ranks = np.zeros(len(read(text)[0]) * 2 // 3 + 1, np.int64)
+        columns = read(text)
+        found = np.zeros(len(columns[0]) * 2 // 3 + 1, np.int64)
         if len(packets):
-            _, (positions, found) = gather(packets)
-            ranks[positions] = found
-        return pa.record_batch({"block": [block], "text": [text], "ranks": [pack([ranks])]})
-
-    answers = relays.forwarded(read_together(used))
-    ranked_schema = "block long, text binary, ranks binary"
-    ranked = settle(at_blocks(level.blocks, answers, level.n_tasks, attach, ranked_schema))
+            senders, (positions, places) = gather(packets, narrow=True)
+            found[positions] = first_ranks.value.take(senders) + places
+        ranks = pack([found])
+        candidates = _RankedSuffixes(block, columns, ranks).splitter_candidates()
+        sample = _drawn(block, candidates, per_range / 3)
+        return _one_row(block=block, text=text, ranks=ranks, sample=sample)
+
+    answers = relays.forwarded(read_together(used).drop("n_places"))
+    ranked_schema = "block long, text binary, ranks binary, sample binary"
+    attached = at_blocks(level.blocks, answers, level.n_tasks, attach, ranked_schema)
+    ranked = settle(attached, samples=_SAMPLES)
     discard(*used, *level.tables)
-    reports = _sample_sort(level, ranked.rows, _RankedSuffixes, report, schema, carry)
+    splitters = _splitters(level, ranked.measures["samples"])
+    reports = sort(ranked.rows.drop("sample"), _RankedSuffixes, _RankedSuffixes.places, splitters)
     discard(ranked)
     return reports
 
 
+def _is_last(depth: int, is_named: bool) -> bool:
+    """Whether the recursion ends. Sorting by eight names costs less than three more exchanges."""
+    return depth <= (8 if is_named else 3)
+
+
+def _one_row(**values) -> pa.RecordBatch:
+    return pa.record_batch({name: [value] for name, value in values.items()})
+
+
 def _answer_with_ranks(relays: Relays, part: SortedRange):
-    ranks = _numbered(part.number, part.places)
-    yield relays.deal(part.number, part.blocks, [part.positions, ranks])
+    yield _answer(relays, part.number, part.blocks, [part.positions, part.places])
+
 
+def _answer(relays: Relays, number: int, blocks: np.ndarray, columns: Columns) -> pa.RecordBatch:
+    """A range's rows of `_ANSWERS`. The last column holds the places."""
+    packets = relays.deal(number, blocks, columns)
+    n_places = np.zeros(len(packets), np.int64)
+    n_places[0] = columns[-1].max() + 1
+    return packets.append_column("n_places", pa.array(n_places))
 
-def _numbered(number: int, places: np.ndarray) -> np.ndarray:
-    if places.max() + 1 >> _PLACE_BITS:
-        raise OverflowError("A range of the suffix order is too large; lower range_records")
-    return places + ((number << _PLACE_BITS) + 1)
+
+def _first_numbers(answers: list[Staged]) -> Broadcast:
+    """For each range, the name or rank of its first place, when all are counted through from 1."""
+    sizes = dict(pair for table in answers for pair in table.measures["sizes"])
+    offsets = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    return answers[0].rows.sparkSession.sparkContext.broadcast(offsets + 1)
 
 
 def _sampled(values: np.ndarray, shift: int) -> np.ndarray:
@@ -185,103 +257,197 @@ def _reduced_block(names: np.ndarray, wanted: np.ndarray) -> Columns:
     return [np.insert(column, (len(wanted) + 1) // 3, 0) for column in (names, needed)]
 
 
-def _distinct_triples(triples: Columns) -> tuple[Columns, np.ndarray]:
-    """The distinct triples in order, and the place of each given triple among them."""
-    order = sort_order([triples[0] - triples[0].min(initial=2**62), *triples[1:]])
-    ordered = [column[order] for column in triples]
-    is_new, places = run_starts(*ordered), np.empty_like(order)
+def _from_lowest(column: np.ndarray) -> np.ndarray:
+    return column - column.min() if len(column) else column
+
+
+def _taken(columns: Iterable[np.ndarray], rows: np.ndarray) -> Columns:
+    return [column.take(rows) for column in columns]
+
+
+def _distinct_triples(triples: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each distinct triple, in order, and the place of each given triple among them."""
+    order = sort_order([_from_lowest(triples[0]), *triples[1:]])
+    is_new, places = run_starts(*_taken(triples, order)), np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
-    firsts = np.flatnonzero(is_new)
-    return [column[firsts] for column in ordered], places
+    return order.compress(is_new), places
 
 
 def _sampled_triples(symbols: np.ndarray) -> Columns:
     return [_sampled(symbols, shift) for shift in range(3)]
 
 
-def _reduced(level: _Level) -> _Level:
+def _reduced(level: _Level, depth: int) -> _Level:
     """The text of names. Blocks ask for each distinct triple once, so common ones make no skew."""
     read, relays, n_symbols = level.read, level.relays, ceil(level.n_symbols * 2 / 3)
     if level.is_top:
-        return _Level(level.blocks, _named_by_value, n_symbols, level.sizing, relays)
-
-    def triples(block: int, text: bytes) -> Columns:
-        return _sampled_triples(read(text)[0])
+        return _Level(level.blocks, _named_by_value, n_symbols, 25, level.sizing, relays)
 
-    splitters, n_ranges = _splitters(level, level.blocks, triples, share=1)
+    splitters, per_range = _first_splitters(level, depth), level.sizing.per_range(n_symbols)
 
     def ask(block: int, text: bytes) -> pa.RecordBatch:
-        own = _distinct_triples(triples(block, text))[0]
-        return relays.deal(block, _ranges_of(own, splitters.value), own)
+        given = _sampled_triples(read(text)[0])
+        own = _taken(given, _distinct_triples(given)[0])
+        return relays.deal(block, _counts_below(own, splitters.value), own)
 
     def name(packets: pa.Table):
-        number, (senders, asked) = packets["target"][0].as_py(), gather(packets)
-        yield relays.deal(number, senders, [_numbered(number, _distinct_triples(asked)[1])])
+        number, (senders, asked) = packets["target"][0].as_py(), gather(packets, narrow=True)
+        yield _answer(relays, number, senders, [_distinct_triples(asked)[1]])
+
+    asked = relays.forwarded(_per_block(level.blocks, ask, PACKETS))
+    n_tasks = task_count(asked, len(splitters.value[0]) + 1)
+    answers = settle(at_targets(asked, n_tasks, name, _ANSWERS), sizes=_RANGE_SIZES)
+    first_names = _first_numbers([answers])
+    bits = max(sum(size for _, size in answers.measures["sizes"]).bit_length(), 1)
 
     def rewrite(block: int, text: bytes, packets: pa.Table) -> pa.RecordBatch:
         symbols, wanted = read(text)
         names = places = _distinct_triples(_sampled_triples(symbols))[1]
         if len(packets):
             # Names rise like the distinct triples that were sent.
-            names = np.sort(gather(packets.sort_by("sender"))[1][0], kind="stable")[places]
-        return pa.record_batch({"block": [block], "text": [pack(_reduced_block(names, wanted))]})
+            senders, (found,) = gather(packets.sort_by("sender"))
+            names = np.sort(first_names.value.take(senders) + found, kind="stable").take(places)
+        columns = _reduced_block(names, wanted)
+        candidates = _first_candidates(block, columns, ceil(depth / 3), bits, is_named=True)
+        sample = _drawn(block, candidates, per_range)
+        return _one_row(block=block, text=pack(columns), sample=sample)
 
-    asked = relays.forwarded(_per_block(level.blocks, ask, PACKETS))
-    names = relays.forwarded(at_targets(asked, task_count(asked, n_ranges), name, PACKETS))
-    schema = "block long, text binary"
-    table = settle(at_blocks(level.blocks, names, level.n_tasks, rewrite, schema))
-    return _Level(table.rows, unpack, n_symbols, level.sizing, relays, tables=[table])
+    names = relays.forwarded(answers.rows.drop("n_places"))
+    schema = "block long, text binary, sample binary"
+    table = settle(at_blocks(level.blocks, names, level.n_tasks, rewrite, schema), samples=_SAMPLES)
+    discard(answers)
+    blocks = table.rows.drop("sample")
+    return _Level(blocks, _stored, n_symbols, bits, level.sizing, relays, tables=[table])
 
 
 def _named_by_value(text: bytes) -> Columns:
     """Three bytes read as a number already sort like the triple, so they need no shuffle."""
-    symbols, wanted = unpack(text)
-    first, second, third = _sampled_triples(symbols)
+    symbols, wanted = _stored(text)
+    first, second, third = (column.astype(np.uint32) for column in _sampled_triples(symbols))
     return _reduced_block((first << 16 | second << 8 | third) + 1, wanted)
 
 
-def _splitters(level: _Level, blocks: DataFrame, records: Callable, share: float):
-    """A broadcast of records that cut the order into even ranges, and the number of ranges.
+def _first_candidates(
+    block: int, columns: Columns, depth: int, bits: int, is_named: bool
+) -> Columns:
+    """What a block sorts first: the triples to be named, unless the recursion ends here."""
+    if _is_last(depth, is_named):
+        return _Prefixes(block, columns, depth, bits).splitter_candidates()
+    return _sampled_triples(columns[0])
 
-    `records` gives the candidates in a block, which are `share` of all that is to be sorted.
-    """
-    per_range = max(level.sizing.range_records, level.n_symbols / level.sizing.max_ranges)
-    rate = min(_SAMPLES_PER_RANGE / (per_range * share), 1)
 
-    def sample(block: int, **content) -> pa.RecordBatch:
-        columns, random = records(block, **content), np.random.default_rng(block)
-        size = len(columns[0])
-        drawn = random.integers(max(size, 1), size=random.binomial(size, rate))
-        return pa.record_batch({"sample": [pack([column[drawn] for column in columns])]})
+def _drawn(block: int, candidates: Columns, per_range: float) -> bytes:
+    """A block's `sample` of the candidates for splitters, of which a range holds `per_range`."""
+    size, random = len(candidates[0]), np.random.default_rng(block)
+    n_drawn = random.binomial(size, min(_SAMPLES_PER_RANGE / per_range, 1))
+    return pack(_taken(candidates, random.integers(max(size, 1), size=n_drawn)))
+
+
+def _first_splitters(level: _Level, depth: int) -> Broadcast:
+    """The splitters of a text's first sort. Only the caller's blocks must be read for them."""
+    if level.tables:
+        return _splitters(level, level.tables[0].measures["samples"])
+    read, bits, per_range = level.read, level.symbol_bits, level.sizing.per_range(level.n_symbols)
+
+    def draw(block: int, text: bytes) -> pa.RecordBatch:
+        candidates = _first_candidates(block, read(text), depth, bits, is_named=False)
+        return _one_row(sample=_drawn(block, candidates, per_range))
+
+    drawn = _per_block(level.blocks, draw, "sample binary").collect() if level.is_split else []
+    return _splitters(level, [row.sample for row in drawn])
+
 
+def _splitters(level: _Level, samples: list[bytes]) -> Broadcast:
+    """Records that cut the order into even ranges."""
     chosen = [np.zeros(0, np.int64)] * 4
-    if level.n_symbols > per_range:
-        samples = [unpack(row[0]) for row in _per_block(blocks, sample, "sample binary").collect()]
-        columns = [np.concatenate(parts) for parts in zip(*samples)]
-        picks = sort_order(columns)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-        chosen = [column[picks] for column in columns]
-    return blocks.sparkSession.sparkContext.broadcast(chosen), len(chosen[0]) + 1
+    if level.is_split:
+        columns = [np.concatenate(parts) for parts in zip(*map(unpack, map(bytes, samples)))]
+        chosen = _taken(columns, sort_order(columns)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+    return level.blocks.sparkSession.sparkContext.broadcast(chosen)
 
 
 def _ranges_of(records: Columns, splitters: Columns) -> np.ndarray:
-    """For each record, how many splitters are not above it."""
+    """For each record, how many splitters are not above it.
+
+    The leading bits of a record are its cell. Only records in a splitter's cell are compared.
+    """
     if not (n_splitters := len(splitters[0])):
         return np.zeros(len(records[0]), np.int64)
-    order = sort_order([np.concatenate(pair) for pair in zip(splitters, records)])
+    shift = max(int(splitters[0].max()).bit_length() - _CELL_BITS, 0)
+    by_cell = offsets_of(np.bincount(splitters[0] >> shift))
+    by_cell[splitters[0] >> shift] = -1
+    found = by_cell.take(records[0] >> shift, mode="clip")
+    close = np.flatnonzero(found < 0)
+    order = sort_order([np.concatenate(pair) for pair in zip(splitters, _taken(records, close))])
     counts = np.empty_like(order)
     counts[order] = np.cumsum(order < n_splitters)
-    return counts[n_splitters:]
+    found[close] = counts[n_splitters:]
+    return found
 
 
-class _Triples:
-    """A block's suffixes, ordered by their first three symbols: the end of the recursion."""
+def _counts_below(own: Columns, other: Columns) -> np.ndarray:
+    """Merge two ordered lists of records: for each of `own`, how many of `other` are below it.
 
-    splitter_share = 1
+    A record that is out of order by its last column counts as equal to the one before it.
+    """
+    n_own = len(own[0])
+    words = np.zeros(n_own + len(other[0]), np.int64)
+    for pair in zip(own, other):
+        words = _extended(words, _from_lowest(np.concatenate(pair)))
+    for side in (words[:n_own], words[n_own:]):
+        np.maximum.accumulate(side, out=side)
+    # NumPy's stable sort finds the two runs and merges them in linear time.
+    return np.flatnonzero(words.argsort(kind="stable") < n_own) - np.arange(n_own)
+
+
+def _extended(words: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Words that sort like the pairs of `words`, which lie in few rising runs, and `column`."""
+    width = int(column.max(initial=0)).bit_length()
+    if width + len(words).bit_length() > 63:
+        return _extended(_extended(words, column >> 32), column & 2**32 - 1)
+    if width + int(words.max(initial=0)).bit_length() > 63:
+        order = words.argsort(kind="stable")
+        numbers = np.cumsum(run_starts(words.take(order)))
+        words = np.empty_like(words)
+        words[order] = numbers
+    return words << width | column
+
+
+def _by_rank(rows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The rows in the order of their distinct ranks. Ranks with few gaps serve as indices."""
+    ranks = _from_lowest(ranks)
+    if (span := int(ranks.max(initial=0)) + 1) > 4 * len(ranks):
+        return rows.take(sort_order([ranks]))
+    slots = np.full(span, -1)
+    slots[ranks.astype(np.int64, copy=False)] = rows
+    return slots.compress(slots >= 0)
+
+
+def _thirds(positions: np.ndarray) -> np.ndarray:
+    """`positions // 3`. Those of a block fit 32 bits, which divide several times faster."""
+    return (positions.astype(np.uint32) // 3).astype(np.int64)
+
+
+class _Prefixes:
+    """A block's suffixes, ordered by their first `length` symbols: the end of the recursion.
+
+    The symbols, of `bits` bits each, are laid end to end and cut into words.
+    """
 
-    def __init__(self, block: int, columns: Columns):
+    def __init__(self, block: int, columns: Columns, length: int, bits: int):
         symbols, wanted = columns
         self.symbols, self.wanted = np.pad(symbols, (0, 2)), wanted != 0
         self._random = np.random.default_rng([block, len(symbols)])
+        padded, self._words, free = np.pad(symbols, (0, length)).astype(np.int64), [], 0
+        for shift in range(length):
+            symbol, left = padded[shift : shift + len(symbols)], bits
+            while left:
+                if not free:
+                    self._words, free = [*self._words, np.zeros_like(symbol)], _WORD_BITS
+                taken = min(left, free)
+                left, free = left - taken, free - taken
+                self._words[-1] <<= taken
+                self._words[-1] |= symbol if taken == bits else symbol >> left & (1 << taken) - 1
 
     def _lots(self, at: np.ndarray) -> np.ndarray:
         """A last part of the sort key, which spreads equal suffixes over several ranges."""
@@ -295,84 +461,103 @@ class _Triples:
         return _ranges_of(self.splitter_candidates(), splitters)
 
     def records(self, at: np.ndarray) -> Columns:
-        return [self.symbols[shift:][at] for shift in range(3)]
+        return _taken(self._words, at)
 
     @staticmethod
-    def places(positions: np.ndarray, records: Columns) -> tuple[np.ndarray, Columns]:
-        """The place of each suffix of a range, and the columns that were carried along."""
-        return _distinct_triples(records[:3])[1], records[3:]
-
-
-class _RankedSuffixes(_Triples):
+    def places(positions: np.ndarray, records: Columns, n_words: int) -> tuple[np.ndarray, Columns]:
+        """The place of each suffix of a range, and the columns that were carried along.
+
+        The first word decides for most. Only where it ties and another differs is more sorted.
+        """
+        order = sort_order([_from_lowest(records[0])])
+        first, *others = _taken(records[:n_words], order)
+        is_first = run_starts(first)
+        ties, is_mixed = np.cumsum(is_first), np.zeros(len(order) + 1, bool)
+        is_mixed[ties.compress(run_starts(first, *others) & ~is_first)] = True
+        open_rows = np.flatnonzero(is_mixed.take(ties))
+        order[open_rows] = order[open_rows[sort_order(_taken([ties, *others], open_rows))]]
+        places = np.empty_like(positions)
+        places[order] = np.arange(len(order))
+        return places, records[n_words:]
+
+
+class _RankedSuffixes:
     """A block's suffixes, ordered by up to two symbols and the rank of a sampled suffix."""
 
-    splitter_share = 1 / 3
-
     def __init__(self, block: int, columns: Columns, ranks: bytes):
-        super().__init__(block, columns)
-        (sampled,), size = unpack(ranks), len(self.wanted)
-        self.ranks, half = np.zeros(size + 2, np.int64), (size + 1) // 3
-        self.ranks[1:size:3], self.ranks[2:size:3] = sampled[:half], sampled[half + 1 :]
-
-    def _of_residue(self, residue: int) -> np.ndarray:
-        return np.flatnonzero(self.wanted[residue::3]) * 3 + residue
+        symbols, wanted = columns
+        self.symbols, self.wanted = np.pad(symbols, (0, 2)), wanted != 0
+        (sampled,), half = _stored(ranks), (len(self.wanted) + 1) // 3
+        # The ranks at 1 and at 2 modulo 3. Both end in a 0, for the position beyond the block.
+        self.ones, self.twos = np.split(np.pad(sampled, (0, 1)), [half + 1])
 
     def splitter_candidates(self) -> Columns:
         """Suffixes at 1 modulo 3, with what it takes to compare them to any other suffix."""
-        at = self._of_residue(1)
-        return [self.ranks[at], self._lots(at), self.symbols[at], self.ranks[at + 1]]
+        return _taken([self.ones, self.symbols[1::3], self.twos], np.flatnonzero(self.wanted[1::3]))
 
     def ranges(self, splitters: Columns) -> np.ndarray:
-        rank, lot, symbol, next_rank = splitters
-        found, at = np.zeros(len(self.wanted), np.int64), self._of_residue(0)
-        keys = [self.symbols[at], self.ranks[at + 1], self._lots(at)]
-        found[at] = _ranges_of(keys, [symbol, next_rank, lot])
-        for at in map(self._of_residue, (1, 2)):
-            found[at] = _ranges_of([self.ranks[at], self._lots(at)], [rank, lot])
+        rank, symbol, next_rank = splitters[:3]
+        found = np.empty(len(self.wanted), np.int64)
+        for residue, keys, splitter_keys in (
+            (0, [self.symbols[::3], self.ones], [symbol, next_rank]),
+            (1, [self.ones], [rank]),
+            (2, [self.twos], [rank]),
+        ):
+            own = np.flatnonzero(self.wanted[residue::3])
+            found[residue::3][own] = _ranges_of(_taken(keys, own), splitter_keys)
         return found[self.wanted]
 
     def records(self, at: np.ndarray) -> Columns:
         """Two symbols, and the ranks at the next positions that are 1 and 2 modulo 3."""
-        at_one, at_two = (at + 1) // 3 * 3 + 1, at // 3 * 3 + 2
-        return [self.symbols[at], self.symbols[1:][at], self.ranks[at_one], self.ranks[at_two]]
+        symbols = _taken([self.symbols, self.symbols[1:]], at)
+        return [*symbols, self.ones.take(_thirds(at + 1)), self.twos.take(_thirds(at))]
 
     @staticmethod
     def places(positions: np.ndarray, records: Columns) -> tuple[np.ndarray, Columns]:
-        """A suffix's place counts those before it of its own residue and of the two others."""
+        """Sort the suffixes at 0 modulo 3 and merge them with the sample, which its ranks order.
+
+        The place of such a suffix counts those before it of its own residue and of the two others.
+        The comparisons can disagree only about suffixes that are equal to the full depth.
+        """
         first, second, rank_one, rank_two, *carried = records
-        residues = positions - positions // 3 * 3
-        zero, one, two = (np.flatnonzero(residues == residue) for residue in range(3))
-        places = np.zeros_like(positions)
-        for own, own_key, other, other_key in (
-            (zero, (first, rank_one), one, (first, rank_two)),
-            (one, (rank_one,), two, (rank_two,)),
-            (two, (first, second, rank_one), zero, (first, second, rank_two)),
+        residues = (positions - _thirds(positions) * 3).astype(np.uint8)
+        zero, sample = np.flatnonzero(residues == 0), np.flatnonzero(residues != 0)
+        zero = zero.take(sort_order([*map(_from_lowest, _taken([first, rank_one], zero))]))
+        sample = _by_rank(sample, np.where(residues == 1, rank_one, rank_two).take(sample))
+        is_one = residues.take(sample) == 1
+        of_zero = np.arange(len(zero))
+        for own_key, other, other_key in (
+            ((first, rank_one), sample.compress(is_one), (first, rank_two)),
+            ((first, second, rank_two), sample.compress(~is_one), (first, second, rank_one)),
         ):
-            keys = [np.concatenate([a[own], b[other]]) for a, b in zip(own_key, other_key)]
-            order = sort_order([key - key.min(initial=2**62) for key in keys])
-            is_own = order < len(own)
-            before = np.where(is_own, np.arange(len(order)), np.cumsum(is_own))
-            places[np.concatenate([own, other])[order]] += before
+            of_zero += _counts_below(_taken(own_key, zero), _taken(other_key, other))
+        places, is_free = np.empty_like(positions), np.ones(len(positions), bool)
+        places[zero], is_free[of_zero] = of_zero, False
+        places[sample] = np.flatnonzero(is_free)
         return places, carried
 
 
 def _sample_sort(
-    level: _Level, blocks: DataFrame, kind: type[_Triples], report: Report, schema: str, carry
+    level: _Level,
+    report: Report,
+    schema: str,
+    carry,
+    measures: dict[str, Sql],
+    blocks: DataFrame,
+    kind: Callable[..., _Prefixes | _RankedSuffixes],
+    places_of: Callable[[np.ndarray, Columns], tuple[np.ndarray, Columns]],
+    splitters: Broadcast,
 ) -> list[Staged]:
     """Deal the wanted suffixes to ranges, order each range, and write one table per wave."""
-    read, relays = level.read, level.relays
-
-    def candidates(block: int, text: bytes, **more) -> Columns:
-        return kind(block, read(text), **more).splitter_candidates()
-
-    splitters, n_ranges = _splitters(level, blocks, candidates, kind.splitter_share)
+    read, relays, n_ranges = level.read, level.relays, len(splitters.value[0]) + 1
     n_waves = min(ceil(n_ranges / _RANGES_PER_WAVE), level.sizing.waves) if level.is_top else 1
     per_wave = ceil(n_ranges / n_waves)
 
     def merge(packets: pa.Table):
-        senders, (positions, *records) = gather(packets)
-        places, carried = kind.places(positions, records)
+        senders, (positions, *records) = gather(packets, narrow=True)
+        places, carried = places_of(positions, records)
         number = packets["target"][0].as_py()
+        carried = [column.astype(np.int64, copy=False) for column in carried]
         return report(SortedRange(number, senders, positions, places, carried))
 
     def wave(start: int) -> Staged:
@@ -380,12 +565,12 @@ def _sample_sort(
             suffixes = kind(block, read(text), **more)
             ranges = suffixes.ranges(splitters.value)
             now = np.flatnonzero((ranges >= start) & (ranges < start + per_wave))
-            at = np.flatnonzero(suffixes.wanted)[now]
-            carried = carry(suffixes.symbols, at) if carry else []
-            return relays.deal(block, ranges[now], [at, *suffixes.records(at), *carried])
+            at, ranges = _taken([np.flatnonzero(suffixes.wanted), ranges], now)
+            carried = carry(suffixes.symbols.astype(np.int64), at) if carry else []
+            return relays.deal(block, ranges, [at, *suffixes.records(at), *carried])
 
         n_tasks = task_count(blocks, min(per_wave, n_ranges - start))
         sent = relays.forwarded(_per_block(blocks, send, PACKETS))
-        return settle(at_targets(sent, n_tasks, merge, schema))
+        return settle(at_targets(sent, n_tasks, merge, schema), **measures)
 
     return [wave(start) for start in range(0, n_ranges, per_wave)]
