Stop download_files_export from rereading its intermediate results

Symptom: download_files_export read 997,754 rows to export 25,000 logged responses.
Evidence: Reading the files back wrote two scratch tables and scanned them three times, the chain outcomes scanned the visited pages twice, and each reader of the flattened records respelt all their values.
Fix: Produce each of these once. Files short enough for one task are numbered and given their header straight from the text scan, outcomes and the size count take one scan each, and records are staged in their final form. Longer files keep the split path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1610 -> 1276 s, shuffle 2.29 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 208 -> 177 MB; at 6 GB of input CPU 5702 -> 5020 s, shuffle 13.82 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 12.00 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 1367 -> 1192 s, shuffle 1.90 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 1.68 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from kerbline.operators.frames import first_per_key, summarise, union
 from kerbline.operators.graphs import breadth_first
 from kerbline.operators.ordered import previous, scan, total
-from kerbline.operators.skew import lookup
+from kerbline.operators.skew import has_large_group, lookup
 from kerbline.scratch import stage
 from kerbline.service import MAX_ATTEMPTS
 from kerbline.sources.pages import FAULT
@@ -79,11 +79,14 @@ def walk_chains(responses: DataFrame, split: bool | None = None) -> DataFrame:
 
 def chain_outcomes(visited: DataFrame) -> DataFrame:
     """What each download keeps of its `visited_pages`, and why it stops."""
-    arrivals = visited.where("link IS NOT NULL").selectExpr(
-        *DOWNLOAD, "link AS request_url", "true AS arrival"
-    )
+    # Each row tells of its own page, and of an arrival at the URL that it links to.
+    page_and_arrival = """stack(2,
+        request_url, page_id, returnert, n_elements, link, NULL,
+        link, NULL, NULL, NULL, NULL, link
+    ) AS (request_url, page_id, returnert, n_elements, link, arrival)"""
+    mentions = visited.selectExpr(*DOWNLOAD, page_and_arrival)
     per_url = summarise(
-        union([visited.where("page_id IS NOT NULL"), arrivals]),
+        mentions.where("page_id IS NOT NULL OR arrival IS NOT NULL"),
         REQUEST,
         kept="count(link)",
         elements="sum(IF(link IS NULL, 0, n_elements))",
@@ -112,6 +115,9 @@ def visited_pages(responses: DataFrame, split: bool | None) -> DataFrame:
     holds, however long it is. Only from the first irregular link on is the chain searched for.
     So a chain's order is by `depth`, the steps of this search (null first), and then by `page_id`.
     """
+    if split is None:
+        # Left to `scan`, the count would choose every page a second time.
+        split = has_large_group(responses, DOWNLOAD)
     steps = _pages(responses).selectExpr(
         *REQUEST,
         "page_id",

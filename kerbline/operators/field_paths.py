@@ -86,15 +86,17 @@ def field_values(elements: DataFrame) -> DataFrame:
     for _ in range(_LEVELS_PER_PASS):
         fields = f"flatten(transform({fields}, f -> IF(f.kind = 'object', {members}, array(f))))"
     root = "array(struct(string(NULL) path, element value, 'object' kind, false nested)) AS fields"
+    firsts = "filter(fields, (f, i) -> array_position(fields.path, f.path) = i + 1)"
+    once = f"IF(size(array_distinct(fields.path)) = size(fields), fields, {firsts})"
+    spelt = f"transform({once}, f -> struct(f.path, {unmarked('f.value')} value, f.kind, f.nested))"
+    unfinished = "array_contains(fields.kind, 'object')"
+    # Staged in their final form, so that readers don't each redo it, and can skip the values.
+    final = (f"IF({unfinished}, fields, {spelt}) AS fields", f"{unfinished} AS _unfinished")
     objects = elements.where("startswith(element, '{')")
     pending, passes = objects.selectExpr("* EXCEPT (element)", root), []
-    unfinished = "array_contains(fields.kind, 'object')"
     while not passes or passes[-1].measures["unfinished"]:
         opened = pending.selectExpr("* EXCEPT (fields)", f"{fields} AS fields")
-        passes.append(stage(opened, unfinished=f"count_if({unfinished})"))
-        pending = passes[-1].rows.where(unfinished)
-    firsts = "filter(fields, (f, i) -> array_position(fields.path, f.path) = i + 1)"
-    once = f"IF(size(array_distinct(fields.path)) = size(fields), fields, {firsts})"
-    spelt = f"transform({once}, f -> struct(f.path, {unmarked('f.value')} value, f.kind, f.nested))"
-    finished = read_together(passes).where(f"NOT {unfinished}")
-    return finished.selectExpr("* EXCEPT (fields)", f"{spelt} AS fields")
+        written = opened.selectExpr("* EXCEPT (fields)", *final)
+        passes.append(stage(written, unfinished="count_if(_unfinished)"))
+        pending = passes[-1].rows.where("_unfinished").drop("_unfinished")
+    return read_together(passes).where("NOT _unfinished").drop("_unfinished")

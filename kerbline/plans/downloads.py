@@ -16,6 +16,7 @@ from kerbline.operators.ordered import split_hint
 from kerbline.operators.skew import has_large_group, lookup
 from kerbline.schemas import OBJECT
 from kerbline.scratch import stage
+from kerbline.session import rows_per_task
 from kerbline.sinks.formats import TEXT_FORMATS, resolve_format
 from kerbline.sinks.outputs import Output
 from kerbline.sinks.table_files import write_table_files
@@ -162,7 +163,9 @@ def download_files_export(
 
     pattern = literal(f"{file_name}.{extension}")
     name = f"replace(replace({pattern}, '{{source}}', source), '{{download_id}}', download_id)"
-    outcomes = stage(downloads.chain_outcomes(visited).selectExpr("*", f"{name} AS file_name")).rows
+    named = downloads.chain_outcomes(visited).selectExpr("*", f"{name} AS file_name")
+    walked = stage(named, longest="nvl(max(elements_kept), 0)")
+    outcomes, all_short = walked.rows, walked.measures["longest"] < rows_per_task(spark)
     if has_large_group(outcomes, ["file_name"], limit=1):
         raise ValueError(f"{file_name!r} gives several downloads the same file")
     output.set_aside("incomplete", outcomes.where("NOT success OR stop_reason = 'missing'"))
@@ -172,7 +175,8 @@ def download_files_export(
     headers = headers.selectExpr("file_name", "nvl(header, array()) AS header")
     write = partial(write_table_files, headers, _delivered(records), file_format=extension)
     output.publish("files", write)
-    return _file_digest(read_table_files(spark, output.path("files"), extension), outcomes)
+    rows = read_table_files(spark, output.path("files"), extension, all_short)
+    return _file_digest(rows, outcomes, all_short)
 
 
 def _records_in_order(landed: DataFrame, visited: DataFrame) -> DataFrame:
@@ -207,12 +211,12 @@ def _delivered(records: DataFrame) -> DataFrame:
     return wanted.selectExpr("*", "arrays_zip(fields.path, fields.value) AS record")
 
 
-def _file_digest(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _file_digest(rows: DataFrame, outcomes: DataFrame, all_short: bool) -> DataFrame:
     def cell(path: Sql) -> Sql:
         return f"nullif({first_match('header', path, 'cells')}, '')"
 
     name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
-    named = with_headers(rows).selectExpr("*", name)
+    named = with_headers(rows.selectExpr(name, "row_no", "cells"), "file_name", all_short)
     record_id = cell("IF(source = 'segments', 'segment_id', 'id')")
     return lookup(named, outcomes.select("file_name", "source"), ["file_name"]).selectExpr(
         "file_name",

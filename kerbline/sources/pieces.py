@@ -9,8 +9,13 @@ from kerbline.scratch import stage
 _ORDER = ["file_block_start", "serial"]
 
 
-def scan_pieces(texts: DataFrame, columns: dict[str, Sql], **running: Running) -> DataFrame:
-    """The text reader's rows, with `file_path`, `columns`, and values running along files."""
+def scan_pieces(
+    texts: DataFrame, columns: dict[str, Sql], all_short: bool = False, **running: Running
+) -> DataFrame:
+    """The text reader's rows, with `file_path`, `columns`, and values running along files.
+
+    The rows are staged and counted first, unless the files are `all_short` enough for one task.
+    """
     placed = texts.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -18,6 +23,8 @@ def scan_pieces(texts: DataFrame, columns: dict[str, Sql], **running: Running) -
         "value",
         *aliased(columns),
     )
+    if all_short:
+        return scan(placed, ["file_path"], _ORDER, split=False, **running)
     pieces = stage(placed)
     return scan(pieces.rows, ["file_path"], _ORDER, split_hint(pieces), **running)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.commits import resolved
 from kerbline.functions.sql import literal
 from kerbline.operators.frames import summarise
-from kerbline.operators.ordered import total
+from kerbline.operators.ordered import previous, scan, total
 from kerbline.operators.skew import lookup
 from kerbline.scratch import stage
 from kerbline.sinks.formats import TEXT_FORMATS
@@ -19,24 +19,30 @@ _CELL = rf'\G("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
 _CELLS_AT_ONCE = 2**20
 
 
-def read_table_files(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
+def read_table_files(
+    spark: SparkSession, folder: str, file_format: str = "csv", all_short: bool = False
+) -> DataFrame:
     """`file_path`, `row_no` and `cells` as text for all rows of the text or Parquet files.
 
     A file's header is its row 0. In a text file, a missing value reads as empty text.
+
+    Text files that are `all_short` enough for one task are not staged, which suits a single pass.
     """
     if file_format not in (*TEXT_FORMATS, "parquet"):
         raise ValueError(f"Can't read {file_format!r} files without a schema")
     reader = spark.read.options(pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
     if file_format == "parquet":
         return stage(_parquet_rows(reader.load(resolved(spark, folder), "binaryFile"))).rows
-    return stage(_text_rows(reader.text(resolved(spark, folder), lineSep="\n"))).rows
+    rows = _text_rows(reader.text(resolved(spark, folder), lineSep="\n"), all_short)
+    return rows if all_short else stage(rows).rows
 
 
-def _text_rows(lines: DataFrame) -> DataFrame:
+def _text_rows(lines: DataFrame, all_short: bool) -> DataFrame:
     """A line begins a row if an even number of quotes precede it, so files split at any line."""
     numbered = scan_pieces(
         lines,
         {"quotes": count_of('"', "value")},
+        all_short,
         quotes_so_far=total("quotes"),
         number=total("int((quotes_so_far - quotes) % 2 = 0)"),
     )
@@ -69,10 +75,16 @@ def _parquet_rows(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(read, schema)
 
 
-def with_headers(rows: DataFrame) -> DataFrame:
-    """The records of `read_table_files`, each with its file's `header`."""
-    headers = rows.where("row_no = 0").selectExpr("file_path", "cells AS header")
-    return lookup(rows.where("row_no > 0"), headers, ["file_path"])
+def with_headers(rows: DataFrame, file: str = "file_path", all_short: bool = False) -> DataFrame:
+    """The records of `read_table_files`, each with the `header` of its `file`.
+
+    If the files are `all_short` enough for one task, one pass hands each header down its file.
+    """
+    if all_short:
+        header = previous("IF(row_no = 0, cells, NULL)")
+        return scan(rows, [file], ["row_no"], split=False, header=header).where("row_no > 0")
+    headers = rows.where("row_no = 0").selectExpr(file, "cells AS header")
+    return lookup(rows.where("row_no > 0"), headers, [file])
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:

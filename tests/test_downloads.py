@@ -56,3 +56,24 @@ def test_chains_are_followed_in_whatever_order_they_were_logged(spark, tables):
         (2, 60, 120, 120, "loop", "u17"),
         (3, 1, 2, 2, "missing", "lost"),
     ]
+
+
+def test_short_and_long_downloads_read_back_alike(spark, tables, either_size):
+    records = [{"id": n, "two\nlines": f'say "{n}"\n;'} for n in range(20)]
+    deep = {"id": None, "a": {"b": {"c": {"d": {"e": {"f": "12"}}}}}}
+    first = response(1, page_body([*records, None, {}], "b"), request_url="a")
+    rows = [
+        first,
+        first,
+        response(2, page_body([deep], "a"), request_url="b"),
+        response(3, None, download_id=2),
+        response(4, page_body([{}], "lost"), download_id=3),
+    ]
+    found = downloads.download_files_export(spark, tables(object_pages=rows)).collect()
+    header = ["id", "two\nlines", "a.b.c.d.e.f"]
+    assert sorted(found) == [
+        *(("objects_1.csv", n + 1, header, n, None, 2) for n in range(20)),
+        ("objects_1.csv", 21, header, None, None, 0),
+        ("objects_1.csv", 22, header, None, None, 1),
+        ("objects_3.csv", 1, [], None, None, 0),
+    ]

@@ -112,6 +112,17 @@ def test_short_and_long_lines_are_each_read_once(plan_of, name):
     assert len(shuffles) <= 7 and not any(re.search(r"\bwkt#", shuffle) for shuffle in shuffles)
 
 
+def test_short_download_files_are_read_back_in_one_pass(plan_of):
+    *written, result = plan_of("download_files_export").split("== Physical Plan ==")
+    assert not any("FileScan text" in plan for plan in written)
+    assert re.findall(r"FileScan (\w+)", result) == ["text", "parquet"]
+
+
+def test_a_walk_reads_its_chains_once_for_all_outcomes(plan_of):
+    result = plan_of("page_chain_walk").split("== Physical Plan ==")[-1]
+    assert len(re.findall(r"FileScan .*in_order", result)) == 2
+
+
 def test_a_single_small_file_is_dealt_out_before_parsing(spark, unruly_dir, capsys):
     JOBS["line_measures"](spark, unruly_dir).explain()
     worth_it = spark.sparkContext.defaultParallelism >= 4
