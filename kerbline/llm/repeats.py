@@ -38,10 +38,18 @@ from kerbline.llm.arrays import (
     text_slices,
     window_hashes,
 )
-from kerbline.llm.frames import TEXT_KEY, at_targets, discard, possibly_among, settle, task_count
+from kerbline.llm.frames import (
+    TEXT_KEY,
+    at_targets,
+    certainly_outside,
+    discard,
+    possibly_among,
+    settle,
+    task_count,
+)
 from kerbline.llm.packets import PACKETS, Relays, gather, pack, unpack
 from kerbline.llm.suffix_array import Sizing, SortedRange, at_blocks, block_text, sort_suffixes
-from kerbline.operators.frames import first_per_key, on_all_cores, summarise, with_computed
+from kerbline.operators.frames import first_per_key, on_all_cores, summarise, union, with_computed
 from kerbline.operators.skew import lookup
 from kerbline.scratch import Staged, read_together
 
@@ -64,8 +72,11 @@ def remove_repeats(docs: DataFrame, width: int = 200, sizing: Sizing = Sizing())
     same result. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.selectExpr("doc_id", f"{_BYTES} AS bytes", f"{TEXT_KEY} AS key")
-    marked = lookup(rows, repeated_spans(docs, width, sizing), ["key"], "left")
-    return marked.selectExpr(
+    spans = repeated_spans(docs, width, sizing)
+    affected = settle(spans.select("key"))
+    # Only texts that may lose something are shuffled to their spans.
+    marked = lookup(possibly_among(rows, affected, "key"), spans, ["key"], "left")
+    return union([marked, certainly_outside(rows, affected, "key")]).selectExpr(
         "doc_id",
         "bigint(length(bytes)) AS n_bytes",
         "coalesce(spans, array()) AS spans",
@@ -116,9 +127,11 @@ def repeated_spans(docs: DataFrame, width: int, sizing: Sizing) -> DataFrame:
     long_enough = on_all_cores(docs.select("text").where(f"octet_length(text) >= {width}"))
     keyed = long_enough.selectExpr(f"{TEXT_KEY} AS key", f"{_BYTES} AS text")
     texts = _anchored_texts(keyed, width)
-    shared = _shared_stretches(texts, width, sizing)
-    known = settle(texts.rows.drop("anchors", "starts"))
-    discard(texts)
+    known = _distinct_texts(texts)
+    copied = settle(known.rows.where("copies > 1").select("key"))
+    n_stretches = known.measures["n_stretches"]
+    shared = _shared_stretches(_first_copies(texts.rows, copied), n_stretches, width, sizing)
+    discard(texts, copied)
 
     # Equal windows have equal anchors, so a text beyond one sort's capacity divides by anchor.
     n_sorts = max(ceil((shared.measures["size"] or 0) / sizing.capacity), 1)
@@ -148,7 +161,7 @@ def _merged(spans: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _anchored_texts(keyed: DataFrame, width: int) -> Staged:
-    """The distinct texts, numbered, with their stretches: runs of windows with one anchor."""
+    """The texts, numbered, with their stretches: runs of windows with one anchor."""
 
     def anchor(batches):
         for rows in text_slices(batches):
@@ -159,22 +172,28 @@ def _anchored_texts(keyed: DataFrame, width: int) -> Staged:
                 {
                     "key": rows["key"],
                     "size": np.diff(bounds),
+                    "n_stretches": np.diff(per_text),
                     "anchors": cut_bytes(anchors, 8 * per_text, pa.binary()),
                     "starts": cut_bytes(starts.astype(np.int32), 4 * per_text, pa.binary()),
                 }
             )
 
-    schema = "key binary, size long, anchors binary, starts binary"
-    texts = summarise(
-        keyed.mapInArrow(anchor, schema),
-        ["key"],
-        copies="count(*)",
-        size="first(size)",
-        anchors="first(anchors)",
-        starts="first(starts)",
-    )
-    numbered = texts.selectExpr("*", "monotonically_increasing_id() AS text_no")
-    return settle(numbered, n_stretches="nvl(sum(length(anchors) DIV 8), 0)")
+    schema = "key binary, size long, n_stretches long, anchors binary, starts binary"
+    anchored = keyed.mapInArrow(anchor, schema)
+    return settle(anchored.selectExpr("*", "monotonically_increasing_id() AS text_no"))
+
+
+def _distinct_texts(texts: Staged) -> Staged:
+    """Each distinct text's sizes, its number of `copies` and the `text_no` of the first."""
+    lowest = {name: f"min({name})" for name in ("text_no", "size", "n_stretches")}
+    counted = summarise(texts.rows, ["key"], copies="count(*)", **lowest)
+    return settle(counted, n_stretches="nvl(sum(n_stretches), 0)")
+
+
+def _first_copies(texts: DataFrame, copied: Staged) -> DataFrame:
+    """Each text once. Only those that may be among the `copied` ones are shuffled for it."""
+    firsts = first_per_key(possibly_among(texts, copied, "key"), ["key"], "text_no")
+    return union([firsts, certainly_outside(texts, copied, "key")])
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -207,14 +226,14 @@ def _anchor_changes(data: np.ndarray, width: int) -> Iterator[np.ndarray]:
     return map(np.concatenate, zip(*found))
 
 
-def _shared_stretches(texts: Staged, width: int, sizing: Sizing) -> Staged:
+def _shared_stretches(texts: DataFrame, n_stretches: int, width: int, sizing: Sizing) -> Staged:
     """The stretches whose anchor occurs more than once, with the bytes they span as `size`.
 
     Stretches meet by anchor. Where a sender has an anchor several times, it marks them all as
     shared and scatters all but the first, so that a hot anchor crowds no task.
     """
-    n_groups = max(ceil(texts.measures["n_stretches"] / sizing.range_records), 1)
-    relays = sizing.relays(texts.measures["n_stretches"])
+    n_groups = max(ceil(n_stretches / sizing.range_records), 1)
+    relays = sizing.relays(n_stretches)
 
     def send(sender: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         anchors, bounds = flat_bytes(rows["anchors"])
@@ -239,7 +258,7 @@ def _shared_stretches(texts: Staged, width: int, sizing: Sizing) -> Staged:
         columns = [column[shared] for column in (numbers, starts, starts + sizes, anchors)]
         yield pa.record_batch(columns, ["text_no", "start", "end", "anchor"])
 
-    packets = relays.forwarded(texts.rows.drop("key").mapInArrow(send_all, PACKETS))
+    packets = relays.forwarded(texts.drop("key").mapInArrow(send_all, PACKETS))
     found = at_targets(packets, task_count(packets, n_groups), meet, f"{_SPANS}, anchor long")
     return settle(found, size=f"sum(end - start + {width})")
 

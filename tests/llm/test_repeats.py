@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbline.llm import frames
 from kerbline.llm.repeats import remove_repeats, strip_repeats
 from kerbline.llm.suffix_array import Sizing, block_text, sort_suffixes
 from kerbline.scratch import read_together
@@ -116,3 +117,34 @@ def test_tables_with_nothing_to_sort(spark):
     assert removed(spark, []) == []
     text = prose(random.Random(0), 100)
     assert removed(spark, [(1, text)]) == [(1, len(text), [], text.encode())]
+
+
+def shuffled_rows(node) -> list[int]:
+    """How many rows each shuffle of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    children = (node.children().apply(n) for n in range(node.children().size()))
+    below = [count for child in children for count in shuffled_rows(child)]
+    if kind == "ShuffleExchangeExec" and "_spread" in node.simpleString(100):
+        return [node.metrics().apply("shuffleRecordsWritten").value(), *below]
+    return below
+
+
+def test_texts_without_repeats_are_not_shuffled_to_the_spans(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(n, f"{n:03d}") for n in range(200)] + [(200, "twin"), (201, "twin")]
+    result = remove_repeats(documents(spark, rows), 3)
+    assert len(result.collect()) == len(rows)
+    assert 2 <= max(shuffled_rows(result._jdf.queryExecution().executedPlan())) < 20
+
+
+@pytest.mark.parametrize("keys_per_word", [0, 48], ids=["too many keys", "one crowded word"])
+def test_no_row_is_lost_or_doubled_by_a_weak_filter(spark, monkeypatch, keys_per_word):
+    monkeypatch.setattr(frames, "_FILTER_WORDS", 1)
+    monkeypatch.setattr(frames, "_KEYS_PER_WORD", keys_per_word)
+    rows = [(n % 7, f"{n:03d}") for n in [*range(100), *range(20), 0]]
+    rows += [(None, None), (None, None), (1, ""), (None, "x099y")]
+    assert removed(spark, rows, 3) == bag(brute_force(rows, 3))
