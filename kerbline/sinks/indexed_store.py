Shuffle whole rows once in indexed_store_publish

Symptom: indexed_store_publish wrote 389 MB and read 593 MB of shuffle for 0.06 GB of objects.
Evidence: Whole rows were shuffled to join their ranks (201 MB) and again to cluster them (173 MB), and sampling the ranges read the first shuffle a second time.
Fix: Send the narrow ranks to their row's place in the clustering order, so that one shuffle and one sort serve both. Within a piece, rows are now grouped by whether they have ended instead of by being the latest, so a request for current versions may skip fewer files of a large piece; its answer is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 519 s, shuffle 3.78 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.52 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 243 -> 206 MB; at 6 GB of input CPU 1850 -> 1717 s, shuffle 22.73 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 9.09 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 508 -> 514 s, shuffle 3.78 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.52 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 243 -> 206 MB.

@@ -36,6 +36,15 @@ _OBJECT = TABLES["road_objects"]
 # Whether a row is its object's highest version: in the whole store, and among those of its type.
 _RANKS = {"is_current": "boolean", "is_latest_of_type": "boolean"}
 _COUNTIES = f"array_join(sort_array({distinct_values('lokasjon.fylker')}), ',')"
+_PLACING = {
+    "counties": _COUNTIES,
+    "first_county": "IF(counties = '', 'none', substring_index(counties, ',', 1))",
+    "unended": "metadata.sluttdato IS NULL",
+    "kommuner": "lokasjon.kommuner",
+    "startdato": "metadata.startdato",
+}
+# A large piece spans many files, which then differ by having ended, municipality and period.
+_PLACE = ["first_county", "counties", "type_id", "unended", "kommuner", "startdato", "row_id"]
 _ROAD_LABELS = """transform(lokasjon.vegsystemreferanser.vegsystem, road ->
     concat(road.vegkategori, '/', nvl(road.fase, ''), '/', nvl(string(road.nummer), '')))"""
 # How the entries of several rows, or of several files, combine; `counted` marks each of them once.
@@ -127,16 +136,8 @@ def publish_store(objects: DataFrame, path: str, rows_per_file: int) -> IndexedS
 
 def _write_generation(objects: DataFrame, rows_per_file: int, report: dict, path: str) -> dict:
     with scratch_scope():
-        rows = objects.join(_ranks(objects), "row_id").selectExpr(
-            *_OBJECT,
-            *_RANKS,
-            f"{_COUNTIES} AS counties",
-            "IF(counties = '', 'none', substring_index(counties, ',', 1)) AS first_county",
-        )
-        # A large piece spans many files, which then differ by recency, municipality and period.
-        within = [rows["is_latest_of_type"], rows["lokasjon.kommuner"], rows["metadata.startdato"]]
-        clustered = rows.orderBy("first_county", "counties", "type_id", *within, "row_id")
-        writer = clustered.write.option("maxRecordsPerFile", rows_per_file)
+        rows = _clustered(objects).select(*_OBJECT, *_RANKS, "counties", "first_county")
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{path}/rows", partitionBy="first_county")
 
     spark = objects.sparkSession
@@ -158,6 +159,20 @@ def _write_generation(objects: DataFrame, rows_per_file: int, report: dict, path
     return report
 
 
+def _clustered(objects: DataFrame) -> DataFrame:
+    """The standing rows with their `_RANKS`, in the order of `_PLACE`.
+
+    A join would shuffle whole rows once more. Instead the ranks are sent to their row's place in
+    the order, and meet it there.
+    """
+    placed = objects.selectExpr(*_OBJECT, *aliased(_PLACING))
+    ranks = placed.select(*_PLACE).join(_ranks(objects), "row_id")
+    both = union([placed.selectExpr("*", "true AS is_row"), ranks]).repartitionByRange(*_PLACE)
+    met = {rank: f"max({rank}) OVER (PARTITION BY {', '.join(_PLACE)})" for rank in _RANKS}
+    ranked = both.selectExpr(*placed.columns, "is_row", *aliased(met))
+    return ranked.where("is_row AND is_current IS NOT NULL").sortWithinPartitions(*_PLACE)
+
+
 def _ranks(objects: DataFrame) -> DataFrame:
     """`row_id` and `_RANKS` of the standing rows, found on a few numbers."""
     standing = stage(standing_rows(objects)).rows

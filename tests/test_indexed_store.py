@@ -1,8 +1,10 @@
 """The indexed store answers like the plain table, from a fraction of its files."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbline.commits import Draft
 from kerbline.operators.requests import parse_request, select_objects
@@ -72,3 +74,44 @@ def test_readers_see_the_former_store_until_the_new_one_is_whole(spark, tables,
     latest = open_store(spark, str(out))
     answers = (former.select(), latest.select(), latest.select(487))
     assert [answer.select("row_id").collect() for answer in answers] == [[(1,)], [(2,)], [(1,)]]
+
+
+def test_whole_rows_are_shuffled_and_sorted_once(spark, unruly_dir, configure, capsys, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    indexed_store_publish(spark, unruly_dir)
+    steps = re.findall(r"\) (Exchange|Sort)\nInput .*egenskaper", capsys.readouterr().out)
+    assert steps == ["Exchange", "Sort"]
+
+
+def test_ranks_reach_rows_with_nulls_copies_and_moved_versions(spark, tables, out):
+    here, there = {"fylker": [50], "kommuner": [None, 7]}, {"fylker": [3], "kommuner": []}
+    rows = [
+        delivery(1, 1, lokasjon=there),
+        delivery(2, 1, lokasjon=here),
+        delivery(3, 1, versjon=2, type_id=50, lokasjon=there),
+        delivery(4, 1, versjon=None),
+        *[delivery(5, 2, lokasjon=here)] * 2,
+        delivery(6, None, type_id=None),
+        delivery(7, 3) | {"row_id": None},
+    ]
+    store = publish_store(read_table(spark, tables(road_objects=rows), "road_objects"), str(out), 2)
+    written = spark.read.parquet(f"{store.folder}/rows")
+    assert sorted(written.select("row_id", "is_current", "is_latest_of_type").collect()) == [
+        (2, False, True),
+        (3, True, True),
+        (4, False, False),
+        (5, True, True),
+        (5, True, True),
+        (6, True, True),
+    ]
+
+
+def test_an_empty_table_gives_an_empty_index(spark, tables):
+    assert indexed_store_publish(spark, tables()).collect() == []
